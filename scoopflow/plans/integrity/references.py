@@ -1,0 +1,94 @@
+"""The foreign keys of the store. Checks, restricted deletes and cascades all follow this list."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from scoopflow.functions.sql import summarize
+from scoopflow.functions.text import blank_to_null
+from scoopflow.model import ROLES
+from scoopflow.plans.people import read_people
+from scoopflow.plans.products import read_names, read_products
+from scoopflow.sources.store import Store
+
+_NAMED_PARENTS = ("categoria", "familia")
+
+
+@dataclass(frozen=True)
+class Reference:
+    """A column whose non-null values must be keys of ``parent``."""
+
+    table: str
+    column: str
+    parent: str
+
+
+REFERENCES = (
+    Reference("usuario", "id_suc", "sucursal"),
+    Reference("product_catalog", "categoria", "categoria"),
+    Reference("product_catalog", "familia", "familia"),
+    Reference("pedido", "id_suc", "sucursal"),
+    Reference("pedido", "dni_empleado", "empleado"),
+    Reference("pedido", "dni_admin", "administrador"),
+    Reference("contiene", "id_pedido", "pedido"),
+    Reference("contiene", "id_producto", "producto"),
+    Reference("entrega", "id_pedido", "pedido"),
+    Reference("entrega", "dni_proveedor", "proveedor"),
+    Reference("entrega", "dni_empleado", "empleado"),
+)
+PARENTS = tuple(dict.fromkeys(reference.parent for reference in REFERENCES))
+
+
+def read_table(store: Store, table: str) -> DataFrame:
+    """A table in the form that the rules are written for, whichever form the store holds."""
+    readers = {"usuario": read_people, "product_catalog": read_products}
+    return readers[table](store) if table in readers else store[table]
+
+
+def parent_keys(store: Store, parent: str) -> DataFrame:
+    """The ``key`` of every row of a parent table, in its own type."""
+    if parent in ROLES:
+        return read_people(store).where(f"es_{parent}").selectExpr("dni AS key")
+    if parent in _NAMED_PARENTS:
+        return read_names(store, parent).toDF("key")
+    if parent == "producto":
+        return read_products(store).selectExpr("id_producto AS key")
+    return store[parent].selectExpr(f"{'id_suc' if parent == 'sucursal' else 'id_pedido'} AS key")
+
+
+def existing_keys(store: Store, parents: Collection[str]) -> DataFrame:
+    """The distinct ``parent`` and ``key``, as text, of several parent tables."""
+    keys = [
+        parent_keys(store, parent).selectExpr(f"'{parent}' AS parent", "STRING(key)")
+        for parent in parents
+    ]
+    return reduce(DataFrame.union, keys).distinct()
+
+
+def reference_counts(store: Store, parents: Collection[str], orphans: bool = False) -> DataFrame:
+    """``child_column``, ``parent``, ``key`` as text and ``n_rows`` of all references to ``parents``,
+    or of only the ``orphans`` among them.
+
+    Child rows are counted per value first, so however many share a value, it is joined once.
+    """
+    counts = []
+    for reference in REFERENCES:
+        if reference.parent not in parents:
+            continue
+        named = reference.parent in _NAMED_PARENTS
+        value = blank_to_null(reference.column) if named else reference.column
+        values = read_table(store, reference.table).selectExpr(f"{value} AS key").dropna()
+        used = summarize(values.groupBy("key"), n_rows="count(*)")
+        if orphans:
+            used = used.join(parent_keys(store, reference.parent), "key", "left_anti")
+        counts.append(
+            used.selectExpr(
+                f"'{reference.table}.{reference.column}' AS child_column",
+                f"'{reference.parent}' AS parent",
+                "STRING(key)",
+                "n_rows",
+            )
+        )
+    return reduce(DataFrame.union, counts)
