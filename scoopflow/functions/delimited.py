@@ -16,7 +16,7 @@ SNIFFED_BYTES = 4096
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _OPENING_QUOTE = r'(?<![^,\r\n])"'
 _RECORD = rf'\G(?!\z)((?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_BODY}"?|")*+)(?:\r\n|\n|\r|\z)'
-_CELL = rf',((?:"{_QUOTED_BODY}"?)?+[^,]*+)'
+_CELL = rf'[,]((?:"{_QUOTED_BODY}"?)?+[^,]*+)'
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_BODY})"?(.*)'
 _WELL_QUOTED = rf'\A(?:[^"]++|{_OPENING_QUOTE}{_QUOTED_BODY}"(?![^,\r\n])|(?<=[^,\r\n])")*+\z'
 

@@ -1,8 +1,8 @@
 """Proposing the amount to send from what a branch has in stock.
 
-Each product gets a line through its amounts against its stock, and each branch a factor for how
-much more or less than that it asks for, overall and for the product. Estimates that rest on few
-rows are pulled toward the wider ones. All are plain aggregates, so learning is two scans.
+Branches order up to a level: whenever one asks for something, stock plus amount shows what it
+wants to hold. That level is learnt per branch and product, and where there are few rows it leans
+on the product's level scaled by the branch's size. Learning is a single aggregation.
 """
 
 from datetime import date
@@ -12,8 +12,45 @@ from pyspark.sql import DataFrame
 from scoopflow.functions.sql import derive, literal, summarize
 from scoopflow.operators.balance import lookup_table
 from scoopflow.plans.models.scoring import Scored, evaluate, rmse
-from scoopflow.workspace import materialize
+from scoopflow.workspace import measure
 
+# How many rows' worth of trust goes to the wider estimate that a narrower one leans on.
+PRIOR_ROWS = 2
 
-def send_quantity_model(rows: DataFrame, cutoff: date) -> Scored:
-    raise NotImplementedError
+
+def send_quantity_model(counts: DataFrame, cutoff: date) -> Scored:
+    """Learn from the stock counts dated before ``cutoff`` and score the others."""
+    learnt = f"fecha < {literal(cutoff)}"
+    asked = f"FILTER (WHERE {learnt} AND mandar > 0)"
+    counts, overall = measure(
+        counts,
+        level=f"coalesce(avg(IF({learnt} AND mandar > 0, stock + mandar, NULL)), 0)",
+        mean=f"coalesce(avg(IF({learnt}, mandar, NULL)), 0)",
+    )
+    pairs = summarize(
+        counts.groupBy("id_suc", "producto"),
+        n_asked=f"count(*) {asked}",
+        wanted=f"coalesce(sum(stock + mandar) {asked}, 0)",
+        n_learnt=f"count_if({learnt})",
+        sent=f"sum(mandar) FILTER (WHERE {learnt})",
+    )
+    product, branch = "OVER (PARTITION BY producto)", "OVER (PARTITION BY id_suc)"
+    prior = f"{PRIOR_ROWS} * {overall['level']}D"
+    pairs = derive(
+        pairs,
+        usual=f"(sum(wanted) {product} + {prior}) / (sum(n_asked) {product} + {PRIOR_ROWS})",
+        product_mean=(
+            f"coalesce(try_divide(sum(sent) {product}, sum(n_learnt) {product}), {overall['mean']}D)"
+        ),
+    )
+    size = f"try_divide(sum(wanted) {branch} + {prior}, sum(n_asked * usual) {branch} + {prior})"
+    level = f"(wanted + {PRIOR_ROWS} * usual * coalesce({size}, 1)) / (n_asked + {PRIOR_ROWS})"
+    levels = lookup_table(pairs.selectExpr("id_suc", "producto", "product_mean", f"{level} AS level"))
+    scored = counts.where(f"NOT {learnt}").join(levels, ["id_suc", "producto"])
+    return evaluate(
+        "amount to send",
+        derive(scored, predicted_mandar="round(greatest(level - stock, 0), 6)"),
+        ["file_name", "producto", "mandar", "predicted_mandar"],
+        rmse=rmse("mandar", "predicted_mandar"),
+        rmse_of_product_mean=rmse("mandar", "product_mean"),
+    )
