@@ -1,3 +1,10 @@
 """Clean, load, check and analyse the orders that a chain's branches send to head office."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run on executors travel with their tasks, so workers need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

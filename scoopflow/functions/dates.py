@@ -50,7 +50,8 @@ def hours_between(start: str, end: str) -> str:
 
 
 def _whole_word(pattern: str) -> str:
-    return f"(?<!{_WORD_CHARACTER}){pattern}(?!{_WORD_CHARACTER})"
+    """The pattern is tried first, as looking behind every character would cost far more."""
+    return f"(?={pattern})(?<!{_WORD_CHARACTER}){pattern}(?!{_WORD_CHARACTER})"
 
 
 def _year_first(text: str) -> str:

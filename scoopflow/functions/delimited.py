@@ -1,63 +1,117 @@
-"""Splitting of whole CSV texts whose delimiter and width differ from file to file.
+"""Splitting of whole CSV texts whose dialect and width differ from file to file.
 
-Spark's CSV reader needs one dialect and one schema for all files and forgets positions, so these
-expressions split a file inside its own row. A double quote is special only at the start of a cell.
-All repetitions are possessive: matching is linear and uses no stack, however long a cell is.
+Spark's CSV reader needs one dialect and one schema for all files and forgets positions, so each
+file is split inside its own row. The standard library's C parser does that several times faster
+than regular expressions in the JVM.
 """
 
-from scoopflow.functions.sql import let, literal, literals
+import csv
+import io
+from collections import Counter
+from collections.abc import Callable
+from itertools import batched
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from scoopflow.functions.text import WHITE_SPACE, normalize_values
 
 # In order of preference when they score the same.
-DELIMITERS = (",", "\t", ";", "|")
+DELIMITERS = ",\t;|"
 DEFAULT_DELIMITER = ";"
 SNIFFED_BYTES = 4096
 
-# The patterns are written for commas; ``_for_delimiter`` adapts them to each file.
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_OPENING_QUOTE = r'(?<![^,\r\n])"'
-_RECORD = rf'\G(?!\z)((?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_BODY}"?|")*+)(?:\r\n|\n|\r|\z)'
-_CELL = rf'[,]((?:"{_QUOTED_BODY}"?)?+[^,]*+)'
-_QUOTED_CELL = rf'(?s)\A"({_QUOTED_BODY})"?(.*)'
-_WELL_QUOTED = rf'\A(?:[^"]++|{_OPENING_QUOTE}{_QUOTED_BODY}"(?![^,\r\n])|(?<=[^,\r\n])")*+\z'
-
-
-def sniffed_delimiter(content: str) -> str:
-    """The delimiter for which most of the opening lines agree on one non-zero count."""
-    lines = rf"split(decode(substring({content}, 1, {SNIFFED_BYTES}), 'ISO-8859-1'), '\n')"
-    counts = "transform(lines, line -> octet_length(line) - octet_length(replace(line, mark)))"
-    agreement = let(
-        "counts",
-        f"array_remove({counts}, 0)",
-        "array_max(transform(array_distinct(counts), "
-        "n -> size(counts) - size(array_remove(counts, n))))",
-    )
-    marks = f"array({literals(DELIMITERS)})"
-    scores = let("lines", lines, f"transform({marks}, mark -> {agreement})")
-    best = let("scores", scores, f"get({marks}, INT(array_position(scores, array_max(scores))) - 1)")
-    return f"coalesce({best}, {literal(DEFAULT_DELIMITER)})"
-
-
-def well_quoted(text: str, delimiter: str) -> str:
-    """Whether every quoted cell closes, and ends where it closes."""
-    return f"({text} RLIKE {_for_delimiter(_WELL_QUOTED, delimiter)})"
-
-
-def split_records(text: str, delimiter: str) -> str:
-    """The records of ``text``, empty lines included. An unclosed quote runs to the end."""
-    return f"regexp_extract_all({text}, {_for_delimiter(_RECORD, delimiter)}, 1)"
-
-
-def split_cells(record: str, delimiter: str) -> str:
-    """The cells of one record with their quoting undone; text after a closing quote is kept."""
-    inside, after = (f"regexp_extract(raw, {literal(_QUOTED_CELL)}, {part})" for part in (1, 2))
-    pattern = _for_delimiter(_CELL, delimiter)
-    return rf"""IF(
-        contains({record}, '"'),
-        transform(
-            regexp_extract_all({delimiter} || {record}, {pattern}, 1),
-            raw -> IF(startswith(raw, '"'), replace({inside}, '""', '"') || {after}, raw)),
-        split({record}, '\\' || {delimiter}))"""
-
-
-def _for_delimiter(pattern: str, delimiter: str) -> str:
-    return f"replace({literal(pattern)}, ',', {delimiter})"
+_LONGEST_CELL = 2**31 - 1
+# Python's lists take far more room than Arrow's, so only this many files are held as lists.
+_FILES_AT_ONCE = 16
+_RECORD, _ARROW_RECORD = ArrayType(StringType()), pa.list_(pa.string())
+_GRID, _ARROW_GRID = ArrayType(_RECORD), pa.list_(_ARROW_RECORD)
+
+
+def split_sheet(content: Column | str, as_written: bool = False) -> Column:
+    """The ``encoding``, ``delimiter``, ``status`` and grid of normalised ``tokens`` of a headerless
+    sheet's bytes. With ``as_written`` the result also has the ``grid`` of the cells themselves.
+    """
+    fields = dict.fromkeys(["encoding", "delimiter", "status"], StringType()) | {"tokens": _GRID}
+    if as_written:
+        fields["grid"] = _GRID
+
+    def split(files: pa.Array) -> pa.Array:
+        *facts, cells = _read_each(files, _read_sheet, *[pa.string()] * 3, _ARROW_GRID)
+        columns = [*facts, normalize_values(cells), cells]
+        return pa.StructArray.from_arrays(columns[: len(fields)], list(fields))
+
+    result = StructType([StructField(*field) for field in fields.items()])
+    return F.arrow_udf(split, result)(content)
+
+
+def split_headered(text: Column | str) -> Column:
+    """A comma-separated text's ``header``, as written, and its later non-empty ``records``, trimmed.
+
+    Bad quoting is tolerated: an unclosed quote runs to the end, and text after a closing one stays.
+    """
+
+    def split(texts: pa.Array) -> pa.Array:
+        headers, grids = _read_each(texts, _read_headered, _ARROW_RECORD, _ARROW_GRID)
+        cells = pc.utf8_trim(grids.values.values, WHITE_SPACE)
+        records = pa.ListArray.from_arrays(grids.values.offsets, cells)
+        columns = [headers, pa.ListArray.from_arrays(grids.offsets, records)]
+        return pa.StructArray.from_arrays(columns, ["header", "records"])
+
+    return F.arrow_udf(split, StructType().add("header", _RECORD).add("records", _GRID))(text)
+
+
+def _read_each(files: pa.Array, read: Callable[..., tuple], *types: pa.DataType) -> list[pa.Array]:
+    """The columns of what ``read`` makes of each file."""
+    row = pa.struct({str(position): kind for position, kind in enumerate(types)})
+    chunks = batched(map(read, files.to_pylist()), _FILES_AT_ONCE)
+    return pa.concat_arrays([pa.array(chunk, row) for chunk in chunks]).flatten()
+
+
+def _read_headered(text: str) -> tuple[list[str], list[list[str]]]:
+    header, *records = _records(text) or [[]]
+    return header, list(filter(None, records))
+
+
+def _read_sheet(content: bytes) -> tuple[str, str, str, list[list[str]]]:
+    try:
+        encoding, text = "utf-8", content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        encoding, text = "latin-1", content.decode("latin-1")
+    delimiter = _sniff(content[:SNIFFED_BYTES])
+    return encoding, delimiter, *_strict_grid(text, delimiter)
+
+
+def _sniff(sample: bytes) -> str:
+    """The delimiter for which the most lines agree on one non-zero count."""
+    text = sample.decode("latin-1")
+    lines = text.split("\n")
+
+    def agreement(mark: str) -> int:
+        return max(Counter(line.count(mark) for line in lines if mark in line).values())
+
+    return max((m for m in DELIMITERS if m in text), key=agreement, default=DEFAULT_DELIMITER)
+
+
+def _strict_grid(text: str, delimiter: str) -> tuple[str, list[list[str]]]:
+    """A status and, if it is ``ok``, the records without the empty cells that pad them."""
+    if not text.strip():
+        return "empty", []
+    try:
+        records = _records(text, delimiter=delimiter, strict=True)
+    except csv.Error:
+        return "bad_quote", []
+    if max(map(len, records)) > len(next(filter(None, records))):
+        return "too_wide", []
+    for record in records:
+        while record and not record[-1]:
+            record.pop()
+    return "ok", records
+
+
+def _records(text: str, **dialect) -> list[list[str]]:
+    csv.field_size_limit(_LONGEST_CELL)
+    return list(csv.reader(io.StringIO(text, newline=""), **dialect))

@@ -5,9 +5,7 @@ from scoopflow.functions.sql import fits
 MAX_QUANTITY = 2**31 - 1
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_HANDWRITTEN_DECIMAL = _DECIMAL.replace(r"\.", "[.,]")
-_FRACTION = r"-?\d++/\d++"
-_MIXED = r"-?\d++ \d++/\d++"
+_HANDWRITTEN = _DECIMAL.replace(r"\.", "[.,]") + r"|-?\d++(?: \d++)?/\d++"
 _NOT_FINITE = r"(?i)[+-]?(?:nan|inf|infinity)"
 
 
@@ -16,17 +14,16 @@ def handwritten_quantity(token: str) -> str:
 
     The fraction of a mixed number is added to its signed whole part: ``-1 1/2`` is -0.5.
     """
-    whole = _double(f"substring_index({token}, ' ', 1)")
+    whole = _double(f"IF(contains({token}, ' '), substring_index({token}, ' ', 1), '0')")
     numerator = _double(f"substring_index(substring_index({token}, '/', 1), ' ', -1)")
     denominator = _double(f"substring_index({token}, '/', -1)")
-    decimal = _double(f"replace({token}, ',', '.')")
     value = f"""CASE
-        WHEN {token} = '' THEN NULL
-        WHEN {fits(token, _HANDWRITTEN_DECIMAL)} THEN {decimal}
-        WHEN {fits(token, _FRACTION)} THEN try_divide({numerator}, {denominator})
-        WHEN {fits(token, _MIXED)} THEN {whole} + try_divide({numerator}, {denominator})
+        WHEN {token} = '' OR NOT {fits(token, _HANDWRITTEN)} THEN NULL
+        WHEN contains({token}, '/') THEN {whole} + try_divide({numerator}, {denominator})
+        ELSE {_double(f"replace({token}, ',', '.')")}
     END"""
-    return f"IF(abs({value}) < DOUBLE('Infinity'), {value}, NULL)"
+    # The remainder by infinity is the value itself if that is finite, and NaN otherwise.
+    return f"nanvl({value} % DOUBLE('Infinity'), NULL)"
 
 
 def quantity_form(token: str, quantity: str) -> str:

@@ -1,11 +1,12 @@
 """Decoding, trimming and normalising of hand-typed text."""
 
 import unicodedata
+from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import StringType
 
 from scoopflow.functions.sql import literal
 
@@ -13,14 +14,10 @@ from scoopflow.functions.sql import literal
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def is_utf8(content: str) -> str:
-    """Whether binary ``content`` is valid UTF-8 throughout."""
-    return f"is_valid_utf8(CAST({content} AS STRING))"
-
-
 def decoded(content: str) -> str:
     """Binary ``content`` as text: UTF-8 if all of it is valid, else Latin-1."""
-    return f"IF({is_utf8(content)}, CAST({content} AS STRING), decode({content}, 'ISO-8859-1'))"
+    as_utf8 = f"CAST({content} AS STRING)"
+    return f"IF(is_valid_utf8({as_utf8}), {as_utf8}, decode({content}, 'ISO-8859-1'))"
 
 
 def trimmed(text: str) -> str:
@@ -38,29 +35,23 @@ def normalized(text: Column | str) -> Column:
 
     U+FFFD is read as the ``ñ`` that a lossy export usually destroyed; null becomes empty.
     """
-    return _normalizer(StringType())(text)
-
-
-def normalized_grid(grid: Column | str) -> Column:
-    """``normalized`` for every cell of a non-null array of non-null arrays."""
-    return _normalizer(ArrayType(ArrayType(StringType())))(grid)
+    return F.arrow_udf(normalize_values, StringType())(text)
 
 
-def _normalizer(result_type: DataType):
-    """Spark has no Unicode decomposition, so each batch's distinct values go through Python."""
+def normalize_values(values: pa.Array) -> pa.Array:
+    """``normalized`` for an Arrow array of texts, or of nested non-null lists of texts.
 
-    def fold(text: str) -> str:
-        text = " ".join(text.replace("�", "ñ").split())
-        if not text.isascii():
-            letters = unicodedata.normalize("NFKD", text)
-            text = "".join(letter for letter in letters if not unicodedata.combining(letter))
-        return text.lower()
-
-    def normalize(values: pa.Array) -> pa.Array:
-        if pa.types.is_list(values.type):
-            return pa.ListArray.from_arrays(values.offsets, normalize(values.values))
-        coded = values.fill_null("").dictionary_encode()
-        folded = [fold(text) for text in coded.dictionary.to_pylist()]
-        return pa.array(folded, values.type).take(coded.indices)
-
-    return F.arrow_udf(normalize, result_type)
+    Spark has no Unicode decomposition, so each batch's distinct values go through Python.
+    """
+    if pa.types.is_list(values.type):
+        return pa.ListArray.from_arrays(values.offsets, normalize_values(values.values))
+    coded = values.fill_null("").dictionary_encode()
+    folded = [_fold(text) for text in coded.dictionary.to_pylist()]
+    return pa.array(folded, values.type).take(coded.indices)
+
+
+def _fold(text: str) -> str:
+    text = " ".join(text.replace("\N{REPLACEMENT CHARACTER}", "ñ").split())
+    if not text.isascii():
+        text = "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFKD", text)))
+    return text.lower()

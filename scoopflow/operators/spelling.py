@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import StructType
 
 from scoopflow.functions.sql import derive, summarize
 
@@ -13,66 +13,67 @@ from scoopflow.functions.sql import derive, summarize
 _SLACK = 1e-9
 
 
-def closest_key(texts: DataFrame, text: str, keys: DataFrame, key: str, cutoff: float) -> DataFrame:
-    """Add to distinct rows the ``key`` most similar to their ``text``, and its ``score``.
-
-    Similarity is Ratcliff-Obershelp; ties go to the greatest key, and both columns are null below
-    ``cutoff``. Each key is filed under the text lengths that could reach the cutoff, which makes
-    this an equi-join, and a comparison of letter masks inside it discards nearly all the rest
-    before anything is scored.
-    """
+def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
+    """Index keys for ``closest_key``: per text length, those that could reach ``cutoff`` with it."""
     if not 0 < cutoff <= 1:
         raise ValueError(f"the similarity cutoff must be above 0 and at most 1, not {cutoff}")
-    bound = cutoff - _SLACK
-    ratio = bound / (2 - bound)
-    filed = derive(keys.select(key), _key_length=f"length({key})", _key_mask=_letter_mask(key))
-    lengths = f"sequence(INT(ceil(_key_length * {ratio}D)), INT(_key_length / {ratio}D))"
-    filed = derive(filed, _fits_length=f"explode({lengths})")
-
-    most_shared = """least(
-        _length - bit_count(_mask & ~_key_mask), _key_length - bit_count(_key_mask & ~_mask))"""
-    plausible = f"_length = _fits_length AND 2 * {most_shared} >= {bound}D * (_length + _key_length)"
-    probes = derive(texts, _length=f"length({text})", _mask=_letter_mask(text))
-    pairs = probes.join(filed, F.expr(plausible), "left")
-    scored = pairs.withColumn("score", similarity(key, text, cutoff))
-    best = f"max(IF(score IS NULL, NULL, struct(score, {key})))"
-    closest = summarize(scored.groupBy(texts.columns), _best=best)
-    return closest.select(*texts.columns, f"_best.{key}", "_best.score")
+    ratio = cutoff / (2 - cutoff) - _SLACK
+    lengths = f"sequence(INT(ceil(length({key}) * {ratio}D)), INT(length({key}) / {ratio}D))"
+    entry = f"struct({key} AS key, length({key}) AS length, {_letter_mask(key)} AS mask)"
+    filed = derive(derive(keys, entry=entry), _length=f"explode({lengths})")
+    return summarize(filed.groupBy("_length"), _keys="collect_list(entry)")
 
 
-def similarity(key: Column | str, text: Column | str, cutoff: float = 0.0) -> Column:
-    """Twice the matched characters over both lengths; null below ``cutoff`` or without a key.
+def closest_key(texts: DataFrame, text: str, filed: DataFrame, cutoff: float) -> DataFrame:
+    """Add ``closest``: the ``key`` most similar to ``text`` and its ``score``, null below ``cutoff``.
 
-    The longest common run is matched first, the earliest in the key and then in the text, and
-    then the same again to its left and to its right.
+    Ties go to the greatest key. Texts are joined to the keys ``filed`` under their length, and a
+    comparison of letter masks discards nearly all of those before anything is scored.
     """
+    most_shared = "least(_length - bit_count(_mask & ~k.mask), k.length - bit_count(k.mask & ~_mask))"
+    plausible = f"filter(_keys, k -> 2 * {most_shared} >= {cutoff - _SLACK}D * (_length + k.length))"
+    probes = derive(texts, _length=f"length({text})", _mask=_letter_mask(text))
+
+    def choose(values: pa.Array, candidates: pa.Array) -> pa.Array:
+        chosen = []
+        for value, keys in zip(values.to_pylist(), candidates.to_pylist()):
+            best = None
+            for key in sorted(keys or ()):
+                if score := similarity(key, value, best[0] if best else cutoff):
+                    best = score, key
+            chosen.append(best)
+        return pa.array(chosen, pa.struct({"score": pa.float64(), "key": pa.string()}))
 
-    def ratio(first: str, second: str) -> float | None:
-        if first == second:
-            return 1.0
-        total = len(first) + len(second)
-        attainable, pieces = min(len(first), len(second)), [(first, second)]
-        while pieces and 2 * attainable / total >= cutoff:
-            left, right = pieces.pop()
-            start = size = 0
-            for end in range(1, len(left) + 1):
-                if left[end - size - 1 : end] in right:
-                    size += 1
-                    start = end - size
-            attainable += size - min(len(left), len(right))
-            if size:
-                at = right.find(left[start : start + size])
-                for a, b in (left[:start], right[:at]), (left[start + size :], right[at + size :]):
-                    if a and b:
-                        pieces.append((a, b))
-                        attainable += min(len(a), len(b))
-        return 2 * attainable / total if 2 * attainable / total >= cutoff else None
-
-    def score(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        pairs = zip(keys.to_pylist(), texts.to_pylist())
-        return pa.array([None if a is None else ratio(a, b) for a, b in pairs], pa.float64())
-
-    return F.arrow_udf(score, DoubleType())(key, text)
+    choice = F.arrow_udf(choose, StructType().add("score", "double").add("key", "string"))
+    closest = choice(text, F.expr(f"{plausible}.key")).alias("closest")
+    return probes.join(filed, "_length", "left").select(*texts.columns, closest)
+
+
+def similarity(key: str, text: str, at_least: float = 0.0) -> float | None:
+    """The Ratcliff-Obershelp score: twice the matched characters over both lengths.
+
+    The longest common run is matched first, the earliest in the key and then in the text, and then
+    the same again to its left and to its right. Gives None once ``at_least`` is out of reach.
+    """
+    if key == text:
+        return 1.0
+    total = len(key) + len(text)
+    attainable, pieces = min(len(key), len(text)), [(key, text)]
+    while pieces and 2 * attainable / total >= at_least:
+        left, right = pieces.pop()
+        start = size = 0
+        for end in range(1, len(left) + 1):
+            if left[end - size - 1 : end] in right:
+                size += 1
+                start = end - size
+        attainable += size - min(len(left), len(right))
+        if size:
+            at = right.find(left[start : start + size])
+            for a, b in (left[:start], right[:at]), (left[start + size :], right[at + size :]):
+                if a and b:
+                    pieces.append((a, b))
+                    attainable += min(len(a), len(b))
+    return 2 * attainable / total if 2 * attainable / total >= at_least else None
 
 
 def one_edit_links(words: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ A file stays one row while its header, date and branch are worked out, so none o
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from scoopflow.functions.dates import order_date, order_time
-from scoopflow.functions.delimited import split_cells, split_records
+from scoopflow.functions.delimited import split_headered
 from scoopflow.functions.quantities import whole_total
 from scoopflow.functions.sql import derive, derive_once, let, literals
 from scoopflow.functions.text import decoded, trimmed
@@ -27,23 +28,20 @@ HEADER_SYNONYMS = {
     "dni_admin": ("admin_dni", "dni_adm", "dniadm"),
 }
 
-_COMMA = "','"
-
 
 def split_order_files(files: DataFrame) -> DataFrame:
     """One row per ``*.csv`` file, whose ``content`` may be text or bytes.
 
-    ``header`` has the cells of the first record and ``records`` those of the later non-empty ones.
+    ``header`` has the cells of the first record and ``records`` the trimmed ones of the rest.
     Per header cell, ``names`` is its tidy spelling, ``feeds`` its canonical column or null, and
     ``sources`` the position whose cells count: the last of those written identically.
     ``at_<column>`` is that position for the leftmost header that feeds the column.
     """
     is_binary = isinstance(files.schema["content"].dataType, BinaryType)
-    lines = split_records(decoded("content") if is_binary else "content", _COMMA)
-    split = derive(spread(files.where(IS_CSV), "file_name"), lines=lines)
-    header = f"IF(get(lines, 0) <> '', {split_cells('lines[0]', _COMMA)}, array())"
-    split = derive_once(split, header=header)
-    split = derive(split, names=f"transform(header, cell -> lower({trimmed('cell')}))")
+    text = F.expr(decoded("content") if is_binary else "content")
+    split = spread(files.where(IS_CSV), "file_name").withColumn("split", split_headered(text))
+    names = f"transform(split.header, cell -> lower({trimmed('cell')})) AS names"
+    split = split.selectExpr("* EXCEPT (content, split)", "split.*", names)
 
     canonical = " ".join(
         f"WHEN name IN ({literals([column, *synonyms])}) THEN '{column}'"
@@ -60,17 +58,14 @@ def split_order_files(files: DataFrame) -> DataFrame:
     }
     unknown = "array_distinct(filter(sources, (position, i) -> feeds[i] IS NULL))"
     stated = positions["at_cantidad"]
-    split = derive_once(
+    return derive_once(
         split, **positions, at_amounts=f"IF({stated} IS NULL, {unknown}, array({stated}))"
     )
-    later_lines = "array_remove(slice(lines, 2, size(lines)), '')"
-    records = f"transform({later_lines}, line -> {split_cells('line', _COMMA)})"
-    return derive(split, records=records).drop("content", "lines")
 
 
 def cell_at(position: str) -> str:
-    """The trimmed cell of ``record`` at ``position``; empty if there is none."""
-    return f"coalesce({trimmed(f'get(record, {position})')}, '')"
+    """The cell of ``record`` at ``position``; empty if there is none."""
+    return f"coalesce(get(record, {position}), '')"
 
 
 def canonical_rows(split: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def read_by_layout(sheets: DataFrame, index: CatalogIndex, layouts: DataFrame) -
 def _column_profiles(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
     """Per template and column: counts of cells, product names and amounts, and the top caption."""
     cells = cells_of(sheets).select("template", "col_no", "token")
-    kinds = match_spellings(count_tokens(cells), index, index.rules.fuzzy_cutoff).selectExpr(
+    kinds = match_spellings(count_tokens(cells), index).selectExpr(
         "token",
         "n_cells AS uses",
         "match_key IS NOT NULL AS names_product",

@@ -3,16 +3,22 @@
 All matching is done once per distinct spelling. The resulting lexicon is then joined to the cells.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scoopflow.functions.sql import derive, literals, summarize
+from scoopflow.functions.sql import derive, derive_once, literals, summarize
 from scoopflow.functions.text import normalized, trimmed
 from scoopflow.operators.balance import across_cores, join_popular, lookup_table
-from scoopflow.operators.spelling import closest_key
+from scoopflow.operators.spelling import closest_key, file_by_length
 from scoopflow.plans.sheets.reading import count_tokens
-from scoopflow.plans.sheets.sections import section_candidates, title_section, with_sections
+from scoopflow.plans.sheets.sections import (
+    MOST_CANDIDATES,
+    section_candidates,
+    title_section,
+    with_sections,
+)
 from scoopflow.sources.csv_tables import require_columns
 
 # Normalised categories whose panel has no back-stock column.
@@ -49,9 +55,10 @@ class SheetRules:
 
 @dataclass(frozen=True)
 class CatalogIndex:
-    """The catalog by ``match_key``, the aliases by ``token``, and the rules they were built for."""
+    """The catalog by ``match_key``, those keys filed for fuzzy matching, and aliases by ``token``."""
 
     products: DataFrame
+    spellings: DataFrame
     aliases: DataFrame
     rules: SheetRules
 
@@ -82,7 +89,14 @@ def index_catalog(
         n_rows="count(*)",
     )
     products = lookup_table(keyed.selectExpr("base AS match_key", "latest.*", "n_rows"))
-    return CatalogIndex(products, aliases, rules)
+    spellings = lookup_table(file_by_length(products, "match_key", rules.fuzzy_cutoff))
+    return CatalogIndex(products, spellings, aliases, rules)
+
+
+def with_cutoff(index: CatalogIndex, cutoff: float) -> CatalogIndex:
+    """The same catalog, matched under another similarity cutoff."""
+    spellings = lookup_table(file_by_length(index.products, "match_key", cutoff))
+    return replace(index, spellings=spellings, rules=replace(index.rules, fuzzy_cutoff=cutoff))
 
 
 def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -90,12 +104,12 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return derive(rows.join(aliases, "token", "left"), base="coalesce(base, token)")
 
 
-def match_spellings(tokens: DataFrame, index: CatalogIndex, cutoff: float) -> DataFrame:
+def match_spellings(tokens: DataFrame, index: CatalogIndex) -> DataFrame:
     """Add ``base``, ``match_key``, ``score`` and ``method`` to rows with a distinct ``token``."""
-    aliased = apply_aliases(across_cores(tokens, "token"), index.aliases)
-    return derive(
-        closest_key(aliased, "base", index.products, "match_key", cutoff),
-        method="CASE WHEN match_key = base THEN 'exact' WHEN score > 0 THEN 'fuzzy' ELSE 'none' END",
+    aliased = apply_aliases(across_cores(tokens), index.aliases)
+    method = "CASE WHEN closest.score = 1 THEN 'exact' WHEN closest.score < 1 THEN 'fuzzy' ELSE 'none' END"
+    return closest_key(aliased, "base", index.spellings, index.rules.fuzzy_cutoff).selectExpr(
+        *aliased.columns, "closest.key AS match_key", "closest.score", f"{method} AS method"
     )
 
 
@@ -107,9 +121,8 @@ def match_cells(cells: DataFrame, index: CatalogIndex, keep_unmatched: bool = Fa
     """
     lexicon = _lexicon(count_tokens(cells), index)
     if not keep_unmatched:
-        lexicon = lexicon.where(
-            f"match_key IS NOT NULL OR rewrites IS NOT NULL OR {title_section('token')} IS NOT NULL"
-        )
+        useful = "match_key IS NOT NULL OR title IS NOT NULL OR size(rewrites) > 0"
+        lexicon = derive_once(lexicon, useful=useful).where("useful").drop("useful")
     placed = with_sections(join_popular(cells, lexicon, "token", "n_cells"))
     rewritten = "get(rewrites.candidate, INT(array_position(rewrites.section, section)) - 1)"
     matched = derive(
@@ -122,11 +135,16 @@ def match_cells(cells: DataFrame, index: CatalogIndex, keep_unmatched: bool = Fa
 
 def _lexicon(tokens: DataFrame, index: CatalogIndex) -> DataFrame:
     """Each token's plain match, and its section ``rewrites`` that the catalog has, best first."""
-    entry = ["token", "n_cells", "match_key", "method"]
-    plain = match_spellings(tokens, index, index.rules.fuzzy_cutoff)
-    tried = plain.selectExpr(*entry, f"posexplode({section_candidates()}) AS (preference, rewrite)")
-    known = index.products.selectExpr("match_key AS known_key")
-    found = tried.join(known, tried["rewrite.candidate"] == known["known_key"], "left")
-    rewrite = "IF(known_key IS NULL, NULL, struct(preference, rewrite.section, rewrite.candidate))"
-    entries = summarize(found.groupBy(entry), rewrites=f"sort_array(collect_list({rewrite}))")
-    return derive(entries, rewrites="IF(size(rewrites) = 0, NULL, rewrites)")
+    tried = derive_once(match_spellings(tokens, index), candidates=section_candidates())
+    slots = [f"known_{slot}" for slot in range(MOST_CANDIDATES)]
+    for slot, known in enumerate(slots):
+        keys = index.products.selectExpr(f"match_key AS {known}")
+        tried = tried.join(keys, F.expr(f"{known} = get(candidates, {slot}).candidate"), "left")
+    return tried.selectExpr(
+        "token",
+        "n_cells",
+        "match_key",
+        "method",
+        f"{title_section('token')} AS title",
+        f"filter(candidates, option -> option.candidate IN ({', '.join(slots)})) AS rewrites",
+    )

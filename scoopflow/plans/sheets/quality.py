@@ -7,7 +7,7 @@ from scoopflow.functions.sql import derive, summarize
 from scoopflow.operators.balance import across_cores, lookup_table
 from scoopflow.operators.graph import connected_components
 from scoopflow.operators.spelling import one_edit_links
-from scoopflow.plans.sheets.matching import CatalogIndex, match_cells, match_spellings
+from scoopflow.plans.sheets.matching import CatalogIndex, match_cells, match_spellings, with_cutoff
 from scoopflow.plans.sheets.reading import cells_of, count_tokens, parse_sheets
 from scoopflow.sources.files import IS_CSV
 from scoopflow.workspace import materialize
@@ -68,7 +68,7 @@ def alias_suggestions(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
     )
     per_sheet = unknown.groupBy("file_name", "token").count()
     names = summarize(per_sheet.groupBy("token"), n_cells="sum(count)", n_sheets="count(*)")
-    return match_spellings(names, index, SUGGESTION_CUTOFF).selectExpr(
+    return match_spellings(names, with_cutoff(index, SUGGESTION_CUTOFF)).selectExpr(
         "token", "n_cells", "n_sheets", "match_key AS suggested_key", "score"
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoopflow.functions.sql import derive
 from scoopflow.operators.balance import spread
 from scoopflow.plans.order_files.branches import FileRules
 from scoopflow.plans.sheets import layouts, quality, stock
@@ -20,7 +21,7 @@ from scoopflow.plans.sheets.reading import (
     read_sheets,
     with_sheet_date,
 )
-from scoopflow.plans.sheets.sections import with_sections
+from scoopflow.plans.sheets.sections import title_section, with_sections
 from scoopflow.sources.files import IS_CSV
 from scoopflow.sources.store import Store, rehearsal
 from scoopflow.workspace import concurrently
@@ -60,12 +61,14 @@ def sheet_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank cell of the readable sheets, as written and normalised."""
-    return _cells(spark, data_dir).selectExpr(*_CELL, "grid[row_no][col_no] AS cell", "token")
+    parsed = parse_sheets(Store(spark, data_dir)["raw_sheets"], as_written=True)
+    return cells_of(parsed).selectExpr(*_CELL, "grid[row_no][col_no] AS cell", "token")
 
 
 def sheet_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that lie under a section title, with that section."""
-    placed = with_sections(_cells(spark, data_dir)).where("section IS NOT NULL")
+    cells = derive(_cells(spark, data_dir), title=title_section("token"))
+    placed = with_sections(cells).where("section IS NOT NULL")
     return placed.select(*_CELL, "section", "title_row")
 
 
@@ -89,7 +92,7 @@ def match_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling found in the sheets with the product it matches, sections aside."""
     index = catalog_index(Store(spark, data_dir))
     tokens = count_tokens(_cells(spark, data_dir))
-    matched = match_spellings(tokens, index, index.rules.fuzzy_cutoff)
+    matched = match_spellings(tokens, index)
     return matched.select("token", "n_cells", "method", "match_key", "score")
 
 

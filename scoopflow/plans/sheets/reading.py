@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from scoopflow.functions.dates import first_date_in, has_date_label
-from scoopflow.functions.delimited import sniffed_delimiter, split_cells, split_records, well_quoted
-from scoopflow.functions.sql import derive, fits
-from scoopflow.functions.text import WHITE_SPACE, decoded, is_utf8, normalized_grid
+from scoopflow.functions.delimited import split_sheet
+from scoopflow.functions.sql import derive
+from scoopflow.functions.text import decoded
 from scoopflow.operators.balance import spread
 from scoopflow.sources.files import IS_CSV
 from scoopflow.workspace import measure
@@ -46,32 +46,15 @@ def read_sheets(files: DataFrame) -> Sheets:
     return Sheets(rows, **counts)
 
 
-def parse_sheets(files: DataFrame) -> DataFrame:
-    """Add ``encoding``, ``delimiter``, ``status``, the ``grid`` of cells and its ``tokens``.
+def parse_sheets(files: DataFrame, as_written: bool = False) -> DataFrame:
+    """Add ``encoding``, ``delimiter``, ``status``, ``tokens`` and, if asked, the ``grid`` as written.
 
     The status is ``empty``, ``bad_quote``, ``too_wide`` (a record has more cells than the first)
-    or ``ok``. Most of a sheet is padding, so trailing empty cells are counted but not kept.
+    or ``ok``.
     """
-    sheets = derive(
-        spread(files.where(IS_CSV), "file_name"),
-        encoding=f"IF({is_utf8('content')}, 'utf-8', 'latin-1')",
-        text=rf"regexp_replace({decoded('content')}, '^﻿', '')",
-        delimiter=sniffed_delimiter("content"),
-    )
-    sheets = derive(sheets, records=split_records("text", "delimiter"))
-    sheets = derive(sheets, bodies="transform(records, r -> TRIM(TRAILING delimiter FROM r))")
-    sheets = derive(sheets, grid=f"transform(bodies, body -> {split_cells('body', 'delimiter')})")
-    width = "IF(record = '', 0, size(grid[i]) + octet_length(record) - octet_length(bodies[i]))"
-    sheets = derive(sheets, widths=f"array_remove(transform(records, (record, i) -> {width}), 0)")
-    status = f"""CASE
-        WHEN {fits("text", f"[{WHITE_SPACE}]*+")} THEN 'empty'
-        WHEN NOT {well_quoted("text", "delimiter")} THEN 'bad_quote'
-        WHEN array_max(widths) > get(widths, 0) THEN 'too_wide'
-        ELSE 'ok'
-    END"""
-    sheets = derive(derive(sheets, status=status), grid="IF(status = 'ok', grid, array())")
-    tokens = normalized_grid("grid").alias("tokens")
-    return sheets.select(*files.columns, "encoding", "delimiter", "status", "grid", tokens)
+    sheets = spread(files.where(IS_CSV), "file_name")
+    split = sheets.withColumn("split", split_sheet("content", as_written))
+    return split.selectExpr("* EXCEPT (split)", "split.*")
 
 
 def with_sheet_date(files: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ OPEN_REWRITES = {
     "tartas": "IF(endswith(base, ' tarta'), base, base || ' tarta')",
 }
 
+# No token meets the conditions of two fixed rewrites.
+MOST_CANDIDATES = len(OPEN_REWRITES) + max(len(names) for *_, names in FIXED_REWRITES)
+
 
 def title_section(token: str) -> str:
     """The section that ``token`` opens, or null if it is no title."""
@@ -70,12 +73,12 @@ def section_candidates() -> str:
 def with_sections(cells: DataFrame) -> DataFrame:
     """Add the ``section`` in force at each cell and its ``title_row``, both null above any title.
 
-    A title holds down its own column until the next one. The cells stay partitioned by sheet, so
+    A cell's ``title`` holds down its column until the next one. The cells stay partitioned by sheet, so
     later steps per record or per product need no further shuffle.
     """
     down = "OVER (PARTITION BY col_no, file_name ORDER BY row_no ROWS UNBOUNDED PRECEDING)"
     return derive(
-        derive(cells.repartition("file_name"), title=title_section("token")),
+        cells.repartition("file_name"),
         section=f"last(title, true) {down}",
         title_row=f"max(IF(title IS NULL, NULL, row_no)) {down}",
     )
