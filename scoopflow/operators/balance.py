@@ -11,14 +11,17 @@ from scoopflow.workspace import measure
 BROADCAST_SETTING = "spark.scoopflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+SPLIT_BYTES = 128 * 2**20
+
 # How many of the most used keys ``join_popular`` serves from a broadcast.
 POPULAR_KEYS = 100_000
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans stay unshuffled."""
+    """Give every core a share of a scan too small to have enough splits. Large scans stay put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    n_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return scan.repartition(cores, *keys) if n_bytes < cores * SPLIT_BYTES else scan
 
 
 def across_cores(rows: DataFrame, *keys: str) -> DataFrame:

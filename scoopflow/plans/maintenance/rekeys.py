@@ -13,6 +13,7 @@ from scoopflow.model import ROLES, RuleViolation
 from scoopflow.operators.balance import lookup_table
 from scoopflow.plans.integrity.constraints import repeated_keys
 from scoopflow.plans.integrity.references import REFERENCES, parent_keys, reference_counts
+from scoopflow.plans.people import read_people
 from scoopflow.sources.store import Store
 from scoopflow.workspace import concurrently, materialize
 
@@ -23,6 +24,12 @@ ID_KINDS = {
     "rekey_branch": ("sucursal", "id_suc"),
 }
 
+# Tables outside the foreign keys that also hold an id, where the store has them.
+_OTHER_HOLDERS = {
+    "id_pedido": ("order_sources", "judged_changes"),
+    "id_producto": ("product_catalog",),
+}
+
 _REWRITTEN_DNI = {
     "n_issued": "pedido.dni_empleado",
     "n_approved": "pedido.dni_admin",
@@ -45,8 +52,11 @@ def rekey_people(store: Store, requests: DataFrame) -> DataFrame:
 
     def verify(written: Store) -> None:
         repeated = repeated_keys(written["usuario"], ["dni"])
+        roles = ", ".join(f"IF(es_{role}, '{role}', NULL)" for role in ROLES)
+        held = read_people(store).selectExpr("dni AS old_key", f"explode(array({roles})) AS parent")
+        changes = applied.join(held, "old_key")
         unique, _ = concurrently(
-            store.spark, repeated.isEmpty, lambda: _require_no_new_orphans(store, written, ROLES)
+            store.spark, repeated.isEmpty, lambda: _require_no_new_orphans(written, ROLES, changes)
         )
         if not unique:
             raise RuleViolation("the key changes would give two people one dni")
@@ -83,16 +93,16 @@ def rekey_ids(store: Store, requests: DataFrame) -> DataFrame:
     rewrites = []
     for kind, (parent, column) in ID_KINDS.items():
         tables = [parent, *(ref.table for ref in REFERENCES if ref.parent == parent)]
-        tables += ["product_catalog"] if parent == "producto" else []
+        tables += _OTHER_HOLDERS.get(column, ())
         mapping = applied.where(f"kind = '{kind}'")
         rewrites += [(table, column, mapping) for table in tables if table in store]
     parents = [parent for parent, _ in ID_KINDS.values()]
     children = reference_counts(store, parents)
+    moved = derive(applied, parent=by_kind("'{parent}'"), key="STRING(old_key)")
     store.commit(
         replace=_rewrite(store, rewrites),
-        verify=lambda written: _require_no_new_orphans(store, written, parents),
+        verify=lambda written: _require_no_new_orphans(written, parents, moved),
     )
-    moved = derive(applied, parent=by_kind("'{parent}'"), key="STRING(old_key)")
     rewritten = summarize(
         children.join(moved, ["parent", "key"]).groupBy("request_id"), n_children="sum(n_rows)"
     )
@@ -134,12 +144,9 @@ def _rewrite(store: Store, rewrites: list[tuple[str, str, DataFrame]]) -> dict[s
     return snapshots
 
 
-def _require_no_new_orphans(before: Store, after: Store, parents: Collection[str]) -> None:
-    def orphans(store: Store) -> dict[str, int]:
-        found = reference_counts(store, parents, orphans=True)
-        return dict(found.groupBy("child_column").sum("n_rows").collect())
-
-    had, has = concurrently(before.spark, lambda: orphans(before), lambda: orphans(after))
-    worse = [column for column, n_rows in has.items() if n_rows > had.get(column, 0)]
-    if worse:
-        raise RuleViolation(f"the key changes would leave new orphans in {', '.join(worse)}")
+def _require_no_new_orphans(written: Store, parents: Collection[str], changes: DataFrame) -> None:
+    """Fail if an old or new key of ``changes`` is left without a row in its ``parent`` table."""
+    keys = changes.selectExpr("parent", "explode(array(STRING(old_key), STRING(new_key))) AS key")
+    orphans = reference_counts(written, parents, orphans=True)
+    if orphan := orphans.join(keys, ["parent", "key"], "left_semi").first():
+        raise RuleViolation(f"the key changes would orphan {orphan.key} in {orphan.child_column}")

@@ -45,7 +45,8 @@ def read_name_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         )
         for name, path in paths.items()
     ]
-    return reduce(DataFrame.union, lists)
+    nothing = spark.createDataFrame([], INPUT_SCHEMAS["name_lists"]).limit(0)
+    return reduce(DataFrame.union, lists, nothing)
 
 
 def read_table(

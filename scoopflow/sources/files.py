@@ -18,8 +18,8 @@ from scoopflow.sources.paths import Location
 
 IS_CSV = "endswith(file_name, '.csv')"
 
-# Spark budgets 4 MB for opening each file, which would give a task only a few dozen sheets.
-BYTES_PER_TASK = 16 * 2**20
+# Spark's default cost of 4 MB for opening a file would give a task only a few dozen sheets.
+OPEN_COST_BYTES = 32 * 2**10
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Recursive lookup switches off partition discovery; ``_own_files`` then prunes the subfolders.
@@ -29,12 +29,9 @@ _READ_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One ``*.csv`` file, or all that lie directly in a folder, empty ones included."""
     uri = Location(spark, path).uri
-    system, listing = _list_files(uri)
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_READ_OPTIONS)
-    files = _own_files(reader.load(_without_globbing(uri)), uri)
-    tasks = sum(info.size for info in listing) // BYTES_PER_TASK
-    everything = files.union(_overlooked(spark, system, listing))
-    return everything.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    reader = _small_file_session(spark).read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = _own_files(reader.options(**_READ_OPTIONS).load(_without_globbing(uri)), uri)
+    return overlooked_files(spark, uri).union(files)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -43,14 +40,35 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     Spark's file source passes over some files; ``overlooked_files`` finds those.
     """
     uri = Location(spark, folder).uri
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = _small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return _own_files(reader.load(_without_globbing(uri)), uri)
 
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that Spark's readers skip: empty ones and those starting with "_" or "."."""
-    return _overlooked(spark, *_list_files(Location(spark, folder).uri))
+    system, listing = _list_files(Location(spark, folder).uri)
+    skipped = [info for info in listing if not info.size or info.base_name[0] in "_."]
+    names = {
+        "file_name": pa.array([info.base_name for info in skipped], pa.string()),
+        "modified_at": pa.array([info.mtime for info in skipped], pa.timestamp("us", "UTC")),
+        "path": pa.array([info.path for info in skipped], pa.string()),
+    }
+    listed = spark.createDataFrame(pa.table(names)).selectExpr(
+        "file_name", "CAST(modified_at AS TIMESTAMP_NTZ) AS modified_at", "path"
+    )
+    if not any(info.size for info in skipped):
+        return listed.selectExpr("file_name", "modified_at", "BINARY('') AS content")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = []
+            for path in batch["path"].to_pylist():
+                with system.open_input_stream(path) as stream:
+                    contents.append(stream.read())
+            yield batch.drop_columns("path").append_column("content", pa.array(contents))
+
+    return listed.mapInArrow(read, INPUT_SCHEMAS["raw_sheets"])
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -92,28 +110,18 @@ def _list_files(uri: str) -> tuple[fs.FileSystem, list[fs.FileInfo]]:
     return system, [info for info in found if info.is_file and info.base_name.endswith(".csv")]
 
 
-def _overlooked(spark: SparkSession, system: fs.FileSystem, listing: list[fs.FileInfo]) -> DataFrame:
-    skipped = [info for info in listing if not info.size or info.base_name[0] in "_."]
-    names = {
-        "file_name": pa.array([info.base_name for info in skipped], pa.string()),
-        "modified_at": pa.array([info.mtime for info in skipped], pa.timestamp("us", "UTC")),
-        "path": pa.array([info.path for info in skipped], pa.string()),
-    }
-    listed = spark.createDataFrame(pa.table(names)).selectExpr(
-        "file_name", "CAST(modified_at AS TIMESTAMP_NTZ) AS modified_at", "path"
-    )
-    if not any(info.size for info in skipped):
-        return listed.selectExpr("file_name", "modified_at", "BINARY('') AS content")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = []
-            for path in batch["path"].to_pylist():
-                with system.open_input_stream(path) as stream:
-                    contents.append(stream.read())
-            yield batch.drop_columns("path").append_column("content", pa.array(contents))
-
-    return listed.mapInArrow(read, INPUT_SCHEMAS["raw_sheets"])
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """A session for scanning many tiny files, since these settings have no per-reader option."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    settings = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    settings["spark.sql.files.openCostInBytes"] = str(OPEN_COST_BYTES)
+    cores = spark.sparkContext.defaultParallelism
+    settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
+    for key, value in settings.items():
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    return session
 
 
 def _arrow_location(uri: str) -> tuple[fs.FileSystem, str]:

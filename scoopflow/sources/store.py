@@ -45,7 +45,7 @@ class Store:
         forked = type(self)(self.spark, root or scratch_path(self.spark, "store"))
         if forked.version:
             raise FileExistsError(f"{forked.root} already holds a store")
-        forked._state = deepcopy(self._state)
+        forked._publish(deepcopy(self._state))
         return forked
 
     def __contains__(self, name: str) -> bool:

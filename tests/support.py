@@ -104,3 +104,16 @@ def _same_value(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
     return ours == theirs and type(ours) is type(theirs)
+
+
+def unpack(files: Mapping[str, bytes | str], folder: Path) -> str:
+    """Write files into a folder, which may exist already."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
+def tuples(records: Iterable[SimpleNamespace]) -> list[tuple]:
+    """Rows read by ``Tables`` as tuples."""
+    return [tuple(vars(record).values()) for record in records]
