@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from scoopflow.functions.sql import literals, summarize
 from scoopflow.functions.text import blank_to_null
 from scoopflow.model import STATUSES, store_columns
-from scoopflow.plans.integrity.references import read_table
+from scoopflow.plans.integrity.foreign_keys import read_table
 from scoopflow.sources.store import Store
 
 REQUIRED = {

@@ -17,7 +17,7 @@ _NAMED_PARENTS = ("categoria", "familia")
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A column whose non-null values must be keys of ``parent``."""
 
     table: str
@@ -25,20 +25,20 @@ class Reference:
     parent: str
 
 
-REFERENCES = (
-    Reference("usuario", "id_suc", "sucursal"),
-    Reference("product_catalog", "categoria", "categoria"),
-    Reference("product_catalog", "familia", "familia"),
-    Reference("pedido", "id_suc", "sucursal"),
-    Reference("pedido", "dni_empleado", "empleado"),
-    Reference("pedido", "dni_admin", "administrador"),
-    Reference("contiene", "id_pedido", "pedido"),
-    Reference("contiene", "id_producto", "producto"),
-    Reference("entrega", "id_pedido", "pedido"),
-    Reference("entrega", "dni_proveedor", "proveedor"),
-    Reference("entrega", "dni_empleado", "empleado"),
+FOREIGN_KEYS = (
+    ForeignKey("usuario", "id_suc", "sucursal"),
+    ForeignKey("product_catalog", "categoria", "categoria"),
+    ForeignKey("product_catalog", "familia", "familia"),
+    ForeignKey("pedido", "id_suc", "sucursal"),
+    ForeignKey("pedido", "dni_empleado", "empleado"),
+    ForeignKey("pedido", "dni_admin", "administrador"),
+    ForeignKey("contiene", "id_pedido", "pedido"),
+    ForeignKey("contiene", "id_producto", "producto"),
+    ForeignKey("entrega", "id_pedido", "pedido"),
+    ForeignKey("entrega", "dni_proveedor", "proveedor"),
+    ForeignKey("entrega", "dni_empleado", "empleado"),
 )
-PARENTS = tuple(dict.fromkeys(reference.parent for reference in REFERENCES))
+PARENTS = tuple(dict.fromkeys(link.parent for link in FOREIGN_KEYS))
 
 
 def read_table(store: Store, table: str) -> DataFrame:
@@ -67,26 +67,26 @@ def existing_keys(store: Store, parents: Collection[str]) -> DataFrame:
     return reduce(DataFrame.union, keys).distinct()
 
 
-def reference_counts(store: Store, parents: Collection[str], orphans: bool = False) -> DataFrame:
+def key_uses(store: Store, parents: Collection[str], orphans: bool = False) -> DataFrame:
     """``child_column``, ``parent``, ``key`` as text and ``n_rows`` of all references to ``parents``,
     or of only the ``orphans`` among them.
 
     Child rows are counted per value first, so however many share a value, it is joined once.
     """
     counts = []
-    for reference in REFERENCES:
-        if reference.parent not in parents:
+    for link in FOREIGN_KEYS:
+        if link.parent not in parents:
             continue
-        named = reference.parent in _NAMED_PARENTS
-        value = blank_to_null(reference.column) if named else reference.column
-        values = read_table(store, reference.table).selectExpr(f"{value} AS key").dropna()
+        named = link.parent in _NAMED_PARENTS
+        value = blank_to_null(link.column) if named else link.column
+        values = read_table(store, link.table).selectExpr(f"{value} AS key").dropna()
         used = summarize(values.groupBy("key"), n_rows="count(*)")
         if orphans:
-            used = used.join(parent_keys(store, reference.parent), "key", "left_anti")
+            used = used.join(parent_keys(store, link.parent), "key", "left_anti")
         counts.append(
             used.selectExpr(
-                f"'{reference.table}.{reference.column}' AS child_column",
-                f"'{reference.parent}' AS parent",
+                f"'{link.table}.{link.column}' AS child_column",
+                f"'{link.parent}' AS parent",
                 "STRING(key)",
                 "n_rows",
             )

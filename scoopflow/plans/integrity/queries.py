@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopflow.plans.integrity import constraints, references, roles
+from scoopflow.plans.integrity import constraints, foreign_keys, roles
 from scoopflow.plans.people import read_people
 from scoopflow.sources.store import Store
 
@@ -19,7 +19,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """References that point at no parent row, across the whole store."""
-    found = references.reference_counts(Store(spark, data_dir), references.PARENTS, orphans=True)
+    found = foreign_keys.key_uses(Store(spark, data_dir), foreign_keys.PARENTS, orphans=True)
     return found.selectExpr("child_column", "key AS missing_value", "n_rows")
 
 

@@ -7,7 +7,7 @@ from scoopflow.functions.sql import derive, literals, summarize
 from scoopflow.functions.text import trimmed
 from scoopflow.model import ROLES
 from scoopflow.operators.balance import lookup_table
-from scoopflow.plans.integrity.references import existing_keys, reference_counts
+from scoopflow.plans.integrity.foreign_keys import existing_keys, key_uses
 from scoopflow.plans.people import people_snapshot, read_people
 from scoopflow.sources.store import Store
 
@@ -37,7 +37,7 @@ def delete_unreferenced(store: Store, requests: DataFrame) -> DataFrame:
         requests.where(f"kind IN ({literals(RESTRICTED_KINDS)})"), target=f"CASE kind {target} END"
     ).select("request_id", "kind", "target.*")
     found = existing_keys(store, _RESTRICTED_PARENTS).join(asked, _TARGET, "left_semi")
-    referred = found.join(reference_counts(store, _RESTRICTED_PARENTS), _TARGET, "left")
+    referred = found.join(key_uses(store, _RESTRICTED_PARENTS), _TARGET, "left")
     targets = lookup_table(
         summarize(referred.groupBy(_TARGET), n_references="coalesce(sum(n_rows), 0)")
     )
@@ -71,7 +71,7 @@ def delete_people(store: Store, requests: DataFrame) -> DataFrame:
     people = read_people(store)
     asked = requests.where("kind = 'delete_person' AND dni IS NOT NULL").select("dni").distinct()
     mentions = summarize(
-        reference_counts(store, ROLES).groupBy(F.col("key").alias("dni")),
+        key_uses(store, ROLES).groupBy(F.col("key").alias("dni")),
         **{f"as_{role}": f"sum(IF(parent = '{role}', n_rows, 0))" for role in ROLES},
     )
     through_roles = " + ".join(f"IF(es_{role}, coalesce(as_{role}, 0), 0)" for role in ROLES)

@@ -12,7 +12,7 @@ from scoopflow.functions.sql import derive, literals, summarize
 from scoopflow.model import ROLES, RuleViolation
 from scoopflow.operators.balance import lookup_table
 from scoopflow.plans.integrity.constraints import repeated_keys
-from scoopflow.plans.integrity.references import REFERENCES, parent_keys, reference_counts
+from scoopflow.plans.integrity.foreign_keys import FOREIGN_KEYS, key_uses, parent_keys
 from scoopflow.plans.people import read_people
 from scoopflow.sources.store import Store
 from scoopflow.workspace import concurrently, materialize
@@ -47,7 +47,7 @@ def rekey_people(store: Store, requests: DataFrame) -> DataFrame:
     )
     applied = judged.where("outcome = 'applied'")
     columns = [(table, "dni") for table in ("usuario", *ROLES) if table in store]
-    columns += [(ref.table, ref.column) for ref in REFERENCES if ref.parent in ROLES]
+    columns += [(link.table, link.column) for link in FOREIGN_KEYS if link.parent in ROLES]
     snapshots = _rewrite(store, [(table, column, applied) for table, column in columns])
 
     def verify(written: Store) -> None:
@@ -61,7 +61,7 @@ def rekey_people(store: Store, requests: DataFrame) -> DataFrame:
         if not unique:
             raise RuleViolation("the key changes would give two people one dni")
 
-    mentions = reference_counts(store, ROLES).withColumnRenamed("key", "old_key")
+    mentions = key_uses(store, ROLES).withColumnRenamed("key", "old_key")
     store.commit(replace=snapshots, verify=verify)
     rewritten = summarize(
         mentions.join(applied, "old_key").groupBy("request_id"),
@@ -92,12 +92,12 @@ def rekey_ids(store: Store, requests: DataFrame) -> DataFrame:
 
     rewrites = []
     for kind, (parent, column) in ID_KINDS.items():
-        tables = [parent, *(ref.table for ref in REFERENCES if ref.parent == parent)]
+        tables = [parent, *(link.table for link in FOREIGN_KEYS if link.parent == parent)]
         tables += _OTHER_HOLDERS.get(column, ())
         mapping = applied.where(f"kind = '{kind}'")
         rewrites += [(table, column, mapping) for table in tables if table in store]
     parents = [parent for parent, _ in ID_KINDS.values()]
-    children = reference_counts(store, parents)
+    children = key_uses(store, parents)
     moved = derive(applied, parent=by_kind("'{parent}'"), key="STRING(old_key)")
     store.commit(
         replace=_rewrite(store, rewrites),
@@ -147,6 +147,6 @@ def _rewrite(store: Store, rewrites: list[tuple[str, str, DataFrame]]) -> dict[s
 def _require_no_new_orphans(written: Store, parents: Collection[str], changes: DataFrame) -> None:
     """Fail if an old or new key of ``changes`` is left without a row in its ``parent`` table."""
     keys = changes.selectExpr("parent", "explode(array(STRING(old_key), STRING(new_key))) AS key")
-    orphans = reference_counts(written, parents, orphans=True)
+    orphans = key_uses(written, parents, orphans=True)
     if orphan := orphans.join(keys, ["parent", "key"], "left_semi").first():
         raise RuleViolation(f"the key changes would orphan {orphan.key} in {orphan.child_column}")

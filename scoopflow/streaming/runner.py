@@ -19,10 +19,13 @@ def start_stream(
     Its progress is kept inside the store, so starting it again resumes it.
     """
     mark = f"streams.{name}"
+    # Batches come in a copy of the session that lacks adaptive execution, and with it the splitting
+    # of hot keys. A union runs in the session of its left side.
+    own_session = store.spark.createDataFrame([], stream.schema).limit(0)
 
     def once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.mark(mark, -1):
-            handle(batch, {mark: batch_id})
+            handle(own_session.union(batch), {mark: batch_id})
         else:
             # Stateful operators save their state only when the batch is consumed.
             batch.count()
