@@ -14,11 +14,9 @@ from scoopflow.plans.lifecycle.changes import apply_changes
 from scoopflow.plans.loading.history import HISTORY_TABLES, check_history, import_history
 from scoopflow.plans.loading.orders import MODES, OrderLoader
 from scoopflow.plans.loading.publishing import publish_orders
-from scoopflow.plans.loading.queries import checked_history
 from scoopflow.plans.loading.rebuild import REBUILD_MODES, Inputs, rebuild
 from scoopflow.plans.loading.sample_roster import invent_roster, write_roster
 from scoopflow.plans.maintenance import deletes, moves, rekeys
-from scoopflow.plans.people import read_people
 from scoopflow.plans.products import read_products
 from scoopflow.plans.registry import named_queries
 from scoopflow.plans.sheets.cleaning import clean_file, clean_folder
@@ -150,8 +148,7 @@ def _import_history(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Make a folder's pedido, contiene and entrega Parquet tables the store's, less bad rows."""
     store = Store(spark, arguments.store)
     history = {name: spark.read.parquet(f"{arguments.source}/{name}.parquet") for name in HISTORY_TABLES}
-    parents = read_people(store), store["sucursal"], read_products(store)
-    return import_history(store, check_history(history, *parents, _now(arguments)), arguments.strict)
+    return import_history(store, check_history(store, _now(arguments), history), arguments.strict)
 
 
 def _apply_changes(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -173,7 +170,7 @@ def _maintain(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Append the store's sound orders, lines and deliveries to a relational database."""
-    history = checked_history(Store(spark, arguments.store), _now(arguments))
+    history = check_history(Store(spark, arguments.store), _now(arguments))
     return publish_orders(Database(spark, arguments.url), history.loaded())
 
 

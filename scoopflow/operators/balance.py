@@ -12,6 +12,7 @@ BROADCAST_SETTING = "spark.scoopflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 SPLIT_BYTES = 128 * 2**20
+ROWS_PER_TASK = 500_000
 
 # How many of the most used keys ``join_popular`` serves from a broadcast.
 POPULAR_KEYS = 100_000
@@ -24,9 +25,13 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if n_bytes < cores * SPLIT_BYTES else scan
 
 
-def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are few in bytes but costly to process, which Spark would coalesce."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def across_cores(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
+    """Partition rows that are few in bytes but costly to process, which Spark would coalesce.
+
+    There is a partition per core, or more if ``n_rows`` says that those would be too large.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, n_rows // ROWS_PER_TASK), *keys)
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -39,6 +44,14 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return _weighed(table)[0]
 
 
+def rows_named_by(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A lookup of only those rows of a large table that ``requests`` name.
+
+    An outer join from the requests would shuffle the whole table however few they are.
+    """
+    return lookup_table(table.join(requests.select(*keys).distinct(), list(keys), "left_semi"))
+
+
 def join_popular(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
     """Inner-join ``rows`` to a table with one row per ``key`` that knows how often each is used.
 

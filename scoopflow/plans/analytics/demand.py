@@ -23,15 +23,12 @@ def owed_units(
 ) -> DataFrame:
     """Per product: the units of open, undelivered orders by status, and who has waited since when."""
     open_orders = orders.where(F.col("estado").isin(*_OPEN_UNITS.values()))
-    owed = valid_lines(lines).join(open_orders.join(deliveries, "id_pedido", "left_anti"), "id_pedido")
-    per_order = summarize(
-        owed.groupBy("id_producto", "id_pedido", "id_suc", "estado", "fecha_emision"),
-        units="sum(cantidad)",
-    )
+    undelivered = open_orders.join(deliveries, "id_pedido", "left_anti")
+    waiting = lookup_table(undelivered.select("id_pedido", "id_suc", "estado", "fecha_emision"))
     totals = summarize(
-        per_order.groupBy("id_producto"),
-        **{name: f"sum(IF(estado = '{status}', units, 0))" for name, status in _OPEN_UNITS.items()},
-        n_orders="count(*)",
+        valid_lines(lines).join(waiting, "id_pedido").groupBy("id_producto"),
+        **{name: f"sum(IF(estado = '{status}', cantidad, 0))" for name, status in _OPEN_UNITS.items()},
+        n_orders="count(DISTINCT id_pedido)",
         n_branches="count(DISTINCT id_suc)",
         oldest_issue="min(fecha_emision)",
     )

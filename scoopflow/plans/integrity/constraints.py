@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from scoopflow.functions.sql import literals, summarize
 from scoopflow.functions.text import blank_to_null
 from scoopflow.model import STATUSES, store_columns
-from scoopflow.plans.integrity.foreign_keys import read_table
+from scoopflow.plans.integrity.foreign_keys import checked_table
 from scoopflow.sources.store import Store
 
 REQUIRED = {
@@ -60,7 +60,7 @@ def value_violations(store: Store) -> DataFrame:
 def key_violations(store: Store) -> DataFrame:
     """Each value of a unique key that two or more rows hold."""
     found = [
-        repeated_keys(read_table(store, table), parts).selectExpr(f"'{name}' AS constraint_name", "*")
+        repeated_keys(checked_table(store, table), parts).selectExpr(f"'{name}' AS constraint_name", "*")
         for name, (table, parts) in UNIQUE_KEYS.items()
     ]
     return reduce(DataFrame.union, found)
@@ -86,7 +86,7 @@ def _broken_values(store: Store, table: str) -> DataFrame:
         for column, rule, breach in breaches
     )
     row_key = ", ".join(f"coalesce(STRING({column}), '')" for column in ROW_KEYS[table])
-    offending = read_table(store, table).where(" OR ".join(breach for *_, breach in breaches))
+    offending = checked_table(store, table).where(" OR ".join(breach for *_, breach in breaches))
     return offending.selectExpr(
         f"'{table}' AS table_name",
         f"concat_ws('/', {row_key}) AS row_key",

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import summarize
-from scoopflow.functions.text import blank_to_null
+from scoopflow.functions.text import trimmed
 from scoopflow.model import ROLES
 from scoopflow.plans.people import read_people
 from scoopflow.plans.products import read_names, read_products
@@ -41,20 +41,20 @@ FOREIGN_KEYS = (
 PARENTS = tuple(dict.fromkeys(link.parent for link in FOREIGN_KEYS))
 
 
-def read_table(store: Store, table: str) -> DataFrame:
+def checked_table(store: Store, table: str) -> DataFrame:
     """A table in the form that the rules are written for, whichever form the store holds."""
     readers = {"usuario": read_people, "product_catalog": read_products}
     return readers[table](store) if table in readers else store[table]
 
 
 def parent_keys(store: Store, parent: str) -> DataFrame:
-    """The ``key`` of every row of a parent table, in its own type."""
+    """The distinct values of a parent table's ``key``, in their own type."""
     if parent in ROLES:
         return read_people(store).where(f"es_{parent}").selectExpr("dni AS key")
     if parent in _NAMED_PARENTS:
-        return read_names(store, parent).toDF("key")
+        return read_names(store, parent).toDF("key").distinct()
     if parent == "producto":
-        return read_products(store).selectExpr("id_producto AS key")
+        return read_products(store).selectExpr("id_producto AS key").distinct()
     return store[parent].selectExpr(f"{'id_suc' if parent == 'sucursal' else 'id_pedido'} AS key")
 
 
@@ -64,7 +64,7 @@ def existing_keys(store: Store, parents: Collection[str]) -> DataFrame:
         parent_keys(store, parent).selectExpr(f"'{parent}' AS parent", "STRING(key)")
         for parent in parents
     ]
-    return reduce(DataFrame.union, keys).distinct()
+    return reduce(DataFrame.union, keys)
 
 
 def key_uses(store: Store, parents: Collection[str], orphans: bool = False) -> DataFrame:
@@ -78,9 +78,11 @@ def key_uses(store: Store, parents: Collection[str], orphans: bool = False) -> D
         if link.parent not in parents:
             continue
         named = link.parent in _NAMED_PARENTS
-        value = blank_to_null(link.column) if named else link.column
-        values = read_table(store, link.table).selectExpr(f"{value} AS key").dropna()
+        value = trimmed(link.column) if named else link.column
+        values = checked_table(store, link.table).selectExpr(f"{value} AS key").dropna()
         used = summarize(values.groupBy("key"), n_rows="count(*)")
+        if orphans and named:
+            used = used.where("key <> ''")
         if orphans:
             used = used.join(parent_keys(store, link.parent), "key", "left_anti")
         counts.append(

@@ -27,7 +27,8 @@ def load_sheets(
     """
     write_cleaned(sheets, index, cleaned_dir, quarantine=store)
     run = loader.load(read_files(store.spark, cleaned_dir), now)
-    return store["contiene"].join(run.files.where("outcome = 'loaded'"), "id_pedido").selectExpr(
+    new_lines = store["contiene"].where(f"id_pedido >= {run.first_id}L")
+    return new_lines.join(run.files, "id_pedido").selectExpr(
         f"regexp_replace(file_name, '^{CLEANED_PREFIX}', '') AS file_name",
         "id_producto",
         "id_pedido",

@@ -10,9 +10,7 @@ from scoopflow.plans.loading.from_sheets import load_sheets
 from scoopflow.plans.loading.orders import OrderLoader
 from scoopflow.plans.loading.publishing import publish_orders
 from scoopflow.plans.loading.rebuild import Inputs, rebuild
-from scoopflow.plans.people import read_people
-from scoopflow.plans.products import read_products
-from scoopflow.plans.sheets.queries import sheets_and_index
+from scoopflow.plans.sheets.stored import sheets_and_index
 from scoopflow.sources.database import Database
 from scoopflow.sources.store import Store, rehearsal, scratch_store
 from scoopflow.workspace import concurrently, scratch_path
@@ -71,7 +69,7 @@ def import_order_history(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Copy unchecked order history into constrained tables; rows and units per outcome."""
-    checked = checked_history(Store(spark, data_dir), now)
+    checked = history.check_history(Store(spark, data_dir), now)
     return history.import_history(scratch_store(spark), checked)
 
 
@@ -83,16 +81,9 @@ def publish_orders_to_database(
     Without a ``url`` or the setting ``spark.scoopflow.jdbcUrl``, a local session rehearses on a
     database inside its own process.
     """
-    tables = checked_history(Store(spark, data_dir), now).loaded()
+    tables = history.check_history(Store(spark, data_dir), now).loaded()
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
     if url:
         return publish_orders(Database(spark, url), tables)
     with Database.in_process(spark) as database:
         return publish_orders(database, tables)
-
-
-def checked_history(source: Store, now: datetime) -> history.CheckedHistory:
-    """A store's orders, lines and deliveries checked against its people, branches and products."""
-    tables = {name: source[name] for name in history.HISTORY_TABLES}
-    parents = read_people(source), source["sucursal"], read_products(source)
-    return history.check_history(tables, *parents, now)

@@ -7,6 +7,7 @@ that of the latest allowed request before it.
 from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import derive, summarize
+from scoopflow.operators.balance import lookup_table, rows_named_by
 from scoopflow.operators.ordered import previous_value
 from scoopflow.plans.people import ACTIVE_ADMIN, ACTIVE_MANAGER, head_office, read_people
 from scoopflow.sources.store import Store
@@ -21,9 +22,10 @@ def reassign(store: Store, requests: DataFrame) -> DataFrame:
     )
     admins = people.where(ACTIVE_ADMIN).selectExpr("dni AS dni_admin", "true AS is_admin")
     stored = orders.selectExpr("id_pedido", "dni_admin", "struct(id_suc, dni_empleado) AS stored")
+    requests = requests.where("kind = 'reassign_order'")
     asked = (
-        _with_branch(requests.where("kind = 'reassign_order'"), store)
-        .join(stored, "id_pedido", "left")
+        _with_branch(requests, store)
+        .join(rows_named_by(stored, requests, ["id_pedido"]), "id_pedido", "left")
         .join(managers, ["new_dni", "new_id_suc"], "left")
         .join(admins, "dni_admin", "left")
     )
@@ -56,9 +58,10 @@ def transfer(store: Store, requests: DataFrame) -> DataFrame:
     stored = read_people(store).selectExpr(
         "dni", "es_administrador", "es_proveedor", "struct(id_suc) AS stored"
     )
+    requests = requests.where("kind = 'transfer_person'")
     asked = (
-        _with_branch(requests.where("kind = 'transfer_person'"), store)
-        .join(stored, "dni", "left")
+        _with_branch(requests, store)
+        .join(rows_named_by(stored, requests, ["dni"]), "dni", "left")
         .withColumn("office", head_office(store["sucursal"]))
     )
     refusal = """CASE
@@ -101,4 +104,4 @@ def _moved(rows: DataFrame, judged: DataFrame, key: str) -> DataFrame:
     final = summarize(granted, final="max_by(wanted, request_id)")
     changed = final.schema["final"].dataType.names
     updates = {name: f"IF(final IS NULL, {name}, final.{name})" for name in changed}
-    return derive(rows.join(final, key, "left"), **updates).select(rows.columns)
+    return derive(rows.join(lookup_table(final), key, "left"), **updates).select(rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import derive, literals, summarize
 from scoopflow.model import ROLES, RuleViolation
-from scoopflow.operators.balance import lookup_table
+from scoopflow.operators.balance import lookup_table, rows_named_by
 from scoopflow.plans.integrity.constraints import repeated_keys
 from scoopflow.plans.integrity.foreign_keys import FOREIGN_KEYS, key_uses, parent_keys
 from scoopflow.plans.people import read_people
@@ -30,6 +30,7 @@ _OTHER_HOLDERS = {
     "id_producto": ("product_catalog",),
 }
 
+_BOTH_KEYS = "explode(array(old_key, new_key))"
 _REWRITTEN_DNI = {
     "n_issued": "pedido.dni_empleado",
     "n_approved": "pedido.dni_admin",
@@ -87,7 +88,7 @@ def rekey_ids(store: Store, requests: DataFrame) -> DataFrame:
         parent_keys(store, parent).selectExpr(f"'{kind}' AS kind", "key")
         for kind, (parent, _) in ID_KINDS.items()
     ]
-    judged = _judge(asked, reduce(DataFrame.union, stored).distinct())
+    judged = _judge(asked, reduce(DataFrame.union, stored))
     applied = judged.where("outcome = 'applied'")
 
     rewrites = []
@@ -113,6 +114,7 @@ def rekey_ids(store: Store, requests: DataFrame) -> DataFrame:
 def _judge(asked: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``outcome``. Of sound requests that share an old or a new key, only the first applies."""
     sides = ("old", "new")
+    stored = rows_named_by(stored, derive(asked, key=_BOTH_KEYS), ["kind", "key"])
     for side in sides:
         known = stored.selectExpr("kind", f"key AS {side}_key", f"true AS {side}_stored")
         asked = asked.join(known, ["kind", f"{side}_key"], "left")
@@ -123,7 +125,7 @@ def _judge(asked: DataFrame, stored: DataFrame) -> DataFrame:
     END"""
     checked = materialize(derive(asked, refusal=refusal))
     # A sound request's old key is stored and its new key is not, so one table serves both sides.
-    claims = derive(checked.where("refusal IS NULL"), key="explode(array(old_key, new_key))")
+    claims = derive(checked.where("refusal IS NULL"), key=_BOTH_KEYS)
     firsts = lookup_table(summarize(claims.groupBy("kind", "key"), first_request="min(request_id)"))
     for side in sides:
         first = firsts.toDF("kind", f"{side}_key", f"{side}_first")

@@ -9,8 +9,7 @@ from scoopflow.plans.models.forecast import forecast_demand
 from scoopflow.plans.models.orders import cancellation_model, lead_time_model
 from scoopflow.plans.models.replenishment import send_quantity_model
 from scoopflow.plans.models.segments import segment_branches
-from scoopflow.plans.sheets.queries import branch_rows
-from scoopflow.plans.sheets.stock import stock_counts
+from scoopflow.plans.sheets.stored import stored_counts
 from scoopflow.sources.store import Store, rehearsal
 from scoopflow.workspace import scratch_path
 
@@ -43,7 +42,7 @@ def predict_send_quantity(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 12, 1)
 ) -> DataFrame:
     """The amount to send that each later sheet row's stock suggests, beside what was asked."""
-    return send_quantity_model(stock_counts(branch_rows(Store(spark, data_dir))), cutoff).rows
+    return send_quantity_model(stored_counts(Store(spark, data_dir)), cutoff).rows
 
 
 def cluster_branches(spark: SparkSession, data_dir: str) -> DataFrame:

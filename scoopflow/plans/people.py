@@ -14,6 +14,7 @@ from scoopflow.model import (
     ROLES,
     store_columns,
 )
+from scoopflow.operators.balance import lookup_table
 from scoopflow.sources.store import Store
 
 ACTIVE_EMPLOYEE = "(activo AND es_empleado) IS TRUE"
@@ -28,7 +29,7 @@ def read_people(store: Store) -> DataFrame:
         return people
     for role in ROLES:
         people = people.join(derive(store[role], **{f"es_{role}": "true"}), "dni", "left")
-    return people.fillna(False, [f"es_{role}" for role in ROLES])
+    return lookup_table(people.fillna(False, [f"es_{role}" for role in ROLES]))
 
 
 def has_role_tables(store: Store) -> bool:

@@ -12,7 +12,7 @@ from scoopflow.plans.sheets.matching import CatalogIndex, match_cells
 from scoopflow.plans.sheets.reading import Sheets, cells_of, read_sheets
 from scoopflow.sources.files import read_files, write_files
 from scoopflow.sources.store import Store
-from scoopflow.workspace import concurrently, materialize
+from scoopflow.workspace import concurrently, measure
 
 logger = logging.getLogger(__name__)
 
@@ -124,8 +124,9 @@ def write_cleaned(
     name = literal(output_name) if output_name else f"'{CLEANED_PREFIX}' || file_name"
 
     def write_good() -> DataFrame:
-        rows = materialize(cleaned_rows(sheets.rows, index).select(CLEANED_COLUMNS))
-        write_files(derive(_render(sheets.rows, rows), file_name=name), out_dir)
+        rows = cleaned_rows(sheets.rows, index).select(CLEANED_COLUMNS)
+        rows, found = measure(rows, n_rows="count(*)")
+        write_files(derive(_render(sheets.rows, rows, **found), file_name=name), out_dir)
         return rows
 
     def set_failed_aside() -> None:
@@ -136,10 +137,11 @@ def write_cleaned(
     return CleaningRun(rows, sheets.n_good, sheets.n_failed)
 
 
-def _render(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+def _render(sheets: DataFrame, rows: DataFrame, n_rows: int) -> DataFrame:
     headers = sheets.where("status = 'ok'").selectExpr(
         "file_name", "0 AS position", f"'{CLEANED_HEADER}' AS line"
     )
     lines = headers.union(rows.selectExpr("file_name", "position", _CSV_LINE))
     text = r"array_join(sort_array(collect_list(struct(position, line))).line, '\n') || '\n'"
-    return summarize(across_cores(lines, "file_name").groupBy("file_name"), content=text)
+    by_sheet = across_cores(lines, "file_name", n_rows=n_rows).groupBy("file_name")
+    return summarize(by_sheet, content=text)

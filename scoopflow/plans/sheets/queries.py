@@ -4,17 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoopflow.functions.sql import derive
 from scoopflow.operators.balance import spread
-from scoopflow.plans.order_files.branches import FileRules
 from scoopflow.plans.sheets import layouts, quality, stock
 from scoopflow.plans.sheets.cleaning import product_hits
-from scoopflow.plans.sheets.matching import (
-    CatalogIndex,
-    index_catalog,
-    match_cells,
-    match_spellings,
-)
+from scoopflow.plans.sheets.matching import CatalogIndex, match_cells, match_spellings
 from scoopflow.plans.sheets.reading import (
-    Sheets,
     cells_of,
     count_tokens,
     parse_sheets,
@@ -22,6 +15,7 @@ from scoopflow.plans.sheets.reading import (
     with_sheet_date,
 )
 from scoopflow.plans.sheets.sections import title_section, with_sections
+from scoopflow.plans.sheets.stored import catalog_index, file_rules, sheets_and_index, stored_counts
 from scoopflow.sources.files import IS_CSV
 from scoopflow.sources.store import Store, rehearsal
 from scoopflow.workspace import concurrently
@@ -29,30 +23,6 @@ from scoopflow.workspace import concurrently
 _CELL = ["file_name", "row_no", "col_no"]
 
 
-def catalog_index(store: Store) -> CatalogIndex:
-    """The index of a store's ``product_catalog`` under its aliases."""
-    return index_catalog(*store.read("product_catalog", "name_lists"))
-
-
-def file_rules(store: Store) -> FileRules:
-    """The rules that tell a file's branch id from its name."""
-    return FileRules.by_id(*store.read("name_lists", "sucursal"))
-
-
-def sheets_and_index(store: Store) -> tuple[Sheets, CatalogIndex]:
-    """Read a store's sheets and index its catalog, side by side."""
-    sheets, index = concurrently(
-        store.spark, lambda: read_sheets(store["raw_sheets"]), lambda: catalog_index(store)
-    )
-    return sheets, index
-
-
-def branch_rows(store: Store) -> DataFrame:
-    """The cleaned rows of a store's sheets that have a branch and a date."""
-    sheets, index = sheets_and_index(store)
-    return stock.branch_rows(sheets.rows, index, file_rules(store))
-
-
 def sheet_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's encoding and delimiter, and whether it can be read at all."""
     parsed = parse_sheets(Store(spark, data_dir)["raw_sheets"])
@@ -183,12 +153,12 @@ def merge_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each branch used of each product between two stock counts."""
-    return stock.consumption(stock.stock_counts(branch_rows(Store(spark, data_dir))))
+    return stock.consumption(stored_counts(Store(spark, data_dir)))
 
 
 def stockout_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a branch reported having none of a product."""
-    return stock.stockouts(stock.stock_counts(branch_rows(Store(spark, data_dir))))
+    return stock.stockouts(stored_counts(Store(spark, data_dir)))
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,7 @@ from scoopflow.plans.models.forecast import forecast_demand
 from scoopflow.plans.models.orders import cancellation_model, lead_time_model
 from scoopflow.plans.models.replenishment import send_quantity_model
 from scoopflow.plans.models.segments import segment_branches
-from scoopflow.plans.sheets.queries import branch_rows
-from scoopflow.plans.sheets.stock import stock_counts
+from scoopflow.plans.sheets.stored import stored_counts
 from scoopflow.sources.store import Store
 from scoopflow.workspace import materialize
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir
@@ -102,7 +101,7 @@ def test_cancelled_orders_rank_above_delivered_ones(history, tmp_path):
 
 
 def test_amounts_to_send_beat_the_product_mean_without_peeking(history):
-    counts, cutoff = materialize(stock_counts(branch_rows(history))), date(2025, 12, 1)
+    counts, cutoff = materialize(stored_counts(history)), date(2025, 12, 1)
     scored = send_quantity_model(counts, cutoff)
     assert scored.metrics["rmse"] <= 0.85 * scored.metrics["rmse_of_product_mean"]
     blind = send_quantity_model(derive(counts, mandar="IF(fecha < '2025-12-01', mandar, 99)"), cutoff)

@@ -11,7 +11,6 @@ from scoopflow.plans.integrity import queries as checks
 from scoopflow.plans.loading import catalog, history, sample_roster
 from scoopflow.plans.loading.orders import OrderLoader, loaded_orders
 from scoopflow.plans.loading.publishing import publish_orders
-from scoopflow.plans.loading.queries import checked_history
 from scoopflow.plans.loading.rebuild import Inputs, rebuild
 from scoopflow.plans.loading.roster import judge_roster, load_roster
 from scoopflow.plans.maintenance import deletes, rekeys
@@ -147,7 +146,7 @@ def test_only_omitted_columns_take_defaults(spark):
 
 
 def test_history_is_split_into_loaded_and_rejected_rows(spark, store):
-    checked, target = checked_history(store, NOW), scratch_store(spark)
+    checked, target = history.check_history(store, NOW), scratch_store(spark)
     with pytest.raises(RuleViolation, match="missing_value in pedido"):
         history.import_history(target, checked, strict=True)
     assert target.version == 0
@@ -158,7 +157,7 @@ def test_history_is_split_into_loaded_and_rejected_rows(spark, store):
 
 
 def test_publishing_completes_a_half_filled_database(spark, store, awkward_dir):
-    tables = checked_history(store, NOW).loaded()
+    tables = history.check_history(store, NOW).loaded()
     half = {name: rows.where("id_pedido % 2 = 0") for name, rows in tables.items()}
     _, expected = run_sql(plain_sql("loading", "publish_orders_to_database"), awkward_dir)
     with Database.in_process(spark) as database:

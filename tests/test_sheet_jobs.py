@@ -7,8 +7,8 @@ import pytest
 from scoopflow.plans.sheets import layouts, stock
 from scoopflow.plans.sheets.cleaning import CLEANED_HEADER, clean_file, clean_folder
 from scoopflow.plans.sheets.matching import SheetRules, index_catalog
-from scoopflow.plans.sheets.queries import catalog_index, file_rules
 from scoopflow.plans.sheets.reading import read_sheets
+from scoopflow.plans.sheets.stored import catalog_index, file_rules
 from scoopflow.sources.store import Store
 from tests import awkward
 from tests.plain import Answers

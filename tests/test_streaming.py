@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scoopflow.plans.loading.orders import OrderLoader, loaded_orders
-from scoopflow.plans.sheets.queries import catalog_index
+from scoopflow.plans.sheets.stored import catalog_index
 from scoopflow.sources.store import Store
 from scoopflow.streaming import changes
 from scoopflow.streaming.files import clean_arriving_sheets, load_arriving_orders
