@@ -18,50 +18,29 @@ YEAR_WEEKS = 52
 RECENT_WEEKS = 8
 # Last year's figure for a week is averaged with this many weeks on either side.
 SEASON_RADIUS = 2
+# A branch's week counts for at most this many times its median week, so one freak order is no trend.
+FREAK_FACTOR = 5
+
+_FADED = f"learnt * pow(0.5, -ahead / {YEAR_WEEKS})"
 
 
 def forecast_demand(weekly: DataFrame, first_week: date, n_weeks: int = 4) -> Scored:
-    """Forecast ``n_weeks`` from the Monday ``first_week`` for each pair that has ordered before it."""
+    """Forecast ``n_weeks`` from the Monday ``first_week`` for each pair that ordered before it."""
     if first_week.weekday():
         raise ValueError(f"{first_week} is not a Monday")
     weeks = materialize(derive(weekly, ahead=f"INT(datediff(week, {literal(first_week)}) DIV 7)"))
-    horizon = f"explode(sequence(0, {n_weeks - 1}))"
-    fading = f"units * pow(0.5, -ahead / {YEAR_WEEKS})"
-
-    def units_between(first: str | int, last: str | int) -> str:
-        return f"sum(IF(ahead BETWEEN {first} AND {last}, units, 0))"
-
-    past = summarize(weeks.where("ahead < 0").groupBy("id_producto", "ahead"), units="sum(units)")
-    products = summarize(
-        derive(past, step=horizon).groupBy("id_producto", "step"),
-        recent=units_between(-RECENT_WEEKS, -1),
-        recent_last_year=units_between(-RECENT_WEEKS - YEAR_WEEKS, -1 - YEAR_WEEKS),
-        season=units_between(
-            f"step - {YEAR_WEEKS + SEASON_RADIUS}", f"step - {YEAR_WEEKS - SEASON_RADIUS}"
-        ),
-        product_weight=f"sum({fading})",
-        oldest="min(ahead)",
-    )
-    chain = "OVER (PARTITION BY step)"
-    growth = f"try_divide(sum(recent) {chain}, sum(recent_last_year) {chain})"
-    seasonal = f"sum(season) {chain} / {2 * SEASON_RADIUS + 1} * {growth}"
-    level = f"sum(recent) {chain} / least({RECENT_WEEKS}, -min(oldest) {chain})"
-    has_year = f"min(oldest) {chain} <= {-RECENT_WEEKS - YEAR_WEEKS}"
-    share = f"try_divide(recent + season, sum(recent + season) {chain})"
-    products = derive(
-        products, product_units=f"coalesce(IF({has_year}, {seasonal}, NULL), {level}) * {share}"
-    )
-
-    actuals = ", ".join(units_between(step, step) for step in range(n_weeks))
+    weeks = _with_learnt_units(weeks)
+    actuals = ", ".join(_sum_between("units", step, step) for step in range(n_weeks))
     pairs = summarize(
         weeks.groupBy("id_suc", "id_producto"),
-        weight=f"sum({fading}) FILTER (WHERE ahead < 0)",
-        last_week=units_between(-1, -1),
+        weight=f"sum({_FADED})",
+        last_week=_sum_between("units", -1, -1),
         actuals=f"array({actuals})",
     )
-    rows = pairs.where("weight IS NOT NULL").selectExpr("*", "posexplode(actuals) AS (step, actual_units)")
+    known = pairs.where("weight IS NOT NULL")
+    rows = known.selectExpr("*", "posexplode(actuals) AS (step, actual_units)")
     forecasts = derive(
-        rows.join(lookup_table(products), ["id_producto", "step"]),
+        rows.join(lookup_table(_product_forecasts(weeks, n_weeks)), ["id_producto", "step"]),
         week=f"date_add({literal(first_week)}, 7 * step)",
         forecast_units="round(coalesce(product_units * try_divide(weight, product_weight), 0), 6)",
     )
@@ -73,3 +52,38 @@ def forecast_demand(weekly: DataFrame, first_week: date, n_weeks: int = 4) -> Sc
         rmse_of_zero=rmse("actual_units", "0"),
         rmse_of_last_week=rmse("actual_units", "last_week"),
     )
+
+
+def _with_learnt_units(weeks: DataFrame) -> DataFrame:
+    """Add ``learnt``: the units that the model goes by, null for the weeks to forecast and later."""
+    totals = summarize(weeks.where("ahead < 0").groupBy("id_suc", "ahead"), total="sum(units)")
+    damping = f"least(1, {FREAK_FACTOR} * median(total) OVER (PARTITION BY id_suc) / total)"
+    dampings = lookup_table(derive(totals, damping=damping))
+    return derive(weeks.join(dampings, ["id_suc", "ahead"], "left"), learnt="units * damping")
+
+
+def _product_forecasts(weeks: DataFrame, n_weeks: int) -> DataFrame:
+    """The chain's ``product_units`` for each product and ``step`` ahead."""
+    past = summarize(weeks.where("ahead < 0").groupBy("id_producto", "ahead"), learnt="sum(learnt)")
+    season = f"step - {YEAR_WEEKS + SEASON_RADIUS}", f"step - {YEAR_WEEKS - SEASON_RADIUS}"
+    products = summarize(
+        derive(past, step=f"explode(sequence(0, {n_weeks - 1}))").groupBy("id_producto", "step"),
+        recent=_sum_between("learnt", -RECENT_WEEKS, -1),
+        recent_last_year=_sum_between("learnt", -RECENT_WEEKS - YEAR_WEEKS, -1 - YEAR_WEEKS),
+        season=_sum_between("learnt", *season),
+        product_weight=f"sum({_FADED})",
+        oldest="min(ahead)",
+    )
+    chain = "OVER (PARTITION BY step)"
+    growth = f"try_divide(sum(recent) {chain}, sum(recent_last_year) {chain})"
+    seasonal = f"sum(season) {chain} / {2 * SEASON_RADIUS + 1} * {growth}"
+    level = f"sum(recent) {chain} / least({RECENT_WEEKS}, -min(oldest) {chain})"
+    has_year = f"min(oldest) {chain} <= {-RECENT_WEEKS - YEAR_WEEKS}"
+    share = f"try_divide(recent + season, sum(recent + season) {chain})"
+    return derive(
+        products, product_units=f"coalesce(IF({has_year}, {seasonal}, NULL), {level}) * {share}"
+    )
+
+
+def _sum_between(column: str, first: str | int, last: str | int) -> str:
+    return f"sum(IF(ahead BETWEEN {first} AND {last}, {column}, 0))"

@@ -1,11 +1,13 @@
 """Learning each branch's sheet template, so that amounts need not sit at fixed offsets.
 
-A column holds names if a good share of its cells name products. The columns to its right, up to
-the next name column, form its panel. Those that often hold amounts get their role from the
+A column holds names if most of its cells are words rather than amounts. The columns to its right,
+up to the next name column, form its panel. Those that often hold amounts get their role from the
 caption written in them most often; where a panel has no caption for the amount to send, its last
 uncaptioned amount column is taken for it.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from scoopflow.functions.quantities import handwritten_quantity
@@ -13,7 +15,7 @@ from scoopflow.functions.sql import derive, literals, summarize
 from scoopflow.operators.balance import join_popular, lookup_table
 from scoopflow.plans.order_files.branches import FileRules
 from scoopflow.plans.sheets.matching import CatalogIndex, match_cells, match_spellings
-from scoopflow.plans.sheets.reading import cells_of, count_tokens
+from scoopflow.plans.sheets.reading import IS_WORDY, cells_of, count_tokens
 
 # The normalised captions that branches write above each kind of amount.
 CAPTIONS = {
@@ -24,8 +26,6 @@ CAPTIONS = {
 }
 UNKNOWN_TEMPLATE = "(no branch)"
 
-# Of a name column's cells, at least this share names products.
-MIN_NAME_SHARE = 0.15
 # A name or amount column is used at least this often, relative to the busiest column or its panel.
 MIN_USE = 0.05
 
@@ -39,12 +39,11 @@ def with_template(sheets: DataFrame, name_lists: DataFrame) -> DataFrame:
 def infer_layouts(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
     """One row per ``template`` and column in use, with its ``role`` and its panel's ``name_col``.
 
-    ``evidence`` says whether products, a caption or the position decided the role, and
+    ``evidence`` says whether products, other text, a caption or the position gave the role, and
     ``confidence`` is the share of the column's cells that fit it.
     """
     across = "PARTITION BY template"
-    is_name = f"""n_names >= {MIN_NAME_SHARE} * n_cells AND n_names > n_amounts
-        AND n_cells >= {MIN_USE} * max(n_cells) OVER ({across})"""
+    is_name = f"2 * n_names > n_cells AND n_cells >= {MIN_USE} * max(n_cells) OVER ({across})"
     columns = derive(_column_profiles(sheets, index), is_name=is_name)
     panel = f"last(IF(is_name, struct(col_no, n_cells), NULL), true) OVER ({across} ORDER BY col_no)"
     used = derive(columns, panel=panel).where(
@@ -58,12 +57,16 @@ def infer_layouts(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
         WHEN col_no = max(IF(caption.n = 0, col_no, NULL)) {in_panel} THEN 'send'
         ELSE 'stock'
     END"""
+    evidence = """CASE
+        WHEN is_name THEN IF(n_products > 0, 'products', 'text')
+        ELSE IF(caption.n > 0, 'caption', 'position')
+    END"""
     return used.selectExpr(
         "template",
         "col_no",
         "panel.col_no AS name_col",
         f"{role} AS role",
-        "IF(is_name, 'products', IF(caption.n > 0, 'caption', 'position')) AS evidence",
+        f"{evidence} AS evidence",
         "n_cells",
         "IF(is_name, n_names, n_amounts + caption.n) / n_cells AS confidence",
     )
@@ -94,6 +97,7 @@ def _column_profiles(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
         "token",
         "n_cells AS uses",
         "match_key IS NOT NULL AS names_product",
+        f"{IS_WORDY} AND token NOT IN ({literals(chain(*CAPTIONS.values()))}) AS is_text",
         f"{handwritten_quantity('token')} IS NOT NULL AS is_amount",
     )
     votes = ", ".join(
@@ -103,7 +107,8 @@ def _column_profiles(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
     return summarize(
         join_popular(cells, kinds, "token", "uses").groupBy("template", "col_no"),
         n_cells="count(*)",
-        n_names="count_if(names_product)",
+        n_names="count_if(names_product OR is_text)",
+        n_products="count_if(names_product)",
         n_amounts="count_if(is_amount)",
         caption=f"greatest({votes})",
     )

@@ -8,7 +8,7 @@ from scoopflow.operators.balance import across_cores, lookup_table
 from scoopflow.operators.graph import connected_components
 from scoopflow.operators.spelling import one_edit_links
 from scoopflow.plans.sheets.matching import CatalogIndex, match_cells, match_spellings, with_cutoff
-from scoopflow.plans.sheets.reading import cells_of, count_tokens, parse_sheets
+from scoopflow.plans.sheets.reading import IS_WORDY, cells_of, count_tokens, parse_sheets
 from scoopflow.sources.files import IS_CSV
 from scoopflow.workspace import materialize
 
@@ -62,10 +62,7 @@ def quantity_losses(hits: DataFrame) -> DataFrame:
 def alias_suggestions(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
     """Names that match no product, how often they occur, and the nearest product if any is near."""
     cells = match_cells(cells_of(sheets).where(NAME_COLUMNS), index, keep_unmatched=True)
-    unknown = cells.where(
-        f"{BELOW_HEADING} AND match_key IS NULL AND title IS NULL "
-        "AND token RLIKE '^(?:[^a-z]*+[a-z]){3}'"
-    )
+    unknown = cells.where(f"{BELOW_HEADING} AND {IS_WORDY} AND match_key IS NULL AND title IS NULL")
     per_sheet = unknown.groupBy("file_name", "token").count()
     names = summarize(per_sheet.groupBy("token"), n_cells="sum(count)", n_sheets="count(*)")
     return match_spellings(names, with_cutoff(index, SUGGESTION_CUTOFF)).selectExpr(

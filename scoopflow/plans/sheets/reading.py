@@ -16,6 +16,9 @@ from scoopflow.workspace import measure
 HEADING_BYTES = 20_000
 HEADING_LINES = 30
 
+# A token with at least three letters.
+IS_WORDY = "token RLIKE '^(?:[^a-z]*+[a-z]){3}'"
+
 
 @dataclass(frozen=True)
 class Sheets:

@@ -85,6 +85,13 @@ def test_the_forecast_beats_both_baselines_and_ignores_the_future(history):
     assert scored.rows.where("(forecast_units >= 0) IS NOT TRUE").isEmpty()
 
 
+def test_one_freak_order_does_not_spoil_the_forecast(history):
+    weekly = weekly_units(*history.read("pedido", "contiene"))
+    freak = derive(weekly, units="IF(id_suc = 5 AND week = '2025-11-03', 10000, 1) * units")
+    errors = forecast_demand(freak, date(2025, 12, 1)).metrics
+    assert errors["rmse"] < min(errors["rmse_of_zero"], errors["rmse_of_last_week"])
+
+
 def test_lead_times_beat_the_median(history, tmp_path):
     tables = history.read("pedido", "contiene", "entrega")
     scored = lead_time_model(*tables, datetime(2025, 6, 1), str(tmp_path / "model"))
