@@ -69,7 +69,9 @@ _ARGUMENTS = {
     "--lenient": {"action": "store_true", "help": "ignore case and accents in item names"},
     "--strict": {"action": "store_true", "help": "write nothing if any row is refused"},
     "--seed": {"type": int, "default": 0},
-    "--every": {"help": "keep running at this interval, such as '1 minute'; else catch up and stop"},
+    "--every": {
+        "help": "keep running at this interval, such as '1 minute'; else catch up and stop"
+    },
     "--save": {"help": "a new folder for the whole result as Parquet; else its start is shown"},
 }
 
@@ -147,7 +149,9 @@ def _load_orders(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _import_history(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Make a folder's pedido, contiene and entrega Parquet tables the store's, less bad rows."""
     store = Store(spark, arguments.store)
-    history = {name: spark.read.parquet(f"{arguments.source}/{name}.parquet") for name in HISTORY_TABLES}
+    history = {
+        name: spark.read.parquet(f"{arguments.source}/{name}.parquet") for name in HISTORY_TABLES
+    }
     return import_history(store, check_history(store, _now(arguments), history), arguments.strict)
 
 

@@ -49,7 +49,7 @@ def split_sheet(content: Column | str, as_written: bool = False) -> Column:
 
 
 def split_headered(text: Column | str) -> Column:
-    """A comma-separated text's ``header``, as written, and its later non-empty ``records``, trimmed.
+    """A comma-separated text's ``header``, as written, and its non-empty ``records``, trimmed.
 
     Bad quoting is tolerated: an unclosed quote runs to the end, and text after a closing one stays.
     """

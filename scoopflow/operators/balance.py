@@ -1,4 +1,4 @@
-"""Ways to keep joins and groups evenly spread. This is the only module that asks for a broadcast."""
+"""Ways to keep joins and groups evenly spread. No other module asks for a broadcast."""
 
 from collections.abc import Sequence
 

@@ -64,7 +64,8 @@ def _running(
     ordering = ", ".join(order)
 
     def over(partition: str, extent: str) -> str:
-        return f"{function.format(value)} OVER (PARTITION BY {partition} ORDER BY {ordering} {extent})"
+        window = f"PARTITION BY {partition} ORDER BY {ordering} {extent}"
+        return f"{function.format(value)} OVER ({window})"
 
     light, heavy = split_heavy(rows, keys, WINDOW_ROWS)
     result = derive(light, **{name: over(", ".join(keys), frame)})

@@ -14,7 +14,7 @@ _SLACK = 1e-9
 
 
 def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
-    """Index keys for ``closest_key``: per text length, those that could reach ``cutoff`` with it."""
+    """Index keys for ``closest_key``: per text length, those that could reach ``cutoff``."""
     if not 0 < cutoff <= 1:
         raise ValueError(f"the similarity cutoff must be above 0 and at most 1, not {cutoff}")
     ratio = cutoff / (2 - cutoff) - _SLACK
@@ -25,13 +25,15 @@ def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
 
 
 def closest_key(texts: DataFrame, text: str, filed: DataFrame, cutoff: float) -> DataFrame:
-    """Add ``closest``: the ``key`` most similar to ``text`` and its ``score``, null below ``cutoff``.
+    """Add ``closest``: the ``key`` most like ``text`` and its ``score``; null below ``cutoff``.
 
     Ties go to the greatest key. Texts are joined to the keys ``filed`` under their length, and a
     comparison of letter masks discards nearly all of those before anything is scored.
     """
-    most_shared = "least(_length - bit_count(_mask & ~k.mask), k.length - bit_count(k.mask & ~_mask))"
-    plausible = f"filter(_keys, k -> 2 * {most_shared} >= {cutoff - _SLACK}D * (_length + k.length))"
+    most_shared = """least(
+        _length - bit_count(_mask & ~k.mask), k.length - bit_count(k.mask & ~_mask))"""
+    needed = f"{cutoff - _SLACK}D * (_length + k.length)"
+    plausible = f"filter(_keys, k -> 2 * {most_shared} >= {needed})"
     probes = derive(texts, _length=f"length({text})", _mask=_letter_mask(text))
 
     def choose(values: pa.Array, candidates: pa.Array) -> pa.Array:

@@ -32,7 +32,7 @@ def product_pairs(orders: DataFrame, lines: DataFrame, min_orders: int = 5) -> D
 def product_sets(
     orders: DataFrame, lines: DataFrame, min_share: Fraction = Fraction(1, 100), min_orders: int = 5
 ) -> DataFrame:
-    """All sets of two or more products found in ``min_share`` of the baskets and in ``min_orders``."""
+    """All sets of two or more products in ``min_share`` of the baskets and in ``min_orders``."""
     baskets = _baskets(orders, lines)
     frequent = baskets.frequent_sets(max(min_orders, ceil(min_share * baskets.n_baskets)))
     return frequent.selectExpr(

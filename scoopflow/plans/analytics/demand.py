@@ -10,24 +10,32 @@ from scoopflow.plans.analytics.lines import (
     ISSUE_WEEK,
     NOT_CANCELLED,
     branch_demand,
+    product_units,
     valid_lines,
 )
 from scoopflow.plans.products import first_listing
 from scoopflow.workspace import materialize
 
-_OPEN_UNITS = {"units_issued": "emitido", "units_approved": "aprobado", "units_prepared": "preparado"}
+_OPEN_UNITS = {
+    "units_issued": "emitido",
+    "units_approved": "aprobado",
+    "units_prepared": "preparado",
+}
 
 
 def owed_units(
     orders: DataFrame, lines: DataFrame, deliveries: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Per product: the units of open, undelivered orders by status, and who has waited since when."""
+    """Per product: units of open, undelivered orders by status, and who has waited since when."""
     open_orders = orders.where(F.col("estado").isin(*_OPEN_UNITS.values()))
     undelivered = open_orders.join(deliveries, "id_pedido", "left_anti")
     waiting = lookup_table(undelivered.select("id_pedido", "id_suc", "estado", "fecha_emision"))
     totals = summarize(
         valid_lines(lines).join(waiting, "id_pedido").groupBy("id_producto"),
-        **{name: f"sum(IF(estado = '{status}', cantidad, 0))" for name, status in _OPEN_UNITS.items()},
+        **{
+            name: f"sum(IF(estado = '{status}', cantidad, 0))"
+            for name, status in _OPEN_UNITS.items()
+        },
         n_orders="count(DISTINCT id_pedido)",
         n_branches="count(DISTINCT id_suc)",
         oldest_issue="min(fecha_emision)",
@@ -125,9 +133,8 @@ def unusual_quantities(
     The median is exact. It is read off a count of each distinct amount, never a list of orders.
     """
     pair = ["id_suc", "id_producto"]
-    summed = summarize(valid_lines(lines).groupBy("id_pedido", "id_producto"), units="sum(cantidad)")
     branches = orders.where("id_suc IS NOT NULL").select("id_pedido", "id_suc")
-    amounts = materialize(summed.join(branches, "id_pedido"))
+    amounts = materialize(product_units(lines).join(branches, "id_pedido"))
 
     within = "PARTITION BY id_suc, id_producto"
     counted = derive(

@@ -1,4 +1,4 @@
-"""The order lines that reports count: those with a product, a positive quantity and a stored order."""
+"""The lines that reports count: those with a product, a positive quantity and a stored order."""
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,11 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.where("id_pedido IS NOT NULL AND id_producto IS NOT NULL AND cantidad > 0")
 
 
+def product_units(lines: DataFrame) -> DataFrame:
+    """The ``units`` of each order and product, repeated valid lines added up."""
+    return summarize(valid_lines(lines).groupBy("id_pedido", "id_producto"), units="sum(cantidad)")
+
+
 def branch_demand(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The valid lines of dated, uncancelled orders that have a branch, with their header."""
     counted = orders.where(f"{NOT_CANCELLED} AND id_suc IS NOT NULL AND fecha_emision IS NOT NULL")
@@ -27,4 +32,5 @@ def order_baskets(orders: DataFrame, lines: DataFrame) -> DataFrame:
     its order has.
     """
     products = "sort_array(collect_set(id_producto))"
-    return summarize(valid_lines(lines).groupBy("id_pedido"), items=products).join(orders, "id_pedido")
+    baskets = summarize(valid_lines(lines).groupBy("id_pedido"), items=products)
+    return baskets.join(orders, "id_pedido")

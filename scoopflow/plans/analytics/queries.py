@@ -61,7 +61,9 @@ def near_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated orders and issuers per product, monthly and overall, from stored sketches."""
     store = rehearsal(spark, data_dir)
-    store.commit(replace={"product_reach": reach.monthly_sketches(*store.read("pedido", "contiene"))})
+    store.commit(
+        replace={"product_reach": reach.monthly_sketches(*store.read("pedido", "contiene"))}
+    )
     return reach.estimate_reach(store["product_reach"])
 
 

@@ -27,7 +27,9 @@ def monthly_sketches(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Estimates per product for each month and for the period ``all``, without rereading lines."""
-    periods = sketches.selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period")
+    periods = sketches.selectExpr(
+        "*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period"
+    )
     return summarize(
         periods.groupBy("id_producto", "period"),
         n_lines="sum(n_lines)",

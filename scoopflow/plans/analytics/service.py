@@ -58,8 +58,10 @@ def monthly_service(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def supplier_lead_times(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Estimated median, 90th and 99th percentile lead time per supplier, from mergeable sketches."""
-    timed = with_lead_time(orders, deliveries).where("hours IS NOT NULL AND dni_proveedor IS NOT NULL")
+    """Each supplier's median, 90th and 99th percentile lead time, from mergeable sketches."""
+    timed = with_lead_time(orders, deliveries).where(
+        "hours IS NOT NULL AND dni_proveedor IS NOT NULL"
+    )
     sketched = summarize(
         timed.groupBy("dni_proveedor"),
         n_deliveries="count(*)",

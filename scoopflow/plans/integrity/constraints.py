@@ -46,7 +46,15 @@ UNIQUE_KEYS = {
     ),
     "sucursal_address": (
         "sucursal",
-        ["nombre", "calle", "numero", "coalesce(piso, '')", "coalesce(depto, '')", "localidad", "cp"],
+        [
+            "nombre",
+            "calle",
+            "numero",
+            "coalesce(piso, '')",
+            "coalesce(depto, '')",
+            "localidad",
+            "cp",
+        ],
     ),
 }
 
@@ -60,7 +68,9 @@ def value_violations(store: Store) -> DataFrame:
 def key_violations(store: Store) -> DataFrame:
     """Each value of a unique key that two or more rows hold."""
     found = [
-        repeated_keys(checked_table(store, table), parts).selectExpr(f"'{name}' AS constraint_name", "*")
+        repeated_keys(checked_table(store, table), parts).selectExpr(
+            f"'{name}' AS constraint_name", "*"
+        )
         for name, (table, parts) in UNIQUE_KEYS.items()
     ]
     return reduce(DataFrame.union, found)

@@ -68,7 +68,7 @@ def existing_keys(store: Store, parents: Collection[str]) -> DataFrame:
 
 
 def key_uses(store: Store, parents: Collection[str], orphans: bool = False) -> DataFrame:
-    """``child_column``, ``parent``, ``key`` as text and ``n_rows`` of all references to ``parents``,
+    """``child_column``, ``parent``, ``key`` as text and ``n_rows`` of the uses of ``parents``,
     or of only the ``orphans`` among them.
 
     Child rows are counted per value first, so however many share a value, it is joined once.

@@ -7,7 +7,7 @@ from scoopflow.plans.people import ACTIVE_EMPLOYEE, head_office
 
 
 def order_role_violations(orders: DataFrame, people: DataFrame) -> DataFrame:
-    """Orders not issued by an active manager of their branch, or signed by no active administrator."""
+    """Orders whose issuer is no active manager of the branch, or whose signer no active admin."""
     issuers = people.selectExpr(
         "dni AS dni_empleado",
         "id_suc AS issuer_branch",
@@ -55,7 +55,8 @@ def delivery_violations(deliveries: DataFrame, orders: DataFrame, people: DataFr
 
 def central_role_report(people: DataFrame, branches: DataFrame) -> DataFrame:
     """Every administrator and supplier role, and whether its holder belongs to head office."""
-    roles = "array(IF(es_administrador, 'administrador', NULL), IF(es_proveedor, 'proveedor', NULL))"
+    roles = """array(
+        IF(es_administrador, 'administrador', NULL), IF(es_proveedor, 'proveedor', NULL))"""
     outcome = """CASE
         WHEN office IS NULL THEN 'no_head_office'
         WHEN id_suc = office THEN 'ok'

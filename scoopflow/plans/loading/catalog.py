@@ -28,7 +28,7 @@ class Catalog:
 
 
 def catalog_of(store: Store) -> Catalog:
-    """The store's catalog or, if it has none, what loading its lists and product file would give."""
+    """The store's catalog or, without one, what loading its lists and product file would give."""
     if "producto" in store:
         return Catalog(*store.read("categoria", "familia", "producto"))
     categories, families = _name_tables(lookup_table(new_names(store["name_lists"]))).values()
@@ -48,7 +48,9 @@ def new_names(name_lists: DataFrame, stored: DataFrame | None = None) -> DataFra
     names = names.selectExpr("list_name", "nombre", "BIGINT(NULL) AS id", "line_no")
     if stored is not None:
         names = names.unionByName(stored, allowMissingColumns=True)
-    distinct = summarize(names.groupBy("list_name", "nombre"), held="max(id)", line_no="min(line_no)")
+    distinct = summarize(
+        names.groupBy("list_name", "nombre"), held="max(id)", line_no="min(line_no)"
+    )
     next_id = """coalesce(max(held) OVER (PARTITION BY list_name), 0)
         + count_if(held IS NULL) OVER (PARTITION BY list_name ORDER BY line_no)"""
     numbered = derive(distinct, id=next_id).where("held IS NULL")
@@ -58,7 +60,9 @@ def new_names(name_lists: DataFrame, stored: DataFrame | None = None) -> DataFra
 def load_names(store: Store, name_lists: DataFrame) -> DataFrame:
     """Add the absent names to ``categoria`` and ``familia``, and return them."""
     stored = [
-        store.read_or_empty(table).selectExpr(f"'{table}' AS list_name", "nombre", f"id_{table} AS id")
+        store.read_or_empty(table).selectExpr(
+            f"'{table}' AS list_name", "nombre", f"id_{table} AS id"
+        )
         for table in NAME_TABLES
     ]
     added = materialize(new_names(name_lists, DataFrame.union(*stored)))

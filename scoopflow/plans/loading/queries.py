@@ -35,7 +35,13 @@ def load_orders_with_status(
     store = rehearsal(spark, data_dir)
     run = OrderLoader(store, store["name_lists"], mode="staged").load(store["order_files"], now)
     return run.files.where("outcome = 'loaded'").select(
-        "file_name", "id_pedido", "file_number", "estado", "dni_admin", "dni_proveedor", "dni_receptor"
+        "file_name",
+        "id_pedido",
+        "file_number",
+        "estado",
+        "dni_admin",
+        "dni_proveedor",
+        "dni_receptor",
     )
 
 

@@ -12,9 +12,35 @@ from scoopflow.plans.people import head_office
 from scoopflow.sources.csv_tables import write_table
 from scoopflow.workspace import concurrently, materialize
 
-GIVEN_NAMES = ("Ana", "Bruno", "Celia", "Darío", "Elena", "Facundo", "Inés", "Julián", "Lucía", "Tomás")
-SURNAMES = ("Acosta", "Benítez", "Cabrera", "Godoy", "Ledesma", "Molina", "Paz", "Ríos", "Sosa", "Vega")
-ROLE_FOLDERS = {"empleado": "empleados", "administrador": "administradores", "proveedor": "proveedores"}
+GIVEN_NAMES = (
+    "Ana",
+    "Bruno",
+    "Celia",
+    "Darío",
+    "Elena",
+    "Facundo",
+    "Inés",
+    "Julián",
+    "Lucía",
+    "Tomás",
+)
+SURNAMES = (
+    "Acosta",
+    "Benítez",
+    "Cabrera",
+    "Godoy",
+    "Ledesma",
+    "Molina",
+    "Paz",
+    "Ríos",
+    "Sosa",
+    "Vega",
+)
+ROLE_FOLDERS = {
+    "empleado": "empleados",
+    "administrador": "administradores",
+    "proveedor": "proveedores",
+}
 
 
 @dataclass(frozen=True)

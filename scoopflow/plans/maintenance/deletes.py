@@ -11,7 +11,7 @@ from scoopflow.plans.integrity.foreign_keys import existing_keys, key_uses
 from scoopflow.plans.people import people_snapshot, read_people
 from scoopflow.sources.store import Store
 
-# Each kind of restricted delete: the parent table it aims at, and the request's column with the key.
+# Each kind of restricted delete: the parent table it aims at, and the request's key column.
 RESTRICTED_KINDS = {
     "delete_branch": ("'sucursal'", "id_suc"),
     "delete_product": ("'producto'", "id_producto"),
@@ -24,7 +24,7 @@ _TARGET = ["parent", "key"]
 
 
 def delete_unreferenced(store: Store, requests: DataFrame) -> DataFrame:
-    """Delete the requested branches, products, categories, families and roles that no row refers to.
+    """Delete the requested branches, products, categories, families and roles that are unused.
 
     Each request is judged alone against the stored tables: ``not_found``, ``blocked`` or
     ``deleted``. A deleted role leaves the person in place.
@@ -51,11 +51,13 @@ def delete_unreferenced(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def delete_orders(store: Store, requests: DataFrame) -> DataFrame:
-    """Delete the requested orders with their lines and deliveries, and count what went with each."""
+    """Delete the requested orders with their lines and deliveries; count what went with each."""
     asked = requests.where("kind = 'delete_order' AND id_pedido IS NOT NULL")
     report = summarize(asked.groupBy("id_pedido"), n_requests="count(*)")
     tables = {name: store[name] for name in ("pedido", "contiene", "entrega")}
-    doomed = lookup_table(tables["pedido"].join(report, "id_pedido", "left_semi").select("id_pedido"))
+    doomed = lookup_table(
+        tables["pedido"].join(report, "id_pedido", "left_semi").select("id_pedido")
+    )
     store.commit(
         replace={name: rows.join(doomed, "id_pedido", "left_anti") for name, rows in tables.items()}
     )
@@ -67,7 +69,7 @@ def delete_orders(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def delete_people(store: Store, requests: DataFrame) -> DataFrame:
-    """Delete the requested people with their roles, unless an order or delivery names them in one."""
+    """Delete people with their roles, unless an order or delivery names them in one of those."""
     people = read_people(store)
     asked = requests.where("kind = 'delete_person' AND dni IS NOT NULL").select("dni").distinct()
     mentions = summarize(
@@ -81,7 +83,10 @@ def delete_people(store: Store, requests: DataFrame) -> DataFrame:
     n_roles = " + ".join(f"INT(es_{role})" for role in ROLES)
     judged = lookup_table(
         derive(counted, outcome=_outcome("es_empleado IS NOT NULL")).selectExpr(
-            "dni", "outcome", "n_references", f"IF(outcome = 'deleted', {n_roles}, 0) AS n_roles_removed"
+            "dni",
+            "outcome",
+            "n_references",
+            f"IF(outcome = 'deleted', {n_roles}, 0) AS n_roles_removed",
         )
     )
     remaining = people.join(judged.where("outcome = 'deleted'"), "dni", "left_anti")
@@ -112,6 +117,9 @@ def _without(store: Store, deleted: DataFrame) -> dict[str, DataFrame]:
     people = derive(
         read_people(store).join(lost, "dni", "left"),
         es_encargado="IF(array_contains(lost, 'empleado'), NULL, es_encargado)",
-        **{f"es_{role}": f"es_{role} AND array_contains(lost, '{role}') IS NOT TRUE" for role in ROLES},
+        **{
+            f"es_{role}": f"es_{role} AND array_contains(lost, '{role}') IS NOT TRUE"
+            for role in ROLES
+        },
     )
     return {**snapshots, **people_snapshot(store, people.drop("lost"))}

@@ -24,9 +24,13 @@ def identity_clusters(roster: DataFrame, people: DataFrame) -> DataFrame:
     Records that share a value are linked to one of them, so a placeholder mail used by millions
     adds millions of links rather than their square.
     """
-    records = roster.select("line_no", "dni", "mail").union(people.selectExpr("NULL", "dni", "mail"))
+    records = roster.select("line_no", "dni", "mail").union(
+        people.selectExpr("NULL", "dni", "mail")
+    )
     records = materialize(
-        derive(records, node="monotonically_increasing_id()", mail=f"lower({blank_to_null('mail')})")
+        derive(
+            records, node="monotonically_increasing_id()", mail=f"lower({blank_to_null('mail')})"
+        )
     )
     values = records.selectExpr("node", "posexplode(array(dni, mail)) AS (field, value)").dropna()
     hubs = summarize(values.groupBy("field", "value"), hub="min(node)", n_records="count(*)")

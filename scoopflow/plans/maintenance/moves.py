@@ -37,12 +37,16 @@ def reassign(store: Store, requests: DataFrame) -> DataFrame:
         WHEN known_branch IS NULL THEN 'unknown_branch'
     END"""
     wanted = "struct(new_id_suc AS id_suc, new_dni AS dni_empleado)"
-    judged = derive(_in_sequence(asked, "id_pedido", wanted, refusal), outcome="coalesce(refusal, 'applied')")
+    judged = derive(
+        _in_sequence(asked, "id_pedido", wanted, refusal), outcome="coalesce(refusal, 'applied')"
+    )
     rejected = judged.where("refusal IS NOT NULL")
     store.commit(
         replace={
             "pedido": _moved(orders, judged, "id_pedido"),
-            "rejected_reassignments": rejected.selectExpr("request_id", "id_pedido", "outcome AS reason"),
+            "rejected_reassignments": rejected.selectExpr(
+                "request_id", "id_pedido", "outcome AS reason"
+            ),
         }
     )
     return judged.selectExpr(
@@ -91,7 +95,9 @@ def _with_branch(requests: DataFrame, store: Store) -> DataFrame:
 
 def _in_sequence(asked: DataFrame, key: str, wanted: str, refusal: str) -> DataFrame:
     """Each request with its ``refusal`` and the row's values just ``before`` and ``after`` it."""
-    judged = asked.selectExpr("request_id", key, "stored", f"{wanted} AS wanted", f"{refusal} AS refusal")
+    judged = asked.selectExpr(
+        "request_id", key, "stored", f"{wanted} AS wanted", f"{refusal} AS refusal"
+    )
     granted = "IF(refusal IS NULL, wanted, NULL)"
     ordered = previous_value(materialize(judged), [key], ["request_id"], granted, "earlier")
     return derive(

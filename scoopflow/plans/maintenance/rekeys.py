@@ -40,7 +40,7 @@ _REWRITTEN_DNI = {
 
 
 def rekey_people(store: Store, requests: DataFrame) -> DataFrame:
-    """Change people's dni in their roles, orders and deliveries; count what each request rewrote."""
+    """Change a dni in its roles, orders and deliveries; count what each request rewrote."""
     asked = requests.where("kind = 'rekey_person'")
     judged = _judge(
         asked.selectExpr("request_id", "kind", "dni AS old_key", "new_dni AS new_key"),
@@ -66,7 +66,10 @@ def rekey_people(store: Store, requests: DataFrame) -> DataFrame:
     store.commit(replace=snapshots, verify=verify)
     rewritten = summarize(
         mentions.join(applied, "old_key").groupBy("request_id"),
-        **{name: f"sum(IF(child_column = '{column}', n_rows, 0))" for name, column in _REWRITTEN_DNI.items()},
+        **{
+            name: f"sum(IF(child_column = '{column}', n_rows, 0))"
+            for name, column in _REWRITTEN_DNI.items()
+        },
     )
     return judged.select("request_id", "outcome").join(rewritten, "request_id", "left").fillna(0)
 
@@ -82,7 +85,10 @@ def rekey_ids(store: Store, requests: DataFrame) -> DataFrame:
         return f"CASE kind {' '.join(choices)} END"
 
     asked = requests.where(f"kind IN ({literals(ID_KINDS)})").selectExpr(
-        "request_id", "kind", f"{by_kind('{column}')} AS old_key", f"{by_kind('new_{column}')} AS new_key"
+        "request_id",
+        "kind",
+        f"{by_kind('{column}')} AS old_key",
+        f"{by_kind('new_{column}')} AS new_key",
     )
     stored = [
         parent_keys(store, parent).selectExpr(f"'{kind}' AS kind", "key")
@@ -130,7 +136,8 @@ def _judge(asked: DataFrame, stored: DataFrame) -> DataFrame:
     for side in sides:
         first = firsts.toDF("kind", f"{side}_key", f"{side}_first")
         checked = checked.join(first, ["kind", f"{side}_key"], "left")
-    outcome = "coalesce(refusal, IF(least(old_first, new_first) < request_id, 'conflict', 'applied'))"
+    overtaken = "least(old_first, new_first) < request_id"
+    outcome = f"coalesce(refusal, IF({overtaken}, 'conflict', 'applied'))"
     return lookup_table(
         checked.selectExpr("request_id", "kind", "old_key", "new_key", f"{outcome} AS outcome")
     )
@@ -142,7 +149,8 @@ def _rewrite(store: Store, rewrites: list[tuple[str, str, DataFrame]]) -> dict[s
     for table, column, mapping in rewrites:
         rows = snapshots[table] if table in snapshots else store[table]
         mapped = rows.join(mapping.selectExpr(f"old_key AS {column}", "new_key"), column, "left")
-        snapshots[table] = derive(mapped, **{column: f"coalesce(new_key, {column})"}).select(rows.columns)
+        mapped = derive(mapped, **{column: f"coalesce(new_key, {column})"})
+        snapshots[table] = mapped.select(rows.columns)
     return snapshots
 
 

@@ -1 +1 @@
-"""Forecasts, predictions and segments. Each model learns from before a cutoff and is scored after."""
+"""Forecasts, predictions and segments. Models learn from before a cutoff and are scored after."""

@@ -18,7 +18,7 @@ YEAR_WEEKS = 52
 RECENT_WEEKS = 8
 # Last year's figure for a week is averaged with this many weeks on either side.
 SEASON_RADIUS = 2
-# A branch's week counts for at most this many times its median week, so one freak order is no trend.
+# A branch's week counts for at most this many of its median weeks: one freak order is no trend.
 FREAK_FACTOR = 5
 
 _FADED = f"learnt * pow(0.5, -ahead / {YEAR_WEEKS})"
@@ -55,7 +55,7 @@ def forecast_demand(weekly: DataFrame, first_week: date, n_weeks: int = 4) -> Sc
 
 
 def _with_learnt_units(weeks: DataFrame) -> DataFrame:
-    """Add ``learnt``: the units that the model goes by, null for the weeks to forecast and later."""
+    """Add ``learnt``: the units that the model goes by, null from the first forecast week on."""
     totals = summarize(weeks.where("ahead < 0").groupBy("id_suc", "ahead"), total="sum(units)")
     damping = f"least(1, {FREAK_FACTOR} * median(total) OVER (PARTITION BY id_suc) / total)"
     dampings = lookup_table(derive(totals, damping=damping))

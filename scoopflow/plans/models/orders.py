@@ -34,7 +34,9 @@ _NUMBERS = {
 
 def with_order_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the models' inputs to dated orders."""
-    sizes = summarize(valid_lines(lines).groupBy("id_pedido"), n_lines="count(*)", units="sum(cantidad)")
+    sizes = summarize(
+        valid_lines(lines).groupBy("id_pedido"), n_lines="count(*)", units="sum(cantidad)"
+    )
     return derive(orders.join(sizes, "id_pedido", "left"), **_CATEGORIES, **_NUMBERS)
 
 
@@ -108,7 +110,8 @@ def cancellation_model(
 
     auc = None
     if 0 < found["scored_rate"] < 1:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        auc = evaluator.evaluate(scored)
     rows = scored.selectExpr("id_pedido", "label = 1 AS cancelled", "probability")
     return reported("cancellation", rows, {"auc": auc})
 

@@ -40,12 +40,15 @@ def send_quantity_model(counts: DataFrame, cutoff: date) -> Scored:
         pairs,
         usual=f"(sum(wanted) {product} + {prior}) / (sum(n_asked) {product} + {PRIOR_ROWS})",
         product_mean=(
-            f"coalesce(try_divide(sum(sent) {product}, sum(n_learnt) {product}), {overall['mean']}D)"
+            f"coalesce(try_divide(sum(sent) {product}, sum(n_learnt) {product}), "
+            f"{overall['mean']}D)"
         ),
     )
     size = f"try_divide(sum(wanted) {branch} + {prior}, sum(n_asked * usual) {branch} + {prior})"
     level = f"(wanted + {PRIOR_ROWS} * usual * coalesce({size}, 1)) / (n_asked + {PRIOR_ROWS})"
-    levels = lookup_table(pairs.selectExpr("id_suc", "producto", "product_mean", f"{level} AS level"))
+    levels = lookup_table(
+        pairs.selectExpr("id_suc", "producto", "product_mean", f"{level} AS level")
+    )
     scored = counts.where(f"NOT {learnt}").join(levels, ["id_suc", "producto"])
     return evaluate(
         "amount to send",

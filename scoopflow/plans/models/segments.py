@@ -60,7 +60,7 @@ def segment_branches(orders: DataFrame, lines: DataFrame, n_segments: int = 4) -
 
 
 def _cluster(profiles: DataFrame, n_branches: int, n_segments: int) -> DataFrame:
-    """Add ``cluster``. Rows are laid out by branch id first, as the seeding depends on the layout."""
+    """Add ``cluster``. Rows are laid out by branch id first, as seeding depends on the layout."""
     k = profiles.select("shares").distinct().limit(n_segments).count()
     if k < 2:
         return derive(profiles, cluster="0")
@@ -70,5 +70,7 @@ def _cluster(profiles: DataFrame, n_branches: int, n_segments: int) -> DataFrame
     )
     runs = [KMeans(k=k, seed=seed, tol=0, maxIter=1000, predictionCol="cluster") for seed in SEEDS]
     models = concurrently(profiles.sparkSession, *[partial(run.fit, vectors) for run in runs])
-    best = min(models, key=lambda m: (-sum(map(bool, m.summary.clusterSizes)), m.summary.trainingCost))
+    best = min(
+        models, key=lambda m: (-sum(map(bool, m.summary.clusterSizes)), m.summary.trainingCost)
+    )
     return best.transform(vectors).drop("features")

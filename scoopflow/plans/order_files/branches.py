@@ -18,7 +18,7 @@ class FileRules:
     """Ordered rules of the form "a file whose name contains this fragment is from that branch"."""
 
     def __init__(self, rules: DataFrame):
-        """``rules`` has ``line_no``, the lower-case ``fragment`` and the ``branch`` it stands for."""
+        """``rules`` has ``line_no``, a lower-case ``fragment`` and the ``branch`` it means."""
         self._rules = rules
         self._first_rules = rules.limit(INLINED_RULES + 1).collect()
 
@@ -77,8 +77,8 @@ class BranchDirectory:
         with a manager and an administrator of its own, then any branch.
         """
         fallback = summarize(self.signers, best="min(struct(NOT staffed AS unstaffed, id_suc))")
-        named = self._rules.assign(files, "by_rule")
-        named = derive_once(named, known_as="lower(branch_text)").join(self._names, "known_as", "left")
+        ruled = derive_once(self._rules.assign(files, "by_rule"), known_as="lower(branch_text)")
+        named = ruled.join(self._names, "known_as", "left")
         method = """CASE
             WHEN by_name IS NOT NULL THEN 'name'
             WHEN by_rule IS NOT NULL THEN 'file_rule'

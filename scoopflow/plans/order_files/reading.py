@@ -50,7 +50,7 @@ def split_order_files(files: DataFrame) -> DataFrame:
     split = derive_once(
         split,
         feeds=f"transform(names, name -> CASE {canonical} END)",
-        sources="transform(header, cell -> INT(size(header) - array_position(reverse(header), cell)))",
+        sources="transform(header, h -> INT(size(header) - array_position(reverse(header), h)))",
     )
     positions = {
         f"at_{column}": f"get(sources, INT(array_position(feeds, '{column}')) - 1)"
@@ -72,7 +72,9 @@ def canonical_rows(split: DataFrame) -> DataFrame:
     """One row per record, numbered from 1 within its file, with the nine canonical columns."""
     records = split.selectExpr("*", "posexplode_outer(records) AS (index, record)")
     columns = [f"{cell_at(f'at_{column}')} AS {column}" for column in HEADER_SYNONYMS]
-    return records.where("index IS NOT NULL").selectExpr("file_name", "index + 1 AS row_no", *columns)
+    return records.where("index IS NOT NULL").selectExpr(
+        "file_name", "index + 1 AS row_no", *columns
+    )
 
 
 def with_items(split: DataFrame) -> DataFrame:
@@ -110,7 +112,9 @@ def with_issue_time(split: DataFrame) -> DataFrame:
         f"text -> {order_date('text')})"
     )
     staged_time = let(
-        "time", let("text", written, order_time("text")), f"IF(time IS NOT NULL AND {_quantity()} > 0, time, NULL)"
+        "time",
+        let("text", written, order_time("text")),
+        f"IF(time IS NOT NULL AND {_quantity()} > 0, time, NULL)",
     )
     first_staged = f"aggregate(records, stated, (found, record) -> coalesce(found, {staged_time}))"
     dated = derive(
@@ -127,7 +131,8 @@ def with_issue_time(split: DataFrame) -> DataFrame:
 
 def with_branch_text(split: DataFrame) -> DataFrame:
     """Add ``branch_text``: the branch that the file names, if it names exactly one."""
-    named = f"array_remove(array_distinct(transform(records, record -> {cell_at('at_sucursal')})), '')"
+    cells = f"transform(records, record -> {cell_at('at_sucursal')})"
+    named = f"array_remove(array_distinct({cells}), '')"
     only = let("named", named, "IF(size(named) = 1, named[0], NULL)")
     return derive(split, branch_text=f"IF(at_sucursal IS NULL, NULL, {only})")
 

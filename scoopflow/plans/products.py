@@ -13,7 +13,9 @@ def read_products(store: Store) -> DataFrame:
         return store["product_catalog"]
     products = store["producto"]
     for table in ("familia", "categoria"):
-        products = products.join(store[table].withColumnRenamed("nombre", table), f"id_{table}", "left")
+        products = products.join(
+            store[table].withColumnRenamed("nombre", table), f"id_{table}", "left"
+        )
     return products.selectExpr(
         "id_producto AS line_no", "id_producto", "nombre", "familia", "categoria"
     )

@@ -45,7 +45,8 @@ def infer_layouts(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
     across = "PARTITION BY template"
     is_name = f"2 * n_names > n_cells AND n_cells >= {MIN_USE} * max(n_cells) OVER ({across})"
     columns = derive(_column_profiles(sheets, index), is_name=is_name)
-    panel = f"last(IF(is_name, struct(col_no, n_cells), NULL), true) OVER ({across} ORDER BY col_no)"
+    name_column = "IF(is_name, struct(col_no, n_cells), NULL)"
+    panel = f"last({name_column}, true) OVER ({across} ORDER BY col_no)"
     used = derive(columns, panel=panel).where(
         f"panel IS NOT NULL AND (is_name OR n_amounts >= {MIN_USE} * panel.n_cells)"
     )
@@ -53,7 +54,8 @@ def infer_layouts(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
     role = f"""CASE
         WHEN is_name THEN 'name'
         WHEN caption.n > 0 THEN caption.role
-        WHEN bool_or(NOT is_name AND caption.n > 0 AND caption.role = 'send') {in_panel} THEN 'stock'
+        WHEN bool_or(NOT is_name AND caption.n > 0 AND caption.role = 'send') {in_panel}
+            THEN 'stock'
         WHEN col_no = max(IF(caption.n = 0, col_no, NULL)) {in_panel} THEN 'send'
         ELSE 'stock'
     END"""

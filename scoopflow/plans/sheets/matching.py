@@ -55,7 +55,7 @@ class SheetRules:
 
 @dataclass(frozen=True)
 class CatalogIndex:
-    """The catalog by ``match_key``, those keys filed for fuzzy matching, and aliases by ``token``."""
+    """The catalog by ``match_key``, those keys filed for fuzzy matching, and the aliases."""
 
     products: DataFrame
     spellings: DataFrame
@@ -107,7 +107,7 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 def match_spellings(tokens: DataFrame, index: CatalogIndex) -> DataFrame:
     """Add ``base``, ``match_key``, ``score`` and ``method`` to rows with a distinct ``token``."""
     aliased = apply_aliases(across_cores(tokens), index.aliases)
-    method = "CASE WHEN closest.score = 1 THEN 'exact' WHEN closest.score < 1 THEN 'fuzzy' ELSE 'none' END"
+    method = "IF(closest IS NULL, 'none', IF(closest.score = 1, 'exact', 'fuzzy'))"
     return closest_key(aliased, "base", index.spellings, index.rules.fuzzy_cutoff).selectExpr(
         *aliased.columns, "closest.key AS match_key", "closest.score", f"{method} AS method"
     )

@@ -28,8 +28,10 @@ def read_quantities(tokens: DataFrame) -> DataFrame:
 
 
 def run_report(files: DataFrame, sheets: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per file: its status, and counts of cells, hits by method, products and unreadable amounts."""
-    methods = {f"n_{name}": f"count_if(method = '{name}')" for name in ("section", "exact", "fuzzy")}
+    """Per file: status, and counts of cells, hits by method, products and unreadable amounts."""
+    methods = {
+        f"n_{name}": f"count_if(method = '{name}')" for name in ("section", "exact", "fuzzy")
+    }
     unreadable = " + ".join(
         f"INT({_unreadable(f'{name}_cell')})" for name in ("pozo", "salon", "mandar")
     )

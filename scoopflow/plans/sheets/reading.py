@@ -50,7 +50,7 @@ def read_sheets(files: DataFrame) -> Sheets:
 
 
 def parse_sheets(files: DataFrame, as_written: bool = False) -> DataFrame:
-    """Add ``encoding``, ``delimiter``, ``status``, ``tokens`` and, if asked, the ``grid`` as written.
+    """Add ``encoding``, ``delimiter``, ``status``, ``tokens`` and, ``as_written``, the ``grid``.
 
     The status is ``empty``, ``bad_quote``, ``too_wide`` (a record has more cells than the first)
     or ``ok``.

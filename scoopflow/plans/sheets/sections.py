@@ -57,7 +57,7 @@ def title_section(token: str) -> str:
 
 
 def section_candidates() -> str:
-    """An array of the ``section`` and ``candidate`` names that ``base`` may stand for, best first."""
+    """An array of each ``section`` and ``candidate`` name that ``base`` may mean, best first."""
     always = ", ".join(
         f"struct('{section}' AS section, {name} AS candidate)"
         for section, name in OPEN_REWRITES.items()
@@ -73,7 +73,7 @@ def section_candidates() -> str:
 def with_sections(cells: DataFrame) -> DataFrame:
     """Add the ``section`` in force at each cell and its ``title_row``, both null above any title.
 
-    A cell's ``title`` holds down its column until the next one. The cells stay partitioned by sheet, so
+    A cell's ``title`` holds down its column until the next one. Cells stay partitioned by sheet, so
     later steps per record or per product need no further shuffle.
     """
     down = "OVER (PARTITION BY col_no, file_name ORDER BY row_no ROWS UNBOUNDED PRECEDING)"

@@ -104,7 +104,9 @@ def merge_stock(store: Store, files: DataFrame, index: CatalogIndex, rules: File
         store.commit(create={"latest_stock": counts.schema.simpleString()})
     for batch, last_arrival in _monthly_batches(counts):
         merged = _newest(store["latest_stock"].unionByName(batch), "id_suc", "producto")
-        store.commit(replace={"latest_stock": merged}, marks={MERGED_UNTIL: last_arrival.isoformat()})
+        store.commit(
+            replace={"latest_stock": merged}, marks={MERGED_UNTIL: last_arrival.isoformat()}
+        )
     return store["latest_stock"].drop("modified_at")
 
 

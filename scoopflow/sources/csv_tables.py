@@ -18,7 +18,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # With a null marker that no file uses, an empty cell is null and a quoted empty cell is empty text.
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "￿"}
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -41,7 +41,9 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     """
     uri = Location(spark, folder).uri
     reader = _small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = reader.options(
+        **_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
     return _own_files(reader.load(_without_globbing(uri)), uri)
 
 
@@ -114,7 +116,9 @@ def _small_file_session(spark: SparkSession) -> SparkSession:
     """A session for scanning many tiny files, since these settings have no per-reader option."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    settings = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    settings = {
+        key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value
+    }
     settings["spark.sql.files.openCostInBytes"] = str(OPEN_COST_BYTES)
     cores = spark.sparkContext.defaultParallelism
     settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)

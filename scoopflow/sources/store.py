@@ -59,7 +59,8 @@ class Store:
             return self._empty(entry["schema"])
         if "key" not in entry or len(entry["paths"]) == 1:
             return self.spark.read.schema(entry["schema"]).parquet(*entry["paths"])
-        rows = self.spark.read.schema(f"{entry['schema']}, _version BIGINT").parquet(*entry["paths"])
+        versioned = f"{entry['schema']}, _version BIGINT"
+        rows = self.spark.read.schema(versioned).parquet(*entry["paths"])
         newest = f"row_number() OVER (PARTITION BY {entry['key']} ORDER BY _version DESC)"
         return derive(rows, _version=newest).where("_version = 1").drop("_version")
 
@@ -162,7 +163,7 @@ class Store:
 
 
 def rehearsal(spark: SparkSession, data_dir: str) -> Store:
-    """A scratch fork of the tables in ``data_dir``, on which a job can run without changing them."""
+    """A scratch fork of the tables in ``data_dir``, on which jobs run without changing them."""
     return Store(spark, data_dir).fork()
 
 

@@ -42,7 +42,9 @@ def read_change_stream(spark: SparkSession, folder: str, files_per_batch: int =
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
-def track_order_status(store: Store, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_order_status(
+    store: Store, changes: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``current_status`` up to date for every order that has changes.
 
     A late change can reverse the verdicts on all that follow it, so each order in a batch is

@@ -59,7 +59,12 @@ def load_arriving_orders(
 
 
 def _follow_folder(
-    store: Store, inbox: str, name: str, handle: BatchHandler, files_per_batch: int, every: str | None
+    store: Store,
+    inbox: str,
+    name: str,
+    handle: BatchHandler,
+    files_per_batch: int,
+    every: str | None,
 ) -> None:
     """Files that Spark's source passes over are added to every batch, and handled alone if there
     is no batch, so ``handle`` has to skip the names that it has seen.

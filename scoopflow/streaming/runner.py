@@ -32,4 +32,5 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(once)
     writer = writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()

@@ -18,11 +18,17 @@ _PLAIN_SHEET = _HEADING.format("5/10/25") + "Lima ácida,1,1/2,2\nMora,0,0,3\n"
 SHEETS = {
     "zzport_plain.csv": _PLAIN_SHEET.encode(),
     "zzport_copy.csv": _PLAIN_SHEET.encode(),
-    "zzport_latin.csv": _PLAIN_SHEET.upper().replace(",", ";").replace("\n", "\r").encode("latin-1"),
+    "zzport_latin.csv": _PLAIN_SHEET.upper().replace(",", ";").replace(
+        "\n", "\r"
+    ).encode("latin-1"),
     "zzport_marked.csv": _PLAIN_SHEET.replace(",", "\t").encode("utf-8-sig"),
-    "zzport later (1) 50%.csv": (_HEADING.format("9.10.2025") + "Lima acida,0,0,1\nMora,2,,\n").encode(),
+    "zzport later (1) 50%.csv": (
+        _HEADING.format("9.10.2025") + "Lima acida,0,0,1\nMora,2,,\n"
+    ).encode(),
     "_zzport_hidden.csv": (_HEADING.format("7-10-25") + "Mora,-1/4,hay,1 1/2").encode(),
-    "zzport_quoted.csv": b'a|b|c|d\nMora|"1,5"|"x|""y""\r\nz"|-1 1/2\n\n5" cone|""|"""|"\n|||\nq|w|e|r',
+    "zzport_quoted.csv": (
+        b'a|b|c|d\nMora|"1,5"|"x|""y""\r\nz"|-1 1/2\n\n5" cone|""|"""|"\n|||\nq|w|e|r'
+    ),
     "zzport_overlaps.csv": (
         _HEADING.format("31/02/2025")
         + "Mora,Mora,Mora,Mora,Mora,1,2,3,Lima acida,4\n"
@@ -37,17 +43,18 @@ SHEETS = {
     ).encode(),
     "zzport_typos.csv": (
         _HEADING.format("x1/2/25 1/2-25 1 2 25 1/2/025 1/2/0000 _3/3/25 4/4/2025")
-        + "Lima  acidda,1\nLima acid,1\nLimo acid,1\nSabor gemelo c,2\nPi�a dulce,3\n"
-        + "a\0b 😀 nulo\nab 😀 nulo\ń\n¨x\n"
+        + "Lima\u00a0 acidda,1\nLima acid,1\nLimo acid,1\nSabor gemelo c,2\nPi\ufffda dulce,3\n"
+        + "a\0b 😀 nulo\nab 😀 nulo\n\u0301\n¨x\n"
     ).encode(),
     "zzport_long_note.csv": (
-        f'3/3/25,"{"nota, larga " * 3000}"\nx\n"{"ñ" * 4000}a"\n"{"ñ" * 4000}b"\nfecha 4/4/25\nMora,1'
+        f'3/3/25,"{"nota, larga " * 3000}"\nx\n'
+        f'"{"ñ" * 4000}a"\n"{"ñ" * 4000}b"\nfecha 4/4/25\nMora,1'
     ).encode(),
     "zzport_late_date.csv": ("Mora,1\n" * 30 + "fecha,1/1/25\n").encode(),
     "zzport_no_products.csv": b"\n\nfechas 1/1/25,b\nFECHA 2/2/25",
     "zzport_one_column.csv": b"Mora\nLima acida",
     "zzport_empty.csv": b"",
-    "zzport_blank.csv": "﻿  \r\n\t".encode(),
+    "zzport_blank.csv": "\ufeff \u2003\r\n\t".encode(),
     "zzport_unclosed.csv": b'Mora,"1\n',
     "zzport_runs_on.csv": b'Mora,"1"2\n',
     "zzport_wide.csv": b"\nMora,1\nMora,1,\n",
@@ -58,7 +65,8 @@ _ORDER = "producto,cat,fam,cant,fecha\n"
 ORDER_FILES = {
     "zzport_1.csv": _ORDER + "MORA,zumos,,2.9,1/2/69\nLima ácida,zumos,otra,1e1,\n",
     "zzport_002.csv": _ORDER + "Mora,zumos,,0,mañana\nMora,zumos,,1,2025-1-2 3:4:5\n",
-    "zzport_99999999999999999999.csv": _ORDER + "Mora,Zumos,,1,31/4/2025\nCono,bolsas,,1,3/4/2025 7:05",
+    "zzport_99999999999999999999.csv": _ORDER
+    + "Mora,Zumos,,1,31/4/2025\nCono,bolsas,,1,3/4/2025 7:05",
     "zzport_bad_times.csv": _ORDER
     + "a,,,1,2025-01-01 24:00:00\nb,,,1,2025-01-01 10:00:60\nc,,,1,1/1/25\nd,,,1,0000-01-01\n",
     "zzport_twice.csv": _ORDER + "Mora,zumos,,1,\nmora,zumos,,2,\n",
@@ -67,7 +75,8 @@ ORDER_FILES = {
     "zzport_extremes.csv": "item,a,b\n"
     + "x,2147483647,0\nx,2147483647,1\nx,2147483648,-5\nx,-NaN,1\nx,1e400,\nx,.5,.5\n"
     + 'x,-1.9,3\nx,"1,5",1/2\nx,1d,2f\nx,2147483647.9,\nx,-2147483647,-1\nx,+Infinity\n',
-    "zzport_headers.csv": 'nombre, Item ,nombre,x,x, X,,"c,d"\r\na,b,c,1,2,4,8,16,32\r\n\r\nshort\r\n \r\n',
+    "zzport_headers.csv": 'nombre, Item ,nombre,x,x, X,,"c,d"\r\n'
+    + "a,b,c,1,2,4,8,16,32\r\n\r\nshort\r\n \r\n",
     "zzport_quotes.csv": 'producto,cant\n"a""b"c"d,1\n5" cone,2\n"two\nlines",3\n"open,4\nrest,5\n',
     "zzport_cleaned.csv": "producto_id,producto\n09001,  MORA\n9002\n",
     "zzport_header_only.csv": "producto_id,producto,familia,categoria,pozo,salon,mandar,fecha\n",
@@ -82,7 +91,7 @@ ORDER_FILES = {
 
 CATALOG = [
     (9001, "Mora", "rojos", "zumos"),
-    (9002, " Lima ácida\t", None, " zumos"),
+    (9002, "\u2003Lima ácida\t", None, " zumos"),
     (9003, "Cono", "", "bolsas"),
     (9004, "Diet mora", "ninguna", "diet"),
     (9005, "Mora tarta", None, "zumos"),
@@ -100,7 +109,7 @@ CATALOG = [
 
 NAME_LISTS = [
     ("categoria", "zumos", None),
-    ("categoria", "bolsas ", None),
+    ("categoria", "bolsas\u00a0", None),
     ("categoria", "Zumos Fríos", None),
     ("categoria", "sin uso", None),
     ("familia", "rojos", None),
@@ -166,7 +175,9 @@ def orders_in_every_state() -> tuple[list[tuple], list[tuple]]:
         issued = START + timedelta(hours=12 * (number // 4), microseconds=number // 40)
         orders.append((9_000_000_000 + number, status, issued, *issuer, admin))
         if delivered:
-            deliveries.append((orders[-1][0], "admin", "aide", issued + timedelta(days=number % 11 - 1)))
+            deliveries.append(
+                (orders[-1][0], "admin", "aide", issued + timedelta(days=number % 11 - 1))
+            )
     return orders, deliveries
 
 
@@ -199,7 +210,9 @@ def tangled_roster(chance: random.Random, n_lines: int) -> list[tuple]:
             chance.choice([None, "guest", "chief", "drifter", *(f"0{n}" for n in pool)]),
             chance.choice([None, *['Test "quoted",\nname '] * 20]),
             chance.choice([None, "1990-2-3", "1990-02-30", *["1990-02-03"] * 20]),
-            chance.choice([None, " Boss@example.com", "boss@example.com", *(f"{n}@example.org" for n in pool)]),
+            chance.choice(
+                [None, " Boss@example.com", "boss@example.com", *(f"{n}@example.org" for n in pool)]
+            ),
             chance.choice(["1e1", "9" * 30, " +902 ", "902.0", *["12", "901", "902"] * 3]),
             chance.choice([" true", *["TRUE", "false"] * 10]),
             chance.choice([None, "Empleado", *["empleado", "administrador", "proveedor"] * 2]),
@@ -232,6 +245,15 @@ def _requests(chance: random.Random, order_ids: list[int]) -> list[tuple]:
         [None, 12, 999, OFFICE, HARBOUR, HARBOUR, DESERTED],
     ]
     dnis = [None, "new-1", "new-2", "new-3", *(person[0] for person in PEOPLE)]
-    names = [None, "empleado", "administrador", "proveedor", "sucursal", "sin uso", "zumos", "rojos"]
+    names = [
+        None,
+        "empleado",
+        "administrador",
+        "proveedor",
+        "sucursal",
+        "sin uso",
+        "zumos",
+        "rojos",
+    ]
     columns = [kinds, *keys, dnis, names, *keys, dnis + ["boss"] * 4]
     return [(9_000_000_000 + n, START, *map(chance.choice, columns)) for n in range(600)]

@@ -45,7 +45,9 @@ class ChangeAnswers(Tables):
             gains_admin = order.dni_admin is None and change.dni_admin is not None
             if refusal != "-" and not (refusal == "cancel_needs_admin" and gains_admin):
                 return refusal
-        if order.id_suc is None or self.works_at(order.dni_empleado, "es_encargado") != order.id_suc:
+        if order.id_suc is None or self.works_at(
+            order.dni_empleado, "es_encargado"
+        ) != order.id_suc:
             return "bad_issuer"
         if change.dni_admin is None or self.holds(change.dni_admin, "activo", "es_administrador"):
             return "applied"
@@ -136,11 +138,16 @@ class ChangeAnswers(Tables):
                 yield branch, day, len(changes), *asked, n_deliveries, n_late
 
     def stream_overdue_deliveries(self):
-        deliveries = grouped((c for c in self.changes if c.kind == "entrega"), lambda c: c.id_pedido)
+        deliveries = grouped(
+            (c for c in self.changes if c.kind == "entrega"), lambda c: c.id_pedido
+        )
         for c in self.changes:
             if (c.kind, c.estado) != ("estado", "aprobado") or c.id_pedido is None:
                 continue
-            waits = [((d.changed_at - c.changed_at).total_seconds() / 3600, d.seq) for d in deliveries[c.id_pedido]]
+            waits = [
+                ((d.changed_at - c.changed_at).total_seconds() / 3600, d.seq)
+                for d in deliveries[c.id_pedido]
+            ]
             hours, seq = min((wait for wait in waits if 0 <= wait[0] <= 72), default=(None, None))
             pending = "overdue" if (NOW - c.changed_at).total_seconds() > 72 * 3600 else "waiting"
             yield c.seq, c.id_pedido, seq, hours, pending if seq is None else "delivered"
@@ -183,7 +190,9 @@ class ChangeAnswers(Tables):
         records = dict(enumerate(self.staff_roster + self.usuario))
         by_dni = grouped(records, lambda i: records[i].dni)
         by_mail = grouped(records, lambda i: (records[i].mail or "").strip().lower() or None)
-        sharing = [ids for by in (by_dni, by_mail) for value, ids in by.items() if value is not None]
+        sharing = [
+            ids for by in (by_dni, by_mail) for value, ids in by.items() if value is not None
+        ]
         for members in clusters(records, (link for ids in sharing for link in pairwise(ids))):
             lines = [records[i].line_no for i in members if i < len(self.staff_roster)]
             first = min(lines, default=None)

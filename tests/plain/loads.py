@@ -106,13 +106,18 @@ class LoadAnswers(SheetAnswers):
 
         def lowest(people: list[Record]) -> Record:
             return Record(
-                manager=min((p.dni for p in people if p.es_empleado and p.es_encargado), default=None),
+                manager=min(
+                    (p.dni for p in people if p.es_empleado and p.es_encargado), default=None
+                ),
                 employee=min((p.dni for p in people if p.es_empleado), default=None),
                 admin=min((p.dni for p in people if p.es_administrador), default=None),
             )
 
         by_branch = grouped(active, lambda person: person.id_suc)
-        return {"any": lowest(active), **{b.id_suc: lowest(by_branch[b.id_suc]) for b in self.sucursal}}
+        return {
+            "any": lowest(active),
+            **{b.id_suc: lowest(by_branch[b.id_suc]) for b in self.sucursal},
+        }
 
     @cached_property
     def office(self) -> int | None:
@@ -127,7 +132,8 @@ class LoadAnswers(SheetAnswers):
             o.issued = issue_time(file)[0] or NOW
             lines = [(p, row.units) for row in file.staged for p in self.products_named(row)]
             if own := self.staff.get(o.id_suc):
-                o.issuer, o.admin = own.manager or own.employee or anyone.employee, own.admin or anyone.admin
+                o.issuer = own.manager or own.employee or anyone.employee
+                o.admin = own.admin or anyone.admin
             if not own:
                 o.outcome = "no_branch"
             elif not o.issuer or not o.admin:
@@ -234,7 +240,9 @@ class LoadAnswers(SheetAnswers):
         for categoria, rows in grouped(staged, lambda row: row.categoria).items():
             lost = [row for row in rows if not self.products_named(row)]
             recoverable = [row for row in lost if self.products_named(row, token_of, token_of)]
-            sizes = [(len(part), sum(row.units for row in part)) for part in (rows, lost, recoverable)]
+            sizes = [
+                (len(part), sum(row.units for row in part)) for part in (rows, lost, recoverable)
+            ]
             yield categoria, *sum(sizes, ())
 
     def order_file_layouts(self):
@@ -293,8 +301,12 @@ class LoadAnswers(SheetAnswers):
         second_stage.order_files = []
         for name in (name for name, sheet in self.sheets.items() if sheet.status == "ok"):
             text = io.StringIO()
-            rows = [(r.producto, r.familia, r.categoria, r.fecha, *r.amounts) for r in cleaned[name]]
-            csv.writer(text).writerows([("producto", "familia", "categoria", "fecha", *"abc"), *rows])
+            rows = [
+                (r.producto, r.familia, r.categoria, r.fecha, *r.amounts) for r in cleaned[name]
+            ]
+            csv.writer(text).writerows(
+                [("producto", "familia", "categoria", "fecha", *"abc"), *rows]
+            )
             file = Record(file_name=f"pedidos_suc_{name}", sheet=name, content=text.getvalue())
             second_stage.order_files.append(file)
         for o in second_stage.loaded:
@@ -310,7 +322,9 @@ class LoadAnswers(SheetAnswers):
                 addresses.setdefault(address if b.numero else b.id_suc, b)
         fresh.sucursal, fresh.usuario, fresh.pedido = list(addresses.values()), [], []
         fresh.usuario = fresh.merged_roster[1]
-        sizes = Counter({role: sum(getattr(p, f"es_{role}") for p in fresh.usuario) for role in ROLES})
+        sizes = Counter(
+            {role: sum(getattr(p, f"es_{role}") for p in fresh.usuario) for role in ROLES}
+        )
         if not sizes["proveedor"] and fresh.office is not None:
             sizes.update(["proveedor", "usuario"])
         sizes.update({table: len(ids) for table, ids in self.name_ids.items()})

@@ -69,7 +69,9 @@ def title_of(token: str) -> str | None:
 def rewrites(section: str | None, base: str) -> list[str]:
     match section, base:
         case "diet", _:
-            return [re.sub("^diet bananas$", "diet banana", "diet " + base.removesuffix(" al agua"))]
+            return [
+                re.sub("^diet bananas$", "diet banana", "diet " + base.removesuffix(" al agua"))
+            ]
         case "tartas", _:
             return [base.removesuffix(" tarta") + " tarta"]
         case "salsas", "chocolate" | "choco":
@@ -94,7 +96,9 @@ def unreadable(token: str) -> bool:
 class SheetAnswers(Tables):
     @cached_property
     def sheets(self) -> dict[str, Record]:
-        sheets = {f.file_name: Record(**vars(f)) for f in self.raw_sheets if f.file_name[-4:] == ".csv"}
+        sheets = {
+            f.file_name: Record(**vars(f)) for f in self.raw_sheets if f.file_name[-4:] == ".csv"
+        }
         for sheet in sheets.values():
             sheet.status, sheet.grid = grid_of(sheet.content)
             sheet.fecha, sheet.labelled = date_of(sheet.content)
@@ -164,7 +168,9 @@ class SheetAnswers(Tables):
             row.amounts = tuple(total(column) for column in zip(*(hit.amounts for hit in hits)))
             row.pozo, row.salon, row.mandar = row.amounts
             rows.append(row)
-        return sorted(rows, key=lambda row: (row.file_name, row.categoria, row.familia, row.producto))
+        return sorted(
+            rows, key=lambda row: (row.file_name, row.categoria, row.familia, row.producto)
+        )
 
     @cached_property
     def stock_series(self) -> dict[tuple, list[Record]]:
@@ -192,10 +198,14 @@ class SheetAnswers(Tables):
 
     def product(self, key: str) -> tuple:
         row = self.keyed[key][-1]
-        return row.id_producto, row.nombre.strip(), (row.familia or "").strip(), token_of(row.categoria)
+        return row.id_producto, row.nombre.strip(), (
+            row.familia or ""
+        ).strip(), token_of(row.categoria)
 
     def meaning(self, cell: Record) -> tuple:
-        known = [key for key in rewrites(cell.section, self.aliased(cell.token)) if key in self.keyed]
+        known = [
+            key for key in rewrites(cell.section, self.aliased(cell.token)) if key in self.keyed
+        ]
         return ("section", known[0]) if known else self.matches[cell.token][:2]
 
     def sheet_formats(self):
@@ -226,7 +236,9 @@ class SheetAnswers(Tables):
 
     def match_section_cells(self):
         meanings = [(cell, *self.meaning(cell)) for cell in self.cells]
-        return [(*cell.at, cell.section, key) for cell, method, key in meanings if method == "section"]
+        return [
+            (*cell.at, cell.section, key) for cell, method, key in meanings if method == "section"
+        ]
 
     def sheet_product_hits(self):
         return [(*hit.at, hit.key, hit.method, *hit.amounts) for hit in self.hits]
@@ -273,7 +285,9 @@ class SheetAnswers(Tables):
     def spelling_clusters(self):
         uses = Counter(cell.token for cell in self.cells if cell.is_name and len(cell.token) >= 6)
         ends = [grouped(uses, lambda token: token[:3]), grouped(uses, lambda token: token[-3:])]
-        pairs = (pair for end in ends for tokens in end.values() for pair in combinations(tokens, 2))
+        pairs = (
+            pair for end in ends for tokens in end.values() for pair in combinations(tokens, 2)
+        )
         for members in clusters(uses, (pair for pair in pairs if one_edit_apart(*pair))):
             main = min(members, key=lambda token: (-uses[token], token))
             yield from ((token, uses[token], main, len(members)) for token in members)
@@ -313,7 +327,9 @@ class SheetAnswers(Tables):
 
     def stockout_streaks(self):
         for pair, counts in self.stock_series.items():
-            runs = [(out, list(run)) for out, run in groupby(counts, lambda c: c.pozo + c.salon <= 0)]
+            runs = [
+                (out, list(run)) for out, run in groupby(counts, lambda c: c.pozo + c.salon <= 0)
+            ]
             next_starts = [run[0].fecha for _, run in runs[1:]] + [None]
             for (out, run), restocked in zip(runs, next_starts):
                 if out:

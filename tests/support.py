@@ -57,7 +57,9 @@ def frame(spark: SparkSession, rows: Iterable[tuple | Mapping], schema: str) ->
     return spark.createDataFrame(arrow_table(rows, INPUT_SCHEMAS.get(schema, schema)))
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable], on_top_of: Path | None = None) -> str:
+def write_tables(
+    folder: Path, tables: Mapping[str, Iterable], on_top_of: Path | None = None
+) -> str:
     """Write all input tables: the given rows, after those of another folder if one is named."""
     folder.mkdir(exist_ok=True)
     for name, schema in INPUT_SCHEMAS.items():

@@ -71,7 +71,9 @@ def test_frequent_product_sets_are_complete(spark, folder):
             grown, both = (*items, item), orders & holders[item]
             if len(both) >= max(5, n_baskets / 100):
                 open_sets.append((grown, both))
-                expected.append((",".join(map(str, grown)), len(grown), len(both), len(both) / n_baskets))
+                expected.append(
+                    (",".join(map(str, grown)), len(grown), len(both), len(both) / n_baskets)
+                )
     assert_same_rows(queries.frequent_product_sets(spark, folder), expected)
 
 
@@ -101,7 +103,9 @@ def test_lead_times_beat_the_median(history, tmp_path):
 
 
 def test_cancelled_orders_rank_above_delivered_ones(history, tmp_path):
-    scored = cancellation_model(*history.read("pedido", "contiene"), datetime(2025, 4, 1), str(tmp_path / "model"))
+    scored = cancellation_model(
+        *history.read("pedido", "contiene"), datetime(2025, 4, 1), str(tmp_path / "model")
+    )
     _, cancelled, chance = np.array(rows_of(scored.rows)).T
     ranked_rightly = (np.sign(chance[cancelled == 1, None] - chance[cancelled == 0]).mean() + 1) / 2
     assert scored.metrics["auc"] == pytest.approx(ranked_rightly) and ranked_rightly >= 0.65
@@ -111,7 +115,9 @@ def test_amounts_to_send_beat_the_product_mean_without_peeking(history):
     counts, cutoff = materialize(stored_counts(history)), date(2025, 12, 1)
     scored = send_quantity_model(counts, cutoff)
     assert scored.metrics["rmse"] <= 0.85 * scored.metrics["rmse_of_product_mean"]
-    blind = send_quantity_model(derive(counts, mandar="IF(fecha < '2025-12-01', mandar, 99)"), cutoff)
+    blind = send_quantity_model(
+        derive(counts, mandar="IF(fecha < '2025-12-01', mandar, 99)"), cutoff
+    )
     assert_same_rows(blind.rows.drop("mandar"), rows_of(scored.rows.drop("mandar")))
 
 
@@ -120,10 +126,14 @@ def test_segments_are_tight_stable_and_repeatable(history, folder):
     result = sorted(rows_of(segment_branches(orders, lines).branches))
     assert_same_rows(segment_branches(orders, lines.repartition(7)).branches, result)
 
-    _, totals = run_sql(f"SELECT id_suc, id_producto, sum(cantidad) FROM {LINES} GROUP BY ALL", folder)
+    _, totals = run_sql(
+        f"SELECT id_suc, id_producto, sum(cantidad) FROM {LINES} GROUP BY ALL", folder
+    )
     units = {(branch, item): n for branch, item, n in totals}
     branches, _, segments, distances = map(np.array, zip(*result))
-    mixes = np.array([[units.get((b, item), 0) for item in {item for _, item in units}] for b in branches])
+    mixes = np.array(
+        [[units.get((b, item), 0) for item in {item for _, item in units}] for b in branches]
+    )
     profiles = mixes / mixes.sum(axis=1, keepdims=True)
     means = np.array([profiles[segments == n].mean(axis=0) for n in (1, 2, 3, 4)])
     to_means = np.linalg.norm(profiles[:, None] - means, axis=2)

@@ -29,7 +29,9 @@ def test_every_move_with_every_change_of_administrator(spark, tmp_path):
     admins = [None, "admin", "chief"]
     cases = list(enumerate(product(STATUSES, admins, STATUSES, admins)))
     orders = [(n, old, NOW, awkward.HARBOUR, "boss", admin) for n, (old, admin, _, _) in cases]
-    changes = [(n, n, "estado", new, admin, None, None, NOW, NOW) for n, (_, _, new, admin) in cases]
+    changes = [
+        (n, n, "estado", new, admin, None, None, NOW, NOW) for n, (_, _, new, admin) in cases
+    ]
     folder = write_tables(tmp_path, awkward.tables() | {"pedido": orders, "order_changes": changes})
     assert check_verdicts(spark, folder) == {
         "applied",
@@ -51,7 +53,9 @@ def test_an_order_with_a_third_of_all_changes(spark, tmp_path, monkeypatch):
     last = max(change[0] for change in changes) - 100
     still_open = [
         c for c in changes
-        if c[1] != ids[0] or c[0] > last or (c[2] == "estado" and c[3] not in ("entregado", "cancelado"))
+        if c[1] != ids[0]
+        or c[0] > last
+        or (c[2] == "estado" and c[3] not in ("entregado", "cancelado"))
     ]
     check_verdicts(spark, write_tables(tmp_path, tables | {"order_changes": still_open}))
 

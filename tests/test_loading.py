@@ -31,14 +31,22 @@ def answers(awkward_dir):
 
 
 def inputs_of(store):
-    return Inputs(*store.read("name_lists", "product_catalog", "sucursal", "staff_roster", "order_files"))
+    return Inputs(
+        *store.read("name_lists", "product_catalog", "sucursal", "staff_roster", "order_files")
+    )
 
 
 def test_stored_names_keep_their_ids(spark):
     store = scratch_store(spark)
-    catalog.load_names(store, frame(spark, [(5, "familia", "b"), (6, "familia", "c")], "name_lists"))
-    later = frame(spark, [(1, "familia", "a"), (2, "familia", " c"), (3, "categoria", "c")], "name_lists")
-    assert_same_rows(catalog.load_names(store, later), [("familia", "a", 3, 1), ("categoria", "c", 1, 3)])
+    catalog.load_names(
+        store, frame(spark, [(5, "familia", "b"), (6, "familia", "c")], "name_lists")
+    )
+    later = frame(
+        spark, [(1, "familia", "a"), (2, "familia", " c"), (3, "categoria", "c")], "name_lists"
+    )
+    assert_same_rows(
+        catalog.load_names(store, later), [("familia", "a", 3, 1), ("categoria", "c", 1, 3)]
+    )
     assert_same_rows(store["familia"], [(1, "b"), (2, "c"), (3, "a")])
 
 
@@ -66,7 +74,9 @@ def test_the_roster_adds_people_and_roles(store, answers):
 
 def test_a_large_roster_is_judged_alike(store, answers, as_if_large):
     judged = judge_roster(*store.read("staff_roster", "usuario", "sucursal"))
-    assert_same_rows(judged.select("line_no", "dni", "outcome", "role_added"), answers.load_people())
+    assert_same_rows(
+        judged.select("line_no", "dni", "outcome", "role_added"), answers.load_people()
+    )
 
 
 def test_an_order_load_survives_a_stop_between_headers_and_lines(spark, store, answers, tmp_path):
@@ -86,10 +96,15 @@ def test_an_order_load_survives_a_stop_between_headers_and_lines(spark, store, a
     loader = OrderLoader(restarted, store["name_lists"])
     run = loader.load(files, NOW)
     assert_same_rows(run.report(), answers.load_orders())
-    assert (run.n_orders, run.n_lines) == (len(answers.loaded), sum(o.size[0] for o in answers.loaded))
+    assert (run.n_orders, run.n_lines) == (
+        len(answers.loaded),
+        sum(o.size[0] for o in answers.loaded),
+    )
     assert loader.load(files, NOW).n_orders == 0
 
-    stored = loaded_orders(restarted).select("file_name", "id_pedido", "dni_admin", "n_lines", "units")
+    stored = loaded_orders(restarted).select(
+        "file_name", "id_pedido", "dni_admin", "n_lines", "units"
+    )
     assert_same_rows(stored, [(o.file_name, o.id_pedido, None, *o.size) for o in answers.loaded])
     refused = [(o.file_name, o.outcome, o.id_suc) for o in answers.orders if o.outcome != "loaded"]
     assert_same_rows(restarted["rejected_files"], refused)
@@ -98,10 +113,14 @@ def test_an_order_load_survives_a_stop_between_headers_and_lines(spark, store, a
 
 
 def test_a_lenient_staged_load_stores_lines_and_a_delivery(spark, store):
-    files = frame(spark, [("zzport1.csv", NOW, "item,cat,qty\npina DULCE,zumos frios,4\n")], "order_files")
+    files = frame(
+        spark, [("zzport1.csv", NOW, "item,cat,qty\npina DULCE,zumos frios,4\n")], "order_files"
+    )
     run = OrderLoader(store, store["name_lists"], "staged", lenient=True).load(files, NOW)
     ((id_pedido,),) = rows_of(run.files.select("id_pedido"))
-    lines, deliveries = (rows.where(f"id_pedido = {id_pedido}") for rows in store.read("contiene", "entrega"))
+    lines, deliveries = (
+        rows.where(f"id_pedido = {id_pedido}") for rows in store.read("contiene", "entrega")
+    )
     assert rows_of(lines) == [(id_pedido, 9008, 4)]
     assert rows_of(deliveries) == [(id_pedido, "admin", "aide", NOW)] and run.n_deliveries == 1
 
@@ -164,18 +183,26 @@ def test_publishing_completes_a_half_filled_database(spark, store, awkward_dir):
         publish_orders(database, half | {"entrega": tables["entrega"].limit(0)})
         assert_same_rows(publish_orders(database, tables), expected)
         with pytest.raises(Exception, match="foreign key"):
-            database.append_missing("contiene", frame(spark, [(5, 5, 5)], "contiene"), ["id_pedido"])
+            database.append_missing(
+                "contiene", frame(spark, [(5, 5, 5)], "contiene"), ["id_pedido"]
+            )
 
 
 def test_an_invented_roster_is_complete_repeatable_and_loadable(spark, store, tmp_path):
     today, branches = date(2026, 1, 1), store["sucursal"]
-    people = sample_roster.write_roster(sample_roster.invent_roster(branches, today), str(tmp_path)).collect()
-    assert_same_rows(sample_roster.invent_roster(branches.repartition(3), today), map(tuple, people))
+    people = sample_roster.write_roster(
+        sample_roster.invent_roster(branches, today), str(tmp_path)
+    ).collect()
+    assert_same_rows(
+        sample_roster.invent_roster(branches.repartition(3), today), map(tuple, people)
+    )
     assert set(sample_roster.invent_roster(branches, today, seed=1).collect()) != set(people)
 
     posts = Counter((p.id_suc, p.tipo, p.activo, p.activo and p.es_encargado) for p in people)
     for branch, *_ in awkward.BRANCHES:
-        assert [posts.pop((branch, "empleado", True, manager)) for manager in (True, False)] == [3, 5]
+        assert [
+            posts.pop((branch, "empleado", True, manager)) for manager in (True, False)
+        ] == [3, 5]
         assert 1 <= posts.pop((branch, "empleado", False, False)) <= 3
     assert {post[0] for post in posts} == {awkward.OFFICE}
     assert [n for _, n in sorted(posts.items())] == [1, 4, 1, 2]

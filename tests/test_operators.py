@@ -39,7 +39,9 @@ def test_rows_are_numbered_across_ranges(spark, chance, as_if_large):
 
 def test_running_values_of_huge_groups(spark, chance, as_if_large):
     keys = ["hot"] * 30 + [None] * 20 + [str(n) for n in range(40)]
-    rows = [(chance.choice(keys), at, at % 5, chance.choice([at] + [None] * 30)) for at in range(300)]
+    rows = [
+        (chance.choice(keys), at, at % 5, chance.choice([at] + [None] * 30)) for at in range(300)
+    ]
     table = frame(spark, rows, "key STRING, at INT, weight BIGINT, rare INT")
     totals, previous = [], []
     for group in grouped(rows, lambda row: row[0]).values():
@@ -85,7 +87,9 @@ def test_closest_key_loses_no_match(spark, chance, cutoff):
     keys, texts = words(60), words(500)
     filed = file_by_length(frame(spark, zip(keys), "name STRING"), "name", cutoff)
     found = closest_key(frame(spark, zip(texts), "text STRING"), "text", filed, cutoff)
-    assert_same_rows(found.select("text", "closest.*"), [(t, *nearest(t, keys, cutoff)) for t in texts])
+    assert_same_rows(
+        found.select("text", "closest.*"), [(t, *nearest(t, keys, cutoff)) for t in texts]
+    )
 
 
 def test_one_edit_links_connect_exactly_the_neighbours(spark, chance):

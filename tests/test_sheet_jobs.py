@@ -25,26 +25,44 @@ def test_a_folder_becomes_one_sorted_file_per_readable_sheet(spark, awkward_dir,
     run = clean_folder(unpack(awkward.SHEETS, tmp_path / "in"), str(out), index)
     assert_same_rows(run.rows, answers.clean_sheets())
 
-    failed = [(name, sheet.status) for name, sheet in answers.sheets.items() if sheet.status != "ok"]
+    failed = [
+        (name, sheet.status) for name, sheet in answers.sheets.items() if sheet.status != "ok"
+    ]
     good = set(answers.sheets) - set(dict(failed))
     assert (run.n_good, run.n_failed) == (len(good), len(failed))
-    assert_same_rows(Store(spark, f"{out}/_quarantine")["rejected_sheets"].drop("modified_at"), failed)
-    assert {file.name for file in out.iterdir()} == {"_quarantine", *(f"pedidos_suc_{n}" for n in good)}
+    assert_same_rows(
+        Store(spark, f"{out}/_quarantine")["rejected_sheets"].drop("modified_at"), failed
+    )
+    assert {file.name for file in out.iterdir()} == {
+        "_quarantine",
+        *(f"pedidos_suc_{n}" for n in good),
+    }
     for name in good:
         rows = [
-            (r.id_producto, r.producto, r.familia, r.categoria, *r.amounts, r.fecha and f"{r.fecha:%d/%m/%Y}")
+            (
+                r.id_producto,
+                r.producto,
+                r.familia,
+                r.categoria,
+                *r.amounts,
+                r.fecha and f"{r.fecha:%d/%m/%Y}",
+            )
             for r in answers.cleaned
             if r.file_name == name
         ]
         header, *lines = (out / f"pedidos_suc_{name}").read_text("utf-8").splitlines()
         assert header == CLEANED_HEADER
-        assert list(csv.reader(lines)) == [["" if v is None else str(v) for v in row] for row in rows]
+        assert list(csv.reader(lines)) == [
+            ["" if v is None else str(v) for v in row] for row in rows
+        ]
 
 
 def test_one_sheet_goes_to_a_chosen_path_under_chosen_rules(store, tmp_path):
     sheet = 'fecha 2/1/25,,,\nCono,1,,3\n"Copa ""d\'or"", ${x} \\",1/4,,2\n'
     unpack({"one.csv": sheet}, tmp_path)
-    index = index_catalog(*store.read("product_catalog", "name_lists"), SheetRules(narrow_send_cell=3))
+    index = index_catalog(
+        *store.read("product_catalog", "name_lists"), SheetRules(narrow_send_cell=3)
+    )
     clean_file(str(tmp_path / "one.csv"), str(tmp_path / "out" / "tidy.csv"), index)
     assert (tmp_path / "out" / "tidy.csv").read_text("utf-8").splitlines()[1:] == [
         "9003,Cono,,bolsas,0.0,,3.0,02/01/2025",
@@ -68,8 +86,13 @@ def test_stock_merging_resumes_and_repeats_harmlessly(spark, awkward_dir, store,
 def test_each_branch_template_is_learnt_and_used(spark, store, index):
     captioned = "Puerto,,,,,,\n,,enviar,hay,,,pozo\n,Mora,5,1,Cono,,7\n,Lima acida,6,2,Doble,,8\n"
     bare = "Mora,1,,3\nLima acida,2,,4\n"
-    files = [("zzport.csv", awkward.START, captioned.encode()), ("x.csv", awkward.START, bare.encode())]
-    sheets = layouts.with_template(read_sheets(frame(spark, files, "raw_sheets")).rows, store["name_lists"])
+    files = [
+        ("zzport.csv", awkward.START, captioned.encode()),
+        ("x.csv", awkward.START, bare.encode()),
+    ]
+    sheets = layouts.with_template(
+        read_sheets(frame(spark, files, "raw_sheets")).rows, store["name_lists"]
+    )
     learnt = layouts.infer_layouts(sheets, index)
     assert [row[1:5] for row in sorted(rows_of(learnt))] == [
         (0, 0, "name", "products"),
@@ -84,5 +107,9 @@ def test_each_branch_template_is_learnt_and_used(spark, store, index):
     amounts = layouts.read_by_layout(sheets, index, learnt).where("producto IN ('Mora', 'Cono')")
     assert_same_rows(
         amounts.drop("id_producto"),
-        [("x.csv", "Mora", 1.0, 3.0), ("zzport.csv", "Mora", 1.0, 5.0), ("zzport.csv", "Cono", 7.0, 0.0)],
+        [
+            ("x.csv", "Mora", 1.0, 3.0),
+            ("zzport.csv", "Mora", 1.0, 5.0),
+            ("zzport.csv", "Cono", 7.0, 0.0),
+        ],
     )

@@ -20,7 +20,9 @@ def test_commits_append_replace_and_upsert(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for n in range(3):
         rows = pairs(spark, (0, f"run {n}"), (n + 1, "new"))
-        store.commit(append={"a": rows}, replace={"r": rows}, upsert={"u": (rows, ["key"])}, marks={"n": n})
+        store.commit(
+            append={"a": rows}, replace={"r": rows}, upsert={"u": (rows, ["key"])}, marks={"n": n}
+        )
     store.compact("u")
     store.commit(upsert={"u": (pairs(spark, (1, "changed")), ["key"])})
 
@@ -39,7 +41,12 @@ def test_a_failed_or_overtaken_commit_changes_no_table(spark, tmp_path):
         raise ValueError(rows_of(written["t"]))
 
     with pytest.raises(Exception, match="halfway"):
-        store.commit(replace={"t": other, "u": spark.range(1).where("assert_true(id > 0, 'halfway') IS NULL")})
+        store.commit(
+            replace={
+                "t": other,
+                "u": spark.range(1).where("assert_true(id > 0, 'halfway') IS NULL"),
+            }
+        )
     with pytest.raises(ValueError, match="lost"):
         store.commit(replace={"t": other}, verify=refuse)
     with pytest.raises(FileExistsError):
@@ -57,12 +64,20 @@ def test_a_fork_leaves_its_origin_alone(spark, awkward_dir, store):
 
 
 def test_a_folder_is_read_whole_without_its_subfolders(spark, tmp_path):
-    wanted = {"a.csv": b"1", "empty.csv": b"", "_under.csv": b"2", ".dot.csv": b"3", "b [1] 5%.csv": b"4"}
+    wanted = {
+        "a.csv": b"1",
+        "empty.csv": b"",
+        "_under.csv": b"2",
+        ".dot.csv": b"3",
+        "b [1] 5%.csv": b"4",
+    }
     folder = Path(unpack(wanted | {"other.CSV": b"5", "notes.txt": b"6"}, tmp_path / "in [x]"))
     for name in ("archive", "year=2024", "folder.csv"):
         unpack({"old.csv": b"7"}, folder / name)
     assert dict(rows_of(read_files(spark, str(folder)).drop("modified_at"))) == wanted
-    assert rows_of(read_files(spark, str(folder / "a.csv")).drop("modified_at")) == [("a.csv", b"1")]
+    assert rows_of(
+        read_files(spark, str(folder / "a.csv")).drop("modified_at")
+    ) == [("a.csv", b"1")]
 
 
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
@@ -71,13 +86,22 @@ def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
 
 
 def test_csv_tables_round_trip(spark, store, tmp_path):
-    for table, read in ("staff_roster", csv_tables.read_roster), ("product_catalog", csv_tables.read_catalog):
+    for table, read in ("staff_roster", csv_tables.read_roster), (
+        "product_catalog",
+        csv_tables.read_catalog,
+    ):
         csv_tables.write_table(store[table], tmp_path / table)
         assert_same_rows(read(spark, tmp_path / table), rows_of(store[table]))
 
 
 def test_a_catalog_file_is_read_by_header_and_numbered_by_line(spark, tmp_path):
-    unpack({"ok.csv": "nombre, ID ,familia,categoria\nB, 7 ,, x\n\nA,?,f,y\n", "bad.csv": "ID,nombre\n"}, tmp_path)
+    unpack(
+        {
+            "ok.csv": "nombre, ID ,familia,categoria\nB, 7 ,, x\n\nA,?,f,y\n",
+            "bad.csv": "ID,nombre\n",
+        },
+        tmp_path,
+    )
     catalog = csv_tables.read_catalog(spark, tmp_path / "ok.csv")
     assert_same_rows(catalog, [(1, 7, "B", None, " x"), (2, None, "A", "f", "y")])
     with pytest.raises(ValueError, match="familia, categoria"):

@@ -43,7 +43,9 @@ def halves(files, folder):
 def test_sheets_are_cleaned_once(store, awkward_dir, tmp_path):
     index, answers = catalog_index(store), Answers(awkward_dir)
     final = run_with_a_crash(
-        store, halves(awkward.SHEETS, tmp_path), lambda s: clean_arriving_sheets(s, str(tmp_path), index)
+        store,
+        halves(awkward.SHEETS, tmp_path),
+        lambda s: clean_arriving_sheets(s, str(tmp_path), index),
     )
     assert_same_rows(final["cleaned_sheets"], answers.clean_sheets())
     failed = [(name, status) for name, *_, status in answers.sheet_formats() if status != "ok"]
@@ -52,7 +54,9 @@ def test_sheets_are_cleaned_once(store, awkward_dir, tmp_path):
 
 def test_orders_are_loaded_once(store, awkward_dir, tmp_path):
     def run(target):
-        load_arriving_orders(target, str(tmp_path), OrderLoader(target, target["name_lists"]), lambda: NOW)
+        load_arriving_orders(
+            target, str(tmp_path), OrderLoader(target, target["name_lists"]), lambda: NOW
+        )
 
     answers = Answers(awkward_dir)
     stored = loaded_orders(run_with_a_crash(store, halves(awkward.ORDER_FILES, tmp_path), run))
@@ -68,7 +72,11 @@ def test_orders_are_loaded_once(store, awkward_dir, tmp_path):
     [
         (changes.track_order_status, lambda s: s["current_status"], Answers.stream_order_lifecycle),
         (changes.count_changes, lambda s: s["change_counts"], Answers.stream_change_counts),
-        (changes.watch_approvals, lambda s: changes.approval_status(s, NOW), Answers.stream_overdue_deliveries),
+        (
+            changes.watch_approvals,
+            lambda s: changes.approval_status(s, NOW),
+            Answers.stream_overdue_deliveries,
+        ),
     ],
     ids=["status", "counts", "approvals"],
 )
