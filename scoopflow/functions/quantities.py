@@ -17,13 +17,12 @@ def handwritten_quantity(token: str) -> str:
     whole = _double(f"IF(contains({token}, ' '), substring_index({token}, ' ', 1), '0')")
     numerator = _double(f"substring_index(substring_index({token}, '/', 1), ' ', -1)")
     denominator = _double(f"substring_index({token}, '/', -1)")
-    value = f"""CASE
-        WHEN {token} = '' OR NOT {fits(token, _HANDWRITTEN)} THEN NULL
-        WHEN contains({token}, '/') THEN {whole} + try_divide({numerator}, {denominator})
-        ELSE {_double(f"replace({token}, ',', '.')")}
-    END"""
+    decimal = _double(f"replace({token}, ',', '.')")
+    fraction = f"{whole} + try_divide({numerator}, {denominator})"
+    value = f"IF(contains({token}, '/'), {fraction}, {decimal})"
     # The remainder by infinity is the value itself if that is finite, and NaN otherwise.
-    return f"nanvl({value} % DOUBLE('Infinity'), NULL)"
+    finite = f"nanvl({value} % DOUBLE('Infinity'), NULL)"
+    return f"IF({token} <> '' AND {fits(token, _HANDWRITTEN)}, {finite}, NULL)"
 
 
 def quantity_form(token: str, quantity: str) -> str:

@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-    labels = _finish_components(edges)
+    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node BIGINT, component BIGINT")
     for merged in reversed(merges):
         labels, _ = save_iteration(
             merged.join(labels.toDF("component", "root"), "component", "left").selectExpr(
@@ -76,21 +76,17 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
 
 
-def _finish_components(edges: DataFrame) -> DataFrame:
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label a graph of at most ``SINGLE_TASK_EDGES`` edges by hooking roots onto lower roots."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not ends:
-            return
-        nodes, pairs = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-        pairs, root = pairs.reshape(2, -1), np.arange(len(nodes))
-        while pairs.size:
-            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            pairs = root[pairs]
-            pairs = pairs[:, pairs[0] != pairs[1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node BIGINT, component BIGINT")
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not ends:
+        return
+    nodes, pairs = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+    pairs, root = pairs.reshape(2, -1), np.arange(len(nodes))
+    while pairs.size:
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        pairs = root[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -1,9 +1,12 @@
 """Joins between texts that are spelt alike. Their filters lose no match."""
 
+from collections.abc import Sequence
+from itertools import batched
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,14 +17,14 @@ _SLACK = 1e-9
 
 
 def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
-    """Index keys for ``closest_key``: per text length, those that could reach ``cutoff``."""
+    """Index keys for ``closest_key``: per band of text lengths, those that may reach ``cutoff``."""
     if not 0 < cutoff <= 1:
         raise ValueError(f"the similarity cutoff must be above 0 and at most 1, not {cutoff}")
     ratio = cutoff / (2 - cutoff) - _SLACK
-    lengths = f"sequence(INT(ceil(length({key}) * {ratio}D)), INT(length({key}) / {ratio}D))"
+    shortest, longest = (_length_band(f"length({key}) {op} {ratio}D") for op in "*/")
     entry = f"struct({key} AS key, length({key}) AS length, {_letter_mask(key)} AS mask)"
-    filed = derive(derive(keys, entry=entry), _length=f"explode({lengths})")
-    return summarize(filed.groupBy("_length"), _keys="collect_list(entry)")
+    filed = derive(derive(keys, entry=entry), _band=f"explode(sequence({shortest}, {longest}))")
+    return summarize(filed.groupBy("_band"), _keys="collect_list(entry)")
 
 
 def closest_key(texts: DataFrame, text: str, filed: DataFrame, cutoff: float) -> DataFrame:
@@ -34,7 +37,8 @@ def closest_key(texts: DataFrame, text: str, filed: DataFrame, cutoff: float) ->
         _length - bit_count(_mask & ~k.mask), k.length - bit_count(k.mask & ~_mask))"""
     needed = f"{cutoff - _SLACK}D * (_length + k.length)"
     plausible = f"filter(_keys, k -> 2 * {most_shared} >= {needed})"
-    probes = derive(texts, _length=f"length({text})", _mask=_letter_mask(text))
+    length = f"length({text})"
+    probes = derive(texts, _length=length, _band=_length_band(length), _mask=_letter_mask(text))
 
     def choose(values: pa.Array, candidates: pa.Array) -> pa.Array:
         chosen = []
@@ -48,7 +52,7 @@ def closest_key(texts: DataFrame, text: str, filed: DataFrame, cutoff: float) ->
 
     choice = F.arrow_udf(choose, StructType().add("score", "double").add("key", "string"))
     closest = choice(text, F.expr(f"{plausible}.key")).alias("closest")
-    return probes.join(filed, "_length", "left").select(*texts.columns, closest)
+    return probes.join(filed, "_band", "left").select(*texts.columns, closest)
 
 
 def similarity(key: str, text: str, at_least: float = 0.0) -> float | None:
@@ -85,7 +89,8 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     insertion if a deletion from one is the other. Words that meet in a deletion are linked to one
     of them rather than pairwise, and the alphabet bounds how many can meet there.
     """
-    variants = words.select("node", _deletion_hashes("word").alias("hashes"))
+    hashes = F.arrow_udf(_deletion_hashes, "ARRAY<STRUCT<high: BIGINT, low: BIGINT>>")
+    variants = words.select("node", hashes("word").alias("hashes"))
     variants = variants.selectExpr("node", "posexplode_outer(hashes) AS (gap, hash)")
     variants = variants.selectExpr("node", "gap", "hash.*")
     meetings = derive(
@@ -97,35 +102,39 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     return meetings.selectExpr("node AS a", f"{partner} AS b").where("a <> b")
 
 
-def _deletion_hashes(word: str) -> Column:
-    """128-bit hashes of a word and then of the word without each of its characters in turn.
+def _deletion_hashes(words: pa.Array) -> pa.Array:
+    """128-bit hashes of each word and then of the word without each of its characters in turn.
 
     A hash is the sum of hashed (position, character) terms, so running sums give all deletions in
     time linear in the word's length; building the shortened texts would be quadratic.
     """
+    return pa.concat_arrays([_hash_words(some) for some in batched(words.to_pylist(), 500)])
+
+
+def _hash_words(words: Sequence[str]) -> pa.Array:
+    # Each word gets a leading pad, which stands for deleting nothing.
+    sizes = np.array([len(word) + 1 for word in words])
+    letters = np.frombuffer("".join(f"\0{word}" for word in words).encode("utf-32-le"), np.uint32)
+    bounds = np.append(0, np.cumsum(sizes))
+    first, end = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
+    here = np.arange(len(letters))
 
-    def hashes(words: pa.Array) -> pa.Array:
-        # Each word gets a leading pad, whose deletion leaves the word itself.
-        padded = [f"\0{text}" for text in words.to_pylist()]
-        sizes = np.array([len(text) for text in padded], np.int64)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        first, end = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
-        here = np.arange(bounds[-1])
-        letters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    def running_sum(shift: int, seed: int) -> np.ndarray:
+        terms = pd.util.hash_array(((here - first - shift) << 22 | letters) << 1 | seed)
+        return np.append(np.uint64(0), np.cumsum(terms * (here > first)))
 
-        def running_sum(shift: int, seed: int) -> np.ndarray:
-            terms = pd.util.hash_array(((here - first - shift) << 22 | letters) << 1 | seed)
-            return np.concatenate([[np.uint64(0)], np.cumsum(terms * (here > first))])
+    def half(seed: int) -> np.ndarray:
+        stay, move = running_sum(0, seed), running_sum(1, seed)
+        deleted = stay[here] - stay[first] + move[end] - move[here + 1]
+        return np.where(here > first, deleted, stay[end] - stay[first]).view(np.int64)
 
-        def half(seed: int) -> np.ndarray:
-            stay, move = running_sum(0, seed), running_sum(1, seed)
-            deleted = stay[here] - stay[first] + move[end] - move[here + 1]
-            return np.where(here > first, deleted, stay[end] - stay[first]).view(np.int64)
+    halves = pa.StructArray.from_arrays([half(0), half(1)], ["high", "low"])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), halves)
 
-        halves = pa.StructArray.from_arrays([half(0), half(1)], ["high", "low"])
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), halves)
 
-    return F.arrow_udf(hashes, "ARRAY<STRUCT<high: BIGINT, low: BIGINT>>")(word)
+def _length_band(length: str) -> str:
+    """Bands widen with the length, so that a key of any length is filed under only a few."""
+    return f"INT(10 * log1p({length}))"
 
 
 def _letter_mask(text: str) -> str:

@@ -43,11 +43,12 @@ def missing_products(split: DataFrame, catalog: DataFrame) -> DataFrame:
     lines = lookup_table(numbered.select("slot", "line_no", "id_producto", "name"))
     slots = f"array_remove(sequence(0L, {lines.count()}L), 0L)"
 
-    cleaned = derive_once(
-        split.where("array_contains(header, 'producto_id') AND array_contains(header, 'producto')"),
-        id_column="sources[array_position(header, 'producto_id') - 1]",
-        name_column="sources[array_position(header, 'producto') - 1]",
+    located = derive_once(
+        split,
+        id_column="get(sources, INT(array_position(header, 'producto_id')) - 1)",
+        name_column="get(sources, INT(array_position(header, 'producto')) - 1)",
     )
+    cleaned = located.where("id_column IS NOT NULL AND name_column IS NOT NULL")
     records = derive(cleaned, record="explode_outer(records)")
     cells = derive(records, id_text=cell_at("id_column"), name=cell_at("name_column"))
     cells = cells.withColumn("name", normalized("name"))

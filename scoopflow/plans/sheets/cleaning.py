@@ -51,8 +51,8 @@ def product_hits(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
     """Every mention of a product with its ``pozo``, ``salon`` and ``mandar``, unreadable as 0.
 
     Records are read from left to right. A hit uses up the cells that hold its quantities, so a
-    product name among them is no hit. ``pozo_cell``, ``salon_cell`` and ``mandar_cell`` are the
-    tokens that were read.
+    product name among them is no hit. ``pozo_unreadable`` and its two siblings say that a cell was
+    filled in but is no amount.
     """
     send_cell = index.rules.narrow_send_cell
     mentions = match_cells(cells_of(sheets), index).join(
@@ -62,17 +62,19 @@ def product_hits(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
         PARTITION BY row_no, file_name ORDER BY col_no
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     used_up_to = "aggregate(spans, -1, (used, span) -> IF(span[0] > used, span[1], used))"
-    hits = derive(
-        derive(mentions, spans=to_the_left).where(f"col_no > {used_up_to}"),
-        pozo_cell="IF(narrow, '', next_1)",
-        salon_cell="IF(narrow, '', next_2)",
-        mandar_cell=f"IF(narrow, next_{send_cell}, next_3)",
-    )
+    hits = derive(mentions, spans=to_the_left).where(f"col_no > {used_up_to}")
+    cells = {
+        "pozo": "IF(narrow, '', next_1)",
+        "salon": "IF(narrow, '', next_2)",
+        "mandar": f"IF(narrow, next_{send_cell}, next_3)",
+    }
+    hits = hits.selectExpr("* EXCEPT (spans)", *(f"{cells[name]} AS {name}_cell" for name in cells))
     return derive(
-        hits.drop("spans"),
-        pozo=f"coalesce({handwritten_quantity('pozo_cell')}, 0)",
-        salon=f"IF(narrow, NULL, coalesce({handwritten_quantity('salon_cell')}, 0))",
-        mandar=f"coalesce({handwritten_quantity('mandar_cell')}, 0)",
+        derive(hits, **{name: handwritten_quantity(f"{name}_cell") for name in cells}),
+        pozo="coalesce(pozo, 0)",
+        salon="IF(narrow, NULL, coalesce(salon, 0))",
+        mandar="coalesce(mandar, 0)",
+        **{f"{name}_unreadable": f"{name}_cell <> '' AND {name} IS NULL" for name in cells},
     )
 
 

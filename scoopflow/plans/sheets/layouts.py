@@ -51,6 +51,8 @@ def infer_layouts(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
         f"panel IS NOT NULL AND (is_name OR n_amounts >= {MIN_USE} * panel.n_cells)"
     )
     in_panel = f"OVER ({across}, panel.col_no)"
+    # Text that names no product and has no amounts beside it is a heading or a note.
+    used = derive(used, width=f"count(*) {in_panel}").where("width > 1 OR n_products > 0")
     role = f"""CASE
         WHEN is_name THEN 'name'
         WHEN caption.n > 0 THEN caption.role

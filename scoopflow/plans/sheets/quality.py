@@ -29,17 +29,14 @@ def read_quantities(tokens: DataFrame) -> DataFrame:
 
 def run_report(files: DataFrame, sheets: DataFrame, hits: DataFrame) -> DataFrame:
     """Per file: status, and counts of cells, hits by method, products and unreadable amounts."""
-    methods = {
-        f"n_{name}": f"count_if(method = '{name}')" for name in ("section", "exact", "fuzzy")
-    }
-    unreadable = " + ".join(
-        f"INT({_unreadable(f'{name}_cell')})" for name in ("pozo", "salon", "mandar")
-    )
+    counts = {f"n_{name}": f"count_if(method = '{name}')" for name in ("section", "exact", "fuzzy")}
+    unreadable = "sum(INT(pozo_unreadable) + INT(salon_unreadable) + INT(mandar_unreadable))"
+    products = summarize(hits.groupBy("file_name", "match_key"), **counts, n_unreadable=unreadable)
     found = summarize(
-        hits.groupBy("file_name"),
-        **methods,
-        n_products="count(DISTINCT match_key)",
-        n_unreadable=f"sum({unreadable})",
+        products.groupBy("file_name"),
+        **{name: f"sum({name})" for name in counts},
+        n_products="count(*)",
+        n_unreadable="sum(n_unreadable)",
     )
     read = sheets.selectExpr(
         "file_name", "status", "BIGINT(size(array_remove(flatten(tokens), ''))) AS n_cells"
@@ -55,7 +52,7 @@ def quantity_losses(hits: DataFrame) -> DataFrame:
         overlooked.groupBy("match_key"),
         n_hits="count(*)",
         mandar="sum(mandar)",
-        n_unreadable=f"count_if({_unreadable('mandar_cell')})",
+        n_unreadable="count_if(mandar_unreadable)",
         n_misplaced="count_if(beyond > 0)",
         misplaced_amount="sum(greatest(beyond, 0))",
     )
@@ -110,7 +107,3 @@ def find_resent(files: DataFrame) -> DataFrame:
         "n_copies",
         "sheet.bytes_digest = original.bytes_digest AS same_bytes",
     )
-
-
-def _unreadable(cell: str) -> str:
-    return f"({cell} <> '' AND {handwritten_quantity(cell)} IS NULL)"

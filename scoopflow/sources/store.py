@@ -6,6 +6,7 @@ Nothing is overwritten or removed, and earlier versions stay readable.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from copy import copy, deepcopy
@@ -20,6 +21,8 @@ from scoopflow.model import INPUT_SCHEMAS, STORE_SCHEMAS
 from scoopflow.sources.paths import Location
 from scoopflow.workspace import concurrently, scratch_path
 
+logger = logging.getLogger(__name__)
+
 
 class Store:
     """One version of the tables under ``root``: the latest when opened, then its own commits.
@@ -33,7 +36,7 @@ class Store:
         self._folder = Location(spark, root)
         self.root = self._folder.uri
         self.version = self._latest_version()
-        self._state: dict[str, Any] = {"base": self.root, "tables": {}, "marks": {}}
+        self._state: dict[str, Any] = {"base": ".", "since": 0, "tables": {}, "marks": {}}
         if self.version:
             self._state = json.loads(self._folder.read_text(_manifest(self.version)))
 
@@ -45,7 +48,12 @@ class Store:
         forked = type(self)(self.spark, root or scratch_path(self.spark, "store"))
         if forked.version:
             raise FileExistsError(f"{forked.root} already holds a store")
-        forked._publish(deepcopy(self._state))
+        state = deepcopy(self._state)
+        state["base"] = state["base"] and self._locate(state["base"])
+        for entry in state["tables"].values():
+            entry["paths"] = [self._locate(path) for path in entry["paths"]]
+        forked._publish(state)
+        logger.info("forked %s to %s", self.root, forked.root)
         return forked
 
     def __contains__(self, name: str) -> bool:
@@ -55,12 +63,13 @@ class Store:
         entry = self._entry(name)
         if entry is None:
             raise KeyError(f"{self.root} has no table {name}")
-        if not entry["paths"]:
+        paths = [self._locate(path) for path in entry["paths"]]
+        if not paths:
             return self._empty(entry["schema"])
-        if "key" not in entry or len(entry["paths"]) == 1:
-            return self.spark.read.schema(entry["schema"]).parquet(*entry["paths"])
+        if "key" not in entry or len(paths) == 1:
+            return self.spark.read.schema(entry["schema"]).parquet(*paths)
         versioned = f"{entry['schema']}, _version BIGINT"
-        rows = self.spark.read.schema(versioned).parquet(*entry["paths"])
+        rows = self.spark.read.schema(versioned).parquet(*paths)
         newest = f"row_number() OVER (PARTITION BY {entry['key']} ORDER BY _version DESC)"
         return derive(rows, _version=newest).where("_version = 1").drop("_version")
 
@@ -76,6 +85,10 @@ class Store:
         """A note of progress that an earlier commit saved together with its data."""
         return self._state["marks"].get(name, default)
 
+    def stream_folder(self, name: str) -> str:
+        """Where Spark keeps the progress of a stream into this store; a reset starts it anew."""
+        return f"{self.root}/_streams/{name}-{self._state['since']}"
+
     def commit(
         self,
         *,
@@ -110,10 +123,10 @@ class Store:
             if name in (upsert or {}):
                 entry["key"] = ", ".join(upsert[name][1])
                 rows = derive(rows, _version=f"{version}L")
-            path = f"{self.root}/{name}/{version:06d}-{uuid.uuid4().hex}"
+            path = f"./{name}/{version:06d}-{uuid.uuid4().hex}"
             entry["paths"].append(path)
             tables[name] = entry
-            writes.append(partial(self.write_part, name, rows, path))
+            writes.append(partial(self.write_part, name, rows, self._locate(path)))
         concurrently(self.spark, *writes)
 
         state["marks"].update(marks or {})
@@ -126,7 +139,7 @@ class Store:
     def reset(self, schemas: Mapping[str, str]) -> None:
         """Start over with these empty tables and nothing else, not even the marks."""
         tables = {name: {"schema": ddl, "paths": []} for name, ddl in schemas.items()}
-        self._publish({"base": None, "tables": tables, "marks": {}})
+        self._publish({"base": None, "since": self.version + 1, "tables": tables, "marks": {}})
 
     def compact(self, *names: str) -> None:
         """Rewrite tables that many small commits have scattered."""
@@ -140,13 +153,17 @@ class Store:
         self._folder.publish_text(_manifest(self.version + 1), json.dumps(state))
         self.version, self._state = self.version + 1, state
 
+    def _locate(self, path: str) -> str:
+        """A store names its own folders relative to its root, so it can be moved or copied."""
+        return self.root + path[1:] if path.startswith(".") else path
+
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
 
     def _entry(self, name: str) -> dict[str, Any] | None:
         tables, base = self._state["tables"], self._state["base"]
         if base and name not in tables and name in INPUT_SCHEMAS:
-            folder = self._folder if base == self.root else Location(self.spark, base)
+            folder = self._folder if base == "." else Location(self.spark, base)
             if folder.exists(f"{name}.parquet"):
                 return {"schema": INPUT_SCHEMAS[name], "paths": [f"{base}/{name}.parquet"]}
         return tables.get(name)

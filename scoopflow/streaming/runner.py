@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scoopflow.sources.paths import Location
 from scoopflow.sources.store import Store
 
 BatchHandler = Callable[[DataFrame, Mapping[str, int]], None]
@@ -18,7 +19,9 @@ def start_stream(
     The query stops once it has caught up, unless ``every`` gives an interval such as "1 minute".
     Its progress is kept inside the store, so starting it again resumes it.
     """
-    mark = f"streams.{name}"
+    mark, progress = f"streams.{name}", store.stream_folder(name)
+    if store.mark(mark) is not None and not Location(store.spark, progress).exists("offsets"):
+        raise FileNotFoundError(f"the store holds batches of {name}, but {progress} is missing")
     # Batches come in a copy of the session that lacks adaptive execution, and with it the splitting
     # of hot keys. A union runs in the session of its left side.
     own_session = store.spark.createDataFrame([], stream.schema).limit(0)
@@ -30,7 +33,6 @@ def start_stream(
             # Stateful operators save their state only when the batch is consumed.
             batch.count()
 
-    writer = stream.writeStream.foreachBatch(once)
-    writer = writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
+    writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()

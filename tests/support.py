@@ -97,17 +97,6 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert not extra, f"{len(ours)} rows instead of {len(theirs)}, such as {extra}"
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
-
-
-def _same_value(ours, theirs) -> bool:
-    if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
-    return ours == theirs and type(ours) is type(theirs)
-
-
 def unpack(files: Mapping[str, bytes | str], folder: Path) -> str:
     """Write files into a folder, which may exist already."""
     folder.mkdir(exist_ok=True)
@@ -119,3 +108,20 @@ def unpack(files: Mapping[str, bytes | str], folder: Path) -> str:
 def tuples(records: Iterable[SimpleNamespace]) -> list[tuple]:
     """Rows read by ``Tables`` as tuples."""
     return [tuple(vars(record).values()) for record in records]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def _sort_key(row: tuple) -> tuple:
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [value for value in row if isinstance(value, float)]
+
+
+def _same_value(ours, theirs) -> bool:
+    if isinstance(ours, float) and isinstance(theirs, float):
+        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
+    return ours == theirs and type(ours) is type(theirs)

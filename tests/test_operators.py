@@ -14,7 +14,7 @@ from scoopflow.operators.ordered import number_rows, previous_value, running_tot
 from scoopflow.operators.sets import Baskets, similarity_signatures
 from scoopflow.operators.spelling import closest_key, file_by_length, one_edit_links
 from tests.plain.values import clusters, grouped, nearest, one_edit_apart
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 
 @pytest.fixture
@@ -22,11 +22,6 @@ def chance():
     return random.Random(0)
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-
-
 def as_sets(groups):
     return {frozenset(group) for group in groups}
 

@@ -54,6 +54,12 @@ def test_a_failed_or_overtaken_commit_changes_no_table(spark, tmp_path):
     assert rows_of(Store(spark, str(tmp_path))["t"]) == [(1, "kept")]
 
 
+def test_a_store_can_be_moved(spark, tmp_path):
+    Store(spark, str(tmp_path / "here")).commit(append={"t": pairs(spark, (1, "one"))})
+    moved = (tmp_path / "here").rename(tmp_path / "there")
+    assert rows_of(Store(spark, str(moved)).fork()["t"]) == [(1, "one")]
+
+
 def test_a_fork_leaves_its_origin_alone(spark, awkward_dir, store):
     before = sorted(Path(awkward_dir).iterdir())
     store.commit(append={"sucursal": store["sucursal"]})

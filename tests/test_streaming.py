@@ -90,3 +90,9 @@ def test_change_streams(spark, store, awkward_dir, tmp_path, start, result, answ
         start(target, changes.read_change_stream(spark, str(tmp_path))).awaitTermination()
 
     assert_same_rows(result(run_with_a_crash(store, arrive, run)), answer(Answers(awkward_dir)))
+
+
+def test_a_stream_without_its_saved_progress_refuses_to_start(spark, store, tmp_path):
+    store.commit(marks={"streams.change_counts": 3})
+    with pytest.raises(FileNotFoundError, match="change_counts"):
+        changes.count_changes(store, changes.read_change_stream(spark, str(tmp_path)))
