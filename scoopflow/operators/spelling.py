@@ -1,5 +1,6 @@
 """Joins between texts that are spelt alike. Their filters lose no match."""
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import batched
 
@@ -14,6 +15,8 @@ from scoopflow.functions.sql import derive, summarize
 
 # Keeps rounding from turning a bound that is met exactly into one that is missed.
 _SLACK = 1e-9
+# Beyond this many characters letter masks are full, so letters are counted before scoring.
+_LONG_PAIR = 100
 
 
 def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
@@ -64,6 +67,8 @@ def similarity(key: str, text: str, at_least: float = 0.0) -> float | None:
     if key == text:
         return 1.0
     total = len(key) + len(text)
+    if total > _LONG_PAIR and 2 * (Counter(key) & Counter(text)).total() / total < at_least:
+        return None
     attainable, pieces = min(len(key), len(text)), [(key, text)]
     while pieces and 2 * attainable / total >= at_least:
         left, right = pieces.pop()

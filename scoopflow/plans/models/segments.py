@@ -36,7 +36,9 @@ def segment_branches(orders: DataFrame, lines: DataFrame, n_segments: int = 4) -
         mix="map_from_entries(collect_list(struct(id_producto, units)))",
         units="sum(units)",
     )
-    shares = "transform(products, product -> coalesce(mix[product], 0) / units) AS shares"
+    shares = """map_values(map_zip_with(
+        map_from_arrays(products, products), mix, (product, listed, own) -> coalesce(own, 0) / units
+    )) AS shares"""
     profiles, found = measure(
         mixes.withColumn("products", products).selectExpr("id_suc", "units", "products", shares),
         n_branches="count(*)",
