@@ -63,8 +63,9 @@ def delete_orders(store: Store, requests: DataFrame) -> DataFrame:
     )
     report = report.join(derive(doomed, outcome="'deleted'"), "id_pedido", "left")
     for table, name in ("contiene", "n_lines"), ("entrega", "n_deliveries"):
-        gone = tables[table].join(doomed, "id_pedido", "left_semi").groupBy("id_pedido")
-        report = report.join(summarize(gone, **{name: "count(*)"}), "id_pedido", "left")
+        # Counting first collapses a hot order. Spark filters first when it can broadcast.
+        counts = summarize(tables[table].groupBy("id_pedido"), **{name: "count(*)"})
+        report = report.join(counts.join(doomed, "id_pedido", "left_semi"), "id_pedido", "left")
     return report.fillna({"outcome": "not_found", "n_lines": 0, "n_deliveries": 0})
 
 

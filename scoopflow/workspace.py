@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may go without the setting."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not configured and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="scoopflow-"))
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="scoopflow-"))
+    elif configured and urlparse(configured).path.strip("./") not in context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 

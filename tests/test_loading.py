@@ -9,7 +9,7 @@ from scoopflow.model import ROLES, STORE_SCHEMAS, RuleViolation
 from scoopflow.plans.definitions import plain_sql
 from scoopflow.plans.integrity import queries as checks
 from scoopflow.plans.loading import catalog, history, sample_roster
-from scoopflow.plans.loading.orders import OrderLoader, loaded_orders
+from scoopflow.plans.loading.orders import OrderLoader, loaded_orders, refused_files
 from scoopflow.plans.loading.publishing import publish_orders
 from scoopflow.plans.loading.rebuild import Inputs, rebuild
 from scoopflow.plans.loading.roster import judge_roster, load_roster
@@ -111,6 +111,10 @@ def test_an_order_load_survives_a_stop_between_headers_and_lines(spark, store, a
     reasons = {reason for (reason,) in rows_of(restarted["rejected_items"].select("reason"))}
     assert reasons == {"unknown_category", "unknown_product", "bad_quantity"}
 
+    corrected = frame(spark, [("zzport_twice.csv", NOW, "")], "order_files")
+    assert loader.load(corrected, NOW).n_orders == 1
+    assert refused_files(restarted).count() == len(refused) - 1
+
 
 def test_a_lenient_staged_load_stores_lines_and_a_delivery(spark, store):
     files = frame(

@@ -92,6 +92,20 @@ def test_change_streams(spark, store, awkward_dir, tmp_path, start, result, answ
     assert_same_rows(result(run_with_a_crash(store, arrive, run)), answer(Answers(awkward_dir)))
 
 
+def test_a_running_stream_picks_up_new_files(spark, store, awkward_dir, tmp_path):
+    shuffled = pq.read_table(Path(awkward_dir) / "order_changes.parquet")
+    arriving = changes.read_change_stream(spark, str(tmp_path))
+    query = changes.count_changes(store, arriving, every="200 milliseconds")
+    try:
+        for half in (0, 1):
+            pq.write_table(shuffled[half::2], tmp_path / "_upload")
+            (tmp_path / "_upload").rename(tmp_path / f"{half}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(store["change_counts"], Answers(awkward_dir).stream_change_counts())
+
+
 def test_a_stream_without_its_saved_progress_refuses_to_start(spark, store, tmp_path):
     store.commit(marks={"streams.change_counts": 3})
     with pytest.raises(FileNotFoundError, match="change_counts"):
