@@ -24,7 +24,8 @@ def first_come(rows: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
 
     ``order`` is distinct and not null; a null key never conflicts. Rows without a rival are
     accepted outright. The others are cut into ranges of ``order``, and each range settles all
-    that does not hinge on an earlier range. What stays open goes into the next pass.
+    that does not hinge on an earlier range. What stays open goes into the next pass; the first
+    range always settles completely, so even one chain through all rows ends.
     """
     columns = rows.columns
     undecided, found = measure(rows, n_rows="count(*)")

@@ -45,6 +45,23 @@ def load_orders_with_status(
     )
 
 
+def order_load_summary(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Load the order files; per branch and outcome, how much was staged and how much stored."""
+    store = rehearsal(spark, data_dir)
+    return OrderLoader(store, store["name_lists"]).load(store["order_files"], now).summary()
+
+
+def unloaded_order_items(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Load the order files; the items that their stored orders lack, with the reason."""
+    store = rehearsal(spark, data_dir)
+    OrderLoader(store, store["name_lists"]).load(store["order_files"], now)
+    return store["rejected_items"]
+
+
 def rebuild_store(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Build a new store from the lists, catalog, branches, roster and order files; its sizes."""
     names = ("name_lists", "product_catalog", "sucursal", "staff_roster", "order_files")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopflow.functions.sql import derive
 from scoopflow.operators.balance import spread
 from scoopflow.plans.sheets import layouts, quality, stock
 from scoopflow.plans.sheets.cleaning import product_hits
@@ -14,7 +13,7 @@ from scoopflow.plans.sheets.reading import (
     read_sheets,
     with_sheet_date,
 )
-from scoopflow.plans.sheets.sections import title_section, with_sections
+from scoopflow.plans.sheets.sections import cells_in_sections
 from scoopflow.plans.sheets.stored import catalog_index, file_rules, sheets_and_index, stored_counts
 from scoopflow.sources.files import IS_CSV
 from scoopflow.sources.store import Store, rehearsal
@@ -37,8 +36,7 @@ def sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that lie under a section title, with that section."""
-    cells = derive(_cells(spark, data_dir), title=title_section("token"))
-    placed = with_sections(cells).where("section IS NOT NULL")
+    placed = cells_in_sections(parse_sheets(Store(spark, data_dir)["raw_sheets"]))
     return placed.select(*_CELL, "section", "title_row")
 
 

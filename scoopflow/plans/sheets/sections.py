@@ -6,7 +6,8 @@ not the brownie ice cream.
 
 from pyspark.sql import DataFrame
 
-from scoopflow.functions.sql import derive, literal, literals
+from scoopflow.functions.sql import derive, derive_once, literal, literals
+from scoopflow.plans.sheets.reading import cells_of
 
 # How the titles other than the diet one begin; the first that fits names the section.
 TITLE_PREFIXES = (
@@ -82,3 +83,13 @@ def with_sections(cells: DataFrame) -> DataFrame:
         section=f"last(title, true) {down}",
         title_row=f"max(IF(title IS NULL, NULL, row_no)) {down}",
     )
+
+
+def cells_in_sections(sheets: DataFrame) -> DataFrame:
+    """The cells at or under a title. Most columns hold only amounts and are never shuffled."""
+    is_title = f"octet_length(token) > 3 AND {title_section('token')} IS NOT NULL"
+    marked = f"transform(record, (token, col_no) -> IF({is_title}, col_no, NULL))"
+    titled = f"array_distinct(array_compact(flatten(transform(tokens, record -> {marked}))))"
+    cells = cells_of(derive_once(sheets, titled=titled)).where("array_contains(titled, col_no)")
+    placed = with_sections(derive(cells.drop("titled"), title=title_section("token")))
+    return placed.where("section IS NOT NULL")

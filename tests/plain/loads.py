@@ -283,6 +283,18 @@ class LoadAnswers(SheetAnswers):
             header = o.id_pedido, estado, o.id_suc, o.issuer, o.issued
             yield o.file_name, o.outcome, *header, len(o.staged), *o.size
 
+    def order_load_summary(self):
+        for key, orders in grouped(self.orders, lambda o: (o.id_suc, o.outcome)).items():
+            yield *key, *map(sum, zip(*((1, len(o.staged), *o.size) for o in orders)))
+
+    def unloaded_order_items(self):
+        loaded = {order.file_name for order in self.loaded}
+        outcomes = {item[:2]: item[3] for item in self.resolve_order_items()}
+        for file_name, row_no, status, *values in self.stage_order_items():
+            reason = outcomes.get((file_name, row_no), status)
+            if file_name in loaded and reason != "resolved":
+                yield file_name, row_no, *values, reason
+
     def load_orders_with_status(self):
         quota = iter(["aprobado", "aprobado", "cancelado"])
         supplier = min((p.dni for p in self.usuario if p.es_proveedor), default=PLACEHOLDER)
