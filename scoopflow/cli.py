@@ -1,6 +1,7 @@
 """The command line: ``python -m scoopflow <command>``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -114,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     add("watch-orders", _watch_orders, f"{loading} --every")
     add("watch-changes", _watch_changes, "stream source --store --every")
     add("compact", _compact, "tables --store")
-    add("query", _query, "name --store --save")
+    add("query", _query, "name --store --now --save")
     return parser
 
 
@@ -218,7 +219,9 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a named report, check or rehearsal; the store is left as it is."""
-    return named_queries()[arguments.name](spark, arguments.store)
+    query = named_queries()[arguments.name]
+    timed = {"now": _now(arguments)} if "now" in inspect.signature(query).parameters else {}
+    return query(spark, arguments.store, **timed)
 
 
 def _index(spark: SparkSession, arguments: Arguments) -> CatalogIndex:

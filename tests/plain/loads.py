@@ -8,7 +8,6 @@ from functools import cached_property
 from itertools import count
 from types import SimpleNamespace as Record
 
-from scoopflow.plans.order_files.reading import HEADER_SYNONYMS
 from tests.plain.sheets import SheetAnswers
 from tests.plain.values import (
     DECIMAL,
@@ -21,7 +20,19 @@ from tests.plain.values import (
     token_of,
 )
 
-FEEDS = {name: column for column, others in HEADER_SYNONYMS.items() for name in (column, *others)}
+HEADERS = [
+    "id id_producto producto_id",
+    "producto nombre_producto item nombre",
+    "categoria cat",
+    "familia fam",
+    "sucursal",
+    "cantidad cant qty unidades",
+    "fecha fecha_emision timestamp",
+    "dni_empleado empleado_dni dni_emp dniemp",
+    "dni_admin admin_dni dni_adm dniadm",
+]
+COLUMNS = [names.split()[0] for names in HEADERS]
+FEEDS = {name: column for column, names in zip(COLUMNS, HEADERS) for name in names.split()}
 ROLES = ("empleado", "administrador", "proveedor")
 
 
@@ -41,7 +52,7 @@ def read_order_file(file: Record) -> Record:
     rows = []
     for row_no, record in enumerate(filter(None, records), 1):
         cells = dict(zip(header, [cell.strip() for cell in record] + [""] * len(header)))
-        values = {c: cells[header[feeds.index(c)]] if c in feeds else "" for c in HEADER_SYNONYMS}
+        values = {c: cells[header[feeds.index(c)]] if c in feeds else "" for c in COLUMNS}
         amounts = [values["cantidad"]] if "cantidad" in feeds else [cells[h] for h in unknown]
         units = whole_quantity(amounts)
         rows.append(Record(**values, at=(file.file_name, row_no), cells=cells, units=units))
@@ -213,7 +224,7 @@ class LoadAnswers(SheetAnswers):
 
     def order_file_rows(self):
         rows = (row for file in self.files for row in file.rows)
-        return [(*row.at, *(getattr(row, column) for column in HEADER_SYNONYMS)) for row in rows]
+        return [(*row.at, *(getattr(row, column) for column in COLUMNS)) for row in rows]
 
     def stage_order_items(self):
         for row in (row for file in self.files for row in file.rows):

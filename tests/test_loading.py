@@ -112,7 +112,8 @@ def test_an_order_load_survives_a_stop_between_headers_and_lines(spark, store, a
     assert reasons == {"unknown_category", "unknown_product", "bad_quantity"}
 
     corrected = frame(spark, [("zzport_twice.csv", NOW, "")], "order_files")
-    assert loader.load(corrected, NOW).n_orders == 1
+    restarted.commit(append={"pedido": frame(spark, [(10**12,)], "pedido")})
+    assert rows_of(loader.load(corrected, NOW).files.select("id_pedido")) == [(10**12 + 1,)]
     assert refused_files(restarted).count() == len(refused) - 1
 
 
