@@ -70,7 +70,9 @@ def _cluster(profiles: DataFrame, n_branches: int, n_segments: int) -> DataFrame
     vectors = materialize(
         laid_out.sortWithinPartitions("id_suc").withColumn("features", array_to_vector("shares"))
     )
-    runs = [KMeans(k=k, seed=seed, tol=0, maxIter=1000, predictionCol="cluster") for seed in SEEDS]
+    # With fewer seeding passes than segments, nearly equal profiles can leave a segment empty.
+    settings = {"k": k, "initSteps": k, "tol": 0, "maxIter": 1000, "predictionCol": "cluster"}
+    runs = [KMeans(seed=seed, **settings) for seed in SEEDS]
     models = concurrently(profiles.sparkSession, *[partial(run.fit, vectors) for run in runs])
     best = min(
         models, key=lambda m: (-sum(map(bool, m.summary.clusterSizes)), m.summary.trainingCost)

@@ -76,7 +76,8 @@ def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` as ``file_name`` in ``folder`` and return how many there were.
 
-    Executors write the files. Each appears whole, so a retried task just writes it again.
+    Executors write the files. Each appears whole and takes the place of an earlier one of its name,
+    so a retried task or a corrected sheet just writes it again.
     """
     system, root = _arrow_location(Location(files.sparkSession, folder).uri)
     system.create_dir(root)

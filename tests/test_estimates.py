@@ -149,3 +149,11 @@ def test_equal_mixes_share_a_segment(spark):
     segments = segment_branches(orders, lines)
     assert_same_rows(segments.branches, [(1, 1, 1, 0.0), (2, 2, 2, 0.0), (3, 3, 1, 0.0)])
     assert_same_rows(segments.profiles.where("share > 0"), [(1, 7, 1.0), (2, 8, 1.0)])
+
+
+def test_barely_different_mixes_still_fill_every_segment(spark):
+    mixes = [(1, 0)] * 30 + [(0, 1), (1000, 1), (1_000_000, 1)]
+    orders = frame(spark, [(n, None, None, n) for n in range(len(mixes))], "pedido")
+    lines = [(n, item, units) for n, mix in enumerate(mixes) for item, units in enumerate(mix)]
+    branches = segment_branches(orders, frame(spark, lines, "contiene")).branches
+    assert [row[2] for row in sorted(rows_of(branches))] == [1] * 30 + [2, 3, 4]
