@@ -19,6 +19,9 @@ from scoopflow.plans.analytics.service import with_lead_time
 from scoopflow.plans.models.scoring import Scored, evaluate, mae, reported
 from scoopflow.workspace import materialize, measure
 
+# A wait this many times the median is taken for a wrong date: it is scored but not learnt from.
+IMPLAUSIBLE_FACTOR = 10
+
 _CATEGORIES = {
     "branch": "coalesce(STRING(id_suc), 'none')",
     "weekday": "STRING(weekday(DATE(fecha_emision)))",
@@ -65,7 +68,8 @@ def lead_time_model(
     predicted = derive(examples.where("scored"), predicted_hours="0D")
     if found["n_learnt"]:
         regression = LinearRegression(solver="normal", regParam=0.001)
-        _pipeline(regression).fit(examples.where("learnt")).save(model_dir)
+        plausible = f"learnt AND actual_hours <= {IMPLAUSIBLE_FACTOR * (found['median'] + 1)}D"
+        _pipeline(regression).fit(examples.where(plausible)).save(model_dir)
         predicted = predict_hours(examples.where("scored"), model_dir)
     return evaluate(
         "lead time",

@@ -94,8 +94,10 @@ def test_one_freak_order_does_not_spoil_the_forecast(history):
     assert errors["rmse"] < min(errors["rmse_of_zero"], errors["rmse_of_last_week"])
 
 
-def test_lead_times_beat_the_median(history, tmp_path):
-    tables = history.read("pedido", "contiene", "entrega")
+@pytest.mark.parametrize("back_dated", ["false", "id_pedido % 3 = 0"])
+def test_lead_times_beat_the_median(history, tmp_path, back_dated):
+    issued = f"IF({back_dated}, TIMESTAMP_NTZ'2024-12-04', fecha_emision)"
+    tables = derive(history["pedido"], fecha_emision=issued), *history.read("contiene", "entrega")
     scored = lead_time_model(*tables, datetime(2025, 6, 1), str(tmp_path / "model"))
     _, actual, predicted = np.array(rows_of(scored.rows)).T
     assert scored.metrics["mae"] == pytest.approx(np.abs(actual - predicted).mean())
