@@ -3,7 +3,7 @@
 Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -14,14 +14,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+SCRATCH_VARIABLE = "SCOOPFLOW_SCRATCH"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session may go without the setting."""
+    """This application's checkpoint folder.
+
+    Only a local session may go without the setting. It then uses the folder named by the
+    environment variable ``SCOOPFLOW_SCRATCH``, or else one inside its warehouse.
+    """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="scoopflow-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+        context.setCheckpointDir(configured or os.environ.get(SCRATCH_VARIABLE) or in_warehouse)
     elif configured and urlparse(configured).path.strip("./") not in context.getCheckpointDir():
         context.setCheckpointDir(configured)
     return context.getCheckpointDir()
@@ -45,16 +52,22 @@ def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, An
     return materialize(rows.observe(observation, *metrics)), observation.get
 
 
+def save_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a scratch table, whose readers can skip the columns they do not need."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def save_iteration(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
     """Write one iteration of a loop as a table and count its rows that satisfy ``counted``.
 
     A checkpoint inherits the optimizer's size estimate, which every self-join squares until
     planning takes longer than the work. A written table starts again from its true size.
     """
-    spark = rows.sparkSession
-    path, observation = scratch_path(spark, "iteration"), Observation()
-    rows.observe(observation, F.expr(f"count_if({counted}) AS n")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["n"]
+    observation = Observation()
+    saved = save_table(rows.observe(observation, F.expr(f"count_if({counted}) AS n")))
+    return saved, observation.get["n"]
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
