@@ -21,6 +21,8 @@ from scoopflow.llm.page_tree import KINDS
 from scoopflow.llm.tree_model import TreeModel
 
 BOILERPLATE, WRAPPER, CONTENT = STATES = range(3)
+# By the parent's state: boilerplate holds nothing else, and content holds no wrapper.
+POSSIBLE_CHILDREN = np.array([[True, False, False], [True, True, True], [True, False, True]])
 BLOCK_BREAK = "\n\n"
 
 
@@ -36,9 +38,8 @@ def train_content_model(labelled_pages: DataFrame, max_pages: int = 1_000) -> Tr
         raise ValueError("there is no labelled page to learn from")
     pages = Pages(sample["html"].to_pylist())
     features, n_states = pages.features(), len(STATES)
-    blank = TreeModel(
-        np.zeros((features.shape[1], n_states)), np.zeros((len(KINDS), n_states, n_states))
-    )
+    node_weights = np.zeros((features.shape[1], n_states))
+    blank = TreeModel(node_weights, np.zeros((len(KINDS), n_states, n_states)), POSSIBLE_CHILDREN)
     states = _label_nodes(pages, sample["main_text"].to_pylist())
     return blank.fitted(pages.forest, features, pages.kinds, states)
 

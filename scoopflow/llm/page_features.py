@@ -34,6 +34,8 @@ _STOCK_PHRASES = (
 )
 _SHORT_BLOCK = 200
 _LEAST_BODY = 100
+# What each menu, sidebar or the like around a text leaves of its claim to be the page's prose.
+_FURNITURE_WEIGHT = 0.02
 
 
 class Pages:
@@ -60,7 +62,7 @@ class Pages:
         links = np.array([node.link_chars for node in self._nodes])
         furniture = self.is_kind(*_FURNITURE_KINDS) | hints[:, 1:].any(axis=1)
         wrapped = forest.sum_down(furniture)
-        prose = (chars - links) * 0.1 ** np.minimum(wrapped, 9)
+        prose = (chars - links) * _FURNITURE_WEIGHT ** np.minimum(wrapped, 5)
 
         size, prose_below = np.maximum(forest.sum_up(chars), 1), forest.sum_up(prose)
         sentences = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
@@ -103,6 +105,7 @@ class Pages:
         body_place = forest.best(direct_prose * (1 + 4 * forest.sum_down(titled)))
 
         columns = [place < title_place, place < body_place, forest.sum_up(title) > 0]
+        columns += [wrapped > 0, wrapped > wrapped[body_place], wrapped <= wrapped[body_place]]
         for landmark in (article, self.is_kind("main"), titled, place == body_place):
             inside, above = forest.sum_down(landmark) > 0, forest.sum_up(landmark) > 0
             apart = forest.at_root(above) & ~inside & ~above

@@ -71,14 +71,19 @@ def sum_product(
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Weights by feature and state, and by kind of edge, parent's state and child's state."""
+    """Weights by feature and state, and by kind of edge, parent's state and child's state.
+
+    ``possible`` says which states a child can have under each state of its parent.
+    """
 
     node_weights: np.ndarray
     edge_weights: np.ndarray
+    possible: np.ndarray
 
     def marginals(self, forest: Forest, features: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Each node's probability of each state; ``edges`` gives the kind of edge above it."""
-        return sum_product(forest, features @ self.node_weights, self.edge_weights[edges])[0]
+        edge_scores = np.where(self.possible, self.edge_weights, -np.inf)[edges]
+        return sum_product(forest, features @ self.node_weights, edge_scores)[0]
 
     def fitted(
         self,
@@ -105,11 +110,13 @@ class TreeModel:
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             of_nodes, of_edges = unpack(point)
-            *expected, log_total = sum_product(forest, features @ of_nodes, of_edges[edges])
+            edge_scores = np.where(self.possible, of_edges, -np.inf)[edges]
+            *expected, log_total = sum_product(forest, features @ of_nodes, edge_scores)
             value = log_total - observed @ point + penalty * point @ point / 2
             return value, statistics(*expected) - observed + penalty * point
 
-        return type(self)(*unpack(minimize(loss, np.append(self.node_weights, self.edge_weights))))
+        best = minimize(loss, np.append(self.node_weights, self.edge_weights))
+        return type(self)(*unpack(best), self.possible)
 
 
 def _normalize(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
