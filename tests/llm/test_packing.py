@@ -48,8 +48,8 @@ def test_ids_are_those_of_the_whole_text(name):
 def test_sequences_hold_every_row_once_and_are_padded(spark):
     rows = [(1, corpus.prose(1)), (1, corpus.prose(1)), (None, corpus.prose(2, 9)), (3, None)]
     packed = packing.pack_documents(corpus.table(spark, rows), queries.packing_tokens(), 100)
-    pieces = []
-    for _, n_tokens, offsets, ids in rows_of(packing.assemble_sequences(packed, 100, pad_id=70_000)):
+    sequences, pieces = packing.assemble_sequences(packed, 100, pad_id=70_000), []
+    for _, n_tokens, offsets, ids in rows_of(sequences):
         ids = np.frombuffer(ids, "<u4")
         assert len(ids) == (n_tokens if n_tokens.bit_count() == 1 else 100)
         assert (ids[n_tokens:] == 70_000).all()

@@ -25,7 +25,7 @@ def test_counts_and_base_rules(spark, tmp_path):
     pieces = ["a", "b", "É", "#", " ", " ", "\n", "\t", "\u00a0"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(300))) for _ in range(150)]
     distinct = [f"w{n}" for n in range(50)]
-    texts += [" ".join(distinct[skip:] + ["x"] * n) for skip, n in [(0, 0), (1, 0), (0, 50), (0, 51)]]
+    texts += [" ".join(distinct[1:]), *(" ".join(distinct + ["x"] * n) for n in (0, 50, 51))]
     rows = [*enumerate(texts), *corpus.odd_documents()]
     result = queries.quality_verdicts(spark, corpus.data_folder(tmp_path, documents=rows))
     assert result.columns[:8] == ["doc_id", *quality.COUNTS[:5], "base_failed", "kept"]

@@ -90,8 +90,8 @@ def test_keys_of_every_encoding_are_found_and_language_is_not(spark):
 def test_among_many_candidates_only_long_tokens_convince(spark):
     short, long = draws("base62", 18, 40), draws("base62", 64, 40)
     crowd = " ".join(NOT_SECRETS * 30)
-    texts = short + [f"{crowd} {key}" for key in short + long]
-    alone, short_in_crowd, long_in_crowd = np.reshape(list(map(len, found_in(spark, texts))), (3, -1))
+    found = found_in(spark, short + [f"{crowd} {key}" for key in short + long])
+    alone, short_in_crowd, long_in_crowd = np.reshape(list(map(len, found)), (3, -1))
     assert alone.mean() > 0.6 and short_in_crowd.mean() < 0.1 and long_in_crowd.mean() > 0.9
 
 

@@ -33,12 +33,10 @@ def model(spark):
 def test_held_out_documents_are_told_apart_without_their_labels(spark, tmp_path):
     misleading = [(n, 1 - toxic if held_out(n) else toxic) for n, toxic in LABELS]
     documents = DOCUMENTS + corpus.odd_documents()
-    results = [
-        queries.toxicity_scores(spark, corpus.data_folder(tmp_path, documents=documents, labels=each))
-        .toArrow()
-        .sort_by("doc_id")
-        for each in (LABELS, misleading)
-    ]
+    results = []
+    for labels in (LABELS, misleading):
+        folder = corpus.data_folder(tmp_path, documents=documents, labels=labels)
+        results.append(queries.toxicity_scores(spark, folder).toArrow().sort_by("doc_id"))
     assert results[0] == results[1]
     assert results[0].column_names == ["doc_id", "held_out", "score", "predicted"]
     rows = rows_of(results[0])
