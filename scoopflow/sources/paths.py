@@ -19,6 +19,11 @@ class Location:
         """Whether this folder holds ``name``."""
         return self._system.exists(self._child(name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly in this one."""
+        found = self._system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""
         stream = self._system.open(self._child(name))

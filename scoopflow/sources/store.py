@@ -8,8 +8,10 @@ Nothing is overwritten or removed, and earlier versions stay readable.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from copy import copy, deepcopy
+from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
 
@@ -24,6 +26,19 @@ from scoopflow.workspace import concurrently, scratch_path
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Parts:
+    """Folders written for a table but not yet committed, which replace the ``superseded`` parts."""
+
+    schema: str
+    paths: Sequence[str]
+    superseded: Collection[Any] = ()
+
+    def only(self, part: Any, schema: str | None = None) -> Self:
+        """One of the parts, to be read with fewer columns if a ``schema`` is given."""
+        return type(self)(schema or self.schema, _of_parts(self.paths, [part]))
+
+
 class Store:
     """One version of the tables under ``root``: the latest when opened, then its own commits.
 
@@ -35,7 +50,7 @@ class Store:
         self.spark = spark
         self._folder = Location(spark, root)
         self.root = self._folder.uri
-        self.version = self._latest_version()
+        self.version, self._is_draft = self._latest_version(), False
         self._state: dict[str, Any] = {"base": ".", "since": 0, "tables": {}, "marks": {}}
         if self.version:
             self._state = json.loads(self._folder.read_text(_manifest(self.version)))
@@ -60,18 +75,22 @@ class Store:
         return self._entry(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.read_parts(name, None)
+
+    def read_parts(self, name: str, parts: Collection[Any] | None) -> DataFrame:
+        """These parts of a table that was written by ``write_parts``, or all of any table."""
         entry = self._entry(name)
         if entry is None:
             raise KeyError(f"{self.root} has no table {name}")
-        paths = [self._locate(path) for path in entry["paths"]]
+        wanted = entry["paths"] if parts is None else _of_parts(entry["paths"], parts)
+        paths = [self._locate(path) for path in wanted]
         if not paths:
             return self._empty(entry["schema"])
-        if "key" not in entry or len(paths) == 1:
-            return self.spark.read.schema(entry["schema"]).parquet(*paths)
-        versioned = f"{entry['schema']}, _version BIGINT"
-        rows = self.spark.read.schema(versioned).parquet(*paths)
-        newest = f"row_number() OVER (PARTITION BY {entry['key']} ORDER BY _version DESC)"
-        return derive(rows, _version=newest).where("_version = 1").drop("_version")
+        return self.spark.read.schema(entry["schema"]).parquet(*paths)
+
+    def get(self, name: str) -> DataFrame | None:
+        """A table, or None if the store has none of that name."""
+        return self[name] if name in self else None
 
     def read(self, *names: str) -> list[DataFrame]:
         """Several tables at once."""
@@ -96,39 +115,40 @@ class Store:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None,
+        attach: Mapping[str, Parts] | None = None,
         marks: Mapping[str, Any] | None = None,
         verify: Callable[[Self], None] | None = None,
     ) -> None:
         """Change several tables and marks in one step.
 
         ``create`` maps tables that start anew, empty, to their schemas. ``upsert`` maps a table
-        to its changed rows and key columns; only those rows are written, and readers take the
-        newest row of each key. ``verify`` sees the store as written and can raise to keep it from
-        being published.
+        to its changed rows and key columns, and rewrites it. ``attach`` adds what ``write_parts``
+        wrote. ``verify`` sees the store as written and can raise to keep it from being published.
         """
-        version, state = self.version + 1, deepcopy(self._state)
+        state, replace = deepcopy(self._state), dict(replace or {})
         tables = state["tables"]
         tables.update({name: {"schema": ddl, "paths": []} for name, ddl in (create or {}).items()})
-        changes = {**(replace or {}), **(append or {})}
-        changes.update({name: rows for name, (rows, _) in (upsert or {}).items()})
+        for name, (rows, keys) in (upsert or {}).items():
+            if name in self:
+                rows = self[name].join(rows, list(keys), "left_anti").unionByName(rows)
+            replace[name] = rows
 
         writes = []
-        for name, rows in changes.items():
-            entry = tables.get(name) or self._entry(name) or {}
-            if "schema" in entry and name not in (replace or {}):
+        for name, rows in {**replace, **(append or {})}.items():
+            entry = None if name in replace else tables.get(name) or self._entry(name)
+            if entry:
                 rows = rows.to(StructType.fromDDL(entry["schema"]))
-            else:
-                columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-                entry.update(schema=columns, paths=[])
-            if name in (upsert or {}):
-                entry["key"] = ", ".join(upsert[name][1])
-                rows = derive(rows, _version=f"{version}L")
-            path = f"./{name}/{version:06d}-{uuid.uuid4().hex}"
-            entry["paths"].append(path)
-            tables[name] = entry
+            tables[name], path = entry or {"schema": _ddl(rows), "paths": []}, self._new_path(name)
+            tables[name]["paths"].append(path)
             writes.append(partial(self.write_part, name, rows, self._locate(path)))
         concurrently(self.spark, *writes)
 
+        for name, parts in (attach or {}).items():
+            entry = tables.get(name) or self._entry(name) or {"schema": parts.schema, "paths": []}
+            gone = set(_of_parts(entry["paths"], parts.superseded))
+            kept = [path for path in entry["paths"] if path not in gone]
+            tables[name] = {**entry, "paths": [*kept, *parts.paths]}
+
         state["marks"].update(marks or {})
         if verify:
             preview = copy(self)
@@ -136,6 +156,23 @@ class Store:
             verify(preview)
         self._publish(state)
 
+    @contextmanager
+    def transaction(self) -> Iterator[Self]:
+        """A draft of this store whose commits are published as one, unless the block raises."""
+        draft = copy(self)
+        draft._is_draft = True
+        yield draft
+        self._publish(draft._state)
+
+    def write_parts(
+        self, name: str, rows: DataFrame, part: str, superseded: Collection[Any] = ()
+    ) -> Parts:
+        """Write rows in one pass, into a folder for each value of the expression ``part``."""
+        path = self._new_path(name)
+        derive(rows, part=part).write.partitionBy("part").parquet(self._locate(path))
+        folders = Location(self.spark, self._locate(path)).subfolders()
+        return Parts(_ddl(rows), [f"{path}/{folder}" for folder in folders], superseded)
+
     def reset(self, schemas: Mapping[str, str]) -> None:
         """Start over with these empty tables and nothing else, not even the marks."""
         tables = {name: {"schema": ddl, "paths": []} for name, ddl in schemas.items()}
@@ -150,9 +187,13 @@ class Store:
         rows.write.parquet(path)
 
     def _publish(self, state: dict[str, Any]) -> None:
-        self._folder.publish_text(_manifest(self.version + 1), json.dumps(state))
+        if not self._is_draft:
+            self._folder.publish_text(_manifest(self.version + 1), json.dumps(state))
         self.version, self._state = self.version + 1, state
 
+    def _new_path(self, name: str) -> str:
+        return f"./{name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
+
     def _locate(self, path: str) -> str:
         """A store names its own folders relative to its root, so it can be moved or copied."""
         return self.root + path[1:] if path.startswith(".") else path
@@ -189,5 +230,14 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+
+
+def _of_parts(paths: Sequence[str], parts: Collection[Any]) -> list[str]:
+    folders = {f"part={part}" for part in parts}
+    return [path for path in paths if path.rpartition("/")[2] in folders]
+
+
 def _manifest(version: int) -> str:
     return f"_manifests/{version:06d}.json"
