@@ -32,6 +32,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return derive(placed, **{name: f"{start} + _place % {2**33}"}).drop("_range", "_place")
 
 
+def exact_median(rows: DataFrame, value: str, key: str) -> float | None:
+    """The median of a column without nulls; the distinct ``key`` spreads equal values out.
+
+    The built-in median gathers every distinct value in one task.
+    """
+    ranked = number_rows(rows.select(value, key), [value, key], "_rank")
+    middle = ranked.where(f"abs(2 * _rank - {ranked.count() + 1}L) <= 1")
+    return summarize(middle, median=f"avg({value})").first().median
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

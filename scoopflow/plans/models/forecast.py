@@ -3,6 +3,9 @@
 One branch orders one product too rarely for its own series to show a season. So the whole chain
 is forecast first, from the same weeks a year ago and the growth since. That is shared among the
 products by their recent and year-ago sales, and among branches by their long-run share of each.
+
+Every week counts, and none can dominate: the chain's figures are medians of its weekly totals, and
+shares are averages of weekly shares. So one freak order is not taken for a trend.
 """
 
 from datetime import date
@@ -16,12 +19,13 @@ from scoopflow.workspace import materialize
 
 YEAR_WEEKS = 52
 RECENT_WEEKS = 8
-# Last year's figure for a week is averaged with this many weeks on either side.
+# Last year's figure for a week is taken together with this many weeks on either side.
 SEASON_RADIUS = 2
-# A branch's week counts for at most this many of its median weeks: one freak order is no trend.
-FREAK_FACTOR = 5
 
-_FADED = f"learnt * pow(0.5, -ahead / {YEAR_WEEKS})"
+_RECENT = -RECENT_WEEKS, -1
+_RECENT_LAST_YEAR = -RECENT_WEEKS - YEAR_WEEKS, -1 - YEAR_WEEKS
+_SEASON = f"step - {YEAR_WEEKS + SEASON_RADIUS}", f"step - {YEAR_WEEKS - SEASON_RADIUS}"
+_FADED = f"share * pow(0.5, -ahead / {YEAR_WEEKS})"
 
 
 def forecast_demand(weekly: DataFrame, first_week: date, n_weeks: int = 4) -> Scored:
@@ -29,7 +33,9 @@ def forecast_demand(weekly: DataFrame, first_week: date, n_weeks: int = 4) -> Sc
     if first_week.weekday():
         raise ValueError(f"{first_week} is not a Monday")
     weeks = materialize(derive(weekly, ahead=f"INT(datediff(week, {literal(first_week)}) DIV 7)"))
-    weeks = _with_learnt_units(weeks)
+    totals = lookup_table(summarize(weeks.where("ahead < 0").groupBy("ahead"), total="sum(units)"))
+    weeks = derive(weeks.join(totals, "ahead", "left"), share="units / total")
+    products = _product_shares(weeks, n_weeks).join(_chain_forecasts(totals, n_weeks), "step")
     actuals = ", ".join(_sum_between("units", step, step) for step in range(n_weeks))
     pairs = summarize(
         weeks.groupBy("id_suc", "id_producto"),
@@ -39,10 +45,11 @@ def forecast_demand(weekly: DataFrame, first_week: date, n_weeks: int = 4) -> Sc
     )
     known = pairs.where("weight IS NOT NULL")
     rows = known.selectExpr("*", "posexplode(actuals) AS (step, actual_units)")
+    units = "chain_units * product_share * try_divide(weight, product_weight)"
     forecasts = derive(
-        rows.join(lookup_table(_product_forecasts(weeks, n_weeks)), ["id_producto", "step"]),
+        rows.join(lookup_table(products), ["id_producto", "step"]),
         week=f"date_add({literal(first_week)}, 7 * step)",
-        forecast_units="round(coalesce(product_units * try_divide(weight, product_weight), 0), 6)",
+        forecast_units=f"round(coalesce({units}, 0), 6)",
     )
     return evaluate(
         "weekly demand",
@@ -54,35 +61,34 @@ def forecast_demand(weekly: DataFrame, first_week: date, n_weeks: int = 4) -> Sc
     )
 
 
-def _with_learnt_units(weeks: DataFrame) -> DataFrame:
-    """Add ``learnt``: the units that the model goes by, null from the first forecast week on."""
-    totals = summarize(weeks.where("ahead < 0").groupBy("id_suc", "ahead"), total="sum(units)")
-    damping = f"least(1, {FREAK_FACTOR} * median(total) OVER (PARTITION BY id_suc) / total)"
-    dampings = lookup_table(derive(totals, damping=damping))
-    return derive(weeks.join(dampings, ["id_suc", "ahead"], "left"), learnt="units * damping")
+def _chain_forecasts(totals: DataFrame, n_weeks: int) -> DataFrame:
+    """``chain_units`` for each ``step`` ahead; without a year of history, the recent level."""
+
+    def typical(first: str | int, last: str | int) -> str:
+        return f"median(IF(ahead BETWEEN {first} AND {last}, total, NULL))"
+
+    seasonal = f"{typical(*_SEASON)} * {typical(*_RECENT)} / {typical(*_RECENT_LAST_YEAR)}"
+    has_year = f"min(ahead) <= {_RECENT_LAST_YEAR[0]}"
+    return summarize(
+        _for_each_step(totals, n_weeks).groupBy("step"),
+        chain_units=f"coalesce(IF({has_year}, {seasonal}, NULL), {typical(*_RECENT)})",
+    )
 
 
-def _product_forecasts(weeks: DataFrame, n_weeks: int) -> DataFrame:
-    """The chain's ``product_units`` for each product and ``step`` ahead."""
-    past = summarize(weeks.where("ahead < 0").groupBy("id_producto", "ahead"), learnt="sum(learnt)")
-    season = f"step - {YEAR_WEEKS + SEASON_RADIUS}", f"step - {YEAR_WEEKS - SEASON_RADIUS}"
+def _product_shares(weeks: DataFrame, n_weeks: int) -> DataFrame:
+    """Each product's ``product_share`` of the chain's units for each ``step`` ahead."""
+    past = summarize(weeks.where("ahead < 0").groupBy("id_producto", "ahead"), share="sum(share)")
     products = summarize(
-        derive(past, step=f"explode(sequence(0, {n_weeks - 1}))").groupBy("id_producto", "step"),
-        recent=_sum_between("learnt", -RECENT_WEEKS, -1),
-        recent_last_year=_sum_between("learnt", -RECENT_WEEKS - YEAR_WEEKS, -1 - YEAR_WEEKS),
-        season=_sum_between("learnt", *season),
+        _for_each_step(past, n_weeks).groupBy("id_producto", "step"),
+        shares=f"{_sum_between('share', *_RECENT)} + {_sum_between('share', *_SEASON)}",
         product_weight=f"sum({_FADED})",
-        oldest="min(ahead)",
-    )
-    chain = "OVER (PARTITION BY step)"
-    growth = f"try_divide(sum(recent) {chain}, sum(recent_last_year) {chain})"
-    seasonal = f"sum(season) {chain} / {2 * SEASON_RADIUS + 1} * {growth}"
-    level = f"sum(recent) {chain} / least({RECENT_WEEKS}, -min(oldest) {chain})"
-    has_year = f"min(oldest) {chain} <= {-RECENT_WEEKS - YEAR_WEEKS}"
-    share = f"try_divide(recent + season, sum(recent + season) {chain})"
-    return derive(
-        products, product_units=f"coalesce(IF({has_year}, {seasonal}, NULL), {level}) * {share}"
     )
+    of_chain = "try_divide(shares, sum(shares) OVER (PARTITION BY step))"
+    return derive(products, product_share=of_chain)
+
+
+def _for_each_step(rows: DataFrame, n_weeks: int) -> DataFrame:
+    return derive(rows, step=f"explode(sequence(0, {n_weeks - 1}))")
 
 
 def _sum_between(column: str, first: str | int, last: str | int) -> str:

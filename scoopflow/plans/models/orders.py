@@ -14,13 +14,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import derive, literal, summarize
+from scoopflow.operators.ordered import exact_median
 from scoopflow.plans.analytics.lines import valid_lines
 from scoopflow.plans.analytics.service import with_lead_time
 from scoopflow.plans.models.scoring import Scored, evaluate, mae, reported
 from scoopflow.workspace import materialize, measure
 
-# A wait this many times the median is taken for a wrong date: it is scored but not learnt from.
-IMPLAUSIBLE_FACTOR = 10
+REWEIGHTINGS = 2
+# The width of the Cauchy loss in median errors, at which it is 95% efficient on normal data.
+CAUCHY_WIDTH = 3.5
 
 _CATEGORIES = {
     "branch": "coalesce(STRING(id_suc), 'none')",
@@ -48,8 +50,8 @@ def lead_time_model(
 ) -> Scored:
     """Learn from orders received before ``cutoff``, save the model, and score those issued since.
 
-    The regression is on log hours, so it predicts the typical wait and long delays do not skew it.
-    Without anything to learn from, the prediction is 0.
+    The regression is on log hours under a robust loss, so it predicts the typical wait, and long
+    delays or wrong dates do not skew it. Without anything to learn from, the prediction is 0.
     """
     timed = with_lead_time(orders, deliveries).where("hours IS NOT NULL")
     examples, found = measure(
@@ -63,20 +65,18 @@ def lead_time_model(
             *_NUMBERS,
         ),
         n_learnt="count_if(learnt)",
-        median="coalesce(approx_percentile(IF(learnt, actual_hours, NULL), 0.5), 0)",
     )
+    median = exact_median(examples.where("learnt"), "actual_hours", "id_pedido") or 0.0
     predicted = derive(examples.where("scored"), predicted_hours="0D")
     if found["n_learnt"]:
-        regression = LinearRegression(solver="normal", regParam=0.001)
-        plausible = f"learnt AND actual_hours <= {IMPLAUSIBLE_FACTOR * (found['median'] + 1)}D"
-        _pipeline(regression).fit(examples.where(plausible)).save(model_dir)
+        _fit_robustly(examples.where("learnt"), f"log1p({median}D)").save(model_dir)
         predicted = predict_hours(examples.where("scored"), model_dir)
     return evaluate(
         "lead time",
         predicted.select("id_pedido", "actual_hours", "predicted_hours"),
         ["id_pedido", "actual_hours", "predicted_hours"],
         mae=mae("actual_hours", "predicted_hours"),
-        mae_of_median=mae("actual_hours", f"{found['median']}D"),
+        mae_of_median=mae("actual_hours", f"{median}D"),
     )
 
 
@@ -126,6 +126,20 @@ def predict_chance(featured_orders: DataFrame, model_dir: str) -> DataFrame:
     return predicted.withColumn("chance", vector_to_array(predicted["probability"])[1])
 
 
+def _fit_robustly(examples: DataFrame, first_guess: str) -> PipelineModel:
+    """Least squares on all rows, reweighted so that a row counts less the further off it was."""
+    pipeline = _pipeline(LinearRegression(solver="normal", regParam=0.001, weightCol="weight"))
+    guessed = derive(examples, prediction=first_guess)
+    for _ in range(REWEIGHTINGS):
+        usual = summarize(guessed, error="approx_percentile(abs(label - prediction), 0.5)").first()
+        # Two digits keep the sketch's last ones, which vary with partitioning, out of the model.
+        width = CAUCHY_WIDTH * max(round(usual.error, 2), 0.01)
+        weighted = derive(guessed, weight=f"1 / (1 + pow((label - prediction) / {width}D, 2))")
+        model = pipeline.fit(weighted.select(*examples.columns, "weight"))
+        guessed = model.transform(examples)
+    return model
+
+
 def _pipeline(estimator: Estimator) -> Pipeline:
     indexes = [f"{name}_index" for name in _CATEGORIES]
     flags = [f"{name}_flags" for name in _CATEGORIES]

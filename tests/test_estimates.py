@@ -9,6 +9,7 @@ import pytest
 from scoopflow.functions.sql import derive
 from scoopflow.plans.analytics import queries
 from scoopflow.plans.analytics.demand import weekly_units
+from scoopflow.plans.models import queries as models
 from scoopflow.plans.models.forecast import forecast_demand
 from scoopflow.plans.models.orders import cancellation_model, lead_time_model
 from scoopflow.plans.models.replenishment import send_quantity_model
@@ -16,6 +17,8 @@ from scoopflow.plans.models.segments import segment_branches
 from scoopflow.plans.sheets.stored import stored_counts
 from scoopflow.sources.store import Store
 from scoopflow.workspace import materialize
+from tests.plain import Answers
+from tests.plain.values import grouped
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir
 
 LINES = "contiene JOIN pedido USING (id_pedido) WHERE id_producto IS NOT NULL AND cantidad > 0"
@@ -87,6 +90,58 @@ def test_the_forecast_beats_both_baselines_and_ignores_the_future(history):
     assert scored.rows.where("(forecast_units >= 0) IS NOT TRUE").isEmpty()
 
 
+def test_the_named_forecast_covers_every_pair_and_beats_both_baselines(spark, folder):
+    weekly = "coalesce(sum(cantidad) FILTER (date_trunc('week', fecha_emision) = {}), 0)::BIGINT"
+    _, expected = run_sql(
+        f"""SELECT id_suc, id_producto, week, {weekly.format("week")}, {weekly.format("week - 7")}
+        FROM (SELECT DATE '2025-12-01' + 7 * range::INT AS week FROM range(4)), {LINES}
+            AND estado IS DISTINCT FROM 'cancelado' AND id_suc IS NOT NULL
+        GROUP BY ALL HAVING min(fecha_emision) < '2025-12-01' ORDER BY ALL""",
+        folder,
+    )
+    rows = sorted(rows_of(models.forecast_weekly_demand(spark, folder)))
+    assert [row[:4] for row in rows] == [row[:4] for row in expected]
+    actual, last_week = np.array([row[3:] for row in expected]).T
+    error = np.linalg.norm(actual - [row[4] for row in rows])
+    assert error < min(np.linalg.norm(actual), np.linalg.norm(actual - last_week))
+
+
+def test_the_named_lead_times_cover_the_later_orders_and_beat_the_median(spark, folder):
+    hours = "epoch(fecha_recepcion - fecha_emision) / 3600"
+    timed = "pedido JOIN entrega USING (id_pedido) WHERE fecha_recepcion >= fecha_emision AND"
+    _, ((median,),) = run_sql(
+        f"SELECT median({hours}) FROM {timed} fecha_recepcion < '2025-06-01'", folder
+    )
+    _, later = run_sql(
+        f"SELECT id_pedido, {hours} FROM {timed} fecha_emision >= '2025-06-01'", folder
+    )
+    rows = rows_of(models.predict_lead_time(spark, folder))
+    assert_same_rows([row[:2] for row in rows], later)
+    _, actual, predicted = np.array(rows).T
+    assert np.abs(actual - predicted).mean() <= 0.85 * np.abs(actual - median).mean()
+
+
+def test_the_named_cancellation_scores_cover_the_later_closed_orders(spark, folder):
+    _, later = run_sql(
+        """SELECT id_pedido, estado = 'cancelado' FROM pedido
+        WHERE estado IN ('cancelado', 'entregado') AND fecha_emision >= '2025-04-01'""",
+        folder,
+    )
+    assert_same_rows(models.predict_cancellation(spark, folder).drop("probability"), later)
+
+
+def test_the_named_amounts_to_send_cover_the_later_counts_and_beat_the_mean(spark, folder):
+    usable = [c for c in Answers(folder).cleaned if None not in (c.salon, c.fecha, c.id_suc)]
+    counts = grouped(usable, lambda count: count.fecha >= date(2025, 12, 1))
+    rows = rows_of(models.predict_send_quantity(spark, folder))
+    later = [(count.file_name, count.producto, count.mandar) for count in counts[True]]
+    assert_same_rows([row[:3] for row in rows], later)
+    learnt = grouped(counts[False], lambda count: count.producto)
+    means = [np.mean([c.mandar for c in learnt[row[1]] or counts[False]]) for row in rows]
+    actual, predicted = np.array([row[2:] for row in rows]).T
+    assert np.linalg.norm(actual - predicted) <= 0.85 * np.linalg.norm(actual - means)
+
+
 def test_one_freak_order_does_not_spoil_the_forecast(history):
     weekly = weekly_units(*history.read("pedido", "contiene"))
     freak = derive(weekly, units="IF(id_suc = 5 AND week = '2025-11-03', 10000, 1) * units")
@@ -125,7 +180,7 @@ def test_amounts_to_send_beat_the_product_mean_without_peeking(history):
 
 def test_segments_are_tight_stable_and_repeatable(history, folder):
     orders, lines = history.read("pedido", "contiene")
-    result = sorted(rows_of(segment_branches(orders, lines).branches))
+    result = sorted(rows_of(models.cluster_branches(history.spark, folder)))
     assert_same_rows(segment_branches(orders, lines.repartition(7)).branches, result)
 
     _, totals = run_sql(
