@@ -1,5 +1,7 @@
 """Audits of order files: drifting headers, and products that cleaned files leave out."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import derive, derive_once, summarize
@@ -7,6 +9,7 @@ from scoopflow.functions.text import normalized
 from scoopflow.operators.balance import lookup_table
 from scoopflow.operators.ordered import number_rows
 from scoopflow.plans.order_files.reading import cell_at
+from scoopflow.workspace import materialize
 
 
 def header_layouts(split: DataFrame) -> DataFrame:
@@ -33,16 +36,49 @@ def header_layouts(split: DataFrame) -> DataFrame:
     )
 
 
-def missing_products(split: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The catalog lines that each file in the cleaned layout lacks by id, by name, or by both.
+class CatalogAudit:
+    """Which catalog lines each file in the cleaned layout names, by id and by name.
 
     Cells are joined to the lines that they do name. Catalog lines are numbered, so each file can
     list the numbers that it did not meet without being paired with the whole catalog.
     """
-    numbered = number_rows(catalog, ["line_no"], "slot").withColumn("name", normalized("nombre"))
-    lines = lookup_table(numbered.select("slot", "line_no", "id_producto", "name"))
-    slots = f"array_remove(sequence(0L, {lines.count()}L), 0L)"
 
+    def __init__(self, split: DataFrame, catalog: DataFrame):
+        numbered = number_rows(catalog, ["line_no"], "slot")
+        self._lines = lookup_table(
+            numbered.select("slot", "line_no", "id_producto", normalized("nombre").alias("name"))
+        )
+        self._n_lines = self._lines.count()
+        self._met = _lines_met(split, self._lines)
+
+    def saved(self) -> Self:
+        """Read the files now, so that both reports can be drawn without reading them again."""
+        self._met = materialize(self._met)
+        return self
+
+    def missing_products(self) -> DataFrame:
+        """The catalog lines that each file lacks by id, by name, or by both."""
+        slots = f"array_remove(sequence(0L, {self._n_lines}L), 0L)"
+        unmet = f"explode(array_except({slots}, array_intersect(by_id, by_name)))"
+        flagged = derive(
+            derive(self._met, slot=unmet),
+            missing_by_id="NOT array_contains(by_id, slot)",
+            missing_by_name="NOT array_contains(by_name, slot)",
+        )
+        return flagged.join(self._lines, "slot").select(
+            "file_name", "line_no", "id_producto", "missing_by_id", "missing_by_name"
+        )
+
+    def missing_counts(self) -> DataFrame:
+        """How many catalog lines each file lacks by id and by name; zero for a complete one."""
+        return self._met.selectExpr(
+            "file_name",
+            f"{self._n_lines}L - size(by_id) AS n_missing_by_id",
+            f"{self._n_lines}L - size(by_name) AS n_missing_by_name",
+        )
+
+
+def _lines_met(split: DataFrame, lines: DataFrame) -> DataFrame:
     located = derive_once(
         split,
         id_column="get(sources, INT(array_position(header, 'producto_id')) - 1)",
@@ -57,27 +93,8 @@ def missing_products(split: DataFrame, catalog: DataFrame) -> DataFrame:
         "posexplode_outer(IF(record IS NULL, NULL, array(id_text, name))) AS (way, text)",
     )
     listed = lines.selectExpr("slot", "posexplode(array(STRING(id_producto), name)) AS (way, text)")
-    met = summarize(
+    return summarize(
         written.join(listed, ["way", "text"], "left").groupBy("file_name"),
         by_id="collect_set(IF(way = 0, slot, NULL))",
         by_name="collect_set(IF(way = 1, slot, NULL))",
     )
-    gaps = derive(met, slot=f"explode(array_except({slots}, array_intersect(by_id, by_name)))")
-    flagged = gaps.selectExpr(
-        "file_name",
-        "slot",
-        "NOT array_contains(by_id, slot) AS missing_by_id",
-        "NOT array_contains(by_name, slot) AS missing_by_name",
-    )
-    return flagged.join(lines, "slot").select(
-        "file_name", "line_no", "id_producto", "missing_by_id", "missing_by_name"
-    )
-
-
-def missing_counts(missing: DataFrame) -> DataFrame:
-    """How many catalog lines each incomplete file lacks by id and by name."""
-    return summarize(
-        missing.groupBy("file_name"),
-        n_missing_by_id="count_if(missing_by_id)",
-        n_missing_by_name="count_if(missing_by_name)",
-    )

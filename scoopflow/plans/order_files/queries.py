@@ -8,7 +8,6 @@ from scoopflow.plans.order_files.branches import BranchDirectory, pick_signers
 from scoopflow.plans.order_files.items import ProductFinder, matching_losses
 from scoopflow.plans.people import read_people
 from scoopflow.sources.store import Store, rehearsal
-from scoopflow.workspace import materialize
 
 
 def order_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +66,15 @@ def audit_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Both counts per file are reported in the table ``missing_product_counts``.
     """
     store = rehearsal(spark, data_dir)
-    missing = materialize(audits.missing_products(_split(store), store["product_catalog"]))
-    store.commit(replace={"missing_product_counts": audits.missing_counts(missing)})
-    return missing
+    audit = audits.CatalogAudit(_split(store), store["product_catalog"]).saved()
+    store.commit(replace={"missing_product_counts": audit.missing_counts()})
+    return audit.missing_products()
 
 
 def missing_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many catalog products each incomplete cleaned order file lacks, by id and by name."""
+    """How many catalog products each cleaned order file lacks, by id and by name."""
     store = Store(spark, data_dir)
-    return audits.missing_counts(audits.missing_products(_split(store), store["product_catalog"]))
+    return audits.CatalogAudit(_split(store), store["product_catalog"]).missing_counts()
 
 
 def _split(store: Store) -> DataFrame:

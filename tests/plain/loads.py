@@ -20,19 +20,19 @@ from tests.plain.values import (
     token_of,
 )
 
-HEADERS = [
-    "id id_producto producto_id",
-    "producto nombre_producto item nombre",
-    "categoria cat",
-    "familia fam",
-    "sucursal",
-    "cantidad cant qty unidades",
-    "fecha fecha_emision timestamp",
-    "dni_empleado empleado_dni dni_emp dniemp",
-    "dni_admin admin_dni dni_adm dniadm",
-]
-COLUMNS = [names.split()[0] for names in HEADERS]
-FEEDS = {name: column for column, names in zip(COLUMNS, HEADERS) for name in names.split()}
+# Each column of an order file, and the other headers that mean it.
+COLUMNS = {
+    "id": ("id_producto", "producto_id"),
+    "producto": ("nombre_producto", "item", "nombre"),
+    "categoria": ("cat",),
+    "familia": ("fam",),
+    "sucursal": (),
+    "cantidad": ("cant", "qty", "unidades"),
+    "fecha": ("fecha_emision", "timestamp"),
+    "dni_empleado": ("empleado_dni", "dni_emp", "dniemp"),
+    "dni_admin": ("admin_dni", "dni_adm", "dniadm"),
+}
+FEEDS = {name: column for column, synonyms in COLUMNS.items() for name in (column, *synonyms)}
 ROLES = ("empleado", "administrador", "proveedor")
 
 
@@ -278,8 +278,11 @@ class LoadAnswers(SheetAnswers):
                         yield file.file_name, line.line_no, line.id_producto, by_id, by_name
 
     def missing_product_counts(self):
-        for name, rows in grouped(self.audit_catalog_coverage(), lambda row: row[0]).items():
-            yield name, sum(row[3] for row in rows), sum(row[4] for row in rows)
+        missing = grouped(self.audit_catalog_coverage(), lambda row: row[0])
+        for file in self.files:
+            if {"producto_id", "producto"} <= set(file.header):
+                rows = missing[file.file_name]
+                yield file.file_name, sum(row[3] for row in rows), sum(row[4] for row in rows)
 
     def load_products(self):
         for p in self.judged_products:

@@ -21,10 +21,20 @@ from tests.plain.values import (
 )
 from tests.support import Tables
 
-NARROW = re.compile(
-    "diet|salsas|cuadrados|chocolates|postre envasado|agregados|bolsas|insumos|utiles|para postre"
+# The categories whose panel has no back stock, and the titles that open a section.
+NARROW = (
+    "diet",
+    "salsas",
+    "cuadrados",
+    "chocolates",
+    "postre envasado",
+    "agregados",
+    "bolsas",
+    "insumos",
+    "utiles",
+    "para postre",
 )
-TITLE = re.compile("tartas|tortas heladas|tortas|cajas|salsas|cuadrados|postre envasado")
+TITLES = ("tartas", "tortas heladas", "tortas", "cajas", "salsas", "cuadrados", "postre envasado")
 
 
 def delimiter_of(content: bytes) -> str:
@@ -63,7 +73,7 @@ def date_of(content: bytes) -> tuple:
 def title_of(token: str) -> str | None:
     if token == "diet" or all(word in token for word in ("tacita", "diet")):
         return "diet"
-    return match[0].replace(" ", "_") if (match := TITLE.match(token)) else None
+    return next((title.replace(" ", "_") for title in TITLES if token.startswith(title)), None)
 
 
 def rewrites(section: str | None, base: str) -> list[str]:
@@ -150,7 +160,7 @@ class SheetAnswers(Tables):
                 method, key = self.meaning(cell)
                 if key is None or cell.at[2] < free:
                     continue
-                narrow = bool(NARROW.fullmatch(self.product(key)[3]))
+                narrow = self.product(key)[3] in NARROW
                 free = cell.at[2] + (3 if narrow else 4)
                 read = ["", "", cell.right[1]] if narrow else cell.right
                 pozo, salon, mandar = (amount_of(token)[1] or 0.0 for token in read)
