@@ -1,13 +1,12 @@
 """Splitting of whole CSV texts whose dialect and width differ from file to file.
 
 Spark's CSV reader needs one dialect and one schema for all files and forgets positions, so each
-file is split inside its own row. The standard library's C parser does that several times faster
-than regular expressions in the JVM.
+file is split inside its own row. Spark finds the delimiter. The quote-aware split is left to the
+standard library's C parser, which is several times faster than regular expressions in the JVM.
 """
 
 import csv
 import io
-from collections import Counter
 from collections.abc import Callable
 from itertools import batched
 
@@ -17,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from scoopflow.functions.sql import let, literals
 from scoopflow.functions.text import WHITE_SPACE, normalize_values
 
 # In order of preference when they score the same.
@@ -31,21 +31,33 @@ _RECORD, _ARROW_RECORD = ArrayType(StringType()), pa.list_(pa.string())
 _GRID, _ARROW_GRID = ArrayType(_RECORD), pa.list_(_ARROW_RECORD)
 
 
-def split_sheet(content: Column | str, as_written: bool = False) -> Column:
-    """The ``encoding``, ``delimiter``, ``status`` and grid of normalised ``tokens`` of a headerless
-    sheet's bytes. With ``as_written`` the result also has the ``grid`` of the cells themselves.
+def sniffed_delimiter(content: str) -> str:
+    """The delimiter for which the most of a file's first lines agree on one non-zero count."""
+    lines = rf"split(decode(substring({content}, 1, {SNIFFED_BYTES}), 'ISO-8859-1'), '\n')"
+    per_line = "transform(lines, line -> octet_length(line) - octet_length(replace(line, mark)))"
+    n_lines_with = "size(counts) - size(array_remove(counts, n))"
+    agreeing = f"transform(array_distinct(counts), n -> {n_lines_with})"
+    score = let("counts", f"array_remove({per_line}, 0)", f"array_max({agreeing})")
+    marks = f"array({literals(DELIMITERS)})"
+    scores = let("lines", lines, f"transform({marks}, mark -> {score})")
+    best = f"get({marks}, INT(array_position(scores, array_max(scores))) - 1)"
+    return let("scores", scores, f"coalesce({best}, '{DEFAULT_DELIMITER}')")
+
+
+def split_sheet(text: Column | str, delimiter: Column | str, as_written: bool = False) -> Column:
+    """The ``status`` and grid of normalised ``tokens`` of a headerless sheet.
+
+    With ``as_written`` the result also has the ``grid`` of the cells themselves.
     """
-    fields = dict.fromkeys(["encoding", "delimiter", "status"], StringType()) | {"tokens": _GRID}
-    if as_written:
-        fields["grid"] = _GRID
+    fields = {"status": StringType(), "tokens": _GRID} | ({"grid": _GRID} if as_written else {})
 
-    def split(files: pa.Array) -> pa.Array:
-        *facts, cells = _read_each(files, _read_sheet, *[pa.string()] * 3, _ARROW_GRID)
-        columns = [*facts, normalize_values(cells), cells]
+    def split(texts: pa.Array, delimiters: pa.Array) -> pa.Array:
+        status, cells = _read_each([texts, delimiters], _strict_grid, pa.string(), _ARROW_GRID)
+        columns = [status, normalize_values(cells), cells]
         return pa.StructArray.from_arrays(columns[: len(fields)], list(fields))
 
     result = StructType([StructField(*field) for field in fields.items()])
-    return F.arrow_udf(split, result)(content)
+    return F.arrow_udf(split, result)(text, delimiter)
 
 
 def split_headered(text: Column | str) -> Column:
@@ -55,7 +67,7 @@ def split_headered(text: Column | str) -> Column:
     """
 
     def split(texts: pa.Array) -> pa.Array:
-        headers, grids = _read_each(texts, _read_headered, _ARROW_RECORD, _ARROW_GRID)
+        headers, grids = _read_each([texts], _read_headered, _ARROW_RECORD, _ARROW_GRID)
         cells = pc.utf8_trim(grids.values.values, WHITE_SPACE)
         records = pa.ListArray.from_arrays(grids.values.offsets, cells)
         columns = [headers, pa.ListArray.from_arrays(grids.offsets, records)]
@@ -64,10 +76,12 @@ def split_headered(text: Column | str) -> Column:
     return F.arrow_udf(split, StructType().add("header", _RECORD).add("records", _GRID))(text)
 
 
-def _read_each(files: pa.Array, read: Callable[..., tuple], *types: pa.DataType) -> list[pa.Array]:
+def _read_each(
+    arguments: list[pa.Array], read: Callable[..., tuple], *types: pa.DataType
+) -> list[pa.Array]:
     """The columns of what ``read`` makes of each file."""
     row = pa.struct({str(position): kind for position, kind in enumerate(types)})
-    chunks = batched(map(read, files.to_pylist()), _FILES_AT_ONCE)
+    chunks = batched(map(read, *(values.to_pylist() for values in arguments)), _FILES_AT_ONCE)
     return pa.concat_arrays([pa.array(chunk, row) for chunk in chunks]).flatten()
 
 
@@ -76,26 +90,6 @@ def _read_headered(text: str) -> tuple[list[str], list[list[str]]]:
     return header, list(filter(None, records))
 
 
-def _read_sheet(content: bytes) -> tuple[str, str, str, list[list[str]]]:
-    try:
-        encoding, text = "utf-8", content.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        encoding, text = "latin-1", content.decode("latin-1")
-    delimiter = _sniff(content[:SNIFFED_BYTES])
-    return encoding, delimiter, *_strict_grid(text, delimiter)
-
-
-def _sniff(sample: bytes) -> str:
-    """The delimiter for which the most lines agree on one non-zero count."""
-    text = sample.decode("latin-1")
-    lines = text.split("\n")
-
-    def agreement(mark: str) -> int:
-        return max(Counter(line.count(mark) for line in lines if mark in line).values())
-
-    return max((m for m in DELIMITERS if m in text), key=agreement, default=DEFAULT_DELIMITER)
-
-
 def _strict_grid(text: str, delimiter: str) -> tuple[str, list[list[str]]]:
     """A status and, if it is ``ok``, the records without the empty cells that pad them."""
     if not text.strip():

@@ -8,7 +8,6 @@ from scoopflow.plans.loading.orders import OrderLoader
 from scoopflow.plans.sheets.cleaning import CLEANED_PREFIX, write_cleaned
 from scoopflow.plans.sheets.matching import CatalogIndex
 from scoopflow.plans.sheets.reading import Sheets
-from scoopflow.sources.files import read_files
 from scoopflow.sources.store import Store
 
 
@@ -26,7 +25,7 @@ def load_sheets(
     so only a lenient loader finds the products of capitalised ones; a strict one rejects them.
     """
     write_cleaned(sheets, index, cleaned_dir, quarantine=store)
-    run = loader.load(read_files(store.spark, cleaned_dir), now)
+    run = loader.load_folder(cleaned_dir, now)
     new_lines = store["contiene"].where(f"id_pedido >= {run.first_id}L")
     return new_lines.join(run.files, "id_pedido").selectExpr(
         f"regexp_replace(file_name, '^{CLEANED_PREFIX}', '') AS file_name",

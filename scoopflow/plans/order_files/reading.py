@@ -12,8 +12,7 @@ from scoopflow.functions.delimited import split_headered
 from scoopflow.functions.quantities import whole_total
 from scoopflow.functions.sql import derive, derive_once, let, literals
 from scoopflow.functions.text import decoded, trimmed
-from scoopflow.operators.balance import spread
-from scoopflow.sources.files import IS_CSV
+from scoopflow.sources.files import csv_files, with_file_facts
 
 # The canonical columns and the other headers that feed each of them.
 HEADER_SYNONYMS = {
@@ -39,7 +38,7 @@ def split_order_files(files: DataFrame) -> DataFrame:
     """
     is_binary = isinstance(files.schema["content"].dataType, BinaryType)
     text = F.expr(decoded("content") if is_binary else "content")
-    split = spread(files.where(IS_CSV), "file_name").withColumn("split", split_headered(text))
+    split = with_file_facts(csv_files(files)).withColumn("split", split_headered(text))
     names = f"transform(split.header, cell -> lower({trimmed('cell')})) AS names"
     split = split.selectExpr("* EXCEPT (content, split)", "split.*", names)
 

@@ -14,7 +14,6 @@ from scoopflow.model import (
     ROLES,
     store_columns,
 )
-from scoopflow.operators.balance import lookup_table
 from scoopflow.sources.store import Store
 
 ACTIVE_EMPLOYEE = "(activo AND es_empleado) IS TRUE"
@@ -29,7 +28,7 @@ def read_people(store: Store) -> DataFrame:
         return people
     for role in ROLES:
         people = people.join(derive(store[role], **{f"es_{role}": "true"}), "dni", "left")
-    return lookup_table(people.fillna(False, [f"es_{role}" for role in ROLES]))
+    return people.fillna(False, [f"es_{role}" for role in ROLES])
 
 
 def has_role_tables(store: Store) -> bool:
@@ -72,14 +71,23 @@ def branch_staff(people: DataFrame) -> DataFrame:
 
 def ensure_supplier(store: Store) -> bool:
     """Add the placeholder supplier at head office if nobody is a supplier; say if it was added."""
-    people = read_people(store)
-    if not people.where("es_proveedor").isEmpty():
-        return False
-    office = store.spark.range(1).select(head_office(store["sucursal"]).alias("id_suc"))
-    if office.first().id_suc is None:
+    tables = placeholder_snapshot(store)
+    if not tables or store["sucursal"].where(f"nombre = {literal(HEAD_OFFICE_NAME)}").isEmpty():
         return False
+    store.commit(replace=tables)
+    return True
+
+
+def placeholder_snapshot(store: Store, deliveries: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The tables to replace so that the placeholder is a supplier, at head office if there is one.
+
+    There are none if somebody is a supplier already, or if no new ``deliveries`` need one.
+    """
+    people = read_people(store)
+    if not people.where("es_proveedor").isEmpty() or deliveries and deliveries.isEmpty():
+        return {}
     placeholder = derive(
-        office,
+        store.spark.range(1).select(head_office(store.read_or_empty("sucursal")).alias("id_suc")),
         dni=literal(PLACEHOLDER_SUPPLIER),
         nombre=literal(PLACEHOLDER_SUPPLIER_NAME),
         activo="true",
@@ -87,5 +95,4 @@ def ensure_supplier(store: Store) -> bool:
     )
     everyone = people.unionByName(placeholder.join(people, "dni", "left_anti"), True)
     supplied = derive(everyone, es_proveedor=f"dni = {literal(PLACEHOLDER_SUPPLIER)}")
-    store.commit(replace=people_snapshot(store, supplied))
-    return True
+    return people_snapshot(store, supplied)

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoopflow.functions.dates import first_date_in, has_date_label
-from scoopflow.functions.delimited import split_sheet
-from scoopflow.functions.sql import derive
+from scoopflow.functions.delimited import sniffed_delimiter, split_sheet
+from scoopflow.functions.sql import derive, derive_once
 from scoopflow.functions.text import decoded
-from scoopflow.operators.balance import spread
-from scoopflow.sources.files import IS_CSV
+from scoopflow.sources.files import FILE_FACTS, csv_files, with_file_facts
 from scoopflow.workspace import measure
 
 # A sheet's date belongs to its heading; dates further down are notes about something else.
@@ -25,10 +25,12 @@ class Sheets:
     """Sheets that have been read once and can be scanned cheaply.
 
     ``rows`` has one row per sheet: ``file_name``, ``modified_at``, ``status``, ``fecha`` and the
-    grid of normalised ``tokens``, which is empty unless the status is ``ok``.
+    grid of normalised ``tokens``, which is empty unless the status is ``ok``. ``files`` has each
+    sheet's ``FILE_FACTS`` and status.
     """
 
     rows: DataFrame
+    files: DataFrame
     n_good: int
     n_failed: int
 
@@ -40,13 +42,13 @@ class Sheets:
 
 def read_sheets(files: DataFrame) -> Sheets:
     """Parse, date and normalise the ``*.csv`` files among ``files``."""
-    parsed = with_sheet_date(parse_sheets(files))
+    parsed = with_file_facts(with_sheet_date(parse_sheets(files)))
     rows, counts = measure(
-        parsed.select("file_name", "modified_at", "status", "fecha", "tokens"),
+        parsed.select(*FILE_FACTS, "status", "fecha", "tokens"),
         n_good="count_if(status = 'ok')",
         n_failed="count_if(status <> 'ok')",
     )
-    return Sheets(rows, **counts)
+    return Sheets(rows.drop("length", "checksum"), rows.select(*FILE_FACTS, "status"), **counts)
 
 
 def parse_sheets(files: DataFrame, as_written: bool = False) -> DataFrame:
@@ -55,8 +57,14 @@ def parse_sheets(files: DataFrame, as_written: bool = False) -> DataFrame:
     The status is ``empty``, ``bad_quote``, ``too_wide`` (a record has more cells than the first)
     or ``ok``.
     """
-    sheets = spread(files.where(IS_CSV), "file_name")
-    split = sheets.withColumn("split", split_sheet("content", as_written))
+    sheets = derive_once(
+        csv_files(files),
+        encoding="IF(is_valid_utf8(STRING(content)), 'utf-8', 'latin-1')",
+        delimiter=sniffed_delimiter("content"),
+    )
+    has_byte_order_mark = "encoding = 'utf-8' AND startswith(content, X'EFBBBF')"
+    text = F.expr(decoded(f"IF({has_byte_order_mark}, substring(content, 4), content)"))
+    split = sheets.withColumn("split", split_sheet(text, "delimiter", as_written))
     return split.selectExpr("* EXCEPT (split)", "split.*")
 
 

@@ -7,37 +7,111 @@ names. Large archives are best kept as Parquet with these three columns, which e
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoopflow.functions.sql import summarize
-from scoopflow.model import INPUT_SCHEMAS
+from scoopflow.functions.sql import derive, summarize
+from scoopflow.operators.balance import spread
 from scoopflow.sources.paths import Location
+from scoopflow.workspace import measure
 
 IS_CSV = "endswith(file_name, '.csv')"
+FILE_FACTS = ["file_name", "modified_at", "length", "checksum"]
 
 # Spark's default cost of 4 MB for opening a file would give a task only a few dozen sheets.
 OPEN_COST_BYTES = 32 * 2**10
+TASK_BYTES = 128 * 2**20
+FILES_AT_ONCE = 256
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Recursive lookup switches off partition discovery; ``_own_files`` then prunes the subfolders.
 _READ_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One ``*.csv`` file, or all that lie directly in a folder, empty ones included."""
-    uri = Location(spark, path).uri
-    reader = _small_file_session(spark).read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = _own_files(reader.options(**_READ_OPTIONS).load(_without_globbing(uri)), uri)
-    return overlooked_files(spark, uri).union(files)
+def read_files(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
+    """One ``*.csv`` file, or all that lie directly in a folder, empty ones included.
+
+    Files that ``known`` records with the same name, time and length are not opened.
+    """
+    return read_listed(list_files(spark, path), path, known)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``length`` of those files, as listed by an executor."""
+    system, root = _arrow_location(Location(spark, path).uri)
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = system.get_file_info(root)
+        found = [target] if target.is_file else system.get_file_info(fs.FileSelector(root))
+        wanted = (info for info in found if info.is_file and info.base_name.endswith(".csv"))
+        for infos in batched(wanted, 10_000):
+            yield pa.record_batch(
+                {
+                    "file_name": [info.base_name for info in infos],
+                    "millis": [info.mtime_ns // 10**6 for info in infos],
+                    "length": [info.size for info in infos],
+                }
+            )
+
+    one_task = spark.range(1, numPartitions=1)
+    listed = one_task.mapInArrow(listing, "file_name STRING, millis BIGINT, length BIGINT")
+    modified_at = "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at"
+    return listed.selectExpr("file_name", modified_at, "length")
+
+
+def read_listed(listed: DataFrame, path: str, known: DataFrame | None = None) -> DataFrame:
+    """Add ``content`` to the listed files that are not ``known``. Only names are shuffled."""
+    system, root = _arrow_location(Location(listed.sparkSession, path).uri)
+    folder = root.rpartition("/")[0] if system.get_file_info(root).is_file else root
+
+    def read(name: str) -> bytes:
+        with system.open_input_stream(f"{folder}/{name}") as stream:
+            return stream.read()
+
+    def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for names in batched(batch.to_pylist(), FILES_AT_ONCE):
+                yield pa.array(map(read, names), pa.binary())
+
+    new, found = measure(unrecorded(listed, known), cost=f"sum(length + {OPEN_COST_BYTES})")
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    dealt = new.repartition(max(cores, (found["cost"] or 0) // TASK_BYTES), "file_name")
+    return dealt.withColumn("content", F.arrow_udf(read_all, "BINARY")("file_name"))
+
+
+def csv_files(files: DataFrame) -> DataFrame:
+    """The ``*.csv`` files, spread over the cores. Those with a listed ``length`` already are."""
+    named = files.where(IS_CSV)
+    return named if "length" in files.columns else spread(named, "file_name")
+
+
+def with_file_facts(files: DataFrame) -> DataFrame:
+    """Add the ``FILE_FACTS`` by which a later run recognises a file."""
+    return derive(files, length="BIGINT(octet_length(content))", checksum="xxhash64(content)")
+
+
+def unrecorded(files: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The files that are new, or whose time or listed length is not the ``known`` one."""
+    if known is None:
+        return files
+    facts = [name for name in ("file_name", "modified_at", "length") if name in files.columns]
+    return files.join(known.select(facts), facts, "left_anti")
+
+
+def changed_files(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``FILE_FACTS`` of files whose name is ``known`` with other bytes."""
+    suspects = with_file_facts(unrecorded(files, known).join(known, "file_name", "left_semi"))
+    return suspects.select(FILE_FACTS).join(known, ["file_name", "checksum"], "left_anti")
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The ``*.csv`` files of a folder as they arrive, however old their timestamps are.
 
-    Spark's file source passes over some files; ``overlooked_files`` finds those.
+    Spark's file source passes over empty files and those whose name starts with "_" or ".".
     """
     uri = Location(spark, folder).uri
     reader = _small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
@@ -47,32 +121,6 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _own_files(reader.load(_without_globbing(uri)), uri)
 
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's readers skip: empty ones and those starting with "_" or "."."""
-    system, listing = _list_files(Location(spark, folder).uri)
-    skipped = [info for info in listing if not info.size or info.base_name[0] in "_."]
-    names = {
-        "file_name": pa.array([info.base_name for info in skipped], pa.string()),
-        "modified_at": pa.array([info.mtime for info in skipped], pa.timestamp("us", "UTC")),
-        "path": pa.array([info.path for info in skipped], pa.string()),
-    }
-    listed = spark.createDataFrame(pa.table(names)).selectExpr(
-        "file_name", "CAST(modified_at AS TIMESTAMP_NTZ) AS modified_at", "path"
-    )
-    if not any(info.size for info in skipped):
-        return listed.selectExpr("file_name", "modified_at", "BINARY('') AS content")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = []
-            for path in batch["path"].to_pylist():
-                with system.open_input_stream(path) as stream:
-                    contents.append(stream.read())
-            yield batch.drop_columns("path").append_column("content", pa.array(contents))
-
-    return listed.mapInArrow(read, INPUT_SCHEMAS["raw_sheets"])
-
-
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` as ``file_name`` in ``folder`` and return how many there were.
 
@@ -106,13 +154,6 @@ def _own_files(binary_files: DataFrame, uri: str) -> DataFrame:
     )
 
 
-def _list_files(uri: str) -> tuple[fs.FileSystem, list[fs.FileInfo]]:
-    system, path = _arrow_location(uri)
-    target = system.get_file_info(path)
-    found = [target] if target.is_file else system.get_file_info(fs.FileSelector(path))
-    return system, [info for info in found if info.is_file and info.base_name.endswith(".csv")]
-
-
 def _small_file_session(spark: SparkSession) -> SparkSession:
     """A session for scanning many tiny files, since these settings have no per-reader option."""
     session = spark.newSession()

@@ -1,22 +1,28 @@
 """Cleaning sheets and loading orders as branches drop them into a folder.
 
-Files must appear whole, by a rename or an upload, as Spark's file source requires.
+Files should appear whole, by a rename or an upload. One that is still empty, or whose name starts
+with "_" or ".", may be on its way, so it is taken only once it has stayed unchanged for the settle
+time. Should a file change after it was taken, it is reported rather than taken twice.
 """
 
-from collections.abc import Callable, Mapping
-from datetime import datetime
+import time
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from scoopflow.functions.sql import literal
 from scoopflow.plans.loading.orders import OrderLoader
 from scoopflow.plans.sheets.cleaning import CLEANED_COLUMNS, cleaned_rows
 from scoopflow.plans.sheets.matching import CatalogIndex
 from scoopflow.plans.sheets.reading import read_sheets
-from scoopflow.sources.files import overlooked_files, stream_files
+from scoopflow.sources.files import FILE_FACTS, changed_files, list_files, read_listed, stream_files
 from scoopflow.sources.store import Store
 from scoopflow.streaming.runner import BatchHandler, start_stream
 
 FILES_PER_BATCH = 50_000
+SETTLE_TIME = timedelta(minutes=10)
 
 
 def clean_arriving_sheets(
@@ -25,21 +31,28 @@ def clean_arriving_sheets(
     index: CatalogIndex,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    settle: timedelta = SETTLE_TIME,
 ) -> None:
-    """Append each arriving sheet's rows to ``cleaned_sheets``, or it to ``rejected_sheets``."""
+    """Append each arriving sheet's rows to ``cleaned_sheets``, or it to ``rejected_sheets``.
+
+    A sheet whose bytes change afterwards is listed in ``changed_sheets``.
+    """
 
     def clean(files: DataFrame, marks: Mapping[str, int]) -> None:
+        set_aside = {}
         if "seen_sheets" in store:
+            set_aside["changed_sheets"] = changed_files(files, store["seen_sheets"]), ["file_name"]
             files = files.join(store["seen_sheets"], "file_name", "left_anti")
         sheets = read_sheets(files)
         tables = {
             "cleaned_sheets": cleaned_rows(sheets.rows, index).select(CLEANED_COLUMNS),
-            "seen_sheets": sheets.rows.select("file_name", "status"),
+            "seen_sheets": sheets.files,
         }
-        failed = {"rejected_sheets": (sheets.failed(), ["file_name"])}
-        store.commit(append=tables, upsert=failed, marks=marks)
+        set_aside["rejected_sheets"] = sheets.failed(), ["file_name"]
+        store.commit(append=tables, upsert=set_aside, marks=marks)
 
-    _follow_folder(store, inbox, "clean_sheets", clean, files_per_batch, every)
+    records = ["seen_sheets", "changed_sheets"]
+    _follow_folder(store, inbox, "clean_sheets", clean, records, files_per_batch, every, settle)
 
 
 def load_arriving_orders(
@@ -49,13 +62,15 @@ def load_arriving_orders(
     clock: Callable[[], datetime] = datetime.now,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    settle: timedelta = SETTLE_TIME,
 ) -> None:
     """Load each arriving order file with ``loader``; ``clock`` dates those without a date."""
 
     def load(files: DataFrame, marks: Mapping[str, int]) -> None:
         loader.load(files, clock(), marks=marks)
 
-    _follow_folder(store, inbox, "load_orders", load, files_per_batch, every)
+    records = ["order_sources", "rejected_files", "changed_files"]
+    _follow_folder(store, inbox, "load_orders", load, records, files_per_batch, every, settle)
 
 
 def _follow_folder(
@@ -63,18 +78,22 @@ def _follow_folder(
     inbox: str,
     name: str,
     handle: BatchHandler,
+    records: Sequence[str],
     files_per_batch: int,
     every: str | None,
+    settle: timedelta,
 ) -> None:
-    """Files that Spark's source passes over are added to every batch, and handled alone if there
-    is no batch, so ``handle`` has to skip the names that it has seen.
-    """
-
-    def complete(files: DataFrame, marks: Mapping[str, int]) -> None:
-        handle(overlooked_files(store.spark, inbox).union(files), marks)
-
-    arriving = stream_files(store.spark, inbox, files_per_batch)
-    version = store.version
-    start_stream(arriving, store, name, complete, every).awaitTermination()
-    if store.version == version:
-        handle(overlooked_files(store.spark, inbox), {})
+    """Catch up with the stream, then sweep up the settled files that none of ``records`` lists."""
+    spark, arriving = store.spark, stream_files(store.spark, inbox, files_per_batch)
+    pause = every and spark.sql(f"SELECT INTERVAL {literal(every)}").first()[0]
+    settled = f"TIMESTAMP(modified_at) <= now() - INTERVAL {settle.total_seconds():f} SECONDS"
+    while True:
+        start_stream(arriving, store, name, handle).awaitTermination()
+        tables = [store[table].select(FILE_FACTS) for table in records if table in store]
+        known = reduce(DataFrame.union, tables) if tables else None
+        left_over = read_listed(list_files(spark, inbox).where(settled), inbox, known)
+        if not tables or not left_over.isEmpty():
+            handle(left_over, {})
+        if not pause:
+            return
+        time.sleep(pause.total_seconds())
