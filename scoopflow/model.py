@@ -46,6 +46,7 @@ STORE_SCHEMAS = {
 # roles as flags on ``usuario`` instead of in the three role tables.
 INPUT_SCHEMAS = {
     "raw_sheets": "file_name STRING, modified_at TIMESTAMP_NTZ, content BINARY",
+    "varied_sheets": "file_name STRING, modified_at TIMESTAMP_NTZ, content BINARY",
     "order_files": "file_name STRING, modified_at TIMESTAMP_NTZ, content STRING",
     "product_catalog": (
         "line_no BIGINT, id_producto BIGINT, nombre STRING, familia STRING, categoria STRING"

@@ -1,33 +1,51 @@
-"""Learning each branch's sheet template, so that amounts need not sit at fixed offsets.
+"""Learning how each branch lays out its sheets, so that amounts need not sit at fixed offsets.
 
-A column holds names if most of its cells are words rather than amounts. The columns to its right,
-up to the next name column, form its panel. Those that often hold amounts get their role from the
-caption written in them most often; where a panel has no caption for the amount to send, its last
-uncaptioned amount column is taken for it.
+A column holds names if they are listed in it one below the other and outnumber its amounts. The
+columns to its right, up to the next name column, form its panel. A branch's sheets with the same
+name columns and captions share a form, so a shifted sheet or a new template is a form of its own.
+
+A column gets its role from its caption, and a sheet without captions borrows those of its branch's
+other sheets. Failing that, numbers that repeat from sheet to sheet are printed ones such as prices,
+and the last other column holds the amount to send. A single amount is enough for a column to count.
 """
 
-from itertools import chain
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from scoopflow.functions.quantities import handwritten_quantity
 from scoopflow.functions.sql import derive, literals, summarize
-from scoopflow.operators.balance import join_popular, lookup_table
+from scoopflow.operators.balance import lookup_table
 from scoopflow.plans.order_files.branches import FileRules
-from scoopflow.plans.sheets.matching import CatalogIndex, match_cells, match_spellings
-from scoopflow.plans.sheets.reading import IS_WORDY, cells_of, count_tokens
+from scoopflow.plans.sheets.matching import CatalogIndex, match_cells
+from scoopflow.plans.sheets.reading import IS_WORDY, cells_of
+from scoopflow.workspace import save_table
 
-# The normalised captions that branches write above each kind of amount.
+# The normalised captions that branches write above each kind of column.
 CAPTIONS = {
-    "back_stock": ("pozo",),
+    "name": ("producto", "articulo"),
+    "back_stock": ("pozo", "deposito"),
     "shop_stock": ("salon", "vitrina"),
     "stock": ("hay", "quedan", "stock"),
     "send": ("mandar", "enviar", "pedir"),
+    "other": ("cod.", "codigo", "precio", "minimo", "caja x"),
 }
 UNKNOWN_TEMPLATE = "(no branch)"
 
-# A name or amount column is used at least this often, relative to the busiest column or its panel.
-MIN_USE = 0.05
+_COLUMN = ["template", "form", "name_col", "col_no"]
+_PANEL = "OVER (PARTITION BY form, name_col)"
+
+
+@dataclass(frozen=True)
+class Layouts:
+    """The sheets' ``cells`` with their form, and one row for each of the forms' ``columns`` in use.
+
+    A column has a ``role`` and its panel's ``name_col``. ``evidence`` says what gave the role, and
+    ``confidence`` is the share of its cells that fit it, halved if only its position speaks for it.
+    """
+
+    cells: DataFrame
+    columns: DataFrame
 
 
 def with_template(sheets: DataFrame, name_lists: DataFrame) -> DataFrame:
@@ -36,83 +54,145 @@ def with_template(sheets: DataFrame, name_lists: DataFrame) -> DataFrame:
     return named.fillna(UNKNOWN_TEMPLATE, ["template"])
 
 
-def infer_layouts(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
-    """One row per ``template`` and column in use, with its ``role`` and its panel's ``name_col``.
-
-    ``evidence`` says whether products, other text, a caption or the position gave the role, and
-    ``confidence`` is the share of the column's cells that fit it.
-    """
-    across = "PARTITION BY template"
-    is_name = f"2 * n_names > n_cells AND n_cells >= {MIN_USE} * max(n_cells) OVER ({across})"
-    columns = derive(_column_profiles(sheets, index), is_name=is_name)
-    name_column = "IF(is_name, struct(col_no, n_cells), NULL)"
-    panel = f"last({name_column}, true) OVER ({across} ORDER BY col_no)"
-    used = derive(columns, panel=panel).where(
-        f"panel IS NOT NULL AND (is_name OR n_amounts >= {MIN_USE} * panel.n_cells)"
-    )
-    in_panel = f"OVER ({across}, panel.col_no)"
-    # Text that names no product and has no amounts beside it is a heading or a note.
-    used = derive(used, width=f"count(*) {in_panel}").where("width > 1 OR n_products > 0")
-    role = f"""CASE
-        WHEN is_name THEN 'name'
-        WHEN caption.n > 0 THEN caption.role
-        WHEN bool_or(NOT is_name AND caption.n > 0 AND caption.role = 'send') {in_panel}
-            THEN 'stock'
-        WHEN col_no = max(IF(caption.n = 0, col_no, NULL)) {in_panel} THEN 'send'
-        ELSE 'stock'
-    END"""
-    evidence = """CASE
-        WHEN is_name THEN IF(n_products > 0, 'products', 'text')
-        ELSE IF(caption.n > 0, 'caption', 'position')
-    END"""
-    return used.selectExpr(
-        "template",
-        "col_no",
-        "panel.col_no AS name_col",
-        f"{role} AS role",
-        f"{evidence} AS evidence",
-        "n_cells",
-        "IF(is_name, n_names, n_amounts + caption.n) / n_cells AS confidence",
-    )
+def infer_layouts(sheets: DataFrame, index: CatalogIndex) -> Layouts:
+    """Sort the sheets into forms, and work out what each column of each form holds."""
+    cells = save_table(_panel_cells(sheets, index))
+    forms = save_table(_sheet_forms(cells))
+    placed = cells.join(forms.select("file_name", "form"), "file_name")
+    captions = forms.select("form", "captions").distinct().selectExpr("form", "inline(captions)")
+    profiles = _column_profiles(placed).join(captions, ["form", "col_no"], "left")
+    return Layouts(placed, _with_roles(profiles))
 
 
-def read_by_layout(sheets: DataFrame, index: CatalogIndex, layouts: DataFrame) -> DataFrame:
-    """Each sheet's ``stock`` and ``mandar`` per product, read where its template has them."""
-    roles = lookup_table(layouts.select("template", "col_no", "name_col", "role"))
-    cells = cells_of(sheets).join(roles, ["template", "col_no"])
-    place = ["file_name", "row_no", "name_col"]
-    names = match_cells(cells.where("role = 'name'"), index).select(*place, "match_key")
-    amounts = cells.where("role <> 'name'").selectExpr(
-        *place, "role", f"{handwritten_quantity('token')} AS amount"
-    )
+def read_by_layout(layouts: Layouts, index: CatalogIndex) -> DataFrame:
+    """Each sheet's ``stock`` and ``mandar`` per product, read where its form has them."""
+    roles = lookup_table(layouts.columns.select(*_COLUMN, "role"))
+    cells = layouts.cells.where("match_key IS NOT NULL").join(roles, _COLUMN)
     totals = summarize(
-        names.join(amounts, place, "left").groupBy("file_name", "match_key"),
-        stock="coalesce(sum(amount) FILTER (WHERE role <> 'send'), 0)",
+        cells.groupBy("file_name", "match_key"),
+        stock="coalesce(sum(amount) FILTER (WHERE endswith(role, 'stock')), 0)",
         mandar="coalesce(sum(amount) FILTER (WHERE role = 'send'), 0)",
     )
     described = totals.join(index.products, "match_key")
     return described.select("file_name", "producto", "id_producto", "stock", "mandar")
 
 
-def _column_profiles(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
-    """Per template and column: counts of cells, product names and amounts, and the top caption."""
-    cells = cells_of(sheets).select("template", "col_no", "token")
-    kinds = match_spellings(count_tokens(cells), index).selectExpr(
-        "token",
-        "n_cells AS uses",
-        "match_key IS NOT NULL AS names_product",
-        f"{IS_WORDY} AND token NOT IN ({literals(chain(*CAPTIONS.values()))}) AS is_text",
-        f"{handwritten_quantity('token')} IS NOT NULL AS is_amount",
+def _panel_cells(sheets: DataFrame, index: CatalogIndex) -> DataFrame:
+    """The captions, and the cells beside each listed product with that product's ``match_key``."""
+    captions = " ".join(
+        f"WHEN token IN ({literals(words)}) THEN '{role}'" for role, words in CAPTIONS.items()
+    )
+    positioned = cells_of(sheets).select("template", "file_name", "row_no", "col_no", "token")
+    cells = derive(
+        match_cells(positioned, index, keep_unmatched=True),
+        amount=handwritten_quantity("token"),
+        caption=f"CASE {captions} END",
+    )
+    record, column = "PARTITION BY file_name, row_no", "PARTITION BY file_name, col_no"
+    first_product = "min(IF(match_key IS NULL, NULL, {})) OVER (PARTITION BY file_name)"
+    # Further down, words such as "hay" are what somebody wrote in place of an amount.
+    in_heading = f"row_no < {first_product.format('row_no')} AND count(amount) OVER ({record}) = 0"
+    cells = derive(
+        cells,
+        named=f"match_key IS NOT NULL OR caption IS NULL AND {IS_WORDY}",
+        caption=f"IF({in_heading}, caption, NULL)",
+        first_col=first_product.format("col_no"),
+    )
+    above = f"lag(IF(named, row_no, NULL)) OVER ({column} ORDER BY row_no)"
+    cells = derive(cells, listed=f"named AND {above} = row_no - 1 OR col_no = first_col")
+    holds_names = f"""coalesce(
+        bool_or(caption = 'name') OVER ({column}),
+        bool_or(listed) OVER ({column})
+            AND count_if(named) OVER ({column}) > count(amount) OVER ({column}))"""
+    cells = derive(
+        derive(cells, is_name=holds_names),
+        name_col="max(IF(is_name, col_no, NULL)) OVER (PARTITION BY file_name ORDER BY col_no)",
+    )
+    beside = f"OVER ({record}, name_col ORDER BY col_no)"
+    cells = derive(
+        cells,
+        match_key=f"max(IF(is_name, match_key, NULL)) {beside}",
+        next_filled=f"lead(IF(amount IS NULL, NULL, col_no)) {beside} <=> col_no + 1",
+    )
+    useful = cells.where("name_col IS NOT NULL AND coalesce(match_key, caption) IS NOT NULL")
+    details = ["match_key", "amount", "next_filled", "caption"]
+    return useful.select("template", "file_name", "name_col", "col_no", *details)
+
+
+def _sheet_forms(cells: DataFrame) -> DataFrame:
+    """Each sheet's ``form`` and its own or borrowed ``captions``.
+
+    Captions are borrowed from sheets with the same name columns, or else with the same spacing.
+    """
+    sheets = summarize(
+        cells.groupBy("template", "file_name"),
+        origin="min(name_col)",
+        panels="sort_array(collect_set(name_col))",
+        own="sort_array(collect_set(IF(caption IS NULL, NULL, struct(col_no, caption))))",
     )
-    votes = ", ".join(
-        f"struct(count_if(token IN ({literals(words)})) AS n, '{role}' AS role)"
-        for role, words in CAPTIONS.items()
+    moved = "transform({}, c -> struct(c.col_no {} origin AS col_no, c.caption AS caption))"
+    spacing = "transform(panels, name_col -> name_col - origin)"
+    sheets = chosen = save_table(derive(sheets, panels=spacing, own=moved.format("own", "-")))
+    scopes = {"alike": ["template", "panels", "origin"], "shifted": ["template", "panels"]}
+    for name, scope in scopes.items():
+        votes = sheets.where("size(own) > 0").groupBy(*scope, "own").count()
+        usual = summarize(votes.groupBy(scope), **{name: "max(struct(count, own)).own"})
+        chosen = chosen.join(lookup_table(usual), scope, "left")
+    captions = moved.format("IF(size(own) > 0, own, coalesce(alike, shifted))", "+")
+    return derive(chosen, captions=captions).selectExpr(
+        "file_name", "captions", "xxhash64(template, origin, panels, captions) AS form"
     )
-    return summarize(
-        join_popular(cells, kinds, "token", "uses").groupBy("template", "col_no"),
+
+
+def _column_profiles(cells: DataFrame) -> DataFrame:
+    """Per column: counts of cells and amounts, and how often two sheets agree on a product's."""
+    values = summarize(
+        cells.groupBy(*_COLUMN, "match_key", "amount"),
         n_cells="count(*)",
-        n_names="count_if(names_product OR is_text)",
-        n_products="count_if(names_product)",
-        n_amounts="count_if(is_amount)",
-        caption=f"greatest({votes})",
+        n_captions="count(caption)",
+        n_amounts="count(amount)",
+        n_with_next="count_if(amount IS NOT NULL AND next_filled)",
+    )
+    counts = {name: f"sum({name})" for name in values.columns if name.startswith("n_")}
+    pairs = "sum(n_amounts * (n_amounts - 1D))"
+    products = summarize(values.groupBy(*_COLUMN, "match_key"), **counts, equal_pairs=pairs)
+    agreement = f"coalesce(try_divide(sum(equal_pairs), {pairs}), 0)"
+    return summarize(products.groupBy(_COLUMN), **counts, agreement=agreement)
+
+
+def _with_roles(profiles: DataFrame) -> DataFrame:
+    used = derive(profiles, is_name="col_no = name_col").where(
+        "is_name OR n_amounts > 0 OR caption IS NOT NULL"
+    )
+    steady = f"agreement > 0.5 AND 2 * n_amounts > max(IF(is_name, n_cells, 0)) {_PANEL}"
+    # Every panel has a stock and an amount to send, so only further columns can be printed ones.
+    printed = f"steady AND count_if(NOT is_name AND NOT steady) {_PANEL} >= 2"
+    used = derive(derive(used, steady=steady), printed=printed)
+    open_column = "NOT is_name AND caption IS NULL AND NOT printed"
+    used = derive(
+        used,
+        send_col=f"""coalesce(
+            min(IF(caption = 'send', col_no, NULL)) {_PANEL},
+            max(IF({open_column}, col_no, NULL)) {_PANEL})""",
+        first_stock=f"min(IF({open_column} OR endswith(caption, 'stock'), col_no, NULL)) {_PANEL}",
+    )
+    # Amounts to send often slip into the blank column before their own.
+    slipped = "col_no = send_col - 1 AND col_no > first_stock AND n_with_next = 0"
+    verdict = f"""CASE
+        WHEN is_name THEN array('name', 'products')
+        WHEN caption IS NOT NULL THEN array(caption, 'caption')
+        WHEN printed THEN array('other', 'repetition')
+        WHEN col_no = send_col OR {slipped} THEN array('send', 'position')
+        ELSE array('stock', 'position')
+    END"""
+    fitting = "IF(is_name, n_cells, n_amounts + n_captions) / n_cells"
+    return derive(used, verdict=verdict).selectExpr(
+        "template",
+        "col_no",
+        "name_col",
+        "verdict[0] AS role",
+        "verdict[1] AS evidence",
+        "n_cells",
+        f"{fitting} * IF(verdict[1] = 'position', 0.5D, 1D) AS confidence",
+        "form",
     )

@@ -1,4 +1,4 @@
-"""Named queries over the ``raw_sheets`` of a data folder."""
+"""Named queries over the ``raw_sheets`` and ``varied_sheets`` of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,13 +6,7 @@ from scoopflow.operators.balance import spread
 from scoopflow.plans.sheets import layouts, quality, stock
 from scoopflow.plans.sheets.cleaning import product_hits
 from scoopflow.plans.sheets.matching import CatalogIndex, match_cells, match_spellings
-from scoopflow.plans.sheets.reading import (
-    cells_of,
-    count_tokens,
-    parse_sheets,
-    read_sheets,
-    with_sheet_date,
-)
+from scoopflow.plans.sheets.reading import cells_of, count_tokens, parse_sheets, with_sheet_date
 from scoopflow.plans.sheets.sections import cells_in_sections
 from scoopflow.plans.sheets.stored import catalog_index, file_rules, sheets_and_index, stored_counts
 from scoopflow.sources.files import IS_CSV
@@ -109,13 +103,22 @@ def resent_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns hold names, stock and the amount to send in each branch's template."""
-    return layouts.infer_layouts(*_templated(Store(spark, data_dir)))
+    return _layouts(Store(spark, data_dir), "raw_sheets")[0].columns
 
 
 def quantities_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock and amount to send per sheet and product, read by the inferred templates."""
-    sheets, index = _templated(Store(spark, data_dir))
-    return layouts.read_by_layout(sheets, index, layouts.infer_layouts(sheets, index))
+    return layouts.read_by_layout(*_layouts(Store(spark, data_dir), "raw_sheets"))
+
+
+def varied_sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms of the branches that draw up their own sheets, and what each column holds."""
+    return _layouts(Store(spark, data_dir), "varied_sheets")[0].columns
+
+
+def varied_sheet_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock and amount to send per product in the sheets that fixed offsets cannot read."""
+    return layouts.read_by_layout(*_layouts(Store(spark, data_dir), "varied_sheets"))
 
 
 def branch_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +142,8 @@ def branch_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheets_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets that demand and stock reports cannot use, with the reason."""
     store = Store(spark, data_dir)
-    return stock.sheets_left_out(read_sheets(store["raw_sheets"]).rows, file_rules(store))
+    sheets = with_sheet_date(parse_sheets(store["raw_sheets"]))
+    return stock.sheets_left_out(sheets, file_rules(store))
 
 
 def merge_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +167,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells_of(parse_sheets(Store(spark, data_dir)["raw_sheets"]))
 
 
-def _templated(store: Store) -> tuple[DataFrame, CatalogIndex]:
-    sheets, index = sheets_and_index(store)
-    return layouts.with_template(sheets.rows, store["name_lists"]), index
+def _layouts(store: Store, table: str) -> tuple[layouts.Layouts, CatalogIndex]:
+    sheets, index = sheets_and_index(store, table)
+    templated = layouts.with_template(sheets.rows, store["name_lists"])
+    return layouts.infer_layouts(templated, index), index

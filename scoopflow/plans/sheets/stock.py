@@ -1,11 +1,8 @@
 """What the sheets say about each branch's stock and demand over time."""
 
-from collections.abc import Iterator
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
-from scoopflow.functions.sql import derive, literal, summarize
+from scoopflow.functions.sql import derive, derive_once, literal, summarize
 from scoopflow.plans.order_files.branches import FileRules
 from scoopflow.plans.sheets.cleaning import cleaned_rows
 from scoopflow.plans.sheets.matching import CatalogIndex
@@ -13,8 +10,7 @@ from scoopflow.plans.sheets.reading import read_sheets
 from scoopflow.sources.store import Store
 from scoopflow.workspace import materialize
 
-MERGED_UNTIL = "latest_stock.merged_until"
-
+_ARRIVAL = ["file_name", "modified_at"]
 _PLACED = "id_suc IS NOT NULL AND fecha IS NOT NULL"
 _ARRIVAL_MONTH = "trunc(DATE(modified_at), 'month')"
 # One count per day, so the calendar bounds these window partitions.
@@ -33,8 +29,8 @@ def sheets_left_out(sheets: DataFrame, rules: FileRules) -> DataFrame:
         WHEN id_suc IS NULL THEN 'no_branch'
         WHEN fecha IS NULL THEN 'no_date'
     END"""
-    judged = rules.assign(sheets, "id_suc").selectExpr("file_name", f"{reason} AS reason")
-    return judged.where("reason IS NOT NULL")
+    judged = derive_once(rules.assign(sheets, "id_suc"), reason=reason)
+    return judged.select("file_name", "reason").where("reason IS NOT NULL")
 
 
 def daily_demand(rows: DataFrame) -> DataFrame:
@@ -93,31 +89,27 @@ def stockouts(counts: DataFrame) -> DataFrame:
 def merge_stock(store: Store, files: DataFrame, index: CatalogIndex, rules: FileRules) -> DataFrame:
     """Bring the table ``latest_stock`` up to date, one month of arrivals at a time, and return it.
 
-    Every batch is committed together with its last arrival time, so a restart reads only the
-    sheets from then on. A sheet that arrives late with an older date overwrites nothing.
+    Every batch is committed together with the list of its sheets in ``merged_sheets``, so a run
+    skips exactly those, in whatever order sheets turn up. An older count overwrites nothing.
     """
-    if store.mark(MERGED_UNTIL):
-        resume_at = datetime.fromisoformat(store.mark(MERGED_UNTIL))
-        files = files.where(f"modified_at >= {literal(resume_at)}")
-    counts = stock_counts(branch_rows(read_sheets(files).rows, index, rules))
+    if "merged_sheets" in store:
+        files = files.join(store["merged_sheets"], _ARRIVAL, "left_anti")
+    sheets = derive(read_sheets(files).rows, month=_ARRIVAL_MONTH)
+    counts = stock_counts(branch_rows(sheets, index, rules))
     if "latest_stock" not in store:
         store.commit(create={"latest_stock": counts.schema.simpleString()})
-    for batch, last_arrival in _monthly_batches(counts):
-        merged = _newest(store["latest_stock"].unionByName(batch), "id_suc", "producto")
+    monthly = derive(counts, month=_ARRIVAL_MONTH)
+    newest = materialize(_newest(monthly, "month", "id_suc", "producto"))
+    for (month,) in sorted(sheets.select("month").distinct().collect()):
+        arrived, batch = (rows.where(f"month = {literal(month)}") for rows in (sheets, newest))
+        known = store["latest_stock"].unionByName(batch.drop("month"))
         store.commit(
-            replace={"latest_stock": merged}, marks={MERGED_UNTIL: last_arrival.isoformat()}
+            replace={"latest_stock": _newest(known, "id_suc", "producto")},
+            append={"merged_sheets": arrived.select(_ARRIVAL)},
         )
     return store["latest_stock"].drop("modified_at")
 
 
-def _monthly_batches(counts: DataFrame) -> Iterator[tuple[DataFrame, datetime]]:
-    newest = _newest(derive(counts, month=_ARRIVAL_MONTH), "month", "id_suc", "producto")
-    newest = materialize(newest)
-    months = summarize(newest.groupBy("month"), last_arrival="max(modified_at)")
-    for month, last_arrival in sorted(months.collect()):
-        yield newest.where(f"month = {literal(month)}").drop("month"), last_arrival
-
-
 def _newest(counts: DataFrame, *keys: str) -> DataFrame:
     """Per key, the count with the latest date, then the latest arrival, then the last file name."""
     ranking = ("fecha", "modified_at", "file_name", "stock", "mandar")

@@ -20,10 +20,10 @@ def file_rules(store: Store) -> FileRules:
     return FileRules.by_id(*store.read("name_lists", "sucursal"))
 
 
-def sheets_and_index(store: Store) -> tuple[Sheets, CatalogIndex]:
+def sheets_and_index(store: Store, table: str = "raw_sheets") -> tuple[Sheets, CatalogIndex]:
     """Read a store's sheets and index its catalog, side by side."""
     sheets, index = concurrently(
-        store.spark, lambda: read_sheets(store["raw_sheets"]), lambda: catalog_index(store)
+        store.spark, lambda: read_sheets(store[table]), lambda: catalog_index(store)
     )
     return sheets, index
 

@@ -1,10 +1,13 @@
 """What sheet cleaning writes, and the jobs that build on it. The sheets are made up."""
 
 import csv
+import io
+from collections import Counter
+from itertools import pairwise, product
 
 import pytest
 
-from scoopflow.plans.sheets import layouts, stock
+from scoopflow.plans.sheets import layouts, queries, stock
 from scoopflow.plans.sheets.cleaning import CLEANED_HEADER, clean_file, clean_folder
 from scoopflow.plans.sheets.matching import SheetRules, index_catalog
 from scoopflow.plans.sheets.reading import read_sheets
@@ -12,7 +15,9 @@ from scoopflow.plans.sheets.stored import catalog_index, file_rules
 from scoopflow.sources.store import Store
 from tests import awkward
 from tests.plain import Answers
-from tests.support import assert_same_rows, frame, rows_of, unpack
+from tests.plain.sheets import grid_of
+from tests.plain.values import amount_of, token_of
+from tests.support import assert_same_rows, frame, rows_of, tuples, unpack, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -75,26 +80,26 @@ def test_a_catalog_without_a_required_column_is_refused(store):
         index_catalog(store["product_catalog"].drop("familia"), store["name_lists"])
 
 
-def test_stock_merging_resumes_and_repeats_harmlessly(spark, awkward_dir, store, index):
+@pytest.mark.parametrize("first", ["<", ">="])
+def test_stock_merges_alike_in_any_order_of_runs(spark, awkward_dir, store, index, first):
     files, rules = store["raw_sheets"], file_rules(store)
-    stock.merge_stock(store, files.where("modified_at < '2025-10-25'"), index, rules)
+    stock.merge_stock(store, files.where(f"modified_at {first} '2025-10-28'"), index, rules)
     for _ in range(2):
         merged = stock.merge_stock(Store(spark, store.root), files, index, rules)
         assert_same_rows(merged, Answers(awkward_dir).merge_latest_stock())
 
 
-def test_each_branch_template_is_learnt_and_used(spark, store, index):
+def learn_layouts(store, index, sheets: dict[str, str]) -> layouts.Layouts:
+    files = [(name, awkward.START, text.encode()) for name, text in sheets.items()]
+    parsed = read_sheets(frame(store.spark, files, "raw_sheets")).rows
+    return layouts.infer_layouts(layouts.with_template(parsed, store["name_lists"]), index)
+
+
+def test_each_branch_template_is_learnt_and_used(store, index):
     captioned = "Puerto,,,,,,\n,,enviar,hay,,,pozo\n,Mora,5,1,Cono,,7\n,Lima acida,6,2,Doble,,8\n"
     bare = "Mora,1,,3\nLima acida,2,,4\n"
-    files = [
-        ("zzport.csv", awkward.START, captioned.encode()),
-        ("x.csv", awkward.START, bare.encode()),
-    ]
-    sheets = layouts.with_template(
-        read_sheets(frame(spark, files, "raw_sheets")).rows, store["name_lists"]
-    )
-    learnt = layouts.infer_layouts(sheets, index)
-    assert [row[1:5] for row in sorted(rows_of(learnt))] == [
+    learnt = learn_layouts(store, index, {"zzport.csv": captioned, "x.csv": bare})
+    assert [row[1:5] for row in sorted(rows_of(learnt.columns))] == [
         (0, 0, "name", "products"),
         (1, 0, "stock", "position"),
         (3, 0, "send", "position"),
@@ -104,7 +109,7 @@ def test_each_branch_template_is_learnt_and_used(spark, store, index):
         (4, 4, "name", "products"),
         (6, 4, "back_stock", "caption"),
     ]
-    amounts = layouts.read_by_layout(sheets, index, learnt).where("producto IN ('Mora', 'Cono')")
+    amounts = layouts.read_by_layout(learnt, index).where("producto IN ('Mora', 'Cono')")
     assert_same_rows(
         amounts.drop("id_producto"),
         [
@@ -113,3 +118,54 @@ def test_each_branch_template_is_learnt_and_used(spark, store, index):
             ("zzport.csv", "Cono", 7.0, 0.0),
         ],
     )
+
+
+def test_rare_shifted_and_slipped_amounts_are_read_and_printed_numbers_are_not(store, index):
+    sparse = "Mora,1,2,\n" * 29 + "Doble,1,2,7\n"
+    sheets = {
+        "sparse.csv": sparse,
+        "zzport_sparse.csv": ",pozo,salon,mandar\n" + sparse,
+        "zzport_own.csv": ",precio,hay,,pedir,\nMora,90,1,,2,Cono\nDoble,80,3,4,,Triple\n",
+        "zzport_shifted.csv": ",Mora,90,5,,6,Cono\n,Doble,80,7,,Mora,Triple\n",
+        "printed_1.csv": ",,Mora,501,1,2,12\n,,Doble,502,3,,12\n",
+        "printed_2.csv": ",,Mora,501,4,,12\n,,Doble,502,5,6,12\n",
+    }
+    amounts = layouts.read_by_layout(learn_layouts(store, index, sheets), index)
+    summed = amounts.groupBy("file_name").sum("stock", "mandar")
+    totals = {row[0]: row[1:] for row in rows_of(summed)}
+    assert [totals[name] for name in sheets] == [(90, 7), (90, 7), (4, 6), (12, 6), (4, 2), (9, 6)]
+
+
+def test_the_standard_template_is_found_in_the_sample_sheets(spark, mixed_dir):
+    columns = queries.infer_sheet_layouts(spark, mixed_dir)
+    assert columns.columns[:5] == ["template", "col_no", "name_col", "role", "evidence"]
+    weights = rows_of(columns.where("role = 'send'").groupBy("col_no").sum("n_cells"))
+    assert {col_no for col_no, _ in sorted(weights, key=lambda row: -row[1])[:3]} == {3, 7, 10}
+
+
+def test_varied_sheets_are_read_alike_with_and_without_their_captions(spark, mixed_dir, tmp_path):
+    answers, files, expected = Answers(mixed_dir), [], Counter()
+    for sheet in answers.varied_sheets:
+        grid = [list(map(token_of, record)) for record in grid_of(sheet.content)[1]]
+        captions = [record for record in grid[:5] if {"mandar", "enviar", "pedir"} & set(record)]
+        if not captions or not sheet.file_name.endswith(".csv"):
+            continue
+        sends = [n for n, token in enumerate(captions[0]) if token in ("mandar", "enviar", "pedir")]
+        for record, (start, send) in product(grid, pairwise([-1, *sends])):
+            name = next(filter(None, record[start + 1 : send]), None)
+            if name == "cedron" and len(record) > send:
+                expected[sheet.file_name] += amount_of(record[send])[1] or 0
+        bare = io.StringIO()
+        padded = (record + [""] * (40 - len(record)) for record in grid if record != captions[0])
+        csv.writer(bare, delimiter="|").writerows(padded)
+        files.append((sheet.file_name, sheet.modified_at, sheet.content))
+        files.append((f"{sheet.file_name}.csv", sheet.modified_at, bare.getvalue().encode()))
+
+    lists = {name: tuples(getattr(answers, name)) for name in ("product_catalog", "name_lists")}
+    folder = write_tables(tmp_path, lists | {"varied_sheets": files})
+    read = {row[:2]: row[3:] for row in rows_of(queries.varied_sheet_quantities(spark, folder))}
+    own = {key: amounts for key, amounts in read.items() if not key[0].endswith(".csv.csv")}
+    alike = [read.get((f"{key[0]}.csv", key[1])) == pytest.approx(own[key]) for key in own]
+    assert sum(alike) >= 0.99 * len(own) > 1000
+    sent = {name: amounts[1] for (name, item), amounts in own.items() if token_of(item) == "cedron"}
+    assert expected.total() and all(sent[name] >= amount for name, amount in expected.items())
