@@ -2,16 +2,19 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from scoopflow.functions.sql import derive, summarize
+from scoopflow.functions.sql import derive, derive_once, summarize
+
+# There are only a few dozen bands of lengths, so each is copied and its texts shared among those.
+BAND_COPIES = 16
 
 # Keeps rounding from turning a bound that is met exactly into one that is missed.
 _SLACK = 1e-9
@@ -20,42 +23,45 @@ _LONG_PAIR = 100
 
 
 def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
-    """Index keys for ``closest_key``: per band of text lengths, those that may reach ``cutoff``."""
+    """Index keys for ``closest_key``: a row for each band of text lengths that they may match."""
     if not 0 < cutoff <= 1:
         raise ValueError(f"the similarity cutoff must be above 0 and at most 1, not {cutoff}")
     ratio = cutoff / (2 - cutoff) - _SLACK
-    shortest, longest = (_length_band(f"length({key}) {op} {ratio}D") for op in "*/")
-    entry = f"struct({key} AS key, length({key}) AS length, {_letter_mask(key)} AS mask)"
-    filed = derive(derive(keys, entry=entry), _band=f"explode(sequence({shortest}, {longest}))")
-    return summarize(filed.groupBy("_band"), _keys="collect_list(entry)")
+    shortest, longest = (_length_band(f"_key_length {op} {ratio}D") for op in "*/")
+    entries = keys.selectExpr(
+        f"{key} AS _key", f"length({key}) AS _key_length", f"{_letter_mask(key)} AS _key_mask"
+    )
+    shelves = f"sequence({shortest} * {BAND_COPIES}, ({longest} + 1) * {BAND_COPIES} - 1)"
+    return derive(entries, _key_shelf=f"explode({shelves})")
 
 
 def closest_key(texts: DataFrame, text: str, filed: DataFrame, cutoff: float) -> DataFrame:
-    """Add ``closest``: the ``key`` most like ``text`` and its ``score``; null below ``cutoff``.
+    """Add to distinct rows ``closest``: the ``key`` most like ``text``, and its ``score``.
 
-    Ties go to the greatest key. Texts are joined to the keys ``filed`` under their length, and a
-    comparison of letter masks discards nearly all of those before anything is scored.
+    It is null below ``cutoff`` and for a null text, and ties go to the greatest key. Texts are
+    joined to the keys ``filed`` under their length. Letter masks and then a bounded edit distance
+    discard nearly all of those within the join, and only the survivors are scored.
     """
-    most_shared = """least(
-        _length - bit_count(_mask & ~k.mask), k.length - bit_count(k.mask & ~_mask))"""
-    needed = f"{cutoff - _SLACK}D * (_length + k.length)"
-    plausible = f"filter(_keys, k -> 2 * {most_shared} >= {needed})"
     length = f"length({text})"
-    probes = derive(texts, _length=length, _band=_length_band(length), _mask=_letter_mask(text))
-
-    def choose(values: pa.Array, candidates: pa.Array) -> pa.Array:
-        chosen = []
-        for value, keys in zip(values.to_pylist(), candidates.to_pylist()):
-            best = None
-            for key in sorted(keys or ()):
-                if score := similarity(key, value, best[0] if best else cutoff):
-                    best = score, key
-            chosen.append(best)
-        return pa.array(chosen, pa.struct({"score": pa.float64(), "key": pa.string()}))
-
-    choice = F.arrow_udf(choose, StructType().add("score", "double").add("key", "string"))
-    closest = choice(text, F.expr(f"{plausible}.key")).alias("closest")
-    return probes.join(filed, "_band", "left").select(*texts.columns, closest)
+    shelf = f"{_length_band(length)} * {BAND_COPIES} + pmod(hash({text}), {BAND_COPIES})"
+    probes = derive_once(texts, _length=length, _shelf=shelf, _mask=_letter_mask(text))
+    most_shared = """least(
+        _length - bit_count(_mask & ~_key_mask), _key_length - bit_count(_key_mask & ~_mask))"""
+    total, least_score = "(_length + _key_length)", f"{cutoff - _SLACK}D"
+    within_reach = f"levenshtein(_key, {text}, INT((1 - {least_score}) * {total})) >= 0"
+    plausible = f"IF(2 * {most_shared} >= {least_score} * {total}, {within_reach}, false)"
+    candidates = probes.join(filed, F.expr(f"_shelf = _key_shelf AND {plausible}"), "left")
+
+    def score(keys: pa.Array, values: pa.Array) -> pa.Array:
+        paired = keys.is_valid()
+        pairs = (side.filter(paired).to_pylist() for side in (keys, values))
+        scores = pa.array(map(similarity, *pairs, repeat(cutoff)), pa.float64())
+        return pc.replace_with_mask(pa.nulls(len(keys), pa.float64()), paired, scores)
+
+    paired_text = F.expr(f"IF(_key IS NULL, NULL, {text})")
+    scored = candidates.withColumn("_score", F.arrow_udf(score, "DOUBLE")("_key", paired_text))
+    best = "max(IF(_score IS NULL, NULL, struct(_score AS score, _key AS key)))"
+    return summarize(scored.groupBy(texts.columns), closest=best)
 
 
 def similarity(key: str, text: str, at_least: float = 0.0) -> float | None:

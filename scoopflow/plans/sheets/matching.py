@@ -106,10 +106,14 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def match_spellings(tokens: DataFrame, index: CatalogIndex) -> DataFrame:
     """Add ``base``, ``match_key``, ``score`` and ``method`` to rows with a distinct ``token``."""
-    aliased = apply_aliases(across_cores(tokens), index.aliases)
-    method = "IF(closest IS NULL, 'none', IF(closest.score = 1, 'exact', 'fuzzy'))"
-    return closest_key(aliased, "base", index.spellings, index.rules.fuzzy_cutoff).selectExpr(
-        *aliased.columns, "closest.key AS match_key", "closest.score", f"{method} AS method"
+    aliased = apply_aliases(across_cores(tokens, "token"), index.aliases)
+    keys = index.products.selectExpr("match_key AS base", "match_key AS exact")
+    tried = derive(aliased.join(keys, "base", "left"), missed="IF(exact IS NULL, base, NULL)")
+    return closest_key(tried, "missed", index.spellings, index.rules.fuzzy_cutoff).selectExpr(
+        *aliased.columns,
+        "coalesce(exact, closest.key) AS match_key",
+        "IF(exact IS NULL, closest.score, 1D) AS score",
+        "IF(exact IS NULL, IF(closest IS NULL, 'none', 'fuzzy'), 'exact') AS method",
     )
 
 
