@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +16,12 @@ from scoopflow.plans.lifecycle.changes import KINDS, judge_changes, order_effect
 from scoopflow.plans.people import read_people
 from scoopflow.sources.store import Store
 from scoopflow.streaming.runner import start_stream
-from scoopflow.workspace import materialize, measure
+from scoopflow.workspace import concurrently, measure
 
 DELIVERY_HOURS = 72
+IDS_PER_PART = 2**20
 
+_ID_RANGE = {"lowest": "min(id_pedido)", "highest": "max(id_pedido)"}
 _IS_APPROVAL = "(kind = 'estado' AND estado <=> 'aprobado')"
 _COUNTED = {
     "n_changes": "true",
@@ -69,7 +72,7 @@ def track_order_status(
         )
 
     relevant = changes.where(f"kind IN ({literals(KINDS)})")
-    return _follow_orders(store, relevant, "current_status", "id_pedido", current_status, every)
+    return _follow_orders(store, relevant, "current_status", current_status, every)
 
 
 def watch_approvals(store: Store, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -77,7 +80,7 @@ def watch_approvals(store: Store, changes: DataFrame, every: str | None = None)
     relevant = changes.where(f"kind = 'entrega' OR {_IS_APPROVAL}")
     relevant = relevant.select("seq", "id_pedido", "kind", "changed_at")
     return _follow_orders(
-        store, relevant, "approval_waits", "seq", lambda history, _: _approval_waits(history), every
+        store, relevant, "approval_waits", lambda history, _: _approval_waits(history), every
     )
 
 
@@ -94,10 +97,11 @@ def approval_status(store: Store, now: datetime) -> DataFrame:
 def count_changes(store: Store, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``change_counts``: requested changes per branch and day, legal or not.
 
-    A copy may come any time later, so the stream remembers every ``seq`` and sets no watermark;
-    use the RocksDB state store for long histories.
+    A copy may come any time later, so the stream remembers every ``seq`` and sets no watermark.
+    They are kept on disk, in RocksDB.
     """
-    _create_once(store, "change_counts")
+    if "change_counts" not in store:
+        store.commit(create={"change_counts": _SCHEMAS["change_counts"]})
     branches = store["pedido"].where("id_suc IS NOT NULL").select("id_pedido", "id_suc")
 
     def add(batch: DataFrame, marks: Mapping[str, int]) -> None:
@@ -105,7 +109,8 @@ def count_changes(store: Store, changes: DataFrame, every: str | None = None) ->
             derive(batch, day="DATE(changed_at)").groupBy("id_pedido", "day"),
             **{name: f"count_if({condition})" for name, condition in _COUNTED.items()},
         )
-        new = materialize(per_order).join(branches, "id_pedido").drop("id_pedido")
+        per_order, ids = measure(per_order, **_ID_RANGE)
+        new = per_order.join(branches.where(_in_range(ids)), "id_pedido").drop("id_pedido")
         totals = summarize(
             store["change_counts"].unionByName(new).groupBy("id_suc", "day"),
             **{name: f"sum({name})" for name in _COUNTED},
@@ -119,33 +124,49 @@ def _follow_orders(
     store: Store,
     changes: DataFrame,
     table: str,
-    key: str,
     recompute: Callable[[DataFrame, str], DataFrame],
     every: str | None,
 ) -> StreamingQuery:
-    """Log each batch, and upsert what ``recompute`` makes of the history of the orders in it.
+    """Log each batch, and store what ``recompute`` makes of the history of the orders in it.
 
-    ``recompute`` also gets the batch's range of order ids as a condition. Ids grow with time, so
-    Parquet statistics then skip the old part of the log and of the order tables.
+    The table and the log are kept in parts by range of order id, and a batch rewrites only the
+    parts that it touches. ``recompute`` also gets the batch's range of ids as a condition. Ids
+    grow with time, so Parquet statistics then skip the old part of the order tables.
     """
-    _create_once(store, table)
-    log = f"{table}_log"
+    log, changes = f"{table}_log", changes.where("id_pedido IS NOT NULL")
+    if table not in store:
+        store.commit(create={table: _SCHEMAS[table], log: changes.schema.toDDL()})
+    part = f"id_pedido DIV {IDS_PER_PART}"
 
     def update(batch: DataFrame, marks: Mapping[str, int]) -> None:
-        batch, ids = measure(batch, lowest="min(id_pedido)", highest="max(id_pedido)")
-        if ids["lowest"] is None:
-            store.commit(marks=marks)
-            return
-        in_range = "id_pedido BETWEEN {lowest}L AND {highest}L".format(**ids)
-        history = batch
-        if log in store:
-            touched = lookup_table(batch.select("id_pedido").distinct())
-            earlier = store[log].where(in_range).join(touched, "id_pedido", "left_semi")
-            history = earlier.unionByName(batch)
-        changed = recompute(history, in_range)
-        store.commit(append={log: batch}, upsert={table: (changed, [key])}, marks=marks)
-
-    return start_stream(changes.where("id_pedido IS NOT NULL"), store, table, update, every)
+        batch, ids = measure(batch, **_ID_RANGE)
+        parts = [number for (number,) in batch.selectExpr(part).distinct().collect()]
+        touched = batch.select("id_pedido").distinct()
+        logged = store.read_parts(log, parts)
+        history = logged.join(lookup_table(touched), "id_pedido", "left_semi").unionByName(batch)
+        others = store.read_parts(table, parts).join(touched, "id_pedido", "left_anti")
+        contents = {
+            log: logged.unionByName(batch),
+            table: others.unionByName(recompute(history, _in_range(ids))).to(others.schema),
+        }
+        writes = (
+            partial(store.write_parts, name, _by_part(rows, part), part, superseded=parts)
+            for name, rows in contents.items()
+        )
+        store.commit(attach=dict(zip(contents, concurrently(store.spark, *writes))), marks=marks)
+
+    return start_stream(changes, store, table, update, every)
+
+
+def _by_part(rows: DataFrame, part: str) -> DataFrame:
+    """Bring each part's rows together, splitting large parts, so that it gets few files."""
+    return derive(rows, part=part).hint("rebalance", "part").drop("part")
+
+
+def _in_range(ids: Mapping[str, int | None]) -> str:
+    if ids["lowest"] is None:
+        return "false"
+    return "id_pedido BETWEEN {lowest}L AND {highest}L".format(**ids)
 
 
 def _approval_waits(history: DataFrame) -> DataFrame:
@@ -168,8 +189,3 @@ def _approval_waits(history: DataFrame) -> DataFrame:
         "IF(next.changed_at <= due_at, next.seq, NULL) AS delivery_seq",
         f"IF(next.changed_at <= due_at, {waited}, NULL) AS wait_hours",
     )
-
-
-def _create_once(store: Store, table: str) -> None:
-    if table not in store:
-        store.commit(create={table: _SCHEMAS[table]})

@@ -10,6 +10,14 @@ from scoopflow.sources.store import Store
 
 BatchHandler = Callable[[DataFrame, Mapping[str, int]], None]
 
+# A stream's state may outgrow any heap, so it lives on disk and is saved as a log of changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     stream: DataFrame, store: Store, name: str, handle: BatchHandler, every: str | None = None
@@ -35,4 +43,13 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    # A query takes its settings when it starts. Those that the caller has chosen are respected.
+    conf = stream.sparkSession.conf
+    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+    try:
+        for key in unset:
+            conf.set(key, STATE_SETTINGS[key])
+        return writer.trigger(**trigger).start()
+    finally:
+        for key in unset:
+            conf.unset(key)

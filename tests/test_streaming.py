@@ -1,5 +1,6 @@
 """Streams give the batch results, whatever the arrival order, and survive a repeated batch."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from scoopflow.streaming.files import clean_arriving_sheets, load_arriving_order
 from tests import awkward
 from tests.plain import Answers
 from tests.plain.values import NOW
-from tests.support import assert_same_rows, rows_of, unpack
+from tests.support import assert_same_rows, final_plan, rows_of, unpack
 
 
 class CrashingStore(Store):
@@ -45,7 +46,7 @@ def test_sheets_are_cleaned_once(store, awkward_dir, tmp_path):
     final = run_with_a_crash(
         store,
         halves(awkward.SHEETS, tmp_path),
-        lambda s: clean_arriving_sheets(s, str(tmp_path), index),
+        lambda s: clean_arriving_sheets(s, str(tmp_path), index, settle=timedelta(0)),
     )
     assert_same_rows(final["cleaned_sheets"], answers.clean_sheets())
     failed = [(name, status) for name, *_, status in answers.sheet_formats() if status != "ok"]
@@ -54,9 +55,8 @@ def test_sheets_are_cleaned_once(store, awkward_dir, tmp_path):
 
 def test_orders_are_loaded_once(store, awkward_dir, tmp_path):
     def run(target):
-        load_arriving_orders(
-            target, str(tmp_path), OrderLoader(target, target["name_lists"]), lambda: NOW
-        )
+        loader = OrderLoader(target, target["name_lists"])
+        load_arriving_orders(target, str(tmp_path), loader, lambda: NOW, settle=timedelta(0))
 
     answers = Answers(awkward_dir)
     stored = loaded_orders(run_with_a_crash(store, halves(awkward.ORDER_FILES, tmp_path), run))
@@ -67,6 +67,37 @@ def test_orders_are_loaded_once(store, awkward_dir, tmp_path):
     assert sorted(rows_of(stored.select("id_pedido"))) == [(o.id_pedido,) for o in answers.loaded]
 
 
+def test_uploads_in_progress_are_waited_for_and_later_edits_reported(store, tmp_path):
+    order, loader = awkward.ORDER_FILES["zzport_1.csv"], OrderLoader(store, store["name_lists"])
+    unpack({"zzport_a.csv": order, "_zzport_b.csv": order, "zzport_c.csv": ""}, tmp_path)
+    load_arriving_orders(store, str(tmp_path), loader)
+    assert store["order_sources"].count() == 1
+
+    (tmp_path / "_zzport_b.csv").rename(tmp_path / "zzport_b.csv")
+    unpack({"zzport_a.csv": order + "\n", "zzport_c.csv": order}, tmp_path)
+    load_arriving_orders(store, str(tmp_path), loader, settle=timedelta(0))
+    stored = loaded_orders(store).select("file_name", "n_lines")
+    assert_same_rows(stored, [(f"zzport_{letter}.csv", 2) for letter in "abc"])
+    assert rows_of(store["changed_files"].select("file_name")) == [("zzport_a.csv",)]
+
+
+def test_many_batches_leave_one_folder_per_range_of_orders(
+    spark, store, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(changes, "IDS_PER_PART", 100)
+    by_order = pq.read_table(Path(awkward_dir) / "order_changes.parquet").sort_by("id_pedido")
+    for n in range(6):
+        third = by_order.slice(n % 3 * (len(by_order) // 3 + 1), len(by_order) // 3 + 1)
+        pq.write_table(third[n // 3 :: 2], tmp_path / f"{n}.parquet")
+    arriving = changes.read_change_stream(spark, str(tmp_path), files_per_batch=1)
+    changes.track_order_status(store, arriving).awaitTermination()
+
+    status = store["current_status"]
+    assert_same_rows(status, Answers(awkward_dir).stream_order_lifecycle())
+    folders = {Path(file).parent for file in status.inputFiles()}
+    assert len(folders) == 3 and "Window" not in final_plan(status)
+
+
 @pytest.mark.parametrize(
     ("start", "result", "answer"),
     [
@@ -104,6 +135,7 @@ def test_a_running_stream_picks_up_new_files(spark, store, awkward_dir, tmp_path
     finally:
         query.stop()
     assert_same_rows(store["change_counts"], Answers(awkward_dir).stream_change_counts())
+    assert "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
 
 
 def test_a_stream_without_its_saved_progress_refuses_to_start(spark, store, tmp_path):
