@@ -7,81 +7,105 @@ for one key leaves its other key free for a later row, so verdicts depend on eac
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from scoopflow.functions.sql import derive, summarize
-from scoopflow.operators.balance import lookup_table
-from scoopflow.workspace import concurrently, measure, save_iteration
+from scoopflow.operators.balance import across_cores, lookup_table, split_heavy
+from scoopflow.operators.graph import connected_components
+from scoopflow.operators.ordered import number_rows
+from scoopflow.workspace import concurrently, measure, save_iteration, save_table
 
-# The most rows that are settled as a single range.
+# The most rows that are settled without first looking for independent groups among them.
 SINGLE_RANGE_ROWS = 20_000
+# The most rows of one group that a task holds.
+RANGE_ROWS = 1_000_000
 
 
 def first_come(rows: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
     """The rows that share none of their ``keys`` with an earlier accepted row.
 
-    ``order`` is distinct and not null; a null key never conflicts. Rows without a rival are
-    accepted outright. The others are cut into ranges of ``order``, and each range settles all
-    that does not hinge on an earlier range. What stays open goes into the next pass; the first
-    range always settles completely, so even one chain through all rows ends.
+    ``order`` is a distinct bigint and not null; a null key never conflicts. A row that is the first
+    on all its keys is accepted and its rivals are refused, which disposes of most hot keys. The
+    rest fall into groups that share no key, and all groups are settled side by side in one pass.
+    Only a group too large for a task is walked, one range after another.
     """
     columns = rows.columns
-    undecided, found = measure(rows, n_rows="count(*)")
-    n_undecided, accepted = found["n_rows"], []
-    while n_undecided > SINGLE_RANGE_ROWS:
-        marked = _with_first_rival(undecided, order, keys)
-        alone = derive(marked.where("first_rival IS NULL"), accepted="true")
-        contested = marked.where("first_rival IS NOT NULL").repartitionByRange(order)
-        verdicts, _ = save_iteration(alone.unionByName(_settle_ranges(contested, order, keys)))
-        winners = verdicts.where("accepted").select(columns)
-        accepted.append(winners)
-        undecided = verdicts.where("accepted IS NULL")
-        for key in keys:
-            taken = verdicts.where("accepted AND first_rival IS NOT NULL").select(key)
-            undecided = undecided.join(taken, key, "left_anti")
-        undecided, n_undecided = save_iteration(undecided.select(columns))
-    remainder = derive(undecided, first_rival=order).coalesce(1)
-    accepted.append(_settle_ranges(remainder, order, keys).where("accepted").select(columns))
-    return reduce(DataFrame.union, accepted)
-
-
-def _with_first_rival(rows: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    """Add the earliest ``order`` among the claims on any key that the row shares, else null."""
+    rows, found = measure(rows, n_rows="count(*)")
+    if found["n_rows"] <= SINGLE_RANGE_ROWS:
+        return _settle(rows.coalesce(1), order, keys)
+
+    codes = [f"_first_{key}" for key in keys]
+    marked = save_table(_with_first_claims(rows, order, keys))
+    leads = " AND ".join(f"coalesce({code} = {order}, true)" for code in codes)
+    leaders, contested = marked.where(leads), marked.where(f"NOT ({leads})")
+    contested, n_contested = save_iteration(_without_taken(contested, leaders, codes))
+
+    claimed = f"array_compact(array({', '.join(codes)}))"
+    components = connected_components(contested.selectExpr(f"{order} a", f"explode({claimed}) b"))
+    labelled = contested.join(components.toDF(order, "_group_id"), order, "left")
+    labelled = save_table(derive(labelled, _group_id=f"coalesce(_group_id, {order})"))
+    small, oversized = split_heavy(labelled, ["_group_id"], RANGE_ROWS)
+    by_group = across_cores(small, "_group_id", n_rows=n_contested)
+    accepted = [leaders, _settle(by_group, order, codes)]
+    if oversized is not None:
+        accepted += _walk(oversized, order, codes)
+    return reduce(DataFrame.union, (part.select(columns) for part in accepted))
+
+
+def _with_first_claims(rows: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+    """Add ``_first_<key>``: the earliest claim on each key's value, null if it has no rival."""
 
     def shared_values(key: str) -> DataFrame:
         claims = rows.where(f"{key} IS NOT NULL").groupBy(key)
-        counted = summarize(claims, n_claims="count(*)", first_claim=f"min({order})")
+        counted = summarize(claims, n_claims="count(*)", **{f"_first_{key}": f"min({order})"})
         return lookup_table(counted.where("n_claims > 1").drop("n_claims"))
 
+    marked = rows
     shared = concurrently(rows.sparkSession, *[partial(shared_values, key) for key in keys])
-    marked = derive(rows, first_rival="NULL")
     for key, values in zip(keys, shared):
-        joined = marked.join(values, key, "left")
-        marked = derive(joined, first_rival="least(first_rival, first_claim)").drop("first_claim")
+        marked = marked.join(values, key, "left")
     return marked
 
 
-def _settle_ranges(ranges: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``accepted``, which stays null where it depends on a row before the row's partition."""
+def _without_taken(rows: DataFrame, accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    for key in keys:
+        rows = rows.join(accepted.select(key), key, "left_anti")
+    return rows
+
+
+def _walk(rows: DataFrame, order: str, keys: Sequence[str]) -> list[DataFrame]:
+    """The winners of each range in turn. The rows are written once, and a step reads its own."""
+    numbered, n_rows = save_iteration(number_rows(rows, [order], "_turn"))
+    winners = []
+    for start in range(0, n_rows, RANGE_ROWS):
+        here = numbered.where(f"_turn > {start}L AND _turn <= {start + RANGE_ROWS}L")
+        if winners:
+            here = _without_taken(here, reduce(DataFrame.unionByName, winners), keys)
+        winners.append(save_table(_settle(here.repartition(1), order, keys)))
+    return winners
+
+
+def _settle(rows: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+    """The accepted rows of each partition, which must hold all of its rows' rivals."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, disputed, start = set(), set(), None
-        for batch in batches:
-            verdicts = []
-            for row in batch.select([order, *keys, "first_rival"]).to_pylist():
-                start = row[order] if start is None else start
-                claims = {(key, row[key]) for key in keys if row[key] is not None}
-                if claims & taken:
-                    verdicts.append(False)
-                elif row["first_rival"] < start or claims & disputed:
-                    verdicts.append(None)
-                    disputed |= claims
-                else:
-                    verdicts.append(True)
-                    taken |= claims
-            yield batch.append_column("accepted", pa.array(verdicts, pa.bool_()))
-
-    schema = StructType([*ranges.schema, StructField("accepted", BooleanType())])
-    return ranges.sortWithinPartitions(order).mapInArrow(settle, schema)
+        if not (batches := list(batches)):
+            return
+        table = pa.concat_batches(batches).sort_by(order)
+        n_rows, claims = len(table), []
+        for number, key in enumerate(keys):
+            codes = table[key].dictionary_encode().indices.fill_null(-1).to_numpy()
+            # Each null becomes a value of its own, and each key gets its own range of numbers.
+            own = np.where(codes < 0, n_rows + np.arange(n_rows), codes)
+            claims.append((own + 2 * n_rows * number).tolist())
+        taken, accepted = bytearray(2 * n_rows * len(keys)), np.zeros(n_rows, bool)
+        for row, values in enumerate(zip(*claims)):
+            if not any(map(taken.__getitem__, values)):
+                accepted[row] = True
+                for value in values:
+                    taken[value] = True
+        yield table.filter(accepted)
+
+    return rows.mapInArrow(settle, rows.schema)

@@ -9,17 +9,9 @@ from scoopflow.functions.sql import literal
 from scoopflow.functions.text import trimmed
 from scoopflow.model import INPUT_SCHEMAS, column_types
 from scoopflow.operators.ordered import number_rows
+from scoopflow.sources.csv_records import DIALECT, PLACE, read_records
 from scoopflow.workspace import materialize
 
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# With a null marker that no file uses, an empty cell is null and a quoted empty cell is empty text.
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
-
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The master product file; its id column may also be called ``ID``."""
@@ -62,7 +54,7 @@ def read_table(
     Any other missing column is an error unless ``optional``. A value that is not of its declared
     type becomes null.
     """
-    raw = spark.read.options(**_READ_OPTIONS, enforceSchema="false").csv(str(path))
+    raw = read_records(spark, str(path))
     headers = [name.strip() for name in raw.columns]
     sources = {
         (synonyms or {}).get(name, name): "`{}`".format(column.replace("`", "``"))
@@ -79,15 +71,13 @@ def read_table(
 
     if position in sources:
         return raw.selectExpr(*map(typed, types))
-    # A multi-line file is read by one task from top to bottom, so these ids follow its lines.
-    place = ["_metadata.file_path AS _file", "monotonically_increasing_id() AS _line"]
-    rows = materialize(raw.selectExpr(*map(typed, others), *place))
-    return number_rows(rows, ["_file", "_line"], position).select(*types)
+    rows = materialize(raw.selectExpr(*map(typed, others), *PLACE))
+    return number_rows(rows, PLACE, position).select(*types)
 
 
 def write_table(rows: DataFrame, folder: str) -> None:
     """Write a new folder of headered CSV files that ``read_table`` reads back unchanged."""
-    rows.write.options(**_DIALECT).csv(str(folder))
+    rows.write.options(**DIALECT).csv(str(folder))
 
 
 def require_columns(present: Collection[str], required: Sequence[str], source: str) -> None:

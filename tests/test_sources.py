@@ -1,5 +1,7 @@
 """The store, folders of files, CSV tables and the shared scratch folder."""
 
+import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -54,6 +56,18 @@ def test_a_failed_or_overtaken_commit_changes_no_table(spark, tmp_path):
     assert rows_of(Store(spark, str(tmp_path))["t"]) == [(1, "kept")]
 
 
+def test_a_transaction_publishes_all_its_commits_or_none(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(KeyError), store.transaction() as draft:
+        draft.commit(append={"t": pairs(spark, (1, "lost"))})
+        draft.read("absent")
+    with store.transaction() as draft:
+        draft.commit(append={"t": pairs(spark, (2, "kept"))})
+        draft.commit(append={"u": draft["t"]})
+    reopened = Store(spark, str(tmp_path))
+    assert reopened.version == 1 and rows_of(reopened["u"]) == [(2, "kept")]
+
+
 def test_a_store_can_be_moved(spark, tmp_path):
     Store(spark, str(tmp_path / "here")).commit(append={"t": pairs(spark, (1, "one"))})
     moved = (tmp_path / "here").rename(tmp_path / "there")
@@ -80,9 +94,9 @@ def test_a_folder_is_read_whole_without_its_subfolders(spark, tmp_path):
     folder = Path(unpack(wanted | {"other.CSV": b"5", "notes.txt": b"6"}, tmp_path / "in [x]"))
     for name in ("archive", "year=2024", "folder.csv"):
         unpack({"old.csv": b"7"}, folder / name)
-    assert dict(rows_of(read_files(spark, str(folder)).drop("modified_at"))) == wanted
+    assert dict(rows_of(read_files(spark, str(folder)).select("file_name", "content"))) == wanted
     assert rows_of(
-        read_files(spark, str(folder / "a.csv")).drop("modified_at")
+        read_files(spark, str(folder / "a.csv")).select("file_name", "content")
     ) == [("a.csv", b"1")]
 
 
@@ -100,6 +114,22 @@ def test_csv_tables_round_trip(spark, store, tmp_path):
         assert_same_rows(read(spark, tmp_path / table), rows_of(store[table]))
 
 
+@pytest.mark.parametrize(("inner", "line_end"), [("", "\n"), ("\n\r", "\r\n"), ("\r", "\r")])
+def test_a_csv_file_is_read_in_splits(spark, tmp_path, configure, as_if_large, inner, line_end):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    chance, path = random.Random(0), tmp_path / "large.csv"
+    cells = ("".join(chance.choices(f'ñ,"{inner}', k=chance.randint(1, 9))) for _ in range(400))
+    records = list(zip(cells, cells))
+    with path.open("w", newline="") as file:
+        file.write(f'a,b{line_end}{line_end}5" cone,x{line_end}')
+        csv.writer(file, lineterminator=line_end).writerows(records)
+    assert path.stat().st_size > 4 * 700
+    assert_same_rows(
+        csv_tables.read_table(spark, path, "n BIGINT, a STRING, b STRING"),
+        [(n, *record) for n, record in enumerate([('5" cone', "x"), *records], 1)],
+    )
+
+
 def test_a_catalog_file_is_read_by_header_and_numbered_by_line(spark, tmp_path):
     unpack(
         {
