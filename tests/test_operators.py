@@ -5,14 +5,18 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from scoopflow.operators import sets as set_operators
 from scoopflow.operators.balance import BROADCAST_SETTING, join_popular, lookup_table
 from scoopflow.operators.claims import first_come
 from scoopflow.operators.graph import chain_ends, connected_components
-from scoopflow.operators.ordered import number_rows, previous_value, running_total
-from scoopflow.operators.sets import Baskets, similarity_signatures
+from scoopflow.operators.ordered import exact_median, number_rows, previous_value, running_total
+from scoopflow.operators.sets import Baskets, similarity_signatures, thin_meetings
 from scoopflow.operators.spelling import closest_key, file_by_length, one_edit_links
+from scoopflow.plans.analytics.repeats import basket_visits
 from tests.plain.values import clusters, grouped, nearest, one_edit_apart
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
@@ -32,6 +36,11 @@ def test_rows_are_numbered_across_ranges(spark, chance, as_if_large):
     assert_same_rows(numbered, [(name, n) for n, name in enumerate(sorted(names), 2**40 + 1)])
 
 
+@pytest.mark.parametrize(("values", "median"), [([], None), ([9, 1, 1], 1), ([1, 9, 2, 1], 1.5)])
+def test_exact_medians(spark, values, median):
+    assert exact_median(frame(spark, enumerate(values), "n INT, value INT"), "value", "n") == median
+
+
 def test_running_values_of_huge_groups(spark, chance, as_if_large):
     keys = ["hot"] * 30 + [None] * 20 + [str(n) for n in range(40)]
     rows = [
@@ -119,6 +128,25 @@ def test_similar_sets_always_share_a_signature(spark, chance, threshold):
         assert any(meetings), (sets[n], sets[n + 1])
 
 
+def test_crowded_meetings_are_thinned_without_losing_a_pair(spark, chance, monkeypatch):
+    monkeypatch.setattr(set_operators, "CROWD", 30)
+    # These items all fall into one of two parts, so that every set shares the other, empty one.
+    one_sided = np.flatnonzero(pd.util.hash_array(np.arange(200)) % 2).tolist()
+    sets = [chance.sample(one_sided, 11) for _ in range(300)]
+    sets += [[*items[1:], 999] for items in sets[:100]]
+    table = frame(spark, enumerate(sets), "basket INT, items ARRAY<BIGINT>")
+    visits = basket_visits(table.selectExpr("*", "1 AS id_suc", "1 AS day"), Fraction(4, 5))
+
+    def compared(rows):
+        meetings = grouped(rows_of(rows), lambda row: row[0]).values()
+        return [[(a[1], b[1]) for a in met for b in met if a[2] and not b[2]] for met in meetings]
+
+    before, after = compared(visits), compared(thin_meetings(visits, table, Fraction(4, 5)))
+    assert max(map(len, after)) <= 15 * 15 < max(map(len, before)) / 100
+    pairs = {frozenset(pair) for meeting in after for pair in meeting}
+    assert all({n, 300 + n} in pairs for n in range(100))
+
+
 def test_popular_and_rare_keys_both_join(spark, as_if_large):
     rows = [(key,) for key in range(10) for _ in range(key * key)] + [(None,), (99,)]
     table = frame(spark, [(key, key * key) for key in range(10)], "key INT, uses INT")
