@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from scoopflow.operators import balance, claims, graph, ordered, replay, sets
+from scoopflow.plans.loading import history
 from scoopflow.plans.order_files import branches
 from scoopflow.session import get_session
 from scoopflow.sources.store import Store, rehearsal
@@ -75,7 +76,29 @@ def as_if_large(monkeypatch, configure) -> None:
     monkeypatch.setattr(balance, "POPULAR_KEYS", 3)
     monkeypatch.setattr(branches, "INLINED_RULES", 0)
     monkeypatch.setattr(claims, "SINGLE_RANGE_ROWS", 5)
+    monkeypatch.setattr(claims, "RANGE_ROWS", 30)
+    monkeypatch.setattr(history, "HOT_ORDER_LINES", 7)
     monkeypatch.setattr(graph, "SINGLE_TASK_EDGES", 20)
     monkeypatch.setattr(ordered, "WINDOW_ROWS", 6)
     monkeypatch.setattr(replay, "BLOCK_EVENTS", 7)
+    monkeypatch.setattr(sets, "CROWD", 20)
     monkeypatch.setattr(sets, "BLOCK_BASKETS", 30)
+
+
+@pytest.fixture
+def saved_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed or written, which a result's own plan leaves out."""
+    plans = []
+
+    def record(owner: type, method: str, rows_of: Callable) -> None:
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans

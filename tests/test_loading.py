@@ -1,10 +1,12 @@
 """What the loads write, and that repeating or interrupting them does no harm."""
 
+import os
 from collections import Counter
 from datetime import date
 
 import pytest
 
+from scoopflow.functions.sql import derive
 from scoopflow.model import ROLES, STORE_SCHEMAS, RuleViolation
 from scoopflow.plans.definitions import plain_sql
 from scoopflow.plans.integrity import queries as checks
@@ -107,7 +109,7 @@ def test_an_order_load_survives_a_stop_between_headers_and_lines(spark, store, a
     )
     assert_same_rows(stored, [(o.file_name, o.id_pedido, None, *o.size) for o in answers.loaded])
     refused = [(o.file_name, o.outcome, o.id_suc) for o in answers.orders if o.outcome != "loaded"]
-    assert_same_rows(restarted["rejected_files"], refused)
+    assert_same_rows(restarted["rejected_files"].select("file_name", "reason", "id_suc"), refused)
     reasons = {reason for (reason,) in rows_of(restarted["rejected_items"].select("reason"))}
     assert reasons == {"unknown_category", "unknown_product", "bad_quantity"}
 
@@ -180,6 +182,45 @@ def test_history_is_split_into_loaded_and_rejected_rows(spark, store):
         assert target[table].count() + n_rejected == store[table].count()
 
 
+def test_an_import_keeps_stored_orders_and_can_be_repeated(spark, store, awkward_dir):
+    given = Store(spark, awkward_dir)
+    checked = history.check_history(given, NOW)
+    sound = {name: rows_of(rows) for name, rows in checked.loaded().items()}
+    same, taken = sorted(row[0] for row in sound["entrega"])[:2]
+    both = given["pedido"].where(f"id_pedido IN ({same}, {taken})")
+    store.commit(
+        replace={
+            "pedido": derive(both, id_suc=f"IF(id_pedido = {taken}, NULL, id_suc)"),
+            "contiene": frame(spark, [(same, 9001, 77), (taken, 1, 1)], "contiene"),
+            "entrega": given["entrega"].limit(0),
+        }
+    )
+    before = {name: rows_of(store[name]) for name in sound}
+    for _ in range(2):
+        summary = {row[:2]: row[2] for row in rows_of(history.import_history(store, checked))}
+        for name, keys in history.PRIMARY_KEYS.items():
+            rows = [row for row in sound[name] if row[0] != taken] + before[name]
+            assert_same_rows(store[name], {row[: len(keys)]: row for row in rows}.values())
+            refused = store[f"rejected_{name}"].where("reason = 'id_taken'")
+            assert summary[name, "id_taken"] == refused.count() > 0
+    assert summary["pedido", "already_stored"] == len(sound["pedido"]) - 1
+
+
+def test_a_rerun_opens_no_loaded_file_and_reports_changed_ones(store, tmp_path):
+    order = awkward.ORDER_FILES["zzport_1.csv"]
+    folder = unpack({f"zzport_{letter}.csv": order for letter in "abc"}, tmp_path)
+    loader = OrderLoader(store, store["name_lists"])
+    assert loader.load_folder(folder, NOW).n_orders == 3
+
+    # The first file keeps its time and length, so its new bytes would show only if it were opened.
+    stamp = (tmp_path / "zzport_a.csv").stat().st_mtime_ns
+    unpack({f"zzport_{letter}.csv": order.swapcase() for letter in "ab"}, tmp_path)
+    unpack({f"zzport_{letter}.csv": order for letter in "cd"}, tmp_path)
+    os.utime(tmp_path / "zzport_a.csv", ns=(stamp, stamp))
+    assert loader.load_folder(folder, NOW).n_orders == 1
+    assert rows_of(store["changed_files"].select("file_name")) == [("zzport_b.csv",)]
+
+
 def test_publishing_completes_a_half_filled_database(spark, store, awkward_dir):
     tables = history.check_history(store, NOW).loaded()
     half = {name: rows.where("id_pedido % 2 = 0") for name, rows in tables.items()}

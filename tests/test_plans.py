@@ -43,3 +43,19 @@ def test_filters_and_columns_reach_the_scans(plan_of):
     plan = plan_of("top_products_per_branch")
     assert "GreaterThan(cantidad,0)" in plan
     assert "<id_pedido:bigint,estado:string,fecha_emision:timestamp_ntz,id_suc:bigint>" in plan
+
+
+def test_imported_lines_are_shuffled_and_written_once(plan_of, saved_plans):
+    plan_of("import_order_history")
+    (plan,) = [plan for plan in saved_plans if "cantidad" in plan]
+    above_the_lines = plan[: plan.index("FileScan")]
+    assert above_the_lines.count("Exchange") == 1 and "cantidad" in plan.split("FileScan")[1][:99]
+
+
+def test_reports_save_nothing_that_they_do_not_read(plan_of, saved_plans):
+    assert plan_of("sheets_left_out").count("ArrowEvalPython [split(") == 1 and not saved_plans
+
+
+@pytest.mark.parametrize("name", ["branch_daily_demand", "near_duplicate_orders"])
+def test_the_steps_before_the_last_are_scalable_too(plan_of, saved_plans, name):
+    assert not re.search(UNSCALABLE, plan_of(name) + "".join(saved_plans))
