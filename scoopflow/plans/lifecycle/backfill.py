@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import literal
 from scoopflow.operators.balance import lookup_table
-from scoopflow.plans.people import branch_staff, default_supplier, ensure_supplier, read_people
+from scoopflow.plans.people import branch_staff, default_supplier, placeholder_snapshot, read_people
 from scoopflow.sources.store import Store
 from scoopflow.workspace import materialize
 
@@ -16,7 +16,6 @@ def backfill(store: Store, now: datetime) -> DataFrame:
 
     An order whose branch has no active employee gets none and is reported as ``no_receiver``.
     """
-    ensure_supplier(store)
     people = read_people(store)
     delivered = store["pedido"].where("estado = 'entregado'")
     lacking = delivered.join(store.read_or_empty("entrega"), "id_pedido", "left_anti")
@@ -30,5 +29,6 @@ def backfill(store: Store, now: datetime) -> DataFrame:
             f"IF(employee IS NULL, NULL, {literal(now)}) AS fecha_recepcion",
         )
     )
-    store.commit(append={"entrega": judged.where("outcome = 'created'").drop("outcome")})
+    created = judged.where("outcome = 'created'").drop("outcome")
+    store.commit(append={"entrega": created}, replace=placeholder_snapshot(store))
     return judged

@@ -12,6 +12,7 @@ from scoopflow.plans.lifecycle.changes import (
     order_overview,
     status_history,
 )
+from scoopflow.plans.lifecycle.corrections import apply_corrections
 from scoopflow.plans.people import read_people
 from scoopflow.sources.store import rehearsal
 from scoopflow.workspace import materialize
@@ -38,6 +39,12 @@ def register_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("seq", "id_pedido", "outcome", "estado_after")
 
 
+def correct_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take further deliveries of an order as corrections to the first; the verdict on each."""
+    store = rehearsal(spark, data_dir)
+    return apply_corrections(store, store["order_changes"])
+
+
 def backfill_deliveries(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
 ) -> DataFrame:

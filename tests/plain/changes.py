@@ -111,6 +111,25 @@ class ChangeAnswers(Tables):
     def register_deliveries(self):
         return [verdict[:-1] for verdict in self.replayed("entrega")[1]]
 
+    def corrected(self) -> tuple[dict, dict, list[tuple]]:
+        """The statuses and deliveries at the end, and the verdicts on the corrections."""
+        deliveries = {e.id_pedido: tuple(vars(e).values())[1:] for e in self.entrega}
+        orders = {order.id_pedido: Record(**vars(order), delivery=None) for order in self.pedido}
+        verdicts = []
+        for c in (change for change in self.changes if change.kind == "entrega"):
+            order, is_correction = orders.get(c.id_pedido), c.id_pedido in deliveries
+            outcome = self.delivery_verdict(order, c).replace("applied", "corrected")
+            if outcome == "corrected":
+                order.estado = "entregado"
+                deliveries[c.id_pedido] = c.dni_proveedor, c.dni_empleado, c.changed_at
+            if is_correction:
+                after = *deliveries[c.id_pedido], order and order.estado
+                verdicts.append((c.seq, c.id_pedido, outcome, *after))
+        return {key: order.estado for key, order in orders.items()}, deliveries, verdicts
+
+    def correct_deliveries(self):
+        return self.corrected()[2]
+
     def apply_order_changes(self):
         for o in self.replayed("estado", "entrega")[0]:
             yield o.id_pedido, o.estado, o.dni_admin, *o.delivery, *o.counts

@@ -7,12 +7,14 @@ import pytest
 
 from scoopflow.model import STATUSES, RuleViolation
 from scoopflow.operators import replay
+from scoopflow.plans.integrity.foreign_keys import PARENTS, key_uses
 from scoopflow.plans.lifecycle.backfill import backfill
 from scoopflow.plans.lifecycle.changes import apply_changes, judge_changes, order_overview
+from scoopflow.plans.lifecycle.corrections import apply_corrections
 from scoopflow.sources.store import Store
 from tests import awkward
 from tests.plain import Answers
-from tests.plain.values import NOW
+from tests.plain.values import NOW, PLACEHOLDER
 from tests.support import assert_same_rows, rows_of, write_tables
 
 VERDICT = ["seq", "id_pedido", "outcome", "estado_after", "dni_admin_after"]
@@ -79,3 +81,26 @@ def test_a_second_backfill_creates_nothing(store):
     created = rows_of(backfill(store, NOW).where("outcome = 'created'").drop("outcome"))
     assert created and backfill(store, NOW).where("outcome = 'created'").isEmpty()
     assert_same_rows(store["entrega"], before + created)
+
+
+def test_deliveries_made_without_a_supplier_leave_no_orphan(store):
+    store.commit(replace={"usuario": store["usuario"].where("NOT es_proveedor")})
+    orphans = set(rows_of(key_uses(store, PARENTS, orphans=True).drop("n_rows")))
+    apply_changes(store, store["order_changes"])
+    assert not store["entrega"].where(f"dni_proveedor = '{PLACEHOLDER}'").isEmpty()
+    assert set(rows_of(key_uses(store, PARENTS, orphans=True).drop("n_rows"))) <= orphans
+
+
+def test_corrections_are_stored_once_or_in_strict_mode_not_at_all(store, awkward_dir):
+    changes, version = store["order_changes"], store.version
+    with pytest.raises(RuleViolation):
+        apply_corrections(store, changes, strict=True)
+    assert store.version == version
+
+    apply_corrections(store, changes)
+    assert apply_corrections(store, changes).isEmpty()
+    statuses, deliveries, verdicts = Answers(awkward_dir).corrected()
+    assert_same_rows(store["pedido"].select("id_pedido", "estado"), statuses.items())
+    assert_same_rows(store["entrega"], [(key, *values) for key, values in deliveries.items()])
+    rejected = [verdict[:3] for verdict in verdicts if verdict[2] != "corrected"]
+    assert_same_rows(store["rejected_corrections"].select("seq", "id_pedido", "reason"), rejected)
