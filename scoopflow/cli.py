@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +12,13 @@ from scoopflow.model import INPUT_SCHEMAS
 from scoopflow.plans.analytics.documents import order_documents, write_documents
 from scoopflow.plans.lifecycle.backfill import backfill
 from scoopflow.plans.lifecycle.changes import apply_changes
+from scoopflow.plans.lifecycle.corrections import apply_corrections
 from scoopflow.plans.loading.history import HISTORY_TABLES, check_history, import_history
 from scoopflow.plans.loading.orders import MODES, OrderLoader
 from scoopflow.plans.loading.publishing import publish_orders
 from scoopflow.plans.loading.rebuild import REBUILD_MODES, Inputs, rebuild
 from scoopflow.plans.loading.sample_roster import invent_roster, write_roster
-from scoopflow.plans.maintenance import deletes, moves, rekeys
+from scoopflow.plans.maintenance import batch, deletes, leavers, moves, rekeys
 from scoopflow.plans.products import read_products
 from scoopflow.plans.registry import named_queries
 from scoopflow.plans.sheets.cleaning import clean_file, clean_folder
@@ -28,7 +29,7 @@ from scoopflow.sources.database import Database
 from scoopflow.sources.files import read_files
 from scoopflow.sources.store import Store
 from scoopflow.streaming import changes
-from scoopflow.streaming.files import clean_arriving_sheets, load_arriving_orders
+from scoopflow.streaming.files import SETTLE_TIME, clean_arriving_sheets, load_arriving_orders
 
 MAINTENANCE_JOBS = {
     "delete-unreferenced": deletes.delete_unreferenced,
@@ -38,6 +39,7 @@ MAINTENANCE_JOBS = {
     "rekey-ids": rekeys.rekey_ids,
     "reassign-orders": moves.reassign,
     "transfer-people": moves.transfer,
+    "all": batch.apply_batch,
 }
 CHANGE_STREAMS = {
     "status": changes.track_order_status,
@@ -73,6 +75,11 @@ _ARGUMENTS = {
     "--every": {
         "help": "keep running at this interval, such as '1 minute'; else catch up and stop"
     },
+    "--settle": {
+        "type": lambda seconds: timedelta(seconds=float(seconds)),
+        "default": SETTLE_TIME,
+        "help": "seconds for which an empty or hidden file must stay unchanged to be taken",
+    },
     "--save": {"help": "a new folder for the whole result as Parquet; else its start is shown"},
 }
 
@@ -106,13 +113,15 @@ def _parser() -> argparse.ArgumentParser:
     add("load-orders", _load_orders, f"{loading} --now --save")
     add("import-history", _import_history, "source --store --strict --now --save")
     add("apply-changes", _apply_changes, "source --store --strict --save")
+    add("correct-deliveries", _correct_deliveries, "source --store --strict --save")
     add("backfill", _backfill, "--store --now --save")
-    add("maintain", _maintain, "job source --store --save")
+    add("maintain", _maintain, "job source --store --strict --save")
+    add("deactivate-leavers", _deactivate_leavers, "source --store --save")
     add("publish", _publish, "url --store --now --save")
     add("export", _export, "out --store")
     add("invent-roster", _invent_roster, "out --branches --seed --now")
-    add("watch-sheets", _watch_sheets, "source --store --products --aliases --every")
-    add("watch-orders", _watch_orders, f"{loading} --every")
+    add("watch-sheets", _watch_sheets, "source --store --products --aliases --every --settle")
+    add("watch-orders", _watch_orders, f"{loading} --every --settle")
     add("watch-changes", _watch_changes, "stream source --store --every")
     add("compact", _compact, "tables --store")
     add("query", _query, "name --store --now --save")
@@ -144,11 +153,11 @@ def _rebuild(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _load_orders(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load the order files of a folder that are not yet in the store."""
     loader = _loader(Store(spark, arguments.store), arguments)
-    return loader.load(read_files(spark, arguments.source), _now(arguments)).report()
+    return loader.load_folder(arguments.source, _now(arguments)).report()
 
 
 def _import_history(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Make a folder's pedido, contiene and entrega Parquet tables the store's, less bad rows."""
+    """Append the sound, new rows of a folder's pedido, contiene and entrega Parquet tables."""
     store = Store(spark, arguments.store)
     history = {
         name: spark.read.parquet(f"{arguments.source}/{name}.parquet") for name in HISTORY_TABLES
@@ -158,19 +167,32 @@ def _import_history(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _apply_changes(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Apply a Parquet table of status changes and deliveries."""
-    requested = spark.read.schema(INPUT_SCHEMAS["order_changes"]).parquet(arguments.source)
+    requested = _source(spark, arguments, "order_changes")
     return apply_changes(Store(spark, arguments.store), requested, strict=arguments.strict)
 
 
+def _correct_deliveries(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Apply the deliveries of a Parquet table of changes, correcting those already recorded."""
+    requested = _source(spark, arguments, "order_changes")
+    return apply_corrections(Store(spark, arguments.store), requested, arguments.strict)
+
+
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Create the delivery records that delivered orders lack."""
     return backfill(Store(spark, arguments.store), _now(arguments))
 
 
 def _maintain(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Carry out one sort of request from a Parquet table of deletes, key changes and moves."""
-    requests = spark.read.schema(INPUT_SCHEMAS["maintenance_requests"]).parquet(arguments.source)
-    return MAINTENANCE_JOBS[arguments.job](Store(spark, arguments.store), requests)
+    """Carry out one sort, or all, of a Parquet table's deletes, key changes and moves."""
+    requests = _source(spark, arguments, "maintenance_requests")
+    job = MAINTENANCE_JOBS[arguments.job]
+    return job(Store(spark, arguments.store), requests, arguments.strict)
+
+
+def _deactivate_leavers(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Deactivate the people whose requested deletion their orders or deliveries block."""
+    requests = _source(spark, arguments, "maintenance_requests")
+    return leavers.deactivate(Store(spark, arguments.store), requests)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -196,13 +218,18 @@ def _invent_roster(spark: SparkSession, arguments: Arguments) -> None:
 def _watch_sheets(spark: SparkSession, arguments: Arguments) -> None:
     """Clean sheets into the store as they arrive in a folder."""
     store, index = Store(spark, arguments.store), _index(spark, arguments)
-    clean_arriving_sheets(store, arguments.source, index, every=arguments.every)
+    clean_arriving_sheets(
+        store, arguments.source, index, every=arguments.every, settle=arguments.settle
+    )
 
 
 def _watch_orders(spark: SparkSession, arguments: Arguments) -> None:
     """Load order files as they arrive in a folder."""
     store = Store(spark, arguments.store)
-    load_arriving_orders(store, arguments.source, _loader(store, arguments), every=arguments.every)
+    loader = _loader(store, arguments)
+    load_arriving_orders(
+        store, arguments.source, loader, every=arguments.every, settle=arguments.settle
+    )
 
 
 def _watch_changes(spark: SparkSession, arguments: Arguments) -> None:
@@ -224,6 +251,10 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return query(spark, arguments.store, **timed)
 
 
+def _source(spark: SparkSession, arguments: Arguments, table: str) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(arguments.source)
+
+
 def _index(spark: SparkSession, arguments: Arguments) -> CatalogIndex:
     _require(arguments, "products")
     catalog = csv_tables.read_catalog(spark, arguments.products)

@@ -1,4 +1,7 @@
-"""Deletes that other rows restrict, and deletes that take their dependants along."""
+"""Deletes that other rows restrict, and deletes that take their dependants along.
+
+A ``strict`` run raises ``RefusedRequests`` before it writes if any request is blocked.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from scoopflow.functions.text import trimmed
 from scoopflow.model import ROLES
 from scoopflow.operators.balance import lookup_table
 from scoopflow.plans.integrity.foreign_keys import existing_keys, key_uses
+from scoopflow.plans.maintenance.refusals import fail_on, refusals
 from scoopflow.plans.people import people_snapshot, read_people
 from scoopflow.sources.store import Store
 
@@ -23,7 +27,7 @@ _RESTRICTED_PARENTS = ("sucursal", "producto", "categoria", "familia", *ROLES)
 _TARGET = ["parent", "key"]
 
 
-def delete_unreferenced(store: Store, requests: DataFrame) -> DataFrame:
+def delete_unreferenced(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Delete the requested branches, products, categories, families and roles that are unused.
 
     Each request is judged alone against the stored tables: ``not_found``, ``blocked`` or
@@ -41,17 +45,23 @@ def delete_unreferenced(store: Store, requests: DataFrame) -> DataFrame:
     targets = lookup_table(
         summarize(referred.groupBy(_TARGET), n_references="coalesce(sum(n_rows), 0)")
     )
-    store.commit(replace=_without(store, targets.where("n_references = 0")))
-    return asked.join(targets, _TARGET, "left").selectExpr(
+    report = asked.join(targets, _TARGET, "left").selectExpr(
         "request_id",
         "kind",
         f"{_outcome('n_references IS NOT NULL')} AS outcome",
         "coalesce(n_references, 0) AS n_references",
     )
+    if strict:
+        fail_on(refusals(report, requests))
+    store.commit(replace=_without(store, targets.where("n_references = 0")))
+    return report
 
 
-def delete_orders(store: Store, requests: DataFrame) -> DataFrame:
-    """Delete the requested orders with their lines and deliveries; count what went with each."""
+def delete_orders(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
+    """Delete the requested orders with their lines and deliveries; count what went with each.
+
+    Nothing can block an order's deletion, so a ``strict`` run is like any other.
+    """
     asked = requests.where("kind = 'delete_order' AND id_pedido IS NOT NULL")
     report = summarize(asked.groupBy("id_pedido"), n_requests="count(*)")
     tables = {name: store[name] for name in ("pedido", "contiene", "entrega")}
@@ -69,8 +79,18 @@ def delete_orders(store: Store, requests: DataFrame) -> DataFrame:
     return report.fillna({"outcome": "not_found", "n_lines": 0, "n_deliveries": 0})
 
 
-def delete_people(store: Store, requests: DataFrame) -> DataFrame:
+def delete_people(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Delete people with their roles, unless an order or delivery names them in one of those."""
+    judged = judge_departures(store, requests)
+    if strict:
+        fail_on(refusals(judged, requests.where("kind = 'delete_person'")))
+    remaining = read_people(store).join(judged.where("outcome = 'deleted'"), "dni", "left_anti")
+    store.commit(replace=people_snapshot(store, remaining))
+    return judged
+
+
+def judge_departures(store: Store, requests: DataFrame) -> DataFrame:
+    """What ``delete_people`` would do with each requested ``dni``."""
     people = read_people(store)
     asked = requests.where("kind = 'delete_person' AND dni IS NOT NULL").select("dni").distinct()
     mentions = summarize(
@@ -82,7 +102,7 @@ def delete_people(store: Store, requests: DataFrame) -> DataFrame:
         asked.join(people, "dni", "left").join(mentions, "dni", "left"), n_references=through_roles
     )
     n_roles = " + ".join(f"INT(es_{role})" for role in ROLES)
-    judged = lookup_table(
+    return lookup_table(
         derive(counted, outcome=_outcome("es_empleado IS NOT NULL")).selectExpr(
             "dni",
             "outcome",
@@ -90,9 +110,6 @@ def delete_people(store: Store, requests: DataFrame) -> DataFrame:
             f"IF(outcome = 'deleted', {n_roles}, 0) AS n_roles_removed",
         )
     )
-    remaining = people.join(judged.where("outcome = 'deleted'"), "dni", "left_anti")
-    store.commit(replace=people_snapshot(store, remaining))
-    return judged
 
 
 def _outcome(exists: str) -> str:

@@ -1,7 +1,8 @@
 """Moving orders and people between branches, one request after another.
 
 Whether a request is allowed does not depend on earlier ones, so the value at any moment is simply
-that of the latest allowed request before it.
+that of the latest allowed request before it. A ``strict`` run raises ``RefusedRequests`` before it
+writes if any request is refused.
 """
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame
 from scoopflow.functions.sql import derive, summarize
 from scoopflow.operators.balance import lookup_table, rows_named_by
 from scoopflow.operators.ordered import previous_value
+from scoopflow.plans.maintenance.refusals import fail_on, refusals
 from scoopflow.plans.people import ACTIVE_ADMIN, ACTIVE_MANAGER, head_office, read_people
 from scoopflow.sources.store import Store
 from scoopflow.workspace import materialize
 
 
-def reassign(store: Store, requests: DataFrame) -> DataFrame:
+def reassign(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Give orders another branch and issuer under the role rules; each request's result."""
     orders, people = store["pedido"], read_people(store)
     managers = people.where(ACTIVE_MANAGER).selectExpr(
@@ -40,6 +42,8 @@ def reassign(store: Store, requests: DataFrame) -> DataFrame:
     judged = derive(
         _in_sequence(asked, "id_pedido", wanted, refusal), outcome="coalesce(refusal, 'applied')"
     )
+    if strict:
+        fail_on(refusals(judged.select("request_id", "outcome"), requests))
     rejected = judged.where("refusal IS NOT NULL")
     store.commit(
         replace={
@@ -57,7 +61,7 @@ def reassign(store: Store, requests: DataFrame) -> DataFrame:
     )
 
 
-def transfer(store: Store, requests: DataFrame) -> DataFrame:
+def transfer(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Move people, keeping administrators and suppliers at head office; each request's result."""
     stored = read_people(store).selectExpr(
         "dni", "es_administrador", "es_proveedor", "struct(id_suc) AS stored"
@@ -78,6 +82,8 @@ def transfer(store: Store, requests: DataFrame) -> DataFrame:
         _in_sequence(asked, "dni", "struct(new_id_suc AS id_suc)", refusal),
         outcome="IF(before = wanted, 'unchanged', coalesce(refusal, 'moved'))",
     )
+    if strict:
+        fail_on(refusals(judged.select("request_id", "outcome"), requests))
     rejected = judged.where("outcome NOT IN ('moved', 'unchanged')")
     store.commit(
         replace={

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopflow.plans.maintenance import deletes, identities, moves, rekeys
+from scoopflow.plans.maintenance import batch, deletes, identities, leavers, moves, rekeys
 from scoopflow.sources.store import Store, rehearsal
 
 
@@ -43,6 +43,17 @@ def rekey_ids_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rehearse(rekeys.rekey_ids, spark, data_dir)
 
 
+def deactivate_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deactivate those who cannot be deleted; the open orders and branches that each leaves."""
+    return _rehearse(leavers.deactivate, spark, data_dir)
+
+
+def apply_maintenance_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try all requests as one strict batch, then those it did not refuse; the effect per table."""
+    store = Store(spark, data_dir)
+    return batch.rehearse_batch(store, store["maintenance_requests"])
+
+
 def follow_dni_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected id with the latest one that its corrections lead to, if they ever end."""
     return identities.latest_ids(Store(spark, data_dir)["maintenance_requests"])

@@ -1,6 +1,7 @@
 """Key changes that reach every row referring to the key.
 
-A batch is one simultaneous mapping judged against the stored keys, so changes never chain.
+A batch is one simultaneous mapping judged against the stored keys, so changes never chain. A
+``strict`` run raises ``RefusedRequests`` before it writes if any request is refused.
 """
 
 from collections.abc import Collection
@@ -13,6 +14,7 @@ from scoopflow.model import ROLES, RuleViolation
 from scoopflow.operators.balance import lookup_table, rows_named_by
 from scoopflow.plans.integrity.constraints import repeated_keys
 from scoopflow.plans.integrity.foreign_keys import FOREIGN_KEYS, key_uses, parent_keys
+from scoopflow.plans.maintenance.refusals import fail_on, refusals
 from scoopflow.plans.people import read_people
 from scoopflow.sources.store import Store
 from scoopflow.workspace import concurrently, materialize
@@ -39,13 +41,15 @@ _REWRITTEN_DNI = {
 }
 
 
-def rekey_people(store: Store, requests: DataFrame) -> DataFrame:
+def rekey_people(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Change a dni in its roles, orders and deliveries; count what each request rewrote."""
     asked = requests.where("kind = 'rekey_person'")
     judged = _judge(
         asked.selectExpr("request_id", "kind", "dni AS old_key", "new_dni AS new_key"),
         store["usuario"].selectExpr("'rekey_person' AS kind", "dni AS key"),
     )
+    if strict:
+        fail_on(refusals(judged, requests))
     applied = judged.where("outcome = 'applied'")
     columns = [(table, "dni") for table in ("usuario", *ROLES) if table in store]
     columns += [(link.table, link.column) for link in FOREIGN_KEYS if link.parent in ROLES]
@@ -74,7 +78,7 @@ def rekey_people(store: Store, requests: DataFrame) -> DataFrame:
     return judged.select("request_id", "outcome").join(rewritten, "request_id", "left").fillna(0)
 
 
-def rekey_ids(store: Store, requests: DataFrame) -> DataFrame:
+def rekey_ids(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Renumber orders, products and branches everywhere; count the child rows of each request."""
 
     def by_kind(template: str) -> str:
@@ -95,6 +99,8 @@ def rekey_ids(store: Store, requests: DataFrame) -> DataFrame:
         for kind, (parent, _) in ID_KINDS.items()
     ]
     judged = _judge(asked, reduce(DataFrame.union, stored))
+    if strict:
+        fail_on(refusals(judged, requests))
     applied = judged.where("outcome = 'applied'")
 
     rewrites = []

@@ -3,9 +3,9 @@
 A method named like a query returns that query's rows as tuples.
 """
 
-from tests.plain.changes import ChangeAnswers
 from tests.plain.loads import LoadAnswers
+from tests.plain.maintenance import MaintenanceAnswers
 
 
-class Answers(LoadAnswers, ChangeAnswers):
+class Answers(LoadAnswers, MaintenanceAnswers):
     """All of them, over the tables of one folder."""
