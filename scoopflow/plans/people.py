@@ -84,7 +84,9 @@ def placeholder_snapshot(store: Store, deliveries: DataFrame | None = None) -> d
     There are none if somebody is a supplier already, or if no new ``deliveries`` need one.
     """
     people = read_people(store)
-    if not people.where("es_proveedor").isEmpty() or deliveries and deliveries.isEmpty():
+    if not people.where("es_proveedor").isEmpty():
+        return {}
+    if deliveries is not None and deliveries.isEmpty():
         return {}
     placeholder = derive(
         store.spark.range(1).select(head_office(store.read_or_empty("sucursal")).alias("id_suc")),

@@ -176,8 +176,9 @@ def _with_roles(profiles: DataFrame) -> DataFrame:
             max(IF({open_column}, col_no, NULL)) {_PANEL})""",
         first_stock=f"min(IF({open_column} OR endswith(caption, 'stock'), col_no, NULL)) {_PANEL}",
     )
-    # Amounts to send often slip into the blank column before their own.
-    slipped = "col_no = send_col - 1 AND col_no > first_stock AND n_with_next = 0"
+    # Some amounts to send slip into the blank column before their own, which then stays empty.
+    slipped = f"""col_no = send_col - 1 AND col_no > first_stock AND 2 * n_with_next < n_amounts
+        AND n_amounts <= max(IF(col_no = send_col, n_amounts, 0)) {_PANEL}"""
     verdict = f"""CASE
         WHEN is_name THEN array('name', 'products')
         WHEN caption IS NOT NULL THEN array(caption, 'caption')
