@@ -96,13 +96,17 @@ class Pages:
         title_place = forest.best(titles * forest.sum_up(prose))
         title = titles & (place == title_place)
 
-        beside_title = forest.sum_up(prose * (forest.sum_down(title) == 0))
-        roomy = (forest.sum_up(title) > 0) & ((beside_title >= _LEAST_BODY) | article)
+        # A title shows how much furniture may stand around the article; more is doubly suspect.
+        as_open = ~title[title_place] | (wrapped <= wrapped[title_place])
+        beside_title = forest.sum_up(prose * as_open * (forest.sum_down(title) == 0))
+        enough = beside_title >= np.minimum(_LEAST_BODY, forest.at_root(beside_title))
+        roomy = (forest.sum_up(title) > 0) & (enough | article)
         titled = roomy & (forest.sum_children(roomy) == 0)
 
         flow = self.is_kind(*_FLOW_KINDS)
         direct_prose = forest.sum_children(forest.sum_up(prose) * flow) * ~flow
-        body_place = forest.best(direct_prose * (1 + 4 * forest.sum_down(titled)))
+        favour = np.where(as_open, 1 + 4 * forest.sum_down(titled), _FURNITURE_WEIGHT)
+        body_place = forest.best(direct_prose * favour)
 
         columns = [place < title_place, place < body_place, forest.sum_up(title) > 0]
         columns += [wrapped > 0, wrapped > wrapped[body_place], wrapped <= wrapped[body_place]]

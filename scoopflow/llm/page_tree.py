@@ -129,6 +129,8 @@ class _TreeBuilder:
             self._close_implied(tag)
             names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
             block = self._add_node(_KIND_OF[tag], names=names)
+        elif tag == "a":
+            self.close(tag)
         outer = self._stack[-1]
         hidden = "hidden" in values or "style" in values and _INVISIBLE.search(values["style"])
         self._heights[tag].append(len(self._stack))
