@@ -2,7 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet and read again, so a lost executor never costs more than a part of one
-stage. All stages but the last return the columns that they were given.
+stage. All stages but the last return the columns that they were given, extra ones included.
+
+Texts of any length are read whole, and no documents give no rows. A repeated row is an exact copy,
+so it is packed once, and a null id loses to any other id among copies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +40,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked and ``n_chars`` counted anew. Nulls stay null."""
-    return derive(mask_secrets(docs), n_chars="coalesce(length(text), n_chars)")
+    """Keep every row, with its secrets masked. Rows without any, null texts too, are unchanged."""
+    return mask_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ to linear in the length of a text however many secrets it holds.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scoopflow.functions.sql import derive, derive_once, let, literal
+from scoopflow.functions.sql import derive_once, let, literal
 from scoopflow.llm.randomness import discovery_cutoff, language_p_value
 
 
@@ -61,7 +62,8 @@ def mask_secrets(
 ) -> DataFrame:
     """All rows and columns, with ``mask`` in place of each span that ``scan_secrets`` finds.
 
-    Spans that overlap or touch share one mask. A text without any, null too, stays as it is.
+    Spans that overlap or touch share one mask, and a column ``n_chars`` is brought up to date. A
+    row without any span stays as it is, also if its text is null.
     """
 
     def between(start: str, stop: str) -> str:
@@ -75,8 +77,14 @@ def mask_secrets(
         ELSE {between("covered[i - 1]", "span.start")} || {literal(mask)} END)"""
     masked = f"array_join({parts}, '') || substring(text, element_at(covered, -1) + 1)"
     masked = let("wide", "encode(text, 'UTF-32')", let("covered", _covered("spans"), masked))
-    masked = let("spans", _all_spans(false_discovery_rate), f"IF(size(spans) = 0, text, {masked})")
-    return derive(docs, text=f"IF(text IS NULL, NULL, {masked})")
+    masked = let("spans", _all_spans(false_discovery_rate), f"IF(size(spans) = 0, NULL, {masked})")
+    rows = derive_once(
+        docs.selectExpr("text", "struct(*) AS document"), masked=f"IF(text <> '', {masked}, NULL)"
+    )
+    document = F.col("document").withField("text", F.coalesce("masked", "text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.coalesce(F.length("masked"), "document.n_chars"))
+    return rows.select(document.alias("document")).select("document.*")
 
 
 def _all_spans(false_discovery_rate: float) -> str:

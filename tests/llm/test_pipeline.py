@@ -38,7 +38,7 @@ def test_stages_keep_their_columns_and_cope_with_odd_rows(spark, tmp_path):
     for _, stage in filters:
         docs = save_table(stage(spark, docs, folder))
     assert_same_rows(corpus.unchanged(docs, given), [*SURVIVORS, unnamed, namesake])
-    assert docs.where("NOT n_chars <=> length(text)").isEmpty()
+    assert_same_rows(docs.select("doc_id", "n_chars").dropna(), [(400, len(SURVIVORS[-1][1]))])
     assert pack(spark, docs, folder).where("start = 0").count() == docs.count()
 
 
