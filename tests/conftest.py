@@ -81,7 +81,7 @@ def as_if_large(monkeypatch, configure) -> None:
     monkeypatch.setattr(graph, "SINGLE_TASK_EDGES", 20)
     monkeypatch.setattr(ordered, "WINDOW_ROWS", 6)
     monkeypatch.setattr(replay, "BLOCK_EVENTS", 7)
-    monkeypatch.setattr(sets, "CROWD", 20)
+    monkeypatch.setattr(sets, "CROWD", 4)
     monkeypatch.setattr(sets, "BLOCK_BASKETS", 30)
 
 
