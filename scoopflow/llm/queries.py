@@ -100,8 +100,8 @@ def piece_round_trips(
 ) -> DataFrame:
     """Each document's SentencePiece token count, with digests of its ids and their decoding."""
     model = sentence_pieces.PieceModel(_tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = sentence_pieces.encode_documents(read_corpus(spark, data_dir, "documents"), model)
-    return sentence_pieces.decode_documents(encoded, model).selectExpr(
+    docs = read_corpus(spark, data_dir, "documents")
+    return sentence_pieces.round_trip_documents(docs, model).selectExpr(
         "doc_id",
         "BIGINT(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

@@ -1,27 +1,26 @@
 """Encoding and decoding with a SentencePiece vocabulary of the merging (BPE) kind.
 
-A word starts as single characters. Adjacent symbols that together are a piece wait on an agenda
-ordered by that piece's score, and the best pair is merged until none is left. No piece reaches
+Characters are merged into pieces by a score-ordered agenda of adjacent pairs. No piece reaches
 across the start of a word, so each task merges a distinct word once and looks it up from then on.
 
 The sentencepiece library normalises and decodes, and checks the work: every merged word, and the
 first whole text of every batch, must get the library's ids or the job fails.
 """
 
-import re
 from functools import cached_property, partial
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from scoopflow.llm.batches import map_slices, map_texts
+from scoopflow.llm.pair_agenda import PairAgenda
 from scoopflow.llm.word_cache import ID_LISTS, WordCache, with_end_id
 
-_WORD = re.compile("▁*[^▁]+|▁+")
+SPACE = "▁"
 
 # Appended to a model, these protocol buffer fields switch off its normaliser and leading space.
 _VERBATIM = bytes.fromhex("1a06 1200 1800 2000")
@@ -34,12 +33,13 @@ class PieceModel:
         self._proto = Path(model_file).read_bytes()
         library = SentencePieceProcessor(model_proto=self._proto)
         special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
-        ids = [i for i in range(library.vocab_size()) if not any(test(i) for test in special)]
-        self._ids = {library.id_to_piece(i): i for i in ids}
-        self._costs = {piece: -library.get_score(i) for piece, i in self._ids.items()}
-        self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if library.unk_id() in self._byte_ids or not all(map(_WORD.fullmatch, self._ids)):
+        plain = (i for i in range(library.vocab_size()) if not any(test(i) for test in special))
+        ids = {library.id_to_piece(i): i for i in plain}
+        byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        if library.unk_id() in byte_ids or any(SPACE in piece.lstrip(SPACE) for piece in ids):
             raise ValueError(f"{model_file} lacks byte fallback or has pieces that span words")
+        scores = {piece: library.get_score(i) for piece, i in ids.items()}
+        self.agenda = PairAgenda(ids, scores, byte_ids)
 
     def encode(self, text: Column | str, add_end: bool = False) -> Column:
         """The ids of a whole text, with the end id after them if asked. Null counts as empty."""
@@ -52,9 +52,9 @@ class PieceModel:
     def encode_texts(self, texts: pa.Array, add_end: bool = False) -> pa.ListArray:
         """``encode`` for one Arrow batch without nulls."""
         raw = texts.to_pylist()
-        words = [_WORD.findall(self._library.normalize(text)) for text in raw]
-        ids = self._cache.ids_of(pa.array(words, pa.list_(pa.string())))
-        _check(raw[:1], ids[:1].to_pylist(), self._library)
+        words = _split_words([self._library.normalize(text).encode() for text in raw])
+        ids = self._cache.ids_of(words)
+        _check(raw[:1], ids[:1], self._library)
         return with_end_id(ids, self._library.eos_id()) if add_end else ids
 
     def decode_lists(self, lists: pa.ListArray) -> pa.Array:
@@ -62,36 +62,6 @@ class PieceModel:
         texts = [self._library.decode(ids.values.to_numpy().tolist()) or "" for ids in lists]
         return pa.array(texts, pa.string())
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of a normalised word. Of pairs with equal scores, the leftmost merges first."""
-        cost_of, length = self._costs.get, len(word)
-        end_of, start_of = list(range(1, length + 2)), list(range(-1, length))
-        agenda = [
-            (cost, left, left + 1, left + 2)
-            for left in range(length - 1)
-            if (cost := cost_of(word[left : left + 2])) is not None
-        ]
-        heapify(agenda)
-        while agenda:
-            _, left, middle, right = heappop(agenda)
-            if end_of[left] != middle or end_of[middle] != right:
-                continue
-            end_of[left], end_of[middle], start_of[right] = right, 0, left
-            before, after = start_of[left], end_of[right]
-            if left > 0 and (cost := cost_of(word[before:right])) is not None:
-                heappush(agenda, (cost, before, left, right))
-            if right < length and (cost := cost_of(word[left:after])) is not None:
-                heappush(agenda, (cost, left, right, after))
-
-        ids, start = [], 0
-        while start < length:
-            symbol, start = word[start : end_of[start]], end_of[start]
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-        return ids
-
     @cached_property
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._proto)
@@ -101,11 +71,11 @@ class PieceModel:
         verbatim = SentencePieceProcessor(model_proto=self._proto + _VERBATIM)
 
         def encode_words(words: list[str]) -> pa.ListArray:
-            merged = [self.merge(word) for word in words]
+            merged = self.agenda.merge_all(words)
             _check(words, merged, verbatim)
-            return pa.array(merged, ID_LISTS)
+            return merged
 
-        return WordCache(encode_words)
+        return WordCache(encode_words, words_per_call=8192)
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -122,7 +92,31 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.select("doc_id", "ids", model.decode("ids").alias("text"))
 
 
-def _check(texts: list[str], ids: list[list[int]], library: SentencePieceProcessor) -> None:
-    for text, ours, theirs in zip(texts, ids, library.encode(texts, num_threads=1)):
-        if ours != theirs:
-            raise ValueError(f"sentencepiece encodes {text[:80]!r} differently; is it a BPE model?")
+def round_trip_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, with half as many Python workers."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = model.encode_texts(texts, add_end=True)
+        return pa.StructArray.from_arrays([ids, model.decode_lists(ids)], ["ids", "text"])
+
+    both = map_texts(there_and_back, "text", "ids ARRAY<INT>, text STRING")
+    return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+
+
+def _split_words(texts: list[bytes]) -> pa.ListArray:
+    """Cut normalised texts before every run of space marks, without copying the words."""
+    joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    data, (first, second, third) = np.frombuffer(joined, np.uint8), SPACE.encode()
+    marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[marks[np.diff(marks, prepend=-4) > 3]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
+
+
+def _check(texts: list[str], ids: pa.ListArray, library: SentencePieceProcessor) -> None:
+    expected = pa.array(library.encode(texts, num_threads=1), ID_LISTS)
+    if not ids.equals(expected):
+        text = next(text for text, ours, theirs in zip(texts, ids, expected) if ours != theirs)
+        raise ValueError(f"sentencepiece encodes {text[:80]!r} differently; is it a BPE model?")

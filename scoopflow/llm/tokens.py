@@ -55,7 +55,7 @@ class TokenModel:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache(self._encode_words, words_per_call=256)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         ids = np.array(self._ids(f" {_DIVIDER} ".join(["", *words, ""])), np.int32)

@@ -1,6 +1,7 @@
 """Encoding texts word by word, so that a task works out each distinct word only once."""
 
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,13 @@ ID_LISTS = pa.list_(pa.int32())
 
 # The cache starts anew once its words and ids take this much.
 CACHE_BYTES = 32 * 2**20
-WORDS_PER_CALL = 256
 
 
 class WordCache:
     """Remembers what ``encode``, which maps words to their lists of ids, has answered."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], words_per_call: int):
+        self._encode, self._words_per_call = encode, words_per_call
         self._forget()
 
     def ids_of(self, texts: pa.ListArray) -> pa.ListArray:
@@ -36,8 +36,8 @@ class WordCache:
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         fresh = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(fresh))
-        starts = range(0, len(fresh), WORDS_PER_CALL)
-        encoded = [self._encode(fresh.slice(start, WORDS_PER_CALL).to_pylist()) for start in starts]
+        calls = batched(fresh.to_numpy(zero_copy_only=False), self._words_per_call)
+        encoded = [self._encode(list(some)) for some in calls]
         self._words = pa.concat_arrays([self._words, fresh])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return places

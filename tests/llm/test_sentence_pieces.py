@@ -42,6 +42,12 @@ def test_any_batch_is_encoded_as_the_library_does(model, library, texts):
     assert model.encode_texts(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@settings(deadline=None)
+@given(words=st.lists(TEXTS.filter(len), min_size=1))
+def test_words_merge_alike_alone_and_together(model, words):
+    assert model.agenda.merge_all(words).to_pylist() == list(map(model.agenda.merge_one, words))
+
+
 def test_a_full_cache_starts_anew(model, library, monkeypatch):
     monkeypatch.setattr(word_cache, "CACHE_BYTES", 3000)
     for text in map(corpus.prose, range(6)):
@@ -58,6 +64,6 @@ def test_texts_come_back_whatever_their_ids(spark, model):
 
 def test_a_disagreement_with_the_library_stops_the_job(monkeypatch):
     faulty = PieceModel(plain.tokenizer_file(queries.PIECE_MODEL))
-    monkeypatch.setattr(faulty, "merge", lambda word: [5])
+    monkeypatch.setattr(faulty.agenda, "merge_one", lambda word: [5])
     with pytest.raises(ValueError, match="differently"):
-        faulty.encode_texts(pa.array(["", "word"]))
+        faulty.encode_texts(pa.array(["", "word" * 20]))
