@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoopflow.functions.sql import derive
+
 # Tells rows apart even where ids are null or repeated. Equal keys mean equal id and text.
 ROW_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash) AS row_key"
 
@@ -25,5 +27,7 @@ def join_hot_and_cold(rows: DataFrame, table: DataFrame, key: str, uses: str) ->
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is among ``keys``, a repeated row only once."""
-    keyed = docs.selectExpr(ROW_KEY, "struct(*) AS document").dropDuplicates(["row_key"])
-    return keyed.join(keys, "row_key").select("document.*")
+    keyed = docs.selectExpr(ROW_KEY, "struct(*) AS document")
+    # A struct read from a table would need a cast to join, and with it a second shuffle of texts.
+    keyed, keys = (derive(rows, row_key="STRING(row_key)") for rows in (keyed, keys))
+    return keyed.dropDuplicates(["row_key"]).join(keys, "row_key").select("document.*")
