@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from scoopflow.llm.batches import map_texts
+from scoopflow.llm.batches import map_texts, utf8_bytes
 from scoopflow.llm.word_cache import ID_LISTS, WordCache, with_end_id
 
 ID_BYTES = 4
@@ -31,8 +31,8 @@ class TokenModel:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """``encode`` for one Arrow batch without nulls."""
-        if self._ignores_spacing:
-            ids = self._cache.ids_of(pc.ascii_split_whitespace(texts))
+        if self._reads_words:
+            ids = self._cache.ids_of(_plain_words(texts))
         else:
             ids = pa.array(map(self._ids, texts.to_pylist()), ID_LISTS)
         ended = with_end_id(ids, self.end_id)
@@ -47,10 +47,11 @@ class TokenModel:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        """Whether white space only separates words, so that each can be encoded alone."""
-        text = f" One word,\tthen\n\n it's  2 {_DIVIDER} more "
-        alone = [token for word in text.split() for token in self._ids(word)]
+    def _reads_words(self) -> bool:
+        """Whether the ids of a text are those of its ``_plain_words``, each encoded alone."""
+        text = f" One WORD,\tthen\n\n It's  2 {_DIVIDER} more... A.b "
+        words = _plain_words(pa.array([text])).flatten().to_pylist()
+        alone = [token for word in words for token in self._ids(word)]
         return self._ids(text) == alone and len(self._ids(_DIVIDER)) == 1
 
     @cached_property
@@ -67,3 +68,20 @@ class TokenModel:
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _plain_words(texts: pa.Array) -> pa.ListArray:
+    """Words without their initial capital, and the stops and commas after them as words too.
+
+    A tokenizer that ignores both differences then meets a third fewer distinct words. Only places
+    between ASCII characters are touched, where Unicode normalisation plays no part.
+    """
+    encoded = utf8_bytes(texts)
+    data = np.frombuffer(bytearray().join(encoded), np.uint8)
+    bounds = np.cumsum([0, *map(len, encoded)])
+    letter = (data | 0x20) - ord("a") < 26
+    data[np.flatnonzero((data[:-2] <= ord(" ")) & letter[1:-1] & letter[2:]) + 1] |= 0x20
+    stops = np.flatnonzero(letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    bounds = (bounds + np.searchsorted(stops, bounds)).astype(np.int32)
+    buffers = map(pa.py_buffer, (bounds, np.insert(data, stops, ord(" "))))
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *buffers))

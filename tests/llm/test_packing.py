@@ -39,7 +39,8 @@ def test_pieces_tile_documents_and_sequences_with_little_padding(spark, tmp_path
 def test_ids_are_those_of_the_whole_text(name):
     chance = random.Random(0)
     pieces = [*" \n\t\x07\x1c\x85\u00a0\u0301'sAΣİé9.😀", "'ll", "<|endoftext|>"]
-    texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(500)]
+    pieces += [*" JJs,\u030c", "<|EndOfText|>", "<|", "Endoftext|>"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000)]
     texts += map(corpus.prose, range(50))
     encoded = TokenModel(plain.tokenizer_file(name), 2).encode_texts(pa.array(texts)).to_pylist()
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == library_ids(texts, name)
