@@ -1,14 +1,20 @@
-"""Segments of branches with a similar product mix."""
+"""Segments of branches with a similar product mix.
+
+A mix lists only the products that its branch has ordered, so no row holds the whole product range.
+"""
 
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoopflow.functions.sql import derive, summarize
 from scoopflow.operators.balance import lookup_table
+from scoopflow.operators.ordered import number_rows
 from scoopflow.plans.analytics.lines import valid_lines
 from scoopflow.workspace import concurrently, materialize, measure
 
@@ -19,7 +25,10 @@ PROFILES_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class Segments:
-    """Each branch with its ``segment`` and ``distance``, and each segment's mean ``share``s."""
+    """Each branch with its ``segment`` and ``distance``, and each segment's mean ``share``s.
+
+    A product that no branch of a segment has ordered has no row in that segment's profile.
+    """
 
     branches: DataFrame
     profiles: DataFrame
@@ -30,46 +39,53 @@ def segment_branches(orders: DataFrame, lines: DataFrame, n_segments: int = 4) -
     placed = valid_lines(lines).join(orders.where("id_suc IS NOT NULL"), "id_pedido")
     totals = summarize(placed.groupBy("id_suc", "id_producto"), units="sum(cantidad)")
     totals = materialize(totals)
-    products = summarize(totals, products="sort_array(collect_set(id_producto))").scalar()
-    mixes = summarize(
-        totals.groupBy("id_suc"),
-        mix="map_from_entries(collect_list(struct(id_producto, units)))",
+    axes = number_rows(totals.select("id_producto").distinct(), ["id_producto"], "axis", after=-1)
+    ordered = summarize(
+        totals.join(axes, "id_producto").groupBy("id_suc"),
+        items="sort_array(collect_list(struct(axis, id_producto, units)))",
         units="sum(units)",
     )
-    shares = """map_values(map_zip_with(
-        map_from_arrays(products, products), mix, (product, listed, own) -> coalesce(own, 0) / units
-    )) AS shares"""
+    entry = "item.axis AS axis, item.id_producto AS id_producto, item.units / units AS own_share"
     profiles, found = measure(
-        mixes.withColumn("products", products).selectExpr("id_suc", "units", "products", shares),
+        ordered.selectExpr("id_suc", "units", f"transform(items, item -> struct({entry})) AS mix"),
         n_branches="count(*)",
+        n_products="max(element_at(mix, -1).axis) + 1",
     )
-    clustered = materialize(_cluster(profiles, found["n_branches"], n_segments))
-
-    firsts = summarize(clustered.groupBy("cluster"), first="min(id_suc)").collect()
-    in_order = ", ".join(str(row.cluster) for row in sorted(firsts, key=lambda row: row["first"]))
-    cells = clustered.selectExpr(
-        "id_suc",
-        "units",
-        f"INT(array_position(CAST(array({in_order}) AS ARRAY<INT>), cluster)) AS segment",
-        "inline(arrays_zip(products, shares)) AS (id_producto, own_share)",
-    )
-    means = lookup_table(summarize(cells.groupBy("segment", "id_producto"), share="avg(own_share)"))
-    branches = summarize(
+    clustered = materialize(_cluster(profiles, n_segments, **found))
+
+    clusters = summarize(clustered.groupBy("cluster"), first="min(id_suc)", size="count(*)")
+    in_order = sorted(clusters.collect(), key=lambda row: row["first"])
+    ids, sizes = (", ".join(str(row[name]) for row in in_order) for name in ("cluster", "size"))
+    segment = f"INT(array_position(CAST(array({ids}) AS ARRAY<INT>), cluster)) AS segment"
+    cells = clustered.selectExpr("id_suc", "units", segment, "inline(mix)")
+    mean = f"sum(own_share) / element_at(CAST(array({sizes}) AS ARRAY<BIGINT>), segment)"
+    means = lookup_table(summarize(cells.groupBy("segment", "id_producto"), share=mean))
+    return Segments(_distances(cells, means), means)
+
+
+def _distances(cells: DataFrame, means: DataFrame) -> DataFrame:
+    """Each branch's distance to its segment's mean. Products that it lacks are taken in one sum."""
+    whole = summarize(means.groupBy("segment"), n_all="count(*)", all_squares="sum(share * share)")
+    own = summarize(
         cells.join(means, ["segment", "id_producto"]).groupBy("id_suc", "units", "segment"),
-        distance="sqrt(sum(pow(own_share - share, 2)))",
+        n_own="count(*)",
+        own_squares="sum(share * share)",
+        gaps="sum(pow(own_share - share, 2))",
+    )
+    lacking = "IF(n_own = n_all, 0, greatest(all_squares - own_squares, 0))"
+    return own.join(whole, "segment").selectExpr(
+        "id_suc", "units", "segment", f"sqrt(gaps + {lacking}) AS distance"
     )
-    return Segments(branches, means)
 
 
-def _cluster(profiles: DataFrame, n_branches: int, n_segments: int) -> DataFrame:
+def _cluster(profiles: DataFrame, n_segments: int, n_branches: int, n_products: int) -> DataFrame:
     """Add ``cluster``. Rows are laid out by branch id first, as seeding depends on the layout."""
-    k = profiles.select("shares").distinct().limit(n_segments).count()
+    k = profiles.select("mix").distinct().limit(n_segments).count()
     if k < 2:
         return derive(profiles, cluster="0")
     laid_out = profiles.repartition(-(-n_branches // PROFILES_PER_TASK), "id_suc")
-    vectors = materialize(
-        laid_out.sortWithinPartitions("id_suc").withColumn("features", array_to_vector("shares"))
-    )
+    features = _sparse_vector(n_products, "mix.axis", "mix.own_share")
+    vectors = materialize(laid_out.sortWithinPartitions("id_suc").withColumn("features", features))
     # With fewer seeding passes than segments, nearly equal profiles can leave a segment empty.
     settings = {"k": k, "initSteps": k, "tol": 0, "maxIter": 1000, "predictionCol": "cluster"}
     runs = [KMeans(seed=seed, **settings) for seed in SEEDS]
@@ -78,3 +94,10 @@ def _cluster(profiles: DataFrame, n_branches: int, n_segments: int) -> DataFrame
         models, key=lambda m: (-sum(map(bool, m.summary.clusterSizes)), m.summary.trainingCost)
     )
     return best.transform(vectors).drop("features")
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """MLlib has no function that builds a sparse vector, but Spark can read one from JSON."""
+    fields = f"0 AS type, {size} AS size, {indices} AS indices, {values} AS values"
+    written = F.expr(f"to_json(struct(struct({fields}) AS vector))")
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]

@@ -214,3 +214,14 @@ def test_barely_different_mixes_still_fill_every_segment(spark):
     lines = [(n, item, units) for n, mix in enumerate(mixes) for item, units in enumerate(mix)]
     branches = segment_branches(orders, frame(spark, lines, "contiene")).branches
     assert [row[2] for row in sorted(rows_of(branches))] == [1] * 30 + [2, 3, 4]
+
+
+def test_mixes_hold_only_the_products_that_were_ordered(spark):
+    orders = frame(spark, [(n, None, None, n) for n in (1, 2, 3)], "pedido")
+    wide = [(3, item, 1) for item in range(100, 2100)]
+    lines = frame(spark, [(1, 7, 4), (2, 7, 3), (2, 8, 1), *wide], "contiene")
+    segments = segment_branches(orders, lines, n_segments=2)
+    assert_same_rows(segments.profiles.where("segment = 1"), [(1, 7, 0.875), (1, 8, 0.125)])
+    distances = [row[3] for row in sorted(rows_of(segments.branches))]
+    assert distances == pytest.approx([2**0.5 / 8, 2**0.5 / 8, 0])
+    assert segment_branches(orders, lines.limit(0)).branches.isEmpty()
