@@ -69,26 +69,33 @@ def similarity(key: str, text: str, at_least: float = 0.0) -> float | None:
 
     The longest common run is matched first, the earliest in the key and then in the text, and then
     the same again to its left and to its right. Gives None once ``at_least`` is out of reach.
+
+    Runs to the left of a match are shorter than it and those to its right no longer, so a search
+    ends at the first run of that length. Evenly spaced edits would otherwise cost a full one each.
     """
     if key == text:
         return 1.0
     total = len(key) + len(text)
     if total > _LONG_PAIR and 2 * (Counter(key) & Counter(text)).total() / total < at_least:
         return None
-    attainable, pieces = min(len(key), len(text)), [(key, text)]
+    attainable, pieces = min(len(key), len(text)), [(key, text, len(text))]
     while pieces and 2 * attainable / total >= at_least:
-        left, right = pieces.pop()
+        left, right, longest = pieces.pop()
         start = size = 0
         for end in range(1, len(left) + 1):
             if left[end - size - 1 : end] in right:
                 size += 1
                 start = end - size
+                if size == longest:
+                    break
         attainable += size - min(len(left), len(right))
         if size:
             at = right.find(left[start : start + size])
-            for a, b in (left[:start], right[:at]), (left[start + size :], right[at + size :]):
-                if a and b:
-                    pieces.append((a, b))
+            before = left[:start], right[:at], size - 1
+            after = left[start + size :], right[at + size :], size
+            for a, b, longest in before, after:
+                if a and b and longest:
+                    pieces.append((a, b, longest))
                     attainable += min(len(a), len(b))
     return 2 * attainable / total if 2 * attainable / total >= at_least else None
 
