@@ -24,7 +24,18 @@ NAME_HINTS = {
 
 _HINTS = [re.compile(f"(?:{words})s?") for words in NAME_HINTS.values()]
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_FURNITURE_KINDS = ("nav", "header", "footer", "aside", "form")
+# Classes such as "has-sidebar", "tag-privacy" and "comments-open" do not say what an element is.
+_REMARK = re.compile(
+    r"(?<![\w-])(?:(?:has|with|without|no|tag|category)[-_][\w-]*|[a-z]+-(?:open|closed)\b)"
+)
+# The groups of names for which HTML also has a kind of element.
+_KIND_OF_HINT = {
+    "header": "header",
+    "menu": "nav",
+    "footer": "footer",
+    "sidebar": "aside",
+    "form": "form",
+}
 _FLOW_KINDS = ("text", "paragraph", "title", "heading", "inset")
 
 # Stock phrases of notices, adverts and comment threads.
@@ -34,6 +45,7 @@ _STOCK_PHRASES = (
 )
 _SHORT_BLOCK = 200
 _LEAST_BODY = 100
+_NAME_LENGTH = 30
 # What each menu, sidebar or the like around a text leaves of its claim to be the page's prose.
 _FURNITURE_WEIGHT = 0.02
 
@@ -60,7 +72,8 @@ class Pages:
         forest, hints = self.forest, self._hints()
         chars = np.array([len(text) for text in self.texts])
         links = np.array([node.link_chars for node in self._nodes])
-        furniture = self.is_kind(*_FURNITURE_KINDS) | hints[:, 1:].any(axis=1)
+        roles, frame, lead = self._furniture_roles(hints, chars - links)
+        furniture = np.any(roles, axis=0)
         wrapped = forest.sum_down(furniture)
         prose = (chars - links) * _FURNITURE_WEIGHT ** np.minimum(wrapped, 5)
 
@@ -71,8 +84,10 @@ class Pages:
         compound = ~self.is_kind(*_FLOW_KINDS) & (forest.sum_up(chars > 0) > 1)
         columns = [
             np.eye(len(KINDS))[self.kinds],
-            hints,
-            furniture,
+            *hints.values(),
+            *(forest.sum_down(role) > 0 for role in roles),
+            *(furniture, frame, lead, forest.sum_down(lead) > 0),
+            *self._openings(chars, links, stock),
             np.log(size) / 8,
             forest.sum_up(links) / size,
             forest.sum_up(chars * sentences) / size,
@@ -82,12 +97,51 @@ class Pages:
             prose_below / np.maximum(forest.at_root(prose_below), 1e-9),
             np.minimum(forest.sum_children(compound), 4) / 4,
             np.minimum(forest.sum_children(self.is_kind("paragraph")), 4) / 4,
-            *self._landmarks(prose, wrapped, furniture),
+            self._plain_boxes(),
+            *self._landmarks(prose, wrapped, furniture, hints["content"] & (wrapped == 0)),
         ]
         return np.column_stack(columns)
 
+    def _furniture_roles(
+        self, hints: dict[str, np.ndarray], prose: np.ndarray
+    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Which nodes are menus, adverts and so on, and the two sorts that only seem to be.
+
+        A frame, such as a form around a whole page or a "content-sidebar-wrap", holds the main
+        element, or most of the prose and a sign of the article. A lead is an article's own header.
+        """
+        forest = self.forest
+        roles = {hint: found for hint, found in hints.items() if hint != "content"}
+        roles |= {hint: roles[hint] | self.is_kind(kind) for hint, kind in _KIND_OF_HINT.items()}
+        has_main, has_title, has_heading = (
+            forest.sum_up(self.is_kind(kind)) > 0 for kind in ("main", "title", "heading")
+        )
+        below = forest.sum_up(prose)
+        signs = forest.sum_up(self.is_kind("main", "article", "title"))
+        columns = hints["sidebar"] & hints["content"] & (2 * signs >= forest.at_root(signs))
+        around_article = columns | has_title & ~roles["header"] & ~roles["comments"]
+        frame = has_main | around_article & (2 * below > forest.at_root(below))
+        in_article = forest.sum_down(self.is_kind("article", "main") | hints["content"]) > 0
+        lead = roles["header"] & in_article & (has_title | has_heading)
+        lead &= forest.sum_up(roles["menu"]) == 0
+        frame &= np.any(list(roles.values()), axis=0)
+        return [role & ~frame & ~lead for role in roles.values()], frame, lead
+
+    def _openings(
+        self, chars: np.ndarray, links: np.ndarray, stock: np.ndarray
+    ) -> list[np.ndarray]:
+        """How each box of several blocks begins, which gives away unnamed threads and teasers."""
+        forest, runs = self.forest, np.append(np.flatnonzero(chars), len(chars) - 1)
+        first = runs[np.searchsorted(runs, np.arange(len(chars)))]
+        boxes = self.is_kind("box", "section", "article", "item") & (forest.sum_up(chars > 0) > 1)
+        holder = forest.parent[first]
+        signs = [stock[first], 2 * links[first] > chars[first]]
+        signs += [self.is_kind(kind)[holder] for kind in ("title", "heading", "paragraph")]
+        signs.append(self.is_kind("box")[holder] & (chars[first] < _NAME_LENGTH))
+        return [boxes & sign for sign in signs]
+
     def _landmarks(
-        self, prose: np.ndarray, wrapped: np.ndarray, furniture: np.ndarray
+        self, prose: np.ndarray, wrapped: np.ndarray, furniture: np.ndarray, named: np.ndarray
     ) -> list[np.ndarray]:
         """Where each node lies in relation to articles, the title, and the densest run of prose."""
         forest, place = self.forest, np.arange(len(prose))
@@ -103,25 +157,32 @@ class Pages:
         roomy = (forest.sum_up(title) > 0) & (enough | article)
         titled = roomy & (forest.sum_children(roomy) == 0)
 
-        flow = self.is_kind(*_FLOW_KINDS)
+        flow = self.is_kind(*_FLOW_KINDS) | self._plain_boxes()
         direct_prose = forest.sum_children(forest.sum_up(prose) * flow) * ~flow
         favour = np.where(as_open, 1 + 4 * forest.sum_down(titled), _FURNITURE_WEIGHT)
         body_place = forest.best(direct_prose * favour)
 
         columns = [place < title_place, place < body_place, forest.sum_up(title) > 0]
         columns += [wrapped > 0, wrapped > wrapped[body_place], wrapped <= wrapped[body_place]]
-        for landmark in (article, self.is_kind("main"), titled, place == body_place):
+        for landmark in (article, self.is_kind("main"), named, titled, place == body_place):
             inside, above = forest.sum_down(landmark) > 0, forest.sum_up(landmark) > 0
             apart = forest.at_root(above) & ~inside & ~above
             columns += [landmark, inside, above & ~inside, apart]
         return columns
 
-    def _hints(self) -> np.ndarray:
+    def _plain_boxes(self) -> np.ndarray:
+        """The boxes that hold nothing but one run of text, which many sites use as paragraphs."""
+        n_runs = self.forest.sum_children(self.is_kind("text"))
+        n_others = self.forest.sum_children(~self.is_kind("text"))
+        return self.is_kind("box") & (n_runs == 1) & (n_others == 0)
+
+    def _hints(self) -> dict[str, np.ndarray]:
         distinct: dict[str, int] = {}
         uses = [distinct.setdefault(node.names, len(distinct)) for node in self._nodes]
-        words = ([word.lower() for word in _NAME_WORD.findall(names)] for names in distinct)
+        telling = (_REMARK.sub(" ", names) for names in distinct)
+        words = ([word.lower() for word in _NAME_WORD.findall(names)] for names in telling)
         found = [[any(map(hint.fullmatch, each)) for hint in _HINTS] for each in words]
-        return np.array(found)[uses]
+        return dict(zip(NAME_HINTS, np.array(found)[uses].T))
 
 
 def _is_stock(text: str) -> bool:

@@ -27,12 +27,26 @@ BLOCKS = {
 }
 KINDS = ("page", "text", *BLOCKS)
 
+# The ARIA roles that make a block stand in for an element of another kind.
+ROLES = {
+    "article": "article",
+    "main": "main",
+    "navigation": "nav",
+    "banner": "header",
+    "contentinfo": "footer",
+    "complementary": "aside",
+    "dialog": "aside",
+    "alertdialog": "aside",
+    "search": "form",
+}
+
 _KIND_OF = {tag: kind for kind, tags in BLOCKS.items() for tag in tags}
 _WITHOUT_END = {
     *("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param"),
     *("source", "track", "wbr", "html", "head", "body"),
 }
 _CONTROLS = {"input", "button", "select", "label", "legend"}
+_NAMING = ("class", "id", "role", "itemprop")
 _UNREAD = _CONTROLS | {"template", "svg", "canvas", "object", "audio", "video"}
 
 # An element's start ends an open one of the first kinds, unless one of the second lies between.
@@ -62,7 +76,10 @@ _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True)
 class Node:
-    """A block element with the ``names`` of its class, id and role, or a run of ``text``."""
+    """A block element or a run of ``text``.
+
+    Its ``names`` are its class, id and the like, or else those of an inline element around it.
+    """
 
     parent: int
     depth: int
@@ -89,11 +106,18 @@ def parse_page(html: str) -> list[Node]:
     return builder.nodes
 
 
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """What the site calls an element. A custom tag is a name too; a link's tell where it leads."""
+    given = [attributes[name] for name in _NAMING if name in attributes and tag != "a"]
+    return " ".join([tag, *given] if "-" in tag else given)
+
+
 class _Open(NamedTuple):
     tag: str
     block: int
     in_link: bool
     unread: bool
+    inline_names: str = ""
 
 
 class _TreeBuilder:
@@ -103,19 +127,23 @@ class _TreeBuilder:
         self.nodes = [Node(-1, 0, "page")]
         self._stack = [_Open("", 0, False, False)]
         self._heights = defaultdict(lambda: [0])
-        self._run, self._link_chars = [], 0
+        self._run, self._run_names, self._link_chars = [], set(), 0
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].unread:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._run.append(text)
             self._link_chars += len(text.strip()) if self._stack[-1].in_link else 0
+            if not text.isspace():
+                self._run_names.add(self._stack[-1].inline_names)
 
     def end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self._add_node("text", text=text, link_chars=min(self._link_chars, len(text)))
-            self._run, self._link_chars = [], 0
+                names = self._run_names.pop() if len(self._run_names) == 1 else ""
+                link_chars = min(self._link_chars, len(text))
+                self._add_node("text", names=names, text=text, link_chars=link_chars)
+            self._run, self._run_names, self._link_chars = [], set(), 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _CONTROLS:
@@ -124,18 +152,20 @@ class _TreeBuilder:
             self._separate(tag)
             return
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        block = self._stack[-1].block
         if tag in _KIND_OF:
             self._close_implied(tag)
-            names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-            block = self._add_node(_KIND_OF[tag], names=names)
         elif tag == "a":
             self.close(tag)
-        outer = self._stack[-1]
+        outer, names = self._stack[-1], _names(tag, values)
+        block, inline_names = outer.block, names or outer.inline_names
+        if tag in _KIND_OF:
+            kind = ROLES.get(values.get("role", "").strip("\"'").lower(), _KIND_OF[tag])
+            block, inline_names = self._add_node(kind, names=inline_names), ""
         hidden = "hidden" in values or "style" in values and _INVISIBLE.search(values["style"])
         self._heights[tag].append(len(self._stack))
         unread = outer.unread or tag in _UNREAD or bool(hidden)
-        self._stack.append(_Open(tag, block, outer.in_link or "href" in values, unread))
+        in_link = outer.in_link or "href" in values
+        self._stack.append(_Open(tag, block, in_link, unread, inline_names))
 
     def close(self, tag: str) -> None:
         height = self._heights[tag][-1]
