@@ -10,7 +10,7 @@ from scoopflow.functions.delimited import sniffed_delimiter, split_sheet
 from scoopflow.functions.sql import derive, derive_once
 from scoopflow.functions.text import decoded
 from scoopflow.sources.files import FILE_FACTS, csv_files, with_file_facts
-from scoopflow.workspace import measure
+from scoopflow.workspace import measure_table
 
 # A sheet's date belongs to its heading; dates further down are notes about something else.
 HEADING_BYTES = 20_000
@@ -26,7 +26,8 @@ class Sheets:
 
     ``rows`` has one row per sheet: ``file_name``, ``modified_at``, ``status``, ``fecha`` and the
     grid of normalised ``tokens``, which is empty unless the status is ``ok``. ``files`` has each
-    sheet's ``FILE_FACTS`` and status.
+    sheet's ``FILE_FACTS`` and status. Both read one Parquet table, where the much repeated tokens
+    take little room, and steps that need no cells skip the grids.
     """
 
     rows: DataFrame
@@ -43,7 +44,7 @@ class Sheets:
 def read_sheets(files: DataFrame) -> Sheets:
     """Parse, date and normalise the ``*.csv`` files among ``files``."""
     parsed = with_file_facts(with_sheet_date(parse_sheets(files)))
-    rows, counts = measure(
+    rows, counts = measure_table(
         parsed.select(*FILE_FACTS, "status", "fecha", "tokens"),
         n_good="count_if(status = 'ok')",
         n_failed="count_if(status <> 'ok')",

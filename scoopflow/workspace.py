@@ -47,9 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate named SQL aggregates over them in the same pass."""
-    observation = Observation()
-    metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    return _observed(materialize, rows, aggregates)
 
 
 def save_table(rows: DataFrame) -> DataFrame:
@@ -59,15 +57,19 @@ def save_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measure_table(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``measure`` for bulky rows, which are kept as a scratch table."""
+    return _observed(save_table, rows, aggregates)
+
+
 def save_iteration(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
     """Write one iteration of a loop as a table and count its rows that satisfy ``counted``.
 
     A checkpoint inherits the optimizer's size estimate, which every self-join squares until
     planning takes longer than the work. A written table starts again from its true size.
     """
-    observation = Observation()
-    saved = save_table(rows.observe(observation, F.expr(f"count_if({counted}) AS n")))
-    return saved, observation.get["n"]
+    saved, found = measure_table(rows, n=f"count_if({counted})")
+    return saved, found["n"]
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -77,3 +79,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _observed(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    return save(rows.observe(observation, *metrics)), observation.get

@@ -56,6 +56,12 @@ def test_reports_save_nothing_that_they_do_not_read(plan_of, saved_plans):
     assert plan_of("sheets_left_out").count("ArrowEvalPython [split(") == 1 and not saved_plans
 
 
+def test_listing_the_unusable_sheets_reads_no_saved_grid(plan_of, saved_plans):
+    plan_of("branch_daily_demand")
+    (plan,) = [plan for plan in saved_plans if "no_branch" in plan]
+    assert "FileScan parquet" in plan and "tokens" not in plan
+
+
 @pytest.mark.parametrize("name", ["branch_daily_demand", "near_duplicate_orders"])
 def test_the_steps_before_the_last_are_scalable_too(plan_of, saved_plans, name):
     assert not re.search(UNSCALABLE, plan_of(name) + "".join(saved_plans))
