@@ -1,8 +1,8 @@
-"""Ways to keep joins and groups evenly spread. No other module asks for a broadcast."""
+"""Ways to keep joins and groups evenly spread, and broadcasts within a known size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -41,7 +41,7 @@ def lookup_table(table: DataFrame) -> DataFrame:
     Beyond it both join sides are plain shuffles, the shape in which adaptive execution splits hot
     keys; it cannot do so for a join that reads straight from an aggregation.
     """
-    return _weighed(table)[0]
+    return weighed(table)[0]
 
 
 def rows_named_by(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def join_popular(rows: DataFrame, table: DataFrame, key: str, uses: str) -> Data
     When the table is too large to broadcast, its most used keys still are broadcast. Their rows
     never shuffle, and no key that does can hold more than ``1 / POPULAR_KEYS`` of the rows.
     """
-    table, _, small = _weighed(table)
+    table, _, small = weighed(table)
     if small:
         return rows.join(table, key)
     popular = lookup_table(table.orderBy(F.desc(uses)).limit(POPULAR_KEYS))
@@ -71,7 +71,7 @@ def split_heavy(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups of at most ``limit`` rows from the larger ones, if there are any."""
     crowded = rows.groupBy(*keys).count().where(f"count > {limit}")
-    heavy, n_heavy, _ = _weighed(crowded.select(group_of(keys)))
+    heavy, n_heavy, _ = weighed(crowded.select(group_of(keys)))
     if not n_heavy:
         return rows, None
     grouped = rows.select("*", group_of(keys))
@@ -86,7 +86,7 @@ def group_of(keys: Sequence[str]) -> Column:
     return F.struct(*keys).alias("_group")
 
 
-def _weighed(table: DataFrame) -> tuple[DataFrame, int, bool]:
+def weighed(table: DataFrame) -> tuple[DataFrame, int, bool]:
     """The materialized table, its row count, and whether it was marked for broadcast."""
     variable = (StringType, BinaryType, ArrayType, MapType, StructType)
     sizes = [str(8 * (len(table.schema) + 1))] + [
@@ -95,6 +95,10 @@ def _weighed(table: DataFrame) -> tuple[DataFrame, int, bool]:
         if isinstance(field.dataType, variable)
     ]
     table, found = measure(table, n_rows="count(*)", n_bytes=f"sum({' + '.join(sizes)})")
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    small = (found["n_bytes"] or 0) <= limit
+    small = (found["n_bytes"] or 0) <= broadcast_limit(table.sparkSession)
     return F.broadcast(table) if small else table, found["n_rows"], small
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may take."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, derive_once, summarize
@@ -107,8 +107,7 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     insertion if a deletion from one is the other. Words that meet in a deletion are linked to one
     of them rather than pairwise, and the alphabet bounds how many can meet there.
     """
-    hashes = F.arrow_udf(_deletion_hashes, "ARRAY<STRUCT<high: BIGINT, low: BIGINT>>")
-    variants = words.select("node", hashes("word").alias("hashes"))
+    variants = words.select("node", deletion_hashes("word").alias("hashes"))
     variants = variants.selectExpr("node", "posexplode_outer(hashes) AS (gap, hash)")
     variants = variants.selectExpr("node", "gap", "hash.*")
     meetings = derive(
@@ -120,13 +119,17 @@ def one_edit_links(words: DataFrame) -> DataFrame:
     return meetings.selectExpr("node AS a", f"{partner} AS b").where("a <> b")
 
 
-def _deletion_hashes(words: pa.Array) -> pa.Array:
-    """128-bit hashes of each word and then of the word without each of its characters in turn.
+def deletion_hashes(word: Column | str) -> Column:
+    """128-bit hashes of a word and then of the word without each of its characters in turn.
 
     A hash is the sum of hashed (position, character) terms, so running sums give all deletions in
     time linear in the word's length; building the shortened texts would be quadratic.
     """
-    return pa.concat_arrays([_hash_words(some) for some in batched(words.to_pylist(), 500)])
+
+    def hash_all(words: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_hash_words(some) for some in batched(words.to_pylist(), 500)])
+
+    return F.arrow_udf(hash_all, "ARRAY<STRUCT<high: BIGINT, low: BIGINT>>")(word)
 
 
 def _hash_words(words: Sequence[str]) -> pa.Array:

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session whose zone has daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "6g",

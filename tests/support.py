@@ -116,6 +116,27 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
+def plan_metrics(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a DataFrame, and return a metric of each operator whose description has this text."""
+    rows.collect()
+    nodes, values = [rows._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif operator in node.simpleString(100) and node.metrics().contains(metric):
+            values.append(node.metrics().apply(metric).value())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return values
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a DataFrame, and return how many rows its shuffles moved."""
+    return sum(plan_metrics(rows, "Exchange", "shuffleRecordsWritten"))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
