@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, literal, summarize
+from scoopflow.llm.joins import ROW_KEY, kept_rows
 from scoopflow.workspace import save_table
 
 COUNTERS = 6_000
@@ -29,29 +30,15 @@ def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     one row of each group is kept, the one with the smallest id, even if that row is repeated. A
     null id loses to any other. Other columns are ignored, and no rows give no rows.
     """
-    digests = _save_digests(docs)
-    winners = _frequent_winners(digests, counters)
-    frequent = digests.join(winners, "text_sha256").selectExpr(
-        "doc_id", "keep_id", "group_size", "row_no = keep_row AS kept", "text_sha256"
-    )
-    group = f"({_COPIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    others = digests.join(winners, "text_sha256", "left_anti").selectExpr(
-        "doc_id",
-        f"min(doc_id) OVER {group} AS keep_id",
-        f"count(*) OVER {group} AS group_size",
-        f"row_number() OVER ({_COPIES}) = 1 AS kept",
-        "text_sha256",
-    )
-    return frequent.union(others)
+    return _judge(docs, counters).drop("row_key")
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged."""
-    winners = _frequent_winners(_save_digests(docs), counters)
-    rows = docs.selectExpr("doc_id", f"{_DIGEST} AS text_sha256", "struct(*) AS document")
-    left = rows.join(winners, "text_sha256", "left").where("keep_row IS NULL OR doc_id <=> keep_id")
-    placed = derive(left, place=f"row_number() OVER ({_COPIES}, xxhash64(document.text))")
-    return placed.where("place = 1").select("document.*")
+    """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged.
+
+    The choice is made on digests alone, and hardly any text is shuffled to learn of it.
+    """
+    return kept_rows(docs, _judge(docs, counters))
 
 
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -69,9 +56,22 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     return leading.selectExpr("item AS text_sha256")
 
 
-def _save_digests(docs: DataFrame) -> DataFrame:
+def _judge(docs: DataFrame, counters: int) -> DataFrame:
     row_no = "monotonically_increasing_id() AS row_no"
-    return save_table(docs.selectExpr("doc_id", f"{_DIGEST} AS text_sha256", row_no))
+    digests = save_table(docs.selectExpr("doc_id", f"{_DIGEST} AS text_sha256", ROW_KEY, row_no))
+    winners = _frequent_winners(digests, counters)
+    frequent = digests.join(winners, "text_sha256").selectExpr(
+        "doc_id", "keep_id", "group_size", "row_no = keep_row AS kept", "text_sha256", "row_key"
+    )
+    group = f"({_COPIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    others = digests.join(winners, "text_sha256", "left_anti").selectExpr(
+        "doc_id",
+        f"min(doc_id) OVER {group} AS keep_id",
+        f"count(*) OVER {group} AS group_size",
+        f"row_number() OVER ({_COPIES}) = 1 AS kept",
+        *("text_sha256", "row_key"),
+    )
+    return frequent.union(others)
 
 
 def _frequent_winners(digests: DataFrame, counters: int) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Bringing verdicts back to rows when one key may hold a large share of them."""
+"""Bringing verdicts back to rows that are bulky, or of which one key may hold a large share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive
+from scoopflow.operators.key_sets import KeyFilter
+from scoopflow.workspace import save_iteration
 
 # Tells rows apart even where ids are null or repeated. Equal keys mean equal id and text.
 ROW_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash) AS row_key"
@@ -25,9 +27,30 @@ def join_hot_and_cold(rows: DataFrame, table: DataFrame, key: str, uses: str) ->
     return rows.join(hot, key).unionByName(cold)
 
 
-def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is among ``keys``, a repeated row only once."""
-    keyed = docs.selectExpr(ROW_KEY, "struct(*) AS document")
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` has a verdict that says ``kept``, with hardly any moved.
+
+    A key that also has the opposite verdict belongs to a repeated row, which stays once.
+
+    Rows that miss a Bloom filter of the losers stay where they lie. A second filter holds the
+    keepers that the first one suspects, so suspects that miss it are dropped where they lie. Only
+    the rows that pass both are shuffled to meet their verdict.
+    """
+    verdicts, n_losers = save_iteration(verdicts.select("row_key", "kept"), "NOT kept")
+    losers = KeyFilter(verdicts.where("NOT kept").select("row_key"), n_losers)
+    wronged, n_wronged = save_iteration(losers.passing(verdicts.where("kept").select("row_key")))
+
+    keyed = losers.mark(docs.selectExpr(ROW_KEY, "struct(*) AS document"), "suspect")
+    unsure = KeyFilter(wronged, n_wronged).passing(keyed.where("suspect"))
     # A struct read from a table would need a cast to join, and with it a second shuffle of texts.
-    keyed, keys = (derive(rows, row_key="STRING(row_key)") for rows in (keyed, keys))
-    return keyed.dropDuplicates(["row_key"]).join(keys, "row_key").select("document.*")
+    unsure, wronged = (derive(rows, row_key="STRING(row_key)") for rows in (unsure, wronged))
+    cleared = unsure.dropDuplicates(["row_key"]).join(wronged, "row_key", "left_semi")
+    return cleared.select("document.*").union(keyed.where("NOT suspect").select("document.*"))
+
+
+def join_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to a table that lacks most of their keys; those rows are not shuffled."""
+    table, n_keys = save_iteration(table)
+    marked = KeyFilter(table.select(key), n_keys).mark(rows, "suspect")
+    joined = marked.where("suspect").join(table, key, "left")
+    return joined.unionByName(marked.where("NOT suspect"), allowMissingColumns=True).drop("suspect")

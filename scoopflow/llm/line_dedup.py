@@ -1,7 +1,8 @@
 """Removing the lines that many documents share, such as banners and licence notices.
 
 Most lines occur once. A pair of Bloom filters sets those aside where they lie, and only the
-suspected repeats are shuffled, as SHA-256 digests, to be counted exactly and given a keeper.
+suspected repeats are shuffled, as SHA-256 digests, to be counted exactly and given a keeper. Of
+the texts, only those that lose a line are moved to meet their losses.
 """
 
 from hashlib import sha256
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from scoopflow.functions.sql import let, summarize
 from scoopflow.llm.batches import map_texts, utf8_bytes
 from scoopflow.llm.bloom import MAX_FILTER_BYTES, suspected_repeats
-from scoopflow.llm.joins import ROW_KEY, join_hot_and_cold
+from scoopflow.llm.joins import ROW_KEY, join_few, join_hot_and_cold
 from scoopflow.workspace import save_iteration, save_table
 
 _KEEPER = {"first": "min(doc_id)", "last": "max(doc_id)"}
@@ -53,7 +54,7 @@ def remove_common_lines(
     texts = docs.selectExpr(ROW_KEY, "coalesce(text, '') AS text")
     staying = "transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i])"
     shortened = let("lines", r"split(text, '\n')", rf"array_join({staying}, '\n')")
-    return texts.join(save_table(losses), "row_key", "left").selectExpr(
+    return join_few(texts, losses, "row_key").selectExpr(
         "row_key.doc_id",
         f"IF(dropped IS NULL, text, {shortened}) AS text",
         r"octet_length(text) - octet_length(replace(text, '\n')) + 1L AS n_lines",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, summarize
 from scoopflow.llm.batches import map_texts, utf8_bytes
-from scoopflow.llm.joins import ROW_KEY, join_hot_and_cold, one_row_per_key
+from scoopflow.llm.joins import ROW_KEY, join_hot_and_cold, kept_rows
 from scoopflow.operators.graph import connected_components
 from scoopflow.workspace import save_table
 
@@ -54,9 +54,13 @@ def drop_near_duplicates(
 
     A null id loses to any other. Among rows with the same id, the hash of the text decides.
     """
-    distinct = _with_components(_save_fingerprints(docs, shingle_words), max_distance)
-    keepers = summarize(distinct.groupBy("component"), row_key="min(row_key)")
-    return one_row_per_key(docs, keepers.select("row_key"))
+    rows = _save_fingerprints(docs, shingle_words)
+    components = _with_components(rows, max_distance).groupBy("component")
+    keepers = summarize(components, row_key="min(row_key)").select("row_key")
+    votes = derive(rows.select("row_key"), kept="false").union(derive(keepers, kept="true"))
+    tally = summarize(votes.groupBy("row_key"), kept="bool_or(kept)", n_rows="count_if(NOT kept)")
+    verdicts = "explode(IF(kept AND n_rows > 1, array(true, false), array(kept))) AS kept"
+    return kept_rows(docs, tally.selectExpr("row_key", verdicts))
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -13,6 +13,7 @@ from tests.support import arrow_table, frame
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, toxic INT",
+    "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
@@ -21,6 +22,7 @@ CLASHING = (
     *("row_key", "row_no", "document", "page", "piece", "place", "size", "count", "counts"),
     *("kind", "kept", "keep_id", "limits", "text_sha256", "fingerprint", "component", "digest"),
     *("spans", "tokens", "score", "toxic", "ids", "start", "length", "host", "verdict", "i", "x"),
+    *("words", "width", "window", "both", "is_hit", "suspect", "_block", "word", "features"),
 )
 INSULTS = ("blockhead", "nincompoop", "dunderhead", "ninny")
 

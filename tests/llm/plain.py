@@ -1,10 +1,12 @@
 """What the corpus operators should return, worked out by brute force."""
 
+import math
 import os
 import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import combinations, groupby, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -99,3 +101,118 @@ def check_packing(pieces: list[dict], ids: dict[int, list[int]], window: int) ->
     assert done == {doc_id: len(own) for doc_id, own in ids.items()}
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= window
     return 1 - sum(filled.values()) / (len(filled) * window)
+
+
+def exact_duplicates(rows: list[tuple]) -> list[tuple]:
+    groups, report = defaultdict(list), []
+    for doc_id, text in rows:
+        groups[digest(re.sub(f"[{SPACE}]+", " ", text or ""))].append(doc_id)
+    for key, ids in groups.items():
+        ids.sort(key=lambda doc_id: (doc_id is None, doc_id))
+        report += [(doc_id, ids[0], len(ids), n == 0, key) for n, doc_id in enumerate(ids)]
+    return report
+
+
+def common_lines(rows: list[tuple]) -> list[tuple]:
+    holders, report = defaultdict(set), []
+    for doc_id, text in rows:
+        for line in (text or "").split("\n"):
+            holders[ascii_lower(line.strip(SPACE))].add(doc_id)
+    keepers = {key: max(ids) for key, ids in holders.items() if len(key) >= 40 and len(ids) >= 5}
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if keepers.get(ascii_lower(x.strip(SPACE)), doc_id) == doc_id]
+        report.append((doc_id, len(lines), len(lines) - len(kept), digest("\n".join(kept))))
+    return report
+
+
+def language_p_value(token: str, alphabet: str, classes: tuple[str, ...], excess: float) -> float:
+    n, k = len(token), len(alphabet)
+    class_of = {symbol: members for members in classes for symbol in members}
+    shares = {members: size / k for members, size in Counter(map(class_of.get, alphabet)).items()}
+    pearson = sum((token.count(symbol) - n / k) ** 2 / (n / k) for symbol in alphabet)
+    statistic = (pearson - k + 1) ** 2 / (2 * (k - 1) * (1 - 1 / n))
+
+    two, three = (sum(share**power for share in shares.values()) for power in (2, 3))
+    surplus_runs = len(list(groupby(token, class_of.get))) - 1 - (n - 1) * (1 - two)
+    statistic += surplus_runs**2 / ((n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two**2))
+    centred = [alphabet.index(symbol) - (k - 1) / 2 for symbol in token]
+    statistic += (sum(a * b for a, b in pairwise(centred)) * 12 / (k * k - 1)) ** 2 / (n - 1)
+    seen = Counter(map(class_of.get, token))
+    statistic += sum((seen[c] - n * share) ** 2 / (n * share) for c, share in shares.items())
+
+    z = math.sqrt(statistic) - math.sqrt(max(excess + len(shares) + 1, 0))
+    return (1 + math.tanh((1.5976 * z + 0.070566 * z**3) / 2)) / 2
+
+
+def overlaps(docs: list[tuple], items: list[tuple], width: int = 10) -> list[tuple]:
+    """Each document's id, its number of words, the places that are hit, and by which items."""
+
+    def cut(text: str | None) -> tuple[str, ...]:
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text or "")))
+
+    owners, report = defaultdict(set), []
+    for item_id, text in items:
+        item = cut(text)
+        for start in range(max(len(item) - width, 0) + 1) if item else ():
+            owners[item[start : start + width]].add("" if item_id is None else str(item_id))
+    for doc_id, text in docs:
+        found, hit, ids = cut(text), set(), set()
+        for size in range(1, width + 1):
+            for start in range(len(found) - size + 1):
+                if quoted := owners.get(found[start : start + size]):
+                    hit.update(range(start, start + size))
+                    ids |= quoted
+        report.append((doc_id, len(found), sorted(hit), sorted(ids)))
+    return report
+
+
+def one_edit(a: str, b: str) -> bool:
+    n = len(os.path.commonprefix([a, b]))
+    return a != b and (a[n + 1 :] in (b[n + 1 :], b[n:]) or a[n:] == b[n + 1 :])
+
+
+def spelling_groups(occurrences: list[str | None]) -> list[tuple]:
+    n = {word: n for word, n in Counter(occurrences).items() if len(word or "") >= 6 and n >= 5}
+    near, forms = defaultdict(list), {}
+    for a, b in combinations(n, 2):
+        if abs(len(a) - len(b)) <= 1 and one_edit(a, b):
+            near[a].append(b)
+            near[b].append(a)
+    for word, others in near.items():
+        if n[best := max(sorted(others), key=n.get)] >= 5 * n[word]:
+            forms[word] = best
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n[w], len(near[w]), n.get(forms.get(w))) for w in n]
+
+
+def inner_product(a: list, b: list) -> int:
+    exact = sum(int(x) * int(y) for x, y in zip(a, b))
+    return max(1 - 2**63, min(exact, 2**63 - 1))
+
+
+def triples(rows, anchors, n_positives=5, n_negatives=3, least=50, most=95, scale=256):
+    """The mined rows for two lists of id, label and vector."""
+
+    def usable(given: list[tuple]) -> dict[int, tuple]:
+        whole = [
+            (vec_id, (label, [math.floor(scale * x) for x in vector]))
+            for vec_id, label, vector in given
+            if None not in (vec_id, label, vector, *(vector or ()))
+            and all(map(math.isfinite, vector))
+        ]
+        return dict(sorted(whole, reverse=True))
+
+    rows, mined = usable(rows), []
+    for anchor, (label, vector) in usable(anchors).items():
+        score = {vec_id: inner_product(vector, row[1]) for vec_id, row in rows.items()}
+        ranked = sorted(score, key=lambda vec_id: (-score[vec_id], vec_id))
+        others = [vec_id for vec_id in ranked if rows[vec_id][0] != label]
+        for p in [i for i in ranked if rows[i][0] == label and i != anchor][:n_positives]:
+            band = [i for i in others if least * score[p] <= 100 * score[i] <= most * score[p]]
+            chosen = enumerate(band[:n_negatives], 1)
+            mined += [(anchor, p, rank, i, score[p], score[i]) for rank, i in chosen]
+    return mined

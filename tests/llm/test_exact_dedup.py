@@ -1,10 +1,10 @@
-"""Exact deduplication against plain SQL, and the split between frequent and other digests."""
+"""Exact deduplication against SQL and Python, and the split between frequent and other digests."""
 
 import pytest
 
 from scoopflow.llm import exact_dedup, queries
-from tests.llm import corpus
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.llm import corpus, plain
+from tests.support import assert_same_rows, final_plan, rows_of, shuffled_rows
 
 ROWS = [
     *((n, "hot  text" if n % 2 else "hot\ttext") for n in range(100, 400)),
@@ -25,12 +25,13 @@ KEPT = [
 ]
 
 
-def test_the_report_agrees_with_sql(spark, tmp_path, run_statement):
+def test_the_report_agrees_with_sql_and_python(spark, tmp_path, run_statement):
     folder = corpus.data_folder(tmp_path, documents=ROWS + corpus.odd_documents())
     result = queries.exact_duplicates(spark, folder)
     columns, expected = run_statement(queries.EXACT_DUPLICATES_SQL, folder)
     assert result.columns == columns
     assert_same_rows(result, expected)
+    assert_same_rows(result, plain.exact_duplicates(ROWS + corpus.odd_documents()))
 
 
 @pytest.mark.parametrize("counters", [1, 40, 6000])
@@ -56,3 +57,13 @@ def test_copies_of_winners_go_before_the_only_shuffle_and_without_python(spark):
     plan = final_plan(exact_dedup.drop_exact_duplicates(docs))
     assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_full_filters_change_nothing(spark, as_if_large):
+    docs = corpus.table(spark, ROWS)
+    assert_same_rows(corpus.unchanged(exact_dedup.drop_exact_duplicates(docs), docs), KEPT)
+
+
+def test_hardly_any_text_is_shuffled(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "STRING(id % 20000) AS text")
+    assert shuffled_rows(exact_dedup.drop_exact_duplicates(docs)) < 300

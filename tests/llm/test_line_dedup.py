@@ -1,4 +1,4 @@
-"""Line deduplication against plain SQL, and the Bloom filters in front of it."""
+"""Line deduplication against SQL and Python, and the Bloom filters in front of it."""
 
 import random
 
@@ -6,22 +6,30 @@ import pytest
 
 from scoopflow.llm import bloom, queries
 from scoopflow.llm.line_dedup import remove_common_lines
-from tests.llm import corpus
-from tests.support import assert_same_rows, rows_of
+from tests.llm import corpus, plain
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 
 BANNER = "This banner is long enough to count as a line."
 
 
-def test_the_report_agrees_with_sql(spark, tmp_path, run_statement, as_if_skewed):
+def test_the_report_agrees_with_sql_and_python(spark, tmp_path, run_statement, as_if_skewed):
     chance = random.Random(0)
     lines = [BANNER] * 30 + [f" \t{BANNER.upper()}\r", "", "short", "é" * 39, "é" * 40, "É" * 40]
     lines += [f"{BANNER} {n}" for n in range(150)]
     texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 9))) for _ in range(150)]
-    folder = corpus.data_folder(tmp_path, documents=[*enumerate(texts), *corpus.odd_documents()])
+    rows = [*enumerate(texts), *corpus.odd_documents()]
+    folder = corpus.data_folder(tmp_path, documents=rows)
     result = queries.common_lines(spark, folder)
     columns, expected = run_statement(queries.COMMON_LINES_SQL, folder)
     assert result.columns == columns and any(row[2] for row in expected)
     assert_same_rows(result, expected)
+    assert_same_rows(result, plain.common_lines(rows))
+
+
+def test_only_texts_that_lose_a_line_are_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"IF(id < 99, '{BANNER}', hex(id)) AS text")
+    assert shuffled_rows(remove_common_lines(docs)) < 250
 
 
 @pytest.mark.parametrize("max_filter_bytes", [1, bloom.MAX_FILTER_BYTES])
