@@ -2,8 +2,8 @@
 
 What is normal differs: German words are long, and source code is full of symbols. Each signal is
 therefore summarised per language and source in a quantile sketch, and a document fails where it
-lies far outside the quartiles of its own kind. Unlike a percentile cut, such fences remove
-nothing from a source that is clean.
+lies far outside the quartiles of its own kind. Unlike a percentile cut, such fences remove nothing
+from a source that is clean. Every kind, however small, is judged by its own sketch alone.
 
 The sketches count values in buckets of equal relative width (Masson, Rim and Lee, "DDSketch",
 2019). They are plain rows that merge by adding counts, within a job or across jobs, and they give
@@ -45,13 +45,14 @@ _BUCKET_RATIO = (1 + SKETCH_ERROR) / (1 - SKETCH_ERROR)
 class Signal:
     """A non-negative measure of a text, as SQL over ``COUNTS``, for which high values are bad.
 
-    ``least_spread`` stands in for the distance between the quartiles where those nearly coincide,
-    as they do when most texts have no symbols at all.
+    The sketches see ``value`` plus one ``step``, the amount by which one more occurrence would
+    raise it. A short text without symbols shows only that they are rare, and where most texts have
+    none, the quartiles would otherwise coincide and a single symbol would be an outlier.
     """
 
     name: str
     value: str
-    least_spread: float
+    step: str = "0"
     low_is_bad: bool = False
 
 
@@ -59,21 +60,20 @@ class Signal:
 class QualityRules:
     """Two base rules that hold everywhere, and the signals whose thresholds are learnt.
 
-    Thresholds lie ``reach`` times the spread beyond the quartiles. A source with fewer than
-    ``min_docs`` documents in a language takes those of the language, and so does a small language
-    with those of the corpus.
+    The quantiles at ``tail`` from either end enclose what is usual for a kind, and its thresholds
+    lie ``reach`` times their distance beyond them.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    reach: float = 3.0
-    min_docs: int = 100
+    tail: float = 0.25
+    reach: float = 8.0
     signals: tuple[Signal, ...] = (
-        Signal("word_length", "word_chars / n_words", 0.3, low_is_bad=True),
-        Signal("symbols", "n_symbols / n_words", 0.02),
-        Signal("capitals", "n_capital_words / n_words", 0.04),
-        Signal("repeated_lines", "n_dup_lines / n_lines", 0.12),
-        Signal("repeated_words", "n_repeat_words / n_words", 0.12),
+        Signal("word_length", "word_chars / n_words", low_is_bad=True),
+        Signal("symbols", "n_symbols / n_words", "1 / n_words"),
+        Signal("capitals", "n_capital_words / n_words", "1 / n_words"),
+        Signal("repeated_lines", "n_dup_lines / n_lines", "1 / n_lines"),
+        Signal("repeated_words", "n_repeat_words / n_words", "6 / n_words"),
     )
 
 
@@ -123,7 +123,9 @@ def sketch_signals(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
     The union of two such tables is the sketch of both corpora.
     """
-    values = ", ".join(f"{literal(each.name)}, DOUBLE({each.value})" for each in rules.signals)
+    values = ", ".join(
+        f"{literal(each.name)}, DOUBLE(({each.value}) + {each.step})" for each in rules.signals
+    )
     signals = measured.where("NOT base_failed").selectExpr(
         "kind", f"stack({len(rules.signals)}, {values}) AS (signal, value)"
     )
@@ -132,29 +134,26 @@ def sketch_signals(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def learn_thresholds(sketches: DataFrame, rules: QualityRules) -> DataFrame:
-    """One row per ``kind``, whose ``limits`` hold each signal's ``low`` and ``high``."""
-    middle = f"pow({_BUCKET_RATIO}D, bucket) * {1 - SKETCH_ERROR}D"
-    sketches = derive(save_table(sketches), value=middle, language="struct(kind.lang)")
-
-    def quartiles(name: str, least_docs: int, *scope: str) -> DataFrame:
-        found = f"IF(sum(count) >= {least_docs}, percentile(value, array(0.25, 0.75), count), NULL)"
-        return summarize(sketches.groupBy("signal", *scope), **{name: found})
+    """One row per ``kind``, whose ``limits`` hold each signal's ``low`` and ``high``.
 
-    levels = (
-        quartiles("of_kind", rules.min_docs, "language", "kind")
-        .join(quartiles("of_language", rules.min_docs, "language"), ["signal", "language"])
-        .join(quartiles("of_corpus", 0), "signal")
+    The sketch's error counts in the documents' favour, so one that is alone of its kind passes.
+    """
+    middle = f"pow({_BUCKET_RATIO}D, bucket) * {1 - SKETCH_ERROR}D"
+    ends = f"percentile({middle}, array({rules.tail}D, {1 - rules.tail}D), count)"
+    usual = derive(
+        summarize(sketches.groupBy("kind", "signal"), ends=ends),
+        lower=f"ends[0] / {1 + SKETCH_ERROR}D",
+        upper=f"ends[1] / {1 - SKETCH_ERROR}D",
     )
-    chosen = derive(levels, quartiles="coalesce(of_kind, of_language, of_corpus)")
 
     def fences(signal: Signal) -> str:
-        margin = f"{rules.reach}D * greatest(quartiles[1] - quartiles[0], {signal.least_spread}D)"
-        low = f"quartiles[0] - {margin}" if signal.low_is_bad else "0D"
-        pair = f"struct({low} AS low, quartiles[1] + {margin} AS high)"
+        margin = f"{rules.reach}D * (upper - lower)"
+        low = f"lower - {margin}" if signal.low_is_bad else "0D"
+        pair = f"struct({low} AS low, upper + {margin} AS high)"
         return f"max({pair}) FILTER (WHERE signal = {literal(signal.name)}) AS {signal.name}"
 
     limits = ", ".join(map(fences, rules.signals))
-    return summarize(chosen.groupBy("kind"), limits=f"struct({limits})")
+    return summarize(usual.groupBy("kind"), limits=f"struct({limits})")
 
 
 def apply_thresholds(measured: DataFrame, thresholds: DataFrame, rules: QualityRules) -> DataFrame:

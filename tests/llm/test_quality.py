@@ -9,7 +9,7 @@ from scoopflow.llm import quality, queries
 from tests.llm import corpus, plain
 from tests.support import assert_same_rows, rows_of
 
-RULES = quality.QualityRules(min_docs=30)
+RULES = quality.QualityRules()
 
 
 def marked_up(seed: int) -> str:
@@ -48,9 +48,9 @@ def test_what_is_normal_in_one_source_is_an_outlier_in_another(spark):
     rows += [
         (1, marked_up(99), "en", "news"),
         (2, long_winded(99), "en", "news"),
-        (3, corpus.prose(99), "de", "too small to judge"),
-        (4, corpus.prose(99).upper(), "too small to judge", "news"),
-        *[(None, long_winded(99), "de", "too small to judge")] * 2,
+        (3, corpus.prose(99), "de", "news"),
+        (4, corpus.prose(99).upper(), "en", "news"),
+        *[(None, marked_up(99).upper(), "de", "two of a kind")] * 2,
         (5, None, "en", "news"),
     ]
     docs = corpus.table(spark, rows)
@@ -64,7 +64,7 @@ def test_what_is_normal_in_one_source_is_an_outlier_in_another(spark):
 
 
 def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
-    signal = quality.Signal("size", "n_words", least_spread=0, low_is_bad=True)
+    signal = quality.Signal("size", "n_words", low_is_bad=True)
     rules = quality.QualityRules(reach=0, signals=(signal,))
     sizes = [50 + n * n // 40 for n in range(200)]
     rows = [(n, corpus.prose(n, size), "en", "news") for n, size in enumerate(sizes)]
@@ -73,4 +73,44 @@ def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
         for part in (rows[:70], rows[70:])
     )
     limits = quality.learn_thresholds(first.union(second), rules).select("limits.size.*")
-    assert rows_of(limits)[0] == pytest.approx(np.percentile(sizes, [25, 75]), quality.SKETCH_ERROR)
+    widened = np.percentile(sizes, [25, 75]) / (1 + np.array([1, -1]) * quality.SKETCH_ERROR)
+    assert rows_of(limits)[0] == pytest.approx(widened, quality.SKETCH_ERROR)
+
+
+def test_a_source_of_any_size_is_judged_by_itself(spark):
+    rows = [(0, corpus.prose(seed), "en", "news") for seed in range(1000)]
+    rows += [(n, marked_up(seed), "en", str(n)) for n in (1, 2, 7, 99, 100) for seed in range(n)]
+    assert quality.judge_quality(corpus.table(spark, rows)).where("NOT kept").isEmpty()
+    assert quality.drop_low_quality(corpus.table(spark, [])).isEmpty()
+
+
+def test_verdicts_agree_with_fences_from_sorted_values(spark):
+    chance, error, rows, expected = random.Random(1), quality.SKETCH_ERROR, [], []
+
+    def made_up(seed: int) -> str:
+        text = corpus.prose(seed, chance.randint(60, 300), (1, 3 + int(chance.paretovariate(3))))
+        shouted = int(4 * chance.paretovariate(0.7))
+        marked = text[shouted:].replace(" ", "# ", int(chance.paretovariate(0.7)) - 1)
+        return text[:shouted].upper() + marked
+
+    def shares(text: str) -> list[tuple[int, int, int]]:
+        """Each signal's count, what one more occurrence adds to it, and its whole."""
+        n_words, chars, symbols, repeated_lines, repeated_words = plain.quality_counts(text)
+        n_lines = sum(bool(plain.words(line)) for line in text.split("\n"))
+        counts = (chars, 0), (symbols, 1), (sum(map(str.isupper, text.split())), 1)
+        of_words = [(*count, n_words) for count in (*counts, (repeated_words, 6))]
+        return [*of_words, (repeated_lines, 1, n_lines)]
+
+    for size in (3, 12, 150):
+        texts = [made_up(seed) for seed in range(size)]
+        counts, steps, wholes = np.transpose(list(map(shares, texts)), (2, 0, 1))
+        ratio, values = (1 + error) / (1 - error), counts / wholes
+        rounded = ratio ** np.ceil(np.log((counts + steps) / wholes) / np.log(ratio)) * (1 - error)
+        low, high = np.percentile(rounded, [25, 75], axis=0) / [[1 + error], [1 - error]]
+        margin = RULES.reach * (high - low)
+        kept = (values <= high + margin).all(axis=1) & (values >= low - margin)[:, 0]
+        expected += enumerate(kept.tolist(), len(rows))
+        rows += [(n, text, "en", str(size)) for n, text in enumerate(texts, len(rows))]
+    assert 3 < sum(not kept for _, kept in expected) < 40
+    judged = quality.judge_quality(corpus.table(spark, rows))
+    assert_same_rows(judged.select("doc_id", "kept"), expected)
