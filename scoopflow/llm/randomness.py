@@ -1,46 +1,61 @@
 """Telling generated keys from words and identifiers with a battery of randomness tests, in SQL.
 
 A token's encoding is the smallest known alphabet that holds it. Against uniform draws from that
-alphabet, the battery measures how uneven its symbols are, how seldom it changes between digits
-and the two cases, and how well each symbol predicts the next.
+alphabet, the battery measures how uneven its symbols are, how often it changes between classes
+of symbols, and how well each symbol predicts the next.
 
 Passing such tests proves little when a token is short, so the burden of proof is reversed, as in
 an equivalence test. Written language strays from randomness by some least amount per symbol, and
 a token's p-value is the chance that language of its length would stray as little as it does.
 """
 
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from scoopflow.functions.sql import fits, let, literal
 
-# The alphabets of common key encodings, smallest first.
+# The alphabets of common key encodings.
 ENCODINGS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
+    "base58": "".join(sorted(set(digits + ascii_letters) - set("0OIl"))),
     "base62": digits + ascii_uppercase + ascii_lowercase,
     "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
     "base64url": ascii_uppercase + ascii_lowercase + digits + "_-",
 }
+# Those in which words are written too.
+LETTER_ENCODINGS = {"small": ascii_lowercase, "capital": ascii_uppercase, "mixed": ascii_letters}
 
-# What each symbol of language adds to the battery's statistic at least, up to a length beyond
-# which no more leeway is given.
+SYMBOL_CLASSES = (digits, ascii_lowercase, ascii_uppercase, "+/_-")
+# For tokens of letters alone: vowels, and the consonants that most languages use often and seldom.
+LETTER_CLASSES = tuple(small + small.upper() for small in ("aeiou", "cdhlmnrst", "bfgjkpqvwxyz"))
+
+# What each symbol of language adds to the battery's statistic at least. One word may look like
+# anything, so among letters alone the excess begins only after a word's length, and grows faster.
 LANGUAGE_EXCESS = 0.8
-DECISIVE_LENGTH = 64
+LETTER_EXCESS = 1.1
+WORD_LENGTH = 18
 
-_WORD_OR_NUMBER = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
-_CLASSES = (digits, ascii_lowercase, ascii_uppercase, "+/_-")
+_NAME_OR_NUMBER = "[A-Z][a-z]+|[0-9]+"
 
 
 def infer_encoding(token: str) -> str:
-    """The ``name``, ``alphabet`` and class ``shares`` that fit; null for words and numbers."""
-    cases = [f"WHEN {fits(token, _WORD_OR_NUMBER)} THEN NULL"]
-    for name, alphabet in ENCODINGS.items():
-        sizes = (len(set(members) & set(alphabet)) for members in _CLASSES)
-        shares = ", ".join(f"{size / len(alphabet)}D" for size in sizes)
-        fields = f"'{name}' AS name, {literal(alphabet)} AS alphabet, array({shares}) AS shares"
+    """The smallest encoding that fits, or null for a capitalised word or a number.
+
+    It has a ``name`` and an ``alphabet``, the ``shares`` of that in each class of symbols, and the
+    token's ``classes`` as a digit for each symbol. ``is_wordlike`` marks those of letters alone.
+    """
+    cases = [f"WHEN {fits(token, _NAME_OR_NUMBER)} THEN NULL"]
+    for name, alphabet in sorted((ENCODINGS | LETTER_ENCODINGS).items(), key=lambda e: len(e[1])):
+        is_wordlike = name in LETTER_ENCODINGS
+        classes = LETTER_CLASSES if is_wordlike else SYMBOL_CLASSES
+        codes = "".join(str(n) for symbol in alphabet for n, c in enumerate(classes) if symbol in c)
+        shares = ", ".join(f"{codes.count(str(n)) / len(codes)}D" for n in range(len(classes)))
+        fields = f"""'{name}' AS name, {literal(alphabet)} AS alphabet, array({shares}) AS shares,
+            translate({token}, {literal(alphabet)}, '{codes}') AS classes,
+            {is_wordlike} AS is_wordlike"""
         cases.append(f"WHEN {fits(token, f'[{alphabet}]+')} THEN struct({fields})")
     return f"CASE {' '.join(cases)} END"
 
@@ -54,19 +69,19 @@ def uniformity_score(token: str, encoding: str) -> str:
 
 
 def class_chi_squared(token: str, encoding: str) -> str:
-    """Chi-squared over digits, small letters, capitals and signs, which short tokens can fill."""
-    counts = ", ".join(f"regexp_count({token}, '[{members}]')" for members in _CLASSES)
+    """Chi-squared over the few classes of symbols, which even short tokens can fill."""
+    seen = f"length({token}) - length(replace({encoding}.classes, STRING(code)))"
     expected = f"(share * length({token}))"
-    term = f"IF(share > 0, pow(seen - {expected}, 2) / {expected}, 0D)"
-    return _total(f"zip_with(array({counts}), {encoding}.shares, (seen, share) -> {term})", "x")
+    term = f"IF(share > 0, pow({seen} - {expected}, 2) / {expected}, 0D)"
+    return _total(f"transform({encoding}.shares, (share, code) -> {term})", "x")
 
 
 def runs_score(token: str, encoding: str) -> str:
     """The number of runs of one class of symbols, as a standard score."""
-    n, run = f"length({token})", "|".join(f"[{members}]+" for members in _CLASSES)
+    n, n_runs = f"length({token})", f"regexp_count({encoding}.classes, '0+|1+|2+|3+')"
     two_alike, three_alike = (_total(f"{encoding}.shares", f"pow(x, {k})") for k in (2, 3))
     variance = f"({n} - 1) * alike * (1 - alike) + 2 * ({n} - 2) * ({three_alike} - alike * alike)"
-    score = f"(regexp_count({token}, '{run}') - 1 - ({n} - 1) * (1 - alike)) / sqrt({variance})"
+    score = f"({n_runs} - 1 - ({n} - 1) * (1 - alike)) / sqrt({variance})"
     return let("alike", two_alike, score)
 
 
@@ -78,20 +93,20 @@ def serial_score(token: str, encoding: str) -> str:
     return let("places", centred, f"{products} * 12 / ({k} * {k} - 1) / sqrt(size(places) - 1)")
 
 
-def language_p_value(token: str) -> str:
-    """The chance that language looks as random as the token; null if it has no encoding.
+def language_p_value(token: str, encoding: str) -> str:
+    """The chance that language of the token's length, however great, looks as random as it does.
 
     The root of the battery's summed statistic is close to normal with variance one. The normal
     distribution function is Page's logistic approximation.
     """
-    scores = (test(token, "encoding") for test in (uniformity_score, runs_score, serial_score))
+    scores = (test(token, encoding) for test in (uniformity_score, runs_score, serial_score))
     squares = " + ".join(f"pow({score}, 2)" for score in scores)
-    statistic = f"{squares} + {class_chi_squared(token, 'encoding')}"
-    freedom = "2 + size(filter(encoding.shares, share -> share > 0))"
-    excess = f"{LANGUAGE_EXCESS}D * least(length({token}), {DECISIVE_LENGTH})"
-    shortfall = f"sqrt({statistic}) - sqrt({excess} + {freedom} - 1)"
-    chance = let("z", shortfall, "1 / (1 + exp(-1.5976D * z - 0.070566D * z * z * z))")
-    return let("encoding", infer_encoding(token), f"IF(encoding IS NULL, NULL, {chance})")
+    statistic = f"{squares} + {class_chi_squared(token, encoding)}"
+    freedom = f"2 + size(filter({encoding}.shares, share -> share > 0))"
+    beyond_a_word = f"{LETTER_EXCESS}D * (length({token}) - {WORD_LENGTH})"
+    excess = f"IF({encoding}.is_wordlike, {beyond_a_word}, {LANGUAGE_EXCESS}D * length({token}))"
+    shortfall = f"sqrt({statistic}) - sqrt(greatest({excess} + {freedom} - 1, 0))"
+    return let("z", shortfall, "1 / (1 + exp(-1.5976D * z - 0.070566D * z * z * z))")
 
 
 def discovery_cutoff(p_values: str, rate: float) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive_once, let, literal
-from scoopflow.llm.randomness import discovery_cutoff, language_p_value
+from scoopflow.llm.randomness import discovery_cutoff, infer_encoding, language_p_value
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,9 @@ SHAPES = (
 RANDOM = "random"
 FALSE_DISCOVERY_RATE = 0.05
 
-# Runs of at least 16 symbols of either base64 alphabet.
+# Runs of at least 16 symbols of either base64 alphabet, and such runs between their signs.
 _CANDIDATE = "(?<![A-Za-z0-9])(?:(?<![+/])[A-Za-z0-9+/]{16,}+(?![_-])|[A-Za-z0-9_-]{16,})"
+_PART = "[A-Za-z0-9]{16,}"
 _SPANS_TYPE = "ARRAY<STRUCT<start: INT, rank: INT, stop: INT, kind: STRING>>"
 
 
@@ -48,7 +49,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
     Positions count code points from zero. Spans are ordered by start and then as in ``SHAPES``, and
     those of different shapes may overlap. Tokens that pass the randomness battery are added with
-    the kind ``random`` unless a shape covers them; the rate is controlled within each document.
+    the kind ``random`` unless a shape covers them. A key after a prefix or at the end of a path is
+    found too, since the parts between a token's signs are tested as well. The rate is controlled
+    within each document, and apart for tokens of letters alone, so that long words hide no key.
 
     Null and empty texts have no spans. Each row is scanned on its own, so null or repeated ids do
     not matter. Other columns are ignored, and no rows give no rows.
@@ -106,20 +109,35 @@ def _shape_spans(shape: Shape, rank: int) -> str:
 
 
 def _random_spans(false_discovery_rate: float) -> str:
-    span = f"struct(hit.stop - length(hit.token), {len(SHAPES)}, hit.stop, '{RANDOM}')"
-    trial = f"struct({span} AS span, {language_p_value('hit.token')} AS p)"
-    trials = f"filter(transform({_matches(_CANDIDATE)}, hit -> {trial}), t -> t.p IS NOT NULL)"
-    cutoff = discovery_cutoff("trials.p", false_discovery_rate)
-    return let("trials", trials, let("cutoff", cutoff, "filter(trials, t -> t.p <= cutoff).span"))
+    part = _trial("part.token", "hit.stop - length(hit.token) + part.stop", "whole.p")
+    parts = f"filter({_matches(_PART, 'hit.token')}, part -> part.token <> hit.token)"
+    with_parts = f"array(whole) || transform({parts}, part -> {part})"
+    of_hit = let("whole", _trial("hit.token", "hit.stop", "DOUBLE(NULL)"), with_parts)
+    trials = f"array_compact(flatten(transform({_matches(_CANDIDATE)}, hit -> {of_hit})))"
+
+    cutoffs = ", ".join(
+        discovery_cutoff(f"filter(trials, t -> t.family = {family}).p", false_discovery_rate)
+        for family in (0, 1)
+    )
+    found = "filter(trials, t -> t.p <= cutoffs[t.family] AND (t.outer <= cutoffs[0]) IS NOT TRUE)"
+    return let("trials", trials, let("cutoffs", f"array({cutoffs})", f"{found}.span"))
+
+
+def _trial(token: str, stop: str, outer: str) -> str:
+    """A token's ``span``, ``family`` and ``p``-value, with that of the ``outer`` one it is in."""
+    span = f"struct({stop} - length({token}) AS start, {len(SHAPES)}, {stop} AS stop, '{RANDOM}')"
+    trial = f"""struct({span} AS span, INT(encoding.is_wordlike) AS family,
+        {language_p_value(token, "encoding")} AS p, {outer} AS outer)"""
+    return let("encoding", infer_encoding(token), f"IF(encoding IS NULL, NULL, {trial})")
 
 
-def _matches(pattern: str) -> str:
+def _matches(pattern: str, text: str = "text") -> str:
     """Each match's ``token`` and ``stop``, which adds up the matches and the gaps before them."""
-    gaps = f"IF(size(tokens) = 0, NULL, split(text, {literal(pattern)}))"
+    gaps = f"IF(size(tokens) = 0, NULL, split({text}, {literal(pattern)}))"
     steps = let("gaps", gaps, "transform(tokens, (token, i) -> length(gaps[i]) + length(token))")
     stops = _running(steps, "{} + {}")
     hits = f"zip_with(tokens, {stops}, (token, stop) -> struct(token AS token, stop AS stop))"
-    return let("tokens", f"regexp_extract_all(text, {literal(pattern)}, 0)", hits)
+    return let("tokens", f"regexp_extract_all({text}, {literal(pattern)}, 0)", hits)
 
 
 def _covered(spans: str) -> str:

@@ -4,6 +4,7 @@ Every credential here is made up for the tests.
 """
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ FRAGMENTS = (
     *("=", "=", ":", " ", " ", '"', "'", "\n", "😀", "é", "\ufeff", "."),
     *("abcdef01", "0" * 15, "EXAMPLE2", "x"),
 )
+ALPHABETS = randomness.ENCODINGS | randomness.LETTER_ENCODINGS
 NOT_SECRETS = (
     "internationalisation",
     "Donaudampfschifffahrtsgesellschaft",
@@ -41,7 +43,7 @@ def jumbled_texts() -> list[str]:
 
 def draws(encoding: str, length: int, n: int) -> list[str]:
     chance = random.Random(length)
-    return ["".join(chance.choices(randomness.ENCODINGS[encoding], k=length)) for _ in range(n)]
+    return ["".join(chance.choices(ALPHABETS[encoding], k=length)) for _ in range(n)]
 
 
 def found_in(spark, texts: list[str]) -> list[list[str]]:
@@ -87,6 +89,52 @@ def test_keys_of_every_encoding_are_found_and_language_is_not(spark):
     assert found[len(keys) :] == [[]] * len(NOT_SECRETS)
 
 
+@pytest.mark.parametrize(
+    ("template", "encoding", "length"),
+    [
+        ("{}", "mixed", 256),
+        ("{}", "base58", 2000),
+        ("{}", "small", 40),
+        ("{}", "capital", 40),
+        ("demo_key_{}", "upper_hex", 32),
+        ("https://example.org/hooks/services/{}", "base62", 32),
+    ],
+)
+def test_long_keys_letters_alone_and_parts_of_tokens_are_found(spark, template, encoding, length):
+    keys = draws(encoding, length, 100)
+    found = found_in(spark, [f"see {template.format(key)} now" for key in keys])
+    assert sum(len(spans) == 1 and key in spans[0] for key, spans in zip(keys, found)) >= 90
+
+
+def test_added_spans_agree_with_the_battery_in_python(spark):
+    def trial(token: str) -> tuple[bool, float] | None:
+        fitting = [name for name, alphabet in ALPHABETS.items() if set(token) <= set(alphabet)]
+        if re.fullmatch("[A-Z][a-z]+|[0-9]+", token):
+            return None
+        alphabet = min(map(ALPHABETS.get, fitting), key=len)
+        if alphabet.isalpha():
+            excess = randomness.LETTER_EXCESS * (len(token) - randomness.WORD_LENGTH)
+            return True, plain.language_p_value(token, alphabet, randomness.LETTER_CLASSES, excess)
+        excess = randomness.LANGUAGE_EXCESS * len(token)
+        return False, plain.language_p_value(token, alphabet, randomness.SYMBOL_CLASSES, excess)
+
+    def discoveries(tokens: list[str]) -> list[str]:
+        parts = [[p for p in re.findall("[A-Za-z0-9]{16,}", t) if p != t] for t in tokens]
+        trials, passed = list(filter(None, map(trial, sum(parts, tokens)))), set()
+        for family in (False, True):
+            ranked = sorted(each for each in trials if each[0] == family)
+            for n, (_, p_value) in enumerate(ranked, 1):
+                passed.update(ranked[:n] if p_value <= 0.05 * n / len(ranked) else ())
+        tried = ([token] if trial(token) in passed else own for token, own in zip(tokens, parts))
+        return [token for some in tried for token in some if trial(token) in passed]
+
+    chance, encodings = random.Random(0), set(ALPHABETS) - {"hex"}
+    keys = [key for name in sorted(encodings) for n in (16, 22, 45) for key in draws(name, n, 5)]
+    tokens = [*keys, *(f"some_prefix_{key}" for key in keys if key.isalnum()), *NOT_SECRETS * 9]
+    texts = [chance.sample(tokens, chance.randint(1, 8)) for _ in range(150)]
+    assert found_in(spark, list(map(" ".join, texts))) == list(map(discoveries, texts))
+
+
 def test_among_many_candidates_only_long_tokens_convince(spark):
     short, long = draws("base62", 18, 40), draws("base62", 64, 40)
     crowd = " ".join(NOT_SECRETS * 30)
