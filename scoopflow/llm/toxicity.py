@@ -2,7 +2,7 @@
 
 After Wang and Manning, "Baselines and bigrams" (2012). Spark counts the hashed n-grams of toxic
 and clean examples and selects those that are clearly more common in toxic ones. Their counts,
-times the log-count ratios, are the features of a logistic regression.
+times the log-count ratios, are the features of a logistic regression that the executors fit.
 
 N-grams stay within a word and its two boundaries, so a batch works out each distinct word once.
 Weights are never negative, so harmless padding can dilute abuse but not cancel it.
@@ -15,14 +15,18 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from scoopflow.functions.sql import summarize
 from scoopflow.llm.batches import lists_by_owner, map_texts, slices
-from scoopflow.llm.fitting import minimize
 from scoopflow.operators.balance import across_cores
-from scoopflow.workspace import materialize
+from scoopflow.workspace import materialize, measure_table
 
 LONGEST_NGRAM = 10
 BUCKET_BITS = 22
@@ -32,9 +36,15 @@ COUNT_SEGMENTS = 64
 MIN_RATIO = np.log(2)
 MIN_EVIDENCE = 6.63
 PENALTY = 10.0
+FITTING_STEPS = 40
 
+# Gradients are added in the order in which tasks end. Rounding the fit makes reruns agree.
+WEIGHT_DECIMALS = 4
+
+_FEATHER = 1e-16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS_SCHEMA = "segment INT, toxic BOOLEAN, total DOUBLE, buckets ARRAY<INT>, counts ARRAY<INT>"
+_VECTORS_SCHEMA = StructType().add("toxic", "boolean").add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -65,33 +75,26 @@ class ToxicityModel:
         return pa.array(_logistic(evidence + self.bias))
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 2_000
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks as 1 or 0.
 
     The model is fitted to at most ``max_examples`` whole texts, half for each label, picked by the
-    hash of their id. Only their feature vectors are collected. Both labels weigh the same in all.
+    hash of their id. Both labels weigh the same in all. Every n-gram that speaks for toxicity is a
+    feature, and only the model, whose size the hash buckets bound, is collected.
 
     Null labels, null ids and labels without a document are skipped. An id with both labels is
     toxic, and copies of a text count once. If nothing tells the labels apart, as when one of
     them has no examples, every text scores close to zero.
     """
-    examples = materialize(across_cores(_examples(docs, labels, max_examples)))
+    examples = materialize(across_cores(_examples(docs, labels, max_examples), "doc_id"))
     counts = examples.mapInArrow(_count_ngrams, _COUNTS_SCHEMA)
-    telling = counts.groupBy("segment").applyInArrow(
-        _telling_ngrams, "bucket BIGINT, ratio DOUBLE, evidence DOUBLE"
-    )
-    features = telling.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
+    telling = counts.groupBy("segment").applyInArrow(_telling_ngrams, "bucket BIGINT, ratio DOUBLE")
+    features = telling.toArrow().sort_by("bucket")
     buckets, ratios = features["bucket"].to_numpy(), features["ratio"].to_numpy()
     if not len(buckets):
         return ToxicityModel(buckets, ratios, np.zeros(0), bias=-10.0)
-    vectors = examples.mapInArrow(
-        partial(_vectorize, buckets, ratios),
-        "text_hash BIGINT, toxic BOOLEAN, features ARRAY<INT>, values ARRAY<FLOAT>",
-    )
-    ordered = vectors.toArrow().sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
-    return ToxicityModel(buckets, ratios, *_fit(ordered, len(buckets)))
+    vectors = examples.mapInArrow(partial(_vectorize, buckets, ratios), _VECTORS_SCHEMA)
+    return ToxicityModel(buckets, ratios, *_fit(vectors, len(buckets)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,17 +112,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The sample as ``text_hash``, ``toxic`` and ``text``. No other text is shuffled."""
-    known = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    """The sample as ``toxic`` and ``text``. One id is picked per text before any text moves."""
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = summarize(known.groupBy("doc_id"), toxic="max(INT(toxic)) > 0")
     halves = [
         verdicts.where(label).orderBy(F.xxhash64("doc_id")).limit(max_examples // 2)
         for label in ("toxic", "NOT toxic")
     ]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(DataFrame.union(*halves)), "doc_id")
-    texts = summarize(chosen.groupBy("doc_id", "toxic"), text="max(coalesce(text, ''))")
-    hashed = texts.selectExpr("xxhash64(text) AS text_hash", "toxic", "text")
-    return hashed.dropDuplicates(["text_hash", "toxic"])
+    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text", "xxhash64(text) AS text_hash")
+    labelled = texts.join(F.broadcast(DataFrame.union(*halves)), "doc_id")
+    hashes = summarize(labelled.groupBy("doc_id", "toxic"), text_hash="max(text_hash)")
+    picked = summarize(hashes.groupBy("text_hash", "toxic"), doc_id="min(doc_id)")
+    chosen = texts.join(F.broadcast(picked), ["doc_id", "text_hash"])
+    return chosen.dropDuplicates(["doc_id"]).select("doc_id", "toxic", "text")
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +168,7 @@ def _telling_ngrams(segment: pa.Table) -> pa.Table:
         seen * np.log(np.maximum(seen, 1) / (expected * (toxic + clean)))
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    found = pa.table({"bucket": buckets.astype(np.int64), "ratio": ratios, "evidence": evidence})
+    found = pa.table({"bucket": buckets.astype(np.int64), "ratio": ratios})
     return found.filter((ratios >= MIN_RATIO) & (evidence >= MIN_EVIDENCE))
 
 
@@ -185,34 +190,39 @@ def _vectorize(
                 np.repeat(owners, used.value_lengths()), used.flatten().to_numpy()
             )
             values = counts * ratios[features] * _length_scale(texts)[rows]
-            yield pa.record_batch(
-                {
-                    "text_hash": batch["text_hash"][part],
-                    "toxic": batch["toxic"][part],
-                    "features": lists_by_owner(rows, features.astype(np.int32), len(texts)),
-                    "values": lists_by_owner(rows, values.astype(np.float32), len(texts)),
-                }
-            )
-
-
-def _fit(vectors: pa.Table, n_features: int) -> tuple[np.ndarray, float]:
-    """Penalised logistic regression. Fitting the roots of the weights keeps them non-negative."""
-    toxic = vectors["toxic"].to_numpy()
-    rows = np.repeat(np.arange(len(toxic)), pc.list_value_length(vectors["features"]))
-    features = pc.list_flatten(vectors["features"]).to_numpy()
-    values = pc.list_flatten(vectors["values"]).to_numpy()
-    balance = np.where(toxic, np.sum(~toxic) / np.sum(toxic), 1)
-
-    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        roots, weights = point[:-1], point[:-1] ** 2
-        logits = np.bincount(rows, values * weights[features], len(toxic)) + point[-1]
-        errors = balance * (_logistic(logits) - toxic)
-        slopes = np.bincount(features, values * errors[rows], n_features) + PENALTY * weights
-        misfit = balance @ np.logaddexp(0, np.where(toxic, -logits, logits))
-        return misfit + PENALTY * weights @ weights / 2, np.append(2 * roots * slopes, errors.sum())
-
-    best = minimize(loss, np.append(np.full(n_features, 0.1), -3))
-    return best[:-1] ** 2, float(best[-1])
+            sparse = [
+                np.zeros(len(texts), np.int8),
+                np.full(len(texts), len(buckets), np.int32),
+                lists_by_owner(rows, features.astype(np.int32), len(texts)),
+                lists_by_owner(rows, values, len(texts)),
+            ]
+            layout = to_arrow_type(VectorUDT.sqlType())
+            vectors = pa.StructArray.from_arrays(sparse, layout.names).cast(layout)
+            yield pa.record_batch({"toxic": batch["toxic"][part], "features": vectors})
+
+
+def _fit(vectors: DataFrame, n_features: int) -> tuple[np.ndarray, float]:
+    """The non-negative weights and the bias of a penalised logistic regression.
+
+    MLlib searches in units of each feature's deviation, where the penalty on rare n-grams is so
+    steep that it needs hundreds of steps. One more row, too light to affect the fit but far out in
+    every feature, adds about one to each variance and so evens those units out.
+    """
+    vectors, n = measure_table(vectors, toxic="count_if(toxic)", clean="count_if(NOT toxic)")
+    balance, total = f"IF(toxic, {n['clean'] / n['toxic']}D, 1D)", 2 * n["clean"]
+    examples = vectors.selectExpr("DOUBLE(toxic) AS label", f"{balance} AS balance", "features")
+    far_out = array_to_vector(F.array_repeat(F.lit((total / _FEATHER) ** 0.5), n_features))
+    leveller = vectors.sparkSession.range(0, 1, 1, 1).select(F.lit(1.0), F.lit(_FEATHER), far_out)
+    fitted = LogisticRegression(
+        weightCol="balance",
+        regParam=PENALTY / total,
+        standardization=False,
+        lowerBoundsOnCoefficients=Matrices.dense(1, n_features, np.zeros(n_features)),
+        maxIter=FITTING_STEPS,
+        tol=1e-4,
+    ).fit(examples.union(leveller))
+    weights = fitted.coefficients.toArray()
+    return weights.round(WEIGHT_DECIMALS), round(fitted.intercept, WEIGHT_DECIMALS)
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

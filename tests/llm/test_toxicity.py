@@ -1,5 +1,7 @@
 """The toxicity classifier on held-out documents. The abusive texts are made up for the tests."""
 
+import math
+import re
 import zlib
 
 import numpy as np
@@ -60,6 +62,32 @@ def test_a_score_depends_on_its_text_alone(spark, model, monkeypatch):
     assert sorted(rows_of(toxicity.score_toxicity(docs, model))) == together
 
 
+def test_scores_agree_with_adding_up_every_ngram(spark, model):
+    weights = dict(zip(model.buckets.tolist(), model.ratios * model.weights))
+
+    def bucket(ngram: str) -> int:
+        value = 0
+        for symbol in ngram:
+            value = (value + ord(symbol)) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> 64 - toxicity.BUCKET_BITS
+
+    def score(text: str) -> float:
+        words, sizes = re.findall(r"[^\W_]+", text.lower()), range(3, toxicity.LONGEST_NGRAM + 1)
+        ngrams = (f" {w} "[i : i + n] for w in words for n in sizes for i in range(len(w) + 3 - n))
+        evidence = sum(weights.get(bucket(ngram), 0) for ngram in ngrams)
+        return 1 / (1 + math.exp(-evidence * math.sqrt(2000 / (len(text) + 300)) - model.bias))
+
+    texts = [text for _, text in DOCUMENTS[:40]] + ["", "NINNY!!ninny_x  Ñ-1"]
+    scores = dict(rows_of(toxicity.score_toxicity(corpus.table(spark, enumerate(texts)), model)))
+    assert scores == pytest.approx(dict(enumerate(map(score, texts))), abs=1e-6)
+
+
+def test_every_telling_ngram_is_a_feature(spark):
+    slurs = " ".join(f"q{n * 7919 % 100_000:05}x" for n in range(300))
+    documents = [(n, corpus.prose(n, 900) + slurs * (n % 2)) for n in range(40)]
+    assert len(train(spark, documents, [(n, n % 2) for n in range(40)]).buckets) > 4000
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_label_alone_teaches_nothing(spark, label):
     blank = train(spark, DOCUMENTS[:30], [(n, label) for n in range(30)])
