@@ -1,8 +1,12 @@
 """Packing documents into training sequences of one length, with little padding.
 
-A document is cut only if it is longer than a sequence. Spark counts the pieces by size, a plan is
-made from that small histogram, and each piece finds its sequence from its rank among its size.
-Ranks come from a range-partitioned sort, so a size that holds most pieces is still spread out.
+A document is first cut into full windows and a remainder. Spark counts these pieces by length, a
+plan is made from that small histogram, and each piece finds its sequence from its rank. Ranks come
+from a range-partitioned sort, so a length that most pieces have is still spread out.
+
+The plan fills as many sequences as it can with whole pieces. The rest are laid end to end by their
+exact lengths, and a piece that crosses the end of a sequence is cut there. Whatever the lengths,
+no sequence but the last is therefore padded by more than ``MOST_ROUNDING``.
 """
 
 import numpy as np
@@ -11,26 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, let, summarize
-from scoopflow.llm.packing_plan import Layout, plan_layouts
+from scoopflow.llm.packing_plan import plan_layouts
 from scoopflow.llm.tokens import ID_BYTES, TokenModel
+from scoopflow.operators.key_sets import KeySet
 from scoopflow.operators.ordered import number_rows
 from scoopflow.workspace import save_table
 
 WINDOW = 4096
 
-# Lengths are rounded up to so many sizes, which wastes 3.5 tokens a piece in a window of 4,096.
+# The plan rounds lengths up to so many sizes, and leaves out those that this stretches too much.
 SIZES = 512
+MOST_ROUNDING = 1 / 64
 
-_SLOT_COLUMNS = ("size", "first_place", "last_place", "per_sequence", "first_sequence")
+_SLOT_COLUMNS = ("size", "first_place", "last_place", "per_sequence", "first_token")
 
 
 def pack_documents(docs: DataFrame, tokens: TokenModel, window: int = WINDOW) -> DataFrame:
-    """The pieces of ``cut_documents``, each with its ``sequence_id`` and ``offset`` there."""
+    """The pieces of ``cut_documents``, some cut again, with ``sequence_id`` and ``offset``."""
     return pack_pieces(cut_documents(docs, tokens, window), window)
 
 
 def cut_documents(docs: DataFrame, tokens: TokenModel, window: int = WINDOW) -> DataFrame:
-    """``doc_id``, ``start``, ``length``, binary ``ids`` and ``doc_tokens`` of every piece.
+    """``doc_id``, ``start``, ``length``, binary ``ids``, ``doc_tokens`` and ``ids_crc32`` by piece.
 
     A document of any length becomes full windows and one remainder. A null or empty text is the
     end id alone. Rows with null or repeated ids all get their pieces. Other columns are ignored,
@@ -43,53 +49,54 @@ def cut_documents(docs: DataFrame, tokens: TokenModel, window: int = WINDOW) ->
         least(doc_tokens - start, {window}) AS length,
         substring(ids, INT(start * {ID_BYTES} + 1), {window * ID_BYTES}) AS ids)"""
     pieces = f"transform(sequence(0L, doc_tokens - 1, {window}L), start -> {piece})"
-    return counted.selectExpr("doc_id", f"inline({let('ids', 'all_ids', pieces)})", "doc_tokens")
+    cut = counted.selectExpr("doc_id", f"inline({let('ids', 'all_ids', pieces)})", "doc_tokens")
+    return derive(cut, ids_crc32="crc32(ids)")
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset`` of rows with ``doc_id``, ``start``, ``length``.
 
     Lengths lie between 1 and ``window``. Sequences are numbered from 0 and filled from offset 0
-    without gaps. Pieces of one size are placed by length, id and start, so the result does not
-    depend on partitioning. Other columns are shuffled once, after the places are known.
+    without gaps. Pieces are placed by length, id and start, so the result does not depend on
+    partitioning. A piece that is cut becomes two rows, which share out its ``ids`` if it has any.
+    Other columns are shuffled once, after the places are known, and only if they are read.
     """
-    n_sizes = min(SIZES, window)
+    given = pieces.drop("sequence_id", "offset")
     saved = save_table(
-        pieces.drop("sequence_id", "offset").selectExpr(
+        given.selectExpr(
             "monotonically_increasing_id() AS piece_no",
-            f"(length * {n_sizes}L + {window - 1}) DIV {window} AS size",
+            f"(length * {min(SIZES, window)}L + {window - 1}) DIV {window} AS size",
             *("length", "doc_id", "start", "struct(*) AS piece"),
         )
     )
-    histogram = np.zeros(n_sizes + 1, np.int64)
-    valid_size = F.expr(f"IF(size BETWEEN 1 AND {n_sizes}, size, 0)")
-    for size, count in saved.groupBy(valid_size).count().collect():
-        histogram[size] = count
-    if histogram[0]:
-        raise ValueError(f"{histogram[0]} pieces have no length between 1 and {window}")
-
-    slots = F.broadcast(_slots(pieces.sparkSession, plan_layouts(histogram)))
-    order = ["size", "length", "doc_id", "start", "piece_no"]
-    ranked = number_rows(saved.drop("piece"), order, "place").join(slots, "size")
-    seated = derive(
-        ranked.where("place BETWEEN first_place AND last_place"),
-        sequence_id="first_sequence + (place - first_place) DIV per_sequence",
-    )
-    places = seated.selectExpr(
-        "piece_no",
-        "sequence_id",
-        "sum(length) OVER (PARTITION BY sequence_id ORDER BY place DESC) - length AS offset",
+    places = save_table(_places(saved.drop("piece"), window))
+    whole = saved.join(places.where("overhang <= 0"), "piece_no")
+    crossing = places.where("overhang > 0")
+    cut = KeySet(crossing.select("piece_no")).matching(saved).join(crossing, "piece_no")
+
+    halves = """inline(array(
+        struct(0L AS skipped, length - overhang AS length, sequence_id, offset),
+        struct(length - overhang AS skipped, overhang AS length,
+            sequence_id + 1 AS sequence_id, 0L AS offset)))"""
+    changes = {"start": "piece.start + skipped", "length": "length"}
+    if "ids" in given.columns:
+        ids = f"substring(piece.ids, INT(skipped * {ID_BYTES} + 1), INT(length * {ID_BYTES}))"
+        changes |= {"ids": ids, "ids_crc32": f"crc32({ids})"}
+    fields = [F.expr(changes[n]) if n in changes else F.col("piece")[n] for n in given.columns]
+    return whole.select("piece.*", "sequence_id", "offset").union(
+        cut.selectExpr("piece", halves).select(*fields, "sequence_id", "offset")
     )
-    return saved.join(places, "piece_no").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
     """``sequence_id``, ``n_tokens``, the pieces' ``offsets`` and the padded binary ``ids``.
 
-    A sequence is padded to the window, unless its length is a power of two as it is.
+    A sequence is padded to the window, unless its length is a power of two as it is. Pieces with a
+    null in one of the four columns that are read are skipped. Other columns are ignored, and no
+    rows give no rows.
     """
     grouped = summarize(
-        packed.groupBy("sequence_id"),
+        packed.select("sequence_id", "offset", "length", "ids").dropna().groupBy("sequence_id"),
         n_tokens="sum(length)",
         pieces="sort_array(collect_list(struct(offset, ids)))",
     )
@@ -103,17 +110,55 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-def _slots(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
-    """Which ranks of each size go to which layout. Their number depends only on ``SIZES``."""
-    first_sequences = np.cumsum([0] + [layout.repeats for layout in layouts]).tolist()
-    demands = sorted(
-        (size, first_sequence, times, layout.repeats)
-        for layout, first_sequence in zip(layouts, first_sequences)
-        for size, times in layout.sizes.items()
+def _places(pieces: DataFrame, window: int) -> DataFrame:
+    """Where each piece begins, and its ``overhang`` beyond the end of that sequence."""
+    by_length = np.zeros(window + 1, np.int64)
+    valid_length = F.expr(f"IF(length BETWEEN 1 AND {window}, length, 0)")
+    for length, count in pieces.groupBy(valid_length).count().collect():
+        by_length[length] = count
+    if by_length[0]:
+        raise ValueError(f"{by_length[0]} pieces have no length between 1 and {window}")
+
+    slots = F.broadcast(_slots(pieces.sparkSession, by_length))
+    ranked = number_rows(pieces, ["length", "doc_id", "start", "piece_no"], "place")
+    step = f"""IF(per_sequence = 0,
+        (place - first_place) * length, (place - first_place) DIV per_sequence * {window})"""
+    seated = derive(
+        ranked.join(slots, "size").where("place BETWEEN first_place AND last_place"),
+        token=f"first_token + {step}",
     )
-    slots, taken = [], 0
-    for size, first_sequence, times, repeats in demands:
-        slots.append((size, taken + 1, taken + times * repeats, times, first_sequence))
-        taken += times * repeats
+    stacked = f"sum(length) OVER (PARTITION BY token DIV {window} ORDER BY place DESC) - length"
+    return derive(seated, offset=f"IF(per_sequence = 0, token % {window}, {stacked})").selectExpr(
+        "piece_no",
+        f"token DIV {window} AS sequence_id",
+        "offset",
+        f"offset + length - {window} AS overhang",
+    )
+
+
+def _slots(spark: SparkSession, by_length: np.ndarray) -> DataFrame:
+    """Where each run of ranks begins, counted in tokens. The window bounds how many runs there are.
+
+    Full layouts take the longest pieces of each size, ``per_sequence`` at a time. In the other
+    runs that number is 0, and the pieces follow one another.
+    """
+    window, lengths = len(by_length) - 1, np.arange(len(by_length))
+    n_sizes = min(SIZES, window)
+    sizes = -(-lengths * n_sizes // window)
+    snug = lengths * n_sizes >= (1 - MOST_ROUNDING) * sizes * window
+    tops = np.bincount(sizes, by_length).cumsum().astype(np.int64)
+
+    slots, token = [], 0
+    for layout in plan_layouts(np.bincount(sizes, by_length * snug).astype(np.int64)):
+        if sum(size * times for size, times in layout.sizes.items()) == n_sizes:
+            for size, times in layout.sizes.items():
+                last, tops[size] = tops[size], tops[size] - times * layout.repeats
+                slots.append((size, tops[size] + 1, last, times, token))
+            token += layout.repeats * window
+    firsts = by_length.cumsum() - by_length + 1
+    lasts = np.minimum(by_length.cumsum(), tops[sizes])
+    for length in np.flatnonzero(firsts <= lasts)[::-1]:
+        slots.append((sizes[length], firsts[length], lasts[length], 0, token))
+        token += (lasts[length] - firsts[length] + 1) * length
     columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
     return spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns))))

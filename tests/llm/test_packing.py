@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from scoopflow.functions.sql import derive
 from scoopflow.llm import packing, packing_plan, queries
 from scoopflow.llm.tokens import TokenModel
 from tests.llm import corpus, plain
@@ -55,8 +56,33 @@ def test_sequences_hold_every_row_once_and_are_padded(spark):
         assert len(ids) == (n_tokens if n_tokens.bit_count() == 1 else 100)
         assert (ids[n_tokens:] == 70_000).all()
         pieces += [piece.tolist() for piece in np.split(ids[:n_tokens], offsets[1:])]
-    whole = library_ids(text for _, text in rows)
-    assert sorted(pieces) == sorted(i[n : n + 100] for i in whole for n in range(0, len(i), 100))
+    whole = dict(zip(dict(rows), library_ids(dict(rows).values())))
+    cuts = rows_of(packed.select("doc_id", "start", "length"))
+    assert sorted(pieces) == sorted(whole[doc_id][start : start + n] for doc_id, start, n in cuts)
+    covered = Counter((doc_id, start + i) for doc_id, start, n in cuts for i in range(n))
+    assert covered == Counter((doc_id, i) for doc_id, _ in rows for i in range(len(whole[doc_id])))
+    assert packing.assemble_sequences(packed.limit(0)).isEmpty()
+    assert packing.assemble_sequences(derive(packed, ids="BINARY(NULL)")).isEmpty()
+
+
+@pytest.mark.parametrize("lengths", [(2100, 2100), (2049, 3000), (1400, 1400), (9, 9), (2, 20)])
+def test_padding_is_small_for_any_mix_of_lengths(spark, lengths):
+    chance, filled = random.Random(0), Counter()
+    sizes = [chance.randint(*lengths) for _ in range(5000)]
+    packed = packing.pack_pieces(frame(spark, [(n, 0, s) for n, s in enumerate(sizes)], PIECES))
+    done = [0] * len(sizes)
+    for doc_id, start, length, sequence, offset in sorted(rows_of(packed), key=lambda r: r[3:]):
+        assert (start, offset) == (done[doc_id], filled[sequence])
+        done[doc_id], filled[sequence] = start + length, offset + length
+    *all_but_last, last = (filled[sequence] for sequence in range(len(filled)))
+    assert done == sizes and last <= 4096
+    assert all(0.98 * 4096 < n_tokens <= 4096 for n_tokens in all_but_last)
+
+
+def test_pieces_that_fit_together_are_not_cut(spark):
+    pieces = frame(spark, [(n, 0, (2500, 1000, 590)[n % 3]) for n in range(300)], PIECES)
+    placed = packing.pack_pieces(pieces).selectExpr("count(*)", "max(sequence_id)")
+    assert rows_of(placed) == [(300, 99)]
 
 
 def test_places_do_not_depend_on_partitioning(spark, as_if_large):
