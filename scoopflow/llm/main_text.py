@@ -6,17 +6,19 @@ while a one-word paragraph stays with its article. A run of text is kept if its
 probability of being content is high enough. Pages are independent, and nothing is shuffled.
 """
 
+from collections.abc import Sequence
 from difflib import SequenceMatcher
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from scoopflow.functions.sql import derive
 from scoopflow.llm.batches import map_texts
 from scoopflow.llm.page_features import Pages
+from scoopflow.llm.page_layouts import labelled_page
 from scoopflow.llm.page_tree import KINDS
 from scoopflow.llm.tree_model import TreeModel
 
@@ -24,24 +26,32 @@ BOILERPLATE, WRAPPER, CONTENT = STATES = range(3)
 # By the parent's state: boilerplate holds nothing else, and content holds no wrapper.
 POSSIBLE_CHILDREN = np.array([[True, False, False], [True, True, True], [True, False, True]])
 BLOCK_BREAK = "\n\n"
+GENERAL_PAGES = 500
 
 
-def train_content_model(labelled_pages: DataFrame, max_pages: int = 1_000) -> TreeModel:
+def train_content_model(
+    labelled_pages: DataFrame, max_pages: int = 1_000, max_bytes: int = 32 * 2**20
+) -> TreeModel:
     """Learn from pages with ``html`` and their ``main_text``, whose blocks lie between empty lines.
 
-    The model is fitted to at most ``max_pages`` whole pages, picked by their hash. Rows with a null
-    in either column are skipped, and it is an error if none is left.
+    The model is fitted to whole pages, picked by their hash, until there are ``max_pages`` or they
+    reach ``max_bytes``. Rows with a null in either column are skipped, and it is an error if none
+    is left.
     """
     usable = labelled_pages.select("html", "main_text").dropna()
-    sample = usable.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).toArrow()
+    drawn = derive(usable, turn="xxhash64(html, main_text)").orderBy("turn").limit(max_pages)
+    before = "sum(octet_length(html)) OVER (ORDER BY turn ROWS UNBOUNDED PRECEDING)"
+    sized = derive(drawn, bytes_before=f"{before} - octet_length(html)")
+    sample = sized.where(f"bytes_before < {max_bytes}").toArrow()
     if not sample.num_rows:
         raise ValueError("there is no labelled page to learn from")
-    pages = Pages(sample["html"].to_pylist())
-    features, n_states = pages.features(), len(STATES)
-    node_weights = np.zeros((features.shape[1], n_states))
-    blank = TreeModel(node_weights, np.zeros((len(KINDS), n_states, n_states)), POSSIBLE_CHILDREN)
-    states = _label_nodes(pages, sample["main_text"].to_pylist())
-    return blank.fitted(pages.forest, features, pages.kinds, states)
+    return _fit(sample["html"].to_pylist(), sample["main_text"].to_pylist())
+
+
+@cache
+def general_content_model() -> TreeModel:
+    """A model for corpora without labelled pages, learnt from made-up pages of common layouts."""
+    return _fit(*zip(*map(labelled_page, range(GENERAL_PAGES))))
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataFrame:
@@ -64,22 +74,34 @@ def main_text(html: Column | str, model: TreeModel, threshold: float = 0.5) -> C
 def main_texts(htmls: pa.Array, model: TreeModel, threshold: float = 0.5) -> pa.Array:
     """``main_text`` for one Arrow batch without nulls."""
     pages = Pages(htmls.to_pylist())
-    chances = model.marginals(pages.forest, pages.features(), pages.kinds)[:, CONTENT]
-    blocks = [[] for _ in htmls]
-    for node in np.flatnonzero(pages.is_kind("text") & (chances >= threshold)):
-        blocks[pages.forest.tree[node]].append(pages.texts[node])
+    chances = model.marginals(pages.forest, pages.feature_columns(), pages.kinds)
+    kept, blocks = chances[:, CONTENT] >= threshold, [[] for _ in htmls]
+    for node in np.flatnonzero(pages.is_kind("text") & kept):
+        blocks[pages.forest.tree[node]].append(pages.block(node, kept))
     return pa.array(map(BLOCK_BREAK.join, blocks), pa.string())
 
 
-def _label_nodes(pages: Pages, wanted_texts: list[str]) -> np.ndarray:
+def _fit(htmls: Sequence[str], wanted_texts: Sequence[str]) -> TreeModel:
+    pages = Pages(htmls)
+    features, n_states = pages.features(), len(STATES)
+    node_weights = np.zeros((features.shape[1], n_states))
+    blank = TreeModel(node_weights, np.zeros((len(KINDS), n_states, n_states)), POSSIBLE_CHILDREN)
+    return blank.fitted(pages.forest, features, pages.kinds, _label_nodes(pages, wanted_texts))
+
+
+def _label_nodes(pages: Pages, wanted_texts: Sequence[str]) -> np.ndarray:
     """Align each page's runs of text with the wanted blocks, and derive the elements' states."""
     forest, wanted = pages.forest, np.zeros(len(pages.texts), bool)
+    whole, inserts = np.zeros_like(wanted), pages.is_kind("insert")
     for (first, stop), text in zip(pairwise([*forest.roots, len(wanted)]), wanted_texts):
         blocks = [" ".join(block.split()) for block in text.split(BLOCK_BREAK)]
         runs = [node for node in range(first, stop) if pages.texts[node]]
-        aligned = SequenceMatcher(None, [pages.texts[node] for node in runs], blocks, False)
-        for start, _, length in aligned.get_matching_blocks():
+        distinct = set(blocks)
+        whole[runs] = [pages.block(node, inserts) in distinct for node in runs]
+        texts = [pages.block(node, inserts) if whole[node] else pages.texts[node] for node in runs]
+        for start, _, length in SequenceMatcher(None, texts, blocks, False).get_matching_blocks():
             wanted[runs[start : start + length]] = True
+    wanted |= inserts & (wanted & whole)[forest.parent]
 
     below = forest.sum_up(wanted)
     holds_all = (below == forest.at_root(below)) & ~pages.is_kind("text", "paragraph", "title")

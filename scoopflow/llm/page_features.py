@@ -1,33 +1,14 @@
 """What the content model sees of each node: its tag, names, text and place in the page."""
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from operator import attrgetter
 
 import numpy as np
 
+from scoopflow.llm.page_names import HINTS, hints_of, words_of
 from scoopflow.llm.page_tree import KINDS, parse_page
 from scoopflow.llm.tree_model import Forest
 
-# Words that sites commonly use in classes, ids and roles. The model learns what each group means.
-NAME_HINTS = {
-    "content": "article|content|main|post|entry|story|body|text|prose",
-    "header": "header|head|masthead|topbar|top|logo|branding",
-    "menu": "nav|navbar|navigation|menu|menubar|breadcrumb|pagination|pager|toolbar|skip|link",
-    "footer": "footer|foot|contentinfo|copyright|legal|colophon|imprint|bottom",
-    "sidebar": "sidebar|side|aside|complementary|widget|rail",
-    "notice": "cookie|consent|gdpr|privacy|notice|alert|popup|modal|overlay|dialog|disclaimer",
-    "advert": "ad|advert|advertisement|advertising|adslot|banner|sponsor|sponsored|promo",
-    "form": "form|search|newsletter|subscribe|subscription|signup|login",
-    "comments": "comment|commentlist|reply|replies|respond|response|discussion|thread|feedback",
-    "extras": "related|recommended|popular|trending|teaser|share|sharing|social|tags|byline|meta",
-}
-
-_HINTS = [re.compile(f"(?:{words})s?") for words in NAME_HINTS.values()]
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar", "tag-privacy" and "comments-open" do not say what an element is.
-_REMARK = re.compile(
-    r"(?<![\w-])(?:(?:has|with|without|no|tag|category)[-_][\w-]*|[a-z]+-(?:open|closed)\b)"
-)
 # The groups of names for which HTML also has a kind of element.
 _KIND_OF_HINT = {
     "header": "header",
@@ -36,7 +17,7 @@ _KIND_OF_HINT = {
     "sidebar": "aside",
     "form": "form",
 }
-_FLOW_KINDS = ("text", "paragraph", "title", "heading", "inset")
+_FLOW_KINDS = ("text", "insert", "paragraph", "title", "heading", "inset")
 
 # Stock phrases of notices, adverts and comment threads.
 _STOCK_PHRASES = (
@@ -48,20 +29,34 @@ _LEAST_BODY = 100
 _NAME_LENGTH = 30
 # What each menu, sidebar or the like around a text leaves of its claim to be the page's prose.
 _FURNITURE_WEIGHT = 0.02
+_STOCK_WEIGHT = 0.3
+_NEARLY_ALL = 0.9
 
 
 class Pages:
     """A batch of pages as one forest, with each node's ``kinds`` index and ``texts``."""
 
     def __init__(self, htmls: Iterable[str]):
-        self._nodes, parents = [], []
-        for html in htmls:
-            first, nodes = len(self._nodes), parse_page(html)
-            parents += [-1, *(first + node.parent for node in nodes[1:])]
-            self._nodes += nodes
-        self.forest = Forest(np.array(parents), np.array([node.depth for node in self._nodes]))
-        self.kinds = np.array([KINDS.index(node.kind) for node in self._nodes])
-        self.texts = [node.text for node in self._nodes]
+        nodes = [node for html in htmls for node in parse_page(html)]
+        parent, depth, self._links, self._controls = (
+            np.fromiter(map(attrgetter(name), nodes), np.int32, len(nodes))
+            for name in ("parent", "depth", "link_chars", "n_controls")
+        )
+        root = np.flatnonzero(parent < 0)[np.cumsum(parent < 0) - 1]
+        self.forest = Forest(np.where(parent < 0, -1, root + parent), depth)
+        self.kinds = np.array([KINDS.index(node.kind) for node in nodes], np.int8)
+        self.texts = [node.text for node in nodes]
+        self._names = {place: node.names for place, node in enumerate(nodes) if node.names}
+        self._anchors = {place: node.anchor for place, node in enumerate(nodes) if node.anchor}
+        self._pieces = {place: node.pieces for place, node in enumerate(nodes) if node.pieces}
+
+    def block(self, run: int, kept: np.ndarray) -> str:
+        """The text of a run, with those of its inserts whose nodes are ``kept``."""
+        if run not in self._pieces:
+            return self.texts[run]
+        pieces = enumerate(self._pieces[run])
+        shown = (piece for n, piece in pieces if n % 2 == 0 or kept[run + 1 + n // 2])
+        return " ".join("".join(shown).split())
 
     def is_kind(self, *kinds: str) -> np.ndarray:
         """Which nodes are of one of these kinds."""
@@ -69,38 +64,48 @@ class Pages:
 
     def features(self) -> np.ndarray:
         """One row per node, with values of about 0 to 1."""
-        forest, hints = self.forest, self._hints()
-        chars = np.array([len(text) for text in self.texts])
-        links = np.array([node.link_chars for node in self._nodes])
+        return np.column_stack(list(self.feature_columns()))
+
+    def feature_columns(self) -> Iterator[np.ndarray]:
+        """The columns of ``features`` one by one, so that a huge page never needs them all."""
+        forest, links = self.forest, self._links
+        chars = np.fromiter(map(len, self.texts), np.int32, len(self.texts))
+        runs = np.append(np.flatnonzero(chars), len(chars) - 1)
+        first_run = runs[np.searchsorted(runs, np.arange(len(chars)))]
+        hints, echoes, chapters = self._hints(first_run)
         roles, frame, lead = self._furniture_roles(hints, chars - links)
         furniture = np.any(roles, axis=0)
+        stock = np.fromiter(map(_is_stock, self.texts), bool, len(chars))
+        stock[first_run[echoes]] = False
+        yield from (self.kinds == kind for kind in range(len(KINDS)))
+        yield from (*hints.values(), echoes, chapters)
+        yield from (forest.sum_down(role) > 0 for role in roles)
+        yield from (furniture, frame, lead, forest.sum_down(lead) > 0)
+        yield from self._openings(first_run, chars, stock)
+        yield from self._textures(chars, stock)
+
         wrapped = forest.sum_down(furniture)
         prose = (chars - links) * _FURNITURE_WEIGHT ** np.minimum(wrapped, 5)
-
-        size, prose_below = np.maximum(forest.sum_up(chars), 1), forest.sum_up(prose)
+        prose[stock] *= _STOCK_WEIGHT
+        share = forest.sum_up(prose)
+        share /= np.maximum(forest.at_root(share), 1e-9)
+        yield from (share, (share > _NEARLY_ALL) & (wrapped == 0))
+        yield from self._landmarks(prose, wrapped, furniture, hints["content"] & (wrapped == 0))
+
+    def _textures(self, chars: np.ndarray, stock: np.ndarray) -> Iterator[np.ndarray]:
+        """How much text lies below each node, of which sort, and in what kind of children."""
+        forest = self.forest
+        size = np.maximum(forest.sum_up(chars), 1)
         sentences = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
-        stock = np.array([_is_stock(text) for text in self.texts])
-        controls = np.array([node.n_controls for node in self._nodes])
+        yield np.log(size) / 8
+        for counted in (self._links, chars * sentences, chars * stock):
+            yield forest.sum_up(counted) / size
+        for counted in (stock, self._controls):
+            yield np.minimum(forest.sum_up(counted) * _SHORT_BLOCK / size, 1)
         compound = ~self.is_kind(*_FLOW_KINDS) & (forest.sum_up(chars > 0) > 1)
-        columns = [
-            np.eye(len(KINDS))[self.kinds],
-            *hints.values(),
-            *(forest.sum_down(role) > 0 for role in roles),
-            *(furniture, frame, lead, forest.sum_down(lead) > 0),
-            *self._openings(chars, links, stock),
-            np.log(size) / 8,
-            forest.sum_up(links) / size,
-            forest.sum_up(chars * sentences) / size,
-            forest.sum_up(chars * stock) / size,
-            np.minimum(forest.sum_up(stock) * _SHORT_BLOCK / size, 1),
-            np.minimum(forest.sum_up(controls) * _SHORT_BLOCK / size, 1),
-            prose_below / np.maximum(forest.at_root(prose_below), 1e-9),
-            np.minimum(forest.sum_children(compound), 4) / 4,
-            np.minimum(forest.sum_children(self.is_kind("paragraph")), 4) / 4,
-            self._plain_boxes(),
-            *self._landmarks(prose, wrapped, furniture, hints["content"] & (wrapped == 0)),
-        ]
-        return np.column_stack(columns)
+        for counted in (compound, self.is_kind("paragraph")):
+            yield np.minimum(forest.sum_children(counted), 4) / 4
+        yield self._plain_boxes()
 
     def _furniture_roles(
         self, hints: dict[str, np.ndarray], prose: np.ndarray
@@ -128,11 +133,10 @@ class Pages:
         return [role & ~frame & ~lead for role in roles.values()], frame, lead
 
     def _openings(
-        self, chars: np.ndarray, links: np.ndarray, stock: np.ndarray
+        self, first: np.ndarray, chars: np.ndarray, stock: np.ndarray
     ) -> list[np.ndarray]:
         """How each box of several blocks begins, which gives away unnamed threads and teasers."""
-        forest, runs = self.forest, np.append(np.flatnonzero(chars), len(chars) - 1)
-        first = runs[np.searchsorted(runs, np.arange(len(chars)))]
+        forest, links = self.forest, self._links
         boxes = self.is_kind("box", "section", "article", "item") & (forest.sum_up(chars > 0) > 1)
         holder = forest.parent[first]
         signs = [stock[first], 2 * links[first] > chars[first]]
@@ -176,13 +180,29 @@ class Pages:
         n_others = self.forest.sum_children(~self.is_kind("text"))
         return self.is_kind("box") & (n_runs == 1) & (n_others == 0)
 
-    def _hints(self) -> dict[str, np.ndarray]:
-        distinct: dict[str, int] = {}
-        uses = [distinct.setdefault(node.names, len(distinct)) for node in self._nodes]
-        telling = (_REMARK.sub(" ", names) for names in distinct)
-        words = ([word.lower() for word in _NAME_WORD.findall(names)] for names in telling)
-        found = [[any(map(hint.fullmatch, each)) for hint in _HINTS] for each in words]
-        return dict(zip(NAME_HINTS, np.array(found)[uses].T))
+    def _hints(self, first_run: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+        """Which nodes each hint applies to, and the two sorts whose id only names their topic.
+
+        An id such as "side-effects" is a topic if it repeats the heading that the element starts
+        with, or if it belongs to a section of an article.
+        """
+        hints = {hint: np.zeros(len(self.kinds), bool) for hint in HINTS}
+        headed = self.is_kind("title", "heading")[self.forest.parent[first_run]]
+        of_article = self.is_kind("section") & (self.forest.sum_down(self.is_kind("article")) > 0)
+        echoes, chapters = np.zeros((2, len(self.kinds)), bool)
+        named = list(self._names.items())
+        for node, anchor in self._anchors.items():
+            found = hints_of(anchor)
+            if found.groups - {"content"} and not found.is_sure:
+                heading = self.texts[first_run[node]] if headed[node] else ""
+                echoes[node] = words_of(anchor) - {"sec", "section"} <= words_of(heading)
+                chapters[node] = of_article[node]
+            if not echoes[node] and not chapters[node]:
+                named.append((node, anchor))
+        for node, names in named:
+            for hint in hints_of(names).groups:
+                hints[hint][node] = True
+        return hints, echoes, chapters
 
 
 def _is_stock(text: str) -> bool:

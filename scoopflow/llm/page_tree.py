@@ -4,8 +4,11 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
+from scoopflow.llm.page_names import hints_of
+
 # Block elements by the part that they play. All other tags are inline.
 BLOCKS = {
     "paragraph": ("p",),
@@ -25,7 +28,7 @@ BLOCKS = {
     "aside": ("aside", "dialog"),
     "form": ("form", "fieldset"),
 }
-KINDS = ("page", "text", *BLOCKS)
+KINDS = ("page", "text", "insert", *BLOCKS)
 
 # The ARIA roles that make a block stand in for an element of another kind.
 ROLES = {
@@ -46,7 +49,7 @@ _WITHOUT_END = {
     *("source", "track", "wbr", "html", "head", "body"),
 }
 _CONTROLS = {"input", "button", "select", "label", "legend"}
-_NAMING = ("class", "id", "role", "itemprop")
+_NAMING = ("class", "role", "itemprop")
 _UNREAD = _CONTROLS | {"template", "svg", "canvas", "object", "audio", "video"}
 
 # An element's start ends an open one of the first kinds, unless one of the second lies between.
@@ -61,8 +64,9 @@ _IMPLIED_ENDS = {
 
 _MARKUP = re.compile(
     r"""<(?:
-        !(?=--) .*? (?:-->|\Z)
-      | (script|style|title|textarea|noscript|iframe) (?=[\s/>]) .*? (?:</\1[^>]*+>?|\Z)
+        !(?=--) .*? (?:--!?>|\Z)
+      | (script|style|title|textarea|noscript|iframe) (?=[\s/>])
+            (?:[^>]*+(?<=/)> | .*? (?:</\1[^>]*+>?|\Z))
       | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
       | [!?/] [^>]*+ >?
     )""",
@@ -76,9 +80,12 @@ _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True)
 class Node:
-    """A block element or a run of ``text``.
+    """A block element, a run of ``text``, or an insert in such a run.
 
-    Its ``names`` are its class, id and the like, or else those of an inline element around it.
+    Its ``names`` are its class and the like, or else those of an inline element around it, and a
+    block's ``anchor`` is its id. An insert is an inline element named like an advert or another
+    part of the page. A run's ``text`` leaves its inserts out. They follow it as its children, and
+    stand at the odd places of its ``pieces``.
     """
 
     parent: int
@@ -88,6 +95,8 @@ class Node:
     text: str = ""
     link_chars: int = 0
     n_controls: int = 0
+    anchor: str = ""
+    pieces: tuple[str, ...] = ()
 
 
 def parse_page(html: str) -> list[Node]:
@@ -108,8 +117,18 @@ def parse_page(html: str) -> list[Node]:
 
 def _names(tag: str, attributes: dict[str, str]) -> str:
     """What the site calls an element. A custom tag is a name too; a link's tell where it leads."""
-    given = [attributes[name] for name in _NAMING if name in attributes and tag != "a"]
-    return " ".join([tag, *given] if "-" in tag else given)
+    naming = _NAMING if tag in _KIND_OF else (*_NAMING, "id")
+    given = [attributes[name] for name in naming if name in attributes]
+    names = " ".join([tag, *given] if "-" in tag else given)
+    return names if tag != "a" or "advert" in hints_of(names).groups else ""
+
+
+def _pieces(run: list[tuple[str, str]]) -> tuple[str, ...]:
+    """A run's plain text and inserts in turn, or nothing unless it has both."""
+    pieces = []
+    for is_insert, parts in groupby(run, lambda part: hints_of(part[1]).is_sure):
+        pieces += [""] * (is_insert and not pieces) + ["".join(text for text, _ in parts)]
+    return tuple(pieces) if all("".join(pieces[n::2]).strip() for n in (0, 1)) else ()
 
 
 class _Open(NamedTuple):
@@ -126,23 +145,27 @@ class _TreeBuilder:
     def __init__(self):
         self.nodes = [Node(-1, 0, "page")]
         self._stack = [_Open("", 0, False, False)]
-        self._heights = defaultdict(lambda: [0])
+        self._heights, self._line_is_empty = defaultdict(lambda: [0]), True
         self._run, self._run_names, self._link_chars = [], set(), 0
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].unread:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
-            self._run.append(text)
+            self._run.append((text, self._stack[-1].inline_names))
             self._link_chars += len(text.strip()) if self._stack[-1].in_link else 0
             if not text.isspace():
                 self._run_names.add(self._stack[-1].inline_names)
+                self._line_is_empty = False
 
     def end_run(self) -> None:
         if self._run:
-            if text := " ".join("".join(self._run).split()):
+            pieces = _pieces(self._run) if len(self._run_names) > 1 else ()
+            if text := " ".join("".join(pieces[::2] or [part for part, _ in self._run]).split()):
                 names = self._run_names.pop() if len(self._run_names) == 1 else ""
-                link_chars = min(self._link_chars, len(text))
-                self._add_node("text", names=names, text=text, link_chars=link_chars)
+                links = min(self._link_chars, len(text))
+                run = self._add_node("text", names=names, text=text, link_chars=links)
+                self.nodes[run].pieces = pieces
+                self.nodes += [Node(run, self.nodes[run].depth + 1, "insert") for _ in pieces[1::2]]
             self._run, self._run_names, self._link_chars = [], set(), 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -157,10 +180,13 @@ class _TreeBuilder:
         elif tag == "a":
             self.close(tag)
         outer, names = self._stack[-1], _names(tag, values)
-        block, inline_names = outer.block, names or outer.inline_names
+        # Classes within source code, such as "comment", are about syntax.
+        in_code = names and (self._heights["pre"][-1] or self._heights["code"][-1])
+        block, inline_names = outer.block, "" if in_code else names or outer.inline_names
         if tag in _KIND_OF:
             kind = ROLES.get(values.get("role", "").strip("\"'").lower(), _KIND_OF[tag])
-            block, inline_names = self._add_node(kind, names=inline_names), ""
+            block = self._add_node(kind, names=inline_names, anchor=values.get("id", ""))
+            inline_names = ""
         hidden = "hidden" in values or "style" in values and _INVISIBLE.search(values["style"])
         self._heights[tag].append(len(self._stack))
         unread = outer.unread or tag in _UNREAD or bool(hidden)
@@ -176,10 +202,12 @@ class _TreeBuilder:
         self._close_from(height)
 
     def _separate(self, tag: str) -> None:
-        if tag == "br":
-            self.add_text(" ")
-        elif tag == "hr":
+        """A line break is white space, while an empty line or a rule ends the block."""
+        if tag == "hr" or tag == "br" and self._line_is_empty:
             self.end_run()
+        elif tag == "br":
+            self.add_text(" ")
+            self._line_is_empty = True
 
     def _close_implied(self, tag: str) -> None:
         self.end_run()

@@ -4,6 +4,7 @@ A node's features score each of its states, and the edge from its parent scores
 states. All trees of a batch are solved together, one depth at a time.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,6 +12,9 @@ import numpy as np
 
 from scoopflow.llm.fitting import minimize
 
+# A wide level of the trees is worked through in parts of this many nodes.
+NODES_AT_ONCE = 2**16
+
 
 class Forest:
     """Trees laid end to end, each starting with its root, whose ``parent`` is -1."""
@@ -18,7 +22,9 @@ class Forest:
     def __init__(self, parent: np.ndarray, depth: np.ndarray):
         self.parent = parent
         by_depth = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-        self.roots, *self.levels = by_depth
+        self.roots, self.levels = by_depth[0], []
+        for level in by_depth[1:]:
+            self.levels += np.split(level, range(NODES_AT_ONCE, len(level), NODES_AT_ONCE))
         self.tree = np.cumsum(parent < 0) - 1
 
     def sum_up(self, values: np.ndarray) -> np.ndarray:
@@ -55,18 +61,9 @@ def sum_product(
 
     Scores are logarithms, indexed by node and state, and by node, parent's state and own state.
     """
-    beliefs, given_parent = node_scores.astype(float), np.zeros(edge_scores.shape)
-    for level in reversed(forest.levels):
-        given_parent[level], upward = _normalize(edge_scores[level] + beliefs[level, None, :])
-        for state in range(beliefs.shape[1]):
-            np.add.at(beliefs[:, state], forest.parent[level], upward[:, state])
-
-    marginals, pairs = np.zeros(beliefs.shape), np.zeros(edge_scores.shape)
-    marginals[forest.roots], log_totals = _normalize(beliefs[forest.roots])
-    for level in forest.levels:
-        pairs[level] = downward = marginals[forest.parent[level], :, None] * given_parent[level]
-        marginals[level] = np.einsum("npc->nc", downward)
-    return marginals, pairs, log_totals.sum()
+    pairs = np.zeros(edge_scores.shape)
+    marginals, log_total = _pass_messages(forest, node_scores, edge_scores.__getitem__, pairs)
+    return marginals, pairs, log_total
 
 
 @dataclass(frozen=True)
@@ -80,10 +77,16 @@ class TreeModel:
     edge_weights: np.ndarray
     possible: np.ndarray
 
-    def marginals(self, forest: Forest, features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    def marginals(
+        self, forest: Forest, feature_columns: Iterable[np.ndarray], edges: np.ndarray
+    ) -> np.ndarray:
         """Each node's probability of each state; ``edges`` gives the kind of edge above it."""
-        edge_scores = np.where(self.possible, self.edge_weights, -np.inf)[edges]
-        return sum_product(forest, features @ self.node_weights, edge_scores)[0]
+        scores = np.zeros((self.node_weights.shape[1], len(edges)))
+        for column, weights in zip(feature_columns, self.node_weights, strict=True):
+            for of_state, weight in zip(scores, weights):
+                of_state += weight * column
+        by_kind = np.where(self.possible, self.edge_weights, -np.inf)
+        return _pass_messages(forest, scores.T, lambda level: by_kind[edges[level]])[0]
 
     def fitted(
         self,
@@ -119,6 +122,36 @@ class TreeModel:
         return type(self)(*unpack(best), self.possible)
 
 
+def _pass_messages(
+    forest: Forest,
+    node_scores: np.ndarray,
+    edge_scores: Callable[[np.ndarray], np.ndarray],
+    pairs: np.ndarray | None = None,
+) -> tuple[np.ndarray, float]:
+    """Up and then down. Without ``pairs`` to fill, nothing is stored per edge in between."""
+    beliefs = node_scores.astype(float, order="C")
+
+    def given_parent(level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _normalize(edge_scores(level) + beliefs[level, None, :])
+
+    for level in reversed(forest.levels):
+        chances, upward = given_parent(level)
+        if pairs is not None:
+            pairs[level] = chances
+        for state in range(beliefs.shape[1]):
+            np.add.at(beliefs[:, state], forest.parent[level], upward[:, state])
+
+    # On the way down, each node's beliefs make room for its marginals.
+    beliefs[forest.roots], log_totals = _normalize(beliefs[forest.roots])
+    for level in forest.levels:
+        chances = given_parent(level)[0] if pairs is None else pairs[level]
+        downward = beliefs[forest.parent[level], :, None] * chances
+        if pairs is not None:
+            pairs[level] = downward
+        beliefs[level] = np.einsum("npc->nc", downward)
+    return beliefs, log_totals.sum()
+
+
 def _normalize(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities along the last axis, and the logarithm of what they were divided by."""
     top = np.maximum.reduce(np.moveaxis(scores, -1, 0).copy())
