@@ -47,7 +47,8 @@ class PieceModel:
 
     def decode(self, ids: Column | str) -> Column:
         """The text that ids stand for. Control ids and a null list give no text."""
-        return map_slices(self.decode_lists, F.coalesce(ids, F.array()), "STRING")
+        known = F.array_compact(F.coalesce(ids, F.array()))
+        return map_slices(self.decode_lists, known, "STRING")
 
     def encode_texts(self, texts: pa.Array, add_end: bool = False) -> pa.ListArray:
         """``encode`` for one Arrow batch without nulls."""
@@ -88,7 +89,10 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they stand for, which is empty for null."""
+    """``doc_id``, ``ids`` and the ``text`` that they stand for.
+
+    A null list is the empty text, and a null within a list is skipped.
+    """
     return encoded.select("doc_id", "ids", model.decode("ids").alias("text"))
 
 

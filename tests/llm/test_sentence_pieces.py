@@ -67,3 +67,9 @@ def test_a_disagreement_with_the_library_stops_the_job(monkeypatch):
     monkeypatch.setattr(faulty.agenda, "merge_one", lambda word: [5])
     with pytest.raises(ValueError, match="differently"):
         faulty.encode_texts(pa.array(["", "word" * 20]))
+
+
+def test_null_ids_are_skipped_in_decoding(spark, model, library):
+    ids = library.encode("two words")
+    rows = spark.createDataFrame([(1, [None, *ids]), (2, [None])], "doc_id INT, ids ARRAY<INT>")
+    assert_same_rows(decode_documents(rows, model).drop("ids"), [(1, "two words"), (2, "")])

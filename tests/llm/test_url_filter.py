@@ -4,7 +4,7 @@ import random
 import re
 
 from scoopflow.llm import queries
-from scoopflow.llm.url_filter import Vocabulary, drop_blocked_urls, judge_urls
+from scoopflow.llm.url_filter import SiteRule, Vocabulary, drop_blocked_urls, judge_urls
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
@@ -66,3 +66,11 @@ def test_the_filter_keeps_allowed_rows_as_they_are(spark):
     pages = corpus.table(spark, [*allowed, (1, "http://xxx.example")], "pages")
     assert_same_rows(corpus.unchanged(drop_blocked_urls(pages), pages), allowed)
     assert drop_blocked_urls(pages, vocabulary=Vocabulary([], {})).count() == 4
+
+
+def test_of_two_equally_long_rules_the_earlier_decides(spark):
+    pages = corpus.table(spark, [(1, "https://a.org/b/c")], "pages")
+    rules = [SiteRule("block", "a.org", "/"), SiteRule("allow", "org", "/b/")]
+    for ordered in (rules, rules[::-1]):
+        expected = "block" if ordered is rules else "allow"
+        assert_same_rows(judge_urls(pages, ordered).select("verdict"), [(expected,)])
