@@ -1,7 +1,7 @@
 """The corpus operators as named queries over the tables of a data folder.
 
-The folder holds ``documents``, ``labels`` and ``pages`` as ``<name>.parquet``. Large outputs are
-reported as digests, which makes runs easy to compare.
+The folder holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as ``<name>.parquet``. Large
+outputs are reported as digests, which makes runs easy to compare.
 """
 
 import os
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoopflow.functions.sql import derive
 from scoopflow.llm import packing, quality, secret_scan, sentence_pieces, toxicity
+from scoopflow.llm.decontamination import find_contamination
 from scoopflow.llm.exact_dedup import find_exact_duplicates
 from scoopflow.llm.line_dedup import remove_common_lines
+from scoopflow.llm.main_text import extract_main_text, general_content_model
 from scoopflow.llm.simhash import find_near_duplicates
 from scoopflow.llm.tokens import TokenModel
 from scoopflow.llm.url_filter import SiteRule, judge_urls
@@ -114,9 +116,24 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = read_corpus(spark, data_dir, "documents")
-    pieces = packing.cut_documents(docs, packing_tokens(tokenizer_dir))
-    return packing.pack_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.pack_documents(docs, packing_tokens(tokenizer_dir)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by the content model for pages of any common layout."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"), general_content_model())
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a passage of a benchmark item, and of which items."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return find_contamination(read_corpus(spark, data_dir, "documents"), benchmark).selectExpr(
+        *("doc_id", "n_words", "n_hit"),
+        "BIGINT(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
     )
 
 

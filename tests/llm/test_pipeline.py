@@ -54,6 +54,8 @@ def test_stages_keep_their_columns_and_cope_with_odd_rows(spark, tmp_path):
         queries.toxicity_scores,
         queries.piece_round_trips,
         queries.packed_pieces,
+        queries.main_texts,
+        queries.benchmark_overlaps,
         corpus_pipeline.run,
     ],
 )
