@@ -10,7 +10,6 @@ so it is packed once, and a null id loses to any other id among copies.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopflow.functions.sql import derive
 from scoopflow.llm.exact_dedup import drop_exact_duplicates
 from scoopflow.llm.packing import pack_documents
 from scoopflow.llm.queries import packing_tokens, read_corpus
@@ -46,7 +45,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and their place. A null text is the end id alone."""
-    return derive(pack_documents(docs, packing_tokens()), ids_crc32="crc32(ids)").select(
+    return pack_documents(docs, packing_tokens()).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
