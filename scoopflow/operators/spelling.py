@@ -12,21 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, derive_once, summarize
+from scoopflow.operators.balance import lookup_table
+from scoopflow.operators.gram_index import SLACK, GramIndex
 
 # There are only a few dozen bands of lengths, so each is copied and its texts shared among those.
 BAND_COPIES = 16
 
-# Keeps rounding from turning a bound that is met exactly into one that is missed.
-_SLACK = 1e-9
+# Up to this many keys, meeting all those of a band costs less than the joins of a gram index.
+BANDED_KEYS = 2_000
+
 # Beyond this many characters letter masks are full, so letters are counted before scoring.
 _LONG_PAIR = 100
 
 
-def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
-    """Index keys for ``closest_key``: a row for each band of text lengths that they may match."""
+def index_keys(keys: DataFrame, key: str, cutoff: float, n_keys: int) -> DataFrame | GramIndex:
+    """Prepare keys for ``closest_key`` in the way that suits their number; it finds the same."""
     if not 0 < cutoff <= 1:
         raise ValueError(f"the similarity cutoff must be above 0 and at most 1, not {cutoff}")
-    ratio = cutoff / (2 - cutoff) - _SLACK
+    if n_keys > BANDED_KEYS:
+        return GramIndex(keys, key, cutoff)
+    return lookup_table(file_by_length(keys, key, cutoff))
+
+
+def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
+    """Index keys for ``closest_key``: a row for each band of text lengths that they may match."""
+    ratio = cutoff / (2 - cutoff) - SLACK
     shortest, longest = (_length_band(f"_key_length {op} {ratio}D") for op in "*/")
     entries = keys.selectExpr(
         f"{key} AS _key", f"length({key}) AS _key_length", f"{_letter_mask(key)} AS _key_mask"
@@ -35,22 +45,28 @@ def file_by_length(keys: DataFrame, key: str, cutoff: float) -> DataFrame:
     return derive(entries, _key_shelf=f"explode({shelves})")
 
 
-def closest_key(texts: DataFrame, text: str, filed: DataFrame, cutoff: float) -> DataFrame:
+def closest_key(
+    texts: DataFrame, text: str, filed: DataFrame | GramIndex, cutoff: float
+) -> DataFrame:
     """Add to distinct rows ``closest``: the ``key`` most like ``text``, and its ``score``.
 
     It is null below ``cutoff`` and for a null text, and ties go to the greatest key. Texts are
-    joined to the keys ``filed`` under their length. Letter masks and then a bounded edit distance
-    discard nearly all of those within the join, and only the survivors are scored.
+    joined to the keys ``filed`` under their rarest grams, or under their length with letter masks.
+    A bounded edit distance discards nearly all of those, and only the survivors are scored.
     """
-    length = f"length({text})"
-    shelf = f"{_length_band(length)} * {BAND_COPIES} + pmod(hash({text}), {BAND_COPIES})"
-    probes = derive_once(texts, _length=length, _shelf=shelf, _mask=_letter_mask(text))
-    most_shared = """least(
-        _length - bit_count(_mask & ~_key_mask), _key_length - bit_count(_key_mask & ~_mask))"""
-    total, least_score = "(_length + _key_length)", f"{cutoff - _SLACK}D"
+    total, least_score = f"(length({text}) + length(_key))", f"{cutoff - SLACK}D"
     within_reach = f"levenshtein(_key, {text}, INT((1 - {least_score}) * {total})) >= 0"
-    plausible = f"IF(2 * {most_shared} >= {least_score} * {total}, {within_reach}, false)"
-    candidates = probes.join(filed, F.expr(f"_shelf = _key_shelf AND {plausible}"), "left")
+    if isinstance(filed, GramIndex):
+        candidates = texts.join(filed.candidates(texts, text).where(within_reach), text, "left")
+    else:
+        length = f"length({text})"
+        shelf = f"{_length_band(length)} * {BAND_COPIES} + pmod(hash({text}), {BAND_COPIES})"
+        probes = derive_once(texts, _length=length, _shelf=shelf, _mask=_letter_mask(text))
+        most_shared = """least(
+            _length - bit_count(_mask & ~_key_mask), _key_length - bit_count(_key_mask & ~_mask))"""
+        plausible = f"2 * {most_shared} >= {least_score} * (_length + _key_length)"
+        meets = F.expr(f"_shelf = _key_shelf AND IF({plausible}, {within_reach}, false)")
+        candidates = probes.join(filed, meets, "left")
 
     def score(keys: pa.Array, values: pa.Array) -> pa.Array:
         paired = keys.is_valid()

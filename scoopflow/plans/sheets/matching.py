@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, derive_once, literals, summarize
 from scoopflow.functions.text import normalized, trimmed
-from scoopflow.operators.balance import across_cores, join_popular, lookup_table
-from scoopflow.operators.spelling import closest_key, file_by_length
+from scoopflow.operators.balance import across_cores, join_popular, weighed
+from scoopflow.operators.gram_index import GramIndex
+from scoopflow.operators.spelling import closest_key, index_keys
 from scoopflow.plans.sheets.reading import count_tokens
 from scoopflow.plans.sheets.sections import (
     MOST_CANDIDATES,
@@ -58,7 +59,7 @@ class CatalogIndex:
     """The catalog by ``match_key``, those keys filed for fuzzy matching, and the aliases."""
 
     products: DataFrame
-    spellings: DataFrame
+    spellings: DataFrame | GramIndex
     aliases: DataFrame
     rules: SheetRules
 
@@ -88,14 +89,14 @@ def index_catalog(
         latest=f"max_by({details}, line_no)",
         n_rows="count(*)",
     )
-    products = lookup_table(keyed.selectExpr("base AS match_key", "latest.*", "n_rows"))
-    spellings = lookup_table(file_by_length(products, "match_key", rules.fuzzy_cutoff))
+    products, n_keys, _ = weighed(keyed.selectExpr("base AS match_key", "latest.*", "n_rows"))
+    spellings = index_keys(products, "match_key", rules.fuzzy_cutoff, n_keys)
     return CatalogIndex(products, spellings, aliases, rules)
 
 
 def with_cutoff(index: CatalogIndex, cutoff: float) -> CatalogIndex:
     """The same catalog, matched under another similarity cutoff."""
-    spellings = lookup_table(file_by_length(index.products, "match_key", cutoff))
+    spellings = index_keys(index.products, "match_key", cutoff, index.products.count())
     return replace(index, spellings=spellings, rules=replace(index.rules, fuzzy_cutoff=cutoff))
 
 

@@ -118,7 +118,7 @@ def final_plan(rows: DataFrame) -> str:
 
 def plan_metrics(rows: DataFrame, operator: str, metric: str) -> list[int]:
     """Run a DataFrame, and return a metric of each operator whose description has this text."""
-    rows.collect()
+    (rows := rows.select("*")).collect()
     nodes, values = [rows._jdf.queryExecution().executedPlan()], []
     while nodes:
         node = nodes.pop()

@@ -12,13 +12,15 @@ import pytest
 from scoopflow.operators import sets as set_operators
 from scoopflow.operators.balance import BROADCAST_SETTING, join_popular, lookup_table
 from scoopflow.operators.claims import first_come
+from scoopflow.operators.gram_index import GramIndex
 from scoopflow.operators.graph import chain_ends, connected_components
+from scoopflow.operators.key_sets import KeySet
 from scoopflow.operators.ordered import exact_median, number_rows, previous_value, running_total
 from scoopflow.operators.sets import Baskets, similarity_signatures, thin_meetings
 from scoopflow.operators.spelling import closest_key, file_by_length, one_edit_links
 from scoopflow.plans.analytics.repeats import basket_visits
 from tests.plain.values import clusters, grouped, nearest, one_edit_apart
-from tests.support import assert_same_rows, final_plan, frame, rows_of
+from tests.support import assert_same_rows, final_plan, frame, plan_metrics, rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -83,19 +85,46 @@ def test_chain_ends_and_cycles(spark):
     assert_same_rows(ends, [(n, 69, 69 - n) for n in range(69)] + endless + [(104, 69, 1)])
 
 
-@pytest.mark.parametrize("cutoff", [0.6, 0.88, 1.0])
-def test_closest_key_loses_no_match(spark, chance, cutoff):
+@pytest.mark.parametrize("index", [file_by_length, GramIndex])
+@pytest.mark.parametrize("cutoff", [0.6, 0.75, 0.88, 1.0])
+def test_closest_key_loses_no_match(spark, chance, cutoff, index):
     def words(n):
         return list({"".join(chance.choices("aab!é", k=chance.randint(0, 10))) for _ in range(n)})
 
     keys, texts = words(60), words(500)
-    filed = file_by_length(frame(spark, zip(keys), "name STRING"), "name", cutoff)
+    filed = index(frame(spark, zip(keys), "name STRING"), "name", cutoff)
     found = closest_key(frame(spark, zip(texts), "text STRING"), "text", filed, cutoff)
     assert_same_rows(
         found.select("text", "closest.*"), [(t, *nearest(t, keys, cutoff)) for t in texts]
     )
 
 
+def test_a_large_catalog_is_matched_through_few_pairs(spark, chance):
+    syllables = [first + second for first in "bcdfglmnprstvz" for second in "aeiou"]
+    words = ["".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(3000)]
+    keys = list({" ".join(chance.sample(words, chance.randint(2, 3))) for _ in range(101_000)})
+    typos = {f"{key[:5]}x{key[6:]}": key for key in keys[:300]}
+    catalog, texts = frame(spark, zip(keys), "name STRING"), frame(spark, zip(typos), "text STRING")
+    assert len(keys) >= 100_000
+
+    candidates = GramIndex(catalog, "name", 0.88).candidates(texts, "text")
+    n_met = max(plan_metrics(candidates, "Join", "numOutputRows"))
+    lengths = Counter(map(len, keys)).items()
+    n_by_length = sum(n for t in typos for k, n in lengths if min(k, len(t)) >= 0.44 * (k + len(t)))
+    assert not set(typos.items()) - set(compared := rows_of(candidates))
+    assert (len(compared) < n_by_length / 50, n_met < n_by_length / 4) == (True, True)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "20000", "1000000"])
+def test_a_key_set_finds_exactly_its_rows_and_moves_few_others(spark, configure, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(200_000).selectExpr("nullif(id, 1) AS id", "STRING(id % 7) AS tag")
+    found = KeySet(rows.where("id % 100 = 0 OR id IS NULL")).matching(rows)
+    assert_same_rows(found, [(n, str(n % 7)) for n in range(0, 200_000, 100)])
+    assert broadcast_bytes == "-1" or shuffled_rows(found) < 5000
+
+
 def test_one_edit_links_connect_exactly_the_neighbours(spark, chance):
     words = sorted({"".join(chance.choices("ab😀\0", k=chance.randint(4, 8))) for _ in range(400)})
     links = rows_of(one_edit_links(frame(spark, enumerate(words), "node BIGINT, word STRING")))
