@@ -7,6 +7,7 @@ from datetime import datetime
 
 STATUSES = ("emitido", "aprobado", "preparado", "entregado", "cancelado")
 ROLES = ("empleado", "administrador", "proveedor")
+ORDER_TABLES = ("pedido", "contiene", "entrega")
 HEAD_OFFICE_NAME = "Casa Central"
 
 # The supplier that signs deliveries while nobody holds that role.

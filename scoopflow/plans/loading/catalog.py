@@ -9,6 +9,7 @@ from scoopflow.functions.text import trimmed
 from scoopflow.model import store_columns
 from scoopflow.operators.balance import lookup_table
 from scoopflow.operators.claims import first_come
+from scoopflow.plans.loading.quarantine import Quarantine
 from scoopflow.sources.store import Store
 from scoopflow.workspace import materialize
 
@@ -103,10 +104,10 @@ def load_products(store: Store, product_file: DataFrame) -> DataFrame:
         "line_no", *store_columns("producto"), f"{outcome} AS outcome", "family_warning"
     )
     refused = judged.where("outcome NOT IN ('inserted', 'already_stored')")
-    store.commit(
-        append={"producto": judged.where("outcome = 'inserted'").select(store_columns("producto"))},
-        replace={"rejected_products": refused.withColumnRenamed("outcome", "reason")},
-    )
+    reasons = refused.withColumnRenamed("outcome", "reason")
+    kept = Quarantine.of_input(store, product_file, rejected_products=reasons)
+    inserted = judged.where("outcome = 'inserted'").select(store_columns("producto"))
+    store.commit(append={"producto": inserted, **kept.tables}, marks=kept.marks)
     return judged
 
 

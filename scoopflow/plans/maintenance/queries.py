@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopflow.plans.maintenance import batch, deletes, identities, leavers, moves, rekeys
+from scoopflow.plans.maintenance import batch, deletes, identities, leavers, moves, rekeys, storage
 from scoopflow.sources.store import Store, rehearsal
+from scoopflow.sources.tables import Layout
 
 
 def reassign_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,13 @@ def apply_maintenance_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.rehearse_batch(store, store["maintenance_requests"])
 
 
+def lay_out_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partition and bucket the order tables by id; the rows and orphans of each range of ids."""
+    store = rehearsal(spark, data_dir)
+    storage.lay_out(store, Layout(n_buckets=spark.sparkContext.defaultParallelism))
+    return storage.range_report(store)
+
+
 def follow_dni_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected id with the latest one that its corrections lead to, if they ever end."""
     return identities.latest_ids(Store(spark, data_dir)["maintenance_requests"])

@@ -29,3 +29,14 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A copy of a session for one scan, with settings for which readers have no option."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    own = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    for key, value in {**own, **changes}.items():
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    return session

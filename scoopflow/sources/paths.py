@@ -1,6 +1,9 @@
 """Small file operations on whatever file system the Spark session is configured for."""
 
+import re
 import uuid
+from contextlib import closing
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -9,20 +12,53 @@ class Location:
     """A file or folder, resolved the way Spark's own readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
         given = self._hadoop.Path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString()
 
+    @property
+    def path(self) -> str:
+        """The address without its scheme and host."""
+        return self._path.toUri().getPath()
+
+    def is_file(self) -> bool:
+        """Whether this is a file rather than a folder."""
+        return self._system.isFile(self._path)
+
+    def split(self) -> tuple[Self, str]:
+        """The folder that this lies in, and its name there."""
+        return type(self)(self._spark, self._path.getParent().toString()), self._path.getName()
+
     def exists(self, name: str) -> bool:
         """Whether this folder holds ``name``."""
         return self._system.exists(self._child(name))
 
-    def subfolders(self) -> list[str]:
-        """The names of the folders directly in this one."""
-        found = self._system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
+    def subfolders(self, pattern: str = "*") -> list[str]:
+        """The names of the folders directly in this one that fit a glob pattern."""
+        return sorted(e.getPath().getName() for e in self._entries(pattern) if e.isDirectory())
+
+    def file_names(self, pattern: str) -> list[str]:
+        """The names of the files directly in this folder that fit a glob pattern."""
+        return sorted(e.getPath().getName() for e in self._entries(pattern) if e.isFile())
+
+    def time_and_length(self, name: str) -> tuple[int, int]:
+        """When a file in this folder was modified, in milliseconds, and how many bytes it has."""
+        status = self._system.getFileStatus(self._child(name))
+        return status.getModificationTime(), status.getLen()
+
+    def copy(self, name: str, target: Self) -> None:
+        """Copy a file in this folder to a new one."""
+        ends = self._unchecked_system(), self._child(name), target._system, target._path
+        self._hadoop.FileUtil.copy(*ends, False, False, self._system.getConf())
+
+    def move(self, name: str, folder: Self, new_name: str) -> None:
+        """Move a file to another folder of its file system. Fails if the name is taken there."""
+        system, target = self._unchecked_system(), folder._child(new_name)
+        system.mkdirs(folder._path)
+        if system.exists(target) or not system.rename(self._child(name), target):
+            raise FileExistsError(f"{self.uri}/{name} cannot become {folder.uri}/{new_name}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""
@@ -32,6 +68,11 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, n_bytes: int) -> bytes:
+        """The first bytes of this file."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Fails if the name is taken."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
@@ -44,4 +85,16 @@ class Location:
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
     def _child(self, name: str):
-        return self._hadoop.Path(self._path, name)
+        return self._hadoop.Path(self._path, self._hadoop.Path(None, None, name))
+
+    def _entries(self, pattern: str):
+        return self._system.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+
+    def _unchecked_system(self):
+        """The local file system cannot name the checksum file for a name with a colon."""
+        return self._system.getRawFileSystem() if self.uri.startswith("file:") else self._system
+
+
+def without_globbing(uri: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)

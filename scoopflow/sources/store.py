@@ -7,38 +7,25 @@ Nothing is overwritten or removed, and earlier versions stay readable.
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from copy import copy, deepcopy
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import asdict
 from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoopflow.functions.sql import derive
 from scoopflow.model import INPUT_SCHEMAS, STORE_SCHEMAS
 from scoopflow.sources.paths import Location
+from scoopflow.sources.tables import RANGE, Layout, OrderIds, Table, ddl_of
+from scoopflow.sources.views import OPEN_TO_SQL, show_version
 from scoopflow.workspace import concurrently, scratch_path
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Parts:
-    """Folders written for a table but not yet committed, which replace the ``superseded`` parts."""
-
-    schema: str
-    paths: Sequence[str]
-    superseded: Collection[Any] = ()
-
-    def only(self, part: Any, schema: str | None = None) -> Self:
-        """One of the parts, to be read with fewer columns if a ``schema`` is given."""
-        return type(self)(schema or self.schema, _of_parts(self.paths, [part]))
-
-
 class Store:
     """One version of the tables under ``root``: the latest when opened, then its own commits.
 
@@ -63,11 +50,9 @@ class Store:
         forked = type(self)(self.spark, root or scratch_path(self.spark, "store"))
         if forked.version:
             raise FileExistsError(f"{forked.root} already holds a store")
-        state = deepcopy(self._state)
-        state["base"] = state["base"] and self._locate(state["base"])
-        for entry in state["tables"].values():
-            entry["paths"] = [self._locate(path) for path in entry["paths"]]
-        forked._publish(state)
+        base = self._state["base"] and self._locate(self._state["base"])
+        tables = {name: forked._entry_for(self.table(name)) for name in self._state["tables"]}
+        forked._publish({**self._state, "base": base, "tables": tables})
         logger.info("forked %s to %s", self.root, forked.root)
         return forked
 
@@ -75,18 +60,25 @@ class Store:
         return self._entry(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read_parts(name, None)
-
-    def read_parts(self, name: str, parts: Collection[Any] | None) -> DataFrame:
-        """These parts of a table that was written by ``write_parts``, or all of any table."""
-        entry = self._entry(name)
-        if entry is None:
+        if (table := self.table(name)) is None:
             raise KeyError(f"{self.root} has no table {name}")
-        wanted = entry["paths"] if parts is None else _of_parts(entry["paths"], parts)
-        paths = [self._locate(path) for path in wanted]
-        if not paths:
-            return self._empty(entry["schema"])
-        return self.spark.read.schema(entry["schema"]).parquet(*paths)
+        return table.read(self.spark)
+
+    def table(self, name: str) -> Table | None:
+        """Where a table's rows lie, or None if the store has none of that name."""
+        if (entry := self._entry(name)) is None:
+            return None
+        layout = entry.get("layout") and Layout(**entry["layout"])
+        return self.new_table(name, entry["schema"], layout).plus(map(self._locate, entry["paths"]))
+
+    def new_table(self, name: str, schema: str, layout: Layout | None = None) -> Table:
+        """An empty table that is not committed yet."""
+        return Table(f"{self.root}/{name}", schema, layout=layout)
+
+    def of_orders(self, name: str, ids: OrderIds) -> DataFrame:
+        """The rows that belong to these orders. No other row is shuffled, and few are read."""
+        table = self.table(name) or self.new_table(name, STORE_SCHEMAS[name])
+        return ids.matching(ids.scan(table).drop(RANGE))
 
     def get(self, name: str) -> DataFrame | None:
         """A table, or None if the store has none of that name."""
@@ -98,7 +90,7 @@ class Store:
 
     def read_or_empty(self, name: str) -> DataFrame:
         """One of the eleven tables, taken as empty if nothing has been loaded into it yet."""
-        return self[name] if name in self else self._empty(STORE_SCHEMAS[name])
+        return (self.table(name) or self.new_table(name, STORE_SCHEMAS[name])).read(self.spark)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that an earlier commit saved together with its data."""
@@ -115,41 +107,34 @@ class Store:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None,
-        attach: Mapping[str, Parts] | None = None,
+        attach: Mapping[str, Table] | None = None,
         marks: Mapping[str, Any] | None = None,
         verify: Callable[[Self], None] | None = None,
     ) -> None:
         """Change several tables and marks in one step.
 
         ``create`` maps tables that start anew, empty, to their schemas. ``upsert`` maps a table
-        to its changed rows and key columns, and rewrites it. ``attach`` adds what ``write_parts``
-        wrote. ``verify`` sees the store as written and can raise to keep it from being published.
+        to its changed rows and key columns, and rewrites it. ``attach`` has tables that are
+        already written. ``verify`` sees the new store and can raise to keep it from being published.
         """
-        state, replace = deepcopy(self._state), dict(replace or {})
-        tables = state["tables"]
-        tables.update({name: {"schema": ddl, "paths": []} for name, ddl in (create or {}).items()})
+        tables = {name: self.new_table(name, ddl) for name, ddl in (create or {}).items()}
+        tables, replace = {**tables, **(attach or {})}, dict(replace or {})
         for name, (rows, keys) in (upsert or {}).items():
             if name in self:
                 rows = self[name].join(rows, list(keys), "left_anti").unionByName(rows)
             replace[name] = rows
 
-        writes = []
+        writes = {}
         for name, rows in {**replace, **(append or {})}.items():
-            entry = None if name in replace else tables.get(name) or self._entry(name)
-            if entry:
-                rows = rows.to(StructType.fromDDL(entry["schema"]))
-            tables[name], path = entry or {"schema": _ddl(rows), "paths": []}, self._new_path(name)
-            tables[name]["paths"].append(path)
-            writes.append(partial(self.write_part, name, rows, self._locate(path)))
-        concurrently(self.spark, *writes)
-
-        for name, parts in (attach or {}).items():
-            entry = tables.get(name) or self._entry(name) or {"schema": parts.schema, "paths": []}
-            gone = set(_of_parts(entry["paths"], parts.superseded))
-            kept = [path for path in entry["paths"] if path not in gone]
-            tables[name] = {**entry, "paths": [*kept, *parts.paths]}
-
-        state["marks"].update(marks or {})
+            table = tables.get(name) or self.table(name)
+            if name in replace or table is None:
+                table = self.new_table(name, ddl_of(rows), table and table.layout)
+            writes[name] = partial(self.write, name, table, rows)
+        tables.update(zip(writes, concurrently(self.spark, *writes.values())))
+
+        entries = {name: self._entry_for(table) for name, table in tables.items()}
+        state = {**self._state, "tables": self._state["tables"] | entries}
+        state["marks"] = {**state["marks"], **(marks or {})}
         if verify:
             preview = copy(self)
             preview._state = state
@@ -164,23 +149,19 @@ class Store:
         yield draft
         self._publish(draft._state)
 
-    def write_parts(
-        self, name: str, rows: DataFrame, part: str, superseded: Collection[Any] = ()
-    ) -> Parts:
-        """Write rows in one pass, into a folder for each value of the expression ``part``."""
-        path = self._new_path(name)
-        derive(rows, part=part).write.partitionBy("part").parquet(self._locate(path))
-        folders = Location(self.spark, self._locate(path)).subfolders()
-        return Parts(_ddl(rows), [f"{path}/{folder}" for folder in folders], superseded)
+    def write(self, name: str, table: Table, rows: DataFrame) -> Table:
+        """The uncommitted version of a table that also has these rows."""
+        rows, path = rows.to(StructType.fromDDL(table.schema)), table.new_path()
+        if table.layout:
+            return table.plus(table.layout.write(rows, path))
+        self.write_part(name, rows, path)
+        return table.plus([path])
 
     def reset(self, schemas: Mapping[str, str]) -> None:
-        """Start over with these empty tables and nothing else, not even the marks."""
+        """Start over with these empty tables and nothing else, not even the marks of progress."""
         tables = {name: {"schema": ddl, "paths": []} for name, ddl in schemas.items()}
-        self._publish({"base": None, "since": self.version + 1, "tables": tables, "marks": {}})
-
-    def compact(self, *names: str) -> None:
-        """Rewrite tables that many small commits have scattered."""
-        self.commit(replace={name: self[name].hint("rebalance") for name in names})
+        marks = {OPEN_TO_SQL: self.mark(OPEN_TO_SQL)}
+        self._publish({"base": None, "since": self.version + 1, "tables": tables, "marks": marks})
 
     def write_part(self, name: str, rows: DataFrame, path: str) -> None:
         """Write one new folder of table ``name``."""
@@ -190,17 +171,19 @@ class Store:
         if not self._is_draft:
             self._folder.publish_text(_manifest(self.version + 1), json.dumps(state))
         self.version, self._state = self.version + 1, state
+        if self.mark(OPEN_TO_SQL) and not self._is_draft:
+            show_version(self.spark, self.root, self.table)
 
-    def _new_path(self, name: str) -> str:
-        return f"./{name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
+    def _entry_for(self, table: Table) -> dict[str, Any]:
+        own = f"{self.root}/"
+        paths = [f"./{p.removeprefix(own)}" if p.startswith(own) else p for p in table.paths]
+        layout = table.layout and asdict(table.layout)
+        return {"schema": table.schema, "paths": paths, "layout": layout}
 
     def _locate(self, path: str) -> str:
         """A store names its own folders relative to its root, so it can be moved or copied."""
         return self.root + path[1:] if path.startswith(".") else path
 
-    def _empty(self, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema).limit(0)
-
     def _entry(self, name: str) -> dict[str, Any] | None:
         tables, base = self._state["tables"], self._state["base"]
         if base and name not in tables and name in INPUT_SCHEMAS:
@@ -230,14 +213,5 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-
-
-def _of_parts(paths: Sequence[str], parts: Collection[Any]) -> list[str]:
-    folders = {f"part={part}" for part in parts}
-    return [path for path in paths if path.rpartition("/")[2] in folders]
-
-
 def _manifest(version: int) -> str:
     return f"_manifests/{version:06d}.json"
