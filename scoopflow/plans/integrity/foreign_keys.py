@@ -12,6 +12,7 @@ from scoopflow.model import ROLES
 from scoopflow.plans.people import read_people
 from scoopflow.plans.products import read_names, read_products
 from scoopflow.sources.store import Store
+from scoopflow.sources.tables import OrderIds
 
 _NAMED_PARENTS = ("categoria", "familia")
 
@@ -47,8 +48,10 @@ def checked_table(store: Store, table: str) -> DataFrame:
     return readers[table](store) if table in readers else store[table]
 
 
-def parent_keys(store: Store, parent: str) -> DataFrame:
-    """The distinct values of a parent table's ``key``, in their own type."""
+def parent_keys(store: Store, parent: str, among: OrderIds | None = None) -> DataFrame:
+    """The distinct values of a parent table's ``key``; of orders perhaps only those ``among``."""
+    if parent == "pedido" and among:
+        return store.of_orders(parent, among).selectExpr("id_pedido AS key")
     if parent in ROLES:
         return read_people(store).where(f"es_{parent}").selectExpr("dni AS key")
     if parent in _NAMED_PARENTS:
@@ -67,9 +70,11 @@ def existing_keys(store: Store, parents: Collection[str]) -> DataFrame:
     return reduce(DataFrame.union, keys)
 
 
-def key_uses(store: Store, parents: Collection[str], orphans: bool = False) -> DataFrame:
+def key_uses(
+    store: Store, parents: Collection[str], orphans: bool = False, among: OrderIds | None = None
+) -> DataFrame:
     """``child_column``, ``parent``, ``key`` as text and ``n_rows`` of the uses of ``parents``,
-    or of only the ``orphans`` among them.
+    or of only the ``orphans``. Uses of orders can be restricted to those ``among`` some ids.
 
     Child rows are counted per value first, so however many share a value, it is joined once.
     """
@@ -79,12 +84,14 @@ def key_uses(store: Store, parents: Collection[str], orphans: bool = False) -> D
             continue
         named = link.parent in _NAMED_PARENTS
         value = trimmed(link.column) if named else link.column
-        values = checked_table(store, link.table).selectExpr(f"{value} AS key").dropna()
+        narrow = among and link.parent == "pedido"
+        rows = store.of_orders(link.table, among) if narrow else checked_table(store, link.table)
+        values = rows.selectExpr(f"{value} AS key").dropna()
         used = summarize(values.groupBy("key"), n_rows="count(*)")
         if orphans and named:
             used = used.where("key <> ''")
         if orphans:
-            used = used.join(parent_keys(store, link.parent), "key", "left_anti")
+            used = used.join(parent_keys(store, link.parent, among), "key", "left_anti")
         counts.append(
             used.selectExpr(
                 f"'{link.table}.{link.column}' AS child_column",

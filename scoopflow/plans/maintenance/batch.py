@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from scoopflow.functions.sql import derive, literals, summarize
 from scoopflow.plans.maintenance import deletes, moves, rekeys
 from scoopflow.plans.maintenance.refusals import RefusedRequests, fail_on, refusals
+from scoopflow.sources.edits import Draft, editing
 from scoopflow.sources.store import Store
+from scoopflow.workspace import save_table
 
 # The jobs in the order in which they run, each with the kinds of request that it takes.
 STEPS = (
@@ -25,13 +27,13 @@ TRACED_TABLES = (
 )
 
 
-def apply_batch(store: Store, requests: DataFrame, strict: bool = True) -> DataFrame:
+def apply_batch(store: Store | Draft, requests: DataFrame, strict: bool = True) -> DataFrame:
     """Run every job on the results of the earlier ones, publish once, and return the refusals.
 
-    All requests are judged first. If ``strict``, any refusal then raises ``RefusedRequests`` and
-    leaves the store as it was.
+    All requests are judged first, on a draft that writes nothing. If ``strict``, any refusal then
+    raises ``RefusedRequests``. Otherwise each table that changes is written once.
     """
-    with store.transaction() as draft:
+    with editing(store) as draft:
         parts = []
         for job, kinds in STEPS:
             asked = requests.where(f"kind IN ({literals(kinds)})")
@@ -49,20 +51,18 @@ def rehearse_batch(store: Store, requests: DataFrame) -> DataFrame:
     many of the stored rows it deleted or altered.
     """
     names = [name for name in TRACED_TABLES if name in store]
-    # Each row carries its first values along, as a renumbered row may come to equal a deleted one.
-    start = store.fork()
-    start.commit(replace={n: derive(store[n], **{f"{n}_before": "struct(*)"}) for n in names})
     effects = []
     for attempt in (1, 2):
-        tried, n_refused = start.fork(), 0
+        draft, n_refused = Draft(store.fork()), 0
         try:
-            apply_batch(tried, requests)
+            apply_batch(draft, requests)
+            draft.commit()
         except RefusedRequests as refusal:
-            n_refused = refusal.n_refused
-            requests = requests.join(refusal.requests, "request_id", "left_anti")
+            draft, n_refused = Draft(draft.store), refusal.n_refused
+            requests = save_table(requests.join(refusal.requests, "request_id", "left_anti"))
         facts = [f"{attempt} AS attempt", f"{not n_refused} AS committed"]
         facts.append(f"{n_refused}L AS n_refused")
-        effects += [_row_effects(store, tried, name).selectExpr(*facts, "*") for name in names]
+        effects += [_row_effects(store, draft, name).selectExpr(*facts, "*") for name in names]
     tables = reduce(DataFrame.union, effects)
     return summarize(
         tables.groupBy("attempt", "table_name", "committed", "n_refused"),
@@ -71,9 +71,15 @@ def rehearse_batch(store: Store, requests: DataFrame) -> DataFrame:
     )
 
 
-def _row_effects(before: Store, after: Store, name: str) -> DataFrame:
-    """Two rows that add up to a table's size afterwards and the number of its changed rows."""
+def _row_effects(before: Store, draft: Draft, name: str) -> DataFrame:
+    """Rows that add up to a table's size as read back, and to the number of its changed rows."""
+    # Each row carries its first values along, as a renumbered row may come to equal a deleted one.
+    traced = draft.edited(name, derive(before[name], _before="struct(*)"))
+    unaltered = derive(traced, _same="struct(* EXCEPT (_before)) = _before").where("_same")
     label = f"'{name}' AS table_name"
-    given = before[name].selectExpr(label, "0L AS n_rows", "count(*) AS n_changed")
-    rows = after[name].selectExpr(f"struct(* EXCEPT ({name}_before)) = {name}_before AS unaltered")
-    return given.union(rows.selectExpr(label, "count(*)", "-count_if(unaltered)"))
+    return (
+        draft.store[name]
+        .selectExpr(label, "count(*) AS n_rows", "0L AS n_changed")
+        .union(before[name].selectExpr(label, "0L", "count(*)"))
+        .union(unaltered.selectExpr(label, "0L", "-count(*)"))
+    )

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, literals, summarize
 from scoopflow.functions.text import trimmed
-from scoopflow.model import ROLES
+from scoopflow.model import ORDER_TABLES, ROLES
 from scoopflow.operators.balance import lookup_table
 from scoopflow.plans.integrity.foreign_keys import existing_keys, key_uses
 from scoopflow.plans.maintenance.refusals import fail_on, refusals
-from scoopflow.plans.people import people_snapshot, read_people
+from scoopflow.plans.people import has_role_tables, read_people
+from scoopflow.sources.edits import Draft, editing
 from scoopflow.sources.store import Store
+from scoopflow.sources.tables import OrderIds
 
 # Each kind of restricted delete: the parent table it aims at, and the request's key column.
 RESTRICTED_KINDS = {
@@ -24,10 +26,17 @@ RESTRICTED_KINDS = {
     "delete_role": (f"IF(nombre IN ({literals(ROLES)}), nombre, NULL)", "dni"),
 }
 _RESTRICTED_PARENTS = ("sucursal", "producto", "categoria", "familia", *ROLES)
+# The parents with numeric keys: the key's column, and the tables that may hold their rows.
+_NUMBERED = {
+    "sucursal": ("id_suc", "sucursal"),
+    "producto": ("id_producto", "producto", "product_catalog"),
+}
 _TARGET = ["parent", "key"]
 
 
-def delete_unreferenced(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
+def delete_unreferenced(
+    store: Store | Draft, requests: DataFrame, strict: bool = False
+) -> DataFrame:
     """Delete the requested branches, products, categories, families and roles that are unused.
 
     Each request is judged alone against the stored tables: ``not_found``, ``blocked`` or
@@ -53,43 +62,40 @@ def delete_unreferenced(store: Store, requests: DataFrame, strict: bool = False)
     )
     if strict:
         fail_on(refusals(report, requests))
-    store.commit(replace=_without(store, targets.where("n_references = 0")))
+    with editing(store) as draft:
+        _remove(draft, targets.where("n_references = 0"))
     return report
 
 
-def delete_orders(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
+def delete_orders(store: Store | Draft, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Delete the requested orders with their lines and deliveries; count what went with each.
 
-    Nothing can block an order's deletion, so a ``strict`` run is like any other.
+    Nothing can block an order's deletion, so a ``strict`` run is like any other. Of tables that
+    are laid out, only the ranges of these orders are read and rewritten.
     """
     asked = requests.where("kind = 'delete_order' AND id_pedido IS NOT NULL")
     report = summarize(asked.groupBy("id_pedido"), n_requests="count(*)")
-    tables = {name: store[name] for name in ("pedido", "contiene", "entrega")}
-    doomed = lookup_table(
-        tables["pedido"].join(report, "id_pedido", "left_semi").select("id_pedido")
-    )
-    store.commit(
-        replace={name: rows.join(doomed, "id_pedido", "left_anti") for name, rows in tables.items()}
-    )
-    report = report.join(derive(doomed, outcome="'deleted'"), "id_pedido", "left")
+    doomed = OrderIds(store.of_orders("pedido", OrderIds(asked)))
+    report = report.join(derive(doomed.keys, outcome="'deleted'"), "id_pedido", "left")
     for table, name in ("contiene", "n_lines"), ("entrega", "n_deliveries"):
-        # Counting first collapses a hot order. Spark filters first when it can broadcast.
-        counts = summarize(tables[table].groupBy("id_pedido"), **{name: "count(*)"})
-        report = report.join(counts.join(doomed, "id_pedido", "left_semi"), "id_pedido", "left")
+        children = store.of_orders(table, doomed).groupBy("id_pedido")
+        report = report.join(summarize(children, **{name: "count(*)"}), "id_pedido", "left")
+    with editing(store) as draft:
+        draft.delete(ORDER_TABLES, "id_pedido", doomed.keys)
     return report.fillna({"outcome": "not_found", "n_lines": 0, "n_deliveries": 0})
 
 
-def delete_people(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
+def delete_people(store: Store | Draft, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Delete people with their roles, unless an order or delivery names them in one of those."""
     judged = judge_departures(store, requests)
     if strict:
         fail_on(refusals(judged, requests.where("kind = 'delete_person'")))
-    remaining = read_people(store).join(judged.where("outcome = 'deleted'"), "dni", "left_anti")
-    store.commit(replace=people_snapshot(store, remaining))
+    with editing(store) as draft:
+        draft.delete(["usuario", *ROLES], "dni", judged.where("outcome = 'deleted'").select("dni"))
     return judged
 
 
-def judge_departures(store: Store, requests: DataFrame) -> DataFrame:
+def judge_departures(store: Store | Draft, requests: DataFrame) -> DataFrame:
     """What ``delete_people`` would do with each requested ``dni``."""
     people = read_people(store)
     asked = requests.where("kind = 'delete_person' AND dni IS NOT NULL").select("dni").distinct()
@@ -116,28 +122,24 @@ def _outcome(exists: str) -> str:
     return f"IF({exists}, IF(n_references > 0, 'blocked', 'deleted'), 'not_found')"
 
 
-def _without(store: Store, deleted: DataFrame) -> dict[str, DataFrame]:
-    """New snapshots of those tables that the store holds, less the ``deleted`` targets."""
-    matches = {
-        "sucursal": "parent = 'sucursal' AND key = STRING(id_suc)",
-        "producto": "parent = 'producto' AND key = STRING(id_producto)",
-        "product_catalog": "parent = 'producto' AND key = STRING(id_producto)",
-        "categoria": "parent = 'categoria' AND key = nombre",
-        "familia": "parent = 'familia' AND key = nombre",
-        "name_lists": f"parent = list_name AND key = {trimmed('nombre')}",
-    }
-    snapshots = {
-        table: store[table].join(deleted, F.expr(match), "left_anti")
-        for table, match in matches.items()
-        if table in store
-    }
-    lost = summarize(deleted.groupBy(F.col("key").alias("dni")), lost="collect_set(parent)")
-    people = derive(
-        read_people(store).join(lost, "dni", "left"),
-        es_encargado="IF(array_contains(lost, 'empleado'), NULL, es_encargado)",
-        **{
-            f"es_{role}": f"es_{role} AND array_contains(lost, '{role}') IS NOT TRUE"
-            for role in ROLES
-        },
-    )
-    return {**snapshots, **people_snapshot(store, people.drop("lost"))}
+def _remove(draft: Draft, deleted: DataFrame) -> None:
+    """Take the ``deleted`` targets out of whichever tables hold them in this store."""
+    parents = {parent for (parent,) in deleted.select("parent").distinct().collect()}
+
+    def keys_of(parent: str, key: str = "key") -> DataFrame:
+        return deleted.where(f"parent = '{parent}'").selectExpr(key)
+
+    for parent in sorted(parents):
+        if parent in _NUMBERED:
+            column, *tables = _NUMBERED[parent]
+            draft.delete(tables, column, keys_of(parent, "try_cast(key AS BIGINT)"))
+        elif parent not in ROLES:
+            listed_name = f"IF(list_name = '{parent}', {trimmed('nombre')}, NULL)"
+            draft.delete([parent], "nombre", keys_of(parent))
+            draft.delete(["name_lists"], listed_name, keys_of(parent))
+        elif has_role_tables(draft):
+            draft.delete([parent], "dni", keys_of(parent))
+        else:
+            flags = {f"es_{parent}": "false"}
+            flags |= {"es_encargado": "BOOLEAN(NULL)"} if parent == "empleado" else {}
+            draft.update("usuario", derive(keys_of(parent, "key AS dni"), **flags))

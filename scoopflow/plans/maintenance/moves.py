@@ -12,22 +12,24 @@ from scoopflow.operators.balance import lookup_table, rows_named_by
 from scoopflow.operators.ordered import previous_value
 from scoopflow.plans.maintenance.refusals import fail_on, refusals
 from scoopflow.plans.people import ACTIVE_ADMIN, ACTIVE_MANAGER, head_office, read_people
+from scoopflow.sources.edits import Draft, editing
 from scoopflow.sources.store import Store
-from scoopflow.workspace import materialize
+from scoopflow.sources.tables import OrderIds
+from scoopflow.workspace import materialize, measure
 
 
-def reassign(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
+def reassign(store: Store | Draft, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Give orders another branch and issuer under the role rules; each request's result."""
-    orders, people = store["pedido"], read_people(store)
+    requests = requests.where("kind = 'reassign_order'")
+    orders, people = store.of_orders("pedido", OrderIds(requests)), read_people(store)
     managers = people.where(ACTIVE_MANAGER).selectExpr(
         "dni AS new_dni", "id_suc AS new_id_suc", "true AS manages"
     )
     admins = people.where(ACTIVE_ADMIN).selectExpr("dni AS dni_admin", "true AS is_admin")
     stored = orders.selectExpr("id_pedido", "dni_admin", "struct(id_suc, dni_empleado) AS stored")
-    requests = requests.where("kind = 'reassign_order'")
     asked = (
         _with_branch(requests, store)
-        .join(rows_named_by(stored, requests, ["id_pedido"]), "id_pedido", "left")
+        .join(lookup_table(stored), "id_pedido", "left")
         .join(managers, ["new_dni", "new_id_suc"], "left")
         .join(admins, "dni_admin", "left")
     )
@@ -45,14 +47,9 @@ def reassign(store: Store, requests: DataFrame, strict: bool = False) -> DataFra
     if strict:
         fail_on(refusals(judged.select("request_id", "outcome"), requests))
     rejected = judged.where("refusal IS NOT NULL")
-    store.commit(
-        replace={
-            "pedido": _moved(orders, judged, "id_pedido"),
-            "rejected_reassignments": rejected.selectExpr(
-                "request_id", "id_pedido", "outcome AS reason"
-            ),
-        }
-    )
+    with editing(store) as draft:
+        draft.update("pedido", _final_values(judged, "id_pedido"))
+        _set_aside(draft, "rejected_reassignments", rejected, "id_pedido")
     return judged.selectExpr(
         "request_id",
         "outcome",
@@ -61,7 +58,7 @@ def reassign(store: Store, requests: DataFrame, strict: bool = False) -> DataFra
     )
 
 
-def transfer(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
+def transfer(store: Store | Draft, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Move people, keeping administrators and suppliers at head office; each request's result."""
     stored = read_people(store).selectExpr(
         "dni", "es_administrador", "es_proveedor", "struct(id_suc) AS stored"
@@ -85,16 +82,13 @@ def transfer(store: Store, requests: DataFrame, strict: bool = False) -> DataFra
     if strict:
         fail_on(refusals(judged.select("request_id", "outcome"), requests))
     rejected = judged.where("outcome NOT IN ('moved', 'unchanged')")
-    store.commit(
-        replace={
-            "usuario": _moved(store["usuario"], judged, "dni"),
-            "rejected_transfers": rejected.selectExpr("request_id", "dni", "outcome AS reason"),
-        }
-    )
+    with editing(store) as draft:
+        draft.update("usuario", _final_values(judged, "dni"))
+        _set_aside(draft, "rejected_transfers", rejected, "dni")
     return judged.selectExpr("request_id", "outcome", "after.id_suc AS id_suc_after")
 
 
-def _with_branch(requests: DataFrame, store: Store) -> DataFrame:
+def _with_branch(requests: DataFrame, store: Store | Draft) -> DataFrame:
     branches = store["sucursal"].selectExpr("id_suc AS new_id_suc", "true AS known_branch")
     return requests.join(branches, "new_id_suc", "left")
 
@@ -111,9 +105,16 @@ def _in_sequence(asked: DataFrame, key: str, wanted: str, refusal: str) -> DataF
     )
 
 
-def _moved(rows: DataFrame, judged: DataFrame, key: str) -> DataFrame:
+def _final_values(judged: DataFrame, key: str) -> DataFrame:
     granted = judged.where("refusal IS NULL").groupBy(key)
-    final = summarize(granted, final="max_by(wanted, request_id)")
-    changed = final.schema["final"].dataType.names
-    updates = {name: f"IF(final IS NULL, {name}, final.{name})" for name in changed}
-    return derive(rows.join(lookup_table(final), key, "left"), **updates).select(rows.columns)
+    return summarize(granted, final="max_by(wanted, request_id)").select(key, "final.*")
+
+
+def _set_aside(draft: Draft, table: str, rejected: DataFrame, key: str) -> None:
+    """Add the rejected requests to those of earlier runs, unless they are among them."""
+    reasons = rejected.selectExpr("request_id", key, "outcome AS reason")
+    if table in draft:
+        reasons = reasons.subtract(draft[table])
+    reasons, found = measure(reasons, n_new="count(*)")
+    if found["n_new"]:
+        draft.insert(table, reasons)

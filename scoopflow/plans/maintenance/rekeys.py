@@ -5,7 +5,7 @@ A batch is one simultaneous mapping judged against the stored keys, so changes n
 """
 
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +16,10 @@ from scoopflow.plans.integrity.constraints import repeated_keys
 from scoopflow.plans.integrity.foreign_keys import FOREIGN_KEYS, key_uses, parent_keys
 from scoopflow.plans.maintenance.refusals import fail_on, refusals
 from scoopflow.plans.people import read_people
+from scoopflow.sources.edits import Draft, editing
 from scoopflow.sources.store import Store
-from scoopflow.workspace import concurrently, materialize
+from scoopflow.sources.tables import OrderIds
+from scoopflow.workspace import materialize
 
 # Each kind of id change: its parent table and the id's column name.
 ID_KINDS = {
@@ -41,7 +43,7 @@ _REWRITTEN_DNI = {
 }
 
 
-def rekey_people(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
+def rekey_people(store: Store | Draft, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Change a dni in its roles, orders and deliveries; count what each request rewrote."""
     asked = requests.where("kind = 'rekey_person'")
     judged = _judge(
@@ -53,21 +55,13 @@ def rekey_people(store: Store, requests: DataFrame, strict: bool = False) -> Dat
     applied = judged.where("outcome = 'applied'")
     columns = [(table, "dni") for table in ("usuario", *ROLES) if table in store]
     columns += [(link.table, link.column) for link in FOREIGN_KEYS if link.parent in ROLES]
-    snapshots = _rewrite(store, [(table, column, applied) for table, column in columns])
-
-    def verify(written: Store) -> None:
-        repeated = repeated_keys(written["usuario"], ["dni"])
-        roles = ", ".join(f"IF(es_{role}, '{role}', NULL)" for role in ROLES)
-        held = read_people(store).selectExpr("dni AS old_key", f"explode(array({roles})) AS parent")
-        changes = applied.join(held, "old_key")
-        unique, _ = concurrently(
-            store.spark, repeated.isEmpty, lambda: _require_no_new_orphans(written, ROLES, changes)
-        )
-        if not unique:
-            raise RuleViolation("the key changes would give two people one dni")
-
+    roles = ", ".join(f"IF(es_{role}, '{role}', NULL)" for role in ROLES)
+    held = read_people(store).selectExpr("dni AS old_key", f"explode(array({roles})) AS parent")
     mentions = key_uses(store, ROLES).withColumnRenamed("key", "old_key")
-    store.commit(replace=snapshots, verify=verify)
+    with editing(store) as draft:
+        if draft.remap(columns, applied.select("old_key", "new_key")):
+            no_orphans = partial(_require_no_new_orphans, ROLES, applied.join(held, "old_key"), None)
+            draft.checks += [partial(_require_one_holder, applied), no_orphans]
     rewritten = summarize(
         mentions.join(applied, "old_key").groupBy("request_id"),
         **{
@@ -78,7 +72,7 @@ def rekey_people(store: Store, requests: DataFrame, strict: bool = False) -> Dat
     return judged.select("request_id", "outcome").join(rewritten, "request_id", "left").fillna(0)
 
 
-def rekey_ids(store: Store, requests: DataFrame, strict: bool = False) -> DataFrame:
+def rekey_ids(store: Store | Draft, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Renumber orders, products and branches everywhere; count the child rows of each request."""
 
     def by_kind(template: str) -> str:
@@ -94,8 +88,9 @@ def rekey_ids(store: Store, requests: DataFrame, strict: bool = False) -> DataFr
         f"{by_kind('{column}')} AS old_key",
         f"{by_kind('new_{column}')} AS new_key",
     )
+    orders = OrderIds(derive(asked.where("kind = 'rekey_order'"), id_pedido=_BOTH_KEYS))
     stored = [
-        parent_keys(store, parent).selectExpr(f"'{kind}' AS kind", "key")
+        parent_keys(store, parent, orders).selectExpr(f"'{kind}' AS kind", "key")
         for kind, (parent, _) in ID_KINDS.items()
     ]
     judged = _judge(asked, reduce(DataFrame.union, stored))
@@ -103,19 +98,15 @@ def rekey_ids(store: Store, requests: DataFrame, strict: bool = False) -> DataFr
         fail_on(refusals(judged, requests))
     applied = judged.where("outcome = 'applied'")
 
-    rewrites = []
-    for kind, (parent, column) in ID_KINDS.items():
-        tables = [parent, *(link.table for link in FOREIGN_KEYS if link.parent == parent)]
-        tables += _OTHER_HOLDERS.get(column, ())
-        mapping = applied.where(f"kind = '{kind}'")
-        rewrites += [(table, column, mapping) for table in tables if table in store]
-    parents = [parent for parent, _ in ID_KINDS.values()]
-    children = key_uses(store, parents)
+    children = key_uses(store, [parent for parent, _ in ID_KINDS.values()], among=orders)
     moved = derive(applied, parent=by_kind("'{parent}'"), key="STRING(old_key)")
-    store.commit(
-        replace=_rewrite(store, rewrites),
-        verify=lambda written: _require_no_new_orphans(written, parents, moved),
-    )
+    with editing(store) as draft:
+        for kind, (parent, column) in ID_KINDS.items():
+            tables = [parent, *(link.table for link in FOREIGN_KEYS if link.parent == parent)]
+            tables += _OTHER_HOLDERS.get(column, ())
+            mapping = applied.where(f"kind = '{kind}'").select("old_key", "new_key")
+            if draft.remap([(table, column) for table in tables], mapping):
+                draft.checks.append(partial(_require_no_new_orphans, [parent], moved, orders))
     rewritten = summarize(
         children.join(moved, ["parent", "key"]).groupBy("request_id"), n_children="sum(n_rows)"
     )
@@ -149,20 +140,17 @@ def _judge(asked: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite(store: Store, rewrites: list[tuple[str, str, DataFrame]]) -> dict[str, DataFrame]:
-    """Snapshots in which each table's column is mapped from ``old_key`` to ``new_key``."""
-    snapshots = {}
-    for table, column, mapping in rewrites:
-        rows = snapshots[table] if table in snapshots else store[table]
-        mapped = rows.join(mapping.selectExpr(f"old_key AS {column}", "new_key"), column, "left")
-        mapped = derive(mapped, **{column: f"coalesce(new_key, {column})"})
-        snapshots[table] = mapped.select(rows.columns)
-    return snapshots
+def _require_one_holder(changes: DataFrame, written: Store) -> None:
+    holders = written["usuario"].join(changes.selectExpr("new_key AS dni"), "dni", "left_semi")
+    if not repeated_keys(holders, ["dni"]).isEmpty():
+        raise RuleViolation("the key changes would give two people one dni")
 
 
-def _require_no_new_orphans(written: Store, parents: Collection[str], changes: DataFrame) -> None:
+def _require_no_new_orphans(
+    parents: Collection[str], changes: DataFrame, orders: OrderIds | None, written: Store
+) -> None:
     """Fail if an old or new key of ``changes`` is left without a row in its ``parent`` table."""
     keys = changes.selectExpr("parent", "explode(array(STRING(old_key), STRING(new_key))) AS key")
-    orphans = key_uses(written, parents, orphans=True)
+    orphans = key_uses(written, parents, orphans=True, among=orders)
     if orphan := orphans.join(keys, ["parent", "key"], "left_semi").first():
         raise RuleViolation(f"the key changes would orphan {orphan.key} in {orphan.child_column}")
