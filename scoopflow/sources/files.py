@@ -1,86 +1,119 @@
 """Folders of small CSV files as tables of ``file_name``, ``modified_at`` and ``content``.
 
 A file's name says which branch and order it is, so files are read whole and written under exact
-names. Large archives are best kept as Parquet with these three columns, which every job accepts.
+names. Spark's ``binaryFile`` source lists and reads them, on any file system that Spark can reach.
+Large archives are best kept as Parquet with these three columns, which every job accepts.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import batched
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, summarize
-from scoopflow.operators.balance import spread
-from scoopflow.sources.paths import Location
-from scoopflow.workspace import measure
+from scoopflow.operators.balance import lookup_table, spread
+from scoopflow.operators.key_sets import KeySet
+from scoopflow.session import session_with
+from scoopflow.sources.paths import Location, without_globbing
+from scoopflow.workspace import materialize, measure, scratch_path
 
 IS_CSV = "endswith(file_name, '.csv')"
 FILE_FACTS = ["file_name", "modified_at", "length", "checksum"]
 
 # Spark's default cost of 4 MB for opening a file would give a task only a few dozen sheets.
 OPEN_COST_BYTES = 32 * 2**10
-TASK_BYTES = 128 * 2**20
-FILES_AT_ONCE = 256
+
+# Names are hashed into so many lots, and a scan opens only the lots of the files that are wanted.
+NAME_LOTS = 2**16
+
+# The file systems on which executors can write a file under its exact name.
+ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-# Recursive lookup switches off partition discovery; ``_own_files`` then prunes the subfolders.
-_READ_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_NAME = "url_decode(replace(substring_index(_metadata.file_path, '/', -1), '+', '%2B'))"
+# Spark takes the first names for hidden, and Hadoop cannot open the second.
+_AWKWARD_NAMES = "{[_.]*,*:*}"
 
 
-def read_files(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
-    """One ``*.csv`` file, or all that lie directly in a folder, empty ones included.
+class Listing:
+    """One ``*.csv`` file, or all that lie directly in a folder.
 
-    Files that ``known`` records with the same name, time and length are not opened.
+    ``files`` has their ``file_name``, ``modified_at`` and ``length``, and opens none. Spark's source
+    passes over empty files and awkward names. Those few are looked up one by one, and copied to
+    plain names in the shared folder when they are read.
     """
-    return read_listed(list_files(spark, path), path, known)
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``modified_at`` and ``length`` of those files, as listed by an executor."""
-    system, root = _arrow_location(Location(spark, path).uri)
-
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = system.get_file_info(root)
-        found = [target] if target.is_file else system.get_file_info(fs.FileSelector(root))
-        wanted = (info for info in found if info.is_file and info.base_name.endswith(".csv"))
-        for infos in batched(wanted, 10_000):
-            yield pa.record_batch(
-                {
-                    "file_name": [info.base_name for info in infos],
-                    "millis": [info.mtime_ns // 10**6 for info in infos],
-                    "length": [info.size for info in infos],
-                }
-            )
-
-    one_task = spark.range(1, numPartitions=1)
-    listed = one_task.mapInArrow(listing, "file_name STRING, millis BIGINT, length BIGINT")
-    modified_at = "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at"
-    return listed.selectExpr("file_name", modified_at, "length")
-
-
-def read_listed(listed: DataFrame, path: str, known: DataFrame | None = None) -> DataFrame:
-    """Add ``content`` to the listed files that are not ``known``. Only names are shuffled."""
-    system, root = _arrow_location(Location(listed.sparkSession, path).uri)
-    folder = root.rpartition("/")[0] if system.get_file_info(root).is_file else root
-
-    def read(name: str) -> bytes:
-        with system.open_input_stream(f"{folder}/{name}") as stream:
-            return stream.read()
-
-    def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for names in batched(batch.to_pylist(), FILES_AT_ONCE):
-                yield pa.array(map(read, names), pa.binary())
 
-    new, found = measure(unrecorded(listed, known), cost=f"sum(length + {OPEN_COST_BYTES})")
-    cores = listed.sparkSession.sparkContext.defaultParallelism
-    dealt = new.repartition(max(cores, (found["cost"] or 0) // TASK_BYTES), "file_name")
-    return dealt.withColumn("content", F.arrow_udf(read_all, "BINARY")("file_name"))
+    def __init__(self, spark: SparkSession, path: str):
+        place = Location(spark, path)
+        self._spark, self._session = spark, _small_file_session(spark)
+        self.folder, only = place.split() if place.is_file() else (place, None)
+        listed = self._scan(place.uri)
+        self._usual = _own_files(listed, self.folder.uri)
+
+        awkward = [n for n in self.folder.file_names(_AWKWARD_NAMES) if only in (None, n)]
+        names = {*awkward, *self._passed_over(listed)}
+        self._others = {n: self.folder.time_and_length(n) for n in names if n.endswith(".csv")}
+        self.files = self._facts_of_others().unionByName(self._usual.drop("content"))
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The ``files`` with their ``content``, or only those with a ``wanted`` name."""
+        if wanted is None:
+            return self._with_content(self._usual, list(self._others))
+        lot = f"pmod(xxhash64(file_name), {NAME_LOTS})"
+        wanted, found = measure(wanted.select("file_name"), lots=f"collect_set({lot})")
+        usual = self._usual.where(f"{lot} IN ({', '.join(map(str, found['lots'])) or 'NULL'})")
+        others = self._facts_of_others().join(wanted, "file_name").collect() if self._others else []
+        contents = self._with_content(usual, [row.file_name for row in others])
+        return contents.join(wanted, "file_name", "left_semi")
+
+    def _scan(self, uri: str) -> DataFrame:
+        # Recursive lookup switches off partition discovery; ``_own_files`` prunes the subfolders.
+        reader = self._session.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        return reader.load(without_globbing(uri), pathGlobFilter="*.csv", recursiveFileLookup=True)
+
+    def _passed_over(self, listed: DataFrame) -> list[str]:
+        """The files that Spark has listed but yields no row for. The listing stays in the JVM."""
+        java = self._session._jvm
+        paths = self._session._jsparkSession.createDataset(
+            java.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed._jdf.inputFiles()),
+            java.org.apache.spark.sql.Encoders.STRING(),
+        )
+        own = DataFrame(paths.toDF(), self._session).where(_lies_in("value", self.folder.uri))
+        scanned = listed.where(_is_usual(self.folder.uri)).select("_metadata.file_path")
+        names = (p.toDF("path").selectExpr("substring_index(path, '/', -1)") for p in (own, scanned))
+        return [unquote(name) for (name,) in DataFrame.subtract(*names).collect()]
+
+    def _facts_of_others(self) -> DataFrame:
+        columns = [list(self._others), *zip(*self._others.values())] if self._others else [[]] * 3
+        kinds = {"file_name": pa.string(), "millis": pa.int64(), "length": pa.int64()}
+        facts = self._spark.createDataFrame(pa.table(columns, schema=pa.schema(kinds)))
+        modified_at = "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at"
+        return facts.selectExpr("file_name", modified_at, "length")
+
+    def _with_content(self, usual: DataFrame, others: list[str]) -> DataFrame:
+        facts, copies = self._facts_of_others(), scratch_path(self._spark, "copies")
+        filled = [name for name in others if self._others[name][1]]
+        if not filled:
+            return derive(facts, content="X''").unionByName(usual)
+        for n, name in enumerate(filled):
+            self.folder.copy(name, Location(self._spark, f"{copies}/{n}.csv"))
+        named = self._spark.createDataFrame(pa.table({"n": range(len(filled)), "file_name": filled}))
+        copied = self._scan(copies).selectExpr(f"BIGINT(replace({_NAME}, '.csv')) AS n", "content")
+        contents = facts.join(named.join(copied, "n").drop("n"), "file_name", "left")
+        return derive(contents, content="coalesce(content, X'')").unionByName(usual)
+
+
+def read_files(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
+    """One ``*.csv`` file, or all that lie directly in a folder, empty and hidden ones included.
+
+    Files that ``known`` records with the same name, time and length are left out unread.
+    """
+    listing = Listing(spark, path)
+    return listing.read(None if known is None else unrecorded(listing.files, known))
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -102,79 +135,108 @@ def unrecorded(files: DataFrame, known: DataFrame | None) -> DataFrame:
     return files.join(known.select(facts), facts, "left_anti")
 
 
+def records_of(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of a long record that are about these files. The others are not shuffled."""
+    return lookup_table(KeySet(files.select("file_name")).matching(known))
+
+
 def changed_files(files: DataFrame, known: DataFrame) -> DataFrame:
     """The ``FILE_FACTS`` of files whose name is ``known`` with other bytes."""
     suspects = with_file_facts(unrecorded(files, known).join(known, "file_name", "left_semi"))
     return suspects.select(FILE_FACTS).join(known, ["file_name", "checksum"], "left_anti")
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The ``*.csv`` files of a folder as they arrive, however old their timestamps are.
+def stream_files(
+    spark: SparkSession, folder: str, files_per_batch: int, archive: str | None = None
+) -> DataFrame:
+    """The ``*.csv`` files of a folder as they arrive, but for empty ones and awkward names.
 
-    Spark's file source passes over empty files and those whose name starts with "_" or ".".
+    With an ``archive``, Spark moves each batch's files there, under their whole path, when the next
+    batch begins. It then remembers only a week of files, and passes over any with an older time.
     """
-    uri = Location(spark, folder).uri
+    place = Location(spark, folder)
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if archive:
+        # Spark would archive the files of subfolders too, unread, if it had to look into them.
+        if partitions := place.subfolders("*=*"):
+            raise ValueError(f"Spark would take {partitions[0]} for a partition of {place.uri}")
+        options = {"cleanSource": "archive", "sourceArchiveDir": archive}
     reader = _small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(
-        **_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return _own_files(reader.load(_without_globbing(uri)), uri)
+    reader = reader.options(**options, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
+    return _own_files(reader.load(without_globbing(place.uri)), place.uri)
 
 
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` as ``file_name`` in ``folder`` and return how many there were.
 
     Executors write the files. Each appears whole and takes the place of an earlier one of its name,
-    so a retried task or a corrected sheet just writes it again.
+    so a retried task or a corrected sheet just writes it again. Beyond the ``ARROW_SCHEMES``,
+    Spark's text sink writes them, so they always end in a line feed, and they are then renamed.
     """
-    system, root = _arrow_location(Location(files.sparkSession, folder).uri)
+    place = Location(files.sparkSession, folder)
+    misnamed = "raise_error(file_name || ' is a path, not a file name')"
+    name = f"IF(contains(file_name, '/'), {misnamed}, file_name) AS file_name"
+    files = files.selectExpr(name, "BINARY(content) AS content")
+    if urlparse(place.uri).scheme not in ARROW_SCHEMES:
+        return _write_as_text(files, place)
+    system, root = _arrow_location(place.uri)
     system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.to_pydict().values()):
-                if "/" in name:
-                    raise ValueError(f"{name!r} is a path, not a file name")
                 draft = f"{root}/.{uuid.uuid4().hex}.draft"
                 with system.open_output_stream(draft) as stream:
                     stream.write(content)
                 system.move(draft, f"{root}/{name}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    written = files.selectExpr("file_name", "BINARY(content)").mapInArrow(write, "n_files BIGINT")
+    written = files.mapInArrow(write, "n_files BIGINT")
     return summarize(written, n_files="sum(n_files)").first().n_files or 0
 
 
+def _write_as_text(files: DataFrame, place: Location) -> int:
+    spark, drafts = files.sparkSession, f"{place.uri}/_drafts-{uuid.uuid4().hex}"
+    numbered = materialize(derive(files, n="monotonically_increasing_id()"))
+    text = "STRING(substring(content, 1, length(content) - INT(endswith(content, X'0A'))))"
+    numbered.selectExpr("n", text).write.partitionBy("n").text(drafts)
+    for n, name in numbered.select("n", "file_name").toLocalIterator():
+        draft = Location(spark, f"{drafts}/n={n}")
+        if place.exists(name):
+            place.move(name, draft, "replaced")
+        draft.move(*draft.file_names("part-*"), place, name)
+    return numbered.count()
+
+
 def _own_files(binary_files: DataFrame, uri: str) -> DataFrame:
-    depth = len(re.findall("[^/]+", uri)) + 1
-    return binary_files.where(f"regexp_count(_metadata.file_path, '[^/]+') <= {depth}").selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
+    return binary_files.where(_is_usual(uri)).selectExpr(
+        f"{_NAME} AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-        "content",
+        *("length", "content"),
     )
 
 
+def _is_usual(uri: str) -> str:
+    """A filter on metadata alone, so that Spark applies it before it touches a file."""
+    return f"{_lies_in('_metadata.file_path', uri)} AND NOT contains({_NAME}, ':')"
+
+
+def _lies_in(path: str, uri: str) -> str:
+    return f"regexp_count({path}, '[^/]+') = {len(re.findall('[^/]+', uri)) + 1}"
+
+
 def _small_file_session(spark: SparkSession) -> SparkSession:
-    """A session for scanning many tiny files, since these settings have no per-reader option."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
+    cores = spark.sparkContext.defaultParallelism
     settings = {
-        key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Files are archived in the stream's own thread, so none is on its way once it has stopped.
+        "spark.sql.streaming.fileSource.cleaner.numThreads": "0",
     }
-    settings["spark.sql.files.openCostInBytes"] = str(OPEN_COST_BYTES)
-    cores = spark.sparkContext.defaultParallelism
-    settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
-    for key, value in settings.items():
-        if session.conf.isModifiable(key) or not key.startswith("spark."):
-            session.conf.set(key, value)
-    return session
+    return session_with(spark, settings)
 
 
 def _arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
-def _without_globbing(uri: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)

@@ -1,37 +1,24 @@
 """Cleaning sheets and loading orders as branches drop them into a folder.
 
-Files should appear whole, by a rename or an upload. One that is still empty, or whose name starts
-with "_" or ".", may be on its way, so it is taken only once it has stayed unchanged for the settle
-time. Should a file change after it was taken, it is reported rather than taken twice.
+Should a file change after it was taken, it is reported rather than taken twice.
 """
 
-import time
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timedelta
-from functools import reduce
+from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from scoopflow.functions.sql import literal
 from scoopflow.plans.loading.orders import OrderLoader
 from scoopflow.plans.sheets.cleaning import CLEANED_COLUMNS, cleaned_rows
 from scoopflow.plans.sheets.matching import CatalogIndex
 from scoopflow.plans.sheets.reading import read_sheets
-from scoopflow.sources.files import FILE_FACTS, changed_files, list_files, read_listed, stream_files
+from scoopflow.sources.files import changed_files, records_of
 from scoopflow.sources.store import Store
-from scoopflow.streaming.runner import BatchHandler, start_stream
-
-FILES_PER_BATCH = 50_000
-SETTLE_TIME = timedelta(minutes=10)
+from scoopflow.streaming.inbox import Follower, Inbox
 
 
 def clean_arriving_sheets(
-    store: Store,
-    inbox: str,
-    index: CatalogIndex,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
-    settle: timedelta = SETTLE_TIME,
+    store: Store, inbox: Inbox, index: CatalogIndex, every: str | None = None
 ) -> None:
     """Append each arriving sheet's rows to ``cleaned_sheets``, or it to ``rejected_sheets``.
 
@@ -41,8 +28,9 @@ def clean_arriving_sheets(
     def clean(files: DataFrame, marks: Mapping[str, int]) -> None:
         set_aside = {}
         if "seen_sheets" in store:
-            set_aside["changed_sheets"] = changed_files(files, store["seen_sheets"]), ["file_name"]
-            files = files.join(store["seen_sheets"], "file_name", "left_anti")
+            seen = records_of(files, store["seen_sheets"])
+            set_aside["changed_sheets"] = changed_files(files, seen), ["file_name"]
+            files = files.join(seen, "file_name", "left_anti")
         sheets = read_sheets(files)
         tables = {
             "cleaned_sheets": cleaned_rows(sheets.rows, index).select(CLEANED_COLUMNS),
@@ -52,17 +40,15 @@ def clean_arriving_sheets(
         store.commit(append=tables, upsert=set_aside, marks=marks)
 
     records = ["seen_sheets", "changed_sheets"]
-    _follow_folder(store, inbox, "clean_sheets", clean, records, files_per_batch, every, settle)
+    Follower(store, inbox, "clean_sheets", clean, records).run(every)
 
 
 def load_arriving_orders(
     store: Store,
-    inbox: str,
+    inbox: Inbox,
     loader: OrderLoader,
     clock: Callable[[], datetime] = datetime.now,
-    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    settle: timedelta = SETTLE_TIME,
 ) -> None:
     """Load each arriving order file with ``loader``; ``clock`` dates those without a date."""
 
@@ -70,30 +56,4 @@ def load_arriving_orders(
         loader.load(files, clock(), marks=marks)
 
     records = ["order_sources", "rejected_files", "changed_files"]
-    _follow_folder(store, inbox, "load_orders", load, records, files_per_batch, every, settle)
-
-
-def _follow_folder(
-    store: Store,
-    inbox: str,
-    name: str,
-    handle: BatchHandler,
-    records: Sequence[str],
-    files_per_batch: int,
-    every: str | None,
-    settle: timedelta,
-) -> None:
-    """Catch up with the stream, then sweep up the settled files that none of ``records`` lists."""
-    spark, arriving = store.spark, stream_files(store.spark, inbox, files_per_batch)
-    pause = every and spark.sql(f"SELECT INTERVAL {literal(every)}").first()[0]
-    settled = f"TIMESTAMP(modified_at) <= now() - INTERVAL {settle.total_seconds():f} SECONDS"
-    while True:
-        start_stream(arriving, store, name, handle).awaitTermination()
-        tables = [store[table].select(FILE_FACTS) for table in records if table in store]
-        known = reduce(DataFrame.union, tables) if tables else None
-        left_over = read_listed(list_files(spark, inbox).where(settled), inbox, known)
-        if not tables or not left_over.isEmpty():
-            handle(left_over, {})
-        if not pause:
-            return
-        time.sleep(pause.total_seconds())
+    Follower(store, inbox, "load_orders", load, records).run(every)

@@ -1,5 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -50,6 +51,16 @@ def store(spark, awkward_dir) -> Store:
     return rehearsal(spark, awkward_dir)
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The test's folder under an address that Hadoop can resolve, and Python cannot."""
+    table = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(
+        f"fs.viewfs.mounttable.{table}.link./mounted", tmp_path.as_uri()
+    )
+    return f"viewfs://{table}/mounted"
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for the length of one test."""
