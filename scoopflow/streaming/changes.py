@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,16 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from scoopflow.functions.dates import hours_between
 from scoopflow.functions.sql import derive, literal, literals, summarize
 from scoopflow.model import INPUT_SCHEMAS
-from scoopflow.operators.balance import lookup_table
 from scoopflow.operators.ordered import previous_value
 from scoopflow.plans.lifecycle.changes import KINDS, judge_changes, order_effects
 from scoopflow.plans.people import read_people
+from scoopflow.sources.edits import editing
 from scoopflow.sources.store import Store
+from scoopflow.sources.tables import Layout, OrderIds
+from scoopflow.streaming.histories import with_histories
 from scoopflow.streaming.runner import start_stream
-from scoopflow.workspace import concurrently, measure
+from scoopflow.workspace import measure
 
 DELIVERY_HOURS = 72
-IDS_PER_PART = 2**20
 
 _ID_RANGE = {"lowest": "min(id_pedido)", "highest": "max(id_pedido)"}
 _IS_APPROVAL = "(kind = 'estado' AND estado <=> 'aprobado')"
@@ -46,17 +46,17 @@ def read_change_stream(spark: SparkSession, folder: str, files_per_batch: int =
 
 
 def track_order_status(
-    store: Store, changes: DataFrame, every: str | None = None
+    store: Store, changes: DataFrame, every: str | None = None, layout: Layout = Layout()
 ) -> StreamingQuery:
     """Keep ``current_status`` up to date for every order that has changes.
 
     A late change can reverse the verdicts on all that follow it, so each order in a batch is
     replayed from its stored state over its whole history.
     """
-    orders, deliveries, people = store["pedido"], store.read_or_empty("entrega"), read_people(store)
+    people = read_people(store)
 
-    def current_status(history: DataFrame, in_range: str) -> DataFrame:
-        known, received = orders.where(in_range), deliveries.where(in_range)
+    def current_status(history: DataFrame, ids: OrderIds) -> DataFrame:
+        known, received = store.of_orders("pedido", ids), store.of_orders("entrega", ids)
         effects = order_effects(judge_changes(history, known, received, people))
         return (
             effects.join(known, "id_pedido", "left_semi")
@@ -71,16 +71,18 @@ def track_order_status(
             )
         )
 
-    relevant = changes.where(f"kind IN ({literals(KINDS)})")
-    return _follow_orders(store, relevant, "current_status", current_status, every)
+    relevant = changes.where(f"kind IN ({literals(KINDS)})").drop("received_at")
+    return _follow_orders(store, relevant, "current_status", current_status, every, layout)
 
 
-def watch_approvals(store: Store, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def watch_approvals(
+    store: Store, changes: DataFrame, every: str | None = None, layout: Layout = Layout()
+) -> StreamingQuery:
     """Keep ``approval_waits``: every approval with the first delivery that follows it in time."""
     relevant = changes.where(f"kind = 'entrega' OR {_IS_APPROVAL}")
     relevant = relevant.select("seq", "id_pedido", "kind", "changed_at")
     return _follow_orders(
-        store, relevant, "approval_waits", lambda history, _: _approval_waits(history), every
+        store, relevant, "approval_waits", lambda history, _: _approval_waits(history), every, layout
     )
 
 
@@ -124,43 +126,34 @@ def _follow_orders(
     store: Store,
     changes: DataFrame,
     table: str,
-    recompute: Callable[[DataFrame, str], DataFrame],
+    recompute: Callable[[DataFrame, OrderIds], DataFrame],
     every: str | None,
+    layout: Layout,
 ) -> StreamingQuery:
-    """Log each batch, and store what ``recompute`` makes of the history of the orders in it.
+    """Replace the rows of each batch's orders by what ``recompute`` makes of their histories.
 
-    The table and the log are kept in parts by range of order id, and a batch rewrites only the
-    parts that it touches. ``recompute`` also gets the batch's range of ids as a condition. Ids
-    grow with time, so Parquet statistics then skip the old part of the order tables.
+    Histories come from the stream's state. The few that are too long for it come from a log, which
+    is only ever appended to. A new table gets ``layout``, and since ids grow with time, a batch
+    rewrites only its last few partitions.
     """
-    log, changes = f"{table}_log", changes.where("id_pedido IS NOT NULL")
+    log, changes = f"{table}_long_histories", changes.where("id_pedido IS NOT NULL")
     if table not in store:
-        store.commit(create={table: _SCHEMAS[table], log: changes.schema.toDDL()})
-    part = f"id_pedido DIV {IDS_PER_PART}"
+        result = store.new_table(table, _SCHEMAS[table], layout)
+        store.commit(create={log: changes.schema.toDDL()}, attach={table: result})
 
     def update(batch: DataFrame, marks: Mapping[str, int]) -> None:
-        batch, ids = measure(batch, **_ID_RANGE)
-        parts = [number for (number,) in batch.selectExpr(part).distinct().collect()]
-        touched = batch.select("id_pedido").distinct()
-        logged = store.read_parts(log, parts)
-        history = logged.join(lookup_table(touched), "id_pedido", "left_semi").unionByName(batch)
-        others = store.read_parts(table, parts).join(touched, "id_pedido", "left_anti")
-        contents = {
-            log: logged.unionByName(batch),
-            table: others.unionByName(recompute(history, _in_range(ids))).to(others.schema),
-        }
-        writes = (
-            partial(store.write_parts, name, _by_part(rows, part), part, superseded=parts)
-            for name, rows in contents.items()
-        )
-        store.commit(attach=dict(zip(contents, concurrently(store.spark, *writes))), marks=marks)
-
-    return start_stream(changes, store, table, update, every)
-
-
-def _by_part(rows: DataFrame, part: str) -> DataFrame:
-    """Bring each part's rows together, splitting large parts, so that it gets few files."""
-    return derive(rows, part=part).hint("rebalance", "part").drop("part")
+        batch, found = measure(batch, n_long="count_if(is_long)")
+        history, ids = batch.drop("is_long"), OrderIds(batch)
+        with editing(store) as draft:
+            if found["n_long"]:
+                overflow = batch.where("is_long").drop("is_long")
+                history = history.unionByName(store.of_orders(log, OrderIds(overflow)))
+                draft.insert(log, overflow)
+            draft.delete([table], "id_pedido", ids.keys)
+            draft.insert(table, recompute(history, ids))
+            draft.marks.update(marks)
+
+    return start_stream(with_histories(changes), store, table, update, every)
 
 
 def _in_range(ids: Mapping[str, int | None]) -> str:

@@ -1,20 +1,30 @@
 """Streams give the batch results, whatever the arrival order, and survive a repeated batch."""
 
+import random
+from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from scoopflow.model import INPUT_SCHEMAS
 from scoopflow.plans.loading.orders import OrderLoader, loaded_orders
 from scoopflow.plans.sheets.stored import catalog_index
+from scoopflow.sources.files import FILE_FACTS, Listing, with_file_facts
 from scoopflow.sources.store import Store
-from scoopflow.streaming import changes
+from scoopflow.sources.tables import Layout
+from scoopflow.streaming import changes, histories, inbox
 from scoopflow.streaming.files import clean_arriving_sheets, load_arriving_orders
+from scoopflow.streaming.inbox import Inbox
+from scoopflow.streaming.runner import start_stream
 from tests import awkward
 from tests.plain import Answers
-from tests.plain.values import NOW
-from tests.support import assert_same_rows, final_plan, rows_of, unpack
+from tests.plain.values import NOW, grouped
+from tests.support import arrow_table, assert_same_rows, final_plan, rows_of, unpack, write_tables
+
+AT_ONCE = timedelta(0)
 
 
 class CrashingStore(Store):
@@ -46,20 +56,23 @@ def test_sheets_are_cleaned_once(store, awkward_dir, tmp_path):
     final = run_with_a_crash(
         store,
         halves(awkward.SHEETS, tmp_path),
-        lambda s: clean_arriving_sheets(s, str(tmp_path), index, settle=timedelta(0)),
+        lambda s: clean_arriving_sheets(s, Inbox(str(tmp_path), settle=AT_ONCE), index),
     )
     assert_same_rows(final["cleaned_sheets"], answers.clean_sheets())
     failed = [(name, status) for name, *_, status in answers.sheet_formats() if status != "ok"]
     assert_same_rows(final["rejected_sheets"].drop("modified_at"), failed)
 
 
-def test_orders_are_loaded_once(store, awkward_dir, tmp_path):
+@pytest.mark.parametrize("archived", [False, True])
+def test_orders_are_loaded_once(store, awkward_dir, tmp_path, archived):
+    watched = Inbox(f"{tmp_path}/in", f"{tmp_path}/archive" if archived else None, AT_ONCE)
+
     def run(target):
         loader = OrderLoader(target, target["name_lists"])
-        load_arriving_orders(target, str(tmp_path), loader, lambda: NOW, settle=timedelta(0))
+        load_arriving_orders(target, watched, loader, lambda: NOW)
 
-    answers = Answers(awkward_dir)
-    stored = loaded_orders(run_with_a_crash(store, halves(awkward.ORDER_FILES, tmp_path), run))
+    answers, arrive = Answers(awkward_dir), halves(awkward.ORDER_FILES, tmp_path / "in")
+    stored = loaded_orders(run_with_a_crash(store, arrive, run))
     assert_same_rows(
         stored.select("file_name", "id_suc", "dni_empleado", "fecha_emision", "n_lines", "units"),
         [(o.file_name, o.id_suc, o.issuer, o.issued, *o.size) for o in answers.loaded],
@@ -70,27 +83,104 @@ def test_orders_are_loaded_once(store, awkward_dir, tmp_path):
 def test_uploads_in_progress_are_waited_for_and_later_edits_reported(store, tmp_path):
     order, loader = awkward.ORDER_FILES["zzport_1.csv"], OrderLoader(store, store["name_lists"])
     unpack({"zzport_a.csv": order, "_zzport_b.csv": order, "zzport_c.csv": ""}, tmp_path)
-    load_arriving_orders(store, str(tmp_path), loader)
+    load_arriving_orders(store, Inbox(str(tmp_path)), loader)
     assert store["order_sources"].count() == 1
 
     (tmp_path / "_zzport_b.csv").rename(tmp_path / "zzport_b.csv")
     unpack({"zzport_a.csv": order + "\n", "zzport_c.csv": order}, tmp_path)
-    load_arriving_orders(store, str(tmp_path), loader, settle=timedelta(0))
+    load_arriving_orders(store, Inbox(str(tmp_path), settle=AT_ONCE), loader)
     stored = loaded_orders(store).select("file_name", "n_lines")
     assert_same_rows(stored, [(f"zzport_{letter}.csv", 2) for letter in "abc"])
     assert rows_of(store["changed_files"].select("file_name")) == [("zzport_a.csv",)]
 
 
-def test_many_batches_leave_one_folder_per_range_of_orders(
-    spark, store, awkward_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(changes, "IDS_PER_PART", 100)
+def test_an_archive_keeps_the_inbox_small_and_loses_no_file(spark, tmp_path, mounted, monkeypatch):
+    store, listed, sent = Store(spark, str(tmp_path / "store")), [], []
+
+    def note(files, marks):
+        taken = with_file_facts(files).selectExpr(*FILE_FACTS, "STRING(content)")
+        store.commit(append={"taken": taken}, marks=marks)
+
+    def watched_listing(spark, folder):
+        listing = Listing(spark, folder)
+        listed.extend(row.file_name for row in listing.files.collect())
+        return listing
+
+    def cycle(files, settle=AT_ONCE):
+        unpack(files, tmp_path / "in")
+        sent.extend(files.items())
+        listed.clear()
+        watched = Inbox(f"{mounted}/in", f"{mounted}/archive", settle)
+        inbox.Follower(store, watched, "notes", note, ["taken"]).run()
+
+    monkeypatch.setattr(inbox, "Listing", watched_listing)
+    cycle({"a.csv": "1", "_hidden.csv": "2", "slow.csv": "", "void.csv": ""}, timedelta(hours=1))
+    unpack({"deep.csv": "not ours"}, tmp_path / "in" / "below")
+    cycle({"b.csv": "3"}, timedelta(hours=1))
+    # The upload goes on through its open file, which has been archived meanwhile.
+    next(tmp_path.glob("archive/**/slow.csv")).write_text("late")
+    sent[2] = "slow.csv", "late"
+    cycle({"c.csv": "4", "a.csv": "corrected"})
+    cycle({"d.csv": "5"})
+
+    assert set(listed) <= {"c.csv", "d.csv"}
+    assert_same_rows(store["taken"].select("file_name", "content"), sent)
+    assert {path.name for path in tmp_path.glob("in/**/*.csv")} <= {"d.csv", "deep.csv"}
+    kept = [*tmp_path.glob("archive/**/*.csv"), *tmp_path.glob("in/*.csv")]
+    assert_same_rows([(path.name, path.read_text()) for path in kept], sent)
+
+
+def test_twenty_batches_with_a_hot_order_append_each_change_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(histories, "STATE_CHANGES", 6)
+    chance, tables = random.Random(0), awkward.tables()
+    given = arrow_table(tables["order_changes"], INPUT_SCHEMAS["order_changes"]).to_pylist()
+    distinct = {row["seq"]: row for row in given}
+    arrivals = chance.sample(list(distinct.values()), len(distinct))
+    hot = Counter(row["id_pedido"] for row in arrivals).most_common(1)[0][0]
+    for row in arrivals[::3]:
+        row["id_pedido"] = hot
+    folder = write_tables(tmp_path / "data", tables | {"order_changes": arrivals})
+    everything = pq.read_table(f"{folder}/order_changes.parquet")
+    store, seen = Store(spark, str(tmp_path / "store")), []
+
+    def note(batch, marks):
+        seen.append(rows_of(batch.select("id_pedido", "seq", "is_long")))
+        store.commit(marks=marks)
+
+    for n in range(20):
+        pq.write_table(everything[n::20], f"{unpack({}, tmp_path / 'in')}/{n}.parquet")
+        if n in (7, 19):
+            arriving = changes.read_change_stream(spark, f"{tmp_path}/in", files_per_batch=1)
+            remembered = histories.with_histories(arriving.dropna(subset="id_pedido"))
+            query = start_stream(remembered, store, "notes", note)
+            query.awaitTermination()
+    assert len(seen) == 20 and "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
+
+    latest, logged = {}, grouped([row for rows in seen for row in rows if row[2]], itemgetter(0))
+    for rows in seen:
+        latest |= grouped([row for row in rows if not row[2]], itemgetter(0))
+    assert hot in logged and max(map(len, latest.values())) <= 6
+    assert_same_rows(
+        [row[:2] for rows in (latest | logged).values() for row in rows],
+        [(row["id_pedido"], row["seq"]) for row in arrivals if row["id_pedido"] is not None],
+    )
+
+    tracked = Store(spark, folder).fork()
+    arriving = changes.read_change_stream(spark, f"{tmp_path}/in", files_per_batch=7)
+    changes.track_order_status(tracked, arriving).awaitTermination()
+    assert_same_rows(tracked["current_status"], Answers(folder).stream_order_lifecycle())
+    log = Path(tracked.root.removeprefix("file:")) / "current_status_long_histories"
+    written = pq.read_table(log)["seq"].to_pylist()
+    assert len(written) == len(set(written)) >= len(arrivals) // 4
+
+
+def test_many_batches_leave_one_folder_per_range_of_orders(spark, store, awkward_dir, tmp_path):
     by_order = pq.read_table(Path(awkward_dir) / "order_changes.parquet").sort_by("id_pedido")
     for n in range(6):
         third = by_order.slice(n % 3 * (len(by_order) // 3 + 1), len(by_order) // 3 + 1)
         pq.write_table(third[n // 3 :: 2], tmp_path / f"{n}.parquet")
     arriving = changes.read_change_stream(spark, str(tmp_path), files_per_batch=1)
-    changes.track_order_status(store, arriving).awaitTermination()
+    changes.track_order_status(store, arriving, layout=Layout(range_ids=100)).awaitTermination()
 
     status = store["current_status"]
     assert_same_rows(status, Answers(awkward_dir).stream_order_lifecycle())
