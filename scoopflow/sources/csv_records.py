@@ -1,17 +1,28 @@
 """Reading a large headered CSV file with many tasks, although quoted cells may span lines.
 
-Spark gives such a file to a single task, since a split may begin inside a quote. Here each line
-works out how it would end from either state, and running values over the lines, which are
-computed range by range, tell where records really begin.
+Spark gives such a file to a single task, since a split may begin inside a quote. Here a first pass
+sums up each split for both cases: whether it ends inside a quote, and how many records begin in it.
+Chaining these summaries tells every split its true start and its first record's number. A second
+pass then joins lines into numbered records where they lie, and only the few records that cross
+from one split or batch into the next are shuffled.
 """
 
+import re
+from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import groupby, pairwise
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from scoopflow.functions.sql import fits, literal, summarize
-from scoopflow.operators.ordered import previous_value, running_total
-from scoopflow.workspace import materialize
+from scoopflow.functions.sql import derive, fits, literal, summarize
+from scoopflow.session import session_with
+from scoopflow.sources.paths import Location
+from scoopflow.workspace import save_table
 
 DIALECT = {
     "header": "true",
@@ -19,59 +30,146 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Columns that order the records as they stand in the files.
-PLACE = ["_file", "_split", "_line"]
+POSITION = "_position"
 
 # With a null marker that no file uses, an empty cell is null and a quoted empty cell is empty text.
-_READ_OPTIONS = {**DIALECT, "nullValue": "\ufffe", "enforceSchema": "false"}
-_PLACES = (
-    "_metadata.file_path AS _file",
-    "_metadata.file_block_start AS _split",
-    "monotonically_increasing_id() AS _line",
-)
+_READ_OPTIONS = {**DIALECT, "nullValue": "￾", "enforceSchema": "false"}
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = f'(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}'
+_HEADER_WITH_LONE_RETURN = re.compile(rb'(?:"[^"\0]*+"|[^"\r\n\0])*+\r(?!\n)')
+_HEADER_BYTES = 2**20
+
+_SUMMARIES = """file STRING, start BIGINT, size BIGINT,
+    ends_inside ARRAY<INT>, n_records ARRAY<BIGINT>, opens BOOLEAN"""
+_RECORDS = "file STRING, number BIGINT, position BIGINT, turn ARRAY<BIGINT>, record STRING"
+
+Split = tuple[str, int, int]
+# Whether a split begins inside a quote, and the records before it in its file and in earlier ones.
+Progress = tuple[int, int, int]
+
+
+class CsvFile:
+    """A file, or a folder of files with one header, whose ``columns`` are as written there."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._schema = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=True).schema
+        self.columns: list[str] = self._schema.names
+
+    def records(self, numbered: bool = False) -> DataFrame:
+        """The records that are not blank; if ``numbered``, with their ``POSITION`` from 1."""
+        lines, line_end = self._lines()
+        summaries = sorted(lines.drop("value").mapInArrow(_summarize, _SUMMARIES).collect())
+        if not numbered and not any(summary.opens for summary in summaries):
+            return self._spark.read.options(**_READ_OPTIONS).csv(self._path, self._schema)
+
+        starts = self._spark.sparkContext.broadcast(_chain(summaries))
+        join = partial(_join_lines, line_end=line_end)
+        pieces = save_table(lines.mapInArrow(lambda batches: join(batches, starts.value), _RECORDS))
+        parts = "sort_array(collect_list(struct(turn, record))).record"
+        crossing = summarize(
+            pieces.where("turn IS NOT NULL").groupBy("file", "number", "position"),
+            record=f"array_join({parts}, {literal(line_end)})",
+        )
+        whole = pieces.where("turn IS NULL").drop("turn").union(crossing)
+        parsed = derive(whole, record=r"regexp_replace(record, '\r\\z', '')").withColumn(
+            "cells", F.from_csv("record", self._schema.toDDL(), _READ_OPTIONS)
+        )
+        several = len({summary.file for summary in summaries}) > 1
+        if several and parsed.where("number = 1").select("cells").distinct().count() > 1:
+            raise ValueError(f"the files in {self._path} have different headers")
+        records = parsed.where("number > 1").selectExpr("cells.*", f"position AS {POSITION}")
+        return records if numbered else records.drop(POSITION)
+
+    def _lines(self) -> tuple[DataFrame, str]:
+        """Each line with its split, and whether it ``opens`` a quote or ``stays`` inside one."""
+        # Both passes must see the same splits, even if the cluster grows between them.
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        reader = session_with(self._spark, {"spark.sql.files.minPartitionNum": cores}).read
+        files = reader.text(self._path).inputFiles()
+        head = Location(self._spark, unquote(min(files))).read_start(_HEADER_BYTES)
+        line_end = "\r" if _HEADER_WITH_LONE_RETURN.match(head) else "\n"
+        has_quote = "contains(value, chr(34))"
+        lines = reader.text(self._path, lineSep=line_end).selectExpr(
+            "value",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS start",
+            "_metadata.file_block_length AS size",
+            f"{has_quote} AND {fits('value', _ENDS_IN_QUOTES)} AS opens",
+            f"NOT {has_quote} OR {fits('(chr(34) || value)', _ENDS_IN_QUOTES)} AS stays",
+            f"{fits('value', r'[\x00-\x20]*+')} AS blank",
+        )
+        return self._spark.createDataFrame([], lines.schema).limit(0).union(lines), line_end
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, runs in groupby(_runs(batches), lambda run: run[0]):
+        ends_inside, n_records, opens = [0, 1], [0, 0], False
+        for _, lines in runs:
+            opens = opens or lines["opens"].true_count > 0
+            for entry in (0, 1):
+                inside, begins = _follow(lines, ends_inside[entry])
+                ends_inside[entry], n_records[entry] = inside[-1], n_records[entry] + begins.sum()
+        values = [*split, np.array(ends_inside, np.int32), n_records, opens]
+        names = ["file", "start", "size", "ends_inside", "n_records", "opens"]
+        yield pa.record_batch([[value] for value in values], names)
+
+
+def _chain(summaries: list[tuple]) -> dict[Split, Progress]:
+    """A prefix scan over the sorted summaries, of which there are as many as the scan has tasks."""
+    starts, n_earlier = {}, 0
+    for _, of_file in groupby(summaries, lambda summary: summary[0]):
+        inside = n_in_file = 0
+        for *split, ends_inside, n_records, _ in of_file:
+            starts[tuple(split)] = (inside, n_in_file, n_earlier)
+            inside, n_in_file = ends_inside[inside], n_in_file + n_records[inside]
+        n_earlier += max(n_in_file - 1, 0)
+    return starts
+
+
+def _join_lines(
+    batches: Iterator[pa.RecordBatch], starts: Mapping[Split, Progress], line_end: str
+) -> Iterator[pa.RecordBatch]:
+    """A row per record, or for a part of one with its ``turn`` among the parts."""
+    for split, runs in groupby(_runs(batches), lambda run: run[0]):
+        entry, n_in_file, n_earlier = starts[split]
+        for turn, (_, lines) in enumerate(runs):
+            inside, begins = _follow(lines, entry)
+            used = (inside[:-1] == 1) | begins
+            numbers, firsts = np.unique((n_in_file + begins.cumsum())[used], return_index=True)
+            offsets = np.append(firsts, used.sum()).astype(np.int32)
+            grouped = pa.ListArray.from_arrays(offsets, lines["value"].filter(used))
+            is_part = inside[:-1][used][firsts] | inside[1:][used][offsets[1:] - 1]
+            columns = {
+                "file": pa.repeat(split[0], len(numbers)),
+                "number": numbers,
+                "position": n_earlier + numbers - 1,
+                "turn": pa.array([None, [split[1], turn]]).take(is_part),
+                "record": pc.binary_join(grouped, line_end),
+            }
+            yield pa.record_batch(columns)
+            entry, n_in_file = inside[-1], n_in_file + begins.sum()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Split, pa.RecordBatch]]:
+    """The batches, cut wherever another split begins."""
+    for batch in batches:
+        files = batch["file"].dictionary_encode().indices
+        cuts = np.flatnonzero(np.diff(files) | np.diff(batch["start"])) + 1
+        for start, stop in pairwise([0, *cuts, len(batch)]):
+            split = (batch[name][start].as_py() for name in ("file", "start", "size"))
+            yield tuple(split), batch[start:stop]
+
 
+def _follow(lines: pa.RecordBatch, entry: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line, and then the end, is inside a quote; and which lines begin a record.
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a file, or of a folder of files with one header, with their ``PLACE``."""
-    reader = spark.read.options(**_READ_OPTIONS)
-    schema = reader.csv(path, multiLine=True).schema
-    if spark.read.text(path).where(fits("value", _ENDS_IN_QUOTES)).count():
-        return _parse(_join_lines(spark, path), schema, path)
-    return reader.csv(path, schema, multiLine=False).selectExpr("*", *_PLACES)
-
-
-def _join_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` as written, numbered from 1 within its ``_file``."""
-    at_line_feeds = spark.read.text(path, lineSep="\n").groupBy("_metadata.file_path").count()
-    line_end = "\r" if at_line_feeds.where("count > 1").isEmpty() else "\n"
-    lines = spark.read.text(path, lineSep=line_end).selectExpr(
-        "value",
-        *_PLACES,
-        f"INT({fits('value', _ENDS_IN_QUOTES)}) AS from_outside",
-        f"INT({fits('(chr(34) || value)', _ENDS_IN_QUOTES)}) AS from_inside",
-    )
-    # A line keeps the state, flips it, or sets it whatever it was. So the state before a line is
-    # that of the last setting line, flipped as often as it has been since.
-    keys, order, flips = PLACE[:1], PLACE[1:], "INT(from_outside > from_inside)"
-    lines = running_total(materialize(lines), keys, order, flips, "n_flips")
-    setting = "IF(from_outside = from_inside, from_outside + n_flips, NULL)"
-    lines = previous_value(materialize(lines), keys, order, setting, "last_set")
-    begins = f"1 - (coalesce(last_set, 0) + n_flips - {flips}) % 2"
-    lines = running_total(materialize(lines), keys, order, begins, "number")
-    parts = "sort_array(collect_list(struct(_split, _line, value))).value"
-    record = rf"regexp_replace(array_join({parts}, {literal(line_end)}), '\r\\z', '')"
-    return materialize(summarize(lines.groupBy("_file", "number"), record=record))
-
-
-def _parse(records: DataFrame, schema: StructType, path: str) -> DataFrame:
-    parsed = records.where("record <> ''").withColumn(
-        "cells", F.from_csv("record", schema.toDDL(), _READ_OPTIONS)
-    )
-    by_file = parsed.groupBy("_file")
-    headers = summarize(by_file, number="min(number)", cells="min_by(cells, number)")
-    if headers.select("cells").distinct().count() > 1:
-        raise ValueError(f"the files in {path} have different headers")
-    rows = parsed.join(headers, ["_file", "number"], "left_anti")
-    return rows.selectExpr("cells.*", "_file", "0L AS _split", "number AS _line")
+    A line keeps that state, flips it, or sets it whatever it was. So the state after a line is that
+    of the last setting line, flipped as often as it has been since.
+    """
+    opens, stays, blank = (np.asarray(lines[name]) for name in ("opens", "stays", "blank"))
+    n_flips = np.cumsum(opens & ~stays)
+    last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(opens)), -1))
+    origin = np.where(last_set < 0, entry, opens[last_set] + n_flips[last_set])
+    inside = np.append(entry, (origin + n_flips) % 2)
+    return inside, (inside[:-1] == 0) & ~blank

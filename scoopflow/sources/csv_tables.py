@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoopflow.functions.sql import literal
 from scoopflow.functions.text import trimmed
 from scoopflow.model import INPUT_SCHEMAS, column_types
-from scoopflow.operators.ordered import number_rows
-from scoopflow.sources.csv_records import DIALECT, PLACE, read_records
-from scoopflow.workspace import materialize
+from scoopflow.sources.csv_records import DIALECT, POSITION, CsvFile
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +52,7 @@ def read_table(
     Any other missing column is an error unless ``optional``. A value that is not of its declared
     type becomes null.
     """
-    raw = read_records(spark, str(path))
+    raw = CsvFile(spark, str(path))
     headers = [name.strip() for name in raw.columns]
     sources = {
         (synonyms or {}).get(name, name): "`{}`".format(column.replace("`", "``"))
@@ -70,9 +68,8 @@ def read_table(
         return f"try_cast({value} AS {types[name]}) AS {name}"
 
     if position in sources:
-        return raw.selectExpr(*map(typed, types))
-    rows = materialize(raw.selectExpr(*map(typed, others), *PLACE))
-    return number_rows(rows, PLACE, position).select(*types)
+        return raw.records().selectExpr(*map(typed, types))
+    return raw.records(numbered=True).selectExpr(f"{POSITION} AS {position}", *map(typed, others))
 
 
 def write_table(rows: DataFrame, folder: str) -> None:

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from scoopflow.plans.maintenance.storage import compact
 from scoopflow.sources import csv_tables
 from scoopflow.sources.files import read_files, write_files
 from scoopflow.sources.store import Store
 from scoopflow.workspace import scratch_path, shared_folder
-from tests.support import assert_same_rows, frame, rows_of, unpack
+from tests.support import assert_same_rows, final_plan, frame, rows_of, unpack
 
 
 def pairs(spark, *rows):
@@ -25,7 +26,7 @@ def test_commits_append_replace_and_upsert(spark, tmp_path):
         store.commit(
             append={"a": rows}, replace={"r": rows}, upsert={"u": (rows, ["key"])}, marks={"n": n}
         )
-    store.compact("u")
+    compact(store, "u")
     store.commit(upsert={"u": (pairs(spark, (1, "changed")), ["key"])})
 
     reopened = Store(spark, str(tmp_path))
@@ -90,14 +91,28 @@ def test_a_folder_is_read_whole_without_its_subfolders(spark, tmp_path):
         "_under.csv": b"2",
         ".dot.csv": b"3",
         "b [1] 5%.csv": b"4",
+        "ñ+%2F at 10:30.csv": b"8",
+        "ñ+%2F #?.csv": b"9",
+        "_empty ñ+%20.csv": b"",
+        "empty ñ+%20.csv": b"",
     }
     folder = Path(unpack(wanted | {"other.CSV": b"5", "notes.txt": b"6"}, tmp_path / "in [x]"))
     for name in ("archive", "year=2024", "folder.csv"):
         unpack({"old.csv": b"7"}, folder / name)
     assert dict(rows_of(read_files(spark, str(folder)).select("file_name", "content"))) == wanted
-    assert rows_of(
-        read_files(spark, str(folder / "a.csv")).select("file_name", "content")
-    ) == [("a.csv", b"1")]
+    for name in ("a.csv", "_under.csv", "empty.csv"):
+        alone = read_files(spark, str(folder / name)).select("file_name", "content")
+        assert rows_of(alone) == [(name, wanted[name])]
+
+
+def test_files_on_a_path_that_only_spark_can_open(spark, mounted):
+    files = {"a.csv": "old\n", "_b.csv": "ñ\r\n\n", "c.csv": "3\n"}
+    for written in (files, {"a.csv": "new\n"}):
+        rows = frame(spark, [(name, None, text) for name, text in written.items()], "order_files")
+        assert write_files(rows, f"{mounted}/out") == len(written)
+    read = read_files(spark, f"{mounted}/out").selectExpr("file_name", "STRING(content)")
+    assert dict(rows_of(read)) == files | written
+    assert "binaryFile" in (plan := final_plan(read)) and "Python" not in plan
 
 
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
@@ -130,6 +145,22 @@ def test_a_csv_file_is_read_in_splits(spark, tmp_path, configure, as_if_large, i
     )
 
 
+def test_quoted_line_ends_cost_two_reads_and_one_write(spark, tmp_path, configure, saved_plans):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    long = "\n\nline, with a comma" * 100
+    unpack({"1.csv": f'a\nx\n"{long}"\n \ny', "2.csv": "a\n", "3.csv": 'a\n"z\n"\n'}, tmp_path)
+    table = csv_tables.read_table(spark, tmp_path, "n BIGINT, a STRING")
+    assert_same_rows(table, enumerate(["x", long, "y", "z\n"], 1))
+    (second_pass,) = saved_plans
+    assert second_pass.count("FileScan text") == 1 and "Exchange" not in second_pass
+    assert "FileScan text" not in final_plan(table)
+
+    unpack({"4.csv": "b\n1\n"}, tmp_path)
+    with pytest.raises(ValueError, match="different headers|lacks the required"):
+        csv_tables.read_table(spark, tmp_path, "n BIGINT, a STRING")
+
+
 def test_a_catalog_file_is_read_by_header_and_numbered_by_line(spark, tmp_path):
     unpack(
         {
