@@ -4,10 +4,12 @@ import csv
 import io
 import re
 from collections import Counter
+from datetime import datetime
 from functools import cached_property
 from itertools import count
 from types import SimpleNamespace as Record
 
+from tests.plain.changes import STATUSES
 from tests.plain.sheets import SheetAnswers
 from tests.plain.values import (
     DECIMAL,
@@ -339,7 +341,9 @@ class LoadAnswers(SheetAnswers):
             for id_producto, units in o.lines.items():
                 yield o.sheet, id_producto, o.id_pedido, o.id_suc, o.issued, units
 
-    def rebuild_store(self):
+    @cached_property
+    def rebuilt(self) -> "LoadAnswers":
+        """The same inputs with only the branches and people that load, and no orders."""
         fresh, addresses = type(self)(self.folder), {}
         for b in sorted(self.sucursal, key=lambda branch: branch.id_suc):
             required = b.nombre, b.calle, b.localidad, b.cp
@@ -348,6 +352,112 @@ class LoadAnswers(SheetAnswers):
                 addresses.setdefault(address if b.numero else b.id_suc, b)
         fresh.sucursal, fresh.usuario, fresh.pedido = list(addresses.values()), [], []
         fresh.usuario = fresh.merged_roster[1]
+        return fresh
+
+    def in_two_runs(self) -> list[tuple[int, int, Record]]:
+        """Each loaded order's id and run, if the files from November 2025 on come later."""
+        runs = [(1 + (o.modified_at >= datetime(2025, 11, 1)), o) for o in self.loaded]
+        ids = [order.id_pedido for order in self.loaded]
+        return [(n, *run) for n, run in zip(ids, sorted(runs, key=lambda run: run[0]))]
+
+    def recover_quarantined_items(self):
+        for id_pedido, _, order in self.in_two_runs():
+            lines = dict(order.lines)
+            for row in order.rows:
+                if row.units is None:
+                    yield *row.at, id_pedido, "bad_quantity", None, None
+                elif row.units > 0 and not self.products_named(row):
+                    product, *more = self.products_named(row, token_of, token_of) or [None]
+                    if product is None or more:
+                        yield *row.at, id_pedido, "ambiguous" if more else "unmatched", None, None
+                        continue
+                    outcome = "already_listed" if product in lines else "recovered"
+                    yield *row.at, id_pedido, outcome, product, lines.setdefault(product, row.units)
+
+    def merge_staged_orders_in_database(self):
+        for id_pedido, run_no, o in self.rebuilt.in_two_runs():
+            for product, units in (o.lines or {None: None}).items():
+                yield o.file_name, product, run_no, id_pedido, o.id_suc, o.issuer, o.issued, units
+
+    def publish_master_data_to_database(self):
+        def row(table: str, key: object, *values: object) -> tuple:
+            return table, str(key), *values, *[None] * (8 - len(values))
+
+        for table, ids in self.name_ids.items():
+            yield from (row(table, key, name) for name, key in ids.items())
+        inserted = (p for p in self.judged_products if p.outcome == "inserted")
+        yield from (row("producto", p.id_producto, *p.name) for p in inserted)
+        yield from (row("sucursal", b.id_suc, b.nombre) for b in self.rebuilt.sucursal)
+        for p in self.rebuilt.usuario:
+            yield row("usuario", p.dni, p.nombre, None, None, p.id_suc, p.mail, p.born, p.activo)
+            for role in (role for role in ROLES if getattr(p, f"es_{role}")):
+                yield row(role, p.dni, *[None] * 7, p.es_encargado if role == "empleado" else None)
+
+    @cached_property
+    def imported(self) -> "LoadAnswers":
+        """The same inputs with only the orders, lines and deliveries that pass every constraint."""
+        staff = {r: {p.dni for p in self.usuario if getattr(p, f"es_{r}")} for r in ROLES}
+        branches = {branch.id_suc for branch in self.sucursal}
+        products = {product.id_producto for product in self.product_catalog} - {None}
+        sound = type(self)(self.folder)
+        sound.pedido = [
+            o
+            for o in self.pedido
+            if o.estado in STATUSES and o.fecha_emision and o.id_suc in branches
+            if o.dni_empleado in staff["empleado"]
+            if o.dni_admin is None or o.dni_admin in staff["administrador"]
+        ]
+        sound.lines = {order.id_pedido: {} for order in sound.pedido}
+        for line in sorted(self.contiene, key=lambda line: line.cantidad or 0):
+            if line.id_pedido in sound.lines and line.id_producto in products:
+                if (line.cantidad or 0) > 0:
+                    sound.lines[line.id_pedido][line.id_producto] = line.cantidad
+        sound.entrega = [
+            e
+            for e in self.entrega
+            if e.id_pedido in sound.lines and e.fecha_recepcion
+            if e.dni_proveedor in staff["proveedor"] and e.dni_empleado in staff["empleado"]
+        ]
+        return sound
+
+    def append_order_history(self):
+        sound, delivered = self.imported, {e.id_pedido for e in self.imported.entrega}
+        early = {o.id_pedido for o in sound.pedido if o.fecha_emision < datetime(2025, 7, 1)}
+        from_files = dict(enumerate(self.loaded, max(early, default=0) + 1))
+        for key, o in from_files.items():
+            yield key, 2, o.file_name, "emitido", o.id_suc, *o.size, False, key in sound.lines
+        for key, o in ((o.id_pedido, o) for o in sound.pedido if o.id_pedido not in from_files):
+            size = len(sound.lines[key]), sum(sound.lines[key].values())
+            run_no = 1 if key in early else 3
+            yield key, run_no, None, o.estado, o.id_suc, *size, key in delivered, False
+
+    def query_store_with_sql(self):
+        sound, branches = self.imported, {branch.id_suc: branch.nombre for branch in self.sucursal}
+        kinds = {
+            p.id_producto: (p.categoria, p.familia if p.id_familia else "")
+            for p in self.judged_products
+            if p.outcome == "inserted"
+        }
+        for stage, applied in (1, ()), (2, ("estado", "entrega")):
+            lines = [
+                ((o.id_suc, o.estado, *kinds.get(product, ("", ""))), o, units)
+                for o in sound.replayed(*applied)[0]
+                for product, units in sound.lines[o.id_pedido].items()
+            ]
+            for key, group in grouped(lines, lambda line: line[0]).items():
+                orders = {order.id_pedido: order for _, order, _ in group}.values()
+                people = {
+                    "es_encargado": {order.dni_empleado for order in orders},
+                    "es_administrador": {order.dni_admin for order in orders},
+                    "es_proveedor": {order.delivery[0] for order in orders} - {PLACEHOLDER},
+                }
+                counts = [sum(sound.holds(d, "activo", f) for d in people[f]) for f in people]
+                sizes = sum(line[2] for line in group), len(orders)
+                n_deliveries = sum(order.delivery[2] is not None for order in orders)
+                yield stage, *key, branches[key[0]], *sizes, n_deliveries, *counts
+
+    def rebuild_store(self):
+        fresh = self.rebuilt
         sizes = Counter(
             {role: sum(getattr(p, f"es_{role}") for p in fresh.usuario) for role in ROLES}
         )
@@ -376,5 +486,6 @@ class LoadAnswers(SheetAnswers):
             return None
         person = Record(dni=line.dni, mail=line.mail, id_suc=int(branch.removesuffix(".0")))
         person.activo, person.es_encargado = line.activo.lower() == "true", None
+        person.nombre, person.born = line.nombre, born and time_of(born, "%Y-%m-%d").date()
         vars(person).update({f"es_{role}": False for role in ROLES})
         return person
