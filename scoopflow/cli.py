@@ -8,17 +8,20 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopflow.model import INPUT_SCHEMAS
+from scoopflow.model import INPUT_SCHEMAS, STORE_SCHEMAS
 from scoopflow.plans.analytics.documents import order_documents, write_documents
 from scoopflow.plans.lifecycle.backfill import backfill
 from scoopflow.plans.lifecycle.changes import apply_changes
 from scoopflow.plans.lifecycle.corrections import apply_corrections
+from scoopflow.plans.loading.database_orders import merge_order_files
 from scoopflow.plans.loading.history import HISTORY_TABLES, check_history, import_history
+from scoopflow.plans.loading.named_database import open_to_sql
 from scoopflow.plans.loading.orders import MODES, OrderLoader
-from scoopflow.plans.loading.publishing import publish_orders
+from scoopflow.plans.loading.publishing import publish_master_data, publish_orders
 from scoopflow.plans.loading.rebuild import REBUILD_MODES, Inputs, rebuild
+from scoopflow.plans.loading.recovery import recover_items
 from scoopflow.plans.loading.sample_roster import invent_roster, write_roster
-from scoopflow.plans.maintenance import batch, deletes, leavers, moves, rekeys
+from scoopflow.plans.maintenance import batch, deletes, leavers, moves, rekeys, storage
 from scoopflow.plans.products import read_products
 from scoopflow.plans.registry import named_queries
 from scoopflow.plans.sheets.cleaning import clean_file, clean_folder
@@ -28,8 +31,10 @@ from scoopflow.sources import csv_tables
 from scoopflow.sources.database import Database
 from scoopflow.sources.files import read_files
 from scoopflow.sources.store import Store
+from scoopflow.sources.tables import Layout
 from scoopflow.streaming import changes
-from scoopflow.streaming.files import SETTLE_TIME, clean_arriving_sheets, load_arriving_orders
+from scoopflow.streaming.files import clean_arriving_sheets, load_arriving_orders
+from scoopflow.streaming.inbox import SETTLE_TIME, Inbox
 
 MAINTENANCE_JOBS = {
     "delete-unreferenced": deletes.delete_unreferenced,
@@ -58,6 +63,11 @@ _ARGUMENTS = {
     "name": {"metavar": "name", "help": "one of: %(choices)s", "choices": named_queries()},
     "tables": {"nargs": "+"},
     "url": {"help": "JDBC URL of the database"},
+    "statement": {"help": "a query over the store's eleven tables"},
+    "--database": {"default": "orders", "help": "the name under which SQL sees the store"},
+    "--archive": {"help": "a folder outside the inbox to which files are moved once taken"},
+    "--range-ids": {"type": int, "default": Layout.range_ids, "help": "order ids per partition"},
+    "--buckets": {"type": int, "help": "buckets by order id in each partition; by default none"},
     "--store": {"required": True, "help": "a store, or a folder of <table>.parquet"},
     "--products": {"help": "CSV with ID, nombre, familia, categoria"},
     "--categories": {"help": "CSV with nombre"},
@@ -108,9 +118,11 @@ def _parser() -> argparse.ArgumentParser:
 
     inputs = "--categories --families --products --branches --roster --orders --file-rules"
     loading = "source --store --file-rules --mode --lenient"
+    layout, watching = "--range-ids --buckets", "--every --settle --archive"
     add("clean", _clean, "source out --products --aliases")
-    add("rebuild", _rebuild, f"step --store {inputs} --mode --now --save")
+    add("rebuild", _rebuild, f"step --store {inputs} {layout} --mode --now --save")
     add("load-orders", _load_orders, f"{loading} --now --save")
+    add("recover-items", _recover_items, "--store --save")
     add("import-history", _import_history, "source --store --strict --now --save")
     add("apply-changes", _apply_changes, "source --store --strict --save")
     add("correct-deliveries", _correct_deliveries, "source --store --strict --save")
@@ -118,11 +130,14 @@ def _parser() -> argparse.ArgumentParser:
     add("maintain", _maintain, "job source --store --strict --save")
     add("deactivate-leavers", _deactivate_leavers, "source --store --save")
     add("publish", _publish, "url --store --now --save")
+    add("merge-orders", _merge_orders, "source url --file-rules --now")
     add("export", _export, "out --store")
     add("invent-roster", _invent_roster, "out --branches --seed --now")
-    add("watch-sheets", _watch_sheets, "source --store --products --aliases --every --settle")
-    add("watch-orders", _watch_orders, f"{loading} --every --settle")
+    add("watch-sheets", _watch_sheets, f"source --store --products --aliases {watching}")
+    add("watch-orders", _watch_orders, f"{loading} {watching}")
     add("watch-changes", _watch_changes, "stream source --store --every")
+    add("lay-out", _lay_out, f"--store {layout} --save")
+    add("sql", _sql, "statement --store --database --save")
     add("compact", _compact, "tables --store")
     add("query", _query, "name --store --now --save")
     return parser
@@ -146,8 +161,8 @@ def _rebuild(spark: SparkSession, arguments: Arguments) -> DataFrame:
             csv_tables.read_roster(spark, arguments.roster),
             read_files(spark, arguments.orders),
         )
-    store = Store(spark, arguments.store)
-    return rebuild(store, arguments.step, inputs, _now(arguments), arguments.mode)
+    store, layout = Store(spark, arguments.store), Layout(arguments.range_ids, arguments.buckets)
+    return rebuild(store, arguments.step, inputs, _now(arguments), arguments.mode, layout)
 
 
 def _load_orders(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -156,6 +171,11 @@ def _load_orders(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return loader.load_folder(arguments.source, _now(arguments)).report()
 
 
+def _recover_items(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Retry the quarantined order items without regard to case and accents."""
+    return recover_items(Store(spark, arguments.store))
+
+
 def _import_history(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Append the sound, new rows of a folder's pedido, contiene and entrega Parquet tables."""
     store = Store(spark, arguments.store)
@@ -196,9 +216,17 @@ def _deactivate_leavers(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Append the store's sound orders, lines and deliveries to a relational database."""
-    history = check_history(Store(spark, arguments.store), _now(arguments))
-    return publish_orders(Database(spark, arguments.url), history.loaded())
+    """Append a store's master data, if it has all tables, and its sound orders to a database."""
+    store, database = Store(spark, arguments.store), Database(spark, arguments.url)
+    if all(name in store for name in STORE_SCHEMAS):
+        publish_master_data(database, store)
+    return publish_orders(database, check_history(store, _now(arguments)).loaded())
+
+
+def _merge_orders(spark: SparkSession, arguments: Arguments) -> None:
+    """Load a folder's new order files into a database that holds the master data."""
+    files, name_lists = read_files(spark, arguments.source), _name_lists(spark, arguments)
+    merge_order_files(Database(spark, arguments.url), files, name_lists, _now(arguments))
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
@@ -218,18 +246,13 @@ def _invent_roster(spark: SparkSession, arguments: Arguments) -> None:
 def _watch_sheets(spark: SparkSession, arguments: Arguments) -> None:
     """Clean sheets into the store as they arrive in a folder."""
     store, index = Store(spark, arguments.store), _index(spark, arguments)
-    clean_arriving_sheets(
-        store, arguments.source, index, every=arguments.every, settle=arguments.settle
-    )
+    clean_arriving_sheets(store, _inbox(arguments), index, arguments.every)
 
 
 def _watch_orders(spark: SparkSession, arguments: Arguments) -> None:
     """Load order files as they arrive in a folder."""
     store = Store(spark, arguments.store)
-    loader = _loader(store, arguments)
-    load_arriving_orders(
-        store, arguments.source, loader, every=arguments.every, settle=arguments.settle
-    )
+    load_arriving_orders(store, _inbox(arguments), _loader(store, arguments), every=arguments.every)
 
 
 def _watch_changes(spark: SparkSession, arguments: Arguments) -> None:
@@ -239,9 +262,22 @@ def _watch_changes(spark: SparkSession, arguments: Arguments) -> None:
     start(Store(spark, arguments.store), arriving, arguments.every).awaitTermination()
 
 
+def _lay_out(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Partition orders, lines and deliveries by ranges of ids, and perhaps bucket them."""
+    store = Store(spark, arguments.store)
+    storage.lay_out(store, Layout(arguments.range_ids, arguments.buckets))
+    return storage.range_report(store)
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run a Spark SQL query that names the store's tables as <database>.<table>."""
+    open_to_sql(Store(spark, arguments.store).fork(), arguments.database)
+    return spark.sql(arguments.statement)
+
+
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite tables that many small commits have scattered."""
-    Store(spark, arguments.store).compact(*arguments.tables)
+    storage.compact(Store(spark, arguments.store), *arguments.tables)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -255,6 +291,10 @@ def _source(spark: SparkSession, arguments: Arguments, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(arguments.source)
 
 
+def _inbox(arguments: Arguments) -> Inbox:
+    return Inbox(arguments.source, arguments.archive, arguments.settle)
+
+
 def _index(spark: SparkSession, arguments: Arguments) -> CatalogIndex:
     _require(arguments, "products")
     catalog = csv_tables.read_catalog(spark, arguments.products)

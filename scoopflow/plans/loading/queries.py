@@ -1,22 +1,34 @@
 """Named queries that rehearse a load on the tables of a data folder and return its report."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoopflow.model import REPORTING_TIME
-from scoopflow.plans.loading import branches, catalog, history, sample_roster
+from scoopflow.functions.sql import literal
+from scoopflow.model import PLACEHOLDER_SUPPLIER, REPORTING_TIME
+from scoopflow.plans.lifecycle.changes import apply_changes
+from scoopflow.plans.loading import branches, catalog, history, named_database, sample_roster
+from scoopflow.plans.loading.database_orders import merge_order_files, merged_lines
 from scoopflow.plans.loading.from_sheets import load_sheets
 from scoopflow.plans.loading.orders import OrderLoader
-from scoopflow.plans.loading.publishing import publish_orders
-from scoopflow.plans.loading.rebuild import Inputs, rebuild
+from scoopflow.plans.loading.publishing import master_rows, publish_master_data, publish_orders
+from scoopflow.plans.loading.rebuild import Inputs, load_master_data, rebuild
+from scoopflow.plans.loading.recovery import recover_items
 from scoopflow.plans.sheets.stored import sheets_and_index
 from scoopflow.sources.database import Database
 from scoopflow.sources.store import Store, rehearsal, scratch_store
-from scoopflow.workspace import concurrently, scratch_path
+from scoopflow.sources.tables import Layout
+from scoopflow.workspace import concurrently, materialize, scratch_path
 
 JDBC_URL_SETTING = "spark.scoopflow.jdbcUrl"
 
+# Queries that load in two runs give the first one the files that arrived before this time.
+FIRST_RUN_ENDS = datetime(2025, 11, 1)
+
+_MASTER_INPUTS = ("name_lists", "product_catalog", "sucursal", "staff_roster")
+
 
 def load_categories_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the category and family lists into empty tables; the names with their new ids."""
@@ -62,10 +74,20 @@ def unloaded_order_items(
     return store["rejected_items"]
 
 
+def recover_quarantined_items(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Load the order files in two runs and retry their quarantined items; each one's outcome."""
+    store = rehearsal(spark, data_dir)
+    loader = OrderLoader(store, store["name_lists"])
+    for files in _two_runs(store["order_files"]):
+        loader.load(files, now)
+    return recover_items(store)
+
+
 def rebuild_store(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Build a new store from the lists, catalog, branches, roster and order files; its sizes."""
-    names = ("name_lists", "product_catalog", "sucursal", "staff_roster", "order_files")
-    inputs = Inputs(*Store(spark, data_dir).read(*names))
+    inputs = Inputs(*Store(spark, data_dir).read(*_MASTER_INPUTS, "order_files"))
     return rebuild(scratch_store(spark), "all", inputs, now)
 
 
@@ -105,8 +127,67 @@ def publish_orders_to_database(
     database inside its own process.
     """
     tables = history.check_history(Store(spark, data_dir), now).loaded()
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    if url:
-        return publish_orders(Database(spark, url), tables)
-    with Database.in_process(spark) as database:
+    with _database(spark, url) as database:
         return publish_orders(database, tables)
+
+
+def publish_master_data_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Load the catalog, branches and people into a database under all its keys; its rows."""
+    with _database(spark, url) as database:
+        publish_master_data(database, _master_data(spark, data_dir))
+        return master_rows(database)
+
+
+def merge_staged_orders_in_database(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, url: str | None = None
+) -> DataFrame:
+    """Load order files in two runs into a database that resolves their items itself; its lines."""
+    files, name_lists = Store(spark, data_dir).read("order_files", "name_lists")
+    with _database(spark, url) as database:
+        publish_master_data(database, _master_data(spark, data_dir))
+        for arrived in _two_runs(files):
+            merge_order_files(database, arrived, name_lists, now)
+        return merged_lines(database)
+
+
+def query_store_with_sql(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = REPORTING_TIME,
+    database: str = "scoopflow_rehearsal",
+) -> DataFrame:
+    """Report by SQL across a named database of the store, before and after the order changes."""
+    export, store = Store(spark, data_dir), scratch_store(spark)
+    named_database.create_tables(store, Layout(n_buckets=spark.sparkContext.defaultParallelism))
+    named_database.open_to_sql(store, database)
+    statement = named_database.BRANCH_OVERVIEW_SQL.format(database=database)
+
+    def overview(stage: int) -> DataFrame:
+        rows = spark.sql(statement, {"placeholder": PLACEHOLDER_SUPPLIER})
+        return rows.selectExpr(f"{stage} AS stage", "*")
+
+    named_database.fill_from_export(store, export, now)
+    before = materialize(overview(1))
+    apply_changes(store, export["order_changes"])
+    return before.union(overview(2))
+
+
+def _two_runs(files: DataFrame) -> list[DataFrame]:
+    return [files.where(f"modified_at < {literal(FIRST_RUN_ENDS)}"), files]
+
+
+def _master_data(spark: SparkSession, data_dir: str) -> Store:
+    named_database.create_tables(store := scratch_store(spark))
+    load_master_data(store, Inputs(*Store(spark, data_dir).read(*_MASTER_INPUTS)))
+    return store
+
+
+@contextmanager
+def _database(spark: SparkSession, url: str | None) -> Iterator[Database]:
+    if url := url or spark.conf.get(JDBC_URL_SETTING, None):
+        yield Database(spark, url)
+    else:
+        with Database.in_process(spark) as database:
+            yield database

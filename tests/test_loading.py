@@ -11,19 +11,21 @@ from scoopflow.model import ROLES, STORE_SCHEMAS, RuleViolation
 from scoopflow.plans.definitions import plain_sql
 from scoopflow.plans.integrity import queries as checks
 from scoopflow.plans.loading import catalog, history, sample_roster
+from scoopflow.plans.loading.branches import load_branches
 from scoopflow.plans.loading.orders import OrderLoader, loaded_orders, refused_files
 from scoopflow.plans.loading.publishing import publish_orders
 from scoopflow.plans.loading.rebuild import Inputs, rebuild
+from scoopflow.plans.loading.recovery import quarantined_items, recover_items
 from scoopflow.plans.loading.roster import judge_roster, load_roster
 from scoopflow.plans.maintenance import deletes, rekeys
 from scoopflow.plans.people import ensure_supplier, read_people
 from scoopflow.sources.csv_tables import read_roster
 from scoopflow.sources.database import Database
 from scoopflow.sources.files import read_files
-from scoopflow.sources.store import Store, scratch_store
+from scoopflow.sources.store import Store, rehearsal, scratch_store
 from tests import awkward
 from tests.plain import Answers
-from tests.plain.values import NOW, PLACEHOLDER
+from tests.plain.values import NOW, PLACEHOLDER, grouped
 from tests.support import assert_same_rows, frame, rows_of, run_sql, unpack
 
 
@@ -68,7 +70,7 @@ def test_the_roster_adds_people_and_roles(store, answers):
     report, people = answers.merged_roster
     assert_same_rows(load_roster(store, store["staff_roster"]), report)
     refused = [row[:3] for row in report if row[2] not in ("inserted", "known_person")]
-    assert_same_rows(store["rejected_people"], refused)
+    assert_same_rows(store["rejected_people"].drop("input"), refused)
     columns = ["dni", "mail", "id_suc", "activo", "es_encargado", *(f"es_{role}" for role in ROLES)]
     expected = [tuple(getattr(person, name) for name in columns) for person in people]
     assert_same_rows(read_people(store).select(columns), expected)
@@ -206,6 +208,68 @@ def test_an_import_keeps_stored_orders_and_can_be_repeated(spark, store, awkward
     assert summary["pedido", "already_stored"] == len(sound["pedido"]) - 1
 
 
+def test_every_import_keeps_its_refusals_and_a_repeated_one_adds_none(spark, store):
+    def half(remainder: int) -> history.CheckedHistory:
+        own = f"pmod(coalesce(id_pedido, 0), 2) = {remainder}"
+        return history.check_history(store, NOW, {n: store[n].where(own) for n in names})
+
+    names, target = history.HISTORY_TABLES, scratch_store(spark)
+    for checked in (even := half(0), half(1), even):
+        history.import_history(target, checked)
+    for name, rows in history.check_history(store, NOW).tables.items():
+        refused = rows_of(rows.where("outcome <> 'loaded'"))
+        assert_same_rows(target[f"rejected_{name}"].drop("input"), refused)
+    assert target["rejected_contiene"].select("input").distinct().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("load", "source", "quarantine"),
+    [
+        (catalog.load_products, "product_catalog", "rejected_products"),
+        (load_branches, "sucursal", "rejected_branches"),
+        (load_roster, "staff_roster", "rejected_people"),
+    ],
+)
+def test_the_refusals_of_earlier_lists_stay(spark, store, load, source, quarantine):
+    store.commit(create={name: STORE_SCHEMAS[name] for name in catalog.NAME_TABLES})
+    for blank_line in (-1, -2, -1):
+        load(store, frame(spark, [(blank_line,)], source))
+    assert sorted(row[0] for row in rows_of(store[quarantine])) == [-2, -1]
+
+
+def test_items_are_recovered_once_and_only_into_stored_orders(spark, store):
+    order = "item,cat,qty\npina DULCE,zumos frios,4\nPINA dulce,Zumos frios,5\nx,y,1\nx,y,nan\n"
+    files = frame(spark, [(f"zzport_{letter}.csv", NOW, order) for letter in "ab"], "order_files")
+    kept = OrderLoader(store, store["name_lists"]).load(files, NOW).first_id
+    asked = [{"request_id": 1, "kind": "delete_order", "id_pedido": kept + 1}]
+    deletes.delete_orders(store, frame(spark, asked, "maintenance_requests"))
+
+    outcomes = [row[3] for row in sorted(rows_of(recover_items(store)))]
+    hopeless, version = ["unmatched", "bad_quantity"], store.version
+    assert outcomes == ["recovered", "already_listed", *hopeless, "no_order", "no_order", *hopeless]
+    assert [row[3] for row in sorted(rows_of(recover_items(store)))] == outcomes[1:]
+    assert rows_of(store["contiene"].where(f"id_pedido - {kept} IN (0, 1)")) == [(kept, 9008, 4)]
+    assert (store.version, quarantined_items(store).count()) == (version, 7)
+
+
+def test_history_is_appended_around_the_orders_from_files(spark, mixed_dir):
+    given, store = Store(spark, mixed_dir), rehearsal(spark, mixed_dir)
+    store.commit(create={name: STORE_SCHEMAS[name] for name in history.HISTORY_TABLES})
+    orders = given["pedido"].where("fecha_emision < '2025-07-01'")
+    early = {n: given[n].join(orders, "id_pedido", "left_semi") for n in history.HISTORY_TABLES}
+    history.import_history(store, history.check_history(given, NOW, early))
+    OrderLoader(store, store["name_lists"]).load(store["order_files"], NOW)
+    history.import_history(store, history.check_history(given, NOW))
+
+    lines = grouped(rows_of(store["contiene"]), lambda line: line[0])
+    delivered = {row[0] for row in rows_of(store["entrega"])}
+    stored = [
+        (key, estado, id_suc, len(lines[key]), sum(n for *_, n in lines[key]), key in delivered)
+        for key, estado, _, id_suc, *_ in rows_of(store["pedido"])
+    ]
+    assert_same_rows(stored, [(r[0], *r[3:8]) for r in Answers(mixed_dir).append_order_history()])
+
+
 def test_a_rerun_opens_no_loaded_file_and_reports_changed_ones(store, tmp_path):
     order = awkward.ORDER_FILES["zzport_1.csv"]
     folder = unpack({f"zzport_{letter}.csv": order for letter in "abc"}, tmp_path)

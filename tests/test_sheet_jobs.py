@@ -2,7 +2,7 @@
 
 import csv
 import io
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import pytest
@@ -143,6 +143,37 @@ def test_the_standard_template_is_found_in_the_sample_sheets(spark, mixed_dir):
     assert {col_no for col_no, _ in sorted(weights, key=lambda row: -row[1])[:3]} == {3, 7, 10}
 
 
+def read_by_captions(folder: str) -> dict[tuple, list[float]]:
+    """Stock and amount to send per captioned sheet and product, from the captions alone."""
+    answers, totals = Answers(folder), defaultdict(lambda: [0.0, 0.0])
+    answers.raw_sheets = answers.varied_sheets
+    kept = {"pozo", "salon", "deposito", "vitrina", "hay", "quedan"}
+    send = {"mandar", "enviar", "pedir"}
+    products = {cell.at: answers.meaning(cell)[1] for cell in answers.cells}
+    for name, sheet in answers.sheets.items():
+        grid = [[token_of(cell) for cell in record] for record in sheet.grid]
+        captions = next((record for record in grid[:5] if send & set(record)), [])
+        for start, end in pairwise([0, *(n + 1 for n, c in enumerate(captions) if c in send)]):
+            places = product(range(len(grid)), range(start, end))
+            named = [(row, col) for row, col in places if products.get((name, row, col))]
+            name_col = min((col for _, col in named), default=None)
+            for row in (row for row, col in named if col == name_col):
+                amounts = totals[name, answers.product(products[name, row, name_col])[1]]
+                for caption, token in list(zip(captions, grid[row]))[name_col + 1 : end]:
+                    if caption in kept | send:
+                        amounts[caption in send] += amount_of(token)[1] or 0
+    return totals
+
+
+def test_varied_sheets_agree_with_a_reader_that_goes_by_the_captions(spark, mixed_dir):
+    expected = read_by_captions(mixed_dir)
+    read = {row[:2]: row[3:] for row in rows_of(queries.varied_sheet_quantities(spark, mixed_dir))}
+    captioned = {name for name, _ in expected}
+    keys = expected.keys() | {key for key in read if key[0] in captioned}
+    n_equal = sum(key in expected and read.get(key) == pytest.approx(expected[key]) for key in keys)
+    assert n_equal >= 0.99 * len(keys) > 1000, f"{n_equal} of {len(keys)} rows are equal"
+
+
 def test_varied_sheets_are_read_alike_with_and_without_their_captions(spark, mixed_dir, tmp_path):
     answers, files, expected = Answers(mixed_dir), [], Counter()
     for sheet in answers.varied_sheets:
