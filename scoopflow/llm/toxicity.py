@@ -15,18 +15,14 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from scoopflow.functions.sql import summarize
 from scoopflow.llm.batches import lists_by_owner, map_texts, slices
+from scoopflow.llm.fitting import minimize
 from scoopflow.operators.balance import across_cores
-from scoopflow.workspace import materialize, measure_table
+from scoopflow.workspace import materialize, measure
 
 LONGEST_NGRAM = 10
 BUCKET_BITS = 22
@@ -36,15 +32,14 @@ COUNT_SEGMENTS = 64
 MIN_RATIO = np.log(2)
 MIN_EVIDENCE = 6.63
 PENALTY = 10.0
-FITTING_STEPS = 40
 
-# Gradients are added in the order in which tasks end. Rounding the fit makes reruns agree.
-WEIGHT_DECIMALS = 4
+# Each step is a pass over the examples, by at most so many tasks that each return one gradient.
+FITTING_STEPS = 18
+FITTING_TASKS = 32
 
-_FEATHER = 1e-16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS_SCHEMA = "segment INT, toxic BOOLEAN, total DOUBLE, buckets ARRAY<INT>, counts ARRAY<INT>"
-_VECTORS_SCHEMA = StructType().add("toxic", "boolean").add("features", VectorUDT())
+_VECTORS_SCHEMA = "toxic BOOLEAN, features ARRAY<INT>, values ARRAY<FLOAT>"
 
 
 @dataclass(frozen=True)
@@ -86,7 +81,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     toxic, and copies of a text count once. If nothing tells the labels apart, as when one of
     them has no examples, every text scores close to zero.
     """
-    examples = materialize(across_cores(_examples(docs, labels, max_examples), "doc_id"))
+    dealt = across_cores(_examples(docs, labels, max_examples), "doc_id")
+    examples = materialize(dealt.sortWithinPartitions("doc_id"))
     counts = examples.mapInArrow(_count_ngrams, _COUNTS_SCHEMA)
     telling = counts.groupBy("segment").applyInArrow(_telling_ngrams, "bucket BIGINT, ratio DOUBLE")
     features = telling.toArrow().sort_by("bucket")
@@ -190,39 +186,47 @@ def _vectorize(
                 np.repeat(owners, used.value_lengths()), used.flatten().to_numpy()
             )
             values = counts * ratios[features] * _length_scale(texts)[rows]
-            sparse = [
-                np.zeros(len(texts), np.int8),
-                np.full(len(texts), len(buckets), np.int32),
-                lists_by_owner(rows, features.astype(np.int32), len(texts)),
-                lists_by_owner(rows, values, len(texts)),
-            ]
-            layout = to_arrow_type(VectorUDT.sqlType())
-            vectors = pa.StructArray.from_arrays(sparse, layout.names).cast(layout)
-            yield pa.record_batch({"toxic": batch["toxic"][part], "features": vectors})
+            yield pa.record_batch(
+                {
+                    "toxic": batch["toxic"][part],
+                    "features": lists_by_owner(rows, features.astype(np.int32), len(texts)),
+                    "values": lists_by_owner(rows, values.astype(np.float32), len(texts)),
+                }
+            )
 
 
 def _fit(vectors: DataFrame, n_features: int) -> tuple[np.ndarray, float]:
-    """The non-negative weights and the bias of a penalised logistic regression.
+    """Penalised logistic regression. Fitting the roots of the weights keeps them non-negative."""
+    vectors, n = measure(vectors, n_toxic="count_if(toxic)", n_clean="count_if(NOT toxic)")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    vectors = vectors.coalesce(min(cores, FITTING_TASKS))
 
-    MLlib searches in units of each feature's deviation, where the penalty on rare n-grams is so
-    steep that it needs hundreds of steps. One more row, too light to affect the fit but far out in
-    every feature, adds about one to each variance and so evens those units out.
-    """
-    vectors, n = measure_table(vectors, toxic="count_if(toxic)", clean="count_if(NOT toxic)")
-    balance, total = f"IF(toxic, {n['clean'] / n['toxic']}D, 1D)", 2 * n["clean"]
-    examples = vectors.selectExpr("DOUBLE(toxic) AS label", f"{balance} AS balance", "features")
-    far_out = array_to_vector(F.array_repeat(F.lit((total / _FEATHER) ** 0.5), n_features))
-    leveller = vectors.sparkSession.range(0, 1, 1, 1).select(F.lit(1.0), F.lit(_FEATHER), far_out)
-    fitted = LogisticRegression(
-        weightCol="balance",
-        regParam=PENALTY / total,
-        standardization=False,
-        lowerBoundsOnCoefficients=Matrices.dense(1, n_features, np.zeros(n_features)),
-        maxIter=FITTING_STEPS,
-        tol=1e-4,
-    ).fit(examples.union(leveller))
-    weights = fitted.coefficients.toArray()
-    return weights.round(WEIGHT_DECIMALS), round(fitted.intercept, WEIGHT_DECIMALS)
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        roots, weights = point[:-1], point[:-1] ** 2
+        of_task = partial(_misfit, weights, point[-1], n["n_clean"] / n["n_toxic"])
+        shares = vectors.mapInArrow(of_task, "sums BINARY").collect()
+        sums = sum(np.frombuffer(share.sums) for share in shares)
+        slopes = np.append(2 * roots * (sums[2:] + PENALTY * weights), sums[1])
+        return sums[0] + PENALTY * weights @ weights / 2, slopes
+
+    best = minimize(loss, np.append(np.full(n_features, 0.1), -3), FITTING_STEPS)
+    return best[:-1] ** 2, float(best[-1])
+
+
+def _misfit(
+    weights: np.ndarray, bias: float, toxic_weight: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the loss, of its slope in the bias, and of its slope in each weight."""
+    sums = np.zeros(2 + len(weights))
+    for batch in batches:
+        toxic, rows = np.asarray(batch["toxic"]), pc.list_parent_indices(batch["features"])
+        features, values = (batch[name].flatten().to_numpy() for name in ("features", "values"))
+        logits = np.bincount(rows, values * weights[features], len(toxic)) + bias
+        balance = np.where(toxic, toxic_weight, 1)
+        errors = balance * (_logistic(logits) - toxic)
+        sums[:2] += balance @ np.logaddexp(0, np.where(toxic, -logits, logits)), errors.sum()
+        sums[2:] += np.bincount(features, values * errors[rows], len(weights))
+    yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
