@@ -20,7 +20,7 @@ MERGE_WIDTH = 128
 # Every run of ASCII white space but a lone space, which is already what it would become.
 _LOOSE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _DIGEST = f"sha2(regexp_replace(coalesce(text, ''), {literal(_LOOSE_SPACE)}, ' '), 256)"
-_COPIES = "PARTITION BY text_sha256 ORDER BY doc_id NULLS LAST"
+_COPIES = "PARTITION BY text_sha256 ORDER BY row_key"
 
 
 def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -36,7 +36,8 @@ def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged.
 
-    The choice is made on digests alone, and hardly any text is shuffled to learn of it.
+    Among rows with the same id, the hash of the text decides. The choice is made on digests alone,
+    and hardly any text is shuffled to learn of it.
     """
     return kept_rows(docs, _judge(docs, counters))
 
@@ -80,7 +81,7 @@ def _frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
     groups = summarize(
         digests.join(nominated, "text_sha256").groupBy("text_sha256"),
         group_size="count(*)",
-        winner="min(struct(doc_id IS NULL, doc_id, row_no))",
+        winner="min(struct(row_key, doc_id, row_no))",
     )
     winners = groups.where("group_size > 1").selectExpr(
         "text_sha256", "group_size", "winner.doc_id AS keep_id", "winner.row_no AS keep_row"
