@@ -1,7 +1,9 @@
 """Following the stream of order changes, in which rows may come late, out of order or twice."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,18 +11,29 @@ from pyspark.sql.streaming import StreamingQuery
 from scoopflow.functions.dates import hours_between
 from scoopflow.functions.sql import derive, literal, literals, summarize
 from scoopflow.model import INPUT_SCHEMAS
+from scoopflow.operators.balance import lookup_table
 from scoopflow.operators.ordered import previous_value
-from scoopflow.plans.lifecycle.changes import KINDS, judge_changes, order_effects
+from scoopflow.plans.lifecycle.changes import (
+    KINDS,
+    combined_effects,
+    judge_changes,
+    order_effects,
+    with_effects,
+)
 from scoopflow.plans.people import read_people
-from scoopflow.sources.edits import editing
+from scoopflow.sources.edits import Draft, editing
 from scoopflow.sources.store import Store
 from scoopflow.sources.tables import Layout, OrderIds
 from scoopflow.streaming.histories import with_histories
 from scoopflow.streaming.runner import start_stream
-from scoopflow.workspace import measure
+from scoopflow.workspace import materialize, measure
 
 DELIVERY_HOURS = 72
 
+# What a long history has come to is kept for each stretch of so many sequence numbers.
+STRETCH_SEQS = 2**16
+STRETCHES = "current_status_stretches"
+
 _ID_RANGE = {"lowest": "min(id_pedido)", "highest": "max(id_pedido)"}
 _IS_APPROVAL = "(kind = 'estado' AND estado <=> 'aprobado')"
 _COUNTED = {
@@ -39,6 +52,16 @@ _SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """The ``changes`` of a batch's orders. Those of ``long_ids`` also have ``logged`` ones."""
+
+    changes: DataFrame
+    ids: OrderIds
+    logged: DataFrame
+    long_ids: OrderIds | None = None
+
+
 def read_change_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Order changes from Parquet files as they arrive in ``folder``, however old they are."""
     reader = spark.readStream.schema(INPUT_SCHEMAS["order_changes"])
@@ -51,13 +74,16 @@ def track_order_status(
     """Keep ``current_status`` up to date for every order that has changes.
 
     A late change can reverse the verdicts on all that follow it, so each order in a batch is
-    replayed from its stored state over its whole history.
+    replayed from its stored state. A long history is resumed just before its earliest new change.
     """
     people = read_people(store)
 
-    def current_status(history: DataFrame, ids: OrderIds) -> DataFrame:
-        known, received = store.of_orders("pedido", ids), store.of_orders("entrega", ids)
-        effects = order_effects(judge_changes(history, known, received, people))
+    def current_status(batch: _Batch, draft: Draft) -> DataFrame:
+        known, received = (store.of_orders(name, batch.ids) for name in ("pedido", "entrega"))
+        if batch.long_ids:
+            effects = _resumed_effects(batch, draft, known, received, people)
+        else:
+            effects = order_effects(judge_changes(batch.changes, known, received, people))
         return (
             effects.join(known, "id_pedido", "left_semi")
             .join(received, "id_pedido", "left")
@@ -81,9 +107,7 @@ def watch_approvals(
     """Keep ``approval_waits``: every approval with the first delivery that follows it in time."""
     relevant = changes.where(f"kind = 'entrega' OR {_IS_APPROVAL}")
     relevant = relevant.select("seq", "id_pedido", "kind", "changed_at")
-    return _follow_orders(
-        store, relevant, "approval_waits", lambda history, _: _approval_waits(history), every, layout
-    )
+    return _follow_orders(store, relevant, "approval_waits", _approval_waits, every, layout)
 
 
 def approval_status(store: Store, now: datetime) -> DataFrame:
@@ -126,7 +150,7 @@ def _follow_orders(
     store: Store,
     changes: DataFrame,
     table: str,
-    recompute: Callable[[DataFrame, OrderIds], DataFrame],
+    recompute: Callable[[_Batch, Draft], DataFrame],
     every: str | None,
     layout: Layout,
 ) -> StreamingQuery:
@@ -141,31 +165,59 @@ def _follow_orders(
         result = store.new_table(table, _SCHEMAS[table], layout)
         store.commit(create={log: changes.schema.toDDL()}, attach={table: result})
 
-    def update(batch: DataFrame, marks: Mapping[str, int]) -> None:
-        batch, found = measure(batch, n_long="count_if(is_long)")
-        history, ids = batch.drop("is_long"), OrderIds(batch)
+    def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
+        rows, found = measure(rows, n_long="count_if(is_long)")
+        histories, overflow = rows.drop("is_long"), rows.where("is_long").drop("is_long")
+        batch = _Batch(histories, OrderIds(rows), logged=histories.limit(0))
         with editing(store) as draft:
             if found["n_long"]:
-                overflow = batch.where("is_long").drop("is_long")
-                history = history.unionByName(store.of_orders(log, OrderIds(overflow)))
+                long_ids = OrderIds(overflow)
+                batch = _Batch(histories, batch.ids, store.of_orders(log, long_ids), long_ids)
                 draft.insert(log, overflow)
-            draft.delete([table], "id_pedido", ids.keys)
-            draft.insert(table, recompute(history, ids))
+            draft.delete([table], "id_pedido", batch.ids.keys)
+            draft.insert(table, recompute(batch, draft))
             draft.marks.update(marks)
 
     return start_stream(with_histories(changes), store, table, update, every)
 
 
+def _resumed_effects(
+    batch: _Batch, draft: Draft, orders: DataFrame, deliveries: DataFrame, people: DataFrame
+) -> DataFrame:
+    """The effects of all changes, without replaying the stretches that no new change precedes."""
+    history, settled = batch.changes, []
+    if STRETCHES in draft:
+        earliest = summarize(history.groupBy("id_pedido"), first_new="min(seq)")
+        stretches = draft.of_orders(STRETCHES, batch.long_ids).join(earliest, "id_pedido")
+        settled.append(materialize(stretches.where("last_seq < first_new").drop("first_new")))
+        so_far = batch.long_ids.keys.join(combined_effects(*settled), "id_pedido", "left")
+        so_far = lookup_table(derive(so_far, resume_at=f"coalesce(last_seq + 1, {-(2**63)}L)"))
+
+        # The log's files follow the sequence closely, so their statistics skip the settled ones.
+        recent = batch.logged.where(f"seq >= {so_far.selectExpr('min(resume_at)').first()[0]}L")
+        unsettled = recent.join(so_far, "id_pedido").where("seq >= resume_at")
+        history, orders = history.union(unsettled[history.columns]), with_effects(orders, so_far)
+        delivered = so_far.where("new_delivery IS NOT NULL")
+        deliveries = deliveries.select("id_pedido").union(delivered.select("id_pedido"))
+
+    verdicts = judge_changes(history, orders, deliveries, people)
+    replayed = order_effects(derive(verdicts, stretch=f"seq DIV {STRETCH_SEQS}"), "stretch")
+    stretches = reduce(DataFrame.unionByName, settled, materialize(replayed.drop("stretch")))
+    draft.delete([STRETCHES], "id_pedido", batch.long_ids.keys)
+    draft.insert(STRETCHES, batch.long_ids.matching(stretches))
+    return combined_effects(stretches)
+
+
 def _in_range(ids: Mapping[str, int | None]) -> str:
     if ids["lowest"] is None:
         return "false"
     return "id_pedido BETWEEN {lowest}L AND {highest}L".format(**ids)
 
 
-def _approval_waits(history: DataFrame) -> DataFrame:
+def _approval_waits(batch: _Batch, _: Draft) -> DataFrame:
     """Walk each order backwards in time, so an approval sees only the nearest delivery after it."""
     backwards = derive(
-        history.distinct(),
+        batch.changes.unionByName(batch.logged).distinct(),
         earliness="TIMESTAMP_NTZ'1970-01-01' - changed_at",
         is_approval="kind = 'estado'",
         precedence="~seq",

@@ -130,7 +130,9 @@ def test_an_archive_keeps_the_inbox_small_and_loses_no_file(spark, tmp_path, mou
     assert_same_rows([(path.name, path.read_text()) for path in kept], sent)
 
 
-def test_twenty_batches_with_a_hot_order_append_each_change_once(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def skewed(tmp_path, monkeypatch) -> tuple[str, list[dict], int]:
+    """A data folder, its shuffled changes, and the order that has too many for the state."""
     monkeypatch.setattr(histories, "STATE_CHANGES", 6)
     chance, tables = random.Random(0), awkward.tables()
     given = arrow_table(tables["order_changes"], INPUT_SCHEMAS["order_changes"]).to_pylist()
@@ -139,7 +141,11 @@ def test_twenty_batches_with_a_hot_order_append_each_change_once(spark, tmp_path
     hot = Counter(row["id_pedido"] for row in arrivals).most_common(1)[0][0]
     for row in arrivals[::3]:
         row["id_pedido"] = hot
-    folder = write_tables(tmp_path / "data", tables | {"order_changes": arrivals})
+    return write_tables(tmp_path / "data", tables | {"order_changes": arrivals}), arrivals, hot
+
+
+def test_twenty_batches_keep_or_hand_over_each_change_once(spark, tmp_path, skewed):
+    folder, arrivals, hot = skewed
     everything = pq.read_table(f"{folder}/order_changes.parquet")
     store, seen = Store(spark, str(tmp_path / "store")), []
 
@@ -165,13 +171,36 @@ def test_twenty_batches_with_a_hot_order_append_each_change_once(spark, tmp_path
         [(row["id_pedido"], row["seq"]) for row in arrivals if row["id_pedido"] is not None],
     )
 
-    tracked = Store(spark, folder).fork()
-    arriving = changes.read_change_stream(spark, f"{tmp_path}/in", files_per_batch=7)
-    changes.track_order_status(tracked, arriving).awaitTermination()
-    assert_same_rows(tracked["current_status"], Answers(folder).stream_order_lifecycle())
-    log = Path(tracked.root.removeprefix("file:")) / "current_status_long_histories"
+
+def test_long_histories_are_resumed_where_late_changes_come_in(
+    spark, tmp_path, skewed, monkeypatch
+):
+    folder, arrivals, hot = skewed
+    store, judge, n_replayed = Store(spark, folder).fork(), changes.judge_changes, []
+
+    def counting(history, *tables):
+        n_replayed.append(history.where(f"id_pedido = {hot}").count())
+        return judge(history, *tables)
+
+    monkeypatch.setattr(changes, "STRETCH_SEQS", 16)
+    monkeypatch.setattr(changes, "judge_changes", counting)
+    in_order, third = sorted(arrivals, key=itemgetter("seq")), len(arrivals) // 3
+    # Every fifth change of the middle third comes a batch late, and one comes twice.
+    late = in_order[third : 2 * third : 5]
+    on_time = [row for row in in_order[third : 2 * third] if row not in late]
+    for n, rows in enumerate([in_order[:third], on_time, in_order[2 * third - 1 :] + late]):
+        arrived = arrow_table(rows, INPUT_SCHEMAS["order_changes"])
+        pq.write_table(arrived, f"{unpack({}, tmp_path / 'in')}/{n}.parquet")
+        for start in (changes.track_order_status, changes.watch_approvals)[: 1 + bool(n)]:
+            start(store, changes.read_change_stream(spark, f"{tmp_path}/in")).awaitTermination()
+
+    answers = Answers(folder)
+    assert_same_rows(store["current_status"], answers.stream_order_lifecycle())
+    assert_same_rows(changes.approval_status(store, NOW), answers.stream_overdue_deliveries())
+    assert max(n_replayed) < 0.9 * sum(row["id_pedido"] == hot for row in arrivals)
+    log = Path(store.root.removeprefix("file:")) / "current_status_long_histories"
     written = pq.read_table(log)["seq"].to_pylist()
-    assert len(written) == len(set(written)) >= len(arrivals) // 4
+    assert len(arrivals) // 4 <= len(written) <= len(set(written)) + 1
 
 
 def test_many_batches_leave_one_folder_per_range_of_orders(spark, store, awkward_dir, tmp_path):
