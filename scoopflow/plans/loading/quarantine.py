@@ -6,6 +6,7 @@ the store notes that digest in the same commit, so loading the same input again
 
 from collections.abc import Iterable
 from hashlib import sha256
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -26,11 +27,11 @@ class Quarantine:
     def __init__(self, store: Store, digest: str, **refused: DataFrame):
         digest = sha256(digest.encode()).hexdigest()[:16]
         mark = f"quarantined.{'+'.join(refused)}.{digest}"
-        self.marks, self.tables = {mark: True}, {}
-        if not store.mark(mark):
-            self.tables = {name: derive(rows, input=f"'{digest}'") for name, rows in refused.items()}
+        new = {} if store.mark(mark) else refused
+        self.tables = {name: derive(rows, input=f"'{digest}'") for name, rows in new.items()}
+        self.marks = {mark: True}
 
     @classmethod
-    def of_input(cls, store: Store, given: DataFrame, **refused: DataFrame) -> "Quarantine":
+    def of_input(cls, store: Store, given: DataFrame, **refused: DataFrame) -> Self:
         """For a small input, which is read once more for its digest."""
         return cls(store, given.selectExpr(input_digest(given.columns)).first()[0], **refused)

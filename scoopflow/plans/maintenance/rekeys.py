@@ -60,8 +60,9 @@ def rekey_people(store: Store | Draft, requests: DataFrame, strict: bool = False
     mentions = key_uses(store, ROLES).withColumnRenamed("key", "old_key")
     with editing(store) as draft:
         if draft.remap(columns, applied.select("old_key", "new_key")):
-            no_orphans = partial(_require_no_new_orphans, ROLES, applied.join(held, "old_key"), None)
-            draft.checks += [partial(_require_one_holder, applied), no_orphans]
+            changes = applied.join(held, "old_key")
+            draft.checks.append(partial(_require_one_holder, applied))
+            draft.checks.append(partial(_require_no_new_orphans, ROLES, changes, None))
     rewritten = summarize(
         mentions.join(applied, "old_key").groupBy("request_id"),
         **{

@@ -42,9 +42,9 @@ _AWKWARD_NAMES = "{[_.]*,*:*}"
 class Listing:
     """One ``*.csv`` file, or all that lie directly in a folder.
 
-    ``files`` has their ``file_name``, ``modified_at`` and ``length``, and opens none. Spark's source
-    passes over empty files and awkward names. Those few are looked up one by one, and copied to
-    plain names in the shared folder when they are read.
+    ``files`` has their ``file_name``, ``modified_at`` and ``length``, and opens none. Spark's
+    source passes over empty files and awkward names. Those few are looked up one by one, and
+    copied to plain names in the shared folder when they are read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -84,7 +84,8 @@ class Listing:
         )
         own = DataFrame(paths.toDF(), self._session).where(_lies_in("value", self.folder.uri))
         scanned = listed.where(_is_usual(self.folder.uri)).select("_metadata.file_path")
-        names = (p.toDF("path").selectExpr("substring_index(path, '/', -1)") for p in (own, scanned))
+        last_part = "substring_index(path, '/', -1)"
+        names = (each.toDF("path").selectExpr(last_part) for each in (own, scanned))
         return [unquote(name) for (name,) in DataFrame.subtract(*names).collect()]
 
     def _facts_of_others(self) -> DataFrame:
@@ -101,7 +102,8 @@ class Listing:
             return derive(facts, content="X''").unionByName(usual)
         for n, name in enumerate(filled):
             self.folder.copy(name, Location(self._spark, f"{copies}/{n}.csv"))
-        named = self._spark.createDataFrame(pa.table({"n": range(len(filled)), "file_name": filled}))
+        numbered = pa.table({"n": range(len(filled)), "file_name": filled})
+        named = self._spark.createDataFrame(numbered)
         copied = self._scan(copies).selectExpr(f"BIGINT(replace({_NAME}, '.csv')) AS n", "content")
         contents = facts.join(named.join(copied, "n").drop("n"), "file_name", "left")
         return derive(contents, content="coalesce(content, X'')").unionByName(usual)

@@ -114,8 +114,8 @@ class Store:
         """Change several tables and marks in one step.
 
         ``create`` maps tables that start anew, empty, to their schemas. ``upsert`` maps a table
-        to its changed rows and key columns, and rewrites it. ``attach`` has tables that are
-        already written. ``verify`` sees the new store and can raise to keep it from being published.
+        to its changed rows and key columns, and rewrites it. ``attach`` has tables that ``write``
+        gave. ``verify`` sees the store as written and can raise to keep it from being published.
         """
         tables = {name: self.new_table(name, ddl) for name, ddl in (create or {}).items()}
         tables, replace = {**tables, **(attach or {})}, dict(replace or {})

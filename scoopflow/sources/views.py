@@ -64,7 +64,7 @@ def _united(spark: SparkSession, table: TableFinder) -> str:
 
 
 def _drop_database(spark: SparkSession, name: str) -> None:
-    """Its folder goes with a database, so one that this application did not make is only emptied."""
+    """A database takes its folder along, so one that another application made is only emptied."""
     everything, views = (
         {row[1] for row in spark.sql(f"SHOW {kind} IN {name}").collect() if not row.isTemporary}
         for kind in ("TABLES", "VIEWS")

@@ -83,7 +83,7 @@ class Follower:
         had_batch = self._stream(self._shelf(self._unused_shelf(oldest)))
 
         # Spark still has to move its last batch, and only that one.
-        settled = Listing(spark, folder.uri).files.where(self._is_settled())
+        settled = materialize(Listing(spark, folder.uri).files.where(self._is_settled()))
         strays = self._unrecorded(settled, self._known())
         if had_batch:
             strays = strays.union(settled.subtract(self._unrecorded(settled, taken_earlier)))
@@ -123,7 +123,8 @@ class Follower:
         return not n["n_waiting"]
 
     def _known(self) -> DataFrame | None:
-        tables = [self.store[name].select(FILE_FACTS) for name in self.records if name in self.store]
+        store = self.store
+        tables = [store[name].select(FILE_FACTS) for name in self.records if name in store]
         return reduce(DataFrame.union, tables) if tables else None
 
     @staticmethod

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from scoopflow.operators import balance, claims, graph, ordered, replay, sets
+from scoopflow.operators import balance, claims, graph, ordered, replay, sets, spelling
 from scoopflow.plans.loading import history
 from scoopflow.plans.order_files import branches
 from scoopflow.session import get_session
@@ -95,6 +95,7 @@ def as_if_large(monkeypatch, configure) -> None:
     monkeypatch.setattr(replay, "BLOCK_EVENTS", 7)
     monkeypatch.setattr(sets, "CROWD", 4)
     monkeypatch.setattr(sets, "BLOCK_BASKETS", 30)
+    monkeypatch.setattr(spelling, "BANDED_KEYS", 0)
 
 
 @pytest.fixture

@@ -116,7 +116,7 @@ def test_a_large_catalog_is_matched_through_few_pairs(spark, chance):
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "20000", "1000000"])
-def test_a_key_set_finds_exactly_its_rows_and_moves_few_others(spark, configure, broadcast_bytes):
+def test_a_key_set_finds_its_rows_and_moves_few_others(spark, configure, broadcast_bytes):
     configure(BROADCAST_SETTING, broadcast_bytes)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(200_000).selectExpr("nullif(id, 1) AS id", "STRING(id % 7) AS tag")
