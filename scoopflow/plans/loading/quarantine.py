@@ -1,7 +1,7 @@
 """Keeping the rows that loads refuse, from every input and from each input once.
 
-A quarantine is only appended to. Its rows carry the digest of the input that they came from, and
-the store notes that digest in the same commit, so loading the same input again adds nothing.
+A quarantine is only appended to. Its rows carry the number of the ``input`` that they came from,
+and the store notes that input's digest in the same commit, so loading it again adds nothing.
 """
 
 from collections.abc import Iterable
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import derive
 from scoopflow.sources.store import Store
+from scoopflow.sources.tables import Table
+
+LAST_INPUT = "quarantined.last_input"
 
 
 def input_digest(columns: Iterable[str], n_rows: str = "1") -> str:
@@ -21,15 +24,24 @@ def input_digest(columns: Iterable[str], n_rows: str = "1") -> str:
     return f"concat_ws(' ', sum({n_rows}), {odd_ones}, sum({n_rows} * pmod({row}, {2**16})))"
 
 
+def with_input_number(store: Store, rows: DataFrame) -> DataFrame:
+    """Add ``input``, which grows from load to load."""
+    return derive(rows, input=f"{store.mark(LAST_INPUT, 0) + 1}L")
+
+
 class Quarantine:
-    """The tables to append to, and the marks to commit with them, for one input's refusals."""
-
-    def __init__(self, store: Store, digest: str, **refused: DataFrame):
-        digest = sha256(digest.encode()).hexdigest()[:16]
-        mark = f"quarantined.{'+'.join(refused)}.{digest}"
-        new = {} if store.mark(mark) else refused
-        self.tables = {name: derive(rows, input=f"'{digest}'") for name, rows in new.items()}
-        self.marks = {mark: True}
+    """The ``tables`` and ``marks`` to commit for one input's refusals.
+
+    Those are rows to append, or tables that have them already but are not committed.
+    """
+
+    def __init__(self, store: Store, digest: str, **refused: DataFrame | Table):
+        mark = f"quarantined.{sha256(f'{list(refused)} {digest}'.encode()).hexdigest()[:20]}"
+        self.marks, self.tables = {}, {}
+        if not store.mark(mark):
+            self.marks = dict.fromkeys((mark, LAST_INPUT), store.mark(LAST_INPUT, 0) + 1)
+            for name, new in refused.items():
+                self.tables[name] = new if isinstance(new, Table) else with_input_number(store, new)
 
     @classmethod
     def of_input(cls, store: Store, given: DataFrame, **refused: DataFrame) -> Self:
