@@ -15,14 +15,18 @@ HOT_KEYS = 20_000
 HOT_USES = 100
 
 
+def most_used(table: DataFrame, key: str, uses: str) -> DataFrame:
+    """The rows of the hot keys, of which there are never more than ``HOT_KEYS``."""
+    return table.where(f"{uses} >= {HOT_USES}").orderBy(F.desc(uses), key).limit(HOT_KEYS)
+
+
 def join_hot_and_cold(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
     """Inner-join ``rows`` to a saved table with one short row per ``key`` and its count ``uses``.
 
     The most used keys are broadcast, so their rows never move. The rest shuffle, and none of
     those keys can hold more than ``1 / HOT_KEYS`` of a large table.
     """
-    crowded = table.where(f"{uses} >= {HOT_USES}")
-    hot = F.broadcast(crowded.orderBy(F.desc(uses), key).limit(HOT_KEYS))
+    hot = F.broadcast(most_used(table, key, uses))
     cold = rows.join(hot, key, "left_anti").join(table, key)
     return rows.join(hot, key).unionByName(cold)
 

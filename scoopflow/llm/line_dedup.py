@@ -1,21 +1,23 @@
 """Removing the lines that many documents share, such as banners and licence notices.
 
 Most lines occur once. A pair of Bloom filters sets those aside where they lie, and only the
-suspected repeats are shuffled, as SHA-256 digests, to be counted exactly and given a keeper. Of
-the texts, only those that lose a line are moved to meet their losses.
+suspected repeats are shuffled, as SHA-256 digests, to be counted exactly and given a keeper.
+
+The most used lines are broadcast with their keepers and removed where the texts lie. Only a text
+that loses a rarer line is moved to meet its losses.
 """
 
 from hashlib import sha256
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoopflow.functions.sql import let, summarize
+from scoopflow.functions.sql import derive, let, summarize
 from scoopflow.llm.batches import map_texts, utf8_bytes
 from scoopflow.llm.bloom import MAX_FILTER_BYTES, suspected_repeats
-from scoopflow.llm.joins import ROW_KEY, join_few, join_hot_and_cold
+from scoopflow.llm.joins import ROW_KEY, join_few, most_used
 from scoopflow.workspace import save_iteration, save_table
 
 _KEEPER = {"first": "min(doc_id)", "last": "max(doc_id)"}
@@ -46,7 +48,8 @@ def remove_common_lines(
     holders = suspects.groupBy("digest", "row_key.doc_id").count()
     counted = summarize(holders.groupBy("digest"), n_docs="count(*)", uses="sum(count)", id=keeper)
     common = save_table(counted.where(f"n_docs >= {min_docs}"))
-    copies = join_hot_and_cold(suspects, common, "digest", "uses")
+    banners = most_used(common, "digest", "uses")
+    copies = suspects.join(F.broadcast(banners), "digest", "left_anti").join(common, "digest")
     losses = summarize(
         copies.where("NOT row_key.doc_id <=> id").groupBy("row_key"), dropped="collect_set(line_no)"
     )
@@ -54,11 +57,13 @@ def remove_common_lines(
     texts = docs.selectExpr(ROW_KEY, "coalesce(text, '') AS text")
     staying = "transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i])"
     shortened = let("lines", r"split(text, '\n')", rf"array_join({staying}, '\n')")
-    return join_few(texts, losses, "row_key").selectExpr(
+    judged = join_few(texts, losses, "row_key").withColumn("found", _find(banners, min_chars))
+    not_kept_here = "filter(found, line -> NOT line.id <=> row_key.doc_id).line_no"
+    return derive(judged, dropped=f"coalesce(dropped, array()) || {not_kept_here}").selectExpr(
         "row_key.doc_id",
-        f"IF(dropped IS NULL, text, {shortened}) AS text",
+        f"IF(size(dropped) = 0, text, {shortened}) AS text",
         r"octet_length(text) - octet_length(replace(text, '\n')) + 1L AS n_lines",
-        "coalesce(array_size(dropped), 0L) AS n_dropped",
+        "BIGINT(size(dropped)) AS n_dropped",
     )
 
 
@@ -66,12 +71,28 @@ def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """``row_key``, ``line_no`` and ``digest`` of the lines that are long enough to be removed."""
     line_type = pa.struct({"line_no": pa.int32(), "digest": pa.binary()})
 
-    def of_text(text: bytes) -> list[tuple[int, bytes]]:
-        keys = enumerate(line.strip() for line in text.lower().split(b"\n"))
-        return [(no, sha256(key).digest()) for no, key in keys if len(key.decode()) >= min_chars]
-
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(map(of_text, utf8_bytes(texts)), pa.list_(line_type))
+        found = (_line_digests(text, min_chars) for text in utf8_bytes(texts))
+        return pa.array(found, pa.list_(line_type))
 
     lines = map_texts(of_texts, "text", "ARRAY<STRUCT<line_no: INT, digest: BINARY>>")
     return docs.select(F.expr(ROW_KEY), lines.alias("lines")).select("row_key", F.inline("lines"))
+
+
+def _find(lines: DataFrame, min_chars: int) -> Column:
+    """Where a bounded number of lines stand in ``text``, each with the ``id`` of its keeper."""
+    keepers = dict(zip(*lines.select("digest", "id").toArrow().to_pydict().values()))
+    line_type = pa.struct({"line_no": pa.int32(), "id": pa.int64()})
+
+    def of_text(text: bytes) -> list[tuple[int, int | None]]:
+        return [(no, keepers[key]) for no, key in _line_digests(text, min_chars) if key in keepers]
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array(map(of_text, utf8_bytes(texts)), pa.list_(line_type))
+
+    return map_texts(of_texts, "text", "ARRAY<STRUCT<line_no: INT, id: BIGINT>>")
+
+
+def _line_digests(text: bytes, min_chars: int) -> list[tuple[int, bytes]]:
+    keys = enumerate(line.strip() for line in text.lower().split(b"\n"))
+    return [(no, sha256(key).digest()) for no, key in keys if len(key.decode()) >= min_chars]

@@ -26,10 +26,11 @@ def test_the_report_agrees_with_sql_and_python(spark, tmp_path, run_statement, a
     assert_same_rows(result, plain.common_lines(rows))
 
 
-def test_only_texts_that_lose_a_line_are_shuffled(spark, configure):
+def test_only_texts_that_lose_a_rare_line_are_shuffled(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    docs = spark.range(5000).selectExpr("id AS doc_id", f"IF(id < 99, '{BANNER}', hex(id)) AS text")
-    assert shuffled_rows(remove_common_lines(docs)) < 250
+    text = f"'{BANNER}' || CASE WHEN id < 50 THEN 'rare' WHEN id < 2000 THEN '' ELSE hex(id) END"
+    result = remove_common_lines(spark.range(5000).selectExpr("id AS doc_id", f"{text} AS text"))
+    assert shuffled_rows(result) < 150 and result.where("n_dropped = 1").count() == 1998
 
 
 @pytest.mark.parametrize("max_filter_bytes", [1, bloom.MAX_FILTER_BYTES])
