@@ -178,7 +178,8 @@ def _with_roles(profiles: DataFrame) -> DataFrame:
     )
     # Some amounts to send slip into the blank column before their own, which then stays empty.
     slipped = f"""col_no = send_col - 1 AND col_no > first_stock AND 2 * n_with_next < n_amounts
-        AND n_amounts <= max(IF(col_no = send_col, n_amounts, 0)) {_PANEL}"""
+        AND (n_amounts <= max(IF(col_no = send_col, n_amounts, 0)) {_PANEL}
+            OR count_if(endswith(caption, 'stock')) {_PANEL} > 0)"""
     verdict = f"""CASE
         WHEN is_name THEN array('name', 'products')
         WHEN caption IS NOT NULL THEN array(caption, 'caption')

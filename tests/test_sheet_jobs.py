@@ -17,7 +17,7 @@ from tests import awkward
 from tests.plain import Answers
 from tests.plain.sheets import grid_of
 from tests.plain.values import amount_of, token_of
-from tests.support import assert_same_rows, frame, rows_of, tuples, unpack, write_tables
+from tests.support import assert_same_rows, frame, rows_of, sample_dir, tuples, unpack, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -136,6 +136,12 @@ def test_rare_shifted_and_slipped_amounts_are_read_and_printed_numbers_are_not(s
     assert [totals[name] for name in sheets] == [(90, 7), (90, 7), (4, 6), (12, 6), (4, 2), (9, 6)]
 
 
+def test_beside_a_captioned_stock_slipped_amounts_may_outnumber_the_others(store, index):
+    sheet = ",pozo,,pedir\nMora,1,2,\nDoble,3,4,\nCono,5,,6\n"
+    amounts = layouts.read_by_layout(learn_layouts(store, index, {"x.csv": sheet}), index)
+    assert rows_of(amounts.groupBy().sum("stock", "mandar")) == [(9, 12)]
+
+
 def test_the_standard_template_is_found_in_the_sample_sheets(spark, mixed_dir):
     columns = queries.infer_sheet_layouts(spark, mixed_dir)
     assert columns.columns[:5] == ["template", "col_no", "name_col", "role", "evidence"]
@@ -152,7 +158,8 @@ def read_by_captions(folder: str) -> dict[tuple, list[float]]:
     products = {cell.at: answers.meaning(cell)[1] for cell in answers.cells}
     for name, sheet in answers.sheets.items():
         grid = [[token_of(cell) for cell in record] for record in sheet.grid]
-        captions = next((record for record in grid[:5] if send & set(record)), [])
+        heading = (record for record in grid[:5] if not any(amount_of(c)[1] for c in record))
+        captions = next((record for record in heading if send & set(record)), [])
         for start, end in pairwise([0, *(n + 1 for n, c in enumerate(captions) if c in send)]):
             places = product(range(len(grid)), range(start, end))
             named = [(row, col) for row, col in places if products.get((name, row, col))]
@@ -165,9 +172,9 @@ def read_by_captions(folder: str) -> dict[tuple, list[float]]:
     return totals
 
 
-def test_varied_sheets_agree_with_a_reader_that_goes_by_the_captions(spark, mixed_dir):
-    expected = read_by_captions(mixed_dir)
-    read = {row[:2]: row[3:] for row in rows_of(queries.varied_sheet_quantities(spark, mixed_dir))}
+def test_varied_sheets_agree_with_a_reader_that_goes_by_the_captions(spark):
+    expected = read_by_captions(folder := str(sample_dir("sf0.01")))
+    read = {row[:2]: row[3:] for row in rows_of(queries.varied_sheet_quantities(spark, folder))}
     captioned = {name for name, _ in expected}
     keys = expected.keys() | {key for key in read if key[0] in captioned}
     n_equal = sum(key in expected and read.get(key) == pytest.approx(expected[key]) for key in keys)
