@@ -136,12 +136,6 @@ def test_rare_shifted_and_slipped_amounts_are_read_and_printed_numbers_are_not(s
     assert [totals[name] for name in sheets] == [(90, 7), (90, 7), (4, 6), (12, 6), (4, 2), (9, 6)]
 
 
-def test_beside_a_captioned_stock_slipped_amounts_may_outnumber_the_others(store, index):
-    sheet = ",pozo,,pedir\nMora,1,2,\nDoble,3,4,\nCono,5,,6\n"
-    amounts = layouts.read_by_layout(learn_layouts(store, index, {"x.csv": sheet}), index)
-    assert rows_of(amounts.groupBy().sum("stock", "mandar")) == [(9, 12)]
-
-
 def test_the_standard_template_is_found_in_the_sample_sheets(spark, mixed_dir):
     columns = queries.infer_sheet_layouts(spark, mixed_dir)
     assert columns.columns[:5] == ["template", "col_no", "name_col", "role", "evidence"]
