@@ -6,7 +6,7 @@ only the rows that pass it are shuffled to be compared exactly. Everything runs
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, summarize
@@ -49,10 +49,18 @@ class KeyFilter:
 
 
 class KeySet:
-    """The distinct rows of ``keys``, computed once, to be looked for under their column names."""
+    """The distinct rows of ``keys``, computed once, to be looked for under their column names.
 
-    def __init__(self, keys: DataFrame):
-        self.keys, self.size, self._is_small = weighed(keys.distinct())
+    ``found`` has the values of any named SQL aggregates over them, from the same pass.
+    """
+
+    def __init__(self, keys: DataFrame, **aggregates: str):
+        keys, observation = keys.distinct(), Observation()
+        if aggregates:
+            metrics = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+            keys = keys.observe(observation, *metrics)
+        self.keys, self.size, self._is_small = weighed(keys)
+        self.found = observation.get if aggregates else {}
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the flag ``name``, which holds for all rows with one of the keys and few others."""

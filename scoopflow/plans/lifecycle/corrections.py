@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import derive, summarize
 from scoopflow.model import RuleViolation
-from scoopflow.operators.balance import lookup_table, rows_named_by
+from scoopflow.operators.balance import rows_named_by
 from scoopflow.operators.ordered import previous_value
 from scoopflow.plans.lifecycle.changes import change_events, rejections
 from scoopflow.plans.lifecycle.rules import delivery_outcome
 from scoopflow.plans.people import read_people
+from scoopflow.sources.edits import editing
 from scoopflow.sources.store import Store
+from scoopflow.sources.tables import OrderIds
 from scoopflow.workspace import materialize, measure
 
 
@@ -25,8 +27,8 @@ def apply_corrections(store: Store, changes: DataFrame, strict: bool = False) ->
     ``rejected_corrections``, or make a ``strict`` run fail before it writes. Requests that the
     store has judged are skipped, except those that ``apply_changes`` took for duplicates.
     """
-    orders, deliveries = store["pedido"], store.read_or_empty("entrega")
-    requests = changes.where("kind = 'entrega'")
+    named = OrderIds(requests := changes.where("kind = 'entrega'"))
+    orders, deliveries = store.of_orders("pedido", named), store.of_orders("entrega", named)
     if "judged_changes" in store:
         settled = store["judged_changes"].where("outcome <> 'duplicate'")
         requests = requests.join(settled, "seq", "left_anti")
@@ -38,22 +40,14 @@ def apply_corrections(store: Store, changes: DataFrame, strict: bool = False) ->
         raise RuleViolation(f"{found['n_rejected']} corrections break the delivery rules")
 
     applied = verdicts.where("outcome = 'applied'").groupBy("id_pedido")
-    latest = lookup_table(summarize(applied, final="max_by(after, seq)"))
-    marked = derive(
-        orders.join(latest, "id_pedido", "left"), estado="IF(final IS NULL, estado, 'entregado')"
-    )
-    untouched = deliveries.join(latest, "id_pedido", "left_anti")
-    store.commit(
-        replace={
-            "pedido": marked.drop("final"),
-            "entrega": untouched.unionByName(latest.select("id_pedido", "final.*")),
-        },
-        append={
-            "judged_changes": verdicts.select("seq", "id_pedido", "outcome"),
-            "rejected_changes": rejections(verdicts.where("NOT is_correction")),
-            "rejected_corrections": rejections(verdicts.where("is_correction")),
-        },
-    )
+    latest = materialize(summarize(applied, final="max_by(after, seq)"))
+    with editing(store) as draft:
+        draft.update("pedido", latest.selectExpr("id_pedido", "'entregado' AS estado"))
+        draft.delete(["entrega"], "id_pedido", latest.select("id_pedido"))
+        draft.insert("entrega", latest.select("id_pedido", "final.*"))
+        draft.insert("judged_changes", verdicts.select("seq", "id_pedido", "outcome"))
+        draft.insert("rejected_changes", rejections(verdicts.where("NOT is_correction")))
+        draft.insert("rejected_corrections", rejections(verdicts.where("is_correction")))
     return verdicts.where("is_correction").selectExpr(
         "seq",
         "id_pedido",

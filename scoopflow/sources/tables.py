@@ -136,8 +136,9 @@ class OrderIds(KeySet):
     """The orders that some rows name, to be looked up in tables that may be far larger."""
 
     def __init__(self, rows: DataFrame):
-        super().__init__(rows.select(ORDER_KEY).dropna())
-        lowest, highest = self.keys.selectExpr(f"min({ORDER_KEY})", f"max({ORDER_KEY})").first()
+        ids = rows.selectExpr(f"BIGINT({ORDER_KEY})").dropna()
+        super().__init__(ids, lowest=f"min({ORDER_KEY})", highest=f"max({ORDER_KEY})")
+        lowest, highest = self.found["lowest"], self.found["highest"]
         self._between = f"{ORDER_KEY} BETWEEN {lowest}L AND {highest}L" if self.size else "false"
 
     def scan(self, table: Table) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from scoopflow.functions.sql import derive
 from scoopflow.model import ORDER_TABLES, STORE_SCHEMAS
 from scoopflow.plans.integrity.foreign_keys import key_uses
+from scoopflow.plans.lifecycle.changes import apply_changes
 from scoopflow.plans.loading import history
 from scoopflow.plans.loading.named_database import create_tables, open_to_sql
 from scoopflow.plans.maintenance import batch, deletes, rekeys
@@ -16,6 +17,7 @@ from scoopflow.plans.maintenance.storage import lay_out
 from scoopflow.sources.edits import editing
 from scoopflow.sources.store import Store, rehearsal, scratch_store
 from scoopflow.sources.tables import Layout, OrderIds
+from tests import awkward
 from tests.support import (
     assert_same_rows,
     final_plan,
@@ -114,6 +116,18 @@ def test_a_batch_writes_each_changed_table_once_and_alike_in_any_layout(store):
         assert_same_rows(laid_out[name], rows_of(store[name]))
 
 
+def test_a_status_change_rewrites_only_the_range_of_its_order(spark, store):
+    order = {"estado": "emitido", "id_suc": awkward.HARBOUR, "dni_empleado": "boss"}
+    orders = frame(spark, [{"id_pedido": n, **order} for n in range(30)], "pedido")
+    store.commit(replace={"pedido": orders}, create={"contiene": STORE_SCHEMAS["contiene"]})
+    lay_out(store, Layout(range_ids=10, n_ranges=5))
+
+    change = {"seq": 1, "id_pedido": 15, "kind": "estado", "estado": "aprobado"}
+    apply_changes(store := store.fork(), frame(spark, [change], "order_changes"))
+    assert written(store, "*/id_range=*") == ["pedido"]
+    assert_same_rows(store["pedido"].groupBy("estado").count(), [("emitido", 29), ("aprobado", 1)])
+
+
 def test_later_edits_see_and_reach_what_earlier_ones_did(spark):
     store = scratch_store(spark)
     store.commit(append={"t": frame(spark, [(1, "a"), (2, "b"), (None, "c")], "k INT, v STRING")})
