@@ -48,6 +48,7 @@ MAINTENANCE_JOBS = {
 }
 CHANGE_STREAMS = {
     "status": changes.track_order_status,
+    "verdicts": changes.record_verdicts,
     "counts": changes.count_changes,
     "approvals": changes.watch_approvals,
 }

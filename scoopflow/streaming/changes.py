@@ -1,7 +1,7 @@
 """Following the stream of order changes, in which rows may come late, out of order or twice."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -13,6 +13,7 @@ from scoopflow.functions.sql import derive, literal, literals, summarize
 from scoopflow.model import INPUT_SCHEMAS
 from scoopflow.operators.balance import lookup_table
 from scoopflow.operators.ordered import previous_value
+from scoopflow.operators.revisions import last_revisions, next_revisions
 from scoopflow.plans.lifecycle.changes import (
     KINDS,
     combined_effects,
@@ -32,8 +33,8 @@ DELIVERY_HOURS = 72
 
 # What a long history has come to is kept for each stretch of so many sequence numbers.
 STRETCH_SEQS = 2**16
-STRETCHES = "current_status_stretches"
 
+_DEADLINE = f"INTERVAL {DELIVERY_HOURS} HOURS"
 _ID_RANGE = {"lowest": "min(id_pedido)", "highest": "max(id_pedido)"}
 _IS_APPROVAL = "(kind = 'estado' AND estado <=> 'aprobado')"
 _COUNTED = {
@@ -49,15 +50,22 @@ _SCHEMAS = {
         fecha_recepcion TIMESTAMP_NTZ, n_applied BIGINT, n_rejected BIGINT, last_seq BIGINT""",
     "approval_waits": """seq BIGINT, id_pedido BIGINT, due_at TIMESTAMP_NTZ, delivery_seq BIGINT,
         wait_hours DOUBLE""",
+    "change_verdicts": """seq BIGINT, id_pedido BIGINT, kind STRING, changed_at TIMESTAMP_NTZ,
+        outcome STRING, estado_after STRING, dni_admin_after STRING, revision INT""",
 }
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """The ``changes`` of a batch's orders. Those of ``long_ids`` also have ``logged`` ones."""
+    """The ``changes`` of a batch's orders. Those of ``long_ids`` also have ``logged`` ones.
 
+    The batch goes into ``table``, and brings no change before the sequence number ``first_seq``.
+    """
+
+    table: str
     changes: DataFrame
     ids: OrderIds
+    first_seq: int
     logged: DataFrame
     long_ids: OrderIds | None = None
 
@@ -80,10 +88,8 @@ def track_order_status(
 
     def current_status(batch: _Batch, draft: Draft) -> DataFrame:
         known, received = (store.of_orders(name, batch.ids) for name in ("pedido", "entrega"))
-        if batch.long_ids:
-            effects = _resumed_effects(batch, draft, known, received, people)
-        else:
-            effects = order_effects(judge_changes(batch.changes, known, received, people))
+        _, effects = _replay(batch, draft, known, received, people)
+        draft.delete([batch.table], "id_pedido", batch.ids.keys)
         return (
             effects.join(known, "id_pedido", "left_semi")
             .join(received, "id_pedido", "left")
@@ -97,8 +103,37 @@ def track_order_status(
             )
         )
 
-    relevant = changes.where(f"kind IN ({literals(KINDS)})").drop("received_at")
-    return _follow_orders(store, relevant, "current_status", current_status, every, layout)
+    histories = with_histories(_requests(changes).where("id_pedido IS NOT NULL"))
+    return _follow_orders(store, histories, "current_status", current_status, every, layout)
+
+
+def record_verdicts(store: Store, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append to ``change_verdicts`` whether each change was applied, or else why not.
+
+    When a late change alters the outcome of another, or the order's values after it, that verdict
+    is appended again under the next ``revision``. No row is ever rewritten, so a batch writes only
+    what it has to tell, and whoever asked for a change can be told of a reversal.
+    """
+    people = read_people(store)
+
+    def revised_verdicts(batch: _Batch, draft: Draft) -> DataFrame:
+        known, received = (store.of_orders(name, batch.ids) for name in ("pedido", "entrega"))
+        verdicts, _ = _replay(batch, draft, known, received, people)
+        # Earlier verdicts stand, and the files that hold only those are skipped by statistics.
+        may_differ = f"seq >= {batch.first_seq}L"
+        told = store[batch.table].where(may_differ)
+        current = materialize(verdicts.where(may_differ).select(told.drop("revision").columns))
+        return next_revisions(current, told, "seq")
+
+    requests = _requests(changes)
+    orderless = derive(requests.where("id_pedido IS NULL"), is_long="false", is_new="true")
+    histories = with_histories(requests.where("id_pedido IS NOT NULL")).unionByName(orderless)
+    return _follow_orders(store, histories, "change_verdicts", revised_verdicts, every)
+
+
+def standing_verdicts(store: Store) -> DataFrame:
+    """The verdict on each recorded change as it stands, after all that came late so far."""
+    return last_revisions(store["change_verdicts"], "seq")
 
 
 def watch_approvals(
@@ -107,7 +142,8 @@ def watch_approvals(
     """Keep ``approval_waits``: every approval with the first delivery that follows it in time."""
     relevant = changes.where(f"kind = 'entrega' OR {_IS_APPROVAL}")
     relevant = relevant.select("seq", "id_pedido", "kind", "changed_at")
-    return _follow_orders(store, relevant, "approval_waits", _approval_waits, every, layout)
+    histories = with_histories(relevant.where("id_pedido IS NOT NULL"))
+    return _follow_orders(store, histories, "approval_waits", _approval_waits, every, layout)
 
 
 def approval_status(store: Store, now: datetime) -> DataFrame:
@@ -146,49 +182,62 @@ def count_changes(store: Store, changes: DataFrame, every: str | None = None) ->
     return start_stream(changes.dropDuplicates(["seq"]), store, "change_counts", add, every)
 
 
+def _requests(changes: DataFrame) -> DataFrame:
+    return changes.where(f"kind IN ({literals(KINDS)})").drop("received_at")
+
+
 def _follow_orders(
     store: Store,
-    changes: DataFrame,
+    histories: DataFrame,
     table: str,
     recompute: Callable[[_Batch, Draft], DataFrame],
     every: str | None,
-    layout: Layout,
+    layout: Layout | None = None,
 ) -> StreamingQuery:
-    """Replace the rows of each batch's orders by what ``recompute`` makes of their histories.
+    """Add to ``table`` what ``recompute`` makes of each batch; it deletes the rows that this ousts.
 
     Histories come from the stream's state. The few that are too long for it come from a log, which
     is only ever appended to. A new table gets ``layout``, and since ids grow with time, a batch
-    rewrites only its last few partitions.
+    rewrites only its last few partitions. A batch of nothing but copies writes no row.
     """
-    log, changes = f"{table}_long_histories", changes.where("id_pedido IS NOT NULL")
+    log, requested = f"{table}_long_histories", histories.drop("is_long", "is_new").schema
     if table not in store:
         result = store.new_table(table, _SCHEMAS[table], layout)
-        store.commit(create={log: changes.schema.toDDL()}, attach={table: result})
+        store.commit(create={log: requested.toDDL()}, attach={table: result})
 
     def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
-        rows, found = measure(rows, n_long="count_if(is_long)")
-        histories, overflow = rows.drop("is_long"), rows.where("is_long").drop("is_long")
-        batch = _Batch(histories, OrderIds(rows), logged=histories.limit(0))
+        rows, found = measure(rows, n_long="count_if(is_long)", first="min(IF(is_new, seq, NULL))")
+        if found["first"] is None:
+            store.commit(marks=marks)
+            return
+        changes, overflow = rows[requested.names], rows.where("is_long")[requested.names]
+        batch = _Batch(table, changes, OrderIds(rows), found["first"], logged=changes.limit(0))
         with editing(store) as draft:
             if found["n_long"]:
                 long_ids = OrderIds(overflow)
-                batch = _Batch(histories, batch.ids, store.of_orders(log, long_ids), long_ids)
+                batch = replace(batch, logged=store.of_orders(log, long_ids), long_ids=long_ids)
                 draft.insert(log, overflow)
-            draft.delete([table], "id_pedido", batch.ids.keys)
             draft.insert(table, recompute(batch, draft))
             draft.marks.update(marks)
 
-    return start_stream(with_histories(changes), store, table, update, every)
+    return start_stream(histories, store, table, update, every)
 
 
-def _resumed_effects(
+def _replay(
     batch: _Batch, draft: Draft, orders: DataFrame, deliveries: DataFrame, people: DataFrame
-) -> DataFrame:
-    """The effects of all changes, without replaying the stretches that no new change precedes."""
-    history, settled = batch.changes, []
-    if STRETCHES in draft:
+) -> tuple[DataFrame, DataFrame]:
+    """The verdicts on the replayed changes, and the effects of all changes of the batch's orders.
+
+    Of a long history, the stretches that no new change precedes are not replayed.
+    """
+    history, settled, summaries = batch.changes, [], f"{batch.table}_stretches"
+    if not batch.long_ids:
+        verdicts = judge_changes(history, orders, deliveries, people)
+        return verdicts, order_effects(verdicts)
+
+    if summaries in draft:
         earliest = summarize(history.groupBy("id_pedido"), first_new="min(seq)")
-        stretches = draft.of_orders(STRETCHES, batch.long_ids).join(earliest, "id_pedido")
+        stretches = draft.of_orders(summaries, batch.long_ids).join(earliest, "id_pedido")
         settled.append(materialize(stretches.where("last_seq < first_new").drop("first_new")))
         so_far = batch.long_ids.keys.join(combined_effects(*settled), "id_pedido", "left")
         so_far = lookup_table(derive(so_far, resume_at=f"coalesce(last_seq + 1, {-(2**63)}L)"))
@@ -203,9 +252,9 @@ def _resumed_effects(
     verdicts = judge_changes(history, orders, deliveries, people)
     replayed = order_effects(derive(verdicts, stretch=f"seq DIV {STRETCH_SEQS}"), "stretch")
     stretches = reduce(DataFrame.unionByName, settled, materialize(replayed.drop("stretch")))
-    draft.delete([STRETCHES], "id_pedido", batch.long_ids.keys)
-    draft.insert(STRETCHES, batch.long_ids.matching(stretches))
-    return combined_effects(stretches)
+    draft.delete([summaries], "id_pedido", batch.long_ids.keys)
+    draft.insert(summaries, batch.long_ids.matching(stretches))
+    return verdicts, combined_effects(stretches)
 
 
 def _in_range(ids: Mapping[str, int | None]) -> str:
@@ -214,10 +263,31 @@ def _in_range(ids: Mapping[str, int | None]) -> str:
     return "id_pedido BETWEEN {lowest}L AND {highest}L".format(**ids)
 
 
-def _approval_waits(batch: _Batch, _: Draft) -> DataFrame:
+def _approval_waits(batch: _Batch, draft: Draft) -> DataFrame:
+    """Of a long history, only the approvals whose days a new change touches are paired again."""
+    draft.delete([batch.table], "id_pedido", batch.ids.keys)
+    if not batch.long_ids:
+        return _paired_approvals(batch.changes)
+
+    by_order = batch.long_ids.matching(batch.changes).groupBy("id_pedido")
+    spans = lookup_table(
+        summarize(by_order, opens="min(changed_at)", closes=f"max(changed_at) + {_DEADLINE}")
+    )
+    logged = batch.logged.join(spans, "id_pedido")
+    nearby = logged.where(f"changed_at BETWEEN opens - {_DEADLINE} AND closes")
+    paired = _paired_approvals(batch.changes.union(nearby[batch.changes.columns]))
+    stored = draft.store.of_orders(batch.table, batch.long_ids)
+
+    is_touched = "opens IS NULL OR due_at BETWEEN opens AND closes"
+    touched = paired.join(spans, "id_pedido", "left").where(is_touched)
+    others = stored.join(spans, "id_pedido").where(f"NOT ({is_touched})")
+    return touched.unionByName(others).select(paired.columns)
+
+
+def _paired_approvals(changes: DataFrame) -> DataFrame:
     """Walk each order backwards in time, so an approval sees only the nearest delivery after it."""
     backwards = derive(
-        batch.changes.unionByName(batch.logged).distinct(),
+        changes.distinct(),
         earliness="TIMESTAMP_NTZ'1970-01-01' - changed_at",
         is_approval="kind = 'estado'",
         precedence="~seq",
@@ -225,7 +295,7 @@ def _approval_waits(batch: _Batch, _: Draft) -> DataFrame:
     delivery = "IF(is_approval, NULL, struct(seq, changed_at))"
     order = ["earliness", "is_approval", "precedence"]
     paired = previous_value(backwards, ["id_pedido"], order, delivery, "next").where("is_approval")
-    due = derive(paired, due_at=f"changed_at + INTERVAL {DELIVERY_HOURS} HOURS")
+    due = derive(paired, due_at=f"changed_at + {_DEADLINE}")
     waited = hours_between("changed_at", "next.changed_at")
     return due.selectExpr(
         "seq",

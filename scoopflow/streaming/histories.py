@@ -10,8 +10,9 @@ floods a batch, its changes pass through many tasks side by side.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -27,10 +28,11 @@ _BUNDLES = "id_pedido BIGINT, lane BIGINT, is_long BOOLEAN, changes ARRAY<STRING
 
 
 def with_histories(changes: DataFrame) -> DataFrame:
-    """For each order in a batch of changes, all its distinct changes so far, with ``is_long``.
+    """For each order with a new change, all its distinct ones, with ``is_long`` and ``is_new``.
 
-    The changes of a long order come only once, and possibly as copies. Whether an order is long
-    depends only on how many it has, so a batch that is run again gives the same changes.
+    An order of which a batch brings only copies is left out. The changes of a long order come only
+    once, and possibly as copies that count as new. Whether an order is long depends only on how
+    many it has, so a batch that is run again gives the same changes.
     """
     packed = changes.select("id_pedido", F.to_json(F.struct("*"), _JSON).alias("change"))
     histories = (
@@ -38,15 +40,15 @@ def with_histories(changes: DataFrame) -> DataFrame:
         .groupBy("id_pedido", "lane")
         .applyInPandasWithState(
             _remembering(STATE_CHANGES),
-            outputStructType="is_long BOOLEAN, changes ARRAY<STRING>",
+            outputStructType="is_long BOOLEAN, n_earlier BIGINT, changes ARRAY<STRING>",
             stateStructType="is_long BOOLEAN, changes ARRAY<STRING>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    rows = histories.select("is_long", F.explode("changes").alias("change"))
+    rows = histories.selectExpr("is_long", "n_earlier", "posexplode(changes) AS (turn, change)")
     unpacked = rows.withColumn("change", F.from_json("change", changes.schema, _JSON))
-    return unpacked.select("change.*", "is_long")
+    return unpacked.selectExpr("change.*", "is_long", "turn >= n_earlier AS is_new")
 
 
 def _bundle(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,21 +70,26 @@ def _bundle(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _remembering(limit: int):
+    def handed_out(is_long: bool, n_earlier: int, history: Iterable[str]) -> pd.DataFrame:
+        row = {"is_long": [is_long], "n_earlier": [n_earlier], "changes": [list(history)]}
+        return pd.DataFrame(row)
+
     def remember(
         key: tuple[int, int], bundles: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         passes_through = bool(key[1])
-        is_long, held = state.getOption or (passes_through, [])
-        history = set(held)
+        was_long, held = state.getOption or (passes_through, [])
+        is_long, history, n_earlier = was_long, dict.fromkeys(held), len(held)
         for some in bundles:
-            history.update(*some["changes"].array)
+            history |= dict.fromkeys(chain.from_iterable(some["changes"].array))
             is_long = is_long or len(history) > limit or any(some["is_long"].array)
             if is_long:
-                yield pd.DataFrame({"is_long": [True], "changes": [list(history)]})
-                history.clear()
-        if not passes_through:
+                yield handed_out(True, n_earlier, history)
+                history, n_earlier = {}, 0
+        has_grown = len(history) > n_earlier
+        if has_grown or is_long != was_long:
             state.update((is_long, list(history)))
-        if not is_long:
-            yield pd.DataFrame({"is_long": [False], "changes": [list(history)]})
+        if has_grown:
+            yield handed_out(False, n_earlier, history)
 
     return remember

@@ -145,6 +145,9 @@ class ChangeAnswers(Tables):
             if o.outcomes:
                 yield o.id_pedido, o.estado, o.dni_admin, o.delivery[2], *o.counts, o.last_seq
 
+    def stream_change_verdicts(self):
+        return self.replayed("estado", "entrega")[1]
+
     def stream_change_counts(self):
         branches = {order.id_pedido: order.id_suc for order in self.pedido}
         days = grouped(self.changes, lambda c: (branches.get(c.id_pedido), c.changed_at.date()))
