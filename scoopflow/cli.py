@@ -33,7 +33,12 @@ from scoopflow.sources.files import read_files
 from scoopflow.sources.store import Store
 from scoopflow.sources.tables import Layout
 from scoopflow.streaming import changes
-from scoopflow.streaming.files import clean_arriving_sheets, load_arriving_orders
+from scoopflow.streaming.files import (
+    FILE_TABLES,
+    clean_arriving_sheets,
+    collect_arriving_files,
+    load_arriving_orders,
+)
 from scoopflow.streaming.inbox import SETTLE_TIME, Inbox
 
 MAINTENANCE_JOBS = {
@@ -62,6 +67,7 @@ _ARGUMENTS = {
     "job": {"choices": MAINTENANCE_JOBS},
     "stream": {"choices": CHANGE_STREAMS},
     "name": {"metavar": "name", "help": "one of: %(choices)s", "choices": named_queries()},
+    "table": {"choices": FILE_TABLES},
     "tables": {"nargs": "+"},
     "url": {"help": "JDBC URL of the database"},
     "statement": {"help": "a query over the store's eleven tables"},
@@ -134,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-orders", _merge_orders, "source url --file-rules --now")
     add("export", _export, "out --store")
     add("invent-roster", _invent_roster, "out --branches --seed --now")
+    add("watch-files", _watch_files, f"table source --store {watching}")
     add("watch-sheets", _watch_sheets, f"source --store --products --aliases {watching}")
     add("watch-orders", _watch_orders, f"{loading} {watching}")
     add("watch-changes", _watch_changes, "stream source --store --every")
@@ -244,6 +251,12 @@ def _invent_roster(spark: SparkSession, arguments: Arguments) -> None:
     write_roster(invent_roster(branches, _now(arguments).date(), arguments.seed), arguments.out)
 
 
+def _watch_files(spark: SparkSession, arguments: Arguments) -> None:
+    """Collect arriving files, whole, in the table that the reports on them read."""
+    store = Store(spark, arguments.store)
+    collect_arriving_files(store, _inbox(arguments), arguments.table, arguments.every)
+
+
 def _watch_sheets(spark: SparkSession, arguments: Arguments) -> None:
     """Clean sheets into the store as they arrive in a folder."""
     store, index = Store(spark, arguments.store), _index(spark, arguments)

@@ -2,6 +2,9 @@
 
 A quarantine is only appended to. Its rows carry the number of the ``input`` that they came from,
 and the store notes that input's digest in the same commit, so loading it again adds nothing.
+
+Whole files are refused by name instead, and may get another try. Their rows carry a ``revision``,
+which grows whenever a file is refused with other bytes or for another reason.
 """
 
 from collections.abc import Iterable
@@ -11,8 +14,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import derive
+from scoopflow.operators.revisions import next_revisions
 from scoopflow.sources.store import Store
 from scoopflow.sources.tables import Table
+from scoopflow.workspace import save_iteration
 
 LAST_INPUT = "quarantined.last_input"
 
@@ -29,6 +34,21 @@ def with_input_number(store: Store, rows: DataFrame) -> DataFrame:
     return derive(rows, input=f"{store.mark(LAST_INPUT, 0) + 1}L")
 
 
+def new_refusals(store: Store, **refused_files: DataFrame) -> dict[str, DataFrame]:
+    """What to append to these quarantines of files; nothing for a stored one that gains no row."""
+    tables = {}
+    for name, rows in refused_files.items():
+        if name not in store:
+            tables[name] = next_revisions(rows, None, "file_name")
+            continue
+        rows, n_rows = save_iteration(rows)
+        if n_rows:
+            rows, n_rows = save_iteration(next_revisions(rows, store[name], "file_name"))
+        if n_rows:
+            tables[name] = rows
+    return tables
+
+
 class Quarantine:
     """The ``tables`` and ``marks`` to commit for one input's refusals.
 

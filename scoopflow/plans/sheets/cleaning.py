@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from scoopflow.functions.quantities import handwritten_quantity
 from scoopflow.functions.sql import derive, literal, summarize
 from scoopflow.operators.balance import across_cores
+from scoopflow.plans.loading.quarantine import new_refusals
 from scoopflow.plans.sheets.matching import CatalogIndex, match_cells
 from scoopflow.plans.sheets.reading import Sheets, cells_of, read_sheets
 from scoopflow.sources.files import read_files, write_files
@@ -132,7 +133,8 @@ def write_cleaned(
         return rows
 
     def set_failed_aside() -> None:
-        quarantine.commit(upsert={"rejected_sheets": (sheets.failed(), ["file_name"])})
+        if refusals := new_refusals(quarantine, rejected_sheets=sheets.failed()):
+            quarantine.commit(append=refusals)
 
     rows, _ = concurrently(spark, write_good, set_failed_aside)
     logger.info("cleaned %d sheets; %d failed", sheets.n_good, sheets.n_failed)

@@ -7,7 +7,7 @@ Nothing is overwritten or removed, and earlier versions stay readable.
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import asdict
@@ -106,23 +106,17 @@ class Store:
         create: Mapping[str, str] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        upsert: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None,
         attach: Mapping[str, Table] | None = None,
         marks: Mapping[str, Any] | None = None,
         verify: Callable[[Self], None] | None = None,
     ) -> None:
         """Change several tables and marks in one step.
 
-        ``create`` maps tables that start anew, empty, to their schemas. ``upsert`` maps a table
-        to its changed rows and key columns, and rewrites it. ``attach`` has tables that ``write``
-        gave. ``verify`` sees the store as written and can raise to keep it from being published.
+        ``create`` maps tables that start anew, empty, to their schemas. ``attach`` has tables that
+        ``write`` gave. ``verify`` sees the store as written and can raise to keep it unpublished.
         """
         tables = {name: self.new_table(name, ddl) for name, ddl in (create or {}).items()}
-        tables, replace = {**tables, **(attach or {})}, dict(replace or {})
-        for name, (rows, keys) in (upsert or {}).items():
-            if name in self:
-                rows = self[name].join(rows, list(keys), "left_anti").unionByName(rows)
-            replace[name] = rows
+        tables, replace = {**tables, **(attach or {})}, replace or {}
 
         writes = {}
         for name, rows in {**replace, **(append or {})}.items():

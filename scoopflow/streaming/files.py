@@ -1,4 +1,4 @@
-"""Cleaning sheets and loading orders as branches drop them into a folder.
+"""Collecting files, cleaning sheets and loading orders as branches drop them into a folder.
 
 Should a file change after it was taken, it is reported rather than taken twice.
 """
@@ -8,14 +8,49 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from scoopflow.functions.sql import derive
+from scoopflow.functions.text import decoded
+from scoopflow.model import INPUT_SCHEMAS, column_types
 from scoopflow.plans.loading.orders import OrderLoader
+from scoopflow.plans.loading.quarantine import new_refusals
 from scoopflow.plans.sheets.cleaning import CLEANED_COLUMNS, cleaned_rows
 from scoopflow.plans.sheets.matching import CatalogIndex
 from scoopflow.plans.sheets.reading import read_sheets
-from scoopflow.sources.files import changed_files, records_of
+from scoopflow.sources.files import FILE_FACTS, changed_files, records_of, with_file_facts
 from scoopflow.sources.store import Store
 from scoopflow.streaming.inbox import Follower, Inbox
 
+FILE_TABLES = ("raw_sheets", "varied_sheets", "order_files")
+
+
+def collect_arriving_files(
+    store: Store, inbox: Inbox, table: str, every: str | None = None
+) -> None:
+    """Append each arriving file, whole, to one of the ``FILE_TABLES``, which may have rows already.
+
+    The reports on sheets and order files read those tables, so they scan a few Parquet files and
+    never list or open the loose ones. A name is taken once. Other bytes that come under it later
+    are kept in ``<table>_corrected``, by revision. Order files are stored as decoded text.
+    """
+    if table not in FILE_TABLES:
+        raise ValueError(f"table must be one of {', '.join(FILE_TABLES)}, not {table!r}")
+    taken, corrected, schema = f"{table}_taken", f"{table}_corrected", INPUT_SCHEMAS[table]
+    content = "content" if column_types(schema)["content"] == "BINARY" else decoded("content")
+    if table not in store:
+        store.commit(create={table: schema})
+    if taken not in store:
+        store.commit(append={taken: with_file_facts(store[table]).select(FILE_FACTS)})
+
+    def collect(files: DataFrame, marks: Mapping[str, int]) -> None:
+        known = records_of(files, store[taken])
+        rows = derive(with_file_facts(files), content=content).select(*FILE_FACTS, "content")
+        new = rows.join(known, "file_name", "left_anti")
+        again = rows.join(changed_files(files, known), "file_name", "left_semi")
+        tables = {table: new, taken: new, **new_refusals(store, **{corrected: again})}
+        store.commit(append=tables, marks=marks)
+
+    Follower(store, inbox, f"collect_{table}", collect, [taken, corrected]).run(every)
+
 
 def clean_arriving_sheets(
     store: Store, inbox: Inbox, index: CatalogIndex, every: str | None = None
@@ -29,15 +64,15 @@ def clean_arriving_sheets(
         set_aside = {}
         if "seen_sheets" in store:
             seen = records_of(files, store["seen_sheets"])
-            set_aside["changed_sheets"] = changed_files(files, seen), ["file_name"]
+            set_aside["changed_sheets"] = changed_files(files, seen)
             files = files.join(seen, "file_name", "left_anti")
         sheets = read_sheets(files)
         tables = {
             "cleaned_sheets": cleaned_rows(sheets.rows, index).select(CLEANED_COLUMNS),
             "seen_sheets": sheets.files,
+            **new_refusals(store, rejected_sheets=sheets.failed(), **set_aside),
         }
-        set_aside["rejected_sheets"] = sheets.failed(), ["file_name"]
-        store.commit(append=tables, upsert=set_aside, marks=marks)
+        store.commit(append=tables, marks=marks)
 
     records = ["seen_sheets", "changed_sheets"]
     Follower(store, inbox, "clean_sheets", clean, records).run(every)

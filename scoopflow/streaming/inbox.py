@@ -119,7 +119,7 @@ class Follower:
             n_waiting="count_if(NOT settled)",
         )
         if n["n_settled"]:
-            self.handle(listing.read(left.where("settled")), {})
+            self.handle(materialize(listing.read(left.where("settled"))), {})
         return not n["n_waiting"]
 
     def _known(self) -> DataFrame | None:

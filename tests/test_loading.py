@@ -285,6 +285,19 @@ def test_a_rerun_opens_no_loaded_file_and_reports_changed_ones(store, tmp_path):
     assert rows_of(store["changed_files"].select("file_name")) == [("zzport_b.csv",)]
 
 
+def test_every_refusal_of_a_file_stays_and_a_repeated_one_writes_nothing(spark, store):
+    loader, twice = OrderLoader(store, store["name_lists"]), awkward.ORDER_FILES["zzport_twice.csv"]
+    folders = []
+    for content in twice, twice, twice + "\n":
+        loader.load(frame(spark, [("zzport_twice.csv", NOW, content)], "order_files"), NOW)
+        folders.append(store.table("rejected_files").paths)
+
+    assert folders[0] == folders[1] == folders[2][:-1]
+    refusals = [(len(twice.encode()) + n, "repeated_product", n + 1) for n in (0, 1)]
+    assert_same_rows(store["rejected_files"].select("length", "reason", "revision"), refusals)
+    assert rows_of(refused_files(store).select("length", "reason", "revision")) == refusals[1:]
+
+
 def test_publishing_completes_a_half_filled_database(spark, store, awkward_dir):
     tables = history.check_history(store, NOW).loaded()
     half = {name: rows.where("id_pedido % 2 = 0") for name, rows in tables.items()}

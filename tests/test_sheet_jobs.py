@@ -35,9 +35,8 @@ def test_a_folder_becomes_one_sorted_file_per_readable_sheet(spark, awkward_dir,
     ]
     good = set(answers.sheets) - set(dict(failed))
     assert (run.n_good, run.n_failed) == (len(good), len(failed))
-    assert_same_rows(
-        Store(spark, f"{out}/_quarantine")["rejected_sheets"].drop("modified_at"), failed
-    )
+    rejected = Store(spark, f"{out}/_quarantine")["rejected_sheets"]
+    assert_same_rows(rejected.select("file_name", "reason"), failed)
     assert {file.name for file in out.iterdir()} == {
         "_quarantine",
         *(f"pedidos_suc_{n}" for n in good),

@@ -19,20 +19,19 @@ def pairs(spark, *rows):
     return frame(spark, rows, "key INT, value STRING")
 
 
-def test_commits_append_replace_and_upsert(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
+def test_commits_append_and_replace(spark, tmp_path):
+    store, appended = Store(spark, str(tmp_path)), []
     for n in range(3):
-        rows = pairs(spark, (0, f"run {n}"), (n + 1, "new"))
-        store.commit(
-            append={"a": rows}, replace={"r": rows}, upsert={"u": (rows, ["key"])}, marks={"n": n}
-        )
-    compact(store, "u")
-    store.commit(upsert={"u": (pairs(spark, (1, "changed")), ["key"])})
+        appended += [(0, f"run {n}"), (n + 1, "new")]
+        rows = pairs(spark, *appended[-2:])
+        store.commit(append={"a": rows}, replace={"r": rows}, marks={"n": n})
+    compact(store, "a")
+    store.commit(append={"a": pairs(spark, (1, "later"))})
 
     reopened = Store(spark, str(tmp_path))
-    assert (reopened.version, reopened.mark("n"), reopened["a"].count()) == (5, 2, 6)
+    assert (reopened.version, reopened.mark("n"), len(reopened.table("a").paths)) == (5, 2, 2)
     assert_same_rows(reopened["r"], [(0, "run 2"), (3, "new")])
-    assert_same_rows(reopened["u"], [(0, "run 2"), (1, "changed"), (2, "new"), (3, "new")])
+    assert_same_rows(reopened["a"], [*appended, (1, "later")])
 
 
 def test_a_failed_or_overtaken_commit_changes_no_table(spark, tmp_path):

@@ -16,7 +16,11 @@ from scoopflow.sources.files import FILE_FACTS, Listing, with_file_facts
 from scoopflow.sources.store import Store
 from scoopflow.sources.tables import Layout
 from scoopflow.streaming import changes, histories, inbox
-from scoopflow.streaming.files import clean_arriving_sheets, load_arriving_orders
+from scoopflow.streaming.files import (
+    clean_arriving_sheets,
+    collect_arriving_files,
+    load_arriving_orders,
+)
 from scoopflow.streaming.inbox import Inbox
 from scoopflow.streaming.runner import start_stream
 from tests import awkward
@@ -60,7 +64,7 @@ def test_sheets_are_cleaned_once(store, awkward_dir, tmp_path):
     )
     assert_same_rows(final["cleaned_sheets"], answers.clean_sheets())
     failed = [(name, status) for name, *_, status in answers.sheet_formats() if status != "ok"]
-    assert_same_rows(final["rejected_sheets"].drop("modified_at"), failed)
+    assert_same_rows(final["rejected_sheets"].select("file_name", "reason"), failed)
 
 
 @pytest.mark.parametrize("archived", [False, True])
@@ -80,6 +84,25 @@ def test_orders_are_loaded_once(store, awkward_dir, tmp_path, archived):
     assert sorted(rows_of(stored.select("id_pedido"))) == [(o.id_pedido,) for o in answers.loaded]
 
 
+def test_collected_files_join_the_stored_ones_once_and_keep_their_corrections(store, tmp_path):
+    stored = rows_of(store["order_files"].select("file_name", "content"))
+    arrivals = [
+        {"new.csv": "año", "latin.csv": "año".encode("latin-1"), "_hidden.csv": "x", "no.csv": ""},
+        {"new.csv": "corrected", "zzport_1.csv": awkward.ORDER_FILES["zzport_1.csv"]},
+    ]
+    watched = Inbox(f"{tmp_path}/in", settle=AT_ONCE)
+    final = run_with_a_crash(
+        store,
+        lambda half: unpack(arrivals[half], tmp_path / "in"),
+        lambda target: collect_arriving_files(target, watched, "order_files"),
+    )
+    added = {"new.csv": "año", "latin.csv": "año", "_hidden.csv": "x", "no.csv": ""}
+    assert final["order_files"].dtypes == store["order_files"].dtypes
+    assert_same_rows(final["order_files"].drop("modified_at"), [*stored, *added.items()])
+    corrections = final["order_files_corrected"].select("file_name", "content", "revision")
+    assert rows_of(corrections) == [("new.csv", "corrected", 1)]
+
+
 def test_uploads_in_progress_are_waited_for_and_later_edits_reported(store, tmp_path):
     order, loader = awkward.ORDER_FILES["zzport_1.csv"], OrderLoader(store, store["name_lists"])
     unpack({"zzport_a.csv": order, "_zzport_b.csv": order, "zzport_c.csv": ""}, tmp_path)
