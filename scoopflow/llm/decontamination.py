@@ -14,8 +14,9 @@ and nothing is shuffled but the hits and one short row per document.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scoopflow.functions.sql import derive, derive_once, let, summarize
+from scoopflow.functions.sql import derive, derive_once, let, literal, summarize
 from scoopflow.llm.joins import ROW_KEY, join_few
 from scoopflow.llm.words import listed, lower_words
 from scoopflow.operators.balance import lookup_table
@@ -24,9 +25,14 @@ from scoopflow.workspace import measure_table, save_table
 
 WINDOW_WORDS = 10
 
+# It holds a word, so that the words around a masked passage do not close up into a new window.
+MASK = "[BENCHMARK]"
+
 # Words end at every ASCII character that is neither a letter nor a digit.
 _SEPARATORS = listed(chr(code) for code in range(128) if not chr(code).isalnum())
-_WORDS = lower_words("text", f"[^{_SEPARATORS}]+")
+_WORD = f"[^{_SEPARATORS}]+"
+_WORDS = lower_words("text", _WORD)
+_ITEM_ID = "coalesce(STRING(item_id), '') AS item_id"
 _FINGERPRINT = ["width", "fingerprint"]
 
 
@@ -65,6 +71,45 @@ def drop_contaminated(
     return judged.where("is_hit IS NULL").select("document.*")
 
 
+def mask_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, mask: str = MASK
+) -> DataFrame:
+    """All rows, with ``mask`` in place of each span that ``find_contamination`` finds in ``text``.
+
+    This saves a long document that quotes one item. A span goes from its first word's first
+    character to its last word's last. The rest of the text, all other columns, and rows without a
+    span, null texts included, stay as they are. Hardly any text without a span is shuffled.
+    """
+    _, shared = _search(docs, benchmark, window_words)
+    keyed = docs.selectExpr(ROW_KEY, "struct(*) AS document")
+    judged = join_few(keyed, shared.selectExpr("row_key", f"{_runs('places')} AS spans"), "row_key")
+    text = F.expr(f"IF(spans IS NULL, document.text, {_masked('document.text', 'spans', mask)})")
+    return judged.select(F.col("document").withField("text", text).alias("new")).select("new.*")
+
+
+def find_leaked_items(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+) -> DataFrame:
+    """The same search from the benchmark's side, to set items aside when the corpus must stay.
+
+    Every ``item_id``, as text, gets its distinct ``n_windows``, the ``n_leaked`` of those that
+    occur anywhere, and the ``n_docs`` that hold one. Repeated rows of either table count once, and
+    an item without words has only zeros. Odd rows are read as in ``find_contamination``.
+    """
+    _, windows, occurrences = _occurrences(docs, benchmark, window_words)
+    hits = save_table(occurrences.select("item_id", "window", "row_key"))
+    counted = {
+        "n_windows": windows.select("item_id", "window"),
+        "n_leaked": hits.select("item_id", "window"),
+        "n_docs": hits.select("item_id", "row_key"),
+    }
+    report = benchmark.selectExpr(_ITEM_ID).distinct()
+    for name, rows in counted.items():
+        counts = summarize(rows.distinct().groupBy("item_id"), **{name: "count(*)"})
+        report = report.join(counts, "item_id", "left")
+    return report.fillna(0)
+
+
 def winnow(texts: DataFrame, widths: Iterable[int]) -> DataFrame:
     """Replace ``text`` by ``n_words`` and a row for each fingerprint under each window ``width``.
 
@@ -82,6 +127,21 @@ def _search(
     docs: DataFrame, benchmark: DataFrame, window_words: int
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's ``n_words``, and the hit ``places`` and ``item_ids`` of those that have any."""
+    sizes, _, occurrences = _occurrences(docs, benchmark, window_words)
+    found = summarize(
+        occurrences.groupBy("row_key"),
+        windows="collect_set(struct(start, width))",
+        item_ids="sort_array(collect_set(item_id))",
+    )
+    covered = "flatten(transform(windows, w -> sequence(w.start, w.start + w.width - 1)))"
+    shared = derive(found, places=f"sort_array(array_distinct({covered}))").drop("windows")
+    return sizes, shared
+
+
+def _occurrences(
+    docs: DataFrame, benchmark: DataFrame, window_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's ``n_words``, the items' windows, and each place where a row holds one."""
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")
     windows, widths = _item_windows(benchmark, window_words)
@@ -90,22 +150,13 @@ def _search(
     marked = wanted.mark(winnow(docs.selectExpr(ROW_KEY, "text"), widths), "is_hit")
     saved = save_table(marked.where("is_first OR is_hit"))
     occurrences = _extend(saved.where("is_hit")).join(windows, [*_FINGERPRINT, "window"])
-    found = summarize(
-        occurrences.groupBy("row_key"),
-        windows="collect_set(struct(start, width))",
-        item_ids="sort_array(collect_set(item_id))",
-    )
-    covered = "flatten(transform(windows, w -> sequence(w.start, w.start + w.width - 1)))"
-    shared = derive(found, places=f"sort_array(array_distinct({covered}))").drop("windows")
-    return saved.where("is_first").select("row_key", "n_words"), shared
+    return saved.where("is_first").select("row_key", "n_words"), windows, occurrences
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, list[int]]:
     """Every item's windows by fingerprint, and their widths, of which there are only a few."""
     items = benchmark.selectExpr(
-        "coalesce(STRING(item_id), '') AS item_id",
-        "text",
-        f"least(size({_WORDS}), {window_words}) AS own_width",
+        _ITEM_ID, "text", f"least(size({_WORDS}), {window_words}) AS own_width"
     )
     items, found = measure_table(items, widths="collect_set(own_width)")
     widths = sorted(set(found["widths"]) - {0}) or [window_words]
@@ -147,3 +198,13 @@ def _runs(places: str) -> str:
     starts = f"filter({places}, (place, i) -> NOT get({places}, i - 1) <=> place - 1)"
     lasts = f"filter({places}, (place, i) -> NOT get({places}, i + 1) <=> place + 1)"
     return f"zip_with({starts}, {lasts}, (a, b) -> struct(a AS start, b + 1 AS stop))"
+
+
+def _masked(text: str, spans: str, mask: str) -> str:
+    """The stretches of a text between its spans of words, joined by ``mask``."""
+    froms, untils = f"array(0) || {spans}.stop", f"{spans}.start || array(size(gaps) - 1)"
+    stretch = "array_join(slice(pieces, a + 1, b - a), '') || gaps[b]"
+    joined = f"array_join(zip_with({froms}, {untils}, (a, b) -> {stretch}), {literal(mask)})"
+    words = f"regexp_extract_all({text}, {literal(_WORD)}, 0)"
+    pieces = f"zip_with(gaps, {words}, (gap, word) -> gap || word)"
+    return let("gaps", f"split({text}, {literal(_WORD)})", let("pieces", pieces, joined))

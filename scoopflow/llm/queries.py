@@ -33,10 +33,11 @@ SITE_RULES = (
 # The fifth of the documents on which the toxicity classifier can be evaluated.
 HELD_OUT = "coalesce(crc32(BINARY(STRING(doc_id))) % 5 = 0, false)"
 
-# What two of the queries return, in DuckDB's dialect and written to be read rather than to scale.
+# What three of the queries return, in DuckDB's dialect and written to be read rather than to scale.
 _STATEMENTS = resources.files("scoopflow.llm") / "sql"
 EXACT_DUPLICATES_SQL = (_STATEMENTS / "exact_duplicates.sql").read_text("utf-8")
 COMMON_LINES_SQL = (_STATEMENTS / "common_lines.sql").read_text("utf-8")
+BENCHMARK_OVERLAPS_SQL = (_STATEMENTS / "benchmark_overlaps.sql").read_text("utf-8")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

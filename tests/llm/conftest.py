@@ -16,11 +16,12 @@ def as_if_skewed(as_if_large, monkeypatch) -> None:
 
 @pytest.fixture
 def run_statement():
-    """The column names and rows that DuckDB gives for a statement over a folder's documents."""
+    """The column names and rows that DuckDB gives for a statement over a folder's texts."""
 
     def run(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         with duckdb.connect() as connection:
-            connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+            for name in "documents", "benchmark":
+                connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
             result = connection.sql(statement)
             return result.columns, result.fetchall()
 

@@ -1,14 +1,23 @@
 """Winnowing against a search for every window at every place."""
 
 import random
+import re
 
 import pytest
 
 from scoopflow.llm import queries
-from scoopflow.llm.decontamination import drop_contaminated, find_contamination, winnow
+from scoopflow.llm.decontamination import (
+    drop_contaminated,
+    find_contamination,
+    find_leaked_items,
+    mask_contaminated,
+    winnow,
+)
 from tests.llm import corpus, plain
 from tests.support import assert_same_rows, final_plan, rows_of
 
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
 
 def planted(seed: int) -> tuple[list[tuple], list[tuple]]:
     """Items of every length from few words, so that hashes tie, and documents that quote them."""
@@ -25,7 +34,7 @@ def planted(seed: int) -> tuple[list[tuple], list[tuple]]:
     return list(enumerate(texts)), list(enumerate(map(" ".join, items)))
 
 
-def test_the_report_agrees_with_brute_force(spark, tmp_path):
+def test_the_report_agrees_with_brute_force_and_its_sql(spark, tmp_path, run_statement):
     docs, items = planted(0)
     docs += corpus.odd_documents()
     items += [(100, None), (101, " .. "), (102, corpus.ODD_TEXTS[-1][-300:]), (103, "again and")]
@@ -35,7 +44,10 @@ def test_the_report_agrees_with_brute_force(spark, tmp_path):
         for doc_id, n_words, hit, ids in plain.overlaps(docs, items)
     ]
     assert 30 < sum(row[-1] for row in expected) < 100
-    assert_same_rows(queries.benchmark_overlaps(spark, folder), expected)
+    assert_same_rows(report := queries.benchmark_overlaps(spark, folder), expected)
+    columns, stated = run_statement(queries.BENCHMARK_OVERLAPS_SQL, folder)
+    assert report.columns == columns
+    assert_same_rows(report, stated)
 
 
 @pytest.mark.parametrize("window", [1, 7])
@@ -61,6 +73,51 @@ def test_the_filter_keeps_exactly_the_clean_rows(spark):
     assert_same_rows(corpus.unchanged(kept, given), clean)
 
 
+def test_masking_replaces_the_spans_and_nothing_else(spark):
+    def masked(text: str | None, hit: list[int]) -> str | None:
+        words = list(WORD.finditer(plain.ascii_lower(text or "")))
+        starts = [words[place].start() for place in hit if place - 1 not in hit]
+        stops = [words[place].end() for place in hit if place + 1 not in hit]
+        for start, stop in reversed(list(zip(starts, stops))):
+            text = f"{text[:start]}<$1's>{text[stop:]}"
+        return text
+
+    docs, items = planted(2)
+    docs += [(500 + n, f"« {text}!\n Own 😀 Words, ({text}) more; ALONE") for n, text in items[:9]]
+    docs += [*corpus.odd_documents(), *docs[:20], (None, items[12][1]), (None, None)]
+    items += [(102, corpus.ODD_TEXTS[-1][5000:5300]), (103, "İstanbul\u00a0ΑΣ")]
+    given, benchmark = corpus.table(spark, docs), corpus.table(spark, items, "benchmark")
+    hits = [hit for _, _, hit, _ in plain.overlaps(docs, items)]
+    expected = [(doc_id, masked(text, hit)) for (doc_id, text), hit in zip(docs, hits)]
+    assert sum((text or "").count("<$1's>") > 1 for _, text in expected) > 3
+    result = mask_contaminated(given, benchmark, mask="<$1's>")
+    assert_same_rows(corpus.unchanged(result, given), expected)
+
+
+def test_each_item_counts_its_leaked_windows_and_their_documents(spark):
+    def spaced(text: str | None) -> list[str]:
+        return WORD.findall(plain.ascii_lower(text or ""))
+
+    docs, items = planted(3)
+    docs += [*docs[:9], (None, items[12][1]), (None, None)]
+    items += [(100, None), (101, "nowhere to be found"), (None, items[13][1]), items[0]]
+    texts, expected = [f" {' '.join(spaced(text))} " for _, text in set(docs)], []
+    for item_id, text in set(items):
+        words, name = spaced(text), "" if item_id is None else str(item_id)
+        starts = range(max(len(words) - 9, bool(words)))
+        windows = {f" {' '.join(words[start : start + 10])} " for start in starts}
+        found = [{window for window in windows if window in text} for text in texts]
+        expected.append((name, len(windows), len(set().union(*found)), sum(map(bool, found))))
+    given, benchmark = corpus.table(spark, docs), corpus.table(spark, items, "benchmark")
+    assert_same_rows(find_leaked_items(given, benchmark), expected)
+
+
+def test_no_documents_leak_nothing(spark):
+    none, benchmark = corpus.table(spark, []), corpus.table(spark, [(1, "a b")], "benchmark")
+    assert mask_contaminated(none, benchmark).isEmpty()
+    assert rows_of(find_leaked_items(none, benchmark)) == [("1", 1, 0, 0)]
+
+
 def test_no_items_hit_nothing_and_no_step_needs_python(spark, saved_plans):
     docs = spark.range(3).selectExpr("id AS doc_id", "repeat('a ', 20) AS text")
     report = find_contamination(docs, corpus.table(spark, [], "benchmark"))
