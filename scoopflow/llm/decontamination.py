@@ -201,10 +201,17 @@ def _runs(places: str) -> str:
 
 
 def _masked(text: str, spans: str, mask: str) -> str:
-    """The stretches of a text between its spans of words, joined by ``mask``."""
-    froms, untils = f"array(0) || {spans}.stop", f"{spans}.start || array(size(gaps) - 1)"
-    stretch = "array_join(slice(pieces, a + 1, b - a), '') || gaps[b]"
-    joined = f"array_join(zip_with({froms}, {untils}, (a, b) -> {stretch}), {literal(mask)})"
-    words = f"regexp_extract_all({text}, {literal(_WORD)}, 0)"
-    pieces = f"zip_with(gaps, {words}, (gap, word) -> gap || word)"
-    return let("gaps", f"split({text}, {literal(_WORD)})", let("pieces", pieces, joined))
+    """A text with ``mask`` for each span of words, in one pass however many spans there are."""
+    up_to_stop = """concat(
+        array_repeat('outside', span.start - coalesce(get(found, n - 1).stop, 0)),
+        array('first'),
+        array_repeat('inside', span.stop - span.start - 1))"""
+    roles = let("found", spans, f"flatten(transform(found, (span, n) -> {up_to_stop}))")
+    piece = f"""CASE get(roles, i)
+        WHEN 'first' THEN gap || {literal(mask)}
+        WHEN 'inside' THEN ''
+        ELSE gap || coalesce(get(written, i), '')
+    END"""
+    joined = f"array_join(transform(split({text}, {literal(_WORD)}), (gap, i) -> {piece}), '')"
+    written = f"regexp_extract_all({text}, {literal(_WORD)}, 0)"
+    return let("roles", roles, let("written", written, joined))
