@@ -9,16 +9,20 @@ document and an item share a fingerprint, both extend it into those windows. The
 compared word for word by a join, so a phrase that many items use is never compared pair by pair,
 and overlapping ones are chained into passages. Everything runs as Spark SQL, texts are read once,
 and nothing is shuffled but the hits and one short row per document.
+
+A window is listed once, with a 128-bit digest of the set of items that own it. An instruction that
+opens every item thus costs each occurrence one row, and items are named only once per document.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import derive, derive_once, let, literal, summarize
 from scoopflow.llm.joins import ROW_KEY, join_few
-from scoopflow.llm.words import listed, lower_words
+from scoopflow.llm.words import listed, lower_words, rewrite_words
 from scoopflow.operators.balance import lookup_table
 from scoopflow.operators.key_sets import KeySet
 from scoopflow.workspace import measure_table, save_table
@@ -34,6 +38,15 @@ _WORD = f"[^{_SEPARATORS}]+"
 _WORDS = lower_words("text", _WORD)
 _ITEM_ID = "coalesce(STRING(item_id), '') AS item_id"
 _FINGERPRINT = ["width", "fingerprint"]
+_OWNERS = "array(bit_xor(xxhash64(0, item_id)), bit_xor(xxhash64(1, item_id)))"
+
+
+class _Index(NamedTuple):
+    """The ``windows`` by fingerprint with their ``owners``, the ``items`` of those, and widths."""
+
+    windows: DataFrame
+    items: DataFrame
+    widths: list[int]
 
 
 def find_contamination(
@@ -51,8 +64,12 @@ def find_contamination(
     result, whatever its id. Other columns are ignored, no items hit nothing, and no documents give
     no rows.
     """
-    sizes, shared = _search(docs, benchmark, window_words)
-    return sizes.join(shared, "row_key", "left").selectExpr(
+    index = _index(benchmark, window_words)
+    sizes, occurrences = _occurrences(docs, index)
+    shared = save_table(_per_row(occurrences))
+    named = derive(shared, owners="explode(owners)").join(lookup_table(index.items), "owners")
+    items = summarize(named.groupBy("row_key"), item_ids="sort_array(collect_set(item_id))")
+    return sizes.join(shared.join(items, "row_key"), "row_key", "left").selectExpr(
         "row_key.doc_id",
         "n_words",
         "coalesce(array_size(places), 0L) AS n_hit",
@@ -65,7 +82,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows in which ``find_contamination`` hits nothing, with all their columns unchanged."""
-    _, shared = _search(docs, benchmark, window_words)
+    shared = _search(docs, benchmark, window_words)
     keyed = docs.selectExpr(ROW_KEY, "struct(*) AS document")
     judged = join_few(keyed, shared.selectExpr("row_key", "true AS is_hit"), "row_key")
     return judged.where("is_hit IS NULL").select("document.*")
@@ -80,7 +97,7 @@ def mask_contaminated(
     character to its last word's last. The rest of the text, all other columns, and rows without a
     span, null texts included, stay as they are. Hardly any text without a span is shuffled.
     """
-    _, shared = _search(docs, benchmark, window_words)
+    shared = _search(docs, benchmark, window_words)
     keyed = docs.selectExpr(ROW_KEY, "struct(*) AS document")
     judged = join_few(keyed, shared.selectExpr("row_key", f"{_runs('places')} AS spans"), "row_key")
     text = F.expr(f"IF(spans IS NULL, document.text, {_masked('document.text', 'spans', mask)})")
@@ -96,16 +113,18 @@ def find_leaked_items(
     occur anywhere, and the ``n_docs`` that hold one. Repeated rows of either table count once, and
     an item without words has only zeros. Odd rows are read as in ``find_contamination``.
     """
-    _, windows, occurrences = _occurrences(docs, benchmark, window_words)
-    hits = save_table(occurrences.select("item_id", "window", "row_key"))
+    index = _index(benchmark, window_words)
+    _, occurrences = _occurrences(docs, index)
+    hits = save_table(occurrences.select("owners", "window", "row_key"))
     counted = {
-        "n_windows": windows.select("item_id", "window"),
-        "n_leaked": hits.select("item_id", "window"),
-        "n_docs": hits.select("item_id", "row_key"),
+        "n_windows": index.windows.select("owners", "window"),
+        "n_leaked": hits.select("owners", "window"),
+        "n_docs": hits.select("owners", "row_key"),
     }
-    report = benchmark.selectExpr(_ITEM_ID).distinct()
+    report, items = benchmark.selectExpr(_ITEM_ID).distinct(), lookup_table(index.items)
     for name, rows in counted.items():
-        counts = summarize(rows.distinct().groupBy("item_id"), **{name: "count(*)"})
+        named = rows.distinct().join(items, "owners").drop("owners").distinct()
+        counts = summarize(named.groupBy("item_id"), **{name: "count(*)"})
         report = report.join(counts, "item_id", "left")
     return report.fillna(0)
 
@@ -123,45 +142,45 @@ def winnow(texts: DataFrame, widths: Iterable[int]) -> DataFrame:
     return rows.selectExpr("* EXCEPT (turn, entry)", "coalesce(turn, 0) = 0 AS is_first", "entry.*")
 
 
-def _search(
-    docs: DataFrame, benchmark: DataFrame, window_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``n_words``, and the hit ``places`` and ``item_ids`` of those that have any."""
-    sizes, _, occurrences = _occurrences(docs, benchmark, window_words)
+def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    _, occurrences = _occurrences(docs, _index(benchmark, window_words))
+    return _per_row(occurrences)
+
+
+def _per_row(occurrences: DataFrame) -> DataFrame:
+    """The hit ``places`` of each row that has any, and the distinct ``owners`` of its windows."""
     found = summarize(
         occurrences.groupBy("row_key"),
         windows="collect_set(struct(start, width))",
-        item_ids="sort_array(collect_set(item_id))",
+        owners="collect_set(owners)",
     )
     covered = "flatten(transform(windows, w -> sequence(w.start, w.start + w.width - 1)))"
-    shared = derive(found, places=f"sort_array(array_distinct({covered}))").drop("windows")
-    return sizes, shared
+    return derive(found, places=f"sort_array(array_distinct({covered}))").drop("windows")
 
 
-def _occurrences(
-    docs: DataFrame, benchmark: DataFrame, window_words: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every row's ``n_words``, the items' windows, and each place where a row holds one."""
-    if window_words < 1:
-        raise ValueError(f"a window needs at least one word, not {window_words}")
-    windows, widths = _item_windows(benchmark, window_words)
-    wanted = KeySet(windows.select(_FINGERPRINT))
-
-    marked = wanted.mark(winnow(docs.selectExpr(ROW_KEY, "text"), widths), "is_hit")
+def _occurrences(docs: DataFrame, index: _Index) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``n_words``, and each place where a row holds a window."""
+    wanted = KeySet(index.windows.select(_FINGERPRINT))
+    marked = wanted.mark(winnow(docs.selectExpr(ROW_KEY, "text"), index.widths), "is_hit")
     saved = save_table(marked.where("is_first OR is_hit"))
-    occurrences = _extend(saved.where("is_hit")).join(windows, [*_FINGERPRINT, "window"])
-    return saved.where("is_first").select("row_key", "n_words"), windows, occurrences
+    occurrences = _extend(saved.where("is_hit")).join(index.windows, [*_FINGERPRINT, "window"])
+    return saved.where("is_first").select("row_key", "n_words"), occurrences
 
 
-def _item_windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, list[int]]:
-    """Every item's windows by fingerprint, and their widths, of which there are only a few."""
+def _index(benchmark: DataFrame, window_words: int) -> _Index:
+    """The digests are combined on the map side, so no task gathers the items of a window."""
+    if window_words < 1:
+        raise ValueError(f"a window needs at least one word, not {window_words}")
     items = benchmark.selectExpr(
         _ITEM_ID, "text", f"least(size({_WORDS}), {window_words}) AS own_width"
     )
     items, found = measure_table(items, widths="collect_set(own_width)")
     widths = sorted(set(found["widths"]) - {0}) or [window_words]
-    windows = _extend(winnow(items, widths).where("width = own_width"))
-    return lookup_table(windows.select(*_FINGERPRINT, "window", "item_id").distinct()), widths
+    uses = _extend(winnow(items, widths).where("width = own_width"))
+    owned = summarize(uses.select("window", "item_id").distinct().groupBy("window"), owners=_OWNERS)
+    uses = save_table(uses.select(*_FINGERPRINT, "window", "item_id").join(owned, "window"))
+    windows = lookup_table(uses.drop("item_id").distinct())
+    return _Index(windows, uses.select("owners", "item_id").distinct(), widths)
 
 
 def _fingerprints(width: int) -> str:
@@ -212,6 +231,4 @@ def _masked(text: str, spans: str, mask: str) -> str:
         WHEN 'inside' THEN ''
         ELSE gap || coalesce(get(written, i), '')
     END"""
-    joined = f"array_join(transform(split({text}, {literal(_WORD)}), (gap, i) -> {piece}), '')"
-    written = f"regexp_extract_all({text}, {literal(_WORD)}, 0)"
-    return let("roles", roles, let("written", written, joined))
+    return let("roles", roles, rewrite_words(text, _WORD, piece))

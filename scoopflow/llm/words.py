@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-from scoopflow.functions.sql import literal
+from scoopflow.functions.sql import let, literal
 
 
 def lower_words(text: str, pattern: str) -> str:
@@ -13,6 +13,16 @@ def lower_words(text: str, pattern: str) -> str:
     return f"regexp_extract_all(coalesce({lowered}, ''), {literal(pattern)}, 0)"
 
 
+def rewrite_words(text: str, pattern: str, piece: str) -> str:
+    """A text joined from ``piece`` for each match of ``pattern``, and once more after the last.
+
+    ``piece`` sees the match's number ``i``, the ``gap`` before it, and all matches as ``written``.
+    """
+    pieces = f"transform(split({text}, {literal(pattern)}), (gap, i) -> {piece})"
+    written = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
+    return let("written", written, f"array_join({pieces}, '')")
+
+
 def listed(characters: Iterable[str]) -> str:
     """Latin-1 characters for a pattern's brackets. Java matches them far faster than ranges."""
     return "".join(rf"\x{ord(character):02X}" for character in characters)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from scoopflow.llm import queries
+from scoopflow.llm import decontamination, queries
 from scoopflow.llm.decontamination import (
     drop_contaminated,
     find_contamination,
@@ -64,6 +64,24 @@ def test_spans_with_odd_ids_and_a_benchmark_too_large_to_broadcast(spark, as_if_
     assert_same_rows(found, plain.overlaps(docs, items, window))
 
 
+def test_an_instruction_in_every_item_does_not_multiply_its_occurrences(spark, monkeypatch):
+    per_row, n_occurrences = decontamination._per_row, []
+
+    def counting(occurrences):
+        n_occurrences.append(occurrences.count())
+        return per_row(occurrences)
+
+    monkeypatch.setattr(decontamination, "_per_row", counting)
+    instruction = corpus.prose(0, 30)
+    items = [(n, instruction + corpus.prose(n, 12)) for n in range(1, 201)]
+    docs = [(n, f"{instruction} own {n} " * 10) for n in range(5)] + [(5, items[7][1][60:])]
+    given, benchmark = corpus.table(spark, docs), corpus.table(spark, items, "benchmark")
+    expected = [(n, size, len(hit), ids) for n, size, hit, ids in plain.overlaps(docs, items)]
+    assert_same_rows(find_contamination(given, benchmark).drop("spans"), expected)
+    assert len(expected[0][-1]) == len(items)
+    assert n_occurrences[0] < 6 * sum(n_words for _, n_words, *_ in expected)
+
+
 def test_the_filter_keeps_exactly_the_clean_rows(spark):
     docs, items = planted(1)
     docs, items = [*docs, *docs[:20], (None, None)], items[10:20]
