@@ -11,7 +11,7 @@ travels without its words, which are verified afterwards by a join on their shor
 
 from collections.abc import Iterator
 from functools import partial
-from string import ascii_letters
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoopflow.functions.sql import derive, summarize
+from scoopflow.functions.sql import derive, let, summarize
 from scoopflow.llm.batches import lists_by_owner, map_slices
 from scoopflow.llm.count_trie import CountTrie, Spellings, count_vectors, leaf_names
-from scoopflow.llm.words import listed, lower_words
+from scoopflow.llm.joins import ROW_KEY, join_few
+from scoopflow.llm.words import listed, lower_words, rewrite_words
 from scoopflow.operators.balance import across_cores, lookup_table, split_heavy
 from scoopflow.operators.graph import chain_ends
+from scoopflow.operators.key_sets import KeySet
 from scoopflow.operators.ordered import number_rows
 from scoopflow.operators.spelling import deletion_hashes
 from scoopflow.workspace import save_iteration, save_table
@@ -92,6 +94,30 @@ def group_spellings(
     )
 
 
+def respell_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """All rows, with each word of ``text`` replaced by its ``root`` in ``groups``, if it has one.
+
+    ``groups`` is what ``group_spellings`` returns, or the part of it that has been approved. Words
+    are those of ``word_occurrences``. A root takes capitals A to Z throughout if the word has only
+    those, and else at its start if the word does. Of several roots for a word the smallest counts,
+    and null words and roots are skipped.
+
+    All else stays as it is: the rest of the text, other columns, repeated rows, and null or empty
+    texts. A text of any length is rewritten in one pass, and hardly any unchanged one is shuffled.
+    """
+    variants = groups.where("word <> root").groupBy("word")
+    variants = lookup_table(summarize(variants, root="min(root)"))
+    runs = f"posexplode_outer({lower_words('text', _LETTER_RUN)}) AS (place, word)"
+    used = KeySet(variants.select("word")).matching(docs.selectExpr(ROW_KEY, runs))
+    edits = summarize(
+        used.join(variants, "word").groupBy("row_key"),
+        edits="sort_array(collect_set(struct(place, root)))",
+    )
+    judged = join_few(docs.selectExpr(ROW_KEY, "struct(*) AS document"), edits, "row_key")
+    text = F.expr(f"IF(edits IS NULL, document.text, {_respelt('document.text', 'edits')})")
+    return judged.select(F.col("document").withField("text", text).alias("new")).select("new.*")
+
+
 def near_pairs(vocabulary: DataFrame) -> DataFrame:
     """Each pair ``a``, ``b`` of the distinct values of ``word`` that are one edit apart, once."""
     leaf = map_slices(leaf_names, "word", "BINARY").alias("leaf")
@@ -109,6 +135,24 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
     return meetings.select("a", "b").dropna().union(around_crowds)
 
 
+def _respelt(text: str, edits: str) -> str:
+    """A text with the ``root`` of each of the sorted edits for the word at its ``place``."""
+
+    def upper(letters: str) -> str:
+        return f"translate({letters}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+    n_skipped = f"edit.place - coalesce(get({edits}, n - 1).place + 1, 0)"
+    up_to_edit = f"array_append(array_repeat(STRING(NULL), {n_skipped}), edit.root)"
+    piece = f"""gap || CASE
+        WHEN get(roots, i) IS NULL THEN coalesce(get(written, i), '')
+        WHEN written[i] RLIKE '[A-Z]' AND written[i] NOT RLIKE '[a-z]' THEN {upper("roots[i]")}
+        WHEN written[i] RLIKE '^[A-Z]' THEN {upper("left(roots[i], 1)")} || substring(roots[i], 2)
+        ELSE roots[i]
+    END"""
+    roots = f"flatten(transform({edits}, (edit, n) -> {up_to_edit}))"
+    return let("roots", roots, rewrite_words(text, _LETTER_RUN, piece))
+
+
 def _search(leaves: DataFrame) -> DataFrame:
     """The verified pairs ``a``, ``b``, and the leaves that meet a crowded one as ``unverified``."""
     context = leaves.sparkSession.sparkContext

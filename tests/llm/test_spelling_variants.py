@@ -1,6 +1,7 @@
 """The trie search against comparing all pairs. All misspellings are made up for the tests."""
 
 import random
+import re
 from itertools import combinations, permutations
 
 import numpy as np
@@ -8,7 +9,12 @@ import pytest
 
 from scoopflow.llm import spelling_variants
 from scoopflow.llm.count_trie import CountTrie
-from scoopflow.llm.spelling_variants import group_spellings, near_pairs, word_occurrences
+from scoopflow.llm.spelling_variants import (
+    group_spellings,
+    near_pairs,
+    respell_documents,
+    word_occurrences,
+)
 from tests.llm import corpus, plain
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -54,6 +60,40 @@ def test_words_of_odd_documents(spark):
     assert_same_rows(word_occurrences(corpus.table(spark, rows)), expected)
 
 
+def test_respelling_replaces_the_variants_and_nothing_else(spark):
+    roots = {"colur": "colour", "Élann": "Élan", "again": "agaín", "kalo": "lo", "a" * 5000: "b"}
+
+    def respelt(match: re.Match) -> str:
+        word = match[0].encode("latin-1")
+        if (root := roots.get(word.lower().decode("latin-1"))) is None:
+            return match[0]
+        root = root.encode("latin-1")
+        n_capitals = len(root) if word.isupper() else word[:1].isupper()
+        return (root[:n_capitals].upper() + root[n_capitals:]).decode("latin-1")
+
+    docs = [(1, "colur, Colur! COLUR_cOLUR😀colur2 colurs Élann ÉLANN élann")] * 2
+    docs += [(1, "colur"), (None, " Colur\n"), (None, None), *corpus.odd_documents()]
+    groups = [*roots.items(), ("colur", "zolur"), ("and", "and"), ("one", None), (None, "x")]
+    given = corpus.table(spark, docs)
+    result = respell_documents(given, frame(spark, groups, "word STRING, root STRING, place INT"))
+    expected = [(n, text and re.sub("[A-Za-zÀ-ÿ]+", respelt, text)) for n, text in docs]
+    assert expected[0][1] == "colour, Colour! COLOUR_colour😀colour2 colurs Élan ÉLAN élann"
+    assert_same_rows(corpus.unchanged(result, given), expected)
+
+
+def test_a_corpus_is_respelt_by_its_own_groups_without_a_broadcast(spark, as_if_large):
+    given = corpus.table(spark, [(1, "colour " * 125), (2, "Colours " * 25), (3, "kolours. " * 5)])
+    groups = group_spellings(word_occurrences(given))
+    expected = [(1, "colour " * 125), (2, "Colour " * 25), (3, "colour. " * 5)]
+    assert_same_rows(corpus.unchanged(respell_documents(given, groups), given), expected)
+
+
+@pytest.mark.parametrize("docs", [[], [(1, "colur")]])
+def test_no_groups_respell_nothing(spark, docs):
+    given, groups = corpus.table(spark, docs), frame(spark, [], "word STRING, root STRING")
+    assert corpus.unchanged(respell_documents(given, groups), given) == docs
+
+
 def test_no_words_give_no_rows_and_forms_must_dominate(spark):
     assert group_spellings(word_occurrences(corpus.table(spark, []))).collect() == []
     with pytest.raises(ValueError, match="dominance"):
