@@ -18,16 +18,17 @@ from scoopflow.plans.lifecycle.changes import (
     KINDS,
     combined_effects,
     judge_changes,
+    new_deliveries,
     order_effects,
     with_effects,
 )
-from scoopflow.plans.people import read_people
+from scoopflow.plans.people import placeholder_snapshot, read_people
 from scoopflow.sources.edits import Draft, editing
 from scoopflow.sources.store import Store
 from scoopflow.sources.tables import Layout, OrderIds
 from scoopflow.streaming.histories import with_histories
 from scoopflow.streaming.runner import start_stream
-from scoopflow.workspace import materialize, measure
+from scoopflow.workspace import concurrently, materialize, measure
 
 DELIVERY_HOURS = 72
 
@@ -48,6 +49,7 @@ _SCHEMAS = {
     "change_counts": "id_suc BIGINT, day DATE, " + ", ".join(f"{name} BIGINT" for name in _COUNTED),
     "current_status": """id_pedido BIGINT, estado STRING, dni_admin STRING,
         fecha_recepcion TIMESTAMP_NTZ, n_applied BIGINT, n_rejected BIGINT, last_seq BIGINT""",
+    "followed_orders": "id_pedido BIGINT, estado STRING, dni_admin STRING, had_delivery BOOLEAN",
     "approval_waits": """seq BIGINT, id_pedido BIGINT, due_at TIMESTAMP_NTZ, delivery_seq BIGINT,
         wait_hours DOUBLE""",
     "change_verdicts": """seq BIGINT, id_pedido BIGINT, kind STRING, changed_at TIMESTAMP_NTZ,
@@ -76,6 +78,32 @@ def read_change_stream(spark: SparkSession, folder: str, files_per_batch: int =
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
+def apply_arriving_changes(
+    store: Store, changes: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``pedido`` and ``entrega`` as ``apply_changes`` would leave them for all changes so far.
+
+    ``followed_orders`` notes how each order stood before its first change, and a batch replays its
+    orders from there. So a late change can take back a status, or a delivery that the stream made.
+    Only rows that come out differently are edited, and a batch of refusals rewrites nothing.
+
+    No other job should set the status, administrator or delivery of an order that is followed, as
+    the order's next change would set them back.
+    """
+    people = read_people(store)
+
+    def newly_followed(batch: _Batch, draft: Draft) -> DataFrame:
+        stored = (store.of_orders(name, batch.ids) for name in ("pedido", "entrega", batch.table))
+        orders = materialize(_with_starts(*stored))
+        starts = orders.select("id_pedido", "id_suc", "dni_empleado", "start.*")
+        _, effects = _replay(batch, draft, starts, starts.where("had_delivery"), people)
+        _store_effects(draft, orders, materialize(effects), people)
+        return orders.where("is_first").select("id_pedido", "start.*")
+
+    histories = with_histories(_requests(changes).where("id_pedido IS NOT NULL"))
+    return _follow_orders(store, histories, "followed_orders", newly_followed, every)
+
+
 def track_order_status(
     store: Store, changes: DataFrame, every: str | None = None, layout: Layout = Layout()
 ) -> StreamingQuery:
@@ -257,6 +285,34 @@ def _replay(
     return verdicts, combined_effects(stretches)
 
 
+def _with_starts(orders: DataFrame, deliveries: DataFrame, followed: DataFrame) -> DataFrame:
+    """Orders with their ``delivery`` and their ``start``, which a first change takes from them."""
+    delivered = deliveries.selectExpr("id_pedido", "struct(*) AS delivery")
+    noted = followed.selectExpr("id_pedido", "struct(estado, dni_admin, had_delivery) AS start")
+    return derive(
+        orders.join(delivered, "id_pedido", "left").join(noted, "id_pedido", "left"),
+        is_first="start IS NULL",
+        start="coalesce(start, struct(estado, dni_admin, delivery IS NOT NULL AS had_delivery))",
+    )
+
+
+def _store_effects(draft: Draft, orders: DataFrame, effects: DataFrame, people: DataFrame) -> None:
+    """Edit the orders and deliveries that differ from what their changes come to."""
+    altered = orders.join(effects, "id_pedido").where("NOT final <=> struct(estado, dni_admin)")
+    made = orders.where("delivery IS NOT NULL AND NOT start.had_delivery").select("delivery.*")
+    _, due = concurrently(
+        draft.spark,
+        lambda: draft.update("pedido", altered.select("id_pedido", "final.*")),
+        lambda: materialize(new_deliveries(orders, effects, people)),
+    )
+    if supplied := placeholder_snapshot(draft.store, due):
+        draft.store.commit(replace=supplied)
+    draft.delete(["entrega"], "id_pedido", made.subtract(due).select("id_pedido"))
+    added, found = measure(due.subtract(made), n_rows="count(*)")
+    if found["n_rows"]:
+        draft.insert("entrega", added)
+
+
 def _in_range(ids: Mapping[str, int | None]) -> str:
     if ids["lowest"] is None:
         return "false"

@@ -145,6 +145,9 @@ class ChangeAnswers(Tables):
             if o.outcomes:
                 yield o.id_pedido, o.estado, o.dni_admin, o.delivery[2], *o.counts, o.last_seq
 
+    def stream_apply_changes(self):
+        return [row[:-2] for row in self.apply_order_changes()]
+
     def stream_change_verdicts(self):
         return self.replayed("estado", "entrega")[1]
 

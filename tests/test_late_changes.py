@@ -9,6 +9,7 @@ import pytest
 
 from scoopflow.model import INPUT_SCHEMAS
 from scoopflow.operators.revisions import last_revisions, next_revisions
+from scoopflow.plans.lifecycle.changes import orders_with_deliveries
 from scoopflow.sources.store import Store
 from scoopflow.streaming import changes, histories
 from scoopflow.workspace import materialize
@@ -82,6 +83,27 @@ def test_a_verdict_is_appended_when_it_is_new_or_altered_and_only_then(
     assert len(list(written.iterdir())) == 3 and pq.read_table(written).num_rows == len(revisions)
 
 
+def test_a_late_change_takes_back_a_stored_status_and_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(histories, "STATE_CHANGES", 4)
+    monkeypatch.setattr(changes, "STRETCH_SEQS", 8)
+    feed = Feed(spark, tmp_path, changes.apply_arriving_changes)
+
+    def received_after(*rows: dict) -> dict:
+        expected = feed.send(list(rows)).stream_apply_changes()
+        assert_same_rows(orders_with_deliveries(feed.store), expected)
+        return {order: (NOW - at) // timedelta(hours=1) for order, *_, at in expected if at}
+
+    short = change(1, 1, "aprobado"), change(5, 1, "entregado", 5), change(6, 99, "aprobado")
+    long = *(change(seq, 3, "aprobado") for seq in range(10, 30, 4)), change(40, 3, "entregado", 4)
+    assert received_after(*short, *long) == {1: 5, 3: 4}
+    assert received_after(change(3, 1, "preparado"), change(35, 3, "entregado", 9)) == {3: 9}
+
+    before = [feed.store.table(name) for name in ("pedido", "entrega")]
+    assert received_after(change(50, 1, "emitido"), change(51, 3, "cancelado"), *short) == {3: 9}
+    assert [feed.store.table(name) for name in ("pedido", "entrega")] == before
+    assert_same_rows(feed.store["followed_orders"], [(n, "emitido", None, False) for n in (1, 3)])
+
+
 def test_a_long_order_pairs_only_the_approvals_near_its_new_changes(spark, tmp_path, monkeypatch):
     pair, n_paired, chance = changes._paired_approvals, [], random.Random(0)
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scoopflow.model import INPUT_SCHEMAS
+from scoopflow.plans.lifecycle.changes import orders_with_deliveries
 from scoopflow.plans.loading.orders import OrderLoader, loaded_orders
 from scoopflow.plans.sheets.stored import catalog_index
 from scoopflow.sources.files import FILE_FACTS, Listing, with_file_facts
@@ -244,6 +245,7 @@ def test_many_batches_leave_one_folder_per_range_of_orders(spark, store, awkward
     ("start", "result", "answer"),
     [
         (changes.track_order_status, lambda s: s["current_status"], Answers.stream_order_lifecycle),
+        (changes.apply_arriving_changes, orders_with_deliveries, Answers.stream_apply_changes),
         (changes.count_changes, lambda s: s["change_counts"], Answers.stream_change_counts),
         (
             changes.watch_approvals,
@@ -251,7 +253,7 @@ def test_many_batches_leave_one_folder_per_range_of_orders(spark, store, awkward
             Answers.stream_overdue_deliveries,
         ),
     ],
-    ids=["status", "counts", "approvals"],
+    ids=["status", "apply", "counts", "approvals"],
 )
 def test_change_streams(spark, store, awkward_dir, tmp_path, start, result, answer):
     shuffled = pq.read_table(Path(awkward_dir) / "order_changes.parquet")
