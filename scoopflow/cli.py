@@ -15,6 +15,7 @@ from scoopflow.plans.lifecycle.changes import apply_changes
 from scoopflow.plans.lifecycle.corrections import apply_corrections
 from scoopflow.plans.loading.database_orders import merge_order_files
 from scoopflow.plans.loading.history import HISTORY_TABLES, check_history, import_history
+from scoopflow.plans.loading.mirroring import mirror_store
 from scoopflow.plans.loading.named_database import open_to_sql
 from scoopflow.plans.loading.orders import MODES, OrderLoader
 from scoopflow.plans.loading.publishing import publish_master_data, publish_orders
@@ -32,6 +33,7 @@ from scoopflow.sources.database import Database
 from scoopflow.sources.files import read_files
 from scoopflow.sources.store import Store
 from scoopflow.sources.tables import Layout
+from scoopflow.sources.versions import earlier_version, table_changes
 from scoopflow.streaming import changes
 from scoopflow.streaming.files import (
     FILE_TABLES,
@@ -52,6 +54,7 @@ MAINTENANCE_JOBS = {
     "all": batch.apply_batch,
 }
 CHANGE_STREAMS = {
+    "apply": changes.apply_arriving_changes,
     "status": changes.track_order_status,
     "verdicts": changes.record_verdicts,
     "counts": changes.count_changes,
@@ -69,6 +72,9 @@ _ARGUMENTS = {
     "name": {"metavar": "name", "help": "one of: %(choices)s", "choices": named_queries()},
     "table": {"choices": FILE_TABLES},
     "tables": {"nargs": "+"},
+    "stored": {"metavar": "table", "help": "one of: %(choices)s", "choices": STORE_SCHEMAS},
+    "--since": {"type": int, "help": "a version of the store; by default the one before the last"},
+    "--as-of": {"type": int, "help": "a version of the store; by default the last"},
     "url": {"help": "JDBC URL of the database"},
     "statement": {"help": "a query over the store's eleven tables"},
     "--database": {"default": "orders", "help": "the name under which SQL sees the store"},
@@ -137,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     add("maintain", _maintain, "job source --store --strict --save")
     add("deactivate-leavers", _deactivate_leavers, "source --store --save")
     add("publish", _publish, "url --store --now --save")
+    add("mirror", _mirror, "url --store --save")
+    add("changes", _changes, "stored --store --since --save")
     add("merge-orders", _merge_orders, "source url --file-rules --now")
     add("export", _export, "out --store")
     add("invent-roster", _invent_roster, "out --branches --seed --now")
@@ -145,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     add("watch-orders", _watch_orders, f"{loading} {watching}")
     add("watch-changes", _watch_changes, "stream source --store --every")
     add("lay-out", _lay_out, f"--store {layout} --save")
-    add("sql", _sql, "statement --store --database --save")
+    add("sql", _sql, "statement --store --database --as-of --save")
     add("compact", _compact, "tables --store")
     add("query", _query, "name --store --now --save")
     return parser
@@ -231,6 +239,18 @@ def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return publish_orders(database, check_history(store, _now(arguments)).loaded())
 
 
+def _mirror(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Send a database the inserts, updates and deletes since it last mirrored the store."""
+    return mirror_store(Database(spark, arguments.url), Store(spark, arguments.store))
+
+
+def _changes(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List the rows of a table that came, went or changed since an earlier version."""
+    store = Store(spark, arguments.store)
+    since = max(store.version - 1, 0) if arguments.since is None else arguments.since
+    return table_changes(earlier_version(store, since), store, arguments.stored)
+
+
 def _merge_orders(spark: SparkSession, arguments: Arguments) -> None:
     """Load a folder's new order files into a database that holds the master data."""
     files, name_lists = read_files(spark, arguments.source), _name_lists(spark, arguments)
@@ -285,7 +305,9 @@ def _lay_out(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a Spark SQL query that names the store's tables as <database>.<table>."""
-    open_to_sql(Store(spark, arguments.store).fork(), arguments.database)
+    store = Store(spark, arguments.store)
+    shown = store if arguments.as_of is None else earlier_version(store, arguments.as_of)
+    open_to_sql(shown.fork(), arguments.database)
     return spark.sql(arguments.statement)
 
 

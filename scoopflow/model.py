@@ -43,6 +43,9 @@ STORE_SCHEMAS = {
     ),
 }
 
+PRIMARY_KEYS = {table: [schema.split()[0]] for table, schema in STORE_SCHEMAS.items()}
+PRIMARY_KEYS["contiene"] = ["id_pedido", "id_producto"]
+
 # Tables that a data folder may hold as ``<name>.parquet``. Exported history keeps a person's
 # roles as flags on ``usuario`` instead of in the three role tables.
 INPUT_SCHEMAS = {

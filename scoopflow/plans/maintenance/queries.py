@@ -1,12 +1,17 @@
 """Named queries that rehearse the ``maintenance_requests`` of a data folder on its tables."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoopflow.model import REPORTING_TIME
+from scoopflow.plans.lifecycle.backfill import backfill
 from scoopflow.plans.maintenance import batch, deletes, identities, leavers, moves, rekeys, storage
+from scoopflow.sources.edits import editing
 from scoopflow.sources.store import Store, rehearsal
 from scoopflow.sources.tables import Layout
+from scoopflow.sources.versions import order_feed
 
 
 def reassign_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +67,21 @@ def lay_out_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.range_report(store)
 
 
+def changed_order_rows(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Backfill deliveries, then reassign and delete orders; every row that came, went or changed.
+
+    The rows are found by comparing the two versions, as for any copy that must follow the store.
+    """
+    store = rehearsal(spark, data_dir)
+    backfill(store, now)
+    with editing(store) as draft:
+        moves.reassign(draft, store["maintenance_requests"])
+        deletes.delete_orders(draft, store["maintenance_requests"])
+    return order_feed(Store(spark, data_dir), store)
+
+
 def follow_dni_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected id with the latest one that its corrections lead to, if they ever end."""
     return identities.latest_ids(Store(spark, data_dir)["maintenance_requests"])
