@@ -196,6 +196,19 @@ def test_twenty_batches_keep_or_hand_over_each_change_once(spark, tmp_path, skew
     )
 
 
+def test_twenty_shuffled_batches_and_a_restart_give_the_batch_result(spark, tmp_path, skewed):
+    folder, *_ = skewed
+    everything, root = pq.read_table(f"{folder}/order_changes.parquet"), f"{tmp_path}/store"
+    Store(spark, folder).fork(root)
+    for n in range(20):
+        pq.write_table(everything[n::20], f"{unpack({}, tmp_path / 'in')}/{n}.parquet")
+        if n in (7, 19):
+            arriving = changes.read_change_stream(spark, f"{tmp_path}/in", files_per_batch=1)
+            changes.track_order_status(store := Store(spark, root), arriving).awaitTermination()
+    assert store.mark("streams.current_status") == 19
+    assert_same_rows(store["current_status"], Answers(folder).stream_order_lifecycle())
+
+
 def test_long_histories_are_resumed_where_late_changes_come_in(
     spark, tmp_path, skewed, monkeypatch
 ):
