@@ -7,7 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from scoopflow.model import INPUT_SCHEMAS
+from scoopflow.functions.sql import derive
+from scoopflow.model import INPUT_SCHEMAS, PLACEHOLDER_SUPPLIER
 from scoopflow.operators.revisions import last_revisions, next_revisions
 from scoopflow.plans.lifecycle.changes import orders_with_deliveries
 from scoopflow.sources.store import Store
@@ -104,6 +105,15 @@ def test_a_late_change_takes_back_a_stored_status_and_delivery(spark, tmp_path,
     assert_same_rows(feed.store["followed_orders"], [(n, "emitido", None, False) for n in (1, 3)])
 
 
+def test_a_streamed_delivery_without_any_supplier_brings_the_placeholder(spark, tmp_path):
+    feed = Feed(spark, tmp_path, changes.apply_arriving_changes)
+    feed.store.commit(replace={"usuario": derive(feed.store["usuario"], es_proveedor="false")})
+    feed.send([change(1, 1, "aprobado"), change(2, 1, "entregado")])
+    deliveries, people = feed.store.read("entrega", "usuario")
+    for suppliers in deliveries.select("dni_proveedor"), people.where("es_proveedor").select("dni"):
+        assert_same_rows(suppliers, [(PLACEHOLDER_SUPPLIER,)])
+
+
 def test_a_long_order_pairs_only_the_approvals_near_its_new_changes(spark, tmp_path, monkeypatch):
     pair, n_paired, chance = changes._paired_approvals, [], random.Random(0)
 
