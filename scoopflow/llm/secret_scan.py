@@ -44,7 +44,9 @@ _PART = "[A-Za-z0-9]{16,}"
 _SPANS_TYPE = "ARRAY<STRUCT<start: INT, rank: INT, stop: INT, kind: STRING>>"
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and ``spans`` of every document: each ``kind``, ``start`` and exclusive ``stop``.
 
     Positions count code points from zero. Spans are ordered by start and then as in ``SHAPES``, and
@@ -53,11 +55,14 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     found too, since the parts between a token's signs are tested as well. The rate is controlled
     within each document, and apart for tokens of letters alone, so that long words hide no key.
 
+    A shape's span is its secret alone. With ``whole_matches`` it is all that the shape matched, so
+    that of an assignment starts at the name.
+
     Null and empty texts have no spans. Each row is scanned on its own, so null or repeated ids do
     not matter. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
-    return derive_once(texts, spans=_all_spans(false_discovery_rate)).drop("text")
+    return derive_once(texts, spans=_all_spans(false_discovery_rate, whole_matches)).drop("text")
 
 
 def mask_secrets(
@@ -90,8 +95,8 @@ def mask_secrets(
     return rows.select(document.alias("document")).select("document.*")
 
 
-def _all_spans(false_discovery_rate: float) -> str:
-    found = [_shape_spans(shape, rank) for rank, shape in enumerate(SHAPES)]
+def _all_spans(false_discovery_rate: float, whole_matches: bool = False) -> str:
+    found = [_shape_spans(shape, rank, whole_matches) for rank, shape in enumerate(SHAPES)]
     found.append(_random_spans(false_discovery_rate))
     merged = ", ".join(f"CAST({spans} AS {_SPANS_TYPE})" for spans in found)
     is_new = f"span.kind <> '{RANDOM}' OR i = 0 OR span.stop > covered[i - 1]"
@@ -101,11 +106,12 @@ def _all_spans(false_discovery_rate: float) -> str:
     return f"transform({spans}, span -> struct({fields}))"
 
 
-def _shape_spans(shape: Shape, rank: int) -> str:
+def _shape_spans(shape: Shape, rank: int, whole_matches: bool) -> str:
     secret = f"regexp_extract(hit.token, {literal(shape.pattern)}, {shape.group})"
-    span = f"struct(hit.stop - length({secret}) AS start, {rank}, hit.stop AS stop, '{shape.kind}')"
-    spans = f"transform({_matches(shape.pattern)}, hit -> {span})"
-    return f"filter({spans}, span -> span.stop - span.start >= {shape.min_length})"
+    hits = f"filter({_matches(shape.pattern)}, hit -> length({secret}) >= {shape.min_length})"
+    start = f"hit.stop - length({'hit.token' if whole_matches else secret})"
+    span = f"struct({start} AS start, {rank}, hit.stop AS stop, '{shape.kind}')"
+    return f"transform({hits}, hit -> {span})"
 
 
 def _random_spans(false_discovery_rate: float) -> str:

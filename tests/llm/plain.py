@@ -78,7 +78,7 @@ def components(fingerprints: dict[int, int], max_distance: int) -> dict[int, int
 
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in SECRET_SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

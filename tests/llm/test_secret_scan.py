@@ -68,6 +68,15 @@ def test_known_shapes_and_their_positions(spark, tmp_path):
     assert totals.min() > 3
 
 
+def test_a_reported_assignment_starts_at_its_name_and_only_its_value_is_masked(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"0a" * 16}" password=short')]
+    result = queries.secret_spans(spark, corpus.data_folder(tmp_path, documents=rows))
+    listed = "assign:2:43,hex:11:43"
+    assert rows_of(result) == [(1, 1, 0, 1, plain.digest(listed), listed)]
+    masked = mask_secrets(corpus.table(spark, rows), "#")
+    assert masked.first().text == '😀 Token = "#" password=short'
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base64"])
 def test_scores_of_random_tokens_are_standard(spark, encoding):
     tests = (randomness.uniformity_score, randomness.runs_score, randomness.serial_score)
