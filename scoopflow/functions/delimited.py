@@ -7,7 +7,7 @@ standard library's C parser, which is several times faster than regular expressi
 
 import csv
 import io
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -27,6 +27,8 @@ SNIFFED_BYTES = 4096
 _LONGEST_CELL = 2**31 - 1
 # Python's lists take far more room than Arrow's, so only this many files are held as lists.
 _FILES_AT_ONCE = 16
+# Cells take many times the room of their text, so they are handed back after this much of it.
+_PIECE_BYTES = 2**20
 _RECORD, _ARROW_RECORD = ArrayType(StringType()), pa.list_(pa.string())
 _GRID, _ARROW_GRID = ArrayType(_RECORD), pa.list_(_ARROW_RECORD)
 
@@ -51,10 +53,12 @@ def split_sheet(text: Column | str, delimiter: Column | str, as_written: bool =
     """
     fields = {"status": StringType(), "tokens": _GRID} | ({"grid": _GRID} if as_written else {})
 
-    def split(texts: pa.Array, delimiters: pa.Array) -> pa.Array:
-        status, cells = _read_each([texts, delimiters], _strict_grid, pa.string(), _ARROW_GRID)
-        columns = [status, normalize_values(cells), cells]
-        return pa.StructArray.from_arrays(columns[: len(fields)], list(fields))
+    def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, delimiters in batches:
+            for piece in _pieces(texts, delimiters):
+                status, cells = _read_each(piece, _strict_grid, pa.string(), _ARROW_GRID)
+                columns = [status, normalize_values(cells), cells]
+                yield pa.StructArray.from_arrays(columns[: len(fields)], list(fields))
 
     result = StructType([StructField(*field) for field in fields.items()])
     return F.arrow_udf(split, result)(text, delimiter)
@@ -76,6 +80,16 @@ def split_headered(text: Column | str) -> Column:
     return F.arrow_udf(split, StructType().add("header", _RECORD).add("records", _GRID))(text)
 
 
+def _pieces(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
+    """Consecutive slices of a batch, each ending with the file that fills ``_PIECE_BYTES``."""
+    start = n_bytes = 0
+    for stop, size in enumerate(pc.binary_length(texts).fill_null(0).to_pylist(), 1):
+        n_bytes += size
+        if n_bytes >= _PIECE_BYTES or stop == len(texts):
+            yield [values[start:stop] for values in (texts, *others)]
+            start, n_bytes = stop, 0
+
+
 def _read_each(
     arguments: list[pa.Array], read: Callable[..., tuple], *types: pa.DataType
 ) -> list[pa.Array]:
