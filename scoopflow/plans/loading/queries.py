@@ -160,7 +160,8 @@ def query_store_with_sql(
 ) -> DataFrame:
     """Report by SQL across a named database of the store, before and after the order changes."""
     export, store = Store(spark, data_dir), scratch_store(spark)
-    named_database.create_tables(store, Layout(n_buckets=spark.sparkContext.defaultParallelism))
+    layout = Layout.bucketed_for(export["contiene"].count(), spark.sparkContext.defaultParallelism)
+    named_database.create_tables(store, layout)
     named_database.open_to_sql(store, database)
     statement = named_database.BRANCH_OVERVIEW_SQL.format(database=database)
 

@@ -9,15 +9,17 @@ from scoopflow.functions.sql import derive
 from scoopflow.model import ORDER_TABLES, STORE_SCHEMAS
 from scoopflow.plans.integrity.foreign_keys import key_uses
 from scoopflow.plans.lifecycle.changes import apply_changes
-from scoopflow.plans.loading import history
+from scoopflow.plans.loading import history, queries
 from scoopflow.plans.loading.named_database import create_tables, open_to_sql
 from scoopflow.plans.maintenance import batch, deletes, rekeys
 from scoopflow.plans.maintenance.refusals import RefusedRequests
 from scoopflow.plans.maintenance.storage import lay_out
+from scoopflow.sources import tables
 from scoopflow.sources.edits import editing
 from scoopflow.sources.store import Store, rehearsal, scratch_store
 from scoopflow.sources.tables import Layout, OrderIds
 from tests import awkward
+from tests.plain import Answers
 from tests.support import (
     assert_same_rows,
     final_plan,
@@ -165,6 +167,15 @@ def test_sql_sees_each_finished_commit_of_any_writer_and_no_other(spark):
     assert counts() == (0, 0)
 
 
+def test_the_named_database_has_as_many_buckets_as_its_lines_need(spark, awkward_dir, monkeypatch):
+    n_lines = Store(spark, awkward_dir)["contiene"].count()
+    monkeypatch.setattr(tables, "BUCKET_ROWS", n_lines // 7)
+    report = queries.query_store_with_sql(spark, awkward_dir, database="sized")
+    assert_same_rows(report, Answers(awkward_dir).query_store_with_sql())
+    files = spark.sql("SELECT DISTINCT input_file_name() FROM sized.contiene")
+    assert len({re.search(r"_(\d{5})\.c\d+", path)[1] for (path,) in rows_of(files)}) >= 7
+
+
 def test_a_database_is_recreated_unless_it_holds_real_tables(spark, store):
     with pytest.raises(ValueError, match="needs the tables categoria"):
         open_to_sql(store, "again")
