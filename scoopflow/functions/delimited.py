@@ -70,12 +70,14 @@ def split_headered(text: Column | str) -> Column:
     Bad quoting is tolerated: an unclosed quote runs to the end, and text after a closing one stays.
     """
 
-    def split(texts: pa.Array) -> pa.Array:
-        headers, grids = _read_each([texts], _read_headered, _ARROW_RECORD, _ARROW_GRID)
-        cells = pc.utf8_trim(grids.values.values, WHITE_SPACE)
-        records = pa.ListArray.from_arrays(grids.values.offsets, cells)
-        columns = [headers, pa.ListArray.from_arrays(grids.offsets, records)]
-        return pa.StructArray.from_arrays(columns, ["header", "records"])
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for piece in _pieces(texts):
+                headers, grids = _read_each(piece, _read_headered, _ARROW_RECORD, _ARROW_GRID)
+                cells = pc.utf8_trim(grids.values.values, WHITE_SPACE)
+                records = pa.ListArray.from_arrays(grids.values.offsets, cells)
+                columns = [headers, pa.ListArray.from_arrays(grids.offsets, records)]
+                yield pa.StructArray.from_arrays(columns, ["header", "records"])
 
     return F.arrow_udf(split, StructType().add("header", _RECORD).add("records", _GRID))(text)
 

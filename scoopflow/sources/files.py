@@ -186,10 +186,10 @@ def write_files(files: DataFrame, folder: str) -> int:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(*batch.to_pydict().values()):
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 draft = f"{root}/.{uuid.uuid4().hex}.draft"
                 with system.open_output_stream(draft) as stream:
-                    stream.write(content)
+                    stream.write(content.as_py())
                 system.move(draft, f"{root}/{name}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 

@@ -33,3 +33,17 @@ def test_every_sheet_gets_its_own_cells_across_pieces(spark):
     split = files.withColumn("split", delimited.split_sheet("text", F.lit(",")))
     found = split.selectExpr("n", "size(split.tokens)", f"split.tokens[{N_RECORDS}][1]")
     assert sorted(rows_of(found)) == [(n, N_RECORDS + 1, str(n)) for n in range(N_FILES)]
+
+
+def test_the_cells_of_order_files_are_handed_back_in_small_pieces(in_process):
+    texts = pa.array(TEXTS)
+    pieces = list(delimited.split_headered(texts))
+    assert sum(map(len, pieces)) == N_FILES
+    assert max(piece.nbytes for piece in pieces) < texts.nbytes / 3
+
+
+def test_every_order_file_gets_its_own_cells_across_pieces(spark):
+    files = frame(spark, enumerate(TEXTS), "n INT, text STRING").coalesce(1)
+    split = files.withColumn("split", delimited.split_headered("text"))
+    found = split.selectExpr("n", "size(split.records)", "split.header[1]", "split.records[0][1]")
+    assert sorted(rows_of(found)) == [(n, N_RECORDS, str(n), str(n)) for n in range(N_FILES)]
