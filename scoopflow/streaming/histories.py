@@ -1,10 +1,11 @@
 """Remembering each order's changes in the stream's keyed state.
 
 A late change can reverse the verdicts on all that follow it, so a batch needs the whole history of
-each order in it. The state store holds those by order, on disk, and hands out only the ones that
-the batch names. It has no timeout, because a change may come any time later.
+each order in it. The state store holds those on disk, and only the ones that the batch names are
+handed out. It has no timeout, because a change may come any time later. Taking an entry to Python
+and back costs far more than an order's few changes do, so ``BLOCK_IDS`` consecutive ids share one.
 
-An entry never outgrows ``STATE_CHANGES``. An order with more gives its changes up to the caller,
+A history never outgrows ``STATE_CHANGES``. An order with more gives its changes up to the caller,
 who appends them to a table, and from then on its new ones only pass through. Where one order
 floods a batch, its changes pass through many tasks side by side.
 """
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_CHANGES = 200
+BLOCK_IDS = 512
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _BUNDLES = "id_pedido BIGINT, lane BIGINT, is_long BOOLEAN, changes ARRAY<STRING>"
+_STATE = "long_ids ARRAY<BIGINT>, ids ARRAY<BIGINT>, histories ARRAY<ARRAY<STRING>>"
 
 
 def with_histories(changes: DataFrame) -> DataFrame:
@@ -37,11 +40,12 @@ def with_histories(changes: DataFrame) -> DataFrame:
     packed = changes.select("id_pedido", F.to_json(F.struct("*"), _JSON).alias("change"))
     histories = (
         packed.mapInArrow(partial(_bundle, STATE_CHANGES), _BUNDLES)
-        .groupBy("id_pedido", "lane")
+        .withColumn("block", F.expr(f"id_pedido DIV {BLOCK_IDS}"))
+        .groupBy("block", "lane")
         .applyInPandasWithState(
             _remembering(STATE_CHANGES),
             outputStructType="is_long BOOLEAN, n_earlier BIGINT, changes ARRAY<STRING>",
-            stateStructType="is_long BOOLEAN, changes ARRAY<STRING>",
+            stateStructType=_STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -70,26 +74,34 @@ def _bundle(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _remembering(limit: int):
-    def handed_out(is_long: bool, n_earlier: int, history: Iterable[str]) -> pd.DataFrame:
-        row = {"is_long": [is_long], "n_earlier": [n_earlier], "changes": [list(history)]}
-        return pd.DataFrame(row)
+    def handed_out(rows: list[tuple[bool, int, list[str]]]) -> Iterator[pd.DataFrame]:
+        if rows:
+            yield pd.DataFrame(rows, columns=["is_long", "n_earlier", "changes"])
 
     def remember(
         key: tuple[int, int], bundles: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        passes_through = bool(key[1])
-        was_long, held = state.getOption or (passes_through, [])
-        is_long, history, n_earlier = was_long, dict.fromkeys(held), len(held)
+        if key[1]:
+            for some in bundles:
+                yield from handed_out([(True, 0, list(changes)) for changes in some["changes"]])
+            return
+        long_ids, ids, histories = state.getOption or ([], [], [])
+        now_long, held, n_earlier = set(long_ids), dict(zip(ids, histories)), {}
         for some in bundles:
-            history |= dict.fromkeys(chain.from_iterable(some["changes"].array))
-            is_long = is_long or len(history) > limit or any(some["is_long"].array)
-            if is_long:
-                yield handed_out(True, n_earlier, history)
-                history, n_earlier = {}, 0
-        has_grown = len(history) > n_earlier
-        if has_grown or is_long != was_long:
-            state.update((is_long, list(history)))
-        if has_grown:
-            yield handed_out(False, n_earlier, history)
+            given_up = []
+            for order, floods, changes in zip(some["id_pedido"], some["is_long"], some["changes"]):
+                earlier = held.pop(order, ())
+                n_earlier.setdefault(order, len(earlier))
+                history = list(dict.fromkeys(chain(earlier, changes)))
+                if floods or order in now_long or len(history) > limit:
+                    now_long.add(order)
+                    given_up.append((True, n_earlier.pop(order), history))
+                else:
+                    held[order] = history
+            yield from handed_out(given_up)
+        grown = [(False, n, held[order]) for order, n in n_earlier.items() if len(held[order]) > n]
+        if grown or len(now_long) > len(long_ids):
+            state.update((list(now_long), list(held), list(held.values())))
+        yield from handed_out(grown)
 
     return remember

@@ -196,6 +196,25 @@ def test_twenty_batches_keep_or_hand_over_each_change_once(spark, tmp_path, skew
     )
 
 
+def test_orders_share_state_entries_and_only_changed_ones_are_handed_out(spark, tmp_path):
+    store, seen, ids = Store(spark, str(tmp_path / "store")), [], [*range(-1000, 1000), 2**62]
+
+    def note(batch, marks):
+        seen.append(rows_of(batch.select("seq", "id_pedido", "is_new")))
+        store.commit(marks=marks)
+
+    first, schema = list(enumerate(ids)), "seq BIGINT, id_pedido BIGINT"
+    for n, rows in enumerate([first, [first[3], (5000, 7)]]):
+        pq.write_table(arrow_table(rows, schema), f"{unpack({}, tmp_path / 'in')}/{n}.parquet")
+        arriving = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        query = start_stream(histories.with_histories(arriving), store, "notes", note)
+        query.awaitTermination()
+
+    assert_same_rows(seen[0], [(*row, True) for row in first])
+    assert_same_rows(seen[1], [(1007, 7, False), (5000, 7, True)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal < len(ids) / 100
+
+
 def test_twenty_shuffled_batches_and_a_restart_give_the_batch_result(spark, tmp_path, skewed):
     folder, *_ = skewed
     everything, root = pq.read_table(f"{folder}/order_changes.parquet"), f"{tmp_path}/store"
