@@ -4,6 +4,8 @@ A late change can reverse the verdicts on all that follow it, so a batch needs t
 each order in it. The state store holds those on disk, and only the ones that the batch names are
 handed out. It has no timeout, because a change may come any time later. Taking an entry to Python
 and back costs far more than an order's few changes do, so ``BLOCK_IDS`` consecutive ids share one.
+An entry is one compressed value, in which a history is one text with a line of JSON per change, so
+only the histories that a batch names are ever taken apart.
 
 A history never outgrows ``STATE_CHANGES``. An order with more gives its changes up to the caller,
 who appends them to a table, and from then on its new ones only pass through. Where one order
@@ -11,7 +13,7 @@ floods a batch, its changes pass through many tasks side by side.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
@@ -23,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_CHANGES = 200
-BLOCK_IDS = 512
+BLOCK_IDS = 4096
 
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_BUNDLES = "id_pedido BIGINT, lane BIGINT, is_long BOOLEAN, changes ARRAY<STRING>"
-_STATE = "long_ids ARRAY<BIGINT>, ids ARRAY<BIGINT>, histories ARRAY<ARRAY<STRING>>"
+_BUNDLES = "id_pedido BIGINT, lane BIGINT, is_long BOOLEAN, changes STRING"
+_STATE = "long_ids ARRAY<BIGINT>, histories BINARY"
+_HISTORIES = pa.schema({"id_pedido": pa.int64(), "changes": pa.large_string()})
 
 
 def with_histories(changes: DataFrame) -> DataFrame:
@@ -44,13 +47,14 @@ def with_histories(changes: DataFrame) -> DataFrame:
         .groupBy("block", "lane")
         .applyInPandasWithState(
             _remembering(STATE_CHANGES),
-            outputStructType="is_long BOOLEAN, n_earlier BIGINT, changes ARRAY<STRING>",
+            outputStructType="is_long BOOLEAN, n_earlier BIGINT, changes STRING",
             stateStructType=_STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    rows = histories.selectExpr("is_long", "n_earlier", "posexplode(changes) AS (turn, change)")
+    lines = F.posexplode(F.split("changes", "\n")).alias("turn", "change")
+    rows = histories.select("is_long", "n_earlier", lines)
     unpacked = rows.withColumn("change", F.from_json("change", changes.schema, _JSON))
     return unpacked.selectExpr("change.*", "is_long", "turn >= n_earlier AS is_new")
 
@@ -64,17 +68,18 @@ def _bundle(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         grouped = pa.table(batch).group_by("id_pedido").aggregate([("change", "distinct")])
         ids, changes = (grouped[name].combine_chunks() for name in ("id_pedido", "change_distinct"))
         is_long = pc.greater(pc.list_value_length(changes), limit)
-        held_back = pc.if_else(is_long, pa.scalar([], changes.type), changes)
+        changes = pc.binary_join(changes, pa.scalar("\n", changes.type.value_type))
+        held_back = pc.if_else(is_long, pa.scalar("", changes.type), changes)
         names = ["id_pedido", "lane", "is_long", "changes"]
         usual = pa.record_batch([ids, pa.repeat(0, len(ids)), is_long, held_back], names)
         floods = usual.set_column(3, "changes", changes).filter(is_long)
-        lanes = [1 + zlib.crc32(bundle[0].as_py().encode()) for bundle in floods["changes"]]
+        lanes = [1 + zlib.crc32(bundle.as_py().encode()) for bundle in floods["changes"]]
         yield usual
         yield floods.set_column(1, "lane", pa.array(lanes, pa.int64()))
 
 
 def _remembering(limit: int):
-    def handed_out(rows: list[tuple[bool, int, list[str]]]) -> Iterator[pd.DataFrame]:
+    def handed_out(rows: list[tuple[bool, int, str]]) -> Iterator[pd.DataFrame]:
         if rows:
             yield pd.DataFrame(rows, columns=["is_long", "n_earlier", "changes"])
 
@@ -83,25 +88,49 @@ def _remembering(limit: int):
     ) -> Iterator[pd.DataFrame]:
         if key[1]:
             for some in bundles:
-                yield from handed_out([(True, 0, list(changes)) for changes in some["changes"]])
+                yield from handed_out([(True, 0, changes) for changes in some["changes"]])
             return
-        long_ids, ids, histories = state.getOption or ([], [], [])
-        now_long, held, n_earlier = set(long_ids), dict(zip(ids, histories)), {}
+        long_ids, packed = state.getOption or ([], None)
+        now_long, held, n_earlier, grown = set(long_ids), _unpacked(packed), {}, {}
         for some in bundles:
             given_up = []
-            for order, floods, changes in zip(some["id_pedido"], some["is_long"], some["changes"]):
-                earlier = held.pop(order, ())
+            columns = (some[name].tolist() for name in ("id_pedido", "is_long", "changes"))
+            for order, floods, changes in zip(*columns):
+                earlier = _lines(held.pop(order, ""))
                 n_earlier.setdefault(order, len(earlier))
-                history = list(dict.fromkeys(chain(earlier, changes)))
+                history = dict.fromkeys(chain(earlier, _lines(changes)))
+                text = "\n".join(history)
                 if floods or order in now_long or len(history) > limit:
                     now_long.add(order)
-                    given_up.append((True, n_earlier.pop(order), history))
+                    grown.pop(order, None)
+                    given_up.append((True, n_earlier.pop(order), text))
                 else:
-                    held[order] = history
-            yield from handed_out(given_up)
-        grown = [(False, n, held[order]) for order, n in n_earlier.items() if len(held[order]) > n]
+                    held[order] = text
+                    if len(history) > n_earlier[order]:
+                        grown[order] = False, n_earlier[order], text
+            yield from handed_out([row for row in given_up if row[-1]])
         if grown or len(now_long) > len(long_ids):
-            state.update((list(now_long), list(held), list(held.values())))
-        yield from handed_out(grown)
+            state.update((list(now_long), _packed(held)))
+        yield from handed_out(list(grown.values()))
 
     return remember
+
+
+def _lines(changes: str) -> list[str]:
+    return changes.split("\n") if changes else []
+
+
+def _packed(histories: dict[int, str]) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, _HISTORIES, options=options) as writer:
+        writer.write(pa.record_batch([list(histories), list(histories.values())], _HISTORIES))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes | None) -> dict[int, str]:
+    if packed is None:
+        return {}
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    histories = pa.ipc.open_stream(packed, options=options).read_all()
+    return dict(zip(*(column.to_numpy().tolist() for column in histories.columns)))
