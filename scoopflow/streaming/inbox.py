@@ -9,6 +9,10 @@ With an archive, Spark moves the files of finished batches onto a numbered shelf
 files that it will never take follow them. It moves an empty file too, unread, so the sweep then
 looks at the shelves instead of the inbox, and closes a shelf once all its files are recorded. A
 cycle thus lists the new files and the batch before them, however many have ever arrived.
+
+In a mounted folder, tasks look at the files, read them and move them, which Spark's stream would do
+one by one on the driver. The stream then follows lists of the arrivals, one per batch, which are
+kept with its progress. A cycle shelves all that it has taken, and leaves only what is on its way.
 """
 
 import time
@@ -22,15 +26,20 @@ from pyspark.sql import DataFrame
 
 from scoopflow.functions.sql import derive, literal
 from scoopflow.model import INPUT_SCHEMAS
+from scoopflow.operators.ordered import number_rows
 from scoopflow.sources.files import FILE_FACTS, Listing, records_of, stream_files, unrecorded
-from scoopflow.sources.paths import Location
+from scoopflow.sources.mounted import MountedFolder, is_mounted
+from scoopflow.sources.paths import Location, without_globbing
 from scoopflow.sources.store import Store
 from scoopflow.streaming.runner import BatchHandler, start_stream
-from scoopflow.workspace import materialize, measure
+from scoopflow.workspace import materialize, measure, save_table
 
 FILES_PER_BATCH = 50_000
 SETTLE_TIME = timedelta(minutes=10)
 
+_ARRIVALS = "file_name STRING, length BIGINT"
+_IS_WHOLE = "length > 0 AND NOT file_name RLIKE '^[_.]|:'"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -64,22 +73,49 @@ class Follower:
         folder = Location(spark, self.inbox.folder)
         if self.inbox.archive and self._shelf(0).startswith(f"{folder.uri}/"):
             raise ValueError(f"the archive must lie outside the inbox {folder.uri}")
+        if self.inbox.archive and is_mounted(folder) != is_mounted(Location(spark, self._shelf(0))):
+            raise ValueError(f"the archive must lie on the file system of the inbox {folder.uri}")
         pause = every and spark.sql(f"SELECT INTERVAL {literal(every)}").first()[0]
         while True:
             if self.inbox.archive:
                 self._catch_up_and_archive(folder)
             else:
-                self._stream()
-                self._sweep(folder.uri)
+                self._catch_up(folder)
             if self._known() is None:
                 self.handle(spark.createDataFrame([], INPUT_SCHEMAS["raw_sheets"]).limit(0), {})
             if not pause:
                 return
             time.sleep(pause.total_seconds())
 
+    def _catch_up(self, folder: Location) -> None:
+        if is_mounted(folder):
+            self._stream_arrivals(MountedFolder(self.store.spark, folder.uri))
+        else:
+            self._stream()
+        self._sweep(folder.uri)
+
     def _catch_up_and_archive(self, folder: Location) -> None:
-        spark, mark = self.store.spark, f"streams.{self.name}.open_shelf"
-        oldest, taken_earlier = self.store.mark(mark, 0), self._known()
+        mark = f"streams.{self.name}.open_shelf"
+        oldest = self.store.mark(mark, 0)
+        if is_mounted(folder):
+            self._take_and_shelve_in_tasks(folder, oldest)
+        else:
+            self._take_and_shelve(folder, oldest)
+
+        shelves = range(oldest, self._unused_shelf(oldest))
+        still_open = [n for n in shelves if not self._sweep(self._shelf(n) + folder.path)]
+        if (first_open := min(still_open, default=shelves.stop)) > oldest:
+            self.store.commit(marks={mark: first_open})
+
+    def _take_and_shelve_in_tasks(self, folder: Location, oldest: int) -> None:
+        mounted = MountedFolder(self.store.spark, folder.uri)
+        self._stream_arrivals(mounted)
+        waiting = self._unrecorded(mounted.files.where(f"NOT {self._is_settled()}"), self._known())
+        shelf = self._shelf(self._unused_shelf(oldest)) + folder.path
+        mounted.move(mounted.files.join(waiting, "file_name", "left_anti"), shelf)
+
+    def _take_and_shelve(self, folder: Location, oldest: int) -> None:
+        spark, taken_earlier = self.store.spark, self._known()
         had_batch = self._stream(self._shelf(self._unused_shelf(oldest)))
 
         # Spark still has to move its last batch, and only that one.
@@ -91,10 +127,40 @@ class Follower:
         for (name,) in strays.select("file_name").toLocalIterator():
             folder.move(name, shelf, name)
 
-        shelves = range(oldest, self._unused_shelf(oldest))
-        still_open = [n for n in shelves if not self._sweep(self._shelf(n) + folder.path)]
-        if (first_open := min(still_open, default=shelves.stop)) > oldest:
-            self.store.commit(marks={mark: first_open})
+    def _stream_arrivals(self, folder: MountedFolder) -> None:
+        """Take the files that are whole and have a new name, and any that a stopped run left."""
+        store, name = self.store, f"{self.name}_arrivals"
+        lists = Location(store.spark, f"{store.stream_folder(name)}/lists")
+        self._list_arrivals(folder.files.where(_IS_WHOLE), lists)
+        if not lists.exists("."):
+            return
+        reader = store.spark.readStream.schema(_ARRIVALS)
+        reader = reader.options(maxFilesPerTrigger=1, maxFileAge="36500d")
+
+        def read_once(arrivals: DataFrame, marks: Mapping[str, int]) -> None:
+            self.handle(materialize(folder.read(arrivals)), marks)
+
+        arriving = reader.parquet(without_globbing(lists.uri))
+        start_stream(arriving, store, name, read_once).awaitTermination()
+
+    def _list_arrivals(self, files: DataFrame, lists: Location) -> None:
+        """Add a list per batch, oldest files first, of those that no record or list names."""
+        store = self.store
+        named = [store[name].select("file_name") for name in self.records if name in store]
+        if lists.exists("."):
+            listed = store.spark.read.schema(_ARRIVALS).parquet(without_globbing(lists.uri))
+            named.append(listed.select("file_name"))
+        if named:
+            taken = records_of(files, reduce(DataFrame.union, named))
+            files = files.join(taken, "file_name", "left_anti")
+        files, found = measure(files, n_files="count(*)")
+        size, batches = self.inbox.files_per_batch, [files] if found["n_files"] else []
+        if found["n_files"] > size:
+            queue = save_table(number_rows(files, ["modified_at", "file_name"], "turn", after=-1))
+            starts = range(0, found["n_files"], size)
+            batches = (queue.where(f"turn BETWEEN {n} AND {n + size - 1}") for n in starts)
+        for batch in batches:
+            batch["file_name", "length"].coalesce(1).write.mode("append").parquet(lists.uri)
 
     def _stream(self, shelf: str | None = None) -> bool:
         """Take all that Spark's stream offers, and say whether that was anything."""
@@ -110,9 +176,10 @@ class Follower:
 
     def _sweep(self, folder: str) -> bool:
         """Take the settled files that no record lists, and say whether that leaves none."""
-        if not Location(self.store.spark, folder).exists("."):
+        if not (place := Location(self.store.spark, folder)).exists("."):
             return True
-        listing, known = Listing(self.store.spark, folder), self._known()
+        lister = MountedFolder if is_mounted(place) else Listing
+        listing, known = lister(self.store.spark, folder), self._known()
         left, n = measure(
             derive(self._unrecorded(listing.files, known), settled=self._is_settled()),
             n_settled="count_if(settled)",
