@@ -12,6 +12,7 @@ from scoopflow.functions.delimited import split_headered
 from scoopflow.functions.quantities import whole_total
 from scoopflow.functions.sql import derive, derive_once, let, literals
 from scoopflow.functions.text import decoded, trimmed
+from scoopflow.session import bound_file_batches
 from scoopflow.sources.files import csv_files, with_file_facts
 
 # The canonical columns and the other headers that feed each of them.
@@ -36,6 +37,7 @@ def split_order_files(files: DataFrame) -> DataFrame:
     ``sources`` the position whose cells count: the last of those written identically.
     ``at_<column>`` is that position for the leftmost header that feeds the column.
     """
+    bound_file_batches(files.sparkSession)
     is_binary = isinstance(files.schema["content"].dataType, BinaryType)
     text = F.expr(decoded("content") if is_binary else "content")
     split = with_file_facts(csv_files(files)).withColumn("split", split_headered(text))

@@ -9,6 +9,7 @@ from scoopflow.functions.dates import first_date_in, has_date_label
 from scoopflow.functions.delimited import sniffed_delimiter, split_sheet
 from scoopflow.functions.sql import derive, derive_once
 from scoopflow.functions.text import decoded
+from scoopflow.session import bound_file_batches
 from scoopflow.sources.files import FILE_FACTS, csv_files, with_file_facts
 from scoopflow.workspace import measure_table
 
@@ -58,6 +59,7 @@ def parse_sheets(files: DataFrame, as_written: bool = False) -> DataFrame:
     The status is ``empty``, ``bad_quote``, ``too_wide`` (a record has more cells than the first)
     or ``ok``.
     """
+    bound_file_batches(files.sparkSession)
     sheets = derive_once(
         csv_files(files),
         encoding="IF(is_valid_utf8(STRING(content)), 'utf-8', 'latin-1')",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoopflow.functions.sql import derive, summarize
 from scoopflow.operators.balance import lookup_table, spread
 from scoopflow.operators.key_sets import KeySet
-from scoopflow.session import session_with
+from scoopflow.session import bound_file_batches, session_with
 from scoopflow.sources.paths import Location, without_globbing
 from scoopflow.workspace import materialize, measure, scratch_path
 
@@ -183,6 +183,7 @@ def write_files(files: DataFrame, folder: str) -> int:
         return _write_as_text(files, place)
     system, root = _arrow_location(place.uri)
     system.create_dir(root)
+    bound_file_batches(files.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
