@@ -4,8 +4,8 @@ A late change can reverse the verdicts on all that follow it, so a batch needs t
 each order in it. The state store holds those on disk, and only the ones that the batch names are
 handed out. It has no timeout, because a change may come any time later. Taking an entry to Python
 and back costs far more than an order's few changes do, so ``BLOCK_IDS`` consecutive ids share one.
-An entry is one compressed value, in which a history is one text with a line of JSON per change, so
-only the histories that a batch names are ever taken apart.
+An entry is one compressed Arrow table. Changes travel to it and back as columns too, so none is
+printed, parsed or made a Python object.
 
 A history never outgrows ``STATE_CHANGES``. An order with more gives its changes up to the caller,
 who appends them to a table, and from then on its new ones only pass through. Where one order
@@ -13,24 +13,28 @@ floods a batch, its changes pass through many tasks side by side.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import json
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 STATE_CHANGES = 200
 BLOCK_IDS = 4096
 
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_BUNDLES = "id_pedido BIGINT, lane BIGINT, is_long BOOLEAN, changes STRING"
+# A row that is shuffled or handed out holds at most so many changes.
+_BUNDLE_CHANGES = 500
+_BUNDLES_AT_ONCE = 200
+_BUNDLES = "block BIGINT, lane BIGINT, flooding ARRAY<BIGINT>, changes BINARY"
 _STATE = "long_ids ARRAY<BIGINT>, histories BINARY"
-_HISTORIES = pa.schema({"id_pedido": pa.int64(), "changes": pa.large_string()})
+_FLAGS = [pa.field("is_new", pa.bool_()), pa.field("is_long", pa.bool_())]
 
 
 def with_histories(changes: DataFrame) -> DataFrame:
@@ -40,97 +44,124 @@ def with_histories(changes: DataFrame) -> DataFrame:
     once, and possibly as copies that count as new. Whether an order is long depends only on how
     many it has, so a batch that is run again gives the same changes.
     """
-    packed = changes.select("id_pedido", F.to_json(F.struct("*"), _JSON).alias("change"))
+    columns, bundle = changes.schema.toNullable(), StructType.fromDDL(_BUNDLES)
+    schema = to_arrow_schema(columns)
     histories = (
-        packed.mapInArrow(partial(_bundle, STATE_CHANGES), _BUNDLES)
-        .withColumn("block", F.expr(f"id_pedido DIV {BLOCK_IDS}"))
+        changes.mapInArrow(partial(_bundle, STATE_CHANGES, schema, to_arrow_schema(bundle)), bundle)
         .groupBy("block", "lane")
         .applyInPandasWithState(
-            _remembering(STATE_CHANGES),
-            outputStructType="is_long BOOLEAN, n_earlier BIGINT, changes STRING",
+            _remembering(STATE_CHANGES, schema),
+            outputStructType="changes BINARY",
             stateStructType=_STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    lines = F.posexplode(F.split("changes", "\n")).alias("turn", "change")
-    rows = histories.select("is_long", "n_earlier", lines)
-    unpacked = rows.withColumn("change", F.from_json("change", changes.schema, _JSON))
-    return unpacked.selectExpr("change.*", "is_long", "turn >= n_earlier AS is_new")
+    unbundle = partial(_unbundle, pa.schema([*schema, *_FLAGS]))
+    rows = histories.mapInArrow(unbundle, f"{columns.toDDL()}, is_new BOOLEAN, is_long BOOLEAN")
+    return rows.select(*changes.columns, "is_long", "is_new")
 
 
-def _bundle(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather each order's changes before the shuffle. Lane 0 leads to the order's state.
+def _bundle(
+    limit: int, schema: pa.Schema, bundle: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Gather each block's changes before the shuffle. Lane 0 leads to the block's state.
 
-    A bundle that alone makes its order long takes a lane of its own, and lane 0 only hears of it.
+    Changes that alone make their order long take lanes of their own, and lane 0 only hears of it.
     """
     for batch in batches:
-        grouped = pa.table(batch).group_by("id_pedido").aggregate([("change", "distinct")])
-        ids, changes = (grouped[name].combine_chunks() for name in ("id_pedido", "change_distinct"))
-        is_long = pc.greater(pc.list_value_length(changes), limit)
-        changes = pc.binary_join(changes, pa.scalar("\n", changes.type.value_type))
-        held_back = pc.if_else(is_long, pa.scalar("", changes.type), changes)
-        names = ["id_pedido", "lane", "is_long", "changes"]
-        usual = pa.record_batch([ids, pa.repeat(0, len(ids)), is_long, held_back], names)
-        floods = usual.set_column(3, "changes", changes).filter(is_long)
-        lanes = [1 + zlib.crc32(bundle.as_py().encode()) for bundle in floods["changes"]]
-        yield usual
-        yield floods.set_column(1, "lane", pa.array(lanes, pa.int64()))
-
-
-def _remembering(limit: int):
-    def handed_out(rows: list[tuple[bool, int, str]]) -> Iterator[pd.DataFrame]:
-        if rows:
-            yield pd.DataFrame(rows, columns=["is_long", "n_earlier", "changes"])
+        distinct = pa.table(batch).cast(schema).group_by(schema.names, use_threads=False)
+        rows, bundles, start = distinct.aggregate([]).sort_by("id_pedido"), [], 0
+        floods = _orders_with_more(rows, limit)
+        for order, block in zip(floods, pc.divide(floods, BLOCK_IDS).to_pylist()):
+            parts = _parts(rows.filter(pc.equal(rows["id_pedido"], order)))
+            bundles += [(block, 1 + zlib.crc32(part), [], part) for part in parts]
+            bundles.append((block, 0, [order.as_py()], b""))
+        usual = rows.filter(pc.invert(pc.is_in(rows["id_pedido"], floods)))
+        sizes = pc.value_counts(pc.divide(usual["id_pedido"], BLOCK_IDS)).flatten()
+        for block, size in sorted(zip(*(column.to_pylist() for column in sizes))):
+            bundles += [(block, 0, [], part) for part in _parts(usual.slice(start, size))]
+            start += size
+        yield pa.RecordBatch.from_struct_array(pa.array(bundles, pa.struct(bundle)))
+
+
+def _remembering(limit: int, schema: pa.Schema):
+    def handed_out(rows: pa.Table, is_long: bool) -> Iterator[pd.DataFrame]:
+        for parts in batched(_parts(_flagged(rows, "is_long", is_long)), _BUNDLES_AT_ONCE):
+            yield pd.DataFrame({"changes": parts})
+
+    def arrivals(bundles: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], pa.Table]]:
+        for frame in bundles:
+            for some in batched(zip(frame["flooding"], frame["changes"]), _BUNDLES_AT_ONCE):
+                floods = [int(order) for orders, _ in some for order in orders]
+                yield floods, _flagged(_joined((part for _, part in some), schema), "is_new", True)
 
     def remember(
         key: tuple[int, int], bundles: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         if key[1]:
-            for some in bundles:
-                yield from handed_out([(True, 0, changes) for changes in some["changes"]])
+            for _, arrived in arrivals(bundles):
+                yield from handed_out(arrived, is_long=True)
             return
         long_ids, packed = state.getOption or ([], None)
-        now_long, held, n_earlier, grown = set(long_ids), _unpacked(packed), {}, {}
-        for some in bundles:
-            given_up = []
-            columns = (some[name].tolist() for name in ("id_pedido", "is_long", "changes"))
-            for order, floods, changes in zip(*columns):
-                earlier = _lines(held.pop(order, ""))
-                n_earlier.setdefault(order, len(earlier))
-                history = dict.fromkeys(chain(earlier, _lines(changes)))
-                text = "\n".join(history)
-                if floods or order in now_long or len(history) > limit:
-                    now_long.add(order)
-                    grown.pop(order, None)
-                    given_up.append((True, n_earlier.pop(order), text))
-                else:
-                    held[order] = text
-                    if len(history) > n_earlier[order]:
-                        grown[order] = False, n_earlier[order], text
-            yield from handed_out([row for row in given_up if row[-1]])
-        if grown or len(now_long) > len(long_ids):
-            state.update((list(now_long), _packed(held)))
-        yield from handed_out(list(grown.values()))
+        now_long, held = set(long_ids), _flagged(_unpacked(packed, schema), "is_new", False)
+        for floods, arrived in arrivals(bundles):
+            copies = pa.concat_tables([held, arrived]).group_by(schema.names, use_threads=False)
+            held = copies.aggregate([("is_new", "all")]).rename_columns(arrived.column_names)
+            now_long.update(floods, _orders_with_more(held, limit).to_pylist())
+            if now_long:
+                is_long = pc.is_in(held["id_pedido"], pa.array(now_long, pa.int64()))
+                yield from handed_out(held.filter(is_long), is_long=True)
+                held = held.filter(pc.invert(is_long))
+        grown = held["id_pedido"].filter(held["is_new"])
+        if len(grown) or len(now_long) > len(long_ids):
+            state.update((list(now_long), _packed(held.select(schema.names))))
+        yield from handed_out(held.filter(pc.is_in(held["id_pedido"], grown)), is_long=False)
 
     return remember
 
 
-def _lines(changes: str) -> list[str]:
-    return changes.split("\n") if changes else []
+def _unbundle(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parts in batched((part.as_py() for part in batch["changes"]), _BUNDLES_AT_ONCE):
+            yield from _joined(parts, schema).combine_chunks().to_batches()
+
+
+def _orders_with_more(rows: pa.Table, limit: int) -> pa.Array:
+    orders, sizes = pc.value_counts(rows["id_pedido"]).flatten()
+    return orders.filter(pc.greater(sizes, limit))
+
+
+def _flagged(rows: pa.Table, name: str, value: bool) -> pa.Table:
+    return rows.append_column(name, pa.repeat(value, len(rows)))
+
+
+def _parts(rows: pa.Table) -> list[bytes]:
+    batches = rows.combine_chunks().to_batches(_BUNDLE_CHANGES)
+    return [batch.serialize().to_pybytes() for batch in batches if len(batch)]
+
+
+def _joined(parts: Iterable[bytes], schema: pa.Schema) -> pa.Table:
+    batches = [pa.ipc.read_record_batch(part, schema) for part in parts if part]
+    return pa.Table.from_batches(batches, schema)
 
 
-def _packed(histories: dict[int, str]) -> bytes:
+def _packed(histories: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, _HISTORIES, options=options) as writer:
-        writer.write(pa.record_batch([list(histories), list(histories.values())], _HISTORIES))
+    with pa.ipc.new_stream(sink, histories.schema, options=options) as writer:
+        writer.write(histories.combine_chunks())
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(packed: bytes | None) -> dict[int, str]:
-    if packed is None:
-        return {}
+def _unpacked(packed: bytes | None, schema: pa.Schema) -> pa.Table:
+    """An entry's changes. Older entries have a text per order, with a line of JSON per change."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    histories = pa.ipc.open_stream(packed, options=options).read_all()
-    return dict(zip(*(column.to_numpy().tolist() for column in histories.columns)))
+    histories = packed and pa.ipc.open_stream(packed, options=options).read_all()
+    if not histories:
+        return _joined([], schema)
+    if histories.column_names == schema.names:
+        return histories
+    lines = "\n".join(histories["changes"].to_pylist()).encode()
+    whole = json.ReadOptions(use_threads=False, block_size=len(lines) + 1)
+    return json.read_json(pa.BufferReader(lines), whole, json.ParseOptions(explicit_schema=schema))
