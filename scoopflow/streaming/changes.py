@@ -158,8 +158,9 @@ def record_verdicts(store: Store, changes: DataFrame, every: str | None = None)
         # Earlier verdicts stand, and the files that hold only those are skipped by statistics.
         may_differ = f"seq >= {batch.first_seq}L"
         told = store[batch.table].where(may_differ)
-        current = materialize(verdicts.where(may_differ).select(told.drop("revision").columns))
-        return next_revisions(current, told, "seq")
+        current = verdicts.where(may_differ).select(told.drop("revision").columns)
+        replayed = batch.changes.union(batch.logged).where(may_differ)
+        return next_revisions(current, told, "seq", among=replayed)
 
     requests = _requests(changes)
     orderless = derive(requests.where("id_pedido IS NULL"), is_long="false", is_new="true")
