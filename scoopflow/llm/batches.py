@@ -1,14 +1,17 @@
 """Running Python over a column in Arrow batches whose size is bounded in bytes."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from scoopflow.session import bound_file_batches
+
 # How much of a batch is worked on at once: bytes of text, or elements of lists.
 SLICE_SIZE = 2 * 2**20
 
@@ -18,6 +21,7 @@ def map_slices(
 ) -> Column:
     """Apply ``function``, which maps an array to one of equal length, to a whole column."""
 
+    @frugal
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch):
@@ -30,21 +34,49 @@ def map_slices(
 def map_texts(
     function: Callable[[pa.Array], pa.Array], text: Column | str, return_type: str
 ) -> Column:
-    """``map_slices`` over a text column, with null read as the empty text."""
+    """``map_slices`` over a text column, with null read as the empty text.
+
+    Texts are as long as files, so the active session is told to send as few of them at a time.
+    """
+    bound_file_batches(SparkSession.active())
     return map_slices(function, F.coalesce(text, F.lit("")), return_type)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of about ``SLICE_SIZE``. A single value is never cut."""
+def slices(values: pa.Array, weight: int = 1) -> Iterator[slice]:
+    """Consecutive ranges, each ending with the whole value that fills about ``SLICE_SIZE``.
+
+    Each value counts ``weight`` times, for work that takes more room than usual.
+    """
     if not len(values):
         return
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_SIZE)) + 1
+    sizes = measure(values).fill_null(0).to_numpy()
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    cuts = np.flatnonzero(np.diff(starts * weight // SLICE_SIZE)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(values)]):
         yield slice(start, stop)
 
 
+def frugal(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Have a task keep its Arrow arrays on NumPy's heap, and give back what it has freed.
+
+    A worker lives on for other stages, and would otherwise hold the peaks of both heaps for good.
+    """
+
+    @wraps(task)
+    def run(*arguments) -> Iterator:
+        usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(shared)
+        try:
+            yield from task(*arguments)
+        finally:
+            pa.set_memory_pool(usual)
+            usual.release_unused()
+            shared.release_unused()
+
+    return run
+
+
 def utf8_bytes(texts: pa.Array) -> list[bytes]:
     """Texts as bytes, whose ``split``, ``strip`` and ``lower`` know only ASCII spaces and cases."""
     return texts.cast(pa.large_binary()).to_pylist()

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoopflow.functions.sql import summarize
-from scoopflow.llm.batches import lists_by_owner, map_texts, slices
+from scoopflow.llm.batches import frugal, lists_by_owner, map_texts, slices
 from scoopflow.llm.fitting import minimize
 from scoopflow.operators.balance import across_cores
+from scoopflow.session import bound_file_batches
 from scoopflow.workspace import materialize, measure
 
 LONGEST_NGRAM = 10
@@ -37,6 +38,9 @@ PENALTY = 10.0
 FITTING_STEPS = 18
 FITTING_TASKS = 32
 
+# Training holds tables of all buckets beside a slice's n-grams, so its slices are smaller.
+_TRAINING_WEIGHT = 4
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS_SCHEMA = "segment INT, toxic BOOLEAN, total DOUBLE, buckets ARRAY<INT>, counts ARRAY<INT>"
 _VECTORS_SCHEMA = "toxic BOOLEAN, features ARRAY<INT>, values ARRAY<FLOAT>"
@@ -81,6 +85,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     toxic, and copies of a text count once. If nothing tells the labels apart, as when one of
     them has no examples, every text scores close to zero.
     """
+    bound_file_batches(docs.sparkSession)
     dealt = across_cores(_examples(docs, labels, max_examples), "doc_id")
     examples = materialize(dealt.sortWithinPartitions("doc_id"))
     counts = examples.mapInArrow(_count_ngrams, _COUNTS_SCHEMA)
@@ -123,11 +128,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return chosen.dropDuplicates(["doc_id"]).select("doc_id", "toxic", "text")
 
 
+@frugal
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's n-gram counts per label, in segments. A word counts once for each text it is in."""
     counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _TRAINING_WEIGHT):
             owners, uses, words = _split(batch["text"][part])
             owners, uses, _ = _distinct_pairs(owners, uses)
             labels = batch["toxic"][part].to_numpy(zero_copy_only=False)[owners]
@@ -136,18 +142,24 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for side in (0, 1):
                     np.add.at(counts[side], bucket, n_texts[side].astype(np.int32)[word])
     for toxic, side in zip((False, True), counts):
-        buckets = np.flatnonzero(side).astype(np.int32)
-        segments = buckets // (2**BUCKET_BITS // COUNT_SEGMENTS)
-        if len(buckets):
-            yield pa.record_batch(
-                {
-                    "segment": np.arange(COUNT_SEGMENTS, dtype=np.int32),
-                    "toxic": [toxic] * COUNT_SEGMENTS,
-                    "total": [float(side.sum())] * COUNT_SEGMENTS,
-                    "buckets": lists_by_owner(segments, buckets, COUNT_SEGMENTS),
-                    "counts": lists_by_owner(segments, side[buckets], COUNT_SEGMENTS),
-                }
-            )
+        if side.any():
+            yield from _segments(toxic, side)
+
+
+def _segments(toxic: bool, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One label's counts, a segment at a time, so that they are never copied as a whole."""
+    total = float(counts.sum())
+    for number, segment in enumerate(counts.reshape(COUNT_SEGMENTS, -1)):
+        used = np.flatnonzero(segment).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "segment": [np.int32(number)],
+                "toxic": [toxic],
+                "total": [total],
+                "buckets": [used + number * len(segment)],
+                "counts": [segment[used]],
+            }
+        )
 
 
 def _telling_ngrams(segment: pa.Table) -> pa.Table:
@@ -168,6 +180,7 @@ def _telling_ngrams(segment: pa.Table) -> pa.Table:
     return found.filter((ratios >= MIN_RATIO) & (evidence >= MIN_EVIDENCE))
 
 
+@frugal
 def _vectorize(
     buckets: np.ndarray, ratios: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -175,7 +188,7 @@ def _vectorize(
     feature_of = np.zeros(2**BUCKET_BITS, np.int32)
     feature_of[buckets] = np.arange(1, len(buckets) + 1)
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _TRAINING_WEIGHT):
             texts = batch["text"][part]
             owners, uses, words = _split(texts)
             hits = [np.stack([word, feature_of[bucket] - 1]) for word, bucket in _ngrams(words)]
